@@ -60,8 +60,8 @@ def _select(rows: DataFrame) -> Selection:
 def _selection_tables(selection: Selection) -> dict[str, DataFrame]:
     return {
         "rating": selection.rating,
-        "dropped_features": selection.pruning.verdicts.where("dropped"),
-        "correlations_after": selection.pruning.matrix_after(),
+        "dropped_features": selection.pruning.verdicts().where("dropped"),
+        "correlations_after": selection.pruning.after.table(),
     }
 
 

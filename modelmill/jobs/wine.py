@@ -17,7 +17,7 @@ from modelmill.operators.features import feature_vector
 from modelmill.operators.profiling import missing_counts
 from modelmill.operators.sampling import proportional_split, random_split
 from modelmill.operators.scaling import Scaler
-from modelmill.operators.selection import prune_correlated, select_features
+from modelmill.operators.selection import prune_features, select_features
 from modelmill.sources.delimited import DelimitedFiles
 from modelmill.sources.results import Results
 from modelmill.workspace import in_parallel
@@ -49,8 +49,8 @@ def rate_features(lines: DataFrame, results: Results) -> DataFrame:
     selection = select_features(drop_incomplete(merged, wine.COLUMNS), wine.RATING_RULE)
     return results.write_all(
         missing_counts=missing_counts(merged, [*wine.COLUMNS, "quality_class"]),
-        correlations_before=with_columns(selection.pruning.matrix_before(), correlation="abs(correlation)"),
-        correlations_after=with_columns(selection.pruning.matrix_after(), correlation="abs(correlation)"),
+        correlations_before=with_columns(selection.pruning.before.table(), correlation="abs(correlation)"),
+        correlations_after=with_columns(selection.pruning.after.table(), correlation="abs(correlation)"),
         rating=selection.rating,
     )["rating"]
 
@@ -71,10 +71,9 @@ def assemble_model_table(lines: DataFrame, results: Results) -> DataFrame:
 def fit_quality_tree(lines: DataFrame, results: Results) -> DataFrame:
     """Grow a tree for the quality class on four fifths of the wines, test it on the rest and explain it."""
     wines = drop_incomplete(merge_files(lines, results, needs_quality=True), wine.COLUMNS)
-    rule = wine.RATING_RULE
     pruning, split = in_parallel(
         results.spark,
-        lambda: prune_correlated(wines, rule.columns, rule.max_correlation, rule.protect),
+        lambda: prune_features(wines, wine.RATING_RULE),
         lambda: proportional_split(wines, ["line_id"], "quality_class"),
     )
     features, train_rows = pruning.kept(wine.FEATURES), split.where("split_name = 'train'")
@@ -84,8 +83,8 @@ def fit_quality_tree(lines: DataFrame, results: Results) -> DataFrame:
     predictions = results.write("predictions", scored)
     test_rows = predictions.where("split_name = 'test'")
     results.write_all(
-        dropped_features=pruning.verdicts.where("dropped"),
-        correlations_after=pruning.matrix_after(),
+        dropped_features=pruning.verdicts().where("dropped"),
+        correlations_after=pruning.after.table(),
         test_accuracy=metrics.accuracy(test_rows, actual="quality_class"),
         class_report=metrics.classification_report(metrics.confusion_counts(test_rows, actual="quality_class")),
         rules=tree.rules(train_rows, "quality_class"),
@@ -121,8 +120,8 @@ def fit_regressor(
     test_rows = predictions.where("split_name = 'test'")
     results.write_all(
         missing_counts=missing_counts(merged, wine.COLUMNS),
-        dropped_features=selection.pruning.verdicts.where("dropped"),
-        correlations_after=selection.pruning.matrix_after(),
+        dropped_features=selection.pruning.verdicts().where("dropped"),
+        correlations_after=selection.pruning.after.table(),
         rating=selection.rating,
         history=progress.history_table(spark).selectExpr(
             "epoch_no", "split_name", "row_count", f"loss AS {'standardised_mse' if scaled_target else 'mse'}"

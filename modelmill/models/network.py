@@ -10,7 +10,6 @@ from dataclasses import dataclass, replace
 from typing import Literal
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from modelmill.functions.numeric import EPSILON
 from modelmill.functions.pixels import normalised_levels
@@ -65,12 +64,19 @@ class Convolution:
 
     def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The output, and what ``backward`` needs to know."""
-        if self.padding:
-            x = np.pad(x, [(0, 0), (self.padding,) * 2, (self.padding,) * 2, (0, 0)])
-        windows = sliding_window_view(x, (self.size, self.size), axis=(1, 2)).transpose(0, 4, 5, 1, 2, 3)
-        patches = windows.reshape(w[0].size, -1)
-        y = _activate(w.reshape(self.filters, -1) @ patches, b, self.activation).reshape(-1, *windows.shape[3:])
-        trace = (x.shape, patches, y)
+        margin = self.padding
+        padded = np.zeros(np.add(x.shape, (0, 2 * margin, 2 * margin, 0)), x.dtype)
+        padded[:, margin : -margin or None, margin : -margin or None] = x
+        channel, down, right, example = padded.strides
+        rows, columns = (side - self.size + 1 for side in padded.shape[1:3])
+        window_strides = (down, channel, down, right, example)
+        windows = np.ndarray((rows, *w.shape[1:], columns * x.shape[3]), x.dtype, padded, strides=window_strides)
+        # One product per output row keeps the operands in cache, and is several times faster than a single one.
+        patches = windows.reshape(rows, w[0].size, -1)
+        y = np.empty((self.filters, rows, columns, x.shape[3]), x.dtype)
+        np.matmul(w.reshape(self.filters, -1), patches, out=_by_row(y))
+        _activate(y.reshape(self.filters, -1), b, self.activation)
+        trace = (padded.shape, patches, y)
         if not self.pool:
             return y, trace
         row_pairs = y[:, ::2] + y[:, 1::2]
@@ -81,19 +87,25 @@ class Convolution:
         padded_shape, patches, y = trace
         if self.pool:
             slope = (slope * 0.25).repeat(2, axis=2).repeat(2, axis=1)
-        slope = _through_activation(slope, y, self.activation).reshape(self.filters, -1)
-        into[0][...] = (slope @ patches.T).reshape(w.shape)
-        np.add.reduce(slope, axis=1, out=into[1])
+        slope = _through_activation(slope, y, self.activation)
+        into[0][...] = (_by_row(slope) @ patches.swapaxes(1, 2)).sum(axis=0).reshape(w.shape)
+        into[1][...] = slope.reshape(self.filters, -1).sum(axis=1)
         if not go_on:
             return None
-        by_offset = (w.reshape(self.filters, -1).T @ slope).reshape(*w.shape[1:], *y.shape[1:])
+        rows, columns, examples = y.shape[1:]
+        by_offset = (w.reshape(self.filters, -1).T @ _by_row(slope)).reshape(rows, *w.shape[1:], columns, examples)
         spread = np.zeros(padded_shape, slope.dtype)
         for down, right in np.ndindex(self.size, self.size):
-            spread[:, down : down + y.shape[1], right : right + y.shape[2]] += by_offset[:, down, right]
+            spread[:, down : down + rows, right : right + columns] += by_offset[:, :, down, right].swapaxes(0, 1)
         inner = slice(self.padding, -self.padding or None)
         return spread[:, inner, inner]
 
 
+def _by_row(maps: np.ndarray) -> np.ndarray:
+    """A view of [filter, row, column, example] as one matrix of filters by positions for each row."""
+    return maps.reshape(*maps.shape[:2], -1).swapaxes(0, 1)
+
+
 def _activate(products: np.ndarray, bias: np.ndarray, activation: Activation) -> np.ndarray:
     products += bias[:, None]
     if activation == "relu":
@@ -142,7 +154,7 @@ class Network:
     @property
     def block_rows(self) -> int:
         """How many examples are best computed at once."""
-        return 16 if self.takes_images else 1024
+        return 32 if self.takes_images else 1024
 
     def tensor_shapes(self) -> dict[str, Shape]:
         """Layer k has the weights ``wk`` and the biases ``bk``."""
@@ -172,7 +184,7 @@ class Network:
     def backward(
         self, tensors: Sequence[np.ndarray], rows: np.ndarray, targets: np.ndarray, into: Sequence[np.ndarray]
     ) -> np.ndarray:
-        """Write the gradient of the batch's summed loss into tensors, and return the outputs."""
+        """Write the gradient of a block's summed loss into tensors, and return the outputs."""
         outputs, traces = self.forward(tensors, rows)
         if self.objective == "squared":
             slope = 2 * (outputs - targets)

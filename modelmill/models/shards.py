@@ -14,19 +14,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelmill.functions.matrices import to_matrix
 from modelmill.functions.sql import listed
 from modelmill.models.network import Network
+from modelmill.operators.partials import aggregate_arrays
 from modelmill.workspace import cached
 
 # The memory that the inputs of one shard may take in a task.
 SHARD_BYTES = 64 << 20
-# The most partial sums that one task, or the application itself, adds up.
-FAN_IN = 32
-
-_SUM_SCHEMA = "part_no int, vector binary"
 
 
 class Shard(NamedTuple):
@@ -71,33 +67,15 @@ class Shards:
     train_rows: int
 
     def sum(self, measure: Callable[[Shard], np.ndarray], size: int) -> np.ndarray:
-        """Compute a vector of ``size`` numbers on every shard and add them up, in a tree of fixed shape and order."""
+        """Compute a vector of ``size`` numbers on every shard, and add those vectors up."""
         width = self.width
 
-        def on_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                rows = pa.concat_batches(batches)
-                number, is_train = rows["shard_no"][0].as_py(), rows["is_train"].to_numpy(zero_copy_only=False)
-                shard = Shard(number, to_matrix(rows["inputs"], width), rows["target"].to_numpy(), is_train)
-                yield _as_row(number, measure(shard))
-
-        def on_group(key: tuple, parts: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_as_row(key[0].as_py(), _add_up(parts, size))])
-
-        sums, remaining = self.table.mapInArrow(on_shard, _SUM_SCHEMA), self.count
-        while remaining > FAN_IN:
-            sums = sums.groupBy(F.expr(f"int(part_no DIV {FAN_IN})")).applyInArrow(on_group, _SUM_SCHEMA)
-            remaining = math.ceil(remaining / FAN_IN)
-        return _add_up(sums.toArrow(), size)
-
-
-def _as_row(part_no: int, vector: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part_no": pa.array([part_no], pa.int32()), "vector": [vector.astype(float).tobytes()]})
-
+        def on_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            rows = pa.concat_batches(list(batches))
+            number, is_train = rows["shard_no"][0].as_py(), rows["is_train"].to_numpy(zero_copy_only=False)
+            return measure(Shard(number, to_matrix(rows["inputs"], width), rows["target"].to_numpy(), is_train))
 
-def _add_up(parts: pa.Table, size: int) -> np.ndarray:
-    in_order = parts.sort_by("part_no")["vector"]
-    return sum((np.frombuffer(vector.as_buffer()) for vector in in_order), np.zeros(size))
+        return aggregate_arrays(self.table, on_shard, (size,), tasks=self.count)
 
 
 @contextmanager

@@ -104,6 +104,10 @@ def _step(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate:
     weights -= rate * gradient
 
 
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[at : at + size] for at in range(0, len(rows), size)]
+
+
 def _split_sums(shard: Shard, losses_and_hits: np.ndarray) -> np.ndarray:
     """Rows, loss and hits of the shard's train rows, then of its test rows."""
     splits = (shard.is_train, ~shard.is_train)
@@ -119,21 +123,21 @@ def _measurements(epoch_no: int, sums: np.ndarray, model: Model) -> tuple[Measur
     )
 
 
-def _in_working_precision(model: Model) -> Model:
-    """A private copy to compute with. Single precision halves the cost of convolutions."""
-    return Model(model.network, model.weights.astype(np.float32 if model.network.takes_images else np.float64))
+def _in_single_precision(model: Model) -> Model:
+    """A private copy to compute with. The noise of mini-batches dwarfs the rounding, and the work halves."""
+    return Model(model.network, model.weights.astype(np.float32))
 
 
 def _shard_pass(
     shard: Shard, to_measure: Sequence[Model], start: Progress, epochs: int, recipe: Recipe, train_rows: int
 ) -> np.ndarray:
     """The sums of the measured models, then this shard's share of each epoch's weights and of the last moments."""
-    network = start.model.network
-    parts = []
-    for model in map(_in_working_precision, to_measure):
-        parts.append(_split_sums(shard, network.losses_and_hits(model.outputs(shard.inputs).T, shard.targets)))
+    network, block_rows = start.model.network, start.model.network.block_rows
+    inputs, parts = shard.inputs if network.takes_images else shard.inputs.astype(np.float32), []
+    for model in map(_in_single_precision, to_measure):
+        parts.append(_split_sums(shard, network.losses_and_hits(model.outputs(inputs).T, shard.targets)))
 
-    weights = _in_working_precision(start.model).weights
+    weights = _in_single_precision(start.model).weights
     moments, targets = start.moments.astype(weights.dtype), shard.targets.astype(weights.dtype)
     gradient, decay = np.zeros_like(weights), np.zeros_like(weights)
     tensors, gradients = network.tensors(weights), network.tensors(gradient)
@@ -145,13 +149,12 @@ def _shard_pass(
         if recipe.reset_adam:
             moments[:] = 0
         order = np.random.default_rng([recipe.seed, epoch_no, shard.number]).permutation(rows)
-        for at in range(0, len(order), recipe.batch_size):
-            batch = order[at : at + recipe.batch_size]
-            network.backward(tensors, shard.inputs.take(batch, axis=0), targets.take(batch), gradients)
-            if recipe.l2:
-                gradient += decay * weights
-            gradient *= 1 / len(batch)
-            _step(weights, gradient, moments, recipe.learning_rate)
+        for batch in _pieces(order, recipe.batch_size):
+            summed = decay * weights
+            for block in _pieces(batch, block_rows):
+                network.backward(tensors, inputs.take(block, axis=0), targets.take(block), gradients)
+                summed += gradient
+            _step(weights, summed / len(batch), moments, recipe.learning_rate)
         parts.append(share * weights)
     return np.concatenate([*parts, share * moments])
 
@@ -193,9 +196,7 @@ def _shard_gradient(shard: Shard, model: Model) -> np.ndarray:
     network = model.network
     total, gradient, sums = np.zeros_like(model.weights), np.zeros_like(model.weights), np.zeros(6)
     tensors, gradients = network.tensors(model.weights), network.tensors(gradient)
-    rows = np.flatnonzero(shard.is_train)
-    for at in range(0, len(rows), network.block_rows):
-        block = rows[at : at + network.block_rows]
+    for block in _pieces(np.flatnonzero(shard.is_train), network.block_rows):
         outputs = network.backward(tensors, shard.inputs[block], shard.targets[block], gradients)
         sums[:3] += len(block), *network.losses_and_hits(outputs, shard.targets[block]).sum(axis=1)
         total += gradient

@@ -6,97 +6,110 @@ feature have to be found; after that, binning is a comparison per row and needs
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.numeric import is_finite
 from modelmill.functions.sql import aggregate, comes_after, listed, literal, over, quoted, with_columns
-from modelmill.operators.features import Features, feature_values, for_every_feature
-from modelmill.operators.joins import Lookup
-from modelmill.operators.order_statistics import rows_at_ranks
-from modelmill.workspace import in_parallel
-
-
-def code_features(values: DataFrame, max_distinct: int) -> list[int]:
-    """The numbers of the features with at most ``max_distinct`` different values, exactly.
-
-    A sketch first rules out the features that clearly have more, so their values are never shuffled.
-    """
-    estimates = aggregate(values, ["feature_no"], "approx_count_distinct(value, 0.1D) AS estimate")
-    candidates = estimates.where(f"estimate <= {4 * max_distinct}").select("feature_no")
-    their_values = values.join(F.broadcast(candidates), "feature_no", "left_semi")
-    counts = aggregate(their_values, ["feature_no"], "count(DISTINCT value) AS exact")
-    return sorted(row.feature_no for row in counts.where(f"exact <= {max_distinct}").collect())
-
-
-def find_cuts(values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int, max_series: int) -> Lookup:
-    """The ``bins - 1`` cut rows of every series of non-null values."""
-    if bins < 2:
-        raise ValueError(f"at least two bins are needed, not {bins}")
-    ranks = f"transform(sequence(1, {bins - 1}), cut_no -> cut_no * (total - 1) DIV {bins} + 1)"
-    return rows_at_ranks(
-        values, series, ["value", *keys], lambda sizes: with_columns(sizes, ranks=ranks), bins - 1, max_series
-    )
-
-
-def _cuts_and_codes(
-    values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int, max_series: int, keep_codes: bool
-) -> tuple[Lookup, list[int]]:
-    cuts, codes = in_parallel(
-        values.sparkSession,
-        lambda: find_cuts(values, series, keys, bins, max_series),
-        lambda: code_features(values, bins) if keep_codes else [],
-    )
-    return cuts, codes
-
-
-def quantile_bins(
-    frame: DataFrame, columns: Sequence[str], keys: Sequence[str], bins: int, keep_codes: bool = False
-) -> DataFrame:
-    """Add ``bins``, an array with each column's equal-frequency bin, or null where the value is missing.
-
-    ``keys`` are numeric columns that identify a row. With ``keep_codes``, a column with at most ``bins``
-    different values is taken for a category code and keeps its value, truncated toward zero.
+from modelmill.operators.features import ArrayFeatures, Features, feature_values, feature_vector, for_every_feature
+from modelmill.operators.order_statistics import Pivots
+from modelmill.operators.ranking import rank_rows
+from modelmill.workspace import in_parallel, local_table
+
+
+@dataclass(frozen=True)
+class QuantileBins:
+    """The cut rows of some features, each as value and keys, and the numbers of the features kept as ``codes``."""
+
+    features: Features
+    keys: Sequence[str]
+    count: int
+    cuts: list[list[tuple]]
+    codes: list[int] | None
+
+    @classmethod
+    def fit(
+        cls, frame: DataFrame, features: Features, keys: Sequence[str], count: int, keep_codes: bool = False
+    ) -> "QuantileBins":
+        """Find the exact cuts of a table whose ``keys`` identify a row.
+
+        With ``keep_codes``, a feature with at most ``count`` different values is taken for a category code: its
+        bin is its value, truncated toward zero.
+        """
+        if count < 2:
+            raise ValueError(f"at least two bins are needed, not {count}")
+        pivots = Pivots.draw(frame, features, keys)
+        cuts, codes = in_parallel(
+            frame.sparkSession,
+            lambda: pivots.rows_at(lambda total: [cut_no * (total - 1) // count + 1 for cut_no in range(1, count)]),
+            lambda: _with_few_values(pivots, count) if keep_codes else None,
+        )
+        return cls(features, keys, count, cuts, codes)
+
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add ``bins``, an array with each feature's bin, or null where its value is missing."""
+        fields, rows = self._rules(frame)
+        rules = f"CAST({literal(rows)} AS ARRAY<STRUCT<{fields}>>)"
+        entry = self._bin("_rule.")
+        if self.codes is not None:
+            entry = f"IF(_rule.is_code, try_cast(value AS BIGINT), {entry})"
+        entry = f"IF({is_finite('value')}, {entry}, NULL)"
+        return with_columns(frame, bins=f"zip_with({feature_vector(self.features)}, {rules}, (value, _rule) -> {entry})")
+
+    def binned_values(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The long form of ``transform``: a ``feature_no`` and a ``bin`` for each value that is not missing."""
+        fields, rows = self._rules(frame)
+        numbered = [(feature_no, *row) for feature_no, row in enumerate(rows)]
+        rules = local_table(frame.sparkSession, numbered, f"feature_no int, {fields}")
+        values = feature_values(frame, self.features, sorted({*keep, *self.keys})).where("value IS NOT NULL")
+        entry = f"IF(is_code, try_cast(value AS BIGINT), {self._bin('')}) AS bin"
+        return values.join(F.broadcast(rules), "feature_no").selectExpr(*map(quoted, keep), "feature_no", entry)
+
+    def _cut_names(self) -> list[list[str]]:
+        return [[f"cut_{cut_no}_{part}" for part in range(1 + len(self.keys))] for cut_no in range(self.count - 1)]
+
+    def _rules(self, frame: DataFrame) -> tuple[str, list[tuple]]:
+        """One flat row per feature, with its fields: whether it is a code, and all its cuts."""
+        types = ["double", *(dict(frame.dtypes)[key] for key in self.keys)]
+        fields = [f"{name} {kind}" for cut in self._cut_names() for name, kind in zip(cut, types)]
+        rows = [
+            (feature_no in (self.codes or []), *(sum(cuts, ()) or [None] * len(fields)))
+            for feature_no, cuts in enumerate(self.cuts)
+        ]
+        return ", ".join(["is_code boolean", *fields]), rows
+
+    def _bin(self, prefix: str) -> str:
+        row = ["value", *map(quoted, self.keys)]
+        tests = [comes_after(row, [prefix + name for name in cut]) for cut in self._cut_names()]
+        return f"CASE {' '.join(f'WHEN NOT {test} THEN {no}' for no, test in enumerate(tests))} ELSE {len(tests)} END"
+
+
+def _with_few_values(pivots: Pivots, limit: int) -> list[int]:
+    """The features with at most ``limit`` different values. Those whose pivots already show more are not counted."""
+    candidates = [feature_no for feature_no in range(len(pivots.values)) if pivots.distinct_seen(feature_no) <= limit]
+    if not candidates:
+        return []
+    chosen = pivots.rows.selectExpr(f"array({', '.join(f'vector[{number}]' for number in candidates)}) AS vector")
+    values = feature_values(chosen, ArrayFeatures("vector", len(candidates)))
+    counts = aggregate(values, ["feature_no"], "count(DISTINCT value)").collect()
+    return sorted(candidates[place] for place, different in counts if different <= limit)
+
+
+def bin_series(values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int, fit_a_task: bool) -> DataFrame:
+    """Add ``bin`` to non-null values in long form, separately for any number of series.
+
+    Series known to fit a task are ranked by a window; others by a sort over the whole cluster.
     """
-    values = feature_values(frame, columns, keys).where("value IS NOT NULL")
-    cuts, codes = _cuts_and_codes(values, ["feature_no"], keys, bins, len(columns), keep_codes)
-    passed_cuts = [["0"] for _ in columns]
-    for found in cuts.table.collect():
-        row = [f"double({quoted(columns[found.feature_no])})", *map(quoted, keys)]
-        passed_cuts[found.feature_no].append(f"int{comes_after(row, [literal(part) for part in found.cut])}")
-    entries = []
-    for number, column in enumerate(map(quoted, columns)):
-        entry = f"try_cast({column} AS BIGINT)" if number in codes else " + ".join(passed_cuts[number])
-        entries.append(f"IF({is_finite(column)}, {'bigint' if keep_codes else 'int'}({entry}), NULL)")
-    return with_columns(frame, bins=f"array({', '.join(entries)})")
-
-
-def bin_large_series(
-    values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int, max_series: int, keep_codes: bool = False
-) -> DataFrame:
-    """Add ``bin`` to non-null feature values in long form, for series of any size."""
-    found, codes = _cuts_and_codes(values, series, keys, bins, max_series, keep_codes)
-    row = ["value", *map(quoted, keys)]
-    names = [[f"_cut_{cut_no}_{place}" for place in range(len(row))] for cut_no in range(bins - 1)]
-    parts = [f"cuts[{cut_no}].{part} AS {name}" for cut_no, cut in enumerate(names) for part, name in zip(row, cut)]
-    cuts = aggregate(found.table, series, "sort_array(collect_list(cut)) AS cuts")
-    with_cuts = found.narrowed(cuts.selectExpr(*map(quoted, series), *parts)).attach(values, series)
-    passed = " + ".join(f"int{comes_after(row, cut)}" for cut in names)
-    if codes:
-        passed = f"IF(feature_no IN ({', '.join(map(str, codes))}), value - value % 1, {passed})"
-    return with_cuts.selectExpr(*map(quoted, values.columns), f"{passed} AS bin")
-
-
-def bin_small_series(values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int) -> DataFrame:
-    """Add ``bin`` with one window, for many series that are each known to fit a task."""
-    in_order = listed(["value", *keys])
-    whole_series = over(series, f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    ranked = values.selectExpr(
-        "*", f"bigint(row_number() {over(series, in_order)}) AS _rank", f"count(*) {whole_series} AS _total"
-    )
-    bin_no = f"int(IF(_rank = 1, 0, ({bins} * (_rank - 1) - 1) DIV (_total - 1)))"
-    return with_columns(ranked, bin=bin_no).drop("_rank", "_total")
+    order = ["value", *keys]
+    if fit_a_task:
+        whole_series = over(series, f"{listed(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        place = f"bigint(row_number() {over(series, listed(order))})"
+        ranked = with_columns(values, rank_no=place, series_rows=f"count(*) {whole_series}")
+    else:
+        ranked = rank_rows(values, series, order, [name for name in values.columns if name not in (*series, *order)])
+    return with_columns(ranked, bin=f"int(IF(rank_no = 1, 0, ({bins} * (rank_no - 1) - 1) DIV (series_rows - 1)))")
 
 
 def approximate_cuts(frame: DataFrame, features: Features, bins: int, accuracy: int = 2000) -> DataFrame:

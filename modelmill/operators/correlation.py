@@ -1,38 +1,26 @@
 """Pearson correlations of all column pairs in one scan, and pruning by them.
 
-Each task reduces its rows to centred sums per column pair with matrix products, and Spark pools those sums.
-What is shuffled depends on the number of columns and tasks, not on the number of rows.
+Each task reduces its rows to *moments* with matrix products, so what leaves a task depends on the number of
+columns and not on the number of rows. Moments are four square matrices: count, mean, sum of squared deviations and
+sum of joint deviations. Their entry (a, b) describes column a on the rows that also have a value in column b.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.matrices import to_matrix
-from modelmill.functions.numeric import clamp
-from modelmill.functions.sql import aggregate, literal, over, with_columns
-from modelmill.operators.features import Features, feature_name, feature_vector, for_every_feature
+from modelmill.operators.features import Features, feature_vector
+from modelmill.operators.partials import aggregate_arrays
+from modelmill.workspace import local_table
 
-_PARTIAL_SCHEMA = (
-    "earlier int, later int, n bigint, mean_a double, mean_b double, spread_a double, spread_b double, joint double"
-)
 
-
-class _Moments(NamedTuple):
-    """Square matrices whose entry (a, b) describes column a on the rows that also have a value in column b."""
-
-    count: np.ndarray
-    mean: np.ndarray
-    spread: np.ndarray
-    joint: np.ndarray
-
-
-def _batch_moments(rows: np.ndarray) -> _Moments:
-    """Measure each pair from a row that belongs to it, so a constant column has a spread of exactly zero."""
+def _batch_moments(rows: np.ndarray) -> np.ndarray:
+    """Measure each pair from a row that belongs to it, so that a constant column deviates by exactly zero."""
     width = rows.shape[1]
     present = np.isfinite(rows)
     mask = None if present.all() else present.astype(float)
@@ -40,8 +28,8 @@ def _batch_moments(rows: np.ndarray) -> _Moments:
     def pair_sums(values: np.ndarray) -> np.ndarray:
         return values.sum(axis=0)[:, None].repeat(width, axis=1) if mask is None else values.T @ mask
 
-    count = pair_sums(present).astype(float)
-    moments = _Moments(count, *np.zeros((3, width, width)))
+    count, mean, spread, joint = moments = np.zeros((4, width, width))
+    count += pair_sums(present)
     pending = count > 0
     while pending.any():
         a, b = np.unravel_index(pending.argmax(), pending.shape)
@@ -51,94 +39,97 @@ def _batch_moments(rows: np.ndarray) -> _Moments:
         offsets = np.subtract(rows, origin, out=np.zeros(rows.shape), where=present & present[anchor])
         sums = pair_sums(offsets)
         shift = sums / np.maximum(count, 1)
-        np.copyto(moments.mean, origin[:, None] + shift, where=covered)
-        np.copyto(moments.joint, offsets.T @ offsets - sums * shift.T, where=covered)
-        np.copyto(moments.spread, pair_sums(np.square(offsets, out=offsets)) - sums * shift, where=covered)
+        np.copyto(mean, origin[:, None] + shift, where=covered)
+        np.copyto(joint, offsets.T @ offsets - sums * shift.T, where=covered)
+        np.copyto(spread, pair_sums(np.square(offsets, out=offsets)) - sums * shift, where=covered)
         pending &= ~covered
     return moments
 
 
-def _pooled(first: _Moments, second: _Moments) -> _Moments:
-    """The pairwise update of Chan, Golub and LeVeque (1979)."""
-    count = first.count + second.count
-    share = second.count / np.maximum(count, 1)
-    gap = second.mean - first.mean
-    weighted_gap = first.count * share * gap
-    return _Moments(
-        count,
-        first.mean + share * gap,
-        first.spread + second.spread + weighted_gap * gap,
-        first.joint + second.joint + weighted_gap * gap.T,
-    )
-
-
-def pair_correlations(frame: DataFrame, features: Features) -> DataFrame:
-    """``pair_count`` and ``correlation`` per pair of feature numbers ``earlier <= later`` that has rows.
-
-    A pair uses the rows in which neither value is missing. Its correlation is null if either column is constant
-    on them.
+def _pooled(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The moments of two sets of rows together (Chan, Golub and LeVeque 1979)."""
+    count, _, spread, joint = first + second
+    share, gap = second[0] / np.maximum(count, 1), second[1] - first[1]
+    weighted_gap = first[0] * share * gap
+    return np.stack([count, first[1] + share * gap, spread + weighted_gap * gap, joint + weighted_gap * gap.T])
+
+
+@dataclass(frozen=True, eq=False)
+class Correlations:
+    """For each pair of columns, the rows that have both and their correlation, which is NaN where undefined."""
+
+    spark: SparkSession
+    names: list[str]
+    pair_counts: np.ndarray
+    values: np.ndarray
+
+    def table(self) -> DataFrame:
+        """One row per ordered pair of columns. An undefined correlation is null."""
+        a, b = np.indices(self.values.shape).reshape(2, -1)
+        names = pa.array(self.names)
+        columns = {
+            "feature_a": names.take(a),
+            "feature_b": names.take(b),
+            "pair_count": self.pair_counts.ravel(),
+            "correlation": pa.array(self.values.ravel(), from_pandas=True),
+        }
+        return self.spark.createDataFrame(pa.table(columns))
+
+    def without(self, names: Sequence[str]) -> "Correlations":
+        """The correlations among the other columns."""
+        places = [place for place, name in enumerate(self.names) if name not in names]
+        among = np.ix_(places, places)
+        return Correlations(self.spark, [self.names[i] for i in places], self.pair_counts[among], self.values[among])
+
+    def prune(self, threshold: float, protect: Sequence[str] = ()) -> "Pruning":
+        """Drop each column that correlates beyond a threshold with an earlier one, even one that is dropped too.
+
+        Columns in ``protect``, such as a target, can push later ones out but always stay.
+        """
+        with_earlier = np.where(np.tri(len(self.names), k=-1, dtype=bool), abs(self.values), np.nan)
+        strongest = [None if np.isnan(value) else value for value in np.fmax.reduce(with_earlier, axis=1).tolist()]
+        redundant = [name for name, value in zip(self.names, strongest) if value is not None and value > threshold]
+        return Pruning(self, strongest, [name for name in redundant if name not in protect])
+
+
+@dataclass(frozen=True)
+class Pruning:
+    """Which columns are redundant, and the correlations that say so."""
+
+    before: Correlations
+    strongest: list[float | None]
+    dropped: list[str]
+
+    @property
+    def after(self) -> Correlations:
+        """The correlations of the columns that stay."""
+        return self.before.without(self.dropped)
+
+    def kept(self, features: Sequence[str]) -> list[str]:
+        """Those of the features that stay, in their order."""
+        return [name for name in features if name not in self.dropped]
+
+    def verdicts(self) -> DataFrame:
+        """Per column, its ``max_correlation`` in magnitude with any earlier one, and whether it is ``dropped``."""
+        columns = enumerate(zip(self.before.names, self.strongest))
+        rows = [(number, name, value, name in self.dropped) for number, (name, value) in columns]
+        schema = "feature_no int, feature string, max_correlation double, dropped boolean"
+        return local_table(self.before.spark, rows, schema)
+
+
+def correlate(frame: DataFrame, features: Features) -> Correlations:
+    """Correlate every pair of features over the rows in which neither is missing.
+
+    A correlation is undefined if either feature is constant on those rows.
     """
     width = len(features)
 
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (_batch_moments(to_matrix(batch.column(0), width)) for batch in batches)
-        total = reduce(_pooled, parts, _Moments(*np.zeros((4, width, width))))
-        a, b = (index.astype(np.int32) for index in np.nonzero(np.triu(total.count)))
-        yield pa.record_batch(
-            {
-                "earlier": a,
-                "later": b,
-                "n": total.count[a, b].astype(np.int64),
-                "mean_a": total.mean[a, b],
-                "mean_b": total.mean[b, a],
-                "spread_a": total.spread[a, b],
-                "spread_b": total.spread[b, a],
-                "joint": total.joint[a, b],
-            }
-        )
+    def task_moments(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return reduce(_pooled, (_batch_moments(to_matrix(batch.column(0), width)) for batch in batches))
 
     vectors = frame.selectExpr(f"{feature_vector(features)} AS vector").where("vector IS NOT NULL")
-    partials = vectors.mapInArrow(task_moments, _PARTIAL_SCHEMA)
-    pair = ["earlier", "later"]
-    gaps = {f"gap_{s}": f"mean_{s} - sum(n * mean_{s}) {over(pair)} / sum(n) {over(pair)}" for s in "ab"}
-    varies = " AND ".join(f"(max(spread_{s}) > 0 OR min(mean_{s}) < max(mean_{s}))" for s in "ab")
-    scale = " * ".join(f"sqrt(sum(spread_{s} + n * gap_{s} * gap_{s}))" for s in "ab")
-    pooled = aggregate(
-        with_columns(partials, **gaps),
-        pair,
-        "sum(n) AS pair_count",
-        f"{varies} AS defined",
-        f"nanvl(try_divide(sum(joint + n * gap_a * gap_b), {scale}), NULL) AS r",
-    )
-    correlation = f"IF(defined, IF(earlier = later, 1D, {clamp('r', -1, 1)}), NULL) AS correlation"
-    return pooled.selectExpr(*pair, "pair_count", correlation)
-
-
-def full_matrix(pairs: DataFrame, features: Features) -> DataFrame:
-    """Spell ``pair_correlations`` out as one row per ordered pair of names, also those without rows."""
-    width = len(features)
-    cells = pairs.sparkSession.range(width * width).selectExpr(f"int(id DIV {width}) AS a", f"int(id % {width}) AS b")
-    cells = with_columns(cells, earlier="least(a, b)", later="greatest(a, b)")
-    return cells.join(pairs, ["earlier", "later"], "left").selectExpr(
-        f"{feature_name(features, 'a')} AS feature_a",
-        f"{feature_name(features, 'b')} AS feature_b",
-        "coalesce(pair_count, 0) AS pair_count",
-        "correlation",
-    )
-
-
-def correlation_matrix(frame: DataFrame, features: Features) -> DataFrame:
-    """The signed correlation of every ordered pair of features."""
-    return full_matrix(pair_correlations(frame, features), features)
-
-
-def pruning_verdicts(pairs: DataFrame, features: Features, threshold: float, protect: Sequence[str] = ()) -> DataFrame:
-    """Per feature, its ``max_correlation`` in magnitude with any earlier one, and whether it is ``dropped``.
-
-    A feature goes if that exceeds the threshold, even when the earlier one goes too. Columns in ``protect``, such
-    as a target, can push later ones out but always stay.
-    """
-    strongest = aggregate(pairs.where("earlier < later"), ["later"], "max(abs(correlation)) AS max_correlation")
-    verdicts = for_every_feature(strongest.withColumnRenamed("later", "feature_no"), features)
-    tests = [f"max_correlation > {literal(float(threshold))}", *(f"feature <> {literal(name)}" for name in protect)]
-    return with_columns(verdicts, dropped=f"coalesce({' AND '.join(tests)}, false)")
+    count, _, spread, joint = aggregate_arrays(vectors, task_moments, (4, width, width), _pooled)
+    deviation = np.sqrt(np.where(spread > 0, spread, np.nan))
+    values = ((joint + joint.T) / 2 / (deviation * deviation.T)).clip(-1, 1)
+    np.fill_diagonal(values, values.diagonal().round())
+    return Correlations(frame.sparkSession, list(features), count.astype(np.int64), values)

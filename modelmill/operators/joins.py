@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from modelmill.functions.sql import aggregate, listed, literal, quoted, with_columns
-from modelmill.workspace import checkpoint, local_copy
+from modelmill.workspace import checkpoint
 
 # The largest table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
@@ -25,14 +25,19 @@ class Lookup:
     """A computed table of facts per key that knows whether it is small enough to broadcast."""
 
     table: DataFrame
-    max_rows: int
+    row_count: int
     fits_broadcast: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, max_rows: int | None = None) -> "Lookup":
-        """Compute and measure a table. ``max_rows`` is a bound that holds by construction, for narrow rows."""
-        if max_rows is not None and max_rows <= LOCAL_ROWS:
-            return cls(local_copy(frame), max_rows, True)
+    def of(cls, frame: DataFrame, likely_small: bool = False) -> "Lookup":
+        """Compute and measure a table.
+
+        One that is ``likely_small`` is fetched directly, and computed again for a checkpoint only if it is not.
+        """
+        if likely_small:
+            head = frame.limit(LOCAL_ROWS + 1).toArrow()
+            if len(head) <= LOCAL_ROWS and head.nbytes <= BROADCAST_BYTES:
+                return cls(frame.sparkSession.createDataFrame(head.combine_chunks(), frame.schema), len(head), True)
         table = checkpoint(frame)
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
         rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
@@ -61,8 +66,8 @@ class Lookup:
 
     def _as_constants(self, rows: DataFrame, how: str) -> DataFrame:
         """Facts about a whole table have no key to join on; they become literals."""
-        if self.max_rows > LOCAL_ROWS:
-            raise ValueError("a lookup without keys must be small")
+        if self.row_count > 1:
+            raise ValueError("a lookup without keys has at most one row")
         facts = literal([tuple(row) for row in self.table.collect()])
         typed = F.expr(facts).cast(ArrayType(self.table.schema.toNullable()))
         return rows.select("*", F.inline(typed) if how == "inner" else F.inline_outer(typed))
@@ -87,17 +92,13 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def split_by_group_size(
-    frame: DataFrame, by: Sequence[str], max_rows: int
-) -> tuple[DataFrame, DataFrame | None, int]:
+def split_by_group_size(frame: DataFrame, by: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that one task can hold from those that need the whole cluster.
 
-    Returns the rows of groups with at most ``max_rows`` rows, the rows of the larger groups (``None`` if there
-    are none) and the number of those larger groups.
+    Returns the rows of the groups with at most ``max_rows`` rows, and those of the larger ones if there are any.
     """
     sizes = aggregate(frame, by, f"count(*) > {max_rows} AS _large")
-    large = Lookup.of(sizes.where("_large"))
-    if not large.max_rows:
-        return frame, None, 0
-    small_rows = large.attach(frame, by, "left").where("_large IS NULL")
-    return small_rows.drop("_large"), large.attach(frame, by).drop("_large"), large.max_rows
+    large = Lookup.of(sizes.where("_large"), likely_small=True)
+    if not large.row_count:
+        return frame, None
+    return large.attach(frame, by, "left").where("_large IS NULL").drop("_large"), large.attach(frame, by).drop("_large")

@@ -1,110 +1,128 @@
-"""Finding the rows at given ranks exactly, without sorting or shuffling the table.
+"""Finding each feature's rows at given ranks exactly, in a fixed number of scans and without sorting the table.
 
-A *span* is a run of neighbouring rows in sort order that holds at least one wanted rank. It is described by the
-number of rows before it and by the smallest and largest value of each sort column. Every pass cuts the open spans
-into cells, counts the cells with a map-side aggregation and keeps those that hold a wanted rank as the next spans.
-A value that many rows share is cut by the next sort column, so heavy ties cost a pass but never a large task.
-A million rows take two or three passes, and a trillion four or five.
+Rows are ordered by value and then by their keys. Some random rows serve as *pivots* that divide this order into
+blocks of similar size, however heavily the values tie. One scan counts the blocks, which tells in which block each
+rank lies, and a second sorts only those blocks. The pivots decide how the work is divided, never the result.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql import functions as F
 
-from modelmill.functions.sql import aggregate, listed, over, quoted
-from modelmill.operators.joins import Lookup
+from modelmill.functions.matrices import to_matrix
+from modelmill.functions.sql import comes_after, listed, over, quoted, with_columns
+from modelmill.operators.features import ArrayFeatures, Features, feature_values, feature_vector
+from modelmill.operators.partials import aggregate_arrays
+from modelmill.workspace import local_table
 
-# A span of at most so many rows is resolved at once, with one cell per row.
-RESOLVE_ROWS = 2048
-# Bounds on the cells per span. Between them it gets twice the square root of its rows, enough for two passes.
-MIN_CELLS = 256
-MAX_CELLS = 16_384
+# The most pivot values, over all features, that are collected and sent to the tasks.
+MAX_PIVOT_VALUES = 1 << 20
 
 
-def rows_at_ranks(
-    frame: DataFrame,
-    series: Sequence[str],
-    order: Sequence[str],
-    choose_ranks: Callable[[DataFrame], DataFrame],
-    ranks_per_series: int = 1,
-    max_series: int | None = None,
-) -> Lookup:
-    """For each series, find the sort values of the rows at chosen ranks, counted from 1.
+class _Scale:
+    """Counts the pivots that come before a row by one column, with ties settled by such a count for later columns.
 
-    ``order`` names numeric columns without missing values. ``choose_ranks`` gets a table with the ``series``
-    columns and their ``total`` rows and adds ``ranks``, an array of at most ``ranks_per_series`` entries; ranks
-    that no row has are ignored. ``max_series`` is a bound on the number of series, if one is known.
-
-    The result has the ``series`` columns, ``total``, ``rank`` and ``cut``, a struct of the ``order`` columns.
+    Spark has no binary search, and one built from expressions takes ten times as long.
     """
-    whole = [isinstance(frame.schema[name].dataType, IntegralType) for name in order]
-    places = range(len(order))
-    keys = [quoted(name) for name in series]
-    rows = frame.selectExpr(
-        *keys, *(f"{'bigint' if whole[i] else 'double'}({quoted(order[i])}) AS sort_{i}" for i in places)
-    )
-    is_open = " OR ".join(f"low_{i} < high_{i}" for i in places)
-
-    sizes = _extents(rows, series, len(order)).selectExpr("*", "span_rows AS total", "0L AS skipped")
-    spans = Lookup.of(_holding_ranks(choose_ranks(sizes), series, len(order)), max_series if series else 1)
-    max_spans = spans.max_rows * ranks_per_series
-    while not (open_spans := spans.table.where(is_open)).isEmpty():
-        narrower = _narrow(rows, spans.narrowed(open_spans), series, whole)
-        spans = Lookup.of(narrower.unionByName(spans.table.where(f"NOT ({is_open})")), max_spans)
-
-    cut = ", ".join(f"low_{i} AS {quoted(order[i])}" for i in places)
-    found = spans.table.selectExpr(*keys, "total", "explode(ranks) AS rank", f"struct({cut}) AS cut")
-    return Lookup(found, max_spans, spans.fits_broadcast)
-
-
-def _bound_names(columns: int) -> list[str]:
-    return [f"{end}_{i}" for i in range(columns) for end in ("low", "high")]
-
-
-def _extents(rows: DataFrame, by: Sequence[str], columns: int) -> DataFrame:
-    lows = [f"min(sort_{i}) AS low_{i}" for i in range(columns)]
-    highs = [f"max(sort_{i}) AS high_{i}" for i in range(columns)]
-    return aggregate(rows, by, "count(*) AS span_rows", *lows, *highs)
-
-
-def _holding_ranks(spans: DataFrame, series: Sequence[str], columns: int) -> DataFrame:
-    inside = "filter(CAST(ranks AS ARRAY<BIGINT>), rank -> rank > skipped AND rank <= skipped + span_rows) AS ranks"
-    kept = spans.selectExpr(*map(quoted, series), "total", "skipped", "span_rows", *_bound_names(columns), inside)
-    return kept.where("size(ranks) > 0")
-
-
-def _cell_width(place: int, whole: bool) -> str:
-    """The width of a span's cells along one sort column: 0 for single values, null while an earlier one varies."""
-    cells = f"bigint(least({MAX_CELLS}, greatest({MIN_CELLS}, 2 * sqrt(span_rows))))"
-    divide = "DIV" if whole else "/"
-    earlier_are_flat = " AND ".join(["true", *(f"low_{i} = high_{i}" for i in range(place))])
-    width = f"high_{place} {divide} {cells} - low_{place} {divide} {cells}"
-    return f"CASE WHEN span_rows <= {RESOLVE_ROWS} THEN 0 WHEN {earlier_are_flat} THEN {width} END AS width_{place}"
-
-
-def _cell(place: int, whole: bool) -> str:
-    """A row's cell along one sort column. It never falls as the column rises."""
-    value, width = f"sort_{place}", f"width_{place}"
-    coarse = f"{value} DIV {width}" if whole else f"rint(({value} - low_{place}) / {width})"
-    return f"CASE WHEN {width} IS NULL THEN 0 WHEN {width} = 0 THEN {value} ELSE {coarse} END AS cell_{place}"
-
-
-def _narrow(rows: DataFrame, spans: Lookup, series: Sequence[str], whole: Sequence[bool]) -> DataFrame:
-    """One pass over the rows, which replaces each span by those of its cells that hold a wanted rank."""
-    places = range(len(whole))
-    keys = [quoted(name) for name in series]
-    span = [*series, "span_start"]
-    cell_names = [f"cell_{i}" for i in places]
-
-    grids = spans.table.selectExpr(
-        *keys, "skipped AS span_start", *_bound_names(len(whole)), *(_cell_width(i, whole[i]) for i in places)
-    )
-    inside = " AND ".join(f"sort_{i} >= low_{i} AND sort_{i} <= high_{i}" for i in places)
-    members = spans.narrowed(grids).attach(rows, series).where(inside)
-    placed = members.selectExpr("*", *(_cell(i, whole[i]) for i in places))
-    cells = _extents(placed, [*span, *cell_names], len(whole)).selectExpr(
-        "*", f"span_start + sum(span_rows) {over(span, listed(cell_names))} - span_rows AS skipped"
-    )
-    wanted = spans.narrowed(spans.table.selectExpr(*keys, "skipped AS span_start", "total", "ranks"))
-    return _holding_ranks(wanted.attach(cells, span), series, len(whole))
+
+    def __init__(self, pivots: np.ndarray, ties: np.ndarray | int, tie_range: int) -> None:
+        self.rising, self.tie_range = np.sort(pivots), tie_range
+        self.marks = np.sort(self._marks(pivots, ties))
+
+    def _marks(self, values: np.ndarray, ties: np.ndarray | int) -> np.ndarray:
+        smaller = self.rising.searchsorted(values)
+        is_tied = self.rising.take(smaller, mode="clip") == values if len(self.rising) else False
+        return smaller * self.tie_range + ties * is_tied
+
+    def pivots_before(self, values: np.ndarray, ties: np.ndarray | int) -> np.ndarray:
+        return self.marks.searchsorted(self._marks(values, ties))
+
+
+def _key_places(scales: Sequence[_Scale], keys: Sequence[pa.Array]) -> np.ndarray | int:
+    """The pivots before each row by its last keys, of which ``scales`` has one each, the very last first."""
+    places = 0
+    for scale, key in zip(scales, reversed(keys)):
+        places = scale.pivots_before(key.to_numpy(zero_copy_only=False), places)
+    return places
+
+
+@dataclass(frozen=True, eq=False)
+class Pivots:
+    """A table of feature vectors and row keys, with the ``values`` and ``keys`` of its pivots in key order."""
+
+    rows: DataFrame
+    values: np.ndarray
+    keys: pa.Table
+
+    @classmethod
+    def draw(cls, frame: DataFrame, features: Features, keys: Sequence[str]) -> "Pivots":
+        """Pick about as many pivots as there will be rows in a block. ``keys`` are never null and identify a row."""
+        key_names = [f"key_{place}" for place in range(len(keys))]
+        renamed = [f"{quoted(key)} AS {name}" for key, name in zip(keys, key_names)]
+        rows = frame.selectExpr(f"{feature_vector(features)} AS vector", *renamed).where("vector IS NOT NULL")
+        total = max(1, rows.count())
+        wanted = min(math.sqrt(total), MAX_PIVOT_VALUES / len(features))
+        drawn = rows.sample(wanted / total, seed=0).toArrow().sort_by([(name, "ascending") for name in key_names])
+        values = to_matrix(drawn["vector"].combine_chunks(), len(features)).T
+        return cls(rows, values, drawn.select(key_names))
+
+    def distinct_seen(self, feature_no: int) -> int:
+        """A lower bound on the number of a feature's different values."""
+        values = self.values[feature_no]
+        return len(np.unique(values[np.isfinite(values)]))
+
+    def rows_at(self, choose_ranks: Callable[[int], Sequence[int]]) -> list[list[tuple]]:
+        """Per feature, the value and keys of the rows at the ranks, from 1, chosen for its number of values."""
+        order = ["value", *self.keys.column_names]
+        lows, highs = ([f"{end}_{name}" for name in order] for end in ("low", "high"))
+        types = ["double", *(kind for _, kind in self.rows.dtypes[1:])]
+        bounds = ", ".join(f"{name} {kind}" for name, kind in zip(lows + highs, types * 2))
+        searches = local_table(
+            self.rows.sparkSession, self._searches(choose_ranks), f"feature_no int, rank_no int, place bigint, {bounds}"
+        )
+        values = feature_values(self.rows, ArrayFeatures("vector", len(self.values)), self.keys.column_names)
+        inside = f"{comes_after(order, lows)} AND NOT {comes_after(order, highs)}"
+        members = values.join(F.broadcast(searches), "feature_no").where(inside)
+        numbered = with_columns(members, row_no=f"row_number() {over(['feature_no', 'rank_no'], listed(order))}")
+        found = [[] for _ in self.values]
+        for feature_no, _, *row in sorted(numbered.where("row_no = place").select("feature_no", "rank_no", *order).collect()):
+            found[feature_no].append(tuple(row))
+        return found
+
+    def _searches(self, choose_ranks: Callable[[int], Sequence[int]]) -> Iterator[tuple]:
+        """For each chosen rank: its feature, its number, its place in its block, and the pivots around that."""
+        keys, no_keys = list(zip(*self.keys.to_pydict().values())), [None] * self.keys.num_columns
+        for feature_no, (values, sizes) in enumerate(zip(self.values, self._block_sizes())):
+            rising = values.argsort(kind="stable")
+            rising, ends = rising[np.isfinite(values[rising])], sizes.cumsum()
+            for rank_no, rank in enumerate(choose_ranks(int(ends[-1])) if ends[-1] else []):
+                block = ends.searchsorted(rank)
+                low, high = (
+                    (float(values[rising[at]]), *keys[rising[at]]) if 0 <= at < len(rising) else (beyond, *no_keys)
+                    for at, beyond in ((block - 1, -math.inf), (block, math.inf))
+                )
+                yield feature_no, rank_no, int(rank - ends[block] + sizes[block]), *low, *high
+
+    def _block_sizes(self) -> np.ndarray:
+        """One scan, which counts each feature's values by the number of its pivots that come before them."""
+        width, blocks = len(self.values), len(self.keys) + 1
+        key_scales = []
+        for key in reversed(self.keys.columns):
+            key_scales.append(_Scale(key.to_numpy(), _key_places(key_scales, self.keys.columns), blocks))
+        usable = [np.flatnonzero(np.isfinite(values)) for values in self.values]
+        scales = [_Scale(values[places], places, blocks) for values, places in zip(self.values, usable)]
+
+        def count_blocks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            sizes = np.zeros((width, blocks))
+            for batch in batches:
+                places = _key_places(key_scales, batch.columns[1:])
+                for counts, scale, values in zip(sizes, scales, to_matrix(batch["vector"], width).T.copy()):
+                    counts += np.bincount(scale.pivots_before(values, places), np.isfinite(values), blocks)
+            return sizes
+
+        return aggregate_arrays(self.rows, count_blocks, (width, blocks)).astype(np.int64)

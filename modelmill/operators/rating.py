@@ -3,20 +3,21 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelmill.functions.numeric import EPSILON
 from modelmill.functions.sql import aggregate, literal, over, quoted, with_columns
-from modelmill.operators.binning import approximate_cuts, bin_large_series, bin_small_series
+from modelmill.operators.binning import QuantileBins, approximate_cuts, bin_series
 from modelmill.operators.features import Features, feature_name, feature_values, for_every_feature
-from modelmill.operators.joins import Lookup, split_by_group_size
-from modelmill.workspace import in_parallel
+from modelmill.operators.joins import split_by_group_size
+from modelmill.workspace import local_copy
 
 # Scores are rounded before they are compared, so that the order of summation cannot reorder ties.
 DECIMALS = 12
 # A group with more rows than this is rated by the whole cluster instead of one task.
 TASK_ROWS = 20_000
-# The approximate rating divides the rows that tie on a cut value into so many slices by row key.
-TIE_SLICES = 64
+# The approximate rating divides the rows that tie on a cut value by row key, into so many slices per bin.
+TIE_SLICES = 8
 
 _NO_ROWS = {"row_count": 0, "label_entropy": 0.0, "split_info": 0.0, "info_gain": 0.0, "gain_ratio": 0.0}
 
@@ -70,11 +71,6 @@ def _cell_counts(binned: DataFrame, series: Sequence[str], label: str) -> DataFr
     return aggregate(binned, [*series, "bin", label], "count(*) AS cell_rows")
 
 
-def _few_bin_scores(counts: DataFrame, series: Sequence[str], label: str) -> DataFrame:
-    """With a handful of cells per series, one shuffle by series serves every step of the scoring."""
-    return information_scores(counts.repartition(*map(quoted, series)), series, label)
-
-
 def rate_categories(frame: DataFrame, features: Features, label: str) -> DataFrame:
     """Score numeric category columns as they are, each value being a bin."""
     categories = _labelled_values(frame, features, label).withColumnRenamed("value", "bin")
@@ -85,14 +81,15 @@ def rate_categories(frame: DataFrame, features: Features, label: str) -> DataFra
 def rate_features(
     frame: DataFrame, features: Features, label: str, keys: Sequence[str], bins: int, keep_codes: bool = False
 ) -> DataFrame:
-    """Score and number the features after cutting them as ``binning.quantile_bins`` does.
+    """Score and number the features after cutting them as ``QuantileBins`` does.
 
     The table is scanned a few times and never shuffled, so cache or store it if it is costly to compute.
     """
-    series = ["feature_no"]
-    values = _labelled_values(frame, features, label, keys)
-    binned = bin_large_series(values, series, keys, bins, len(features), keep_codes)
-    scores = _few_bin_scores(_cell_counts(binned, series, label), series, label)
+    labelled = frame.where(f"{quoted(label)} IS NOT NULL")
+    binned = QuantileBins.fit(labelled, features, keys, bins, keep_codes).binned_values(labelled, [label])
+    # With a handful of cells per feature, one shuffle by feature serves every step of the scoring.
+    counts = _cell_counts(binned, ["feature_no"], label).repartition("feature_no")
+    scores = information_scores(counts, ["feature_no"], label)
     return with_rating_no(for_every_feature(scores, features, **_NO_ROWS), "gain_ratio")
 
 
@@ -101,34 +98,33 @@ def rate_features_by_group(
 ) -> DataFrame:
     """Rate the features within every group on its own. Small groups share tasks; large ones span many."""
     series, keep = [*by, "feature_no"], [*by, *keys]
-    small, large, large_groups = split_by_group_size(frame, by, TASK_ROWS)
+    small, large = split_by_group_size(frame, by, TASK_ROWS)
     values = _labelled_values(small.repartition(*map(quoted, by)), features, label, keep)
-    counts = _cell_counts(bin_small_series(values, series, keys, bins), series, label)
+    counts = _cell_counts(bin_series(values, series, keys, bins, fit_a_task=True), series, label)
     if large is not None:
-        values = _labelled_values(large, features, label, keep)
-        binned = bin_large_series(values, series, keys, bins, large_groups * len(features))
+        binned = bin_series(_labelled_values(large, features, label, keep), series, keys, bins, fit_a_task=False)
         counts = counts.unionByName(_cell_counts(binned, series, label)).repartition(*map(quoted, by))
     scores = with_columns(information_scores(counts, series, label), feature=feature_name(features))
     return with_rating_no(scores, "gain_ratio", by)
 
 
-def rate_features_approximately(frame: DataFrame, features: Features, label: str, key: str, bins: int) -> DataFrame:
-    """Estimate ``rate_features`` from two scans, whatever the size of the table.
+def rate_features_approximately(
+    frame: DataFrame, features: Sequence[str], label: str, key: str, bins: int
+) -> DataFrame:
+    """Estimate ``rate_features`` from two scans, with no search for exact ranks.
 
     Sketched quantiles divide each feature into the stretches between its cuts and the ties on them, which are
-    sliced further by row key. A piece that an exact bin boundary runs through is shared out in proportion.
+    sliced further by the numeric row ``key``. A piece that a bin boundary runs through is shared out in proportion.
     """
-    labelled = frame.where(f"{quoted(label)} IS NOT NULL")
-    cuts, key_cuts = in_parallel(
-        frame.sparkSession,
-        lambda: Lookup.of(approximate_cuts(labelled, features, bins).select("feature_no", "cuts"), len(features)),
-        lambda: approximate_cuts(labelled, [key], TIE_SLICES).first().cuts or [],
-    )
-    stretch = " + ".join(f"int(value >= cuts[{i}]) + int(value > cuts[{i}])" for i in range(bins - 1))
-    key_slice = " + ".join(["0", *(f"int({quoted(key)} > {literal(cut)})" for cut in key_cuts)])
-    values = _labelled_values(with_columns(labelled, _slice=key_slice), features, label, ["_slice"])
-    piece = f"({stretch}) * {TIE_SLICES} + IF(array_contains(cuts, value), _slice, 0)"
-    placed = with_columns(cuts.attach(values, ["feature_no"]), piece=piece)
+    labelled, slices = frame.where(f"{quoted(label)} IS NOT NULL"), bins * TIE_SLICES
+    quantiles = local_copy(approximate_cuts(labelled, [*features, key], slices).select("feature_no", "cuts"))
+    key_cuts = quantiles.where(f"feature_no = {len(features)}").first().cuts or []
+    sliced = with_columns(labelled, _slice=f"size(filter({literal(key_cuts)}, cut -> cut < {quoted(key)}))")
+    names = {f"cut_{cut_no}": f"cuts[{cut_no * TIE_SLICES - 1}]" for cut_no in range(1, bins)}
+    cuts = F.broadcast(with_columns(quantiles, **names).drop("cuts"))
+    stretch = " + ".join(f"int(value >= {cut}) + int(value > {cut})" for cut in names)
+    piece = f"({stretch}) * {slices} + IF(value IN ({listed(names)}), _slice, 0)"
+    placed = with_columns(_labelled_values(sliced, features, label, ["_slice"]).join(cuts, "feature_no"), piece=piece)
     pieces = with_columns(
         aggregate(placed, ["feature_no", "piece", label], "count(*) AS label_rows").repartition("feature_no"),
         piece_rows=f"sum(label_rows) {over(['feature_no', 'piece'])}",

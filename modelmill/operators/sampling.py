@@ -1,8 +1,9 @@
 """Repeatable splits, samples and batches of exact sizes.
 
 Every row draws a *lot*: a 128-bit hash of a seed, a purpose and the row's unique keys. The k rows with the lowest
-lots are a uniform sample that does not depend on how the table is stored. Only the k-th lot has to be found, so
-splitting and sampling scan the key columns a few times and shuffle no rows.
+lots are a uniform sample that does not depend on how the table is stored. The leading bits of the lots divide
+any group into even blocks, so the k-th lot is found by counting the blocks and sorting one of them. Splitting and
+sampling therefore scan the key columns twice and leave the rows where they are.
 """
 
 import logging
@@ -14,7 +15,6 @@ from pyspark.sql import DataFrame
 
 from modelmill.functions.sql import aggregate, comes_after, listed, literal, over, quoted, with_columns
 from modelmill.operators.joins import Lookup
-from modelmill.operators.order_statistics import rows_at_ranks
 
 DEFAULT_SEED = 42
 
@@ -25,8 +25,10 @@ _logger = logging.getLogger(__name__)
 
 
 def _with_lots(frame: DataFrame, keys: Sequence[str], seed: int, purpose: str) -> DataFrame:
+    """Add each row's lot and its ``_block``, which is at most a sixteenth of a shuffle partition."""
     hashes = {half: f"xxhash64({literal(f'{seed}:{purpose}:{half}')}, {listed(keys)})" for half in _LOT}
-    return with_columns(frame, **hashes)
+    bits = (16 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    return with_columns(with_columns(frame, **hashes), _block=f"int(shiftright({_LOT[0]}, {64 - bits}))")
 
 
 def _draw(
@@ -39,13 +41,22 @@ def _draw(
 ) -> tuple[DataFrame, DataFrame]:
     """Mark as ``_drawn`` each group's ``quota`` of rows, which ``add_quota`` derives from the group's ``total``.
 
-    Also returns the ``total`` of each group from which something was drawn.
+    Also returns the ``total`` of each group.
     """
-    lots = _with_lots(frame, keys, seed, purpose)
-    last = rows_at_ranks(lots, by, _LOT, lambda sizes: with_columns(add_quota(sizes), ranks="array(quota)"))
-    marked = last.narrowed(last.table.selectExpr(*map(quoted, by), "cut AS _last")).attach(lots, by, "left")
+    lots, groups, block = _with_lots(frame, keys, seed, purpose), [quoted(name) for name in by], [*by, "_block"]
+    sizes = aggregate(lots, block, "count(*) AS size")
+    starts = with_columns(sizes, start=f"sum(size) {over(by, '_block')} - size")
+    listing = "collect_list(struct(start, _block)) AS blocks"
+    quotas = add_quota(aggregate(starts, by, "coalesce(sum(size), 0) AS total", listing))
+    edges = with_columns(quotas, edge="array_max(filter(blocks, one -> one.start < quota))")
+    edges = Lookup.of(
+        edges.selectExpr(*groups, "total AS _total", "edge._block", "quota - edge.start AS _wanted"), likely_small=True
+    )
+    on_edge = with_columns(edges.attach(lots, block), _place=f"row_number() {over(block, listed(_LOT))}")
+    last = on_edge.where("_place = _wanted").selectExpr(*groups, f"struct({listed(_LOT)}) AS _last")
+    marked = Lookup.of(last, likely_small=True).attach(lots, by, "left")
     drawn = f"coalesce(NOT {comes_after(_LOT, [f'_last.{half}' for half in _LOT])}, false)"
-    return with_columns(marked, _drawn=drawn).drop("_last", *_LOT), last.table.select(*map(quoted, by), "total")
+    return with_columns(marked, _drawn=drawn).drop("_last", "_block", *_LOT), edges.table.select(*groups, "_total")
 
 
 def _split(
@@ -123,7 +134,7 @@ def sample_exact(
     """Exactly ``size`` rows. A smaller table is returned whole with a warning, or refused if ``strict``."""
     quota = f"least(total, {size})"
     marked, totals = _draw(frame, keys, [], lambda sizes: with_columns(sizes, quota=quota), seed, "sample")
-    _report_shortage("the table", size, sum(row.total for row in totals.collect()), strict)
+    _report_shortage("the table", size, totals.first()[0], strict)
     return marked.where("_drawn").drop("_drawn")
 
 
@@ -148,21 +159,16 @@ def sample_exact_by(
 def assign_batches(
     frame: DataFrame, keys: Sequence[str], batch_size: int, epochs: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """One row per row and ``epoch_no``, with its ``order_no`` in that epoch's shuffle and its ``batch_no``.
-
-    The leading bits of the lots divide an epoch into even blocks, which are numbered side by side.
-    """
+    """One row per row and ``epoch_no``, with its ``order_no`` in that epoch's shuffle and its ``batch_no``."""
     if batch_size < 1 or epochs < 1:
         raise ValueError("the batch size and the number of epochs must be positive")
-    bits = (16 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     repeated = with_columns(frame, epoch_no=f"explode(sequence(1, {epochs}))")
     lots = _with_lots(repeated, ["epoch_no", *keys], seed, "batches")
-    lots = with_columns(lots, _block=f"int(shiftright({_LOT[0]}, {64 - bits}))")
     block = ["epoch_no", "_block"]
     starts = aggregate(lots, block, "count(*) AS size").selectExpr(
         *block, f"sum(size) {over(['epoch_no'], '_block')} - size AS _start"
     )
     numbered = with_columns(lots, _place=f"row_number() {over(block, listed(_LOT))} - 1")
-    ordered = Lookup.of(starts, epochs << bits).attach(numbered, block)
+    ordered = Lookup.of(starts, likely_small=True).attach(numbered, block)
     batches = with_columns(ordered, order_no="_start + _place", batch_no=f"(_start + _place) DIV {batch_size}")
     return batches.drop("_block", "_start", "_place", *_LOT)

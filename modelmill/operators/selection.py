@@ -4,49 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from modelmill.operators.correlation import full_matrix, pair_correlations, pruning_verdicts
-from modelmill.operators.joins import Lookup
+from modelmill.operators.correlation import Pruning, correlate
 from modelmill.operators.rating import rate_features
-from modelmill.workspace import local_copy, local_table
+from modelmill.workspace import local_table
 
 _RATING_SCHEMA = "feature string, dropped boolean, gain_ratio double, rating_no int, selected boolean"
 
 
-@dataclass(frozen=True)
-class Pruning:
-    """Which of some columns are redundant, and the correlations that say so."""
-
-    columns: list[str]
-    dropped: list[str]
-    verdicts: DataFrame
-    pairs: DataFrame
-
-    def kept(self, features: Sequence[str]) -> list[str]:
-        """Those of the features that stay, in their order."""
-        return [name for name in features if name not in self.dropped]
-
-    def matrix_before(self) -> DataFrame:
-        """The signed correlations of all columns."""
-        return full_matrix(self.pairs, self.columns)
-
-    def matrix_after(self) -> DataFrame:
-        """The signed correlations of the columns that stay."""
-        kept = self.kept(self.columns)
-        return self.matrix_before().where(F.col("feature_a").isin(kept) & F.col("feature_b").isin(kept))
-
-
-def prune_correlated(
-    frame: DataFrame, columns: Sequence[str], threshold: float, protect: Sequence[str] = ()
-) -> Pruning:
-    """Find the columns that correlate with an earlier one beyond a threshold."""
-    pairs = Lookup.of(pair_correlations(frame, columns), len(columns) ** 2).table
-    verdicts = local_copy(pruning_verdicts(pairs, columns, threshold, protect).drop("feature_no"))
-    dropped = [row.feature for row in verdicts.collect() if row.dropped]
-    return Pruning(list(columns), dropped, verdicts, pairs)
-
-
 @dataclass(frozen=True)
 class SelectionRule:
     """How the features of one kind of table are chosen.
@@ -79,12 +44,17 @@ class Selection:
     pruning: Pruning
 
 
+def prune_features(frame: DataFrame, rule: SelectionRule) -> Pruning:
+    """Apply only the pruning step of a rule."""
+    return correlate(frame, rule.columns).prune(rule.max_correlation, rule.protect)
+
+
 def select_features(frame: DataFrame, rule: SelectionRule) -> Selection:
     """Apply a rule to a table, which is scanned several times and should be cached or stored."""
-    pruning = prune_correlated(frame, rule.columns, rule.max_correlation, rule.protect)
+    pruning = prune_features(frame, rule)
     scores = rate_features(frame, pruning.kept(rule.features), rule.label, rule.keys, rule.bins, rule.keep_codes)
-    best_first = sorted(scores.collect(), key=lambda row: row.rating_no)
-    rated = [(row.feature, False, row.gain_ratio, row.rating_no, row.rating_no <= rule.top) for row in best_first]
+    best_first = sorted(scores.select("rating_no", "feature", "gain_ratio").collect())
+    rated = [(feature, False, score, rating_no, rating_no <= rule.top) for rating_no, feature, score in best_first]
     unrated = [(name, True, None, None, False) for name in pruning.dropped]
     rating = local_table(frame.sparkSession, rated + unrated, _RATING_SCHEMA)
     return Selection([row.feature for row in best_first[: rule.top]], rating, pruning)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelmill.datasets import credit, digits, wine
 from modelmill.jobs import credit as credit_jobs
 from modelmill.jobs import wine as wine_jobs
-from modelmill.operators import binning, correlation, ranking, rating, selection
+from modelmill.operators import binning, correlation, ranking, rating
 from modelmill.operators.features import ArrayFeatures
 from modelmill.plans.inputs import classed_wines, flat_images, labelled_flat_images
 from modelmill.sources.results import Results
@@ -25,15 +25,15 @@ def feature_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wine sample's exact quartile in each feature."""
     samples = read_table(spark, data_dir, "wine_samples")
-    binned = binning.quantile_bins(samples, wine.FEATURES, ["sample_id"], wine.RATING_RULE.bins)
-    return binned.select("sample_id", "bins")
+    bins = binning.QuantileBins.fit(samples, wine.FEATURES, ["sample_id"], wine.RATING_RULE.bins)
+    return bins.transform(samples).select("sample_id", "bins")
 
 
 def adaptive_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's exact quintile in each continuous feature, and its code in each feature with few values."""
-    accounts = read_table(spark, data_dir, "credit_accounts")
-    binned = binning.quantile_bins(accounts, credit.FEATURES, ["account_id"], credit.SELECTION_RULE.bins, keep_codes=True)
-    return binned.select("account_id", "bins")
+    accounts, rule = read_table(spark, data_dir, "credit_accounts"), credit.SELECTION_RULE
+    bins = binning.QuantileBins.fit(accounts, credit.FEATURES, ["account_id"], rule.bins, rule.keep_codes)
+    return bins.transform(accounts).select("account_id", "bins")
 
 
 def approx_quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,15 +47,15 @@ def approx_quantile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_features_prune(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Which credit features repeat an earlier one. Stores the accounts without them as ``pruned_accounts``."""
     accounts = read_table(spark, data_dir, "credit_accounts")
-    pruning = selection.prune_correlated(accounts, credit.FEATURES, credit.SELECTION_RULE.max_correlation)
+    pruning = correlation.correlate(accounts, credit.FEATURES).prune(credit.SELECTION_RULE.max_correlation)
+    verdicts = pruning.verdicts().drop("feature_no")
     results = Results.at(spark, results_dir, "correlated_features_prune")
-    return results.write_all(pruned_accounts=accounts.drop(*pruning.dropped), verdicts=pruning.verdicts)["verdicts"]
+    return results.write_all(pruned_accounts=accounts.drop(*pruning.dropped), verdicts=verdicts)["verdicts"]
 
 
 def pixel_correlation_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the 784 pixel positions repeat a lower one."""
-    pairs = correlation.pair_correlations(flat_images(spark, data_dir), _PIXELS)
-    verdicts = correlation.pruning_verdicts(pairs, _PIXELS, _PIXEL_MAX_CORRELATION)
+    verdicts = correlation.correlate(flat_images(spark, data_dir), _PIXELS).prune(_PIXEL_MAX_CORRELATION).verdicts()
     return verdicts.selectExpr("feature_no AS pixel_no", "max_correlation", "dropped")
 
 

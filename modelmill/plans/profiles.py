@@ -58,7 +58,7 @@ def column_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every two wine columns, each pair on the rows that have both."""
-    return correlation.correlation_matrix(read_table(spark, data_dir, "wine_samples"), wine.COLUMNS)
+    return correlation.correlate(read_table(spark, data_dir, "wine_samples"), wine.COLUMNS).table()
 
 
 def pixel_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """One table of a folder as a stream of its files, old and new."""
+    """One table of a folder as a stream of its files, old and new. It fails if there is no such table."""
+    schema = read_table(spark, folder, name).schema
     # The file source refuses a path that is a single file, but takes a pattern matching a file or a folder.
     pattern = f"{folder}/{name}[.]parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
