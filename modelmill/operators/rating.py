@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.numeric import EPSILON
-from modelmill.functions.sql import aggregate, literal, over, quoted, with_columns
+from modelmill.functions.sql import aggregate, listed, literal, over, quoted, with_columns
 from modelmill.operators.binning import QuantileBins, approximate_cuts, bin_series
 from modelmill.operators.features import Features, feature_name, feature_values, for_every_feature
 from modelmill.operators.joins import split_by_group_size

@@ -42,3 +42,23 @@ def awkward_dir(spark, data_dir, tmp_path_factory):
 @pytest.fixture
 def results(spark, tmp_path):
     return Results(spark, str(tmp_path / "results"))
+
+
+@pytest.fixture
+def session_setting(spark):
+    """Change SQL settings for the length of one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def tables(request):
+    """The ordinary tables, and then their damaged copy."""
+    return request.getfixturevalue(request.param)
