@@ -1,7 +1,7 @@
 """Credit card accounts, and whether they default in the following month."""
 
 from modelmill.models.network import Network
-from modelmill.models.training import Recipe
+from modelmill.models.recipes import Recipe
 from modelmill.operators.cleaning import CodeDomain
 from modelmill.operators.selection import SelectionRule
 from modelmill.sources.delimited import FileLayout
@@ -30,8 +30,10 @@ LAYOUT = FileLayout(
 FIXED_REPAIRS = [CodeDomain("education", [1, 2, 3, 4], fallback=4), CodeDomain("marriage", [1, 2, 3], fallback=3)]
 REPAIRS = [CodeDomain("sex", [1, 2]), *FIXED_REPAIRS]
 
-SELECTION_RULE = SelectionRule(FEATURES, TARGET, keys=["line_id"], max_correlation=0.90, bins=5, top=15, keep_codes=True)
+SELECTION_RULE = SelectionRule(
+    FEATURES, TARGET, keys=["line_id"], max_correlation=0.90, bins=5, top=15, keep_codes=True
+)
 
 CLASSIFIER = Network.dense(SELECTION_RULE.top, [32, 16], "relu", "binary")
-SGD_RECIPE = Recipe("sgd", learning_rate=0.01, batch_size=128, epochs=50, start="he", local_epochs=10)
-ADAM_RECIPE = Recipe("adam", learning_rate=0.001, batch_size=200, epochs=50, l2=0.0001, local_epochs=10)
+SGD_RECIPE = Recipe("sgd", learning_rate=0.01, batch_size=128, epochs=50, start="he", local_epochs=10, shard_steps=20)
+ADAM_RECIPE = Recipe("adam", learning_rate=0.001, batch_size=200, epochs=50, l2=0.0001, local_epochs=10, shard_steps=20)

@@ -10,7 +10,7 @@ from modelmill.functions.pixels import is_valid_image
 from modelmill.functions.sql import with_columns
 from modelmill.functions.text import single_digit
 from modelmill.models.network import Convolution, Dense, Network
-from modelmill.models.training import Recipe
+from modelmill.models.recipes import Recipe
 from modelmill.sources.idx import IdxFiles
 
 SIZE = (28, 28)

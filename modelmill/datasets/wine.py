@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from modelmill.functions.numeric import score_class
 from modelmill.functions.sql import with_columns
 from modelmill.models.network import Network
-from modelmill.models.training import Recipe
+from modelmill.models.recipes import Recipe
 from modelmill.operators.sampling import Rounding
 from modelmill.operators.selection import SelectionRule
 from modelmill.sources.delimited import FileLayout
@@ -59,13 +59,13 @@ class Regressor:
 
 SGD_REGRESSOR = Regressor(
     Network.dense(REGRESSION_RULE.top, [32, 16], "tanh", "squared"),
-    Recipe("sgd", learning_rate=0.01, batch_size=64, epochs=500, start="glorot", local_epochs=50),
+    Recipe("sgd", learning_rate=0.01, batch_size=64, epochs=500, start="glorot", local_epochs=50, shard_steps=8),
     scales_target=True,
     rounding="down",
 )
 ADAM_REGRESSOR = Regressor(
     Network.dense(REGRESSION_RULE.top, [16, 8], "relu", "squared"),
-    Recipe("adam", learning_rate=0.001, batch_size=200, epochs=500, l2=0.0001, local_epochs=50),
+    Recipe("adam", learning_rate=0.001, batch_size=200, epochs=500, l2=0.0001, local_epochs=50, shard_steps=8),
     scales_target=False,
     rounding="up",
 )

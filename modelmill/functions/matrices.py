@@ -1,16 +1,25 @@
 """The bridge between array or binary columns and NumPy matrices, one Arrow batch at a time."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Shape = tuple[int, ...]
+
 # Input cells converted at once; this bounds a task's memory however wide the rows are.
 _SLICE_CELLS = 1 << 18
 
 
+def shaped_views(vector: np.ndarray, shapes: Collection[Shape]) -> list[np.ndarray]:
+    """Consecutive stretches of a flat vector, seen as arrays of the given shapes."""
+    ends = np.cumsum([math.prod(shape) for shape in shapes])
+    return [part.reshape(shape) for part, shape in zip(np.split(vector, ends), shapes)]
+
+
 def flat_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The entries of a null-free array or binary column end to end, and the offsets between its rows."""
     if pa.types.is_list(column.type):

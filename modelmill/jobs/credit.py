@@ -5,43 +5,43 @@ from pyspark.sql import DataFrame
 from modelmill.datasets import credit
 from modelmill.functions.numeric import all_finite
 from modelmill.functions.sql import aggregate, with_columns
-from modelmill.models.network import Model
+from modelmill.models.recipes import Recipe
 from modelmill.models.scoring import TableModel
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import weights_table
-from modelmill.models.training import Recipe, train
+from modelmill.models.training import train
 from modelmill.operators import metrics
 from modelmill.operators.cleaning import drop_incomplete, drop_repeats, repair_codes
 from modelmill.operators.profiling import class_shares, missing_counts
 from modelmill.operators.sampling import DEFAULT_SEED, stratified_split
 from modelmill.operators.scaling import Scaler
 from modelmill.operators.selection import Selection, select_features
-from modelmill.sources.delimited import DelimitedFiles
+from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
 from modelmill.sources.results import Results
-from modelmill.workspace import cached, in_parallel, written
+from modelmill.workspace import in_parallel, written
 
 _IS_TRAIN = "split_name = 'train'"
 
 
 def read_exports(lines: DataFrame, results: Results) -> DataFrame:
     """One row of named numbers per readable line. Writes ``rejected_lines``."""
-    files = DelimitedFiles.scan(lines, credit.LAYOUT)
-    results.write("rejected_lines", files.rejected_lines())
-    return files.rows().drop("file_name")
+    parsed = results.write("parsed_lines", DelimitedFiles.scan(lines, credit.LAYOUT).parse())
+    results.write("rejected_lines", rejected(parsed))
+    return accepted(parsed).drop("file_name")
 
 
 def _complete_rows(lines: DataFrame, results: Results) -> DataFrame:
     """The distinct rows without gaps. Writes what was rejected or missing on the way."""
     files = DelimitedFiles.scan(lines, credit.LAYOUT)
     files.require(credit.TARGET)
-    with cached(files.rows()) as rows:
-        distinct = drop_repeats(drop_incomplete(rows, credit.COLUMNS), credit.COLUMNS, "line_id").drop("copies")
-        return results.write_all(
-            unrepaired=distinct,
-            rejected_lines=files.rejected_lines(),
-            files_without_target=files.files_lacking(credit.TARGET),
-            missing_counts=missing_counts(rows, credit.COLUMNS),
-        )["unrepaired"]
+    parsed = results.write("parsed_lines", files.parse())
+    complete = drop_incomplete(accepted(parsed), credit.COLUMNS)
+    return results.write_all(
+        unrepaired=drop_repeats(complete, credit.COLUMNS, "line_id").drop("copies"),
+        rejected_lines=rejected(parsed),
+        files_without_target=files.files_lacking(credit.TARGET),
+        missing_counts=missing_counts(accepted(parsed), credit.COLUMNS),
+    )["unrepaired"]
 
 
 def _repaired(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
@@ -73,14 +73,15 @@ def clean_exports(lines: DataFrame, results: Results) -> DataFrame:
 def audit_cleaning(lines: DataFrame) -> DataFrame:
     """Per file, how many rows ``clean_exports`` reads, drops as repeated or incomplete, keeps and repairs."""
     files = DelimitedFiles.scan(lines, credit.LAYOUT)
-    firsts = drop_repeats(files.rows(), credit.COLUMNS, "line_id", carry=["file_name"])
+    rows = accepted(written(files.parse()))
+    firsts = drop_repeats(rows, credit.COLUMNS, "line_id", carry=["file_name"])
     codes = [domain.column for domain in credit.REPAIRS]
     firsts = written(firsts.selectExpr("file_name", *codes, f"{all_finite(credit.COLUMNS)} AS complete"))
     fate = "CASE WHEN NOT complete THEN 'incomplete' WHEN repaired THEN 'repaired' ELSE 'intact' END AS event"
     events = (
         repair_codes(firsts, credit.REPAIRS, counted=firsts.where("complete"))
         .selectExpr("file_name", fate)
-        .unionByName(files.rows().selectExpr("file_name", "'read' AS event"))
+        .unionByName(rows.selectExpr("file_name", "'read' AS event"))
         .unionByName(files.files.table.selectExpr("file_name", "'seen' AS event"))
     )
     return aggregate(
@@ -124,8 +125,8 @@ def fit_classifier(lines: DataFrame, results: Results, recipe: Recipe, select_on
     scaler = Scaler.fit(split.where(_IS_TRAIN), selection.selected)
     network = credit.CLASSIFIER.with_inputs(len(selection.selected))
     examples = as_examples(split, ["line_id"], scaler.scaled_inputs(), credit.TARGET, _IS_TRAIN)
-    with sharded(examples, network, recipe.batch_size) as shards:
-        progress = train(shards, Model.random(network, recipe.start, recipe.seed), recipe)
+    with sharded(examples, network, recipe.shard_rows) as shards:
+        progress = train(shards, recipe.new_model(network), recipe)
 
     scored = TableModel(progress.model, scaler).classify(split)
     predictions = results.write(

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from modelmill.datasets import digits
 from modelmill.functions.sql import with_columns
 from modelmill.models.network import Model
+from modelmill.models.recipes import Recipe
 from modelmill.models.scoring import classify_images
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import load_model, weights_table
-from modelmill.models.training import Recipe, train
+from modelmill.models.training import train
 from modelmill.operators.images import normalise_images, restore_images
 from modelmill.operators.metrics import confusion_counts
 from modelmill.operators.reports import run_report
@@ -24,6 +25,7 @@ from modelmill.workspace import cached, in_parallel, local_table, spread
 IDX_KEYS = ["shard", "ordinal"]
 SHOWN_IMAGES = 16
 
+_SETTINGS_SCHEMA = "optimizer string, learning_rate double, batch_size int, epochs int, seed int"
 _SWEEP_SCHEMA = """learning_rate double, train_count bigint, test_count bigint, train_loss double, test_loss double,
     test_accuracy double, best boolean"""
 
@@ -64,7 +66,7 @@ def _examples(images: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _settings_table(spark: SparkSession, recipe: Recipe) -> DataFrame:
     settings = (recipe.optimizer, recipe.learning_rate, recipe.batch_size, recipe.epochs, recipe.seed)
-    return local_table(spark, [settings], "optimizer string, learning_rate double, batch_size int, epochs int, seed int")
+    return local_table(spark, [settings], _SETTINGS_SCHEMA)
 
 
 def fit_classifier(
@@ -75,8 +77,8 @@ def fit_classifier(
     Writes ``predictions``, ``history``, ``settings``, ``report``, ``sample_predictions`` and ``net_weights``.
     """
     spark, network, recipe = results.spark, classifier.network, classifier.recipe
-    with sharded(_examples(images, keys), network, recipe.batch_size) as shards:
-        progress = train(shards, Model.random(network, recipe.start, recipe.seed), recipe)
+    with sharded(_examples(images, keys), network, recipe.shard_rows) as shards:
+        progress = train(shards, recipe.new_model(network), recipe)
 
     scored = classify_images(images, progress.model).select(*keys, "split_name", "digit", "probabilities", "prediction")
     history, settings = progress.history_table(spark), _settings_table(spark, recipe)
@@ -121,7 +123,7 @@ def fine_tune(files: DataFrame, results: Results, classifier: digits.Classifier,
     recipe = classifier.recipe
     with (
         cached(read_paired_images(files, results)) as images,
-        sharded(_examples(images, IDX_KEYS), model.network, recipe.batch_size) as shards,
+        sharded(_examples(images, IDX_KEYS), model.network, recipe.shard_rows) as shards,
     ):
         progress = train(shards, model, recipe, measure_start=True)
     return results.write_all(
@@ -136,11 +138,11 @@ def sweep_rates(files: DataFrame, results: Results, classifier: digits.Classifie
     The best has the highest test accuracy, the smaller rate winning a tie.
     """
     spark, recipe = results.spark, classifier.recipe
-    start = Model.random(classifier.network, recipe.start, recipe.seed)
+    start = recipe.new_model(classifier.network)
     recipes = [replace(recipe, learning_rate=rate) for rate in sorted(rates)]
     with (
         cached(read_paired_images(files, results)) as images,
-        sharded(_examples(images, IDX_KEYS), classifier.network, recipe.batch_size) as shards,
+        sharded(_examples(images, IDX_KEYS), classifier.network, recipe.shard_rows) as shards,
     ):
         runs = in_parallel(spark, *(partial(train, shards, start, candidate) for candidate in recipes))
     best = max(range(len(runs)), key=lambda place: runs[place].final("test").accuracy or 0.0)

@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
 from modelmill.datasets import credit
 from modelmill.functions.sql import literal, with_columns
 from modelmill.models.network import Model
+from modelmill.models.recipes import Optimizer, Progress, Recipe
 from modelmill.models.resuming import TrainingStates, train_resumably
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import weights_table
-from modelmill.models.training import Progress, Recipe, descend, train
+from modelmill.models.training import descend, train
 from modelmill.operators.cleaning import drop_incomplete
 from modelmill.operators.sampling import stratified_split
 from modelmill.operators.scaling import Scaler
@@ -27,7 +27,7 @@ def refine(
     examples: DataFrame,
     model: Model,
     model_name: str,
-    optimizer: Literal["sgd", "adam"],
+    optimizer: Optimizer,
     rate: float,
     steps: int,
     results: Results,
@@ -49,8 +49,8 @@ def compare_recipes(accounts: DataFrame, recipes: Sequence[Recipe]) -> DataFrame
     split = stratified_split(_trainable(accounts), ["account_id"], credit.TARGET)
     scaler = Scaler.fit(split.where("split_name = 'train'"), credit.FEATURES)
     examples = as_examples(split, ["account_id"], scaler.scaled_inputs(), credit.TARGET, "split_name = 'train'")
-    with sharded(examples, network, max(recipe.batch_size for recipe in recipes)) as shards:
-        runs = [partial(train, shards, Model.random(network, recipe.start, recipe.seed), recipe) for recipe in recipes]
+    with sharded(examples, network, max(recipe.shard_rows for recipe in recipes)) as shards:
+        runs = [partial(train, shards, recipe.new_model(network), recipe) for recipe in recipes]
         curves = [
             with_columns(run.history_table(spark), optimizer=literal(recipe.optimizer))
             for recipe, run in zip(recipes, in_parallel(spark, *runs))

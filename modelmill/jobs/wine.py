@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from modelmill.datasets import wine
 from modelmill.functions.sql import literal, with_columns
-from modelmill.models.network import Model
 from modelmill.models.scoring import TableModel
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import weights_table
@@ -18,29 +17,32 @@ from modelmill.operators.profiling import missing_counts
 from modelmill.operators.sampling import proportional_split, random_split
 from modelmill.operators.scaling import Scaler
 from modelmill.operators.selection import prune_features, select_features
-from modelmill.sources.delimited import DelimitedFiles
+from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
 from modelmill.sources.results import Results
 from modelmill.workspace import in_parallel
 
 
+def _parse(lines: DataFrame, results: Results, needs_quality: bool = False) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The accepted rows, stored in ``parsed_lines``, and the tables of what was rejected."""
+    files = DelimitedFiles.scan(lines, wine.LAYOUT)
+    if needs_quality:
+        files.require("quality")
+    parsed = results.write("parsed_lines", files.parse())
+    return accepted(parsed), {"rejected_files": files.rejected_files(), "rejected_lines": rejected(parsed)}
+
+
 def read_files(lines: DataFrame, results: Results) -> DataFrame:
     """One typed row per readable line. Writes ``rejected_files`` and ``rejected_lines``."""
-    files = DelimitedFiles.scan(lines, wine.LAYOUT)
-    results.write_all(rejected_files=files.rejected_files(), rejected_lines=files.rejected_lines())
-    return files.rows().drop("file_name")
+    rows, rejections = _parse(lines, results)
+    results.write_all(**rejections)
+    return rows.drop("file_name")
 
 
 def merge_files(lines: DataFrame, results: Results, needs_quality: bool = False) -> DataFrame:
     """The distinct wines of all files with their quality class. Writes them as ``merged``, and what was rejected."""
-    files = DelimitedFiles.scan(lines, wine.LAYOUT)
-    if needs_quality:
-        files.require("quality")
-    distinct = drop_repeats(files.rows(), wine.COLUMNS, "line_id").drop("copies")
-    return results.write_all(
-        merged=wine.with_quality_class(distinct),
-        rejected_files=files.rejected_files(),
-        rejected_lines=files.rejected_lines(),
-    )["merged"]
+    rows, rejections = _parse(lines, results, needs_quality)
+    distinct = drop_repeats(rows, wine.COLUMNS, "line_id").drop("copies")
+    return results.write_all(merged=wine.with_quality_class(distinct), **rejections)["merged"]
 
 
 def rate_features(lines: DataFrame, results: Results) -> DataFrame:
@@ -112,8 +114,8 @@ def fit_regressor(
     network = regressor.network.with_inputs(len(selection.selected))
     target = scaler.scaled("quality") if scaled_target else "quality"
     examples = as_examples(split, ["line_id"], scaler.scaled_inputs(), target, "split_name = 'train'")
-    with sharded(examples, network, recipe.batch_size) as shards:
-        progress = train(shards, Model.random(network, recipe.start, recipe.seed), recipe)
+    with sharded(examples, network, recipe.shard_rows) as shards:
+        progress = train(shards, recipe.new_model(network), recipe)
 
     scored = TableModel(progress.model, scaler, scaled_target).estimate(split)
     predictions = results.write("predictions", scored.select("line_id", "quality", "split_name", "estimate"))

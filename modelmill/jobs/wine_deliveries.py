@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from modelmill.datasets import wine
 from modelmill.functions.numeric import utc_date
 from modelmill.functions.sql import aggregate, literal, with_columns
-from modelmill.operators.joins import Lookup
-from modelmill.sources.delimited import DelimitedFiles
+from modelmill.sources.delimited import DelimitedFiles, accepted
 from modelmill.sources.results import Results
 from modelmill.sources.versions import VersionedTable
+from modelmill.workspace import checkpoint
 
 _ROW_SCHEMA = f"line_id bigint, {', '.join(f'{name} double' for name in wine.LAYOUT.columns)}, color int, copies bigint"
 
@@ -23,16 +23,17 @@ class MergedWines:
     same version, so a run that stops halfway is simply run again.
     """
 
-    rows: VersionedTable
-    ledger: VersionedTable
+    results: Results
 
-    @classmethod
-    def at(cls, results: Results) -> "MergedWines":
-        """The table kept in a results folder."""
-        return cls(
-            VersionedTable(results.spark, results.path("merged"), _ROW_SCHEMA),
-            VersionedTable(results.spark, results.path("deliveries"), "delivery string, file_name string"),
-        )
+    @property
+    def rows(self) -> VersionedTable:
+        """The inserted and updated rows of each delivery."""
+        return VersionedTable(self.results.spark, self.results.path("merged"), _ROW_SCHEMA)
+
+    @property
+    def ledger(self) -> VersionedTable:
+        """The month and the files of each delivery."""
+        return VersionedTable(self.results.spark, self.results.path("deliveries"), "delivery string, file_name string")
 
     def read(self) -> DataFrame:
         """Every distinct wine with the lowest ``line_id`` and the number of ``copies`` seen so far."""
@@ -52,23 +53,25 @@ class MergedWines:
             "unix_micros(min(received_at)) AS earliest",
             "unix_micros(max(received_at)) AS latest",
         )
-        new_files = Lookup.of(catalogue.join(self.ledger.read().select("file_name"), "file_name", "left_anti"))
+        new_files = checkpoint(catalogue.join(self.ledger.read().select("file_name"), "file_name", "left_anti"))
         deliveries = aggregate(
-            new_files.table, ["delivery"], "min(first_id)", "max(last_id)", "min(earliest)", "max(latest)"
+            new_files, ["delivery"], "min(first_id)", "max(last_id)", "min(earliest)", "max(latest)"
         ).collect()
         for delivery, first_id, last_id, earliest, latest in sorted(deliveries):
-            names = new_files.table.where(f"delivery = {literal(delivery)}").select("delivery", "file_name")
+            names = new_files.where(f"delivery = {literal(delivery)}").select("delivery", "file_name")
             in_range = lines.where(
                 f"line_id >= {first_id} AND line_id <= {last_id}"
                 f" AND received_at >= timestamp_micros({earliest}) AND received_at <= timestamp_micros({latest})"
             )
-            self._merge(new_files.narrowed(names).attach(in_range, ["file_name"]), names)
+            self._merge(in_range, names)
         return sorted(row.delivery for row in deliveries)
 
     def _merge(self, lines: DataFrame, names: DataFrame) -> None:
         merged = self.ledger.versions()
         version = merged[-1] + 1 if merged else 0
-        arrived = with_columns(DelimitedFiles.scan(lines, wine.LAYOUT).rows().drop("file_name"), copies="bigint(NULL)")
+        files = DelimitedFiles.scan(lines, wine.LAYOUT, only=names)
+        parsed = self.results.write(f"parsed_lines/version={version}", files.parse())
+        arrived = with_columns(accepted(parsed).drop("file_name"), copies="bigint(NULL)")
         # A wine's line_id only falls and its copies only rise, so its older versions need not be weeded out first.
         both = aggregate(
             arrived.unionByName(self.rows.read(merged).drop("version")),
@@ -77,5 +80,6 @@ class MergedWines:
             "coalesce(max(copies), 0) AS known",
             "count_if(copies IS NULL) AS added",
         )
-        self.rows.write(version, both.where("added > 0").selectExpr("line_id", *wine.COLUMNS, "known + added AS copies"))
+        changed = both.where("added > 0").selectExpr("line_id", *wine.COLUMNS, "known + added AS copies")
+        self.rows.write(version, changed)
         self.ledger.write(version, names)

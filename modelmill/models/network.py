@@ -11,13 +11,13 @@ from typing import Literal
 
 import numpy as np
 
+from modelmill.functions.matrices import Shape, shaped_views
 from modelmill.functions.numeric import EPSILON
 from modelmill.functions.pixels import normalised_levels
 from modelmill.functions.scores import LOGIT_LIMIT
 
 Activation = Literal["relu", "tanh", "linear"]
 Objective = Literal["binary", "softmax", "squared"]
-Shape = tuple[int, ...]
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,9 @@ class Dense:
         y = _activate(w.T.dot(x.reshape(len(w), -1)), b, self.activation)
         return y, (x, y)
 
-    def backward(self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence, go_on: bool) -> np.ndarray | None:
+    def backward(
+        self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool
+    ) -> np.ndarray | None:
         """Write the gradients of ``w`` and ``b`` into two arrays and, if asked, return that of the input."""
         x, y = trace
         slope = _through_activation(slope, y, self.activation)
@@ -82,7 +84,9 @@ class Convolution:
         row_pairs = y[:, ::2] + y[:, 1::2]
         return (row_pairs[:, :, ::2] + row_pairs[:, :, 1::2]) * 0.25, trace
 
-    def backward(self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence, go_on: bool) -> np.ndarray | None:
+    def backward(
+        self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool
+    ) -> np.ndarray | None:
         """Write the gradients of ``w`` and ``b`` into two arrays and, if asked, return that of the input."""
         padded_shape, patches, y = trace
         if self.pool:
@@ -146,6 +150,11 @@ class Network:
         """The number of values in one example."""
         return math.prod(self.input_shape)
 
+    @property
+    def weight_count(self) -> int:
+        """The number of weights and biases."""
+        return sum(map(math.prod, self.tensor_shapes().values()))
+
     @property
     def takes_images(self) -> bool:
         """Whether the inputs are raw pixels."""
@@ -166,9 +175,7 @@ class Network:
 
     def tensors(self, vector: np.ndarray) -> list[np.ndarray]:
         """Views of a flat vector in the order and shapes of ``tensor_shapes``."""
-        shapes = self.tensor_shapes().values()
-        ends = np.cumsum([math.prod(shape) for shape in shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(vector, ends), shapes)]
+        return shaped_views(vector, self.tensor_shapes().values())
 
     def forward(self, tensors: Sequence[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, list]:
         """The outputs for a batch, one column per example, and each layer's trace."""
@@ -228,9 +235,13 @@ class Model:
 
     @classmethod
     def random(cls, network: Network, scheme: str, seed: int) -> "Model":
-        """Start from zero biases and random weights: 'he', 'glorot', 'glorot_uniform', 'lecun_uniform' or 'small'."""
+        """Start from zero biases and random weights.
+
+        The ``scheme`` is 'he', 'glorot', 'lecun' or 'small', which sets the variance. Weights are normal unless
+        '_uniform' is appended.
+        """
         generator = np.random.default_rng(seed)
-        weights = np.zeros(sum(map(math.prod, network.tensor_shapes().values())))
+        weights = np.zeros(network.weight_count)
         tensors = network.tensors(weights)
         for w, b in zip(tensors[::2], tensors[1::2]):
             fan_in, fan_out = w.size // b.size, b.size
@@ -245,11 +256,15 @@ class Model:
             w[...] = draws * math.sqrt(variance)
         return cls(network, weights)
 
+    def named_tensors(self) -> dict[str, np.ndarray]:
+        """The weights and biases by name."""
+        return dict(zip(self.network.tensor_shapes(), self.network.tensors(self.weights)))
+
     def front(self, layers: int, pool_last: bool = True) -> "Model":
         """The first layers alone, as a feature extractor, optionally without the last one's pooling."""
         *earlier, last = self.network.layers[:layers]
         network = replace(self.network, layers=(*earlier, last if pool_last else replace(last, pool=False)))
-        return Model(network, self.weights[: sum(map(math.prod, network.tensor_shapes().values()))])
+        return Model(network, self.weights[: network.weight_count])
 
     def outputs(self, rows: np.ndarray) -> np.ndarray:
         """One row of outputs per example. Blocks are padded to one size, so equal examples get equal bits."""

@@ -9,13 +9,16 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import quoted
-from modelmill.models.network import Model, Network
+from modelmill.models.network import Network
+from modelmill.models.recipes import Measurement, Progress, Recipe
 from modelmill.models.shards import as_examples, sharded
-from modelmill.models.storage import WEIGHTS_SCHEMA, model_from_tensors, read_tensors, tensor_table, weights_table
-from modelmill.models.training import Measurement, Progress, Recipe, epochs_of
+from modelmill.models.storage import WEIGHTS_SCHEMA, model_from_tensors, read_tensors, tensor_table
+from modelmill.models.training import epochs_of
 from modelmill.operators.scaling import Scaler
 from modelmill.sources.versions import VersionedTable
 
+_STATE = "training_state"
+
 
 @dataclass(frozen=True)
 class TrainingStates:
@@ -30,29 +33,32 @@ class TrainingStates:
 
     def save(self, progress: Progress, scaler: Scaler) -> None:
         """Store weights, optimizer state, scaler and history together, as named tensors."""
-        spark = self.table.spark
         curves = [(entry.epoch_no, entry.split_name == "train", *entry[2:]) for entry in progress.history]
-        extras = {"moments": progress.moments, "history": np.array(curves, float)}
-        for place, name in enumerate(scaler.inputs):
-            extras[f"scaler/{name}"] = np.array([place, *scaler.moments[name]], float)
-        state = weights_table(spark, progress.model, "weights").unionByName(tensor_table(spark, "run", extras))
-        self.table.write(progress.epoch_no, state)
+        tensors = {
+            **{f"weights/{name}": tensor for name, tensor in progress.model.named_tensors().items()},
+            **{f"scaler/{name}": np.array([place, *scaler.moments[name]]) for place, name in enumerate(scaler.inputs)},
+            "moments": progress.moments,
+            "history": np.array(curves, float),
+        }
+        self.table.write(progress.epoch_no, tensor_table(self.table.spark, _STATE, tensors))
 
     def latest(self, network: Network) -> tuple[Progress, Scaler] | None:
         """The last completely stored state, if there is one."""
         if not (epochs := self.table.versions()):
             return None
-        state = self.table.read(epochs[-1:])
-        model = model_from_tensors(read_tensors(state, "weights"), "weights", network)
-        extras = read_tensors(state, "run")
+        tensors = read_tensors(self.table.read(epochs[-1:]), _STATE)
+
+        def under(prefix: str) -> dict[str, np.ndarray]:
+            return {name.removeprefix(prefix): tensor for name, tensor in tensors.items() if name.startswith(prefix)}
+
         history = tuple(
             Measurement(int(epoch), "train" if is_train else "test", int(rows), loss, None if np.isnan(hits) else hits)
-            for epoch, is_train, rows, loss, hits in extras.pop("history").tolist()
+            for epoch, is_train, rows, loss, hits in tensors["history"].tolist()
         )
-        progress = Progress(model, epochs[-1], extras.pop("moments"), history)
-        in_order = sorted(extras.items(), key=lambda item: item[1][0])
-        moments = {name.removeprefix("scaler/"): tuple(values[1:].tolist()) for name, values in in_order}
-        return progress, Scaler(list(moments), moments)
+        model = model_from_tensors(under("weights/"), _STATE, network)
+        by_place = sorted((*values.tolist(), name) for name, values in under("scaler/").items())
+        moments = {name: (mean, deviation) for _, mean, deviation, name in by_place}
+        return Progress(model, epochs[-1], tensors["moments"], history), Scaler(list(moments), moments)
 
 
 def train_resumably(
@@ -73,13 +79,13 @@ def train_resumably(
     spark = frame.sparkSession
     stored = states.latest(network) if states else None
     progress, scaler = stored or (
-        Progress(Model.random(network, recipe.start, recipe.seed)),
+        Progress(recipe.new_model(network)),
         Scaler.fit(frame.where(is_train), inputs),
     )
     if list(scaler.inputs) != list(inputs):
         raise ValueError(f"the stored run has the inputs {scaler.inputs}, not {list(inputs)}")
     examples = as_examples(frame, keys, scaler.scaled_inputs(), quoted(target), is_train)
-    with sharded(examples, network, recipe.batch_size) as shards, ThreadPoolExecutor(1) as writer:
+    with sharded(examples, network, recipe.shard_rows) as shards, ThreadPoolExecutor(1) as writer:
         saving = None
         for progress in epochs_of(shards, progress, replace(recipe, local_epochs=1)):
             if saving:

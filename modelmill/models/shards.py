@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelmill.functions.matrices import to_matrix
+from modelmill.functions.matrices import Shape, shaped_views, to_matrix
 from modelmill.functions.sql import listed
 from modelmill.models.network import Network
 from modelmill.operators.partials import aggregate_arrays
@@ -45,14 +45,14 @@ def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str,
     )
 
 
-def shard_count(train_rows: int, all_rows: int, network: Network, batch_size: int | None) -> int:
-    """How many shards to train on.
+def shard_count(train_rows: int, all_rows: int, network: Network, min_rows: int) -> int:
+    """How many shards to train on, such that each has at least ``min_rows`` train rows and fits a task's memory.
 
-    Averaging s shards advances the model by only 1/s of an epoch's steps, so small tables get few shards. The
-    count grows with the cube root of the steps until the memory bound per shard takes over.
+    Averaging s shards advances a model by only 1/s of an epoch's steps. So beyond eight shards, more rows go partly
+    into more shards and partly into longer ones, until the memory bound takes over.
     """
-    steps = max(1, train_rows // (batch_size or network.block_rows))
-    for_speed = 2 ** int(math.log2(1.25 * steps ** (1 / 3))) if steps >= 64 else 1
+    most = max(1, train_rows // min_rows)
+    for_speed = 2 ** int(math.log2(min(most, 4 * math.cbrt(most))))
     row_bytes = network.input_size * (2 if network.takes_images else 8)
     return max(for_speed, math.ceil(all_rows * row_bytes / SHARD_BYTES))
 
@@ -66,23 +66,25 @@ class Shards:
     width: int
     train_rows: int
 
-    def sum(self, measure: Callable[[Shard], np.ndarray], size: int) -> np.ndarray:
-        """Compute a vector of ``size`` numbers on every shard, and add those vectors up."""
+    def sum(self, compute: Callable[[Shard], Sequence[np.ndarray]], shapes: Sequence[Shape]) -> list[np.ndarray]:
+        """Compute some arrays of the given shapes on every shard, and add each up over the shards."""
         width = self.width
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             rows = pa.concat_batches(list(batches))
             number, is_train = rows["shard_no"][0].as_py(), rows["is_train"].to_numpy(zero_copy_only=False)
-            return measure(Shard(number, to_matrix(rows["inputs"], width), rows["target"].to_numpy(), is_train))
+            shard = Shard(number, to_matrix(rows["inputs"], width), rows["target"].to_numpy(), is_train)
+            return np.concatenate(compute(shard), axis=None)
 
-        return aggregate_arrays(self.table, on_shard, (size,), tasks=self.count)
+        size = sum(map(math.prod, shapes))
+        return shaped_views(aggregate_arrays(self.table, on_shard, (size,), tasks=self.count), shapes)
 
 
 @contextmanager
-def sharded(examples: DataFrame, network: Network, batch_size: int | None = None) -> Iterator[Shards]:
+def sharded(examples: DataFrame, network: Network, min_rows: int = 1000) -> Iterator[Shards]:
     """Shuffle the result of ``as_examples`` into shards, once, and cache them for the length of a block."""
     all_rows, train_rows = examples.selectExpr("count(*)", "count_if(is_train)").first()
-    count = shard_count(train_rows, all_rows, network, batch_size)
+    count = shard_count(train_rows, all_rows, network, min_rows)
     numbered = examples.selectExpr("*", f"int(pmod(shard_hash, {count})) AS shard_no")
     dealt = numbered.repartitionById(count, "shard_no").sortWithinPartitions("place_hash", "shard_hash")
     with cached(dealt.drop("shard_hash", "place_hash")) as table:

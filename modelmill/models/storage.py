@@ -35,8 +35,7 @@ def read_tensors(table: DataFrame, model_name: str) -> dict[str, np.ndarray]:
 
 def weights_table(spark: SparkSession, model: Model, model_name: str) -> DataFrame:
     """A model as the rows that ``load_model`` reads. No value changes on the way."""
-    network = model.network
-    return tensor_table(spark, model_name, dict(zip(network.tensor_shapes(), network.tensors(model.weights))))
+    return tensor_table(spark, model_name, model.named_tensors())
 
 
 def model_from_tensors(tensors: Mapping[str, np.ndarray], model_name: str, network: Network) -> Model:

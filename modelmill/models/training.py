@@ -7,209 +7,93 @@ pass measures the previous pass's models on all rows, so a complete learning cur
 ``descend`` takes exact steps along the gradient of all rows, with one pass per step.
 """
 
+import logging
 import math
-from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
-from typing import Literal, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
 
-from modelmill.models.network import Model
+from modelmill.models import steps
+from modelmill.models.network import Model, Network
+from modelmill.models.recipes import Measurement, Optimizer, Progress, Recipe
 from modelmill.models.shards import Shard, Shards
-from modelmill.operators.sampling import DEFAULT_SEED
-from modelmill.workspace import local_table
 
-# Adam's decay rates and the term that keeps its divisor positive (Kingma and Ba 2015).
-ADAM_BETAS = (0.9, 0.999)
-ADAM_EPSILON = 1e-8
 # Several epochs share a pass only while a shard stays under so many steps between two averagings.
 MAX_LOCAL_STEPS = 8_000
 
-_SPLITS = ("train", "test")
+_logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Recipe:
-    """The settings of a training run.
-
-    ``l2`` adds ``l2 / 2`` times the squared weights, biases aside, to each batch's summed loss. ``local_epochs`` is
-    the most epochs that shards train between two averagings. With ``reset_adam``, every epoch starts Adam afresh.
-    """
-
-    optimizer: Literal["sgd", "adam"]
-    learning_rate: float
-    batch_size: int
-    epochs: int
-    l2: float = 0.0
-    start: str = "glorot_uniform"
-    local_epochs: int = 1
-    reset_adam: bool = False
-    seed: int = DEFAULT_SEED
-
-    def __post_init__(self) -> None:
-        if self.optimizer not in ("sgd", "adam"):
-            raise ValueError(f"the optimizer is 'sgd' or 'adam', not {self.optimizer!r}")
-        if min(self.learning_rate, self.batch_size, self.epochs, self.local_epochs) <= 0:
-            raise ValueError(f"rate, batch size and epochs must be positive in {self}")
-
-
-class Measurement(NamedTuple):
-    """A model's mean loss and, for classifiers, its accuracy on one split."""
-
-    epoch_no: int
-    split_name: str
-    row_count: int
-    loss: float | None
-    accuracy: float | None
-
-
-@dataclass(frozen=True, eq=False)
-class Progress:
-    """All that a run needs to go on after ``epoch_no``. ``moments`` is Adam's step count and two running means."""
-
-    model: Model
-    epoch_no: int = 0
-    moments: np.ndarray | None = None
-    history: tuple[Measurement, ...] = ()
-
-    def history_table(self, spark: SparkSession) -> DataFrame:
-        """The learning curves as a table."""
-        schema = "epoch_no int, split_name string, row_count bigint, loss double, accuracy double"
-        return local_table(spark, self.history, schema)
-
-    def final(self, split_name: str) -> Measurement:
-        """The last measurement of a split; it has no figures if the split has no rows."""
-        no_rows = Measurement(self.epoch_no, split_name, 0, None, None)
-        return next((entry for entry in reversed(self.history) if entry.split_name == split_name), no_rows)
-
-
-def _new_moments(optimizer: str, weights: np.ndarray) -> np.ndarray:
-    return np.zeros(1 + 2 * len(weights) if optimizer == "adam" else 0)
-
-
-def _step(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float) -> None:
-    """Move the weights in place: by Adam if there are moments, else along the plain gradient."""
-    if len(moments):
-        first, second = ADAM_BETAS
-        mean, square = moments[1:].reshape(2, -1)
-        moments[0] += 1
-        mean += (1 - first) * (gradient - mean)
-        square += (1 - second) * (gradient * gradient - square)
-        steps = float(moments[0])
-        gradient = mean / (np.sqrt(square / (1 - second**steps)) + ADAM_EPSILON)
-        rate /= 1 - first**steps
-    weights -= rate * gradient
-
-
-def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
-    return [rows[at : at + size] for at in range(0, len(rows), size)]
-
-
-def _split_sums(shard: Shard, losses_and_hits: np.ndarray) -> np.ndarray:
-    """Rows, loss and hits of the shard's train rows, then of its test rows."""
-    splits = (shard.is_train, ~shard.is_train)
-    return np.array([(rows.sum(), *losses_and_hits.sum(axis=1, where=rows)) for rows in splits]).ravel()
-
-
-def _measurements(epoch_no: int, sums: np.ndarray, model: Model) -> tuple[Measurement, ...]:
-    classifies = model.network.objective != "squared"
-    return tuple(
-        Measurement(epoch_no, split_name, int(rows), loss / rows, hits / rows if classifies else None)
-        for split_name, (rows, loss, hits) in zip(_SPLITS, sums.reshape(2, 3).tolist())
-        if rows
-    )
-
-
-def _in_single_precision(model: Model) -> Model:
-    """A private copy to compute with. The noise of mini-batches dwarfs the rounding, and the work halves."""
-    return Model(model.network, model.weights.astype(np.float32))
-
-
-def _shard_pass(
-    shard: Shard, to_measure: Sequence[Model], start: Progress, epochs: int, recipe: Recipe, train_rows: int
-) -> np.ndarray:
-    """The sums of the measured models, then this shard's share of each epoch's weights and of the last moments."""
-    network, block_rows = start.model.network, start.model.network.block_rows
-    inputs, parts = shard.inputs if network.takes_images else shard.inputs.astype(np.float32), []
-    for model in map(_in_single_precision, to_measure):
-        parts.append(_split_sums(shard, network.losses_and_hits(model.outputs(inputs).T, shard.targets)))
-
-    weights = _in_single_precision(start.model).weights
-    moments, targets = start.moments.astype(weights.dtype), shard.targets.astype(weights.dtype)
-    gradient, decay = np.zeros_like(weights), np.zeros_like(weights)
-    tensors, gradients = network.tensors(weights), network.tensors(gradient)
-    for tensor in network.tensors(decay)[::2]:
-        tensor[...] = recipe.l2
-    rows = np.flatnonzero(shard.is_train)
-    share = np.float64(len(rows) / max(1, train_rows))
-    for epoch_no in range(start.epoch_no + 1, start.epoch_no + epochs + 1):
-        if recipe.reset_adam:
-            moments[:] = 0
-        order = np.random.default_rng([recipe.seed, epoch_no, shard.number]).permutation(rows)
-        for batch in _pieces(order, recipe.batch_size):
-            summed = decay * weights
-            for block in _pieces(batch, block_rows):
-                network.backward(tensors, inputs.take(block, axis=0), targets.take(block), gradients)
-                summed += gradient
-            _step(weights, summed / len(batch), moments, recipe.learning_rate)
-        parts.append(share * weights)
-    return np.concatenate([*parts, share * moments])
+def train(shards: Shards, model: Model, recipe: Recipe, measure_start: bool = False) -> Progress:
+    """Train a model on the train rows and measure it on both splits after every epoch, and before if asked."""
+    progress = Progress(model)
+    for progress in epochs_of(shards, progress, recipe, measure_start):
+        _logger.info("%s", progress.final("train"))
+    return progress
 
 
 def epochs_of(shards: Shards, start: Progress, recipe: Recipe, measure_start: bool = False) -> Iterator[Progress]:
     """Train up to ``recipe.epochs``, yielding the progress after each averaging once it has been measured."""
-    network, size = start.model.network, len(start.model.weights)
     steps_per_epoch = max(1, math.ceil(shards.train_rows / shards.count / recipe.batch_size))
     stride = max(1, min(recipe.local_epochs, MAX_LOCAL_STEPS // steps_per_epoch))
-    moments = _new_moments(recipe.optimizer, start.model.weights) if start.moments is None else start.moments
-    reached, history = Progress(start.model, start.epoch_no, moments), start.history
-    unmeasured = [start.model] if measure_start else []
+    reached, unmeasured = start, [start.model] if measure_start else []
+    if reached.moments is None:
+        reached = replace(reached, moments=steps.new_moments(recipe.optimizer, start.model))
 
     while unmeasured or reached.epoch_no < recipe.epochs:
-        epochs = max(0, min(stride - reached.epoch_no % stride, recipe.epochs - reached.epoch_no))
-        work = partial(
-            _shard_pass, to_measure=unmeasured, start=reached, epochs=epochs, recipe=recipe, train_rows=shards.train_rows
-        )
-        ends = np.cumsum([6 * len(unmeasured), epochs * size, len(moments)])
-        sums, averages, moments = np.split(shards.sum(work, ends[-1]), ends[:-1])
+        epochs = max(0, min(stride, recipe.epochs - reached.epoch_no))
+        measurements, averaged, moments = _one_pass(shards, unmeasured, reached, epochs, recipe)
+        reached = replace(reached, history=reached.history + measurements)
         if unmeasured:
-            for epoch_no, epoch_sums in enumerate(sums.reshape(-1, 6), reached.epoch_no - len(unmeasured) + 1):
-                history += _measurements(epoch_no, epoch_sums, start.model)
-            yield replace(reached, history=history)
-        if not np.isfinite(averages).all():
-            raise FloatingPointError(f"training diverged after epoch {reached.epoch_no}; lower the learning rate")
-        unmeasured = [Model(network, mean) if shards.train_rows else start.model for mean in averages.reshape(-1, size)]
-        if unmeasured:
-            reached = Progress(unmeasured[-1], reached.epoch_no + epochs, moments)
-
+            yield reached
+        if unmeasured := averaged:
+            reached = Progress(averaged[-1], reached.epoch_no + epochs, moments, reached.history)
 
-def train(shards: Shards, model: Model, recipe: Recipe, measure_start: bool = False) -> Progress:
-    """Train a model on the train rows and measure it on both splits after every epoch, and before if asked."""
-    return deque(epochs_of(shards, Progress(model), recipe, measure_start), maxlen=1).pop()
 
+def _one_pass(
+    shards: Shards, unmeasured: Sequence[Model], reached: Progress, epochs: int, recipe: Recipe
+) -> tuple[tuple[Measurement, ...], list[Model], np.ndarray]:
+    """Measure the models of the epochs up to ``reached``, and train some more epochs from there.
 
-def _shard_gradient(shard: Shard, model: Model) -> np.ndarray:
-    """The sums of the shard's train rows, then the gradient of their summed loss."""
-    network = model.network
-    total, gradient, sums = np.zeros_like(model.weights), np.zeros_like(model.weights), np.zeros(6)
-    tensors, gradients = network.tensors(model.weights), network.tensors(gradient)
-    for block in _pieces(np.flatnonzero(shard.is_train), network.block_rows):
-        outputs = network.backward(tensors, shard.inputs[block], shard.targets[block], gradients)
-        sums[:3] += len(block), *network.losses_and_hits(outputs, shard.targets[block]).sum(axis=1)
-        total += gradient
-    return np.concatenate([sums, total])
+    Returns the measurements, the averaged model of each new epoch and the averaged optimizer state.
+    """
+    start, train_rows, network = replace(reached, history=()), shards.train_rows, reached.model.network
+
+    def on_shard(shard: Shard) -> list[np.ndarray]:
+        share = shard.is_train.sum() / max(1, train_rows)
+        snapshots, moments = steps.local_epochs(shard, start, epochs, recipe)
+        return [steps.measure(shard, unmeasured), share * snapshots, share * moments]
+
+    shapes = [(len(unmeasured), 2, 3), (epochs, len(start.model.weights)), start.moments.shape]
+    sums, averages, moments = shards.sum(on_shard, shapes)
+    if not np.isfinite(averages).all():
+        raise FloatingPointError(f"training diverged after epoch {start.epoch_no}; lower the learning rate")
+    measurements = tuple(
+        _measurement(epoch_no, split_name, split_sums, network)
+        for epoch_no, epoch_sums in enumerate(sums, start.epoch_no - len(unmeasured) + 1)
+        for split_name, split_sums in zip(("train", "test"), epoch_sums)
+        if split_sums[0]
+    )
+    return measurements, [Model(network, weights) if train_rows else start.model for weights in averages], moments
 
 
-def descend(shards: Shards, model: Model, optimizer: Literal["sgd", "adam"], rate: float, steps: int) -> Progress:
+def descend(shards: Shards, model: Model, optimizer: Optimizer, rate: float, step_count: int) -> Progress:
     """Take steps along the mean gradient of all train rows. The history counts steps as epochs, from 0."""
-    moments, history = _new_moments(optimizer, model.weights), ()
-    for step_no in range(steps + 1):
-        sums, gradient = np.split(shards.sum(partial(_shard_gradient, model=model), 6 + len(model.weights)), [6])
-        history += _measurements(step_no, sums, model) or (Measurement(step_no, "train", 0, None, None),)
-        if step_no < steps and shards.train_rows:
+    moments, history = steps.new_moments(optimizer, model), []
+    for step_no in range(step_count + 1):
+        sums, gradient = shards.sum(partial(steps.summed_gradient, model=model), [(3,), model.weights.shape])
+        history.append(_measurement(step_no, "train", sums, model.network))
+        if step_no < step_count and shards.train_rows:
             model = Model(model.network, model.weights.copy())
-            _step(model.weights, gradient / shards.train_rows, moments, rate)
-    return Progress(model, steps, moments, history)
+            steps.take_step(model.weights, gradient / shards.train_rows, moments, rate)
+    return Progress(model, step_count, moments, tuple(history))
+
+
+def _measurement(epoch_no: int, split_name: str, sums: np.ndarray, network: Network) -> Measurement:
+    rows, loss, hits = sums.tolist()
+    if not rows:
+        return Measurement(epoch_no, split_name, 0)
+    accuracy = None if network.objective == "squared" else hits / rows
+    return Measurement(epoch_no, split_name, int(rows), loss / rows, accuracy)

@@ -56,7 +56,8 @@ class QuantileBins:
         if self.codes is not None:
             entry = f"IF(_rule.is_code, try_cast(value AS BIGINT), {entry})"
         entry = f"IF({is_finite('value')}, {entry}, NULL)"
-        return with_columns(frame, bins=f"zip_with({feature_vector(self.features)}, {rules}, (value, _rule) -> {entry})")
+        bins = f"zip_with({feature_vector(self.features)}, {rules}, (value, _rule) -> {entry})"
+        return with_columns(frame, bins=bins)
 
     def binned_values(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The long form of ``transform``: a ``feature_no`` and a ``bin`` for each value that is not missing."""
@@ -91,10 +92,10 @@ def _with_few_values(pivots: Pivots, limit: int) -> list[int]:
     candidates = [feature_no for feature_no in range(len(pivots.values)) if pivots.distinct_seen(feature_no) <= limit]
     if not candidates:
         return []
-    chosen = pivots.rows.selectExpr(f"array({', '.join(f'vector[{number}]' for number in candidates)}) AS vector")
-    values = feature_values(chosen, ArrayFeatures("vector", len(candidates)))
-    counts = aggregate(values, ["feature_no"], "count(DISTINCT value)").collect()
-    return sorted(candidates[place] for place, different in counts if different <= limit)
+    values = feature_values(pivots.rows, ArrayFeatures("vector", len(pivots.values)))
+    chosen = values.where(f"feature_no IN ({', '.join(map(str, candidates))})")
+    counts = aggregate(chosen, ["feature_no"], "count(DISTINCT value)").collect()
+    return sorted(feature_no for feature_no, different in counts if different <= limit)
 
 
 def bin_series(values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int, fit_a_task: bool) -> DataFrame:

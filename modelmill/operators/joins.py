@@ -58,7 +58,7 @@ class Lookup:
             return _join(rows, self.table, keys, how, "broadcast")
         sizes = aggregate(rows, keys, f"int(ceil(count(*) / {SALT_ROWS})) AS _ways")
         heavy = checkpoint(sizes.where("_ways > 1").orderBy(F.desc("_ways")).limit(SALTED_KEYS))
-        salt = f"int(pmod(xxhash64({listed(rows.columns)}), coalesce(_ways, 1)))"
+        salt = f"IF(_ways IS NULL, 0, int(pmod(xxhash64({listed(rows.columns)}), _ways)))"
         every_salt = "explode(sequence(0, coalesce(_ways, 1) - 1))"
         salted = with_columns(_join(rows, heavy, keys, "left", "broadcast"), _salt=salt)
         copied = with_columns(_join(self.table, heavy, keys, "left", "broadcast"), _salt=every_salt)
@@ -101,4 +101,5 @@ def split_by_group_size(frame: DataFrame, by: Sequence[str], max_rows: int) -> t
     large = Lookup.of(sizes.where("_large"), likely_small=True)
     if not large.row_count:
         return frame, None
-    return large.attach(frame, by, "left").where("_large IS NULL").drop("_large"), large.attach(frame, by).drop("_large")
+    marked = large.attach(frame, by, "left")
+    return marked.where("_large IS NULL").drop("_large"), marked.where("_large").drop("_large")

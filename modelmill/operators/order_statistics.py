@@ -6,16 +6,18 @@ rank lies, and a second sorts only those blocks. The pivots decide how the work
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.matrices import to_matrix
-from modelmill.functions.sql import comes_after, listed, over, quoted, with_columns
+from modelmill.functions.sql import aggregate, comes_after, listed, over, quoted, with_columns
 from modelmill.operators.features import ArrayFeatures, Features, feature_values, feature_vector
 from modelmill.operators.partials import aggregate_arrays
 from modelmill.workspace import local_table
@@ -53,23 +55,30 @@ def _key_places(scales: Sequence[_Scale], keys: Sequence[pa.Array]) -> np.ndarra
 
 @dataclass(frozen=True, eq=False)
 class Pivots:
-    """A table of feature vectors and row keys, with the ``values`` and ``keys`` of its pivots in key order."""
+    """A table as ``vector``, ``label`` and key columns, and the ``values`` and ``keys`` of its pivots in key order."""
 
     rows: DataFrame
     values: np.ndarray
     keys: pa.Table
 
     @classmethod
-    def draw(cls, frame: DataFrame, features: Features, keys: Sequence[str]) -> "Pivots":
-        """Pick about as many pivots as there will be rows in a block. ``keys`` are never null and identify a row."""
+    def draw(
+        cls, frame: DataFrame, features: Features, keys: Sequence[str], label: str = "", count: int | None = None
+    ) -> "Pivots":
+        """Pick about ``count`` pivots; by default a few times the square root of the rows.
+
+        ``keys`` are never null and identify a row. ``label`` is needed only for ``label_counts``.
+        """
         key_names = [f"key_{place}" for place in range(len(keys))]
-        renamed = [f"{quoted(key)} AS {name}" for key, name in zip(keys, key_names)]
-        rows = frame.selectExpr(f"{feature_vector(features)} AS vector", *renamed).where("vector IS NOT NULL")
+        rows = frame.selectExpr(
+            f"{feature_vector(features)} AS vector",
+            f"{quoted(label) if label else 'true'} AS label",
+            *(f"{quoted(key)} AS {name}" for key, name in zip(keys, key_names)),
+        ).where("vector IS NOT NULL")
         total = max(1, rows.count())
-        wanted = min(math.sqrt(total), MAX_PIVOT_VALUES / len(features))
+        wanted = min(count or 4 * math.sqrt(total), MAX_PIVOT_VALUES / len(features), total)
         drawn = rows.sample(wanted / total, seed=0).toArrow().sort_by([(name, "ascending") for name in key_names])
-        values = to_matrix(drawn["vector"].combine_chunks(), len(features)).T
-        return cls(rows, values, drawn.select(key_names))
+        return cls(rows, to_matrix(drawn["vector"].combine_chunks(), len(features)).T, drawn.select(key_names))
 
     def distinct_seen(self, feature_no: int) -> int:
         """A lower bound on the number of a feature's different values."""
@@ -80,7 +89,7 @@ class Pivots:
         """Per feature, the value and keys of the rows at the ranks, from 1, chosen for its number of values."""
         order = ["value", *self.keys.column_names]
         lows, highs = ([f"{end}_{name}" for name in order] for end in ("low", "high"))
-        types = ["double", *(kind for _, kind in self.rows.dtypes[1:])]
+        types = ["double", *(kind for _, kind in self.rows.dtypes[2:])]
         bounds = ", ".join(f"{name} {kind}" for name, kind in zip(lows + highs, types * 2))
         searches = local_table(
             self.rows.sparkSession, self._searches(choose_ranks), f"feature_no int, rank_no int, place bigint, {bounds}"
@@ -89,11 +98,30 @@ class Pivots:
         inside = f"{comes_after(order, lows)} AND NOT {comes_after(order, highs)}"
         members = values.join(F.broadcast(searches), "feature_no").where(inside)
         numbered = with_columns(members, row_no=f"row_number() {over(['feature_no', 'rank_no'], listed(order))}")
+        hits = numbered.where("row_no = place").select("feature_no", "rank_no", *order)
         found = [[] for _ in self.values]
-        for feature_no, _, *row in sorted(numbered.where("row_no = place").select("feature_no", "rank_no", *order).collect()):
+        for feature_no, _, *row in sorted(hits.collect()):
             found[feature_no].append(tuple(row))
         return found
 
+    def label_counts(self) -> DataFrame:
+        """The ``label_rows`` of each ``feature_no``, ``block`` and non-null ``label``, from one scan."""
+        count_blocks = self._block_counter()
+
+        def count_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            by_label = defaultdict(int)
+            for batch in batches:
+                for label in batch["label"].unique():
+                    by_label[label] += count_blocks(batch.filter(pc.equal(batch["label"], label)))
+            for label, sizes in by_label.items():
+                feature_nos, blocks = (places.astype(np.int32) for places in sizes.nonzero())
+                columns = [feature_nos, blocks, pa.repeat(label, len(blocks)), sizes[feature_nos, blocks]]
+                yield pa.record_batch(columns, ["feature_no", "block", "label", "size"])
+
+        schema = f"feature_no int, block int, label {dict(self.rows.dtypes)['label']}, size bigint"
+        per_task = self.rows.mapInArrow(count_by_label, schema)
+        return aggregate(per_task, ["feature_no", "block", "label"], "sum(size) AS label_rows")
+
     def _searches(self, choose_ranks: Callable[[int], Sequence[int]]) -> Iterator[tuple]:
         """For each chosen rank: its feature, its number, its place in its block, and the pivots around that."""
         keys, no_keys = list(zip(*self.keys.to_pydict().values())), [None] * self.keys.num_columns
@@ -109,20 +137,23 @@ class Pivots:
                 yield feature_no, rank_no, int(rank - ends[block] + sizes[block]), *low, *high
 
     def _block_sizes(self) -> np.ndarray:
-        """One scan, which counts each feature's values by the number of its pivots that come before them."""
-        width, blocks = len(self.values), len(self.keys) + 1
-        key_scales = []
+        count_blocks, shape = self._block_counter(), (len(self.values), len(self.keys) + 1)
+        return aggregate_arrays(self.rows, lambda batches: sum(map(count_blocks, batches)), shape).astype(np.int64)
+
+    def _block_counter(self) -> Callable[[pa.RecordBatch], np.ndarray]:
+        """A task function that counts each feature's values by the number of its pivots that come before them."""
+        blocks, key_scales = len(self.keys) + 1, []
         for key in reversed(self.keys.columns):
             key_scales.append(_Scale(key.to_numpy(), _key_places(key_scales, self.keys.columns), blocks))
         usable = [np.flatnonzero(np.isfinite(values)) for values in self.values]
         scales = [_Scale(values[places], places, blocks) for values, places in zip(self.values, usable)]
 
-        def count_blocks(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sizes = np.zeros((width, blocks))
-            for batch in batches:
-                places = _key_places(key_scales, batch.columns[1:])
-                for counts, scale, values in zip(sizes, scales, to_matrix(batch["vector"], width).T.copy()):
-                    counts += np.bincount(scale.pivots_before(values, places), np.isfinite(values), blocks)
-            return sizes
+        def count_blocks(batch: pa.RecordBatch) -> np.ndarray:
+            places = _key_places(key_scales, batch.columns)
+            sizes = [
+                np.bincount(scale.pivots_before(values, places), np.isfinite(values), blocks)
+                for scale, values in zip(scales, to_matrix(batch["vector"], len(scales)).T.copy())
+            ]
+            return np.array(sizes, np.int64)
 
-        return aggregate_arrays(self.rows, count_blocks, (width, blocks)).astype(np.int64)
+        return count_blocks

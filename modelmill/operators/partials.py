@@ -52,7 +52,8 @@ def aggregate_arrays(
         return pa.Table.from_batches([as_row(key[0].as_py(), merged(parts))])
 
     fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // (8 * math.prod(shape))))
-    partials, remaining = frame.mapInArrow(on_partition, _SCHEMA), tasks or partition_count(frame)
+    partials = frame.mapInArrow(on_partition, _SCHEMA)
+    remaining = tasks or partition_count(partials)
     while remaining > fan_in:
         partials = partials.groupBy(F.expr(f"int(part_no DIV {fan_in})")).applyInArrow(on_group, _SCHEMA)
         remaining = math.ceil(remaining / fan_in)

@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelmill.functions.numeric import EPSILON
-from modelmill.functions.sql import aggregate, listed, literal, over, quoted, with_columns
-from modelmill.operators.binning import QuantileBins, approximate_cuts, bin_series
+from modelmill.functions.sql import aggregate, literal, over, quoted, with_columns
+from modelmill.operators.binning import QuantileBins, bin_series
 from modelmill.operators.features import Features, feature_name, feature_values, for_every_feature
 from modelmill.operators.joins import split_by_group_size
-from modelmill.workspace import local_copy
+from modelmill.operators.order_statistics import Pivots
 
-# Scores are rounded before they are compared, so that the order of summation cannot reorder ties.
+# Scores are rounded before they are compared, so that floating-point noise does not decide ties.
 DECIMALS = 12
 # A group with more rows than this is rated by the whole cluster instead of one task.
 TASK_ROWS = 20_000
-# The approximate rating divides the rows that tie on a cut value by row key, into so many slices per bin.
-TIE_SLICES = 8
+# How finely the approximate rating divides a feature.
+BLOCKS_PER_BIN = 100
 
 _NO_ROWS = {"row_count": 0, "label_entropy": 0.0, "split_info": 0.0, "info_gain": 0.0, "gain_ratio": 0.0}
 
@@ -34,29 +33,33 @@ def information_scores(counts: DataFrame, series: Sequence[str], label: str) ->
     margins = with_columns(
         alike, total=f"sum(weight) {over(series)}", label_rows=f"sum(weight) {over([*series, label])}"
     )
-
-    def mean_bits(share: str) -> str:
-        return f"-sum(weight / total * log2({share} + {literal(EPSILON)}))"
-
+    label_share = f"(label_rows / total + {literal(EPSILON)})"
+    bin_share = f"(bin_rows / total + {literal(EPSILON)})"
+    share_in_bin = f"(cell_rows / bin_rows + {literal(EPSILON)})"
     entropies = aggregate(
         margins,
         series,
         "sum(weight) AS row_count",
         "bool_or(bin_rows < total) AS divides",
-        f"{mean_bits('label_rows / total')} AS of_label",
-        f"{mean_bits('bin_rows / total')} AS of_bins",
-        f"{mean_bits('cell_rows / bin_rows')} AS remaining",
+        f"-{_mean_log(label_share)} AS of_label",
+        f"-{_mean_log(bin_share)} AS of_bins",
+        f"{_mean_log(f'{share_in_bin} / {label_share}')} AS gain",
     )
     return entropies.selectExpr(
         *map(quoted, series),
         "row_count",
         f"round(of_label, {DECIMALS}) AS label_entropy",
         f"round(of_bins, {DECIMALS}) AS split_info",
-        f"round(of_label - remaining, {DECIMALS}) AS info_gain",
-        f"IF(divides, round(try_divide(of_label - remaining, of_bins), {DECIMALS}), 0D) AS gain_ratio",
+        f"round(gain, {DECIMALS}) AS info_gain",
+        f"IF(divides, round(try_divide(gain, of_bins), {DECIMALS}), 0D) AS gain_ratio",
     )
 
 
+def _mean_log(share: str) -> str:
+    """The row-weighted mean of a binary logarithm. Decimal sums ignore order, so equal counts score equal bits."""
+    return f"double(sum(CAST(weight / total * log2({share}) AS DECIMAL(28, 24))))"
+
+
 def with_rating_no(scores: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the features of each group from 1 by falling score, ties by feature order."""
     return with_columns(scores, rating_no=f"row_number() {over(by, f'{quoted(score)} DESC, feature_no')}")
@@ -109,34 +112,25 @@ def rate_features_by_group(
 
 
 def rate_features_approximately(
-    frame: DataFrame, features: Sequence[str], label: str, key: str, bins: int
+    frame: DataFrame, features: Features, label: str, keys: Sequence[str], bins: int
 ) -> DataFrame:
-    """Estimate ``rate_features`` from two scans, with no search for exact ranks.
+    """Estimate ``rate_features`` from one count of all values instead of three passes over them.
 
-    Sketched quantiles divide each feature into the stretches between its cuts and the ties on them, which are
-    sliced further by the numeric row ``key``. A piece that a bin boundary runs through is shared out in proportion.
+    Labels are counted in fine blocks of each feature's order. Only the blocks that a bin boundary runs through are
+    uncertain; they are shared out in proportion.
     """
-    labelled, slices = frame.where(f"{quoted(label)} IS NOT NULL"), bins * TIE_SLICES
-    quantiles = local_copy(approximate_cuts(labelled, [*features, key], slices).select("feature_no", "cuts"))
-    key_cuts = quantiles.where(f"feature_no = {len(features)}").first().cuts or []
-    sliced = with_columns(labelled, _slice=f"size(filter({literal(key_cuts)}, cut -> cut < {quoted(key)}))")
-    names = {f"cut_{cut_no}": f"cuts[{cut_no * TIE_SLICES - 1}]" for cut_no in range(1, bins)}
-    cuts = F.broadcast(with_columns(quantiles, **names).drop("cuts"))
-    stretch = " + ".join(f"int(value >= {cut}) + int(value > {cut})" for cut in names)
-    piece = f"({stretch}) * {slices} + IF(value IN ({listed(names)}), _slice, 0)"
-    placed = with_columns(_labelled_values(sliced, features, label, ["_slice"]).join(cuts, "feature_no"), piece=piece)
-    pieces = with_columns(
-        aggregate(placed, ["feature_no", "piece", label], "count(*) AS label_rows").repartition("feature_no"),
-        piece_rows=f"sum(label_rows) {over(['feature_no', 'piece'])}",
-        piece_end=f"sum(label_rows) {over(['feature_no'], 'piece')}",
+    pivots = Pivots.draw(frame.where(f"{quoted(label)} IS NOT NULL"), features, keys, label, bins * BLOCKS_PER_BIN)
+    blocks = with_columns(
+        pivots.label_counts().repartition("feature_no"),
+        block_rows=f"sum(label_rows) {over(['feature_no', 'block'])}",
+        block_end=f"sum(label_rows) {over(['feature_no'], 'block')}",
         total=f"sum(label_rows) {over(['feature_no'])}",
     )
     bin_start = f"IF(bin = 0, 0, bin * (total - 1) DIV {bins} + 1)"
     bin_end = f"(bin + 1) * (total - 1) DIV {bins} + 1"
-    overlap = f"least(piece_end, {bin_end}) - greatest(piece_end - piece_rows, {bin_start})"
-    shared = with_columns(with_columns(pieces, bin=f"explode(sequence(0, {bins - 1}))"), overlap=overlap)
-    counts = aggregate(
-        shared.where("overlap > 0"), ["feature_no", "bin", label], "sum(overlap / piece_rows * label_rows) AS cell_rows"
-    )
-    scores = with_columns(information_scores(counts, ["feature_no"], label), row_count="bigint(rint(row_count))")
+    overlap = f"least(block_end, {bin_end}) - greatest(block_end - block_rows, {bin_start})"
+    shared = with_columns(with_columns(blocks, bin=f"explode(sequence(0, {bins - 1}))"), overlap=overlap)
+    in_proportion = "sum(overlap / block_rows * label_rows) AS cell_rows"
+    counts = aggregate(shared.where("overlap > 0"), ["feature_no", "bin", "label"], in_proportion)
+    scores = with_columns(information_scores(counts, ["feature_no"], "label"), row_count="bigint(rint(row_count))")
     return with_rating_no(for_every_feature(scores, features, **_NO_ROWS), "gain_ratio")

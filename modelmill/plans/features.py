@@ -75,9 +75,9 @@ def winery_feature_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A rating of the wine measures from sketched quartiles, in a fixed number of scans."""
-    wines = classed_wines(spark, data_dir, wine.MEASURES)
-    scores = rating.rate_features_approximately(wines, wine.MEASURES, "quality_class", "sample_id", wine.RATING_RULE.bins)
+    """A cheap estimate of how the measures rate against the quality class over all wineries together."""
+    wines, bins = classed_wines(spark, data_dir, wine.MEASURES), wine.RATING_RULE.bins
+    scores = rating.rate_features_approximately(wines, wine.MEASURES, "quality_class", ["sample_id"], bins)
     return scores.select("feature", "row_count", "gain_ratio", "rating_no")
 
 

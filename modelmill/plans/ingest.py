@@ -28,7 +28,7 @@ def wine_sources_merge(spark: SparkSession, data_dir: str, results_dir: str | No
 
 def wine_merge_incremental(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Fold the wine files not merged yet into a stored table of distinct wines, month by month."""
-    merged = MergedWines.at(Results.at(spark, results_dir, "wine_merge_incremental"))
+    merged = MergedWines(Results.at(spark, results_dir, "wine_merge_incremental"))
     merged.merge_new_files(read_table(spark, data_dir, "wine_lines"))
     return merged.read()
 
@@ -82,5 +82,5 @@ def flat_images_load(spark: SparkSession, data_dir: str, results_dir: str | None
     results = Results.at(spark, results_dir, "flat_images_load")
     images = normalise_images(digit_jobs.read_flat_images(read_table(spark, data_dir, "digit_rows"), results))
     height, width = digits.SIZE
-    shaped = images.selectExpr("image_id", "1 AS channels", f"{height} AS height", f"{width} AS width", "pixels", "digit")
-    return results.write("images", shaped)
+    shape = ["1 AS channels", f"{height} AS height", f"{width} AS width"]
+    return results.write("images", images.selectExpr("image_id", *shape, "pixels", "digit"))

@@ -8,5 +8,6 @@ repairs AS (
             if(marriage IN (1, 2, 3), marriage, 3)] AS codes
     FROM credit_accounts
 )
-SELECT account_id, codes[1] AS sex, codes[2] AS education, codes[3] AS marriage, given IS DISTINCT FROM codes AS repaired
+SELECT account_id, codes[1] AS sex, codes[2] AS education, codes[3] AS marriage,
+       given IS DISTINCT FROM codes AS repaired
 FROM repairs

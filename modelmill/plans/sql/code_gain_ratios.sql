@@ -13,13 +13,13 @@ cells AS (
 ),
 entropies AS (
     SELECT feature, sum(n)::BIGINT AS row_count, count(DISTINCT bin) AS bins,
-           -sum(n / total * log2(in_class / total + 1e-12)) AS of_class,
-           -sum(n / total * log2(in_bin / total + 1e-12)) AS of_bin,
-           -sum(n / total * log2(n / in_bin + 1e-12)) AS remaining
+           -fsum(n / total * log2(in_class / total + 1e-12)) AS of_class,
+           -fsum(n / total * log2(in_bin / total + 1e-12)) AS of_bin,
+           fsum(n / total * log2((n / in_bin + 1e-12) / (in_class / total + 1e-12))) AS gain
     FROM cells
     GROUP BY feature
 ),
-scores AS (SELECT *, if(bins > 1, round((of_class - remaining) / of_bin, 12) + 0, 0) AS gain_ratio FROM entropies)
+scores AS (SELECT *, if(bins > 1, round(gain / of_bin, 12) + 0, 0) AS gain_ratio FROM entropies)
 SELECT feature, row_count, round(of_class, 12) AS label_entropy, round(of_bin, 12) AS split_info,
-       round(of_class - remaining, 12) AS info_gain, gain_ratio
+       round(gain, 12) AS info_gain, gain_ratio
 FROM scores

@@ -29,13 +29,13 @@ cells AS (
 ),
 entropies AS (
     SELECT feature_no, sum(n)::BIGINT AS row_count, count(DISTINCT bin) AS bins,
-           -sum(n / total * log2(in_class / total + 1e-12)) AS of_class,
-           -sum(n / total * log2(in_bin / total + 1e-12)) AS of_bin,
-           -sum(n / total * log2(n / in_bin + 1e-12)) AS remaining
+           -fsum(n / total * log2(in_class / total + 1e-12)) AS of_class,
+           -fsum(n / total * log2(in_bin / total + 1e-12)) AS of_bin,
+           fsum(n / total * log2((n / in_bin + 1e-12) / (in_class / total + 1e-12))) AS gain
     FROM cells
     GROUP BY feature_no
 ),
-scores AS (SELECT *, if(bins > 1, round((of_class - remaining) / of_bin, 12) + 0, 0) AS gain_ratio FROM entropies),
+scores AS (SELECT *, if(bins > 1, round(gain / of_bin, 12) + 0, 0) AS gain_ratio FROM entropies),
 rated AS (SELECT *, row_number() OVER (ORDER BY gain_ratio DESC, feature_no)::INT AS rating_no FROM scores)
 SELECT feature, rating_no IS NULL AS dropped, gain_ratio, rating_no, coalesce(rating_no <= 15, false) AS selected
 FROM {{credit_column_names}} LEFT JOIN rated USING (feature_no)

@@ -67,7 +67,8 @@ def _describe_files(lines: DataFrame, layout: FileLayout) -> DataFrame:
         positions=f"transform({literal(list(layout.columns))}, wanted -> int(array_position({columns}, wanted)))",
         file_tag=f"coalesce({', '.join(endings or ['0'])})",
     )
-    fault = f"CASE WHEN file_tag IS NULL THEN 'bad_file_name' WHEN {has_open_quote('header_text')} THEN 'bad_header' END"
+    fault = f"""CASE WHEN file_tag IS NULL THEN 'bad_file_name'
+                     WHEN {has_open_quote("header_text")} THEN 'bad_header' END"""
     return with_columns(described, file_fault=fault).drop("names")
 
 
@@ -80,27 +81,38 @@ class DelimitedFiles:
     files: Lookup
 
     @classmethod
-    def scan(cls, lines: DataFrame, layout: FileLayout) -> "DelimitedFiles":
-        """Find and interpret every file's header."""
-        return cls(spread(lines, "line_id"), layout, Lookup.of(_describe_files(lines, layout)))
+    def scan(cls, lines: DataFrame, layout: FileLayout, only: DataFrame | None = None) -> "DelimitedFiles":
+        """Find and interpret the header of every file, or ``only`` of those whose ``file_name`` a table lists."""
+        files = _describe_files(lines, layout)
+        return cls(lines, layout, Lookup.of(files if only is None else files.join(only, "file_name", "left_semi")))
 
-    def rows(self) -> DataFrame:
-        """``line_id``, ``file_name`` and the layout's columns for each accepted line.
+    def parse(self) -> DataFrame:
+        """Parse every line but blank ones and headers. Store the result, then take ``accepted`` and ``rejected``.
 
         A value is null if its cell is absent or is not a finite decimal number.
         """
         layout = self.layout
+        lines = spread(self.lines.select("line_id", "file_name", "line_text"), "line_id")
+        lines = self.files.attach(lines, ["file_name"]).where("line_id <> header_id AND trim(line_text) <> ''")
+        cells = split_cells("line_text", layout.separator)
+        if layout.skip_header_copies:
+            lines = lines.where("line_text <> header_text")
+        if layout.header_cells:
+            mentioned = " OR ".join(f"contains(lower(line_text), {literal(cell)})" for cell in layout.header_cells)
+            whole_cell = f"exists({cells}, cell -> array_contains({literal(list(layout.header_cells))}, lower(cell)))"
+            lines = lines.where(f"NOT IF({mentioned}, {whole_cell}, false)")
+        reason = f"""CASE WHEN file_fault IS NOT NULL THEN file_fault
+                          WHEN {has_open_quote("line_text")} THEN 'open_quote'
+                          WHEN size(cells) > header_width THEN 'too_many_cells' END"""
         picked = "transform(positions, position -> get(cells, position - 1))"
-        parsed = f"transform({picked}, cell -> {parse_number('cell')})"
-        numbers = f"transform({parsed}, number -> {finite('number')})"
-        accepted = with_columns(self._judged_lines().where("reason IS NULL"), numbers=_computed_once(numbers))
-        columns = [f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(layout.columns)]
-        tag = [f"file_tag AS {quoted(layout.tag_column)}"] if layout.tags else []
-        return accepted.selectExpr("line_id", "file_name", *columns, *tag)
-
-    def rejected_lines(self) -> DataFrame:
-        """The data lines that cannot be read, with a ``reason``."""
-        return self._judged_lines().where("reason IS NOT NULL").select("line_id", "file_name", "line_text", "reason")
+        numbers = f"transform(transform({picked}, cell -> {parse_number('cell')}), number -> {finite('number')})"
+        return with_columns(with_columns(lines, cells=cells), reason=reason, numbers=numbers).selectExpr(
+            "line_id",
+            "file_name",
+            *(f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(layout.columns)),
+            *([f"file_tag AS {quoted(layout.tag_column)}"] if layout.tags else []),
+            "IF(reason IS NULL, NULL, struct(line_text, reason)) AS rejection",
+        )
 
     def rejected_files(self) -> DataFrame:
         """The files that cannot be read at all, with a ``reason``."""
@@ -119,23 +131,12 @@ class DelimitedFiles:
         place = list(self.layout.columns).index(column)
         return self.files.table.where("file_fault IS NULL").selectExpr("file_name", f"positions[{place}] AS position")
 
-    def _judged_lines(self) -> DataFrame:
-        """The lines that are neither blank nor headers, with their ``cells`` and any ``reason`` to reject them."""
-        layout = self.layout
-        lines = self.files.attach(self.lines.select("line_id", "file_name", "line_text"), ["file_name"])
-        lines = lines.where("line_id <> header_id AND trim(line_text) <> ''")
-        if layout.skip_header_copies:
-            lines = lines.where("line_text <> header_text")
-        lines = with_columns(lines, cells=_computed_once(split_cells("line_text", layout.separator)))
-        if layout.header_cells:
-            mentioned = " OR ".join(f"contains(lower(line_text), {literal(cell)})" for cell in layout.header_cells)
-            whole_cell = f"exists(cells, cell -> array_contains({literal(list(layout.header_cells))}, lower(cell)))"
-            lines = lines.where(f"NOT IF({mentioned}, {whole_cell}, false)")
-        line_fault = f"""CASE WHEN {has_open_quote("line_text")} THEN 'open_quote'
-                              WHEN size(cells) > header_width THEN 'too_many_cells' END"""
-        return with_columns(lines, reason=f"coalesce(file_fault, {line_fault})")
+
+def accepted(parsed: DataFrame) -> DataFrame:
+    """``line_id``, ``file_name`` and the layout's columns of the lines that could be read."""
+    return parsed.where("rejection.reason IS NULL").drop("rejection")
 
 
-def _computed_once(expression: str) -> str:
-    """A one-row generator. Unlike a plain column, it is not copied into every filter that is pushed past it."""
-    return f"explode(array({expression}))"
+def rejected(parsed: DataFrame) -> DataFrame:
+    """``line_id``, ``file_name``, ``line_text`` and ``reason`` of the lines that could not."""
+    return parsed.where("rejection.reason IS NOT NULL").selectExpr("line_id", "file_name", "rejection.*")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import quoted
-from modelmill.workspace import in_parallel, new_folder
+from modelmill.workspace import in_parallel, new_folder, write_parquet
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class Results:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored, which also cuts its lineage."""
-        frame.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        write_parquet(frame, self.path(name), partition_by)
         return self._read_like(name, frame)
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import aggregate, quoted
-from modelmill.workspace import local_table
+from modelmill.workspace import local_table, write_parquet
 
 _MARKER = "_COMMITTED"
 
@@ -30,7 +30,7 @@ class VersionedTable:
 
     def write(self, version: int, frame: DataFrame) -> None:
         """Store one version."""
-        frame.write.parquet(self._part(version), mode="overwrite")
+        write_parquet(frame, self._part(version))
         file_system, marker = self._locate(f"{self._part(version)}/{_MARKER}")
         file_system.createNewFile(marker)
 

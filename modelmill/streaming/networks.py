@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 
 from modelmill.functions.sql import with_columns
 from modelmill.models.network import Model
+from modelmill.models.recipes import Recipe
 from modelmill.models.scoring import TableModel
 from modelmill.models.shards import sharded
 from modelmill.models.storage import WEIGHTS_SCHEMA, load_model, weights_table
-from modelmill.models.training import Recipe, train
+from modelmill.models.training import train
 from modelmill.operators.cleaning import CodeDomain, repair_codes
 from modelmill.sources.results import Results
 from modelmill.sources.versions import VersionedTable
@@ -49,7 +50,7 @@ def train_on_stream(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         model, rows_trained = latest_of([version for version in saved.versions() if version < batch_id])
-        with sharded(batch, model.network, recipe.batch_size) as shards:
+        with sharded(batch, model.network, recipe.shard_rows) as shards:
             model = train(shards, model, replace(recipe, epochs=1, seed=recipe.seed + batch_id)).model
         tensors = weights_table(results.spark, model, model_name)
         saved.write(batch_id, with_columns(tensors, rows_trained=f"{rows_trained + shards.train_rows}L"))

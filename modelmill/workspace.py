@@ -6,26 +6,28 @@ Everything that cuts lineage goes to the cluster's shared folder, so a job survi
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelmill.functions.sql import quoted
 
-_folder_lock = threading.Lock()
+_lock = threading.Lock()
+_cache_users: Counter[int] = Counter()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session falls back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    with _folder_lock:
+    with _lock:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -44,6 +46,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a Parquet table. A local table, which is small by construction, becomes a single file."""
+    packed = frame.coalesce(1) if frame.isLocal() else frame
+    packed.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+
+
 def written(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns."""
     spark = frame.sparkSession
@@ -54,15 +62,25 @@ def written(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a table for the length of a block. Lineage stays, so lost partitions are computed again."""
-    if frame.is_cached:
-        yield frame
-        return
-    frame.persist()
+    """Cache a table for the length of a block. Lineage stays, so lost partitions are computed again.
+
+    Equal plans share one cache, so it is released by its last user, and not at all if the caller had made it.
+    """
+    plan = frame.semanticHash()
+    with _lock:
+        ours = _cache_users[plan] > 0 or frame.storageLevel == StorageLevel.NONE
+        if ours and not _cache_users[plan]:
+            frame.persist()
+        _cache_users[plan] += ours
     try:
         yield frame
     finally:
-        frame.unpersist()
+        with _lock:
+            _cache_users[plan] -= ours
+            if not _cache_users[plan]:
+                del _cache_users[plan]
+                if ours:
+                    frame.unpersist()
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -78,7 +96,7 @@ def local_copy(frame: DataFrame) -> DataFrame:
 
 
 def partition_count(frame: DataFrame) -> int:
-    """The number of tasks that read a stored table."""
+    """The number of tasks that compute a table. Asking runs any shuffles that it depends on."""
     return frame.rdd.getNumPartitions()
 
 

@@ -16,7 +16,8 @@ _TYPED_TABLES = {
     "credit_accounts": ("account_id", "branch_id"),
     "digit_rows": ("image_id", "writer_id"),
 }
-_NEVER_NULL = {"sample_id", "account_id", "image_id", "color", "entry_id", "run_id", "epoch_no", "split_name", "logged_at"}
+_KEYS = {"sample_id", "account_id", "image_id", "entry_id", "run_id"}
+_NEVER_NULL = {*_KEYS, "color", "epoch_no", "split_name", "logged_at"}
 _CONSTANT = {"citric_acid": 0.1, "pay_amt6": 1234.56}
 
 

@@ -7,7 +7,7 @@ import pytest
 from modelmill.datasets import credit, wine
 from modelmill.jobs.wine_deliveries import MergedWines
 from modelmill.plans import features, ingest
-from modelmill.sources.delimited import DelimitedFiles, FileLayout, read_lines
+from modelmill.sources.delimited import DelimitedFiles, FileLayout, accepted, read_lines, rejected
 from modelmill.sources.tables import read_table
 from modelmill.sources.versions import VersionedTable
 from tests.support import line_rows, write_rows
@@ -33,10 +33,10 @@ def account(number, limit=1000, sex=1, education=1, marriage=1, target=0):
 
 
 def test_only_finite_ascii_decimals_are_numbers(scan):
-    accepted = {" 1 ": 1.0, "1e3": 1000.0, '" 7.5 "': 7.5, "+.5": 0.5, "-7.": -7.0, "1E+2": 100.0, "007": 7.0}
+    numbers = {" 1 ": 1.0, "1e3": 1000.0, '" 7.5 "': 7.5, "+.5": 0.5, "-7.": -7.0, "1E+2": 100.0, "007": 7.0}
     refused = ["", "x", "NaN", "inf", "Infinity", "1d", "2f", "0x1A", "7,4", "<0.01", "７", "1e999", "1 2", "\t1", "."]
-    files = scan({"f": ["a;b", *(f"{cell};0" for cell in [*accepted, *refused])]}, FileLayout(";", {"a": ["a"]}))
-    assert values(files.rows(), "a") == [(value,) for value in [*accepted.values(), *[None] * len(refused)]]
+    files = scan({"f": ["a;b", *(f"{cell};0" for cell in [*numbers, *refused])]}, FileLayout(";", {"a": ["a"]}))
+    assert values(accepted(files.parse()), "a") == [(value,) for value in [*numbers.values(), *[None] * len(refused)]]
 
 
 def test_each_file_is_read_by_its_own_header(scan):
@@ -48,7 +48,7 @@ def test_each_file_is_read_by_its_own_header(scan):
         wine.LAYOUT,
     )
     expected = [(9.0, 3.0, 5.0, 0), (10.0, None, None, 0), (11.0, None, 6.0, 1)]
-    assert values(files.rows(), "alcohol", "ph", "quality", "color") == expected
+    assert values(accepted(files.parse()), "alcohol", "ph", "quality", "color") == expected
     assert files.files_lacking("ph").collect() == [("b-white.csv",)]
 
 
@@ -62,14 +62,14 @@ def test_rejected_lines_and_files_get_a_reason(scan):
         wine.LAYOUT,
     )
     reasons = [(2, "open_quote"), (3, "too_many_cells"), (6, "bad_file_name"), (8, "bad_header")]
-    assert values(files.rejected_lines(), "line_id", "reason") == reasons
+    assert values(rejected(files.parse()), "line_id", "reason") == reasons
     assert sorted(files.rejected_files().collect()) == [("b-RED.csv", "bad_file_name"), ("c-red.csv", "bad_header")]
-    assert values(files.rows(), "line_id", "alcohol", "quality") == [(4, None, 1.0)]
+    assert values(accepted(files.parse()), "line_id", "alcohol", "quality") == [(4, None, 1.0)]
 
 
 def test_embedded_headers_need_a_whole_matching_cell(scan):
     lines = ["Unnamed: 0,Y,X1,LIMIT_BAL", 'id,y,"Limit_Bal"', "limit_bal?,1,20,30", "Unnamed: 0,Y,X1"]
-    rows = scan({"export.csv": lines}, credit.LAYOUT).rows()
+    rows = accepted(scan({"export.csv": lines}, credit.LAYOUT).parse())
     assert values(rows, "line_id", "limit_bal", credit.TARGET) == [(3, 20.0, 1.0), (4, None, None)]
 
 
@@ -125,7 +125,7 @@ class TestDeliveries:
 
     def test_late_files_update_known_rows_and_nothing_counts_twice(self, deliver, results, session_setting):
         session_setting("spark.sql.session.timeZone", "America/Los_Angeles")
-        merged = MergedWines.at(results)
+        merged = MergedWines(results)
         assert merged.merge_new_files(deliver("a-red.csv", ["7", "8", "x"], 100, month=3)) == ["2025-03"]
         deliver("b-red.csv", ["7e0", "NA"], 10, month=1)
         lines = deliver("c-red.csv", ["9", "7"], 200, month=3)
@@ -137,7 +137,7 @@ class TestDeliveries:
     def test_a_run_that_stops_before_the_ledger_is_repeated_safely(self, deliver, results, monkeypatch):
         deliver("a-red.csv", ["7"], 1, month=1)
         lines = deliver("b-red.csv", ["7"], 10, month=2)
-        merged, write = MergedWines.at(results), VersionedTable.write
+        merged, write = MergedWines(results), VersionedTable.write
 
         def fail_on_second_ledger_entry(table, version, frame):
             if table == merged.ledger and version == 1:

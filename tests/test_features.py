@@ -64,7 +64,8 @@ def test_ties_follow_several_keys_of_any_type(spark):
 
 def test_gain_ratio_spans_nothing_to_everything(spark):
     frame = spark.range(60).selectExpr("id % 3 AS label", "id % 3 * 7 AS same", "1 AS constant", "int(NULL) AS absent")
-    scores = {row.feature: row for row in rating.rate_categories(frame, ["absent", "constant", "same"], "label").collect()}
+    rated = rating.rate_categories(frame, ["absent", "constant", "same"], "label")
+    scores = {row.feature: row for row in rated.collect()}
     assert scores["same"].gain_ratio == pytest.approx(1, abs=1e-9)
     assert scores["same"].label_entropy == pytest.approx(math.log2(3), abs=1e-9)
     assert (scores["constant"].gain_ratio, scores["absent"].gain_ratio, scores["absent"].row_count) == (0, 0, 0)
@@ -115,7 +116,8 @@ def test_held_out_rows_cannot_influence_the_selection(spark, data_dir, tmp_path,
     rows.loc[held_out, "sex"] = 1
     texts = [",".join(map(repr, values)) for values in rows[credit.COLUMNS].values.tolist()]
     lines = [(0, ",".join(credit.COLUMNS).upper()), *zip(rows.line_id, texts)]
-    write_rows(tmp_path, "credit_lines", [{"line_id": n, "file_name": "all.csv", "line_text": text} for n, text in lines])
+    export = [{"line_id": line_id, "file_name": "all.csv", "line_text": text} for line_id, text in lines]
+    write_rows(tmp_path, "credit_lines", export)
     assert_same_rows(features.train_only_feature_selection(spark, str(tmp_path)).toArrow(), chosen)
 
 

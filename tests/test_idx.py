@@ -75,7 +75,9 @@ def test_audit(spark, folder):
     assert sorted(ingest.idx_file_audit(spark, folder).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize(("query", "change"), [(ingest.idx_images_read, np.array), (images.images_pool, brute_force.pooled)])
+@pytest.mark.parametrize(
+    ("query", "change"), [(ingest.idx_images_read, np.array), (images.images_pool, brute_force.pooled)]
+)
 def test_images_of_any_size(spark, folder, query, change):
     expected = [
         (shard, ordinal, *image.shape, image.ravel().tolist())
@@ -99,7 +101,8 @@ def test_labels_and_their_balance(spark, folder):
 
 
 def test_paired_images(spark, folder):
-    got, expected = in_order(ingest.idx_dataset_load(spark, folder), "shard", "ordinal"), brute_force.paired_images(folder)
+    got = in_order(ingest.idx_dataset_load(spark, folder), "shard", "ordinal")
+    expected = brute_force.paired_images(folder)
     assert got.drop(columns="pixels").values.tolist() == expected.drop(columns="pixels").values.tolist()
     assert (np.stack(got.pixels) == brute_force.normalised(expected.pixels).reshape(-1, 784).astype(np.float32)).all()
 

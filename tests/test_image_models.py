@@ -1,7 +1,7 @@
 """The stored image networks give what a direct computation gives."""
 
 import numpy as np
-import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from modelmill.datasets import digits
@@ -54,7 +54,8 @@ def test_predictions_and_their_evaluation(spark, tables, flat, small_cnn, lenet5
     scored = flat.assign(small=small == flat.digit, large=large == flat.digit, same=small == large, loss=losses)
     scored = scored[flat.digit >= 0]
     writers = scored.groupby("writer_id", dropna=False).agg({"large": ["size", "sum", "mean"], "loss": "mean"})
-    assert_close(in_order(images.writer_model_evaluation(spark, tables), "writer_id").values, writers.reset_index().values)
+    evaluation = in_order(images.writer_model_evaluation(spark, tables), "writer_id")
+    assert_close(evaluation.values, writers.reset_index().values)
     outcomes = [(True, True), (True, False), (False, True), (False, False)]
     assert in_order(images.image_models_compare(spark, tables), "digit").values.tolist() == [
         [digit, *(((rows.small == a) & (rows.large == b)).sum() for a, b in outcomes), rows.same.sum()]
@@ -71,7 +72,8 @@ def test_sample_predictions(spark, data_dir, lenet5):
 
 
 def test_a_saved_model_is_unchanged_and_labels_all_images(spark, data_dir, results, lenet5):
-    stacks = [stack for _, stack in sorted(brute_force.sound_files(data_dir, "images").items()) if stack.shape[1:] == (28, 28)]
+    files = brute_force.sound_files(data_dir, "images")
+    stacks = [stack for _, stack in sorted(files.items()) if stack.shape[1:] == (28, 28)]
     expected = brute_force.softmax(brute_force.lenet5_logits(lenet5, np.concatenate(stacks)))
     got = in_order(images.saved_model_scoring(spark, data_dir, results.folder), "shard", "ordinal")
     assert (got.prediction == expected.argmax(axis=1)).all()
@@ -83,7 +85,8 @@ def test_every_flat_row_is_loaded_or_rejected(spark, tmp_path, results):
     blank = [0] * 783
     pixels = [[*blank, 255], None, blank, [*blank, None], [*blank, 256], [*blank, -1]]
     write_rows(tmp_path, "digit_rows", [{"image_id": n, "pixels": p, "digit_text": "７"} for n, p in enumerate(pixels)])
-    assert ingest.flat_images_load(spark, str(tmp_path), results.folder).select("image_id", "digit").collect() == [(0, None)]
+    loaded = ingest.flat_images_load(spark, str(tmp_path), results.folder)
+    assert loaded.select("image_id", "digit").collect() == [(0, None)]
     reasons = in_order(results.read("rejected_rows"), "image_id").reason.tolist()
     assert reasons == ["no_pixels", "wrong_size", "null_pixel", "pixel_out_of_range", "pixel_out_of_range"]
 
@@ -106,6 +109,6 @@ def test_a_scaler_that_does_not_fit_the_network_is_refused(spark, data_dir, tmp_
     for name in ("net_weights", "credit_accounts"):
         write_rows(tmp_path, name, load(data_dir, name))
     scalers = load(data_dir, "model_scalers")
-    write_rows(tmp_path, "model_scalers", scalers.filter(pa.compute.field("feature") != "age"))
+    write_rows(tmp_path, "model_scalers", scalers.filter(pc.field("feature") != "age"))
     with pytest.raises(ValueError, match="takes 15 inputs, but its scaler gives an input_no to 14"):
         networks.credit_score(spark, str(tmp_path))

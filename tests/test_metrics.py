@@ -55,7 +55,8 @@ def test_thresholds_are_exact_at_their_edges(spark):
 
 
 def test_huge_and_tied_logits(spark):
-    frame = local_table(spark, [(1, [1.0, 3000.0, 3000.0]), (0, [-5000.0, 5000.0, 0.0])], "actual int, logits array<float>")
+    rows = [(1, [1.0, 3000.0, 3000.0]), (0, [-5000.0, 5000.0, 0.0])]
+    frame = local_table(spark, rows, "actual int, logits array<float>")
     scores = metrics.softmax_metrics(frame).first()
     assert (scores.correct_count, scores.loss) == (1, pytest.approx((math.log(2) - math.log(1e-12)) / 2))
 
@@ -67,7 +68,8 @@ def test_r2_of_a_constant_target_is_undefined(spark):
 
 def test_scatter_bins_round_down_and_span_both_axes(spark):
     frame = local_table(spark, [(3, -0.1), (3, -0.25), (9, 1e300)], "actual int, estimate double")
-    assert sorted(metrics.predicted_vs_actual(frame).collect()) == [(3, -0.25, 2, -0.25, 1e300), (9, 1e300, 1, -0.25, 1e300)]
+    cells = sorted(metrics.predicted_vs_actual(frame).collect())
+    assert cells == [(3, -0.25, 2, -0.25, 1e300), (9, 1e300, 1, -0.25, 1e300)]
 
 
 def test_writing_a_run_again_replaces_only_its_report(spark, data_dir, results):

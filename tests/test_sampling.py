@@ -25,7 +25,14 @@ def held_out(frame):
 
 @pytest.mark.parametrize(
     ("rows", "fraction", "rounding", "expected"),
-    [(11, 0.2, "down", 2), (11, 0.2, "up", 3), (100, 0.07, "up", 7), (4, 0.2, "down", 0), (3, 1, "down", 3), (0, 0.5, "up", 0)],
+    [
+        (11, 0.2, "down", 2),
+        (11, 0.2, "up", 3),
+        (100, 0.07, "up", 7),
+        (4, 0.2, "down", 0),
+        (3, 1, "down", 3),
+        (0, 0.5, "up", 0),
+    ],
 )
 def test_random_split_sizes(spark, rows, fraction, rounding, expected):
     split = sampling.random_split(classes(spark, {"a": rows}), ["key"], fraction, rounding=rounding)
@@ -64,7 +71,9 @@ def test_a_short_table_is_reported(spark, caplog):
         sampling.sample_exact(frame, ["key"], 17, strict=True)
 
 
-@pytest.mark.parametrize(("query", "key"), [(splits.random_split, "sample_id"), (splits.stratified_split, "account_id")])
+@pytest.mark.parametrize(
+    ("query", "key"), [(splits.random_split, "sample_id"), (splits.stratified_split, "account_id")]
+)
 def test_splits_are_unrelated_to_id_order(spark, tables, query, key):
     is_test = (in_order(query(spark, tables), key).split_name == "test").to_numpy()
     assert len(is_test) // 5 - 1 <= is_test.sum() <= len(is_test) // 5

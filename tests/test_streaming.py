@@ -48,7 +48,8 @@ def in_instalments(spark, data_dir, tmp_path, results):
 )
 def test_running_statistics(in_instalments, awkward_dir, session_setting, query, table):
     session_setting("spark.sql.session.timeZone", "Asia/Tokyo")
-    assert_same_rows(in_instalments(query, awkward_dir, table).toArrow(), run_sql(statement(query.__name__), awkward_dir))
+    expected = run_sql(statement(query.__name__), awkward_dir)
+    assert_same_rows(in_instalments(query, awkward_dir, table).toArrow(), expected)
 
 
 def test_every_account_is_scored_once_or_set_aside(in_instalments, awkward_dir, results):
@@ -69,7 +70,8 @@ def test_every_account_is_trained_on_once(spark, in_instalments, data_dir):
 def test_files_are_paired_in_any_order(in_instalments, data_dir):
     got = in_order(in_instalments(streams.stream_idx_pairing, data_dir, "idx_files"), "shard", "ordinal")
     expected = brute_force.paired_images(data_dir)
-    assert got.values.tolist() == expected.assign(pixels=[int(image.sum()) for image in expected.pixels]).values.tolist()
+    expected["pixels"] = [int(image.sum()) for image in expected.pixels]
+    assert got.values.tolist() == expected.values.tolist()
 
 
 def test_a_late_plain_file_replaces_or_revokes_its_twin(spark, tmp_path, results):

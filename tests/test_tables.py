@@ -62,8 +62,8 @@ def test_distinct_estimates_ignore_order_and_repetition(spark):
 def test_scaler_uses_the_population_deviation_or_one(spark, train, expected):
     stored = Scaler.fit(column(spark, train), ["x"]).table(spark, "model")
     scaler = Scaler.load(stored, "model")
-    scaled, restored = column(spark, [7]).selectExpr(scaler.scaled("x"), scaler.restored(scaler.scaled("x"), "x")).first()
-    assert (scaled, restored) == (expected, 7.0)
+    scaled = scaler.scaled("x")
+    assert column(spark, [7]).selectExpr(scaled, scaler.restored(scaled, "x")).first() == (expected, 7.0)
 
 
 @pytest.mark.parametrize(

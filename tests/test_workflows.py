@@ -20,11 +20,13 @@ from tests.support import assert_same_rows, in_order, load, run_sql
 
 @pytest.fixture(scope="module")
 def wines(data_dir):
-    return run_sql(statement("wine_sources_merge"), data_dir).to_pandas().dropna().sort_values("line_id", ignore_index=True)
+    merged = run_sql(statement("wine_sources_merge"), data_dir).to_pandas()
+    return merged.dropna().sort_values("line_id", ignore_index=True)
 
 
 def test_rating_job_writes_both_matrices(spark, data_dir, results, wines):
-    dropped = [row.feature for row in workflows.wine_feature_rating_job(spark, data_dir, results.folder).collect() if row.dropped]
+    rating = workflows.wine_feature_rating_job(spark, data_dir, results.folder)
+    dropped = [row.feature for row in rating.collect() if row.dropped]
     assert dropped
     for name, left_out in (("correlations_before", []), ("correlations_after", dropped)):
         matrix = results.read(name).toPandas().pivot(index="feature_a", columns="feature_b", values="correlation")
@@ -51,7 +53,10 @@ def test_tree_job(spark, data_dir, results, wines):
 
 @pytest.mark.parametrize(
     ("job", "rounded", "error_column"),
-    [(workflows.wine_regression_sgd_job, math.floor, "standardised_mse"), (workflows.wine_regression_adam_job, math.ceil, "mse")],
+    [
+        (workflows.wine_regression_sgd_job, math.floor, "standardised_mse"),
+        (workflows.wine_regression_adam_job, math.ceil, "mse"),
+    ],
 )
 def test_regression_jobs(spark, data_dir, results, wines, job, rounded, error_column):
     rows = in_order(job(spark, data_dir, results.folder), "line_id")
@@ -73,7 +78,8 @@ def test_credit_jobs(spark, data_dir, results, job):
     assert tests.actual.value_counts().equals(rows.actual.value_counts() // 5)
     loss = brute_force.binary_loss(trains.probability, trains.actual)
     assert loss < 0.9 * brute_force.binary_loss(trains.actual.mean(), trains.actual)
-    assert results.read("history").where("epoch_no = 50 AND split_name = 'train'").first().loss == pytest.approx(loss, 1e-5)
+    last_epoch = results.read("history").where("epoch_no = 50 AND split_name = 'train'").first()
+    assert last_epoch.loss == pytest.approx(loss, 1e-5)
     assert results.read("test_metrics").first().tp == (tests.actual & tests.prediction).sum()
 
     saved = TableModel.load(results.read("net_weights"), results.read("model_scalers"), "credit_mlp", credit.CLASSIFIER)
@@ -97,9 +103,12 @@ def test_lenet5_jobs(spark, data_dir, results, from_files):
     tests = rows[rows.split_name == "test"]
     report = dict(results.read("report").select("entry_name", "entry_value").collect())
     assert report["test_accuracy"] == (tests.digit == tests.prediction).mean() >= 0.9
-    assert report["test_loss"] == pytest.approx(brute_force.softmax_losses(tests.probabilities, tests.digit).mean(), 1e-5)
-    assert report["7_7"] == report["recall_7"] * report["support_7"] == len(tests.query("digit == 7 and prediction == 7"))
-    assert (report["batch_size"], results.read("history").count(), results.read("sample_predictions").count()) == (64, 10, 16)
+    losses = brute_force.softmax_losses(tests.probabilities, tests.digit)
+    assert report["test_loss"] == pytest.approx(losses.mean(), 1e-5)
+    right_sevens = len(tests.query("digit == 7 and prediction == 7"))
+    assert (report["7_7"], report["recall_7"]) == (right_sevens, right_sevens / report["support_7"])
+    assert report["batch_size"] == 64
+    assert (results.read("history").count(), results.read("sample_predictions").count()) == (10, 16)
 
 
 def test_the_small_network_trains_on_its_sample(spark, data_dir, results):
