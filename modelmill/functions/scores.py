@@ -43,6 +43,11 @@ def softmax(logits: str) -> str:
     return f"transform({logits}, own -> {_softmax_of(logits, 'own')})"
 
 
-def softmax_loss(logits: str, actual: str) -> str:
+def class_loss(probability_of_actual: str) -> str:
     """The cross-entropy of one example with several classes."""
-    return f"-ln({_softmax_of(logits, f'get({logits}, {actual})')} + {literal(EPSILON)})"
+    return f"-ln({probability_of_actual} + {literal(EPSILON)})"
+
+
+def softmax_loss(logits: str, actual: str) -> str:
+    """``class_loss`` straight from logits."""
+    return class_loss(_softmax_of(logits, f"get({logits}, {actual})"))

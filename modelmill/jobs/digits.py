@@ -15,7 +15,7 @@ from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import load_model, weights_table
 from modelmill.models.training import train
 from modelmill.operators.images import normalise_images, restore_images
-from modelmill.operators.metrics import confusion_counts
+from modelmill.operators.metrics import class_metrics, confusion_counts
 from modelmill.operators.reports import run_report
 from modelmill.operators.sampling import proportional_split, sample_exact_by
 from modelmill.sources.idx import IdxFiles
@@ -81,10 +81,10 @@ def fit_classifier(
         progress = train(shards, recipe.new_model(network), recipe)
 
     scored = classify_images(images, progress.model).select(*keys, "split_name", "digit", "probabilities", "prediction")
-    history, settings = progress.history_table(spark), _settings_table(spark, recipe)
+    settings = _settings_table(spark, recipe)
     predictions = results.write_all(
         predictions=scored,
-        history=history,
+        history=progress.history_table(spark),
         settings=settings,
         sample_predictions=show_predictions(images, keys, progress.model),
         net_weights=weights_table(spark, progress.model, classifier.name),
@@ -92,7 +92,7 @@ def fit_classifier(
     sizes = {f"{split}_size": str(progress.final(split).row_count) for split in ("train", "test")}
     report = run_report(
         with_columns(settings.drop("optimizer"), **sizes),
-        history.where(f"epoch_no = {recipe.epochs}"),
+        class_metrics(predictions, ["split_name"], actual="digit"),
         confusion_counts(predictions.where("split_name = 'test'"), actual="digit"),
         range(digits.CLASSES),
     )

@@ -270,6 +270,7 @@ class Model:
         """One row of outputs per example. Blocks are padded to one size, so equal examples get equal bits."""
         network = self.network
         tensors, size = network.tensors(self.weights), network.block_rows
-        padded = np.concatenate([rows, np.zeros((size - len(rows) % size, rows.shape[1]), rows.dtype)])
+        padded = np.zeros((size * max(1, math.ceil(len(rows) / size)), rows.shape[1]), rows.dtype)
+        padded[: len(rows)] = rows
         blocks = [network.forward(tensors, padded[at : at + size])[0].T for at in range(0, len(padded), size)]
         return np.concatenate(blocks)[: len(rows)]

@@ -22,7 +22,8 @@ class Recipe:
 
     Two settings trade progress per epoch for speed. ``local_epochs`` is the most epochs that shards train between
     two averagings. ``shard_steps`` is the fewest steps per epoch for which a shard is worth having; if it exceeds
-    half of a small table's steps, training is plainly sequential.
+    half of a small table's steps, training is plainly sequential. ``stretch`` wins some of that progress back at
+    the price of a short extra pass per averaging, which pays when there are few epochs.
     """
 
     optimizer: Optimizer
@@ -34,6 +35,7 @@ class Recipe:
     reset_adam: bool = False
     local_epochs: int = 1
     shard_steps: int = 32
+    stretch: bool = False
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:

@@ -33,6 +33,11 @@ class Shard(NamedTuple):
     targets: np.ndarray
     is_train: np.ndarray
 
+    def some_train_rows(self, count: int) -> "Shard":
+        """A fair sample of the train rows, since they lie in hash order."""
+        rows = np.flatnonzero(self.is_train)[:count]
+        return Shard(self.number, self.inputs[rows], self.targets[rows], self.is_train[rows])
+
 
 def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str, is_train: str = "true") -> DataFrame:
     """Describe a table's rows for training by their unique key columns and three expressions without nulls."""

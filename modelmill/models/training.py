@@ -22,6 +22,9 @@ from modelmill.models.shards import Shard, Shards
 
 # Several epochs share a pass only while a shard stays under so many steps between two averagings.
 MAX_LOCAL_STEPS = 8_000
+# The multiples of an averaged move that stretching tries, and the rows per shard that it tries them on.
+STRETCH_FACTORS = (1, 2, 4, 8, 16)
+TRIAL_ROWS = 128
 
 _logger = logging.getLogger(__name__)
 
@@ -48,6 +51,8 @@ def epochs_of(shards: Shards, start: Progress, recipe: Recipe, measure_start: bo
         reached = replace(reached, history=reached.history + measurements)
         if unmeasured:
             yield reached
+        if averaged and recipe.stretch:
+            averaged[-1] = _stretched(shards, reached.model, averaged[-1])
         if unmeasured := averaged:
             reached = Progress(averaged[-1], reached.epoch_no + epochs, moments, reached.history)
 
@@ -79,6 +84,23 @@ def _one_pass(
     return measurements, [Model(network, weights) if train_rows else start.model for weights in averages], moments
 
 
+def _stretched(shards: Shards, start: Model, averaged: Model) -> Model:
+    """The best of some models between the average and the sum of the shards' moves (compare Ma et al. 2015).
+
+    While steps are small, the sum is what one sequential epoch would have done; once they are large, only the
+    average is safe. The loss on a few train rows of every shard decides.
+    """
+    factors = [factor for factor in STRETCH_FACTORS if factor <= shards.count]
+    if len(factors) == 1:
+        return averaged
+    move = averaged.weights - start.weights
+    candidates = [Model(start.network, start.weights + factor * move) for factor in factors]
+    (losses,) = shards.sum(
+        lambda shard: [steps.measure(shard.some_train_rows(TRIAL_ROWS), candidates)[:, 0, 1]], [(len(candidates),)]
+    )
+    return candidates[np.nanargmin(losses)]
+
+
 def descend(shards: Shards, model: Model, optimizer: Optimizer, rate: float, step_count: int) -> Progress:
     """Take steps along the mean gradient of all train rows. The history counts steps as epochs, from 0."""
     moments, history = steps.new_moments(optimizer, model), []

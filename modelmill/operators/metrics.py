@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from modelmill.functions.numeric import ratio_or_zero
-from modelmill.functions.scores import argmax, binary_loss, positive_class, softmax_loss
+from modelmill.functions.scores import argmax, binary_loss, class_loss, positive_class, softmax_loss
 from modelmill.functions.sql import aggregate, literal, over, quoted, with_columns
 
 _SCORES = ["precision_score", "recall_score", "f1_score"]
@@ -130,17 +130,16 @@ def threshold_sweep(
     return counts.selectExpr("*", *_class_scores("tp", "positives", "ones")).drop("ones")
 
 
-def softmax_metrics(
-    frame: DataFrame, by: Sequence[str] = (), actual: str = "actual", logits: str = "logits"
+def class_metrics(
+    frame: DataFrame, by: Sequence[str] = (), actual: str = "actual", logits: str | None = None
 ) -> DataFrame:
-    """``row_count``, ``correct_count``, ``accuracy`` and the mean cross-entropy ``loss``, from logits."""
-    sums = aggregate(
-        frame,
-        by,
-        "count(*) AS row_count",
-        f"count_if({argmax(logits)} = {actual}) AS correct_count",
-        f"avg({softmax_loss(logits, actual)}) AS loss",
-    )
+    """``row_count``, ``correct_count``, ``accuracy`` and the mean cross-entropy ``loss`` of several classes.
+
+    They follow from ``logits`` if those are named, and else from the columns ``probabilities`` and ``prediction``.
+    """
+    loss = softmax_loss(logits, actual) if logits else class_loss(f"get(probabilities, {actual})")
+    right = f"count_if({argmax(logits) if logits else 'prediction'} = {actual}) AS correct_count"
+    sums = aggregate(frame, by, "count(*) AS row_count", right, f"avg({loss}) AS loss")
     return with_columns(sums, accuracy="try_divide(correct_count, row_count)")
 
 

@@ -27,7 +27,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def softmax_loss_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digit classifiers' loss and accuracy curves, from their logits."""
-    scores = metrics.softmax_metrics(digit_entries(read_table(spark, data_dir, "eval_log")), CURVE_POINT)
+    entries = digit_entries(read_table(spark, data_dir, "eval_log"))
+    scores = metrics.class_metrics(entries, CURVE_POINT, logits="logits")
     return scores.selectExpr(*CURVE_POINT, "row_count", "accuracy", f"round(loss, {LOSS_DECIMALS}) AS loss")
 
 

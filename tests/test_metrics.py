@@ -57,7 +57,7 @@ def test_thresholds_are_exact_at_their_edges(spark):
 def test_huge_and_tied_logits(spark):
     rows = [(1, [1.0, 3000.0, 3000.0]), (0, [-5000.0, 5000.0, 0.0])]
     frame = local_table(spark, rows, "actual int, logits array<float>")
-    scores = metrics.softmax_metrics(frame).first()
+    scores = metrics.class_metrics(frame, logits="logits").first()
     assert (scores.correct_count, scores.loss) == (1, pytest.approx((math.log(2) - math.log(1e-12)) / 2))
 
 
