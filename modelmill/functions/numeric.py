@@ -19,9 +19,9 @@ def finite(value: str) -> str:
 
 
 def all_finite(columns: Iterable[str]) -> str:
-    """Whether none of the columns is missing; never null."""
-    tests = " AND ".join(is_finite(quoted(column)) for column in columns) or "true"
-    return f"coalesce({tests}, false)"
+    """Whether none of the columns is missing; never null. As a filter, its null tests reach the scan."""
+    tests = [f"{name} IS NOT NULL AND {is_finite(name)}" for name in map(quoted, columns)]
+    return f"({' AND '.join(tests) or 'true'})"
 
 
 def ratio_or_zero(numerator: str, denominator: str) -> str:

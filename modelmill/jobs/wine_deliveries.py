@@ -81,5 +81,5 @@ class MergedWines:
             "count_if(copies IS NULL) AS added",
         )
         changed = both.where("added > 0").selectExpr("line_id", *wine.COLUMNS, "known + added AS copies")
-        self.rows.write(version, changed)
+        self.rows.upsert(version, changed, wine.COLUMNS)
         self.ledger.write(version, names)

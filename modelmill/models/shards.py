@@ -22,7 +22,7 @@ from modelmill.operators.partials import aggregate_arrays
 from modelmill.workspace import cached
 
 # The memory that the inputs of one shard may take in a task.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 128 << 20
 
 
 class Shard(NamedTuple):
@@ -57,7 +57,7 @@ def shard_count(train_rows: int, all_rows: int, network: Network, min_rows: int)
     into more shards and partly into longer ones, until the memory bound takes over.
     """
     most = max(1, train_rows // min_rows)
-    for_speed = 2 ** int(math.log2(min(most, 4 * math.cbrt(most))))
+    for_speed = 2 ** int(math.log2(max(min(most, 8), math.sqrt(most))))
     row_bytes = network.input_size * (2 if network.takes_images else 8)
     return max(for_speed, math.ceil(all_rows * row_bytes / SHARD_BYTES))
 

@@ -13,6 +13,8 @@ from modelmill.workspace import local_table
 
 WEIGHTS_SCHEMA = SCHEMAS["net_weights"]
 
+_MAX_TENSORS = 10_000
+
 
 def tensor_table(spark: SparkSession, model_name: str, tensors: Mapping[str, np.ndarray]) -> DataFrame:
     """One row per tensor, its values listed with the last index running fastest."""
@@ -22,7 +24,9 @@ def tensor_table(spark: SparkSession, model_name: str, tensors: Mapping[str, np.
 
 def read_tensors(table: DataFrame, model_name: str) -> dict[str, np.ndarray]:
     """One model's tensors, checked against their own stated shapes."""
-    rows = table.where(f"model_name = {literal(model_name)}").toArrow()
+    rows = table.where(f"model_name = {literal(model_name)}").limit(_MAX_TENSORS + 1).toArrow()
+    if len(rows) > _MAX_TENSORS:
+        raise ValueError(f"model {model_name!r} has more than {_MAX_TENSORS} tensors")
     tensors = {}
     for name, shape, cell in zip(rows["tensor_name"].to_pylist(), rows["shape"].to_pylist(), rows["weights"]):
         if name in tensors:

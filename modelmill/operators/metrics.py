@@ -27,8 +27,9 @@ def _class_scores(hits: str, predicted: str, present: str) -> list[str]:
 def accuracy(
     frame: DataFrame, by: Sequence[str] = (), actual: str = "actual", prediction: str = "prediction"
 ) -> DataFrame:
-    """``row_count``, ``correct_count`` and their quotient ``accuracy``."""
-    counts = aggregate(frame, by, "count(*) AS row_count", f"count_if({actual} = {prediction}) AS correct_count")
+    """``row_count``, ``correct_count`` and their quotient ``accuracy``. Rows without a prediction do not count."""
+    judged = frame.selectExpr(*map(quoted, by), f"{actual} = {prediction} AS is_right")
+    counts = aggregate(judged, by, "count(is_right) AS row_count", "count_if(is_right) AS correct_count")
     return with_columns(counts, accuracy="try_divide(correct_count, row_count)")
 
 

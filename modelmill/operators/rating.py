@@ -56,8 +56,9 @@ def information_scores(counts: DataFrame, series: Sequence[str], label: str) ->
 
 
 def _mean_log(share: str) -> str:
-    """The row-weighted mean of a binary logarithm. Decimal sums ignore order, so equal counts score equal bits."""
-    return f"double(sum(CAST(weight / total * log2({share}) AS DECIMAL(28, 24))))"
+    """The row-weighted mean of a binary logarithm. Fixed-point sums ignore order, so equal counts always tie."""
+    unit = literal(2.0**-56)
+    return f"(sum(bigint(rint(weight / total * log2({share}) / {unit}))) * {unit})"
 
 
 def with_rating_no(scores: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:

@@ -17,6 +17,8 @@ from modelmill.functions.sql import aggregate, comes_after, listed, literal, ove
 from modelmill.operators.joins import Lookup
 
 DEFAULT_SEED = 42
+# With more blocks than this, counting them would no longer shrink what a task has read.
+MAX_BLOCK_BITS = 16
 
 Rounding = Literal["down", "up"]
 
@@ -25,9 +27,10 @@ _logger = logging.getLogger(__name__)
 
 
 def _with_lots(frame: DataFrame, keys: Sequence[str], seed: int, purpose: str) -> DataFrame:
-    """Add each row's lot and its ``_block``, which is at most a sixteenth of a shuffle partition."""
+    """Add each row's lot and its ``_block``. There are many more blocks than shuffle partitions."""
     hashes = {half: f"xxhash64({literal(f'{seed}:{purpose}:{half}')}, {listed(keys)})" for half in _LOT}
-    bits = (16 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = min(MAX_BLOCK_BITS, partitions.bit_length() + 4)
     return with_columns(with_columns(frame, **hashes), _block=f"int(shiftright({_LOT[0]}, {64 - bits}))")
 
 

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelmill.functions.numeric import finite
 from modelmill.functions.sql import aggregate, literal, quoted
 from modelmill.operators.features import Features, feature_values, for_every_feature
 from modelmill.workspace import local_table
@@ -80,9 +79,9 @@ class Scaler:
         return local_table(spark, rows, SCALER_SCHEMA)
 
     def scaled(self, column: str) -> str:
-        """An expression for one standardised column; null where the value is missing."""
+        """An expression for one standardised column. A missing value stays missing."""
         mean, deviation = map(literal, self.moments[column])
-        return f"({finite(quoted(column))} - {mean}) / {deviation}"
+        return f"({quoted(column)} - {mean}) / {deviation}"
 
     def scaled_inputs(self) -> str:
         """An array expression of all standardised inputs."""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelmill.datasets import digits
+from modelmill.datasets import credit, digits
 from modelmill.functions.pixels import bytes_as_numbers
 from modelmill.jobs import credit as credit_jobs
 from modelmill.jobs import digits as digit_jobs
 from modelmill.jobs import wine as wine_jobs
 from modelmill.jobs.wine_deliveries import MergedWines
 from modelmill.operators.images import normalise_images
+from modelmill.sources.delimited import DelimitedFiles
 from modelmill.sources.idx import IdxFiles, audit_files
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
@@ -39,6 +40,11 @@ def credit_files_read(spark: SparkSession, data_dir: str, results_dir: str | Non
     return credit_jobs.read_exports(read_table(spark, data_dir, "credit_lines"), results)
 
 
+def credit_header_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each header cell of each credit export is read as, or null if its column is dropped."""
+    return DelimitedFiles.scan(read_table(spark, data_dir, "credit_lines"), credit.LAYOUT).header_cells()
+
+
 def credit_export_clean(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """The credit exports without repeated or incomplete rows, and with their category codes repaired."""
     results = Results.at(spark, results_dir, "credit_export_clean")

@@ -7,8 +7,14 @@ from modelmill.functions.sql import literal
 from modelmill.jobs import retraining
 from modelmill.jobs.digits import fine_tune, sweep_rates
 from modelmill.models.shards import as_examples
-from modelmill.operators.metrics import binary_metrics
-from modelmill.plans.inputs import labelled_flat_images, stored_credit_model, stored_image_model, stored_wine_model
+from modelmill.operators.metrics import binary_metrics, regression_metrics
+from modelmill.plans.inputs import (
+    classed_wines,
+    labelled_flat_images,
+    stored_credit_model,
+    stored_image_model,
+    stored_wine_model,
+)
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
 
@@ -33,6 +39,13 @@ def branch_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("branch_id", "row_count", "accuracy", "f1_score", "log_loss")
 
 
+def winery_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored regressor's MSE, RMSE, MAE and R2 in every winery."""
+    model = stored_wine_model(spark, data_dir)
+    estimated = model.estimate(classed_wines(spark, data_dir, model.scaler.inputs))
+    return regression_metrics(estimated, ["winery_id"], actual="quality")
+
+
 def credit_warm_start(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """Ten plain gradient steps over all accounts from the stored classifier, with loss and accuracy after each."""
     stored = stored_credit_model(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.datasets import credit, digits, wine
 from modelmill.operators import sampling
-from modelmill.operators.cleaning import drop_incomplete
+from modelmill.operators.cleaning import drop_incomplete, missing_as_null
 from modelmill.operators.scaling import Scaler, column_moments
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
@@ -70,7 +70,7 @@ def split_and_scale(spark: SparkSession, data_dir: str, results_dir: str | None
 def stored_scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise each wine sample's inputs and quality with the stored scaler, and map the quality back."""
     scaler = Scaler.load(read_table(spark, data_dir, "model_scalers"), "wine_mlp", target="quality")
-    return read_table(spark, data_dir, "wine_samples").selectExpr(
+    return missing_as_null(read_table(spark, data_dir, "wine_samples"), scaler.inputs).selectExpr(
         "sample_id",
         f"{scaler.scaled_inputs()} AS inputs",
         f"{scaler.scaled('quality')} AS scaled_quality",

@@ -9,16 +9,10 @@ WITH lines AS (
     FROM credit_lines
 ),
 headers AS (SELECT file_name, line_text AS header_text, cells AS names FROM lines WHERE is_header AND quotes_close),
-spellings AS (
-    SELECT feature,
-           if(feature_no < 23, ['X' || (feature_no + 1), upper(feature)],
-              ['Y', 'DEFAULT_NEXT_MONTH', 'default payment next month']) AS accepted
-    FROM {{credit_column_names}}
-),
 places AS (
     SELECT file_name, len(names) AS width, feature,
            list_position(list_transform(names, lambda name: list_contains(accepted, name)), true) AS place
-    FROM headers, spellings
+    FROM headers, {{credit_spellings}}
 ),
 picked AS (
     SELECT line_id, feature, trim(cells[place], ' ') AS cell

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from modelmill.datasets import wine
 from modelmill.models.tree import Tree
 from modelmill.models.tree_growth import grow_trees, summarise_trees
+from modelmill.operators.metrics import accuracy
 from modelmill.plans.inputs import classed_wines
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
@@ -34,6 +35,12 @@ def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select("sample_id", "leaf_id", "prediction")
 
 
+def winery_tree_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stored tree is right in each winery, on the graded samples that reach a leaf."""
+    classified = _stored_tree(spark, data_dir).predict(classed_wines(spark, data_dir))
+    return accuracy(classified, ["winery_id"], actual="quality_class").where("row_count > 0")
+
+
 def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tree as one rule per leaf, with the samples that it covers and gets right."""
     return _stored_tree(spark, data_dir).rules(classed_wines(spark, data_dir), "quality_class")

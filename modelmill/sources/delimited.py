@@ -5,6 +5,7 @@ The input is a table of lines: ``line_id``, ``file_name``, ``received_at`` and `
 are parsed by as many tasks as hold them.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,6 +18,9 @@ from modelmill.operators.joins import Lookup
 from modelmill.operators.ranking import rank_rows
 from modelmill.workspace import spread
 
+# The widest layout that is discovered from headers.
+MAX_COLUMNS = 10_000
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -24,7 +28,7 @@ class FileLayout:
 
     ``columns`` maps each output column to the header names it may have; a file's first match counts.
     A line is taken for a repeated header and skipped if it equals the header (``skip_header_copies``) or if one of
-    its cells, in lower case, is among the ``header_cells``. With ``tags``, the ending of a file's name decides the
+    its cells, ignoring case, is among the ``header_cells``. With ``tags``, the ending of a file's name decides the
     value of ``tag_column``, and files with other endings are rejected.
     """
 
@@ -35,6 +39,25 @@ class FileLayout:
     tag_column: str = "source"
     tags: Mapping[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def discover(
+        cls, lines: DataFrame, separator: str, renames: Mapping[str, str] | None = None, ignore: Sequence[str] = ("ID",)
+    ) -> "FileLayout":
+        """The layout that reads every column named in any header, renamed as asked, in order of appearance.
+
+        Left out are the columns in ``ignore`` and those that exporters add: blank ones and 'Unnamed...'.
+        """
+        cells = _headers(lines, separator).selectExpr("header_id", "posexplode(names) AS (place, name)")
+        named = cells.where("trim(name) <> '' AND NOT startswith(name, 'Unnamed')")
+        found = aggregate(named, ["name"], "min(struct(header_id, place)) AS first").take(MAX_COLUMNS + 1)
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; do the files have headers?")
+        columns = {}
+        for name, _ in sorted(found, key=lambda row: row.first):
+            if name not in ignore:
+                columns.setdefault((renames or {}).get(name, name), []).append(name)
+        return cls(separator, columns, skip_header_copies=True)
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Turn the text files under a path or pattern into a table of lines, numbered in order of file name."""
@@ -49,20 +72,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("rank_no AS line_id", "file_name", "received_at", "line_text")
 
 
-def _describe_files(lines: DataFrame, layout: FileLayout) -> DataFrame:
-    """Per file: its header, the ``positions`` of the output columns from 1 (0 if absent) and its ``file_fault``."""
-    headers = aggregate(lines, ["file_name"], "min(struct(line_id, line_text, received_at)) AS header").selectExpr(
+def _headers(lines: DataFrame, separator: str) -> DataFrame:
+    return aggregate(lines, ["file_name"], "min(struct(line_id, line_text)) AS header").selectExpr(
         "file_name",
         "header.line_id AS header_id",
         "header.line_text AS header_text",
-        "header.received_at AS arrived_at",
-        f"{split_cells('header.line_text', layout.separator)} AS names",
+        f"{split_cells('header.line_text', separator)} AS names",
     )
+
+
+def _describe_files(lines: DataFrame, layout: FileLayout) -> DataFrame:
+    """Per file: its header, the ``positions`` of the output columns from 1 (0 if absent) and its ``file_fault``."""
     meanings = {spelling: column for column, spellings in layout.columns.items() for spelling in spellings}
     columns = f"transform(names, name -> try_element_at({literal(meanings)}, name))"
     endings = [f"IF(endswith(file_name, {literal(ending)}), {tag}, NULL)" for ending, tag in layout.tags.items()]
     described = with_columns(
-        headers,
+        _headers(lines, layout.separator),
         header_width="size(names)",
         positions=f"transform({literal(list(layout.columns))}, wanted -> int(array_position({columns}, wanted)))",
         file_tag=f"coalesce({', '.join(endings or ['0'])})",
@@ -98,9 +123,10 @@ class DelimitedFiles:
         if layout.skip_header_copies:
             lines = lines.where("line_text <> header_text")
         if layout.header_cells:
-            mentioned = " OR ".join(f"contains(lower(line_text), {literal(cell)})" for cell in layout.header_cells)
-            whole_cell = f"exists({cells}, cell -> array_contains({literal(list(layout.header_cells))}, lower(cell)))"
-            lines = lines.where(f"NOT IF({mentioned}, {whole_cell}, false)")
+            names = "|".join(map(re.escape, layout.header_cells))
+            anywhere, whole_cell = literal(f"(?i){names}"), literal(rf"(?i)\A(?:{names})\z")
+            is_header = f"IF(line_text RLIKE {anywhere}, exists({cells}, cell -> cell RLIKE {whole_cell}), false)"
+            lines = lines.where(f"NOT {is_header}")
         reason = f"""CASE WHEN file_fault IS NOT NULL THEN file_fault
                           WHEN {has_open_quote("line_text")} THEN 'open_quote'
                           WHEN size(cells) > header_width THEN 'too_many_cells' END"""
@@ -118,6 +144,13 @@ class DelimitedFiles:
         """The files that cannot be read at all, with a ``reason``."""
         return self.files.table.where("file_fault IS NOT NULL").selectExpr("file_name", "file_fault AS reason")
 
+    def header_cells(self) -> DataFrame:
+        """Each file's ``header_name`` per ``cell_no`` from 0, and the ``column_name`` it is read as, if it is."""
+        names = f"posexplode({split_cells('header_text', self.layout.separator)}) AS (cell_no, header_name)"
+        column = f"get({literal(list(self.layout.columns))}, int(array_position(positions, cell_no + 1)) - 1)"
+        cells = self.files.table.where("file_fault IS NULL").selectExpr("file_name", "positions", names)
+        return with_columns(cells, column_name=column).drop("positions")
+
     def files_lacking(self, column: str) -> DataFrame:
         """The readable files whose header does not name a column."""
         return self._readable_files(column).where("position = 0").select("file_name")

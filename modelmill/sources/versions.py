@@ -5,9 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelmill.functions.sql import aggregate, quoted
+from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.workspace import local_table, write_parquet
 
+# Every so many upserts, a version holds the whole table, so that readers can skip all earlier ones.
+FULL_EVERY = 32
+
 _MARKER = "_COMMITTED"
 
 
@@ -42,12 +45,18 @@ class VersionedTable:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*parts)
 
+    def upsert(self, version: int, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Store inserted and updated rows, one per key, as the next of consecutive versions."""
+        if version and version % FULL_EVERY == 0:
+            earlier = self.read(range(version - FULL_EVERY, version))
+            changes = _newest(earlier.unionByName(with_columns(changes, version=f"{version}L")), keys)
+        self.write(version, changes)
+
     def current(self, keys: Sequence[str], versions: Sequence[int] | None = None) -> DataFrame:
-        """Read a table whose versions hold the inserted and updated rows: the newest row of each key."""
-        changes = self.read(versions)
-        columns = [name for name in changes.columns if name != "version"]
-        newest = [f"max_by({quoted(name)}, version) AS {quoted(name)}" for name in columns if name not in keys]
-        return aggregate(changes, keys, *newest).selectExpr(*map(quoted, columns))
+        """The newest row of each key of a table written by ``upsert``, over all versions or those given."""
+        versions = self.versions() if versions is None else versions
+        last_full = max(versions, default=0) // FULL_EVERY * FULL_EVERY
+        return _newest(self.read([version for version in versions if version >= last_full]), keys)
 
     def _part(self, version: int) -> str:
         return f"{self.folder}/version={version}"
@@ -56,3 +65,9 @@ class VersionedTable:
         """A path as Hadoop sees it, so that every store Spark can write to works."""
         located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = [name for name in changes.columns if name != "version"]
+    values = [f"max_by({quoted(name)}, version) AS {quoted(name)}" for name in columns if name not in keys]
+    return aggregate(changes, keys, *values).selectExpr(*map(quoted, columns))

@@ -70,4 +70,4 @@ class PairedImages:
         images = waiting.labelled_images(self.size, self.classes).withColumn("pixel_sum", brightness[0].cast("bigint"))
         self._table("images").write(batch_id, images)
         verdicts = waiting.shards(self.size, self.classes).select("shard", "reason")
-        self._table("verdicts").write(batch_id, with_columns(verdicts, judged_in=f"{batch_id}L"))
+        self._table("verdicts").upsert(batch_id, with_columns(verdicts, judged_in=f"{batch_id}L"), ["shard"])

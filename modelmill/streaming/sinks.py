@@ -28,7 +28,7 @@ def upsert_into_table(aggregates: DataFrame, keys: Sequence[str], results: Resul
     """Keep a streaming aggregation current in a stored table, writing only changed rows, and return that table."""
     table = VersionedTable(results.spark, results.path(name), aggregates.schema.toNullable().toDDL())
     writer = aggregates.writeStream.outputMode("update")
-    _drain(writer.foreachBatch(lambda changed, batch_id: table.write(batch_id, changed)), results, name)
+    _drain(writer.foreachBatch(lambda changed, batch_id: table.upsert(batch_id, changed, keys)), results, name)
     return table.current(keys)
 
 

@@ -73,6 +73,15 @@ def test_embedded_headers_need_a_whole_matching_cell(scan):
     assert values(rows, "line_id", "limit_bal", credit.TARGET) == [(3, 20.0, 1.0), (4, None, None)]
 
 
+def test_a_layout_can_be_discovered_from_the_headers(spark, tmp_path):
+    files = {"a.csv": [",ID,X1,Y", "0,1,2,3"], "b.csv": ['Unnamed: 0,"new column",limit, ', "0,4,5,6"]}
+    write_rows(tmp_path, "credit_lines", line_rows(files))
+    lines = read_table(spark, str(tmp_path), "credit_lines")
+    rows = accepted(DelimitedFiles.scan(lines, FileLayout.discover(lines, ",", {"X1": "limit"})).parse())
+    assert rows.columns == ["line_id", "file_name", "limit", "Y", "new column"]
+    assert sorted(rows.collect()) == [(2, "a.csv", 2, 3, None), (4, "b.csv", 5, None, 4)]
+
+
 def test_cleaning_drops_repeats_before_it_repairs(spark, tmp_path, results):
     lines = [account(1, sex=2), account(2, sex=2), account(3, sex=9), account(4, "?"), account(5, 5, 2, 0, 0)]
     files = {"a.csv": [CODED_HEADER, *lines], "no_target.csv": ["X1", "5"], "empty.csv": [CODED_HEADER]}

@@ -7,6 +7,7 @@ import pytest
 
 from modelmill.plans import networks, streams
 from modelmill.plans.sql import statement
+from modelmill.sources import versions
 from tests import brute_force
 from tests.support import assert_same_rows, file_rows, image_file, in_order, label_file, load, run_sql, write_rows
 
@@ -20,16 +21,17 @@ def forget_last_commits(results):
 
 
 @pytest.fixture
-def in_instalments(spark, data_dir, tmp_path, results):
-    """Run a query after each third of a table has arrived, in random order, with one micro-batch replayed."""
+def in_instalments(spark, data_dir, tmp_path, results, monkeypatch):
+    """Run a query after each quarter of a table has arrived, in random order, with one micro-batch replayed."""
+    monkeypatch.setattr(versions, "FULL_EVERY", 2)
 
     def run(query, folder, table):
         for name in ("net_weights", "model_scalers"):
             write_rows(tmp_path, name, load(data_dir, name))
         rows = load(folder, table)
-        for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(len(rows)), 3)):
+        for number, part in enumerate(np.array_split(np.random.default_rng(6).permutation(len(rows)), 4)):
             write_rows(tmp_path, table, rows.take(part), f"part-{number}")
-            if number == 2:
+            if number == 3:
                 forget_last_commits(results)
             outcome = query(spark, str(tmp_path), results.folder)
         return outcome
