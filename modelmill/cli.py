@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from inspect import signature
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +60,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     source.add_argument("--files", help="a folder or pattern of raw CSV or IDX files")
     source.add_argument("--tables", help="a folder of Parquet input tables")
     parser.add_argument("--results", required=True, help="the folder for the result tables; a rerun replaces them")
+    parser.add_argument(
+        "--select-on-train",
+        action="store_true",
+        help="keep held-out rows out of feature selection (workflows that select features)",
+    )
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
+    table_name, run = WORKFLOWS[options.workflow]
+    if options.select_on_train:
+        if "select_on_train" not in signature(run).parameters:
+            parser.error(f"{options.workflow} does not take --select-on-train")
+        run = partial(run, select_on_train=True)
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark, workflow = build_session(options.master), WORKFLOWS[options.workflow]
+    logging.getLogger("modelmill").setLevel(logging.INFO)
+    spark = build_session(options.master)
     if options.files:
-        table = _FILE_READERS[workflow.table](spark, options.files)
+        table = _FILE_READERS[table_name](spark, options.files)
     else:
-        table = read_table(spark, options.tables, workflow.table)
-    workflow.run(table, Results(spark, options.results)).show()
+        table = read_table(spark, options.tables, table_name)
+    run(table, Results(spark, options.results)).show()
     print(f"The results are in {options.results}")

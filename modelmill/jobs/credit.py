@@ -6,15 +6,11 @@ from modelmill.datasets import credit
 from modelmill.functions.numeric import all_finite
 from modelmill.functions.sql import aggregate, with_columns
 from modelmill.models.recipes import Recipe
-from modelmill.models.scoring import TableModel
-from modelmill.models.shards import as_examples, sharded
-from modelmill.models.storage import weights_table
-from modelmill.models.training import train
+from modelmill.models.table_model import TableModel
 from modelmill.operators import metrics
 from modelmill.operators.cleaning import drop_incomplete, drop_repeats, repair_codes
 from modelmill.operators.profiling import class_shares, missing_counts
 from modelmill.operators.sampling import DEFAULT_SEED, stratified_split
-from modelmill.operators.scaling import Scaler
 from modelmill.operators.selection import Selection, select_features
 from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
 from modelmill.sources.results import Results
@@ -95,14 +91,14 @@ def audit_cleaning(lines: DataFrame) -> DataFrame:
     )
 
 
-def choose_features(lines: DataFrame, results: Results, on_train_only: bool = False) -> DataFrame:
+def choose_features(lines: DataFrame, results: Results, select_on_train: bool = False) -> DataFrame:
     """Prune, rate and select the features of the clean rows.
 
-    With ``on_train_only``, the rows that ``fit_classifier`` holds out are set aside first. They then influence
+    With ``select_on_train``, the rows that ``fit_classifier`` holds out are set aside first. They then influence
     nothing, not even the mode that repairs a code.
     """
     rows = _complete_rows(lines, results)
-    if on_train_only:
+    if select_on_train:
         rows = results.write("split", _split(rows, DEFAULT_SEED), partition_by=["split_name"]).where(_IS_TRAIN)
     return results.write_all(**_selection_tables(_select(_repaired(rows))))["rating"]
 
@@ -121,14 +117,9 @@ def fit_classifier(lines: DataFrame, results: Results, recipe: Recipe, select_on
     else:
         clean = _repaired(rows)
         split, selection = in_parallel(spark, lambda: _split(clean, recipe.seed), lambda: _select(clean))
+    model, progress = TableModel.fit(split, ["line_id"], selection.selected, credit.TARGET, credit.CLASSIFIER, recipe)
 
-    scaler = Scaler.fit(split.where(_IS_TRAIN), selection.selected)
-    network = credit.CLASSIFIER.with_inputs(len(selection.selected))
-    examples = as_examples(split, ["line_id"], scaler.scaled_inputs(), credit.TARGET, _IS_TRAIN)
-    with sharded(examples, network, recipe.shard_rows) as shards:
-        progress = train(shards, recipe.new_model(network), recipe)
-
-    scored = TableModel(progress.model, scaler).classify(split)
+    scored = model.classify(split)
     predictions = results.write(
         "predictions",
         scored.selectExpr("line_id", f"int({credit.TARGET}) AS actual", "split_name", "probability", "prediction"),
@@ -140,7 +131,6 @@ def fit_classifier(lines: DataFrame, results: Results, recipe: Recipe, select_on
         history=progress.history_table(spark),
         test_metrics=metrics.binary_metrics(test_rows),
         confusion_matrix=metrics.confusion_matrix(metrics.confusion_counts(test_rows), [0, 1]),
-        net_weights=weights_table(spark, progress.model, "credit_mlp"),
-        model_scalers=scaler.table(spark, "credit_mlp"),
+        **model.tables(spark, "credit_mlp"),
     )
     return predictions

@@ -1,13 +1,12 @@
 """From red and white wine files to a feature rating, a decision tree or a regression network."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from modelmill.datasets import wine
 from modelmill.functions.sql import literal, with_columns
-from modelmill.models.scoring import TableModel
-from modelmill.models.shards import as_examples, sharded
-from modelmill.models.storage import weights_table
-from modelmill.models.training import train
+from modelmill.models.table_model import TableModel
 from modelmill.models.tree import Tree
 from modelmill.models.tree_growth import grow_trees
 from modelmill.operators import metrics
@@ -15,7 +14,6 @@ from modelmill.operators.cleaning import drop_incomplete, drop_repeats
 from modelmill.operators.features import feature_vector
 from modelmill.operators.profiling import missing_counts
 from modelmill.operators.sampling import proportional_split, random_split
-from modelmill.operators.scaling import Scaler
 from modelmill.operators.selection import prune_features, select_features
 from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
 from modelmill.sources.results import Results
@@ -105,32 +103,28 @@ def fit_regressor(
     spark, recipe = results.spark, regressor.recipe
     merged = merge_files(lines, results, needs_quality=True)
     wines = drop_incomplete(merged, wine.COLUMNS)
-    split = random_split(wines, ["line_id"], seed=recipe.seed, rounding=regressor.rounding)
-    train_rows = split.where("split_name = 'train'")
-    selection = select_features(train_rows if select_on_train else wines, wine.REGRESSION_RULE)
-
-    scaled_target = "quality" if regressor.scales_target else None
-    scaler = Scaler.fit(train_rows, selection.selected, scaled_target)
-    network = regressor.network.with_inputs(len(selection.selected))
-    target = scaler.scaled("quality") if scaled_target else "quality"
-    examples = as_examples(split, ["line_id"], scaler.scaled_inputs(), target, "split_name = 'train'")
-    with sharded(examples, network, recipe.shard_rows) as shards:
-        progress = train(shards, recipe.new_model(network), recipe)
-
-    scored = TableModel(progress.model, scaler, scaled_target).estimate(split)
-    predictions = results.write("predictions", scored.select("line_id", "quality", "split_name", "estimate"))
+    hold_out = partial(random_split, wines, ["line_id"], seed=recipe.seed, rounding=regressor.rounding)
+    if select_on_train:
+        split = hold_out()
+        selection = select_features(split.where("split_name = 'train'"), wine.REGRESSION_RULE)
+    else:
+        split, selection = in_parallel(spark, hold_out, lambda: select_features(wines, wine.REGRESSION_RULE))
+    model, progress = TableModel.fit(
+        split, ["line_id"], selection.selected, "quality", regressor.network, recipe, regressor.scales_target
+    )
+
+    scored = model.estimate(split).select("line_id", "quality", "split_name", "estimate")
+    predictions = results.write("predictions", scored)
     test_rows = predictions.where("split_name = 'test'")
+    loss_name = "standardised_mse" if regressor.scales_target else "mse"
     results.write_all(
         missing_counts=missing_counts(merged, wine.COLUMNS),
         dropped_features=selection.pruning.verdicts().where("dropped"),
         correlations_after=selection.pruning.after.table(),
         rating=selection.rating,
-        history=progress.history_table(spark).selectExpr(
-            "epoch_no", "split_name", "row_count", f"loss AS {'standardised_mse' if scaled_target else 'mse'}"
-        ),
+        history=progress.history_table(spark).drop("accuracy").withColumnRenamed("loss", loss_name),
         test_metrics=metrics.regression_metrics(test_rows, actual="quality"),
         predicted_vs_actual=metrics.predicted_vs_actual(test_rows, actual="quality"),
-        net_weights=weights_table(spark, progress.model, "wine_mlp"),
-        model_scalers=scaler.table(spark, "wine_mlp"),
+        **model.tables(spark, "wine_mlp"),
     )
     return predictions

@@ -3,20 +3,13 @@
 The weights travel with the task function; their size is fixed by the architecture.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.matrices import map_rows
-from modelmill.functions.numeric import all_finite
-from modelmill.functions.scores import argmax, positive_class, sigmoid, softmax
-from modelmill.functions.sql import quoted, with_columns
-from modelmill.models.network import Model, Network
-from modelmill.models.shards import as_examples
-from modelmill.models.storage import load_model
-from modelmill.operators.scaling import Scaler
+from modelmill.functions.scores import argmax, softmax
+from modelmill.functions.sql import with_columns
+from modelmill.models.network import Model
 
 
 def network_outputs(model: Model, inputs: str) -> Column:
@@ -28,54 +21,3 @@ def classify_images(images: DataFrame, model: Model, pixels: str = "pixels") ->
     """Add ``logits``, their softmax ``probabilities`` and the ``prediction``."""
     scored = images.withColumn("logits", network_outputs(model, pixels))
     return with_columns(scored, probabilities=softmax("logits"), prediction=argmax("logits"))
-
-
-@dataclass(frozen=True)
-class TableModel:
-    """A dense network with the scaler that names and standardises its input columns.
-
-    ``scaled_target`` names the target column if the network predicts it in standardised units.
-    """
-
-    model: Model
-    scaler: Scaler
-    scaled_target: str | None = None
-
-    @classmethod
-    def load(
-        cls, weights: DataFrame, scalers: DataFrame, model_name: str, network: Network, scaled_target: str | None = None
-    ) -> "TableModel":
-        """Read a stored model and its scaler, failing if either is incomplete or they do not fit together."""
-        scaler = Scaler.load(scalers, model_name, scaled_target)
-        if len(scaler.inputs) != network.input_size:
-            raise ValueError(
-                f"model {model_name!r} takes {network.input_size} inputs, but its scaler gives an input_no to"
-                f" {len(scaler.inputs)} features: {scaler.inputs}"
-            )
-        return cls(load_model(weights, model_name, network), scaler, scaled_target)
-
-    def can_score(self) -> str:
-        """An expression for whether a row has all inputs."""
-        return all_finite(self.scaler.inputs)
-
-    def examples(self, frame: DataFrame, keys: Sequence[str], target: str) -> DataFrame:
-        """The rows with all inputs and a target, as examples for further training."""
-        usable = frame.where(all_finite([*self.scaler.inputs, target]))
-        wanted = self.scaler.scaled(target) if target == self.scaled_target else quoted(target)
-        return as_examples(usable, keys, self.scaler.scaled_inputs(), wanted)
-
-    def classify(self, frame: DataFrame, threshold: float = 0.5) -> DataFrame:
-        """Add the ``probability`` of class 1 and the ``prediction``; both are null if an input is missing."""
-        scored = with_columns(self._with_output(frame), probability=sigmoid("_output[0]")).drop("_output")
-        return with_columns(scored, prediction=positive_class("probability", threshold))
-
-    def estimate(self, frame: DataFrame) -> DataFrame:
-        """Add the ``estimate`` in the target's own units; it is null if an input is missing."""
-        value = self.scaler.restored("_output[0]", self.scaled_target) if self.scaled_target else "_output[0]"
-        return with_columns(self._with_output(frame), estimate=value).drop("_output")
-
-    def _with_output(self, frame: DataFrame) -> DataFrame:
-        if absent := sorted(set(self.scaler.inputs) - set(frame.columns)):
-            raise ValueError(f"the scaler names inputs that the table lacks: {absent}")
-        inputs = f"IF({self.can_score()}, {self.scaler.scaled_inputs()}, NULL)"
-        return frame.withColumn("_output", network_outputs(self.model, inputs))

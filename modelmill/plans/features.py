@@ -97,7 +97,7 @@ def credit_feature_selection(spark: SparkSession, data_dir: str, results_dir: st
 def train_only_feature_selection(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """The same choice made on the train rows alone, so that test metrics are free of selection bias."""
     results = Results.at(spark, results_dir, "train_only_feature_selection")
-    return credit_jobs.choose_features(read_table(spark, data_dir, "credit_lines"), results, on_train_only=True)
+    return credit_jobs.choose_features(read_table(spark, data_dir, "credit_lines"), results, select_on_train=True)
 
 
 def wine_model_table(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:

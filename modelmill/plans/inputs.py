@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.datasets import credit, digits, wine
 from modelmill.models.network import Model
-from modelmill.models.scoring import TableModel
 from modelmill.models.storage import load_model
+from modelmill.models.table_model import TableModel
 from modelmill.operators.cleaning import drop_incomplete
 from modelmill.sources.tables import read_table
 from modelmill.workspace import spread

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from modelmill.functions.sql import with_columns
 from modelmill.models.network import Model
 from modelmill.models.recipes import Recipe
-from modelmill.models.scoring import TableModel
 from modelmill.models.shards import sharded
 from modelmill.models.storage import WEIGHTS_SCHEMA, load_model, weights_table
+from modelmill.models.table_model import TableModel
 from modelmill.models.training import train
 from modelmill.operators.cleaning import CodeDomain, repair_codes
 from modelmill.sources.results import Results

@@ -8,6 +8,7 @@ import pytest
 
 from modelmill.datasets import digits
 from modelmill.plans import images, ingest, profiles
+from modelmill.sources import idx
 from modelmill.sources.idx import IdxFiles
 from modelmill.sources.tables import read_table
 from tests import brute_force
@@ -125,6 +126,30 @@ def test_unused_files_and_shards_get_a_reason(spark, broken_dir):
     }
 
 
+def test_files_too_large_for_a_cell_are_read_from_their_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(idx, "LARGE_FILE_BYTES", 200_000)
+    stack, labels = noise(1000, 28, 28), [number % 7 for number in range(1000)]
+    files = {
+        f"a b/train{IMAGES}": image_file(stack),
+        f"a b/train{LABELS}": label_file(labels),
+        f"a b/t10k{IMAGES}.gz": image_file(stack, packed=True),
+        f"a b/t10k{LABELS}": label_file(labels),
+        f"cut/train{IMAGES}": image_file(stack)[:-1],
+        f"cut/t10k{IMAGES}.gz": image_file(stack, packed=True)[:-1],
+    }
+    for name, data in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    table = idx.read_files(spark, str(tmp_path))
+    assert table.where("file_bytes IS NULL").count() == 4
+
+    audited = IdxFiles.scan(table)
+    assert sorted(row.reason for row in audited.rejected_files().collect()) == ["bad_gzip", "bad_length"]
+    got = in_order(digits.paired_images(audited), "shard", "ordinal")
+    expected = [[ordinal, labels[ordinal], bytes(image.ravel().tolist())] for ordinal, image in enumerate(stack)]
+    assert got[["ordinal", "digit", "pixels"]].values.tolist() == expected * 2
+
+
 def test_one_large_file_is_spread_over_tasks(spark, broken_dir):
     decoded = IdxFiles.scan(read_table(spark, broken_dir, "idx_files")).images()
     tasks = decoded.selectExpr("spark_partition_id()").distinct().count()

@@ -1,6 +1,8 @@
 """The whole workflows learn, and what they write agrees with what they return."""
 
 import math
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,8 +11,9 @@ import pytest
 from modelmill import cli
 from modelmill.datasets import credit, digits, wine
 from modelmill.jobs import digits as digit_jobs
-from modelmill.models.scoring import TableModel
-from modelmill.plans import workflows
+from modelmill.jobs.wine import fit_regressor
+from modelmill.models.table_model import TableModel
+from modelmill.plans import features, workflows
 from modelmill.plans.sql import statement
 from modelmill.sources.pixel_rows import read_pixel_rows
 from modelmill.sources.tables import read_table
@@ -87,6 +90,21 @@ def test_credit_jobs(spark, data_dir, results, job):
     assert in_order(saved.classify(clean), "line_id").probability.equals(rows.probability)
 
 
+def test_a_classifier_can_select_on_its_train_rows(spark, tiny_dir, results):
+    cli.main(["credit-default-sgd", "--tables", tiny_dir, "--results", results.folder, "--select-on-train"])
+    on_train_rows = features.train_only_feature_selection(spark, tiny_dir)
+    assert_same_rows(results.read("rating").toArrow(), on_train_rows.toArrow())
+
+
+def test_a_regressor_can_select_on_its_train_rows(spark, data_dir, results, wines):
+    brief = replace(wine.ADAM_REGRESSOR, recipe=replace(wine.ADAM_REGRESSOR.recipe, epochs=2, reset_adam=True))
+    rows = fit_regressor(read_table(spark, data_dir, "wine_lines"), results, brief, select_on_train=True)
+    trains = wines[in_order(rows, "line_id").split_name == "train"]
+    bins = brute_force.quantile_bins(trains.alcohol, list(zip(trains.color, trains.line_id)), 4)
+    expected = brute_force.gain_ratio(bins, trains.quality_class.tolist())
+    assert results.read("rating").where("feature = 'alcohol'").first().gain_ratio == pytest.approx(expected, 1e-9)
+
+
 @pytest.mark.parametrize("from_files", [True, False])
 def test_lenet5_jobs(spark, data_dir, results, from_files):
     if from_files:
@@ -141,3 +159,11 @@ def test_the_command_line_reads_binary_files(spark, tiny_dir, tmp_path, results)
 def test_pixel_rows_from_text(spark, tmp_path):
     (tmp_path / "digits.csv").write_text('"pixel1","pixel2","class"\n0,255,"5"\n\n1,x,?\n')
     assert sorted(read_pixel_rows(spark, str(tmp_path)).collect()) == [(2, [0, 255], "5"), (4, [1, None], "?")]
+
+
+def test_the_examples_in_the_readme_run(spark, tiny_dir, tmp_path):
+    readme = Path(__file__).parent.parent.joinpath("README.md").read_text(encoding="utf-8")
+    code = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    names = {"spark": spark}
+    exec(code.replace("hdfs:///data/tables", tiny_dir).replace("hdfs:///results", str(tmp_path)), names)
+    assert names["scores"].first().row_count > 0
