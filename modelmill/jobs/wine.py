@@ -80,15 +80,20 @@ def fit_quality_tree(lines: DataFrame, results: Results) -> DataFrame:
     tree = Tree.load(results.write("tree_nodes", grow_trees(train_rows, features, "quality_class", wine.CLASSES)))
 
     scored = tree.predict(split).select("line_id", "quality_class", "split_name", "leaf_id", "prediction")
-    predictions = results.write("predictions", scored)
+    predictions, rules, importances = in_parallel(
+        results.spark,
+        lambda: results.write("predictions", scored),
+        lambda: tree.rules(train_rows, "quality_class"),
+        lambda: tree.importances(train_rows, features, "quality_class"),
+    )
     test_rows = predictions.where("split_name = 'test'")
     results.write_all(
         dropped_features=pruning.verdicts().where("dropped"),
         correlations_after=pruning.after.table(),
         test_accuracy=metrics.accuracy(test_rows, actual="quality_class"),
         class_report=metrics.classification_report(metrics.confusion_counts(test_rows, actual="quality_class")),
-        rules=tree.rules(train_rows, "quality_class"),
-        importances=tree.importances(train_rows, features, "quality_class").orderBy("rating_no"),
+        rules=rules,
+        importances=importances.orderBy("rating_no"),
     )
     return predictions
 

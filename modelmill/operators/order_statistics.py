@@ -29,7 +29,7 @@ MAX_PIVOT_VALUES = 1 << 20
 class _Scale:
     """Counts the pivots that come before a row by one column, with ties settled by such a count for later columns.
 
-    Spark has no binary search, and one built from expressions takes ten times as long.
+    Spark has no binary search, and one built from expressions takes up to ten times as long.
     """
 
     def __init__(self, pivots: np.ndarray, ties: np.ndarray | int, tie_range: int) -> None:
@@ -37,11 +37,13 @@ class _Scale:
         self.marks = np.sort(self._marks(pivots, ties))
 
     def _marks(self, values: np.ndarray, ties: np.ndarray | int) -> np.ndarray:
+        """One whole number per row that compares with the pivots' numbers as the row does with the pivots."""
         smaller = self.rising.searchsorted(values)
         is_tied = self.rising.take(smaller, mode="clip") == values if len(self.rising) else False
         return smaller * self.tie_range + ties * is_tied
 
     def pivots_before(self, values: np.ndarray, ties: np.ndarray | int) -> np.ndarray:
+        """The number of pivots strictly before each row."""
         return self.marks.searchsorted(self._marks(values, ties))
 
 
@@ -96,6 +98,7 @@ class Pivots:
         )
         values = feature_values(self.rows, ArrayFeatures("vector", len(self.values)), self.keys.column_names)
         inside = f"{comes_after(order, lows)} AND NOT {comes_after(order, highs)}"
+        # The searches are a few rows per feature, and each window below holds a single block.
         members = values.join(F.broadcast(searches), "feature_no").where(inside)
         numbered = with_columns(members, row_no=f"row_number() {over(['feature_no', 'rank_no'], listed(order))}")
         hits = numbered.where("row_no = place").select("feature_no", "rank_no", *order)

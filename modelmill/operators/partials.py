@@ -35,14 +35,16 @@ def aggregate_arrays(
     With many tasks, executors merge in a tree first. Merging follows partition order, so equal partitions give
     equal bits.
     """
+    size = 8 * math.prod(shape)
 
     def as_row(part_no: int, array: np.ndarray) -> pa.RecordBatch:
-        entries = np.asarray(array, float).tobytes()
+        entries = pa.compress(np.asarray(array, float).tobytes(), "lz4", asbytes=True)
         return pa.record_batch({"part_no": pa.array([part_no], pa.int32()), "entries": [entries]})
 
     def merged(parts: pa.Table) -> np.ndarray:
         in_order = (parts["entries"][place] for place in np.argsort(parts["part_no"]).tolist())
-        return reduce(merge, (np.frombuffer(part.as_buffer()).reshape(shape) for part in in_order), np.zeros(shape))
+        arrays = (np.frombuffer(pa.decompress(part.as_buffer(), size, "lz4")).reshape(shape) for part in in_order)
+        return reduce(merge, arrays, np.zeros(shape))
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
@@ -51,7 +53,7 @@ def aggregate_arrays(
     def on_group(key: tuple, parts: pa.Table) -> pa.Table:
         return pa.Table.from_batches([as_row(key[0].as_py(), merged(parts))])
 
-    fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // (8 * math.prod(shape))))
+    fan_in = max(2, min(FAN_IN, FAN_IN_BYTES // size))
     partials = frame.mapInArrow(on_partition, _SCHEMA)
     remaining = tasks or partition_count(partials)
     while remaining > fan_in:

@@ -47,21 +47,23 @@ def _draw(
     Also returns the ``total`` of each group.
     """
     lots, groups, block = _with_lots(frame, keys, seed, purpose), [quoted(name) for name in by], [*by, "_block"]
-    sizes = aggregate(lots, block, "count(*) AS size")
-    starts = with_columns(sizes, start=f"sum(size) {over(by, '_block')} - size")
-    listing = "collect_list(struct(start, _block)) AS blocks"
-    quotas = add_quota(aggregate(starts, by, "coalesce(sum(size), 0) AS total", listing))
-    edges = with_columns(quotas, edge="array_max(filter(blocks, one -> one.start < quota))")
-    edges = Lookup.of(
-        edges.selectExpr(*groups, "total AS _total", "edge._block", "quota - edge.start AS _wanted"), likely_small=True
-    )
+    edges = Lookup.of(_edge_blocks(lots, by, add_quota), likely_small=True)
     on_edge = with_columns(edges.attach(lots, block), _place=f"row_number() {over(block, listed(_LOT))}")
-    last = on_edge.where("_place = _wanted").selectExpr(*groups, f"struct({listed(_LOT)}) AS _last")
-    marked = Lookup.of(last, likely_small=True).attach(lots, by, "left")
+    last_lots = on_edge.where("_place = _wanted").selectExpr(*groups, f"struct({listed(_LOT)}) AS _last")
+    marked = Lookup.of(last_lots, likely_small=True).attach(lots, by, "left")
     drawn = f"coalesce(NOT {comes_after(_LOT, [f'_last.{half}' for half in _LOT])}, false)"
     return with_columns(marked, _drawn=drawn).drop("_last", "_block", *_LOT), edges.table.select(*groups, "_total")
 
 
+def _edge_blocks(lots: DataFrame, by: Sequence[str], add_quota: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per group: its ``_total`` rows, the ``_block`` in which its quota runs out, and the rows ``_wanted`` from it."""
+    sizes = aggregate(lots, [*by, "_block"], "count(*) AS size")
+    starts = with_columns(sizes, start=f"sum(size) {over(by, '_block')} - size")
+    groups = aggregate(starts, by, "coalesce(sum(size), 0) AS total", "collect_list(struct(start, _block)) AS blocks")
+    edges = with_columns(add_quota(groups), edge="array_max(filter(blocks, one -> one.start < quota))")
+    return edges.selectExpr(*map(quoted, by), "total AS _total", "edge._block", "quota - edge.start AS _wanted")
+
+
 def _split(
     frame: DataFrame, keys: Sequence[str], by: Sequence[str], add_quota: Callable[[DataFrame], DataFrame], seed: int
 ) -> DataFrame:
@@ -150,9 +152,9 @@ def sample_exact_by(
     strict: bool = False,
 ) -> DataFrame:
     """Like ``sample_exact``, with a size for each listed value of a column. Other values give no rows."""
-    wanted = " ".join(f"WHEN {literal(value)} THEN {size}" for value, size in sizes.items())
-    quota = f"least(total, CASE {quoted(column)} {wanted} ELSE 0 END)"
-    marked, totals = _draw(frame, keys, [column], lambda groups: with_columns(groups, quota=quota), seed, "sample")
+    quota = f"least(total, {literal(dict(sizes))}[{quoted(column)}])"
+    wanted = frame.where(f"array_contains({literal(list(sizes))}, {quoted(column)})")
+    marked, totals = _draw(wanted, keys, [column], lambda groups: with_columns(groups, quota=quota), seed, "sample")
     present = dict(totals.collect())
     for value, size in sizes.items():
         _report_shortage(f"{column} {value!r}", size, present.get(value, 0), strict)
