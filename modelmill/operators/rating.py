@@ -21,17 +21,17 @@ BLOCKS_PER_BIN = 100
 _NO_ROWS = {"row_count": 0, "label_entropy": 0.0, "split_info": 0.0, "info_gain": 0.0, "gain_ratio": 0.0}
 
 
-def information_scores(counts: DataFrame, series: Sequence[str], label: str) -> DataFrame:
-    """Score each series of a table of ``cell_rows`` per series, ``bin`` and label.
+def information_scores(counts: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Score each series of a table of ``cell_rows`` per series, ``bin`` and ``label``.
 
     Gives ``row_count``, ``label_entropy``, ``split_info`` (the entropy of the bins), ``info_gain`` and their
     quotient ``gain_ratio``, which is 0 for a single bin. Entropies are in bits.
     """
     cells = with_columns(counts, bin_rows=f"sum(cell_rows) {over([*series, 'bin'])}")
     # Cells with equal counts contribute alike. Merging them keeps a series small even if it has countless bins.
-    alike = aggregate(cells, [*series, label, "cell_rows", "bin_rows"], "sum(cell_rows) AS weight")
+    alike = aggregate(cells, [*series, "label", "cell_rows", "bin_rows"], "sum(cell_rows) AS weight")
     margins = with_columns(
-        alike, total=f"sum(weight) {over(series)}", label_rows=f"sum(weight) {over([*series, label])}"
+        alike, total=f"sum(weight) {over(series)}", label_rows=f"sum(weight) {over([*series, 'label'])}"
     )
     label_share = f"(label_rows / total + {literal(EPSILON)})"
     bin_share = f"(bin_rows / total + {literal(EPSILON)})"
@@ -66,19 +66,23 @@ def with_rating_no(scores: DataFrame, score: str, by: Sequence[str] = ()) -> Dat
     return with_columns(scores, rating_no=f"row_number() {over(by, f'{quoted(score)} DESC, feature_no')}")
 
 
+def _labelled(frame: DataFrame, label: str) -> DataFrame:
+    """The rows that have a label, with a copy of it whose name cannot clash with those of the long form."""
+    return with_columns(frame, _label=quoted(label)).where("_label IS NOT NULL")
+
+
 def _labelled_values(frame: DataFrame, features: Features, label: str, keep: Sequence[str] = ()) -> DataFrame:
-    labelled = frame.where(f"{quoted(label)} IS NOT NULL")
-    return feature_values(labelled, features, [label, *keep]).where("value IS NOT NULL")
+    return feature_values(_labelled(frame, label), features, ["_label", *keep]).where("value IS NOT NULL")
 
 
-def _cell_counts(binned: DataFrame, series: Sequence[str], label: str) -> DataFrame:
-    return aggregate(binned, [*series, "bin", label], "count(*) AS cell_rows")
+def _cell_counts(binned: DataFrame, series: Sequence[str]) -> DataFrame:
+    return aggregate(binned, [*series, "bin", "_label"], "count(*) AS cell_rows").withColumnRenamed("_label", "label")
 
 
 def rate_categories(frame: DataFrame, features: Features, label: str) -> DataFrame:
     """Score numeric category columns as they are, each value being a bin."""
     categories = _labelled_values(frame, features, label).withColumnRenamed("value", "bin")
-    scores = information_scores(_cell_counts(categories, ["feature_no"], label), ["feature_no"], label)
+    scores = information_scores(_cell_counts(categories, ["feature_no"]), ["feature_no"])
     return with_rating_no(for_every_feature(scores, features, **_NO_ROWS), "gain_ratio")
 
 
@@ -89,11 +93,11 @@ def rate_features(
 
     The table is scanned a few times and never shuffled, so cache or store it if it is costly to compute.
     """
-    labelled = frame.where(f"{quoted(label)} IS NOT NULL")
-    binned = QuantileBins.fit(labelled, features, keys, bins, keep_codes).binned_values(labelled, [label])
+    labelled = _labelled(frame, label)
+    binned = QuantileBins.fit(labelled, features, keys, bins, keep_codes).binned_values(labelled, ["_label"])
     # With a handful of cells per feature, one shuffle by feature serves every step of the scoring.
-    counts = _cell_counts(binned, ["feature_no"], label).repartition("feature_no")
-    scores = information_scores(counts, ["feature_no"], label)
+    counts = _cell_counts(binned, ["feature_no"]).repartition("feature_no")
+    scores = information_scores(counts, ["feature_no"])
     return with_rating_no(for_every_feature(scores, features, **_NO_ROWS), "gain_ratio")
 
 
@@ -104,11 +108,11 @@ def rate_features_by_group(
     series, keep = [*by, "feature_no"], [*by, *keys]
     small, large = split_by_group_size(frame, by, TASK_ROWS)
     values = _labelled_values(small.repartition(*map(quoted, by)), features, label, keep)
-    counts = _cell_counts(bin_series(values, series, keys, bins, fit_a_task=True), series, label)
+    counts = _cell_counts(bin_series(values, series, keys, bins, fit_a_task=True), series)
     if large is not None:
         binned = bin_series(_labelled_values(large, features, label, keep), series, keys, bins, fit_a_task=False)
-        counts = counts.unionByName(_cell_counts(binned, series, label)).repartition(*map(quoted, by))
-    scores = with_columns(information_scores(counts, series, label), feature=feature_name(features))
+        counts = counts.unionByName(_cell_counts(binned, series)).repartition(*map(quoted, by))
+    scores = with_columns(information_scores(counts, series), feature=feature_name(features))
     return with_rating_no(scores, "gain_ratio", by)
 
 
@@ -120,7 +124,7 @@ def rate_features_approximately(
     Labels are counted in fine blocks of each feature's order. Only the blocks that a bin boundary runs through are
     uncertain; they are shared out in proportion.
     """
-    pivots = Pivots.draw(frame.where(f"{quoted(label)} IS NOT NULL"), features, keys, label, bins * BLOCKS_PER_BIN)
+    pivots = Pivots.draw(_labelled(frame, label), features, keys, label, bins * BLOCKS_PER_BIN)
     blocks = with_columns(
         pivots.label_counts().repartition("feature_no"),
         block_rows=f"sum(label_rows) {over(['feature_no', 'block'])}",
@@ -133,5 +137,5 @@ def rate_features_approximately(
     shared = with_columns(with_columns(blocks, bin=f"explode(sequence(0, {bins - 1}))"), overlap=overlap)
     in_proportion = "sum(overlap / block_rows * label_rows) AS cell_rows"
     counts = aggregate(shared.where("overlap > 0"), ["feature_no", "bin", "label"], in_proportion)
-    scores = with_columns(information_scores(counts, ["feature_no"], "label"), row_count="bigint(rint(row_count))")
+    scores = with_columns(information_scores(counts, ["feature_no"]), row_count="bigint(rint(row_count))")
     return with_rating_no(for_every_feature(scores, features, **_NO_ROWS), "gain_ratio")

@@ -42,9 +42,9 @@ def _draw(
     seed: int,
     purpose: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Mark as ``_drawn`` each group's ``quota`` of rows, which ``add_quota`` derives from the group's ``total``.
+    """Mark as ``_drawn`` each group's ``_quota`` of rows, which ``add_quota`` derives from the group's ``_total``.
 
-    Also returns the ``total`` of each group.
+    Also returns the ``_total`` of each group.
     """
     lots, groups, block = _with_lots(frame, keys, seed, purpose), [quoted(name) for name in by], [*by, "_block"]
     edges = Lookup.of(_edge_blocks(lots, by, add_quota), likely_small=True)
@@ -57,11 +57,12 @@ def _draw(
 
 def _edge_blocks(lots: DataFrame, by: Sequence[str], add_quota: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Per group: its ``_total`` rows, the ``_block`` in which its quota runs out, and the rows ``_wanted`` from it."""
-    sizes = aggregate(lots, [*by, "_block"], "count(*) AS size")
-    starts = with_columns(sizes, start=f"sum(size) {over(by, '_block')} - size")
-    groups = aggregate(starts, by, "coalesce(sum(size), 0) AS total", "collect_list(struct(start, _block)) AS blocks")
-    edges = with_columns(add_quota(groups), edge="array_max(filter(blocks, one -> one.start < quota))")
-    return edges.selectExpr(*map(quoted, by), "total AS _total", "edge._block", "quota - edge.start AS _wanted")
+    sizes = aggregate(lots, [*by, "_block"], "count(*) AS _size")
+    starts = with_columns(sizes, _start=f"sum(_size) {over(by, '_block')} - _size")
+    listing = "collect_list(struct(_start, _block)) AS _blocks"
+    groups = add_quota(aggregate(starts, by, "coalesce(sum(_size), 0) AS _total", listing))
+    edges = with_columns(groups, _edge="array_max(filter(_blocks, one -> one._start < _quota))")
+    return edges.selectExpr(*map(quoted, by), "_total", "_edge._block", "_quota - _edge._start AS _wanted")
 
 
 def _split(
@@ -89,8 +90,8 @@ def random_split(
     rounding: Rounding = "down",
 ) -> DataFrame:
     """Add ``split_name``: 'test' for exactly a fraction of the rows, rounded as asked, and 'train' for the rest."""
-    quota = _share_of("total", fraction, rounding)
-    return _split(frame, keys, [], lambda sizes: with_columns(sizes, quota=quota), seed)
+    quota = _share_of("_total", fraction, rounding)
+    return _split(frame, keys, [], lambda sizes: with_columns(sizes, _quota=quota), seed)
 
 
 def stratified_split(
@@ -102,8 +103,8 @@ def stratified_split(
     rounding: Rounding = "down",
 ) -> DataFrame:
     """Add ``split_name``, holding out exactly a fraction of every class."""
-    quota = _share_of("total", fraction, rounding)
-    return _split(frame, keys, [label], lambda sizes: with_columns(sizes, quota=quota), seed)
+    quota = _share_of("_total", fraction, rounding)
+    return _split(frame, keys, [label], lambda sizes: with_columns(sizes, _quota=quota), seed)
 
 
 def proportional_split(
@@ -115,12 +116,12 @@ def proportional_split(
     """
 
     def add_quota(classes: DataFrame) -> DataFrame:
-        classes = with_columns(classes, everyone="sum(total) OVER ()")
-        classes = with_columns(classes, places=_share_of("everyone", fraction, "up"))
-        claim = "CAST(places AS DECIMAL(19)) * total"
-        classes = with_columns(classes, sure=f"{claim} DIV everyone", remainder=f"{claim} % everyone")
-        turn = f"row_number() {over(order=f'remainder DESC, {quoted(label)}')}"
-        return with_columns(classes, quota=f"sure + int({turn} <= places - sum(sure) OVER ())")
+        classes = with_columns(classes, _all="sum(_total) OVER ()")
+        classes = with_columns(classes, _places=_share_of("_all", fraction, "up"))
+        claim = "CAST(_places AS DECIMAL(19)) * _total"
+        classes = with_columns(classes, _sure=f"{claim} DIV _all", _remainder=f"{claim} % _all")
+        turn = f"row_number() {over(order=f'_remainder DESC, {quoted(label)}')}"
+        return with_columns(classes, _quota=f"_sure + int({turn} <= _places - sum(_sure) OVER ())")
 
     return _split(frame, keys, [label], add_quota, seed)
 
@@ -137,8 +138,8 @@ def sample_exact(
     frame: DataFrame, keys: Sequence[str], size: int, seed: int = DEFAULT_SEED, strict: bool = False
 ) -> DataFrame:
     """Exactly ``size`` rows. A smaller table is returned whole with a warning, or refused if ``strict``."""
-    quota = f"least(total, {size})"
-    marked, totals = _draw(frame, keys, [], lambda sizes: with_columns(sizes, quota=quota), seed, "sample")
+    quota = f"least(_total, {size})"
+    marked, totals = _draw(frame, keys, [], lambda sizes: with_columns(sizes, _quota=quota), seed, "sample")
     _report_shortage("the table", size, totals.first()[0], strict)
     return marked.where("_drawn").drop("_drawn")
 
@@ -152,9 +153,9 @@ def sample_exact_by(
     strict: bool = False,
 ) -> DataFrame:
     """Like ``sample_exact``, with a size for each listed value of a column. Other values give no rows."""
-    quota = f"least(total, {literal(dict(sizes))}[{quoted(column)}])"
+    quota = f"least(_total, {literal(dict(sizes))}[{quoted(column)}])"
     wanted = frame.where(f"array_contains({literal(list(sizes))}, {quoted(column)})")
-    marked, totals = _draw(wanted, keys, [column], lambda groups: with_columns(groups, quota=quota), seed, "sample")
+    marked, totals = _draw(wanted, keys, [column], lambda groups: with_columns(groups, _quota=quota), seed, "sample")
     present = dict(totals.collect())
     for value, size in sizes.items():
         _report_shortage(f"{column} {value!r}", size, present.get(value, 0), strict)
