@@ -1,14 +1,27 @@
 """Expressions that take delimited text apart."""
 
+from modelmill.functions.numeric import finite
 from modelmill.functions.sql import literal
 
 # An ASCII decimal number between optional spaces. A bare cast would also accept 'NaN', '1d' and '0x1p3'.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
 
-def parse_number(cell: str) -> str:
-    """The number that a cell spells, or null for any other text."""
-    return f"IF({cell} RLIKE {literal(_NUMBER)}, try_cast({cell} AS DOUBLE), NULL)"
+def _escaped(separator: str) -> str:
+    if len(separator) != 1 or separator.isalnum() or separator == '"':
+        raise ValueError(f"a separator is one character other than a letter, digit or quote, not {separator!r}")
+    return "\\" + separator
+
+
+def parse_numbers(cells: str, line: str, separator: str) -> str:
+    """The finite numbers that some cells of a line spell, with null for any other text.
+
+    Most lines are short and hold only digits, points and minus signs. A bare cast is exact for all their cells.
+    """
+    plain = literal(r"\A[-0-9." + _escaped(separator) + r"]{0,300}+\z")
+    checked = f"transform({cells}, cell -> IF(cell RLIKE {literal(_NUMBER)}, try_cast(cell AS DOUBLE), NULL))"
+    quickly = f"transform({cells}, cell -> try_cast(cell AS DOUBLE))"
+    return f"IF({line} RLIKE {plain}, {quickly}, transform({checked}, number -> {finite('number')}))"
 
 
 def has_open_quote(line: str) -> str:
@@ -18,9 +31,7 @@ def has_open_quote(line: str) -> str:
 
 def split_cells(line: str, separator: str) -> str:
     """The cells of a line. A double-quoted cell may hold the separator, and doubled quotes stand for one."""
-    if len(separator) != 1 or separator.isalnum() or separator == '"':
-        raise ValueError(f"a separator is one character other than a letter, digit or quote, not {separator!r}")
-    mark = "\\" + separator
+    mark = _escaped(separator)
     # Possessive quantifiers keep the match iterative, so very long cells cannot overflow the stack.
     cell = f'((?:"[^"]*+"|[^"{mark}]++)*+){mark}'
     raw_cells = f"regexp_extract_all({line} || {literal(separator)}, {literal(cell)}, 1)"

@@ -11,9 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from modelmill.functions.numeric import finite
 from modelmill.functions.sql import aggregate, literal, quoted, with_columns
-from modelmill.functions.text import has_open_quote, parse_number, split_cells
+from modelmill.functions.text import has_open_quote, parse_numbers, split_cells
 from modelmill.operators.joins import Lookup
 from modelmill.operators.ranking import rank_rows
 from modelmill.workspace import spread
@@ -131,7 +130,7 @@ class DelimitedFiles:
                           WHEN {has_open_quote("line_text")} THEN 'open_quote'
                           WHEN size(cells) > header_width THEN 'too_many_cells' END"""
         picked = "transform(positions, position -> get(cells, position - 1))"
-        numbers = f"transform(transform({picked}, cell -> {parse_number('cell')}), number -> {finite('number')})"
+        numbers = parse_numbers(picked, "line_text", layout.separator)
         return with_columns(with_columns(lines, cells=cells), reason=reason, numbers=numbers).selectExpr(
             "line_id",
             "file_name",

@@ -35,10 +35,18 @@ def account(number, limit=1000, sex=1, education=1, marriage=1, target=0):
 def test_only_finite_ascii_decimals_are_numbers(scan):
     numbers = {" 1 ": 1.0, "1e3": 1000.0, '" 7.5 "': 7.5, "+.5": 0.5, "-7.": -7.0, "1E+2": 100.0, "007": 7.0}
     refused = ["", "x", "NaN", "inf", "Infinity", "1d", "2f", "0x1A", "7,4", "<0.01", "７", "1e999", "1 2", "\t1", "."]
+    refused += ["-", "1.2.3", "1-2", "9" * 400]
     files = scan({"f": ["a;b", *(f"{cell};0" for cell in [*numbers, *refused])]}, FileLayout(";", {"a": ["a"]}))
     assert values(accepted(files.parse()), "a") == [(value,) for value in [*numbers.values(), *[None] * len(refused)]]
 
 
+@pytest.mark.parametrize("separator", ["\t", "|", "^"])
+def test_other_separators(scan, separator):
+    lines = [line.replace(";", separator) for line in ["a;b", "1;2", '"x;y";3']]
+    files = scan({"f": lines}, FileLayout(separator, {"b": ["b"]}))
+    assert values(accepted(files.parse()), "b") == [(2,), (3,)]
+
+
 def test_each_file_is_read_by_its_own_header(scan):
     files = scan(
         {
