@@ -1,5 +1,6 @@
 """From digit images, in binary files or flat rows, to trained, evaluated and saved convolutional networks."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -9,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from modelmill.datasets import digits
 from modelmill.functions.sql import with_columns
 from modelmill.models.network import Model
-from modelmill.models.recipes import Recipe
+from modelmill.models.recipes import Progress, Recipe
 from modelmill.models.scoring import classify_images
-from modelmill.models.shards import as_examples, sharded
+from modelmill.models.shards import Shards, as_examples, sharded
 from modelmill.models.storage import load_model, weights_table
 from modelmill.models.training import train
 from modelmill.operators.images import normalise_images, restore_images
+from modelmill.operators.joins import Lookup
 from modelmill.operators.metrics import class_metrics, confusion_counts
 from modelmill.operators.reports import run_report
 from modelmill.operators.sampling import proportional_split, sample_exact_by
@@ -29,14 +31,28 @@ _SETTINGS_SCHEMA = "optimizer string, learning_rate double, batch_size int, epoc
 _SWEEP_SCHEMA = """learning_rate double, train_count bigint, test_count bigint, train_loss double, test_loss double,
     test_accuracy double, best boolean"""
 
+_logger = logging.getLogger(__name__)
 
-def read_paired_images(files: DataFrame, results: Results) -> DataFrame:
-    """The labelled raw images of a table of binary files. Writes ``rejected_files`` and ``rejected_shards``."""
+
+def _audit(files: DataFrame, results: Results) -> IdxFiles:
     audited = IdxFiles.scan(files)
     results.write_all(
         rejected_files=audited.rejected_files(), rejected_shards=audited.rejected_shards(digits.SIZE, digits.CLASSES)
     )
-    return digits.paired_images(audited)
+    return audited
+
+
+def read_paired_images(files: DataFrame, results: Results) -> DataFrame:
+    """The labelled raw images of a table of binary files. Writes ``rejected_files`` and ``rejected_shards``."""
+    return digits.paired_images(_audit(files, results))
+
+
+def sample_paired_images(files: DataFrame, results: Results, sizes: Mapping[str, int], seed: int) -> DataFrame:
+    """An exact sample of each split of ``read_paired_images``. Only files with a drawn image are decoded."""
+    audited = _audit(files, results)
+    keys = audited.image_keys(digits.SIZE, digits.CLASSES)
+    drawn = Lookup.of(sample_exact_by(keys, IDX_KEYS, "split_name", sizes, seed).select(*IDX_KEYS))
+    return drawn.attach(digits.paired_images(audited.only_shards(drawn.table)), IDX_KEYS)
 
 
 def read_flat_images(rows: DataFrame, results: Results) -> DataFrame:
@@ -56,7 +72,7 @@ def show_file_predictions(files: DataFrame, model: Model, count: int = SHOWN_IMA
     """``show_predictions`` straight from binary files, decoding only the shards that can hold the first images."""
     audited = IdxFiles.scan(files, split="test")
     usable = audited.shards(digits.SIZE, digits.CLASSES).where("reason IS NULL AND item_count > 0")
-    first = [row.shard for row in usable.select("shard").orderBy("shard").take(count)]
+    first = usable.select("shard").orderBy("shard").limit(count)
     return show_predictions(digits.paired_images(audited.only_shards(first)), IDX_KEYS, model, count)
 
 
@@ -104,9 +120,11 @@ def fit_from_files(
     files: DataFrame, results: Results, classifier: digits.Classifier, sample: Mapping[str, int] | None = None
 ) -> DataFrame:
     """``fit_classifier`` on binary files with the split that their names give, or on a sample of each split."""
-    with cached(read_paired_images(files, results)) as images:
-        if sample:
-            images = sample_exact_by(images, IDX_KEYS, "split_name", sample, classifier.recipe.seed)
+    if sample:
+        images = sample_paired_images(files, results, sample, classifier.recipe.seed)
+    else:
+        images = read_paired_images(files, results)
+    with cached(images):
         return fit_classifier(images, IDX_KEYS, classifier, results)
 
 
@@ -121,10 +139,8 @@ def fit_from_rows(rows: DataFrame, results: Results, classifier: digits.Classifi
 def fine_tune(files: DataFrame, results: Results, classifier: digits.Classifier, model: Model) -> DataFrame:
     """Go on training a model on binary files. Returns its learning curves from epoch 0 and saves its weights."""
     recipe = classifier.recipe
-    with (
-        cached(read_paired_images(files, results)) as images,
-        sharded(_examples(images, IDX_KEYS), model.network, recipe.shard_rows) as shards,
-    ):
+    examples = _examples(read_paired_images(files, results), IDX_KEYS)
+    with sharded(examples, model.network, recipe.shard_rows) as shards:
         progress = train(shards, model, recipe, measure_start=True)
     return results.write_all(
         history=progress.history_table(results.spark),
@@ -132,19 +148,25 @@ def fine_tune(files: DataFrame, results: Results, classifier: digits.Classifier,
     )["history"]
 
 
+def _try_training(shards: Shards, start: Model, recipe: Recipe) -> Progress:
+    try:
+        return train(shards, start, recipe)
+    except FloatingPointError as error:
+        _logger.warning("rate %s: %s", recipe.learning_rate, error)
+        return Progress(start)
+
+
 def sweep_rates(files: DataFrame, results: Results, classifier: digits.Classifier, rates: Sequence[float]) -> DataFrame:
     """Train from the same weights at several rates, side by side on shared shards, and save the best model.
 
-    The best has the highest test accuracy, the smaller rate winning a tie.
+    The best has the highest test accuracy, the smaller rate winning a tie. A rate that diverges gets no figures.
     """
     spark, recipe = results.spark, classifier.recipe
     start = recipe.new_model(classifier.network)
     recipes = [replace(recipe, learning_rate=rate) for rate in sorted(rates)]
-    with (
-        cached(read_paired_images(files, results)) as images,
-        sharded(_examples(images, IDX_KEYS), classifier.network, recipe.shard_rows) as shards,
-    ):
-        runs = in_parallel(spark, *(partial(train, shards, start, candidate) for candidate in recipes))
+    examples = _examples(read_paired_images(files, results), IDX_KEYS)
+    with sharded(examples, classifier.network, recipe.shard_rows) as shards:
+        runs = in_parallel(spark, *(partial(_try_training, shards, start, candidate) for candidate in recipes))
     best = max(range(len(runs)), key=lambda place: runs[place].final("test").accuracy or 0.0)
     figures = []
     for place, (candidate, run) in enumerate(zip(recipes, runs)):

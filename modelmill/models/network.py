@@ -62,13 +62,15 @@ class Convolution:
         sides = [side + 2 * self.padding - self.size + 1 for side in inputs[1:]]
         if min(sides) < 1 or self.pool and any(side % 2 for side in sides):
             raise ValueError(f"{self} does not fit inputs of shape {inputs}")
-        return (self.filters, inputs[0], self.size, self.size), (self.filters, *(s >> self.pool for s in sides))
+        pooled = [side // 2 if self.pool else side for side in sides]
+        return (self.filters, inputs[0], self.size, self.size), (self.filters, *pooled)
 
     def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The output, and what ``backward`` needs to know."""
         margin = self.padding
         padded = np.zeros(np.add(x.shape, (0, 2 * margin, 2 * margin, 0)), x.dtype)
         padded[:, margin : -margin or None, margin : -margin or None] = x
+        # A view of every filter window: [output row, channel, window row, window column, output column and example].
         channel, down, right, example = padded.strides
         rows, columns = (side - self.size + 1 for side in padded.shape[1:3])
         window_strides = (down, channel, down, right, example)

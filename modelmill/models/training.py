@@ -33,7 +33,8 @@ def train(shards: Shards, model: Model, recipe: Recipe, measure_start: bool = Fa
     """Train a model on the train rows and measure it on both splits after every epoch, and before if asked."""
     progress = Progress(model)
     for progress in epochs_of(shards, progress, recipe, measure_start):
-        _logger.info("%s", progress.final("train"))
+        losses = progress.final("train").loss, progress.final("test").loss
+        _logger.info("epoch %d of %d: train loss %s, test loss %s", progress.epoch_no, recipe.epochs, *losses)
     return progress
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from modelmill.functions.sql import aggregate, listed, literal, quoted, with_columns
+from modelmill.functions.sql import aggregate, listed, literal, over, quoted, with_columns
 from modelmill.workspace import checkpoint
 
 # The largest table that is sent to every executor.
@@ -92,6 +92,15 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def with_totals(summary: DataFrame, by: Sequence[str], **totals: str) -> DataFrame:
+    """Give each row of an aggregated table some aggregates over its group, or over the whole table."""
+    if by:
+        return with_columns(summary, **{name: f"{total} {over(by)}" for name, total in totals.items()})
+    computed = Lookup.of(summary, likely_small=True).table
+    overall = computed.selectExpr(*(f"{total} AS {quoted(name)}" for name, total in totals.items()))
+    return Lookup(overall, row_count=1, fits_broadcast=True).attach(computed, [])
+
+
 def split_by_group_size(frame: DataFrame, by: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that one task can hold from those that need the whole cluster.
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from modelmill.functions.numeric import ratio_or_zero
 from modelmill.functions.scores import argmax, binary_loss, class_loss, positive_class, softmax_loss
-from modelmill.functions.sql import aggregate, literal, over, quoted, with_columns
+from modelmill.functions.sql import aggregate, literal, quoted, with_columns
+from modelmill.operators.joins import with_totals
 
 _SCORES = ["precision_score", "recall_score", "f1_score"]
 
@@ -196,4 +197,4 @@ def predicted_vs_actual(
         "least(min(estimate), actual) AS low",
         "greatest(max(estimate), actual) AS high",
     )
-    return with_columns(cells, axis_min=f"min(low) {over(by)}", axis_max=f"max(high) {over(by)}").drop("low", "high")
+    return with_totals(cells, by, axis_min="min(low)", axis_max="max(high)").drop("low", "high")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from modelmill.functions.numeric import EPSILON
-from modelmill.functions.sql import aggregate, literal, over, quoted, with_columns
+from modelmill.functions.sql import aggregate, listed, literal, over, quoted, with_columns
 from modelmill.operators.binning import QuantileBins, bin_series
 from modelmill.operators.features import Features, feature_name, feature_values, for_every_feature
 from modelmill.operators.joins import split_by_group_size
@@ -62,8 +62,11 @@ def _mean_log(share: str) -> str:
 
 
 def with_rating_no(scores: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the features of each group from 1 by falling score, ties by feature order."""
-    return with_columns(scores, rating_no=f"row_number() {over(by, f'{quoted(score)} DESC, feature_no')}")
+    """Number a group's rows, one per feature, from 1 by falling score, ties by feature order."""
+    entry = f"struct(-{quoted(score)}, feature_no, struct({listed(scores.columns)}) AS scored)"
+    ratings = aggregate(scores, by, f"sort_array(collect_list({entry})) AS rating")
+    places = ratings.selectExpr("posexplode(rating.scored) AS (place, scored)")
+    return places.selectExpr("scored.*", "place + 1 AS rating_no")
 
 
 def _labelled(frame: DataFrame, label: str) -> DataFrame:

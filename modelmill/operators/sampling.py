@@ -7,7 +7,8 @@ sampling therefore scan the key columns twice and leave the rows where they are.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import Literal
 
@@ -19,6 +20,8 @@ from modelmill.operators.joins import Lookup
 DEFAULT_SEED = 42
 # With more blocks than this, counting them would no longer shrink what a task has read.
 MAX_BLOCK_BITS = 16
+# The most classes among which test rows are shared out.
+MAX_CLASSES = 100_000
 
 Rounding = Literal["down", "up"]
 
@@ -35,19 +38,14 @@ def _with_lots(frame: DataFrame, keys: Sequence[str], seed: int, purpose: str) -
 
 
 def _draw(
-    frame: DataFrame,
-    keys: Sequence[str],
-    by: Sequence[str],
-    add_quota: Callable[[DataFrame], DataFrame],
-    seed: int,
-    purpose: str,
+    frame: DataFrame, keys: Sequence[str], by: Sequence[str], quota: str, seed: int, purpose: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Mark as ``_drawn`` each group's ``_quota`` of rows, which ``add_quota`` derives from the group's ``_total``.
+    """Mark as ``_drawn`` each group's ``quota`` of rows, an expression of its ``by`` columns and its ``_total`` rows.
 
     Also returns the ``_total`` of each group.
     """
     lots, groups, block = _with_lots(frame, keys, seed, purpose), [quoted(name) for name in by], [*by, "_block"]
-    edges = Lookup.of(_edge_blocks(lots, by, add_quota), likely_small=True)
+    edges = Lookup.of(_edge_blocks(lots, by, quota), likely_small=True)
     on_edge = with_columns(edges.attach(lots, block), _place=f"row_number() {over(block, listed(_LOT))}")
     last_lots = on_edge.where("_place = _wanted").selectExpr(*groups, f"struct({listed(_LOT)}) AS _last")
     marked = Lookup.of(last_lots, likely_small=True).attach(lots, by, "left")
@@ -55,30 +53,35 @@ def _draw(
     return with_columns(marked, _drawn=drawn).drop("_last", "_block", *_LOT), edges.table.select(*groups, "_total")
 
 
-def _edge_blocks(lots: DataFrame, by: Sequence[str], add_quota: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _edge_blocks(lots: DataFrame, by: Sequence[str], quota: str) -> DataFrame:
     """Per group: its ``_total`` rows, the ``_block`` in which its quota runs out, and the rows ``_wanted`` from it."""
     sizes = aggregate(lots, [*by, "_block"], "count(*) AS _size")
-    starts = with_columns(sizes, _start=f"sum(_size) {over(by, '_block')} - _size")
-    listing = "collect_list(struct(_start, _block)) AS _blocks"
-    groups = add_quota(aggregate(starts, by, "coalesce(sum(_size), 0) AS _total", listing))
-    edges = with_columns(groups, _edge="array_max(filter(_blocks, one -> one._start < _quota))")
-    return edges.selectExpr(*map(quoted, by), "_total", "_edge._block", "_quota - _edge._start AS _wanted")
+    in_order = "sort_array(collect_list(struct(_block, _size))) AS _blocks"
+    groups = aggregate(sizes, by, "coalesce(sum(_size), 0) AS _total", in_order)
+    start = f"named_struct('block', int(NULL), 'wanted', 0L, 'unmet', bigint({quota}))"
+    advance = "named_struct('block', one._block, 'wanted', edge.unmet, 'unmet', edge.unmet - one._size)"
+    walk = f"aggregate(_blocks, {start}, (edge, one) -> IF(edge.unmet > 0, {advance}, edge))"
+    edges = with_columns(groups, _edge=walk)
+    return edges.selectExpr(*map(quoted, by), "_total", "_edge.block AS _block", "_edge.wanted AS _wanted")
 
 
-def _split(
-    frame: DataFrame, keys: Sequence[str], by: Sequence[str], add_quota: Callable[[DataFrame], DataFrame], seed: int
-) -> DataFrame:
-    marked, _ = _draw(frame, keys, by, add_quota, seed, "split")
+def _split(frame: DataFrame, keys: Sequence[str], by: Sequence[str], quota: str, seed: int) -> DataFrame:
+    marked, _ = _draw(frame, keys, by, quota, seed, "split")
     return with_columns(marked, split_name="IF(_drawn, 'test', 'train')").drop("_drawn")
 
 
-def _share_of(rows: str, fraction: float | Fraction, rounding: Rounding) -> str:
-    """A fraction of a count in whole-number arithmetic, reading 0.2 as exactly 1/5."""
+def _exact(fraction: float | Fraction) -> Fraction:
+    """Read 0.2 as exactly 1/5."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"the test fraction must lie between 0 and 1, not {fraction}")
+    return Fraction(fraction).limit_denominator(10**12)
+
+
+def _share_of(rows: str, fraction: float | Fraction, rounding: Rounding) -> str:
+    """A fraction of a count in whole-number arithmetic."""
     if rounding not in ("down", "up"):
         raise ValueError(f"rounding is 'down' or 'up', not {rounding!r}")
-    part, whole = Fraction(fraction).limit_denominator(10**12).as_integer_ratio()
+    part, whole = _exact(fraction).as_integer_ratio()
     return f"(CAST({rows} AS DECIMAL(19)) * {part} + {whole - 1 if rounding == 'up' else 0}) DIV {whole}"
 
 
@@ -91,7 +94,7 @@ def random_split(
 ) -> DataFrame:
     """Add ``split_name``: 'test' for exactly a fraction of the rows, rounded as asked, and 'train' for the rest."""
     quota = _share_of("_total", fraction, rounding)
-    return _split(frame, keys, [], lambda sizes: with_columns(sizes, _quota=quota), seed)
+    return _split(frame, keys, [], quota, seed)
 
 
 def stratified_split(
@@ -104,7 +107,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split_name``, holding out exactly a fraction of every class."""
     quota = _share_of("_total", fraction, rounding)
-    return _split(frame, keys, [label], lambda sizes: with_columns(sizes, _quota=quota), seed)
+    return _split(frame, keys, [label], quota, seed)
 
 
 def proportional_split(
@@ -114,16 +117,16 @@ def proportional_split(
 
     Places left after rounding the shares down go to the largest remainders, the smaller label first on a tie.
     """
-
-    def add_quota(classes: DataFrame) -> DataFrame:
-        classes = with_columns(classes, _all="sum(_total) OVER ()")
-        classes = with_columns(classes, _places=_share_of("_all", fraction, "up"))
-        claim = "CAST(_places AS DECIMAL(19)) * _total"
-        classes = with_columns(classes, _sure=f"{claim} DIV _all", _remainder=f"{claim} % _all")
-        turn = f"row_number() {over(order=f'_remainder DESC, {quoted(label)}')}"
-        return with_columns(classes, _quota=f"_sure + int({turn} <= _places - sum(_sure) OVER ())")
-
-    return _split(frame, keys, [label], add_quota, seed)
+    sizes = dict(aggregate(frame, [label], "count(*)").take(MAX_CLASSES + 1))
+    if len(sizes) > MAX_CLASSES or None in sizes:
+        raise ValueError(f"{label!r} is no class label: it has nulls or more than {MAX_CLASSES} different values")
+    rows = sum(sizes.values())
+    places = math.ceil(rows * _exact(fraction))
+    quotas = {name: places * size // rows for name, size in sizes.items()}
+    by_remainder = sorted(sizes, key=lambda name: (-(places * sizes[name] % rows), name))
+    for name in by_remainder[: places - sum(quotas.values())]:
+        quotas[name] += 1
+    return _split(frame, keys, [label], f"{literal(quotas)}[{quoted(label)}]" if quotas else "0", seed)
 
 
 def _report_shortage(source: str, asked: int, present: int, strict: bool) -> None:
@@ -139,7 +142,7 @@ def sample_exact(
 ) -> DataFrame:
     """Exactly ``size`` rows. A smaller table is returned whole with a warning, or refused if ``strict``."""
     quota = f"least(_total, {size})"
-    marked, totals = _draw(frame, keys, [], lambda sizes: with_columns(sizes, _quota=quota), seed, "sample")
+    marked, totals = _draw(frame, keys, [], quota, seed, "sample")
     _report_shortage("the table", size, totals.first()[0], strict)
     return marked.where("_drawn").drop("_drawn")
 
@@ -155,7 +158,7 @@ def sample_exact_by(
     """Like ``sample_exact``, with a size for each listed value of a column. Other values give no rows."""
     quota = f"least(_total, {literal(dict(sizes))}[{quoted(column)}])"
     wanted = frame.where(f"array_contains({literal(list(sizes))}, {quoted(column)})")
-    marked, totals = _draw(wanted, keys, [column], lambda groups: with_columns(groups, _quota=quota), seed, "sample")
+    marked, totals = _draw(wanted, keys, [column], quota, seed, "sample")
     present = dict(totals.collect())
     for value, size in sizes.items():
         _report_shortage(f"{column} {value!r}", size, present.get(value, 0), strict)

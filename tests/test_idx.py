@@ -105,6 +105,8 @@ def test_paired_images(spark, folder):
     got = in_order(ingest.idx_dataset_load(spark, folder), "shard", "ordinal")
     expected = brute_force.paired_images(folder)
     assert got.drop(columns="pixels").values.tolist() == expected.drop(columns="pixels").values.tolist()
+    keys = IdxFiles.scan(read_table(spark, folder, "idx_files")).image_keys(digits.SIZE, digits.CLASSES)
+    assert in_order(keys, "shard", "ordinal").equals(got[keys.columns])
     assert (np.stack(got.pixels) == brute_force.normalised(expected.pixels).reshape(-1, 784).astype(np.float32)).all()
 
 

@@ -133,6 +133,10 @@ def test_the_small_network_trains_on_its_sample(spark, data_dir, results):
     files, sizes = read_table(spark, data_dir, "idx_files"), {"train": 1000, "test": 100}
     rows = digit_jobs.fit_from_files(files, results, digits.SMALL_CNN, sizes).toPandas()
     assert rows.drop_duplicates(["shard", "ordinal"]).split_name.value_counts().to_dict() == sizes
+    drawn = rows.merge(brute_force.paired_images(data_dir), on=["shard", "ordinal", "split_name", "digit"])
+    saved = brute_force.stored_tensors(results.read("net_weights").toArrow(), "small_cnn")
+    expected = brute_force.softmax(brute_force.small_cnn_logits(saved, drawn.pixels))
+    np.testing.assert_allclose(np.stack(rows.probabilities), expected, rtol=1e-9)
     assert in_order(results.read("history").where("split_name = 'train'"), "epoch_no").loss.is_monotonic_decreasing
     assert workflows.digit_small_cnn_job(spark, data_dir).count() == len(brute_force.paired_images(data_dir))
 
