@@ -61,13 +61,16 @@ def compare_recipes(accounts: DataFrame, recipes: Sequence[Recipe]) -> DataFrame
 def rehearse_restart(accounts: DataFrame, recipe: Recipe, stop_after: int, results: Results) -> DataFrame:
     """Train a default classifier straight through and again with a stop, and put both loss curves side by side."""
     spark, network = results.spark, credit.CLASSIFIER.with_inputs(len(credit.FEATURES))
-    run = partial(train_resumably, _trainable(accounts), ["account_id"], credit.FEATURES, credit.TARGET, network)
+    rows = _trainable(accounts)
+    run = partial(train_resumably, rows, ["account_id"], credit.FEATURES, credit.TARGET, network)
+    # Two fits could differ in their last bits, and training would magnify that.
+    scaler = Scaler.fit(rows, credit.FEATURES)
 
     def with_a_stop() -> Progress:
-        run(replace(recipe, epochs=stop_after), TrainingStates.at(spark, results.path("states")))
+        run(replace(recipe, epochs=stop_after), TrainingStates.at(spark, results.path("states")), scaler=scaler)
         return run(recipe, TrainingStates.at(spark, results.path("states")))[0]
 
-    straight, resumed = in_parallel(spark, lambda: run(recipe, None)[0], with_a_stop)
+    straight, resumed = in_parallel(spark, lambda: run(recipe, None, scaler=scaler)[0], with_a_stop)
     losses = [
         (one.epoch_no, one.row_count, one.epoch_no > stop_after, one.loss, other.loss)
         for one, other in zip(straight.history, resumed.history, strict=True)

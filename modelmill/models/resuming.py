@@ -70,17 +70,19 @@ def train_resumably(
     recipe: Recipe,
     states: TrainingStates | None,
     is_train: str = "true",
+    scaler: Scaler | None = None,
 ) -> tuple[Progress, Scaler]:
     """Standardise a table and train on it up to ``recipe.epochs``, from the latest of ``states`` if there is one.
 
     Shards are averaged after every epoch, so a run may stop after any of them and still end with the model of a
-    run that never stopped. Each state is written while the next epoch is computed.
+    run that never stopped. Each state is written while the next epoch is computed. A new run fits its own
+    ``scaler`` unless it is given one.
     """
     spark = frame.sparkSession
     stored = states.latest(network) if states else None
     progress, scaler = stored or (
         Progress(recipe.new_model(network)),
-        Scaler.fit(frame.where(is_train), inputs),
+        scaler or Scaler.fit(frame.where(is_train), inputs),
     )
     if list(scaler.inputs) != list(inputs):
         raise ValueError(f"the stored run has the inputs {scaler.inputs}, not {list(inputs)}")

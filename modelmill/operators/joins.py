@@ -56,6 +56,7 @@ class Lookup:
             return self._as_constants(rows, how)
         if self.fits_broadcast:
             return _join(rows, self.table, keys, how, "broadcast")
+        # The limit only chooses which keys get a salt. All other keys are joined in full without one.
         sizes = aggregate(rows, keys, f"int(ceil(count(*) / {SALT_ROWS})) AS _ways")
         heavy = checkpoint(sizes.where("_ways > 1").orderBy(F.desc("_ways")).limit(SALTED_KEYS))
         salt = f"IF(_ways IS NULL, 0, int(pmod(xxhash64({listed(rows.columns)}), _ways)))"

@@ -90,7 +90,7 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_resume(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """Proof that training survives a stop: the losses of a straight run and of one restarted after epoch 20."""
+    """The losses of a straight training run beside those of one that is stopped after epoch 20 and restarted."""
     results = Results.at(spark, results_dir, "training_resume")
     accounts = read_table(spark, data_dir, "credit_accounts")
     return retraining.rehearse_restart(accounts, credit.ADAM_RECIPE, stop_after=20, results=results)

@@ -1,6 +1,7 @@
 """What the queries compute, stated directly in DuckDB SQL over the input tables.
 
-The statements are written for clarity rather than scale. The tests hold each query against its statement.
+The statements are written for clarity rather than scale, and unlike the queries they assume that there are usable
+rows. The tests hold each query against its statement.
 """
 
 import re
