@@ -10,6 +10,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
@@ -21,6 +22,49 @@ from modelmill.functions.sql import quoted
 
 _lock = threading.Lock()
 _cache_users: Counter[int] = Counter()
+_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
+
+class Scratch:
+    """A block that owns the tables which ``checkpoint`` and ``written`` store during it, and deletes them at its end.
+
+    Whatever is needed afterwards must be saved or collected inside the block, or passed through ``keep``.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _scratch.get()
+        _scratch.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _scratch.set(self._outer)
+        for folder in self._folders:
+            store, path = hadoop_path(self._spark, folder)
+            store.delete(path, True)
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute a table and store it so that it outlives this block. It then belongs to the enclosing one, if any."""
+        _scratch.set(self._outer)
+        try:
+            return written(frame)
+        finally:
+            _scratch.set(self)
+
+
+def _made(folder: str) -> None:
+    """Hand a folder that this module has just made to the current ``Scratch`` block."""
+    if (scratch := _scratch.get()) is not None:
+        scratch._folders.append(folder)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple:
+    """The file system that the session uses for a location, and the location as one of its paths."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +87,9 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a table now and keep it in the shared folder."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _made(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -57,6 +103,7 @@ def written(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "intermediate")
     frame.write.parquet(path)
+    _made(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -112,5 +159,5 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
