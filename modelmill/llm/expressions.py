@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.sql import literal
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# ASCII white space other than the space and the line feed.
+_OTHER_SPACES = "\t\v\f\r"
+
+
+def plain_spaces(text: str) -> str:
+    """A text in which spaces stand for all ASCII white space but line feeds. Most texts need only the quick test."""
+    has_others = " OR ".join(f"contains({text}, {literal(space)})" for space in _OTHER_SPACES)
+    return f"IF({has_others}, translate({text}, {literal(_OTHER_SPACES)}, '    '), {text})"
 
 
 def words_of(text: str) -> str:
-    """The words of a text, in order."""
-    return f"regexp_extract_all({text}, {literal(WORD)}, 0)"
+    """The runs of anything but ASCII white space. Splitting at a fixed character is far faster than by a pattern."""
+    return f"array_remove(split(replace({plain_spaces(text)}, '\\n', ' '), ' '), '')"
 
 
 def ascii_lower(text: str) -> str:

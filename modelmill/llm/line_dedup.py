@@ -9,13 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.sql import aggregate, quoted, with_columns
-from modelmill.llm.expressions import let, unused_name, words_of
+from modelmill.llm.expressions import let, plain_spaces, unused_name, words_of
 from modelmill.operators.joins import Lookup
 from modelmill.workspace import Scratch, checkpoint, in_parallel, written
 
-_POSTING = ("set_no", "size", "narrow", "wide")
-# A 64-bit signature tells two lines apart only if similar ones may differ in clearly fewer than 32 words.
-_NARROW_TOLERANCE = 20
+# Each word flips one bit of a signature. Besides that of all its words, a long line has those of subsets, which are
+# picked by these bits of a token. Together they make a bitmap of 128 or 256 bits.
+_SUBSETS = {"half": 64, "other_half": 128, "quarter": 192}
+_SUMMARY = ("size", "signature", *_SUBSETS)
+# 64 bits tell two lines apart only if similar ones may differ in clearly fewer than 32 words.
+_TOLERANCE_PER_SIGNATURE = 20
 
 
 def dedup_lines(
@@ -25,7 +28,7 @@ def dedup_lines(
 
     Lines end at a line feed and are ordered by key, then by position. The earlier line counts even if it is removed
     itself. Words are separated by ASCII white space and keep their case. Their rarity is counted over all documents
-    in a fixed number of hashed ``counters``, which affects the work but never the result.
+    in hashed ``counters``, whose number, best a power of two, affects the work but never the result.
 
     The text is replaced, and ``n_lines`` and ``n_removed_lines`` are added, in place of any columns of those names.
     All rows and other columns stay. Lines without words stay, a null text stays null, and lines of any length are
@@ -55,65 +58,73 @@ def dedup_lines(
 
 
 def _later_matches(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
-    """The ``place`` of every line to remove. Lines with equal sets enter the join as one, at their first place."""
+    """The ``place`` of every line to remove. Equal lines enter the join as one, at their first place."""
     lines = written(_describe_lines(texts, threshold, _rarity_levels(texts, counters)))
-    sets = aggregate(lines, ["digest", *_POSTING[1:], "prefix"], "min(place) AS first", "count(*) AS copies")
+    sets = aggregate(lines, ["digest", *_SUMMARY, "prefix"], "min(place) AS first", "count(*) AS copies")
     sets = written(with_columns(sets, set_no="monotonically_increasing_id()"))
     repeats = lines.join(sets.where("copies > 1").select("digest", "first"), "digest").where("place != first")
     return repeats.select("place").union(_similar_to_earlier(sets, texts, threshold).select("first"))
 
 
 def _rarity_levels(texts: DataFrame, counters: int) -> bytes:
-    """A byte for each hashed counter of words, rising with the logarithm of its count."""
-    slots = texts.selectExpr(f"explode({words_of('text')}) AS word").selectExpr(f"pmod(xxhash64(word), {counters}) slot")
-    counted = aggregate(slots, ["slot"], "int(2 * log2(count(*))) AS level").where("level > 0")
+    """A byte for each hashed counter of words, rising with the logarithm of its count up to 31."""
+    words = texts.selectExpr("explode(split(replace(text, '\\n', ' '), ' ')) AS word")
+    slots = words.selectExpr(f"hash(word) & {counters - 1} AS slot")
+    counted = aggregate(slots, ["slot"], "least(31, int(log2(count(*)))) AS level").where("level > 0")
+    # SQL counts positions from 1.
     levels = bytearray(counters)
-    for level, members in aggregate(counted, ["level"], "collect_list(int(slot))").collect():
+    for level, members in aggregate(counted, ["level"], "collect_list(slot)").collect():
         for slot in members:
-            levels[slot] = level
+            levels[slot - 1] = level
     return bytes(levels)
 
 
 def _describe_lines(texts: DataFrame, threshold: Fraction, levels: bytes) -> DataFrame:
-    """For each line with words: its place, and its set's size, digest, signatures and prefix of rarest tokens."""
+    """For each line with words: its place and digest, and its set's size, signatures and prefix of rarest tokens.
 
-    def token(word_hash: Column) -> Column:
-        """A word's hash with its level in the leading byte, so that sorting tokens puts rare words first."""
-        level = F.ascii(F.substring(F.lit(levels), F.pmod(word_hash, len(levels)).cast("int") + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
+    Different words may get equal tokens. All of them stay, so that only adds candidates.
+    """
+
+    def token(word: Column) -> Column:
+        """A word's hash with its level in the leading bits, so that sorting tokens puts rare words first."""
+        level = F.ascii(F.substring(F.lit(levels), F.hash(word).bitwiseAND(len(levels) - 1), 1).cast("string"))
+        return F.shiftleft(level, 26).bitwiseOR(F.shiftrightunsigned(F.hash(word), 6))
 
-    def parity(tokens: str) -> str:
-        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63)))"
+    def signature(tokens: str) -> str:
+        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
+
+    def signature_if_long(name: str) -> str:
+        longest_without = _TOLERANCE_PER_SIGNATURE * (1 if name == "half" else 2) * top // max(1, bottom - top)
+        subset = f"filter(tokens, token -> token & {_SUBSETS[name]} = {_SUBSETS[name]})"
+        return f"IF(size > {longest_without}, {signature(subset)}, NULL) AS {name}"
 
     top, bottom = threshold.as_integer_ratio()
-    lines = texts.selectExpr("document", "posexplode(split(text, '\\n')) AS (line_no, line)")
-    tokens = F.transform(F.expr(f"array_distinct(transform({words_of('line')}, word -> xxhash64(word)))"), token)
-    # Generating the tokens as a row keeps the optimiser from computing them again for the filter below.
-    sets = lines.select(F.struct("document", "line_no").alias("place"), F.explode(F.array(F.sort_array(tokens))))
-    sets = with_columns(sets.toDF("place", "tokens"), size="size(tokens)").where("size > 0")
-    # Any two lines of matching lengths have a signature in common: 64 bits if they are short, 256 if long.
-    longest_narrow = _NARROW_TOLERANCE * (bottom + top) // max(1, 2 * (bottom - top))
-    quarters = ", ".join(parity(f"filter(tokens, token -> (token & 192) = {64 * no})") for no in range(4))
+    lines = texts.selectExpr("document", f"posexplode(split({plain_spaces('text')}, '\\n')) AS (line_no, line)")
+    tokens = F.sort_array(F.transform(F.expr("array_except(split(line, ' '), array(''))"), token))
+    sets = with_columns(lines.where("ltrim(line) != ''").withColumn("tokens", tokens), size="size(tokens)")
     return sets.selectExpr(
-        "place",
+        "struct(document, line_no) AS place",
+        "struct(xxhash64(line) AS high, hash(line) AS low) AS digest",
         "size",
-        "struct(xxhash64(tokens) AS high, hash(tokens) AS low) AS digest",
-        f"IF(size <= {longest_narrow}, {parity('tokens')}, NULL) AS narrow",
-        f"IF(size * {bottom}L > {longest_narrow * top}, struct({quarters}), NULL) AS wide",
-        f"transform(slice(tokens, 1, int(size * {bottom - top}L DIV {bottom}) + 1), token -> hash(token)) AS prefix",
+        f"{signature('tokens')} AS signature",
+        *map(signature_if_long, _SUBSETS),
+        f"slice(tokens, 1, int(size * {bottom - top}L DIV {bottom}) + 1) AS prefix",
     )
 
 
 def _may_match(threshold: Fraction) -> Column:
     """The filters on postings ``x`` and ``y``. Two similar sets pass them all at their rarest common token."""
     top, bottom = threshold.as_integer_ratio()
-    wide = " + ".join(f"bit_count(x.wide.col{no} ^ y.wide.col{no})" for no in range(1, 5))
     prefix = "x.token = y.token AND x.set_no != y.set_no"
     length = f"least(x.size, y.size) * {bottom}L >= greatest(x.size, y.size) * {top}L"
     positional = f"least(x.size - x.position, y.size - y.position) * {bottom + top}L >= (x.size + y.size) * {top}L"
-    differing = f"coalesce(bit_count(x.narrow ^ y.narrow), {wide})"
-    signature = f"{differing} * {bottom + top}L <= (x.size + y.size) * {bottom - top}L"
-    return F.expr(" AND ".join([prefix, length, positional, signature]))
+
+    # Every bit in which the signatures of disjoint subsets differ takes a word that only one of the lines has.
+    whole, half, other, quarter = (f"x.{name} ^ y.{name}" for name in _SUMMARY[1:])
+    quarters = [quarter, f"{half} ^ {quarter}", f"{other} ^ {quarter}", f"{whole} ^ {half} ^ {other} ^ {quarter}"]
+    differing = (" + ".join(f"bit_count({bits})" for bits in parts) for parts in ([whole], [half, f"{whole} ^ {half}"], quarters))
+    bitmaps = (f"(({bits}) * {bottom + top}L > (x.size + y.size) * {bottom - top}L) IS NOT TRUE" for bits in differing)
+    return F.expr(" AND ".join([length, positional, *bitmaps, prefix]))
 
 
 def _similar_to_earlier(sets: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -123,7 +134,7 @@ def _similar_to_earlier(sets: DataFrame, texts: DataFrame, threshold: Fraction)
     any candidate. These try the earliest and the most copied set of their token, and only the rest try all others.
     """
     spark, may_match = sets.sparkSession, _may_match(threshold)
-    postings = sets.selectExpr(*_POSTING, "posexplode(prefix) AS (position, token)")
+    postings = sets.selectExpr("set_no", *_SUMMARY, "posexplode(prefix) AS (position, token)")
     suspects = postings.alias("x").join(postings.alias("y").hint("merge"), may_match, "semi")
     suspects = checkpoint(suspects.join(sets.select("set_no", "first", "copies"), "set_no"))
     posting = f"struct({', '.join(suspects.columns)})"

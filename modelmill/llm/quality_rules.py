@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.sql import literal, quoted
-from modelmill.llm.expressions import WORD, let, with_fields, words_of
+from modelmill.llm.expressions import let, with_fields, words_of
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -82,7 +82,7 @@ def apply_quality_rules(
     bindings = {
         "body": f"coalesce({quoted(text)}, '')",
         "words": words_of("body"),
-        "lines": f"filter(split(body, '\\n'), line -> line RLIKE {literal(WORD)})",
+        "lines": r"filter(split(body, '\n'), line -> line RLIKE '\\S')",
         "c": f"struct({', '.join(f'bigint({count}) AS {name}' for name, count in counts.items())})",
         "failed": f"array_compact(cast(array({failures}) AS array<string>))",
     }
