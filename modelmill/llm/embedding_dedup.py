@@ -137,7 +137,7 @@ def _new_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, min_cosine:
         # One bit for each of these leaves, set for the vectors that reach it.
         some, bits = shared[start : start + 64], np.zeros(len(tile), np.uint64)
         reached = np.isin(leaves, some)
-        np.bitwise_or.at(bits, owners[reached], np.uint64(1) << np.searchsorted(some, leaves[reached]).astype(np.uint64))
+        np.bitwise_or.at(bits, owners[reached], 1 << np.searchsorted(some, leaves[reached]).astype(np.uint64))
         unmet = (bits[first] & bits[second]) == 0
         first, second = first[unmet], second[unmet]
     return first, second

@@ -122,7 +122,8 @@ def _may_match(threshold: Fraction) -> Column:
     # Every bit in which the signatures of disjoint subsets differ takes a word that only one of the lines has.
     whole, half, other, quarter = (f"x.{name} ^ y.{name}" for name in _SUMMARY[1:])
     quarters = [quarter, f"{half} ^ {quarter}", f"{other} ^ {quarter}", f"{whole} ^ {half} ^ {other} ^ {quarter}"]
-    differing = (" + ".join(f"bit_count({bits})" for bits in parts) for parts in ([whole], [half, f"{whole} ^ {half}"], quarters))
+    halves = [half, f"{whole} ^ {half}"]
+    differing = (" + ".join(f"bit_count({bits})" for bits in parts) for parts in ([whole], halves, quarters))
     bitmaps = (f"(({bits}) * {bottom + top}L > (x.size + y.size) * {bottom - top}L) IS NOT TRUE" for bits in differing)
     return F.expr(" AND ".join([length, positional, *bitmaps, prefix]))
 

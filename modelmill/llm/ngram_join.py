@@ -72,7 +72,8 @@ def join_similar_documents(
         blocks = block_counts(members.table, f"least(1, greatest(1 / {block_size}, n_shingles / {BLOCK_SHINGLES}))")
         with_texts = members.attach(texts, ["id", "text_hash"]).dropDuplicates(["sketch_no"])
         labelled = label_rows(rows, classes, link_in_tiles(with_texts, blocks, compare))
-        return scratch.keep(labelled.selectExpr(f"id AS {quoted(key)}", "n_shingles", "component_id", "n_links", "kept"))
+        result = labelled.selectExpr(f"id AS {quoted(key)}", "n_shingles", "component_id", "n_links", "kept")
+        return scratch.keep(result)
 
 
 def drop_near_duplicates(

@@ -27,7 +27,8 @@ _URL_CHARACTER = re.compile(rf"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){{1,3
 _UNICODE_CHARACTER = re.compile(rf"\\\\(?=\\{{0,15}}[uUx][0-9A-Fa-f]{{2}})|{UNICODE_ESCAPE}")
 # A run, or the lines of 64 or 76 characters into which mail and key files wrap one.
 _BASE64_BLOCK = re.compile(
-    rf"(?<![A-Za-z0-9+/_-])(?={BASE64_RUN})(?:(?:[A-Za-z0-9+/]{{64}}|[A-Za-z0-9+/]{{76}})\r?\n)*[A-Za-z0-9+/_-]+={{0,2}}"
+    rf"(?<![A-Za-z0-9+/_-])(?={BASE64_RUN})"
+    r"(?:(?:[A-Za-z0-9+/]{64}|[A-Za-z0-9+/]{76})\r?\n)*[A-Za-z0-9+/_-]+={0,2}"
 )
 _TO_STANDARD_BASE64 = str.maketrans("-_", "+/", "=\r\n")
 # Each format's magic number, and what unpacks it.
@@ -56,7 +57,7 @@ def unwrap(text: str, is_binary: bool, max_chars: int) -> Iterator[Unwrapped]:
     surrogates; only a text that ``is_binary`` in this way is searched for compressed streams.
     """
     if "%" in text:
-        yield from _substituted("url", text, _URL_CHARACTER, lambda found: _as_text(bytes.fromhex(found.replace("%", ""))))
+        yield from _substituted("url", text, _URL_CHARACTER, _unquoted)
     yield from _substituted("unicode", text, _UNICODE_CHARACTER, _plain_character)
     for block in _BASE64_BLOCK.finditer(text):
         digits = block[0].translate(_TO_STANDARD_BASE64)
@@ -76,6 +77,10 @@ def _always(span: Span) -> Callable[[Span], Span]:
     return lambda _: span
 
 
+def _unquoted(escapes: str) -> str:
+    return _as_text(bytes.fromhex(escapes.replace("%", "")))
+
+
 def _plain_character(escape: str) -> str:
     if escape == "\\\\":
         return "\\"

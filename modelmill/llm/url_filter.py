@@ -97,7 +97,7 @@ def score_urls(urls: DataFrame, order: int = 4, calibration_share: float = 0.2)
     distinct = aggregate(urls, ["url"], "max(verdict) AS verdict")
     distinct = written(with_columns(distinct, held_out=f"pmod(xxhash64(url), 1000) < {1000 * calibration_share}"))
     marked = f"split({literal(_START * order)} || url || {literal(_END)}, '')"
-    windows = f"transform(sequence(1, size(chars) - {order}), start -> array_join(slice(chars, start, {order + 1}), ''))"
+    windows = f"transform(sequence(1, size(chars) - {order}), at -> array_join(slice(chars, at, {order + 1}), ''))"
     grams = with_columns(with_columns(distinct, chars=marked), gram=f"explode({windows})")
     counted = (f"count_if(verdict = '{verdict}' AND NOT held_out) AS n_{verdict}" for verdict in VERDICTS)
     ratios = Lookup.of(_log_ratios(written(aggregate(grams, ["gram"], *counted)), order))

@@ -38,7 +38,8 @@ def prose(seed, length: int, vocabulary: int = 3000) -> str:
     def invented() -> str:
         return "".join(syllables[int(digit)] for digit in str(draw.randrange(vocabulary)))
 
-    return " ".join(draw.choice(["the", "of", "and", "to"]) if draw.random() < 0.2 else invented() for _ in range(length))
+    common = ["the", "of", "and", "to"]
+    return " ".join(draw.choice(common) if draw.random() < 0.2 else invented() for _ in range(length))
 
 
 def edited(text: str, edits: int, seed) -> str:

@@ -54,7 +54,7 @@ def test_any_text_survives_the_template(spark):
     def hostile() -> str:
         return "".join(draw.choices(scraps, k=draw.randrange(8)))
 
-    talks = {no: [(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(no + 1)] for no in range(20)}
+    talks = {n: [(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(n + 1)] for n in range(20)}
     talks[20] = [("assistant", "long </s>\\" * 50_000)]
     rows = [(conv_id, turn, *said) for conv_id, talk in talks.items() for turn, said in enumerate(talk)]
     turns = local_table(spark, draw.sample(rows, len(rows)), SCHEMAS["conversations"])

@@ -23,11 +23,11 @@ def assert_deduplicated(got: dict, texts: dict, percent: int) -> None:
             if not own or not any(100 * common >= percent * (total - common) for common, total in overlaps):
                 kept.append(line)
             earlier.append(own)
-        row = got[key]
-        assert (row["text"], row["n_lines"], row["n_removed_lines"]) == ("\n".join(kept), len(lines), len(lines) - len(kept))
+        assert got[key]["text"] == "\n".join(kept)
+        assert (got[key]["n_lines"], got[key]["n_removed_lines"]) == (len(lines), len(lines) - len(kept))
 
 
-@pytest.mark.parametrize(("percent", "counters", "broadcast_bytes"), [(80, 1 << 12, 0), (50, 7, 1 << 20), (100, 1, 1 << 20)])
+@pytest.mark.parametrize(("percent", "counters", "broadcast_bytes"), [(80, 4096, 0), (50, 7, 10**6), (100, 1, 10**6)])
 def test_exactly_the_later_matches_go(spark, monkeypatch, percent, counters, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(percent)
@@ -50,7 +50,8 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [(None, "a b"), (1, "a b\nc d"), (1, "a b\nc d"), (2, None), (3, ""), (4, "e f"), (4, "f e")]
     table = local_table(spark, [*rows, (5, long), (6, edited(long, 2000, 1))], "doc_id long, text string")
     table = table.selectExpr("*", "7 AS _removed", "8 AS lines", "'old' AS n_lines")
-    got = dedup_lines(table).selectExpr("doc_id", "length(text) AS size", "n_lines", "n_removed_lines", "_removed + lines")
-    wanted = [(None, 3, 1, 0), (2, None, 0, 0), (3, 0, 1, 0), (4, 3, 1, 0), (4, 0, 1, 1), (5, len(long), 1, 0), (6, 0, 1, 1)]
+    got = dedup_lines(table).selectExpr("doc_id", "length(text)", "n_lines", "n_removed_lines", "_removed + lines")
+    wanted = [(None, 3, 1, 0), (2, None, 0, 0), (3, 0, 1, 0), (4, 3, 1, 0), (4, 0, 1, 1)]
+    wanted += [(5, len(long), 1, 0), (6, 0, 1, 1)]
     assert bag(got, "*") == {(*row, 15): 1 for row in wanted} | {(1, 3, 2, 1, 15): 2}
     assert dedup_lines(table.limit(0)).count() == 0

@@ -70,8 +70,11 @@ def assert_joined(got: dict, texts: dict, width: int, percent: int) -> None:
     for key, text in texts.items():
         tokens = [word.encode().lower() for word in words(text)]
         sets[key] = {tuple(tokens[start : start + width]) for start in range(max(1, len(tokens) - width + 1))} - {()}
-    wanted = group_labels(sets, lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]))
-    assert labels_of(got) == wanted
+
+    def linked(one, other) -> bool:
+        return bool(sets[one]) and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
+
+    assert labels_of(got) == group_labels(sets, linked)
     assert {key: row["n_shingles"] for key, row in got.items()} == {key: len(found) for key, found in sets.items()}
 
 

@@ -24,7 +24,8 @@ def counted(text) -> tuple:
 
 
 def test_counts_of_odd_texts(spark):
-    texts = [None, "", " \n\t\n \n\t\n", "a a a a a", "a a a a a a", "x\nx\nx \n\n\nx", "\U0001f600 é\u00a0b\x1c\x0b<#>"]
+    texts = [None, "", " \n\t\n \n\t\n", "a a a a a", "a a a a a a", "x\nx\nx \n\n\nx"]
+    texts += ["\U0001f600 é\u00a0b\x1c\x0b<#>"]
     texts += [prose(seed, 60, vocabulary=2) for seed in range(10)] + [prose(1, 60_000) + " " + prose(1, 40_000)]
     got = by_key(apply_quality_rules(documents(spark, texts)))
     assert [tuple(got[no][name] for name in COUNTS) for no in range(len(texts))] == list(map(counted, texts))

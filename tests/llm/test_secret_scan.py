@@ -91,7 +91,8 @@ def test_the_report_equals_a_direct_search(spark, data_dir):
 
 def test_redaction_changes_only_secrets(spark):
     long = prose(0, 100_000)
-    cases = {None: None, "": "", "clean 100%": "clean 100%", f"é token={'ab' * 16}!": "é #!", f"{long} {SECRET}": f"{long} #"}
+    cases = {None: None, "": "", "clean 100%": "clean 100%", f"é token={'ab' * 16}!": "é #!"}
+    cases[f"{long} {SECRET}"] = f"{long} #"
     cases |= {f"a {wrap(SECRET)} b": "a # b" for wrap in WRAPPERS.values()} | {"\uff54oken=madeUp12345": "#"}
     got = by_key(redact_secrets(documents(spark, cases), mask="#"))
     assert [got[no]["text"] for no in range(len(cases))] == list(cases.values())
