@@ -71,20 +71,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two integer columns, each ``node`` that reaches a smaller one, with the smallest as ``root``.
 
     In each step a node hands its smaller neighbours to the smallest of them, and then skips to that one's own parent.
-    Paths halve, so the steps grow with the logarithm of a component's diameter. The join reads stored tables on both
-    sides, which lets Spark split the rows of a very large component over many tasks.
+    Paths halve, so the steps grow with the logarithm of a component's diameter. Minima are combined within tasks,
+    and the joins read stored tables on both sides, which lets Spark split the edges of a hub over many tasks.
     """
     pairs = edges.toDF("a", "b").where("a != b")
     pairs = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS parent", "true AS moved")
     while True:
-        distinct = aggregate(pairs.repartition("node"), ["node", "parent"], "bool_or(moved) AS moved")
-        marked = with_columns(distinct, lowest="min(parent) OVER (PARTITION BY node)")
-        progress = Observation()
-        state = checkpoint(marked.observe(progress, F.expr("count_if(moved OR parent != lowest) AS unsettled")))
+        # The edges of each node and its lowest parent come from one aggregation, as rows with and without a parent.
+        groups = pairs.groupingSets([["node", "parent"], ["node"]], "node", "parent")
+        merged = groups.agg(F.expr("min(parent) AS lowest"), F.expr("bool_or(moved) AS moved"))
+        progress, spare_edges = Observation(), "count(parent) - count_if(parent IS NULL)"
+        state = checkpoint(merged.observe(progress, F.expr(f"count_if(moved) + {spare_edges} AS unsettled")))
+        lowest = state.where("parent IS NULL").select("node", "lowest")
         if not progress.get["unsettled"]:
-            return state.selectExpr("node", "parent AS root")
-        grandparents = state.where("parent = lowest").selectExpr("node AS lowest", "parent AS further")
-        pairs = state.join(grandparents, "lowest", "left").selectExpr(
+            return lowest.toDF("node", "root")
+        handed = state.where("parent IS NOT NULL").select("node", "parent").join(lowest, "node")
+        pairs = handed.join(lowest.toDF("lowest", "further"), "lowest", "left").selectExpr(
             "IF(parent = lowest, node, parent) AS node",
             "coalesce(further, lowest) AS parent",
             "parent != lowest OR further IS NOT NULL AS moved",
