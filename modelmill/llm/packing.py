@@ -18,6 +18,10 @@ from modelmill.llm.packing_plan import Pattern, plan_packing
 from modelmill.llm.token_cache import ID_TYPE, CachedEncoder
 from modelmill.workspace import local_table, written
 
+_SHORTEST_LANE = 128
+_SHARES = "length long, lanes long"
+_SLOTS = "length long, first_piece long, each long, sequences long, first_sequence long, first_offset long"
+
 
 def pack_documents(
     documents: DataFrame,
@@ -66,8 +70,8 @@ def place_pieces(pieces: DataFrame, capacity: int, lanes: int = 1 << 16) -> Data
     """
     spark, pieces = pieces.sparkSession, written(pieces)
     histogram = dict(pieces.groupBy("length").count().collect())
-    total = sum(histogram.values())
-    shares = local_table(spark, ((n, -(-count * lanes // total)) for n, count in histogram.items()), _SHARES)
+    per_lane = max(_SHORTEST_LANE, sum(histogram.values()) // lanes + 1)
+    shares = local_table(spark, ((length, count // per_lane + 1) for length, count in histogram.items()), _SHARES)
     lane = "pmod(xxhash64(doc_id, piece, ids_crc32), lanes)"
     dealt = with_columns(pieces.join(F.broadcast(shares), "length"), lane=lane)
     sizes = aggregate(dealt, ["length", "lane"], "count(*) AS n")
@@ -94,10 +98,6 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-_SHARES = "length long, lanes long"
-_SLOTS = "length long, first_piece long, each long, sequences long, first_sequence long, first_offset long"
-
-
 def _slots(patterns: list[Pattern]) -> Iterator[tuple]:
     """For each length of each pattern, which pieces go there."""
     placed, first_sequence = Counter(), 0
