@@ -18,10 +18,15 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Divide texts or byte strings into runs of about ``size`` bytes. No value is cut."""
+    """Divide texts or byte strings into runs of about ``size`` bytes. No value is cut.
+
+    After each run, Arrow returns its freed memory to the system; workers are long-lived and share it with the JVM.
+    """
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(values)]
-    return map(slice, cuts, cuts[1:])
+    for part in map(slice, cuts, cuts[1:]):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def with_computed(frame: DataFrame, column: str, compute: Callable[[pa.Array], dict], schema: str) -> DataFrame:
