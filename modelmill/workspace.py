@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from modelmill.functions.sql import quoted
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _lock = threading.Lock()
 _cache_users: Counter[int] = Counter()
 _scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
@@ -107,6 +109,20 @@ def written(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some later garbage collection.
+
+    For chains of steps that store their results, and so never come back to an earlier shuffle.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the length of a block. Lineage stays, so lost partitions are computed again.
