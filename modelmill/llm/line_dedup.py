@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelmill.functions.sql import aggregate, quoted, with_columns
-from modelmill.llm.expressions import let, plain_spaces, unused_name, words_of
+from modelmill.llm.expressions import let, plain_spaces, unused_name
 from modelmill.operators.joins import Lookup
-from modelmill.workspace import Scratch, checkpoint, in_parallel, written
+from modelmill.workspace import Scratch, checkpoint, in_parallel, releasing_shuffles, written
 
 # Each word flips one bit of a signature. Besides that of all its words, a long line has those of subsets, which are
-# picked by these bits of a token. Together they make a bitmap of 128 or 256 bits.
+# picked by these bits of a hash. Together they make a bitmap of 128 or 256 bits.
 _SUBSETS = {"half": 64, "other_half": 128, "quarter": 192}
+_DIGEST = ("digest_high", "digest_low")
 _SUMMARY = ("size", "signature", *_SUBSETS)
 # 64 bits tell two lines apart only if similar ones may differ in clearly fewer than 32 words.
 _TOLERANCE_PER_SIGNATURE = 20
@@ -42,7 +43,7 @@ def dedup_lines(
     texts = documents.selectExpr(f"{identity} AS document", f"{body} AS text")
     document, removed = unused_name(documents, "document"), unused_name(documents, "removed")
 
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(documents.sparkSession) as scratch, releasing_shuffles(documents.sparkSession):
         places = _later_matches(texts, threshold, counters).selectExpr(f"place.document AS {document}", "place.line_no")
         removals = scratch.keep(aggregate(places, [document], f"collect_set(line_no) AS {removed}"))
 
@@ -59,57 +60,71 @@ def dedup_lines(
 
 def _later_matches(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """The ``place`` of every line to remove. Equal lines enter the join as one, at their first place."""
-    lines = written(_describe_lines(texts, threshold, _rarity_levels(texts, counters)))
-    sets = aggregate(lines, ["digest", *_SUMMARY, "prefix"], "min(place) AS first", "count(*) AS copies")
-    sets = written(with_columns(sets, set_no="monotonically_increasing_id()"))
-    repeats = lines.join(sets.where("copies > 1").select("digest", "first"), "digest").where("place != first")
-    return repeats.select("place").union(_similar_to_earlier(sets, texts, threshold).select("first"))
+    lines = written(_hashed_lines(texts))
+    counts = Lookup.of(aggregate(lines, _DIGEST, "count(*) AS copies").where("copies > 1"))
+    copied = counts.attach(lines.select(*_DIGEST, "place"), _DIGEST)
+    firsts = Lookup.of(aggregate(copied, [*_DIGEST, "copies"], "min(place) AS first"))
+    marked = firsts.attach(lines, _DIGEST, "left")
+    sets = with_columns(marked.where("first IS NULL OR place = first"), copies="coalesce(copies, 1)")
+    postings = _postings(sets, threshold, _rarity_levels(sets, counters))
+    return marked.where("place != first").select("place").union(_similar_to_earlier(postings, sets, texts, threshold))
 
 
-def _rarity_levels(texts: DataFrame, counters: int) -> bytes:
-    """A byte for each hashed counter of words, rising with the logarithm of its count up to 31."""
-    words = texts.selectExpr("explode(split(replace(text, '\\n', ' '), ' ')) AS word")
-    slots = words.selectExpr(f"hash(word) & {counters - 1} AS slot")
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line with words: its place, its digest, and a hash for each of its distinct words.
+
+    Different words may get equal hashes. All of them stay, so that only adds candidates.
+    """
+    lines = texts.selectExpr("document", f"posexplode(split({plain_spaces('text')}, '\\n')) AS (line_no, line)")
+    return lines.where("ltrim(line) != ''").selectExpr(
+        "monotonically_increasing_id() AS set_no",
+        "struct(document, line_no) AS place",
+        "xxhash64(line) AS digest_high",
+        "hash(line) AS digest_low",
+        "transform(array_except(split(line, ' '), array('')), word -> hash(word)) AS words",
+    )
+
+
+def _rarity_levels(sets: DataFrame, counters: int) -> list[int]:
+    """A level for each hashed counter of words, rising up to 31 with the logarithm of the lines that hold them."""
+    slots = sets.selectExpr("explode(words) AS word").selectExpr(f"word & {counters - 1} AS slot")
     counted = aggregate(slots, ["slot"], "least(31, int(log2(count(*)))) AS level").where("level > 0")
-    # SQL counts positions from 1.
-    levels = bytearray(counters)
+    levels = [0] * counters
     for level, members in aggregate(counted, ["level"], "collect_list(slot)").collect():
         for slot in members:
-            levels[slot - 1] = level
-    return bytes(levels)
-
+            levels[slot] = level
+    return levels
 
-def _describe_lines(texts: DataFrame, threshold: Fraction, levels: bytes) -> DataFrame:
-    """For each line with words: its place and digest, and its set's size, signatures and prefix of rarest tokens.
 
-    Different words may get equal tokens. All of them stay, so that only adds candidates.
-    """
+def _postings(sets: DataFrame, threshold: Fraction, levels: list[int]) -> DataFrame:
+    """A row for each ``token`` in a set's prefix of rarest words, with its ``position`` and a summary of the set."""
+    # Sent as one text, which the optimiser folds into a constant array.
+    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
 
     def token(word: Column) -> Column:
         """A word's hash with its level in the leading bits, so that sorting tokens puts rare words first."""
-        level = F.ascii(F.substring(F.lit(levels), F.hash(word).bitwiseAND(len(levels) - 1), 1).cast("string"))
-        return F.shiftleft(level, 26).bitwiseOR(F.shiftrightunsigned(F.hash(word), 6))
+        level = table[word.bitwiseAND(len(levels) - 1)]
+        # Spark sorts an array much faster if it knows that there are no nulls.
+        return F.coalesce(F.shiftleft(level, 26).bitwiseOR(F.shiftrightunsigned(word, 6)), F.lit(0))
 
-    def signature(tokens: str) -> str:
-        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ shiftleft(1L, token))"
+    def signature(words: str) -> str:
+        return f"aggregate({words}, 0L, (bits, word) -> bits ^ shiftleft(1L, word))"
 
     def signature_if_long(name: str) -> str:
         longest_without = _TOLERANCE_PER_SIGNATURE * (1 if name == "half" else 2) * top // max(1, bottom - top)
-        subset = f"filter(tokens, token -> token & {_SUBSETS[name]} = {_SUBSETS[name]})"
-        return f"IF(size > {longest_without}, {signature(subset)}, NULL) AS {name}"
+        subset = f"filter(words, word -> word & {_SUBSETS[name]} = {_SUBSETS[name]})"
+        return f"IF(size(words) > {longest_without}, {signature(subset)}, NULL) AS {name}"
 
     top, bottom = threshold.as_integer_ratio()
-    lines = texts.selectExpr("document", f"posexplode(split({plain_spaces('text')}, '\\n')) AS (line_no, line)")
-    tokens = F.sort_array(F.transform(F.expr("array_except(split(line, ' '), array(''))"), token))
-    sets = with_columns(lines.where("ltrim(line) != ''").withColumn("tokens", tokens), size="size(tokens)")
-    return sets.selectExpr(
-        "struct(document, line_no) AS place",
-        "struct(xxhash64(line) AS high, hash(line) AS low) AS digest",
-        "size",
-        f"{signature('tokens')} AS signature",
+    summaries = sets.withColumn("tokens", F.sort_array(F.transform("words", token))).selectExpr(
+        "set_no",
+        "size(words) AS size",
+        f"{signature('words')} AS signature",
         *map(signature_if_long, _SUBSETS),
-        f"slice(tokens, 1, int(size * {bottom - top}L DIV {bottom}) + 1) AS prefix",
+        f"slice(tokens, 1, int(size(words) * {bottom - top}L DIV {bottom}) + 1) AS prefix",
     )
+    # No prefix is empty. Saying "outer" keeps the optimiser from computing them all a second time to test that.
+    return summaries.selectExpr("set_no", *_SUMMARY, "posexplode_outer(prefix) AS (position, token)")
 
 
 def _may_match(threshold: Fraction) -> Column:
@@ -125,43 +140,54 @@ def _may_match(threshold: Fraction) -> Column:
     halves = [half, f"{whole} ^ {half}"]
     differing = (" + ".join(f"bit_count({bits})" for bits in parts) for parts in ([whole], halves, quarters))
     bitmaps = (f"(({bits}) * {bottom + top}L > (x.size + y.size) * {bottom - top}L) IS NOT TRUE" for bits in differing)
-    return F.expr(" AND ".join([length, positional, *bitmaps, prefix]))
+    # The loosest of these bounds, for the longest possible partner, is the cheapest and rejects the most.
+    screen = f"bit_count({whole}) * {top}L <= x.size * {bottom - top}L"
+    return F.expr(" AND ".join([screen, length, positional, *bitmaps, prefix]))
 
 
-def _similar_to_earlier(sets: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``first`` place of each set that is similar to an earlier one.
+def _similar_to_earlier(postings: DataFrame, sets: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
+    """The place of each set that is similar to an earlier one.
 
     One match is enough, so no step lists the pairs of a family of similar lines. A semi-join finds the postings with
     any candidate. These try the earliest and the most copied set of their token, and only the rest try all others.
     """
     spark, may_match = sets.sparkSession, _may_match(threshold)
-    postings = sets.selectExpr("set_no", *_SUMMARY, "posexplode(prefix) AS (position, token)")
-    suspects = postings.alias("x").join(postings.alias("y").hint("merge"), may_match, "semi")
-    suspects = checkpoint(suspects.join(sets.select("set_no", "first", "copies"), "set_no"))
-    posting = f"struct({', '.join(suspects.columns)})"
-    best = aggregate(suspects, ["token"], f"array(min_by({posting}, first), max_by({posting}, copies)) AS leaders")
-    leaders, wordings = in_parallel(
-        spark,
-        lambda: checkpoint(best.selectExpr("inline(array_distinct(leaders))")),
-        lambda: _wordings(suspects, texts),
-    )
+    found = checkpoint(postings.alias("x").join(postings.alias("y").hint("merge"), may_match, "semi"))
+    involved = Lookup.of(found.select("set_no").distinct())
+    involved = checkpoint(involved.attach(sets.select("set_no", "place", "copies"), ["set_no"], even=True))
+    suspects = checkpoint(found.join(involved, "set_no"))
+    leaders, wordings = in_parallel(spark, lambda: checkpoint(_leaders(suspects)), lambda: _wordings(involved, texts))
 
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
         top, bottom = threshold.as_integer_ratio()
-        pairs = later.alias("x").join(earlier.alias("y"), may_match & F.expr("y.first < x.first"))
-        pairs = pairs.selectExpr("x.set_no", "x.first", "y.set_no AS other_no").distinct()
-        worded = pairs.join(wordings, "set_no").join(wordings.toDF("other_no", "other_words"), "other_no")
-        overlap, total = "size(array_intersect(words, other_words))", "(size(words) + size(other_words))"
-        return worded.where(f"{overlap} * {bottom + top}L >= {total} * {top}L").select("set_no", "first")
+        pairs = later.alias("x").join(earlier.alias("y"), may_match & F.expr("y.place < x.place"))
+        pairs = pairs.selectExpr("x.set_no", "x.place", "y.set_no AS other_no", "x.size + y.size AS total").distinct()
+        worded = pairs.join(wordings, "set_no").join(wordings.toDF("other_no", "other_line"), "other_no")
+        overlap = "size(array_remove(array_intersect(split(line, ' '), split(other_line, ' ')), ''))"
+        return worded.where(f"{overlap} * {bottom + top}L >= total * {top}L").select("set_no", "place")
 
     settled = checkpoint(matched(suspects, leaders))
-    return settled.union(matched(suspects.join(settled, "set_no", "anti"), suspects))
+    return settled.union(matched(suspects.join(settled, "set_no", "anti"), suspects)).select("place")
+
+
+def _leaders(postings: DataFrame) -> DataFrame:
+    """Each token's postings of its earliest and its most copied set. Picking plain fields one by one needs no sort."""
+
+    def leader(pick: str) -> str:
+        document = f"struct({pick % 'place.document.id'} AS id, {pick % 'place.document.text_hash'} AS text_hash)"
+        fields = ", ".join(f"{pick % name} AS {name}" for name in ("set_no", *_SUMMARY, "position"))
+        return f"struct({fields}, struct({document} AS document, {pick % 'place.line_no'} AS line_no) AS place)"
+
+    both = f"array({leader('min_by(%s, place.document.id)')}, {leader('max_by(%s, copies)')}) AS leaders"
+    different = "slice(leaders, 1, IF(leaders[0].set_no = leaders[1].set_no, 1, 2))"
+    return aggregate(postings, ["token"], both).selectExpr("token", f"inline({different})")
 
 
-def _wordings(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """The distinct words of some sets, read again from their first lines, so that verification rests on no hash."""
-    places = suspects.selectExpr("first.document", "struct(first.line_no, set_no) AS line")
-    wanted = Lookup.of(aggregate(places, ["document"], "collect_set(line) AS wanted"))
-    words = f"array_distinct({words_of('lines[line.line_no]')})"
-    rows = let("lines", "split(text, '\\n')", f"transform(wanted, line -> struct(line.set_no, {words} AS words))")
-    return checkpoint(wanted.attach(texts, ["document"]).selectExpr(f"inline({rows})"))
+def _wordings(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``line`` of some sets, read again from the texts, so that verification rests on no hash."""
+    places = sets.selectExpr("place.document", "struct(place.line_no, set_no) AS line")
+    wanted = Lookup.of(aggregate(places, ["document"], "collect_list(line) AS wanted"))
+    picked = "transform(wanted, one -> struct(one.set_no, lines[one.line_no] AS line))"
+    rows = let("lines", "split(text, '\\n')", picked)
+    lines = wanted.attach(texts, ["document"]).selectExpr(f"inline({rows})")
+    return checkpoint(with_columns(lines, line=plain_spaces("line")))
