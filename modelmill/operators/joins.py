@@ -47,15 +47,18 @@ class Lookup:
         """A lookup on a filter or projection of this one's table, which needs no new measuring."""
         return replace(self, table=table)
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "inner", even: bool = False) -> DataFrame:
         """Add the facts to ``rows`` by an inner or left join in which null matches null.
 
-        A small lookup is broadcast and the rows stay in place. A large one is shuffled, with heavy keys salted.
+        A small lookup is broadcast and the rows stay in place. A large one is shuffled, with heavy keys salted,
+        unless the rows are known to be ``even``: to have no heavy key.
         """
         if not keys:
             return self._as_constants(rows, how)
         if self.fits_broadcast:
             return _join(rows, self.table, keys, how, "broadcast")
+        if even:
+            return _join(rows, self.table, keys, how, "merge")
         # The limit only chooses which keys get a salt. All other keys are joined in full without one.
         sizes = aggregate(rows, keys, f"int(ceil(count(*) / {SALT_ROWS})) AS _ways")
         heavy = checkpoint(sizes.where("_ways > 1").orderBy(F.desc("_ways")).limit(SALTED_KEYS))

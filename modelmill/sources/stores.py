@@ -1,0 +1,68 @@
+"""Opening a file by its path inside a task, with the store settings of the Spark session.
+
+Spark's readers cannot return a byte range of a binary file, so this goes through Arrow's clients instead.
+"""
+
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+_RELEVANT = r"^(fs\.(s3a|azure\.account|viewfs)|dfs|hadoop\.(security|rpc))\."
+# Arrow's names for Hadoop's S3 settings.
+_S3_SETTINGS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "role_arn": "assumed.role.arn",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
+
+@dataclass(frozen=True)
+class Stores:
+    """Hadoop's mount table, endpoints and credentials. Whatever they leave open is taken from the environment."""
+
+    settings: Mapping[str, str] = field(repr=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> "Stores":
+        """The settings with which the session reads files."""
+        found = spark._jsparkSession.sessionState().newHadoopConf().getValByRegex(_RELEVANT)
+        return cls(json.loads(spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString(found)))
+
+    def open(self, location: str) -> pa.NativeFile:
+        """Open a file for random access, or raise ``OSError``."""
+        try:
+            store, path = self.locate(location)
+            return store.open_input_file(path)
+        except pa.ArrowException as error:
+            raise OSError(f"cannot open {location}") from error
+
+    def locate(self, location: str) -> tuple[fs.FileSystem, str]:
+        """The client for a location, and the path that it expects."""
+        scheme, _, rest = location.partition("://")
+        authority, _, path = rest.partition("/")
+        if scheme == "viewfs":
+            link = f"fs.viewfs.mounttable.{authority or 'default'}.link./{path}"
+            if mount := next((name for name in self.settings if link.startswith(f"{name}/")), None):
+                return self.locate(self.settings[mount].rstrip("/") + link.removeprefix(mount))
+        if scheme in ("s3", "s3a"):
+            options = {
+                option: self.settings.get(f"fs.s3a.bucket.{authority}.{name}") or self.settings.get(f"fs.s3a.{name}")
+                for option, name in _S3_SETTINGS.items()
+            }
+            return fs.S3FileSystem(**{option: value for option, value in options.items() if value}), rest
+        if scheme in ("abfs", "abfss"):
+            container, _, host = authority.partition("@")
+            key = self.settings.get(f"fs.azure.account.key.{host}")
+            return fs.AzureFileSystem(host.partition(".")[0], account_key=key), f"{container}/{path}"
+        if scheme == "hdfs":
+            name_node = f"hdfs://{authority}" if authority else "default"
+            return fs.HadoopFileSystem(name_node, 0, extra_conf=dict(self.settings)), f"/{path}"
+        return fs.FileSystem.from_uri(quote(location, safe="/:@"))

@@ -1,6 +1,7 @@
 """Helpers for reading, building and comparing tables in tests."""
 
 import gzip
+import re
 import struct
 from datetime import UTC, datetime
 from pathlib import Path
@@ -73,6 +74,12 @@ def in_order(frame, *keys: str) -> pd.DataFrame:
     return frame.toArrow().to_pandas().sort_values(list(keys), ignore_index=True)
 
 
+def shuffled_columns(frame) -> list[set[str]]:
+    """The columns that each shuffle in a table's plan moves."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\) Exchange\nInput (.*)", plan)]
+
+
 def assert_same_rows(got: pa.Table, wanted: pa.Table, tolerance: float = 1e-9) -> None:
     """Compare two tables in any row order: floating-point values within a tolerance, all others exactly."""
     assert got.column_names == wanted.column_names

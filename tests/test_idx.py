@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 
 from modelmill.datasets import digits
+from modelmill.operators import joins
 from modelmill.plans import images, ingest, profiles
 from modelmill.sources import idx
 from modelmill.sources.idx import IdxFiles
+from modelmill.sources.stores import Stores
 from modelmill.sources.tables import read_table
+from modelmill.workspace import local_table
 from tests import brute_force
-from tests.support import file_rows, image_file, in_order, label_file, load, write_rows
+from tests.support import file_rows, image_file, in_order, label_file, load, shuffled_columns, write_rows
 
 IMAGES, LABELS = "-images-idx3-ubyte", "-labels-idx1-ubyte"
 
@@ -156,3 +159,46 @@ def test_one_large_file_is_spread_over_tasks(spark, broken_dir):
     decoded = IdxFiles.scan(read_table(spark, broken_dir, "idx_files")).images()
     tasks = decoded.selectExpr("spark_partition_id()").distinct().count()
     assert tasks == spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture
+def many_files(spark, tmp_path, session_setting):
+    """A table with a split for every core, which holds small files, a broken one and one of 300 images."""
+    session_setting("spark.sql.files.maxPartitionBytes", "1m")
+    for part in range(2 * spark.sparkContext.defaultParallelism):
+        write_rows(tmp_path, "idx_files", file_rows({f"small/{part}{IMAGES}": TWO}), f"part-{part}")
+    unusual = {f"large{IMAGES}": image_file(noise(300, 28, 28)), f"cut{IMAGES}": b""}
+    write_rows(tmp_path, "idx_files", file_rows(unusual))
+    return read_table(spark, str(tmp_path), "idx_files")
+
+
+def test_only_the_images_of_a_large_file_move(spark, many_files, monkeypatch):
+    monkeypatch.setattr(idx, "LARGE_FILE_BYTES", 50_000)
+    placed = IdxFiles.scan(many_files).images().selectExpr("shard", "spark_partition_id() AS task").toPandas()
+    tasks = placed.groupby("shard").task.nunique()
+    assert tasks["large"] == 5 and (tasks.drop("large") == 1).all() and len(placed) == 300 + 2 * (len(tasks) - 1)
+    assert not shuffled_columns(IdxFiles.scan(many_files.where("file_path NOT LIKE 'large%'")).images())
+
+
+def test_an_audit_too_large_to_broadcast_shuffles_no_files(many_files, monkeypatch):
+    expected = sorted(IdxFiles.scan(many_files).images().collect())
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 200)
+    audited = IdxFiles.scan(many_files)
+    assert not audited.audit.fits_broadcast and not shuffled_columns(audited.images())
+    assert sorted(audited.images().collect()) == expected
+    moved = shuffled_columns(digits.paired_images(audited))
+    assert sum("file_bytes" in columns for columns in moved) == 1 and not any("_salt" in columns for columns in moved)
+
+
+def test_paths_are_opened_with_the_settings_of_the_session(spark, tmp_path):
+    (tmp_path / f"train{IMAGES}").write_bytes(TWO)
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.store.link./digits", tmp_path.as_uri())
+    # Settings for a store that does not exist; the keys are made up for the test.
+    for name, value in {"access.key": "a", "secret.key": "b", "bucket.scans.endpoint.region": "eu-west-3"}.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    paths = [f"viewfs://store/digits/train{IMAGES}", f"viewfs://store/digits/gone{IMAGES}", f"nowhere://x{IMAGES}"]
+    audit = idx.audit_files(local_table(session, zip(paths, [None] * 3), "file_path string, file_bytes binary"))
+    assert dict(audit.select("file_path", "status").collect()) == dict(zip(paths, ["ok", "unreadable", "unreadable"]))
+    store, path = Stores.of(session).locate("s3a://scans/train")
+    assert (store.region, path) == ("eu-west-3", "scans/train")
