@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from modelmill.functions.numeric import is_finite
 from modelmill.functions.sql import aggregate, comes_after, listed, literal, over, quoted, with_columns
 from modelmill.operators.features import ArrayFeatures, Features, feature_values, feature_vector, for_every_feature
-from modelmill.operators.order_statistics import Pivots
-from modelmill.operators.ranking import rank_rows
+from modelmill.operators.joins import Lookup
+from modelmill.operators.order_statistics import Pivots, rows_at_places
 from modelmill.workspace import in_parallel, local_table
 
 
@@ -98,19 +98,30 @@ def _with_few_values(pivots: Pivots, limit: int) -> list[int]:
     return sorted(feature_no for feature_no, different in counts if different <= limit)
 
 
-def bin_series(values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int, fit_a_task: bool) -> DataFrame:
-    """Add ``bin`` to non-null values in long form, separately for any number of series.
+def bin_short_series(values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int) -> DataFrame:
+    """Add ``bin`` to non-null values in long form, separately for any number of series that each fit a task."""
+    order = listed(["value", *keys])
+    whole_series = over(series, f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+    place = f"bigint(row_number() {over(series, order)})"
+    ranked = with_columns(values, rank_no=place, series_rows=f"count(*) {whole_series}")
+    return with_columns(ranked, bin=f"int(IF(rank_no = 1, 0, ({bins} * (rank_no - 1) - 1) DIV (series_rows - 1)))")
 
-    Series known to fit a task are ranked by a window; others by a sort over the whole cluster.
-    """
+
+def bin_long_series(
+    values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int, max_rows: int
+) -> DataFrame:
+    """The same for series of any length. The values stay in place; at most ``max_rows`` around each cut are sorted."""
     order = ["value", *keys]
-    if fit_a_task:
-        whole_series = over(series, f"{listed(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-        place = f"bigint(row_number() {over(series, listed(order))})"
-        ranked = with_columns(values, rank_no=place, series_rows=f"count(*) {whole_series}")
-    else:
-        ranked = rank_rows(values, series, order, [name for name in values.columns if name not in (*series, *order)])
-    return with_columns(ranked, bin=f"int(IF(rank_no = 1, 0, ({bins} * (rank_no - 1) - 1) DIV (series_rows - 1)))")
+    unbounded = f"IF(false, first(struct({listed(order)})), NULL)"
+    sizes = aggregate(values, series, "count(*) AS size", f"{unbounded} AS low", f"{unbounded} AS high")
+    numbered = with_columns(sizes, rank_no=f"explode(sequence(1, {bins - 1}))")
+    searches = Lookup.of(with_columns(numbered, place=f"rank_no * (size - 1) DIV {bins} + 1"), likely_small=True)
+    found = rows_at_places(values, series, order, searches, max_rows)
+    side_by_side = (f"max(IF(rank_no = {no}, struct({listed(order)}), NULL)) AS _cut_{no}" for no in range(1, bins))
+    cuts = Lookup.of(aggregate(found, series, *side_by_side), likely_small=True)
+    row = [quoted(name) for name in order]
+    passed = (f"int({comes_after(row, [f'_cut_{no}.{name}' for name in row])})" for no in range(1, bins))
+    return with_columns(cuts.attach(values, series), bin=" + ".join(passed))
 
 
 def approximate_cuts(frame: DataFrame, features: Features, bins: int, accuracy: int = 2000) -> DataFrame:

@@ -1,10 +1,12 @@
-"""Finding each feature's rows at given ranks exactly, in a fixed number of scans and without sorting the table.
+"""Finding each feature's rows at given ranks exactly, in a few scans and without sorting the table.
 
 Rows are ordered by value and then by their keys. Some random rows serve as *pivots* that divide this order into
 blocks of similar size, however heavily the values tie. One scan counts the blocks, which tells in which block each
-rank lies, and a second sorts only those blocks. The pivots decide how the work is divided, never the result.
+rank lies, and a second sorts only those blocks. A block that is still too large for a task is first narrowed by
+pivots of its own. The pivots decide how the work is divided, never the result.
 """
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
@@ -14,16 +16,63 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from modelmill.functions.matrices import to_matrix
 from modelmill.functions.sql import aggregate, comes_after, listed, over, quoted, with_columns
 from modelmill.operators.features import ArrayFeatures, Features, feature_values, feature_vector
+from modelmill.operators.joins import Lookup
 from modelmill.operators.partials import aggregate_arrays
 from modelmill.workspace import local_table
 
 # The most pivot values, over all features, that are collected and sent to the tasks.
 MAX_PIVOT_VALUES = 1 << 20
+# The most rows of a block between two pivots that one task sorts.
+BLOCK_ROWS = 1 << 20
+
+
+def rows_at_places(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], searches: Lookup, max_rows: int
+) -> DataFrame:
+    """The ``series``, ``rank_no`` and ``order`` columns of the row that each of any number of searches asks for.
+
+    A search wants the row at a ``place``, from 1, among the ``size`` rows of a series that lie after ``low`` and up to
+    ``high``. Those are structs of the ``order`` columns, or null for no bound. While a search covers more than
+    ``max_rows``, two sampled rows that very likely enclose its place become new bounds (Floyd and Rivest 1975).
+    """
+    search, row = [*series, "rank_no"], [quoted(name) for name in order]
+
+    def after(bound: str) -> str:
+        return comes_after(row, [f"{bound}.{name}" for name in row])
+
+    def pivot(margin: float) -> str:
+        last = f"greatest(1, place / size * drawn + {margin} * sqrt(drawn))"
+        return f"max(IF(row_no <= {last}, struct({listed(order)}), NULL))"
+
+    def members(lookup: Lookup) -> DataFrame:
+        inside = f"(low IS NULL OR {after('low')}) AND (high IS NULL OR NOT {after('high')})"
+        return lookup.attach(rows.select(*map(quoted, series), *row), series).where(inside)
+
+    numbering = f"row_number() {over(search, listed(order))}"
+    for attempt in itertools.count():
+        wide = searches.narrowed(searches.table.where(f"size > {max_rows}"))
+        if wide.table.isEmpty():
+            break
+        # A sample of s rows narrows a search to 3 / sqrt(s) of its rows.
+        wanted = f"least({max_rows}, 200 + 14 * pow(size / {max_rows}, 2))"
+        drawn = members(wide).where(f"pmod(xxhash64({attempt}, {listed(order)}), size) < {wanted}")
+        drawn = with_columns(drawn, row_no=numbering, drawn=f"count(*) {over(search)}")
+        pivots = f"{pivot(-1.5)} AS lower", f"{pivot(1.5)} AS upper"
+        bracketed = Lookup.of(aggregate(drawn, wide.table.columns, *pivots), likely_small=True)
+        counts = (f"count_if(NOT {after(name)}) AS to_{name}" for name in ("lower", "upper"))
+        part = """CASE WHEN place <= to_lower THEN (low AS low, lower AS high, place AS place, to_lower AS size)
+                       WHEN place <= to_upper
+                       THEN (lower AS low, upper AS high, place - to_lower AS place, to_upper - to_lower AS size)
+                       ELSE (upper AS low, high AS high, place - to_upper AS place, size - to_upper AS size) END"""
+        counted = aggregate(members(bracketed), bracketed.table.columns, *counts)
+        narrowed = counted.selectExpr(*map(quoted, search), f"inline(array({part}))").unionByName(searches.table)
+        smallest = aggregate(narrowed, search, "min_by(struct(low, high, place, size), size) AS part")
+        searches = Lookup.of(smallest.select(*map(quoted, search), "part.*"), likely_small=True)
+    return with_columns(members(searches), row_no=numbering).where("row_no = place").select(*map(quoted, search), *row)
 
 
 class _Scale:
@@ -90,18 +139,13 @@ class Pivots:
     def rows_at(self, choose_ranks: Callable[[int], Sequence[int]]) -> list[list[tuple]]:
         """Per feature, the value and keys of the rows at the ranks, from 1, chosen for its number of values."""
         order = ["value", *self.keys.column_names]
-        lows, highs = ([f"{end}_{name}" for name in order] for end in ("low", "high"))
-        types = ["double", *(kind for _, kind in self.rows.dtypes[2:])]
-        bounds = ", ".join(f"{name} {kind}" for name, kind in zip(lows + highs, types * 2))
-        searches = local_table(
-            self.rows.sparkSession, self._searches(choose_ranks), f"feature_no int, rank_no int, place bigint, {bounds}"
-        )
         values = feature_values(self.rows, ArrayFeatures("vector", len(self.values)), self.keys.column_names)
-        inside = f"{comes_after(order, lows)} AND NOT {comes_after(order, highs)}"
-        # The searches are a few rows per feature, and each window below holds a single block.
-        members = values.join(F.broadcast(searches), "feature_no").where(inside)
-        numbered = with_columns(members, row_no=f"row_number() {over(['feature_no', 'rank_no'], listed(order))}")
-        hits = numbered.where("row_no = place").select("feature_no", "rank_no", *order)
+        bound = values.select(*order).schema.simpleString()
+        wanted = list(self._searches(choose_ranks))
+        schema = f"feature_no int, rank_no int, place bigint, size bigint, low {bound}, high {bound}"
+        # There are a few searches per feature.
+        searches = Lookup(local_table(self.rows.sparkSession, wanted, schema), len(wanted), fits_broadcast=True)
+        hits = rows_at_places(values.where("value IS NOT NULL"), ["feature_no"], order, searches, BLOCK_ROWS)
         found = [[] for _ in self.values]
         for feature_no, _, *row in sorted(hits.collect()):
             found[feature_no].append(tuple(row))
@@ -126,18 +170,18 @@ class Pivots:
         return aggregate(per_task, ["feature_no", "block", "label"], "sum(size) AS label_rows")
 
     def _searches(self, choose_ranks: Callable[[int], Sequence[int]]) -> Iterator[tuple]:
-        """For each chosen rank: its feature, its number, its place in its block, and the pivots around that."""
-        keys, no_keys = list(zip(*self.keys.to_pydict().values())), [None] * self.keys.num_columns
+        """For each chosen rank: its feature, its number, its place in its block, and that block's size and pivots."""
+        keys = list(zip(*self.keys.to_pydict().values()))
         for feature_no, (values, sizes) in enumerate(zip(self.values, self._block_sizes())):
             rising = values.argsort(kind="stable")
             rising, ends = rising[np.isfinite(values[rising])], sizes.cumsum()
             for rank_no, rank in enumerate(choose_ranks(int(ends[-1])) if ends[-1] else []):
                 block = ends.searchsorted(rank)
                 low, high = (
-                    (float(values[rising[at]]), *keys[rising[at]]) if 0 <= at < len(rising) else (beyond, *no_keys)
-                    for at, beyond in ((block - 1, -math.inf), (block, math.inf))
+                    (float(values[rising[at]]), *keys[rising[at]]) if 0 <= at < len(rising) else None
+                    for at in (block - 1, block)
                 )
-                yield feature_no, rank_no, int(rank - ends[block] + sizes[block]), *low, *high
+                yield feature_no, rank_no, int(rank - ends[block] + sizes[block]), int(sizes[block]), low, high
 
     def _block_sizes(self) -> np.ndarray:
         count_blocks, shape = self._block_counter(), (len(self.values), len(self.keys) + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from modelmill.functions.numeric import EPSILON
 from modelmill.functions.sql import aggregate, listed, literal, over, quoted, with_columns
-from modelmill.operators.binning import QuantileBins, bin_series
+from modelmill.operators.binning import QuantileBins, bin_long_series, bin_short_series
 from modelmill.operators.features import Features, feature_name, feature_values, for_every_feature
 from modelmill.operators.joins import split_by_group_size
 from modelmill.operators.order_statistics import Pivots
@@ -111,9 +111,9 @@ def rate_features_by_group(
     series, keep = [*by, "feature_no"], [*by, *keys]
     small, large = split_by_group_size(frame, by, TASK_ROWS)
     values = _labelled_values(small.repartition(*map(quoted, by)), features, label, keep)
-    counts = _cell_counts(bin_series(values, series, keys, bins, fit_a_task=True), series)
+    counts = _cell_counts(bin_short_series(values, series, keys, bins), series)
     if large is not None:
-        binned = bin_series(_labelled_values(large, features, label, keep), series, keys, bins, fit_a_task=False)
+        binned = bin_long_series(_labelled_values(large, features, label, keep), series, keys, bins, TASK_ROWS)
         counts = counts.unionByName(_cell_counts(binned, series)).repartition(*map(quoted, by))
     scores = with_columns(information_scores(counts, series), feature=feature_name(features))
     return with_rating_no(scores, "gain_ratio", by)

@@ -20,6 +20,8 @@ from modelmill.operators.joins import Lookup
 DEFAULT_SEED = 42
 # With more blocks than this, counting them would no longer shrink what a task has read.
 MAX_BLOCK_BITS = 16
+# The most rows of a block that one task sorts. A larger block is divided by further bits of the lots.
+BLOCK_ROWS = 1 << 20
 # The most classes among which test rows are shared out.
 MAX_CLASSES = 100_000
 
@@ -30,11 +32,17 @@ _logger = logging.getLogger(__name__)
 
 
 def _with_lots(frame: DataFrame, keys: Sequence[str], seed: int, purpose: str) -> DataFrame:
-    """Add each row's lot and its ``_block``. There are many more blocks than shuffle partitions."""
     hashes = {half: f"xxhash64({literal(f'{seed}:{purpose}:{half}')}, {listed(keys)})" for half in _LOT}
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min(MAX_BLOCK_BITS, partitions.bit_length() + 4)
-    return with_columns(with_columns(frame, **hashes), _block=f"int(shiftright({_LOT[0]}, {64 - bits}))")
+    return with_columns(frame, **hashes)
+
+
+def _block_bits(frame: DataFrame) -> int:
+    """Enough bits for many more blocks than shuffle partitions."""
+    return min(MAX_BLOCK_BITS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 4)
+
+
+def _in_blocks(lots: DataFrame, bits: int) -> DataFrame:
+    return with_columns(lots, _block=f"shiftright({_LOT[0]}, {max(0, 64 - bits)})")
 
 
 def _draw(
@@ -45,12 +53,19 @@ def _draw(
     Also returns the ``_total`` of each group.
     """
     lots, groups, block = _with_lots(frame, keys, seed, purpose), [quoted(name) for name in by], [*by, "_block"]
-    edges = Lookup.of(_edge_blocks(lots, by, quota), likely_small=True)
-    on_edge = with_columns(edges.attach(lots, block), _place=f"row_number() {over(block, listed(_LOT))}")
+    bits = step = _block_bits(frame)
+    candidates = _in_blocks(lots, bits)
+    edges = Lookup.of(_edge_blocks(candidates, by, quota), likely_small=True)
+    totals = edges.table.select(*groups, "_total")
+    while bits < 64 and not edges.table.where(f"_block_rows > {BLOCK_ROWS}").isEmpty():
+        bits += step
+        candidates = _in_blocks(edges.attach(candidates, block).selectExpr(*groups, *_LOT, "_wanted AS _quota"), bits)
+        edges = Lookup.of(_edge_blocks(candidates, [*by, "_quota"], "_quota").drop("_quota"), likely_small=True)
+    on_edge = with_columns(edges.attach(candidates, block), _place=f"row_number() {over(block, listed(_LOT))}")
     last_lots = on_edge.where("_place = _wanted").selectExpr(*groups, f"struct({listed(_LOT)}) AS _last")
     marked = Lookup.of(last_lots, likely_small=True).attach(lots, by, "left")
     drawn = f"coalesce(NOT {comes_after(_LOT, [f'_last.{half}' for half in _LOT])}, false)"
-    return with_columns(marked, _drawn=drawn).drop("_last", "_block", *_LOT), edges.table.select(*groups, "_total")
+    return with_columns(marked, _drawn=drawn).drop("_last", *_LOT), totals
 
 
 def _edge_blocks(lots: DataFrame, by: Sequence[str], quota: str) -> DataFrame:
@@ -58,11 +73,11 @@ def _edge_blocks(lots: DataFrame, by: Sequence[str], quota: str) -> DataFrame:
     sizes = aggregate(lots, [*by, "_block"], "count(*) AS _size")
     in_order = "sort_array(collect_list(struct(_block, _size))) AS _blocks"
     groups = aggregate(sizes, by, "coalesce(sum(_size), 0) AS _total", in_order)
-    start = f"named_struct('block', int(NULL), 'wanted', 0L, 'unmet', bigint({quota}))"
-    advance = "named_struct('block', one._block, 'wanted', edge.unmet, 'unmet', edge.unmet - one._size)"
+    start = f"named_struct('block', bigint(NULL), 'size', 0L, 'wanted', 0L, 'unmet', bigint({quota}))"
+    advance = "struct(one._block AS block, one._size AS size, edge.unmet AS wanted, edge.unmet - one._size AS unmet)"
     walk = f"aggregate(_blocks, {start}, (edge, one) -> IF(edge.unmet > 0, {advance}, edge))"
-    edges = with_columns(groups, _edge=walk)
-    return edges.selectExpr(*map(quoted, by), "_total", "_edge.block AS _block", "_edge.wanted AS _wanted")
+    found = ("_edge.block AS _block", "_edge.size AS _block_rows", "_edge.wanted AS _wanted")
+    return with_columns(groups, _edge=walk).selectExpr(*map(quoted, by), "_total", *found)
 
 
 def _split(frame: DataFrame, keys: Sequence[str], by: Sequence[str], quota: str, seed: int) -> DataFrame:
@@ -172,7 +187,8 @@ def assign_batches(
     if batch_size < 1 or epochs < 1:
         raise ValueError("the batch size and the number of epochs must be positive")
     repeated = with_columns(frame, epoch_no=f"explode(sequence(1, {epochs}))")
-    lots = _with_lots(repeated, ["epoch_no", *keys], seed, "batches")
+    bits = max(_block_bits(frame), (frame.count() // BLOCK_ROWS).bit_length())
+    lots = _in_blocks(_with_lots(repeated, ["epoch_no", *keys], seed, "batches"), bits)
     block = ["epoch_no", "_block"]
     starts = aggregate(lots, block, "count(*) AS size").selectExpr(
         *block, f"sum(size) {over(['epoch_no'], '_block')} - size AS _start"

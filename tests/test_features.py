@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modelmill.datasets import credit, wine
-from modelmill.operators import partials, rating
+from modelmill.operators import order_statistics, partials, rating
 from modelmill.operators.binning import QuantileBins
 from modelmill.operators.correlation import correlate
 from modelmill.plans import features, profiles
@@ -78,6 +78,13 @@ def test_large_groups_are_rated_like_small_ones(spark, awkward_dir, monkeypatch)
     assert_same_rows(features.winery_feature_rating(spark, awkward_dir).toArrow(), expected)
 
 
+def test_narrowing_oversized_blocks_changes_no_bin(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(order_statistics, "MAX_PIVOT_VALUES", 60)
+    monkeypatch.setattr(order_statistics, "BLOCK_ROWS", 400)
+    expected = run_sql(statement("quantile_bins"), awkward_dir)
+    assert_same_rows(features.quantile_bins(spark, awkward_dir).toArrow(), expected)
+
+
 def test_pruning_counts_columns_that_are_dropped_themselves(spark):
     a, noise = np.random.default_rng(2).normal(size=(2, 500))
     table = pd.DataFrame({"a": a, "b": a + 0.45 * noise, "c": -a - 1.1 * noise, "constant": 0.1})

@@ -46,6 +46,19 @@ def test_stratified_split_sizes(spark, monkeypatch, broadcast_bytes):
     assert (split.count(), held_out(split)) == (5015, {"b": 2, None: 1000})
 
 
+def test_dividing_oversized_blocks_changes_no_draw(spark, monkeypatch):
+    frame = classes(spark, {"a": 4, "b": 11, None: 3000})
+
+    def draws():
+        split = sampling.stratified_split(frame, ["key"], "label")
+        batches = sampling.assign_batches(frame, ["key"], 9, 2)
+        return [set(table.collect()) for table in (split, batches, sampling.sample_exact(frame, ["key"], 77))]
+
+    expected = draws()
+    monkeypatch.setattr(sampling, "BLOCK_ROWS", 2)
+    assert draws() == expected
+
+
 def test_leftover_places_go_to_the_largest_remainders(spark):
     frame = classes(spark, {"a": 3, "b": 5, "c": 5, "d": 9})
     assert held_out(sampling.proportional_split(frame, ["key"], "label", Fraction(1, 11))) == {"b": 1, "d": 1}
