@@ -29,11 +29,16 @@ def has_open_quote(line: str) -> str:
     return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
 
 
-def split_cells(line: str, separator: str) -> str:
-    """The cells of a line. A double-quoted cell may hold the separator, and doubled quotes stand for one."""
+def split_cells(line: str, separator: str, stray_quotes: bool = False) -> str:
+    """The cells of a line. A double-quoted cell may hold the separator, and doubled quotes stand for one.
+
+    With ``stray_quotes``, a quote that does not belong to such a cell is an ordinary character.
+    """
     mark = _escaped(separator)
     # Possessive quantifiers keep the match iterative, so very long cells cannot overflow the stack.
     cell = f'((?:"[^"]*+"|[^"{mark}]++)*+){mark}'
+    if stray_quotes:
+        cell = f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
     raw_cells = f"regexp_extract_all({line} || {literal(separator)}, {literal(cell)}, 1)"
     unquoted = """IF(raw LIKE '"%"', replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""IF(contains({line}, '"'), transform({raw_cells}, raw -> {unquoted}), split({line}, {literal(mark)}))"""

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 
 from modelmill.datasets import wine
 from modelmill.functions.numeric import utc_date
-from modelmill.functions.sql import aggregate, literal, with_columns
+from modelmill.functions.sql import aggregate, listed, literal, with_columns
+from modelmill.operators.joins import Lookup
 from modelmill.sources.delimited import DelimitedFiles, accepted
 from modelmill.sources.results import Results
 from modelmill.sources.versions import VersionedTable
-from modelmill.workspace import checkpoint
+from modelmill.workspace import Scratch
+
+# Up to so many file names are pushed down to the scan as a list.
+MAX_LISTED_FILES = 1000
 
 _ROW_SCHEMA = f"line_id bigint, {', '.join(f'{name} double' for name in wine.LAYOUT.columns)}, color int, copies bigint"
 
@@ -42,39 +46,48 @@ class MergedWines:
     def merge_new_files(self, lines: DataFrame) -> list[str]:
         """Merge the files that the ledger lacks, one delivery per UTC month of arrival, and name those months.
 
-        Telling new files from old ones reads no text, and each delivery's time and id ranges reach the scan.
+        Of earlier files, only the names are read. Each delivery's names, times and ids reach the scan as filters.
         """
-        catalogue = aggregate(
-            lines,
-            ["file_name"],
-            f"left(string({utc_date('min_by(received_at, line_id)')}), 7) AS delivery",
-            "min(line_id) AS first_id",
-            "max(line_id) AS last_id",
-            "unix_micros(min(received_at)) AS earliest",
-            "unix_micros(max(received_at)) AS latest",
-        )
-        new_files = checkpoint(catalogue.join(self.ledger.read().select("file_name"), "file_name", "left_anti"))
-        deliveries = aggregate(
-            new_files, ["delivery"], "min(first_id)", "max(last_id)", "min(earliest)", "max(latest)"
-        ).collect()
-        for delivery, first_id, last_id, earliest, latest in sorted(deliveries):
-            names = new_files.where(f"delivery = {literal(delivery)}").select("delivery", "file_name")
-            in_range = lines.where(
-                f"line_id >= {first_id} AND line_id <= {last_id}"
-                f" AND received_at >= timestamp_micros({earliest}) AND received_at <= timestamp_micros({latest})"
+        with Scratch(self.results.spark):
+            names = lines.select("file_name").distinct()
+            unseen = names.join(self.ledger.read().select("file_name"), "file_name", "left_anti")
+            catalogue = aggregate(
+                _lines_of(lines, unseen),
+                ["file_name"],
+                f"left(string({utc_date('min_by(received_at, line_id)')}), 7) AS delivery",
+                "min(line_id) AS first_id",
+                "max(line_id) AS last_id",
+                "unix_micros(min(received_at)) AS earliest",
+                "unix_micros(max(received_at)) AS latest",
             )
-            self._merge(in_range, names)
+            new_files = Lookup.of(catalogue, likely_small=True).table
+            deliveries = aggregate(
+                new_files, ["delivery"], "min(first_id)", "max(last_id)", "min(earliest)", "max(latest)"
+            ).collect()
+            for delivery, first_id, last_id, earliest, latest in sorted(deliveries):
+                files = new_files.where(f"delivery = {literal(delivery)}").select("delivery", "file_name")
+                in_range = lines.where(
+                    f"line_id >= {first_id} AND line_id <= {last_id}"
+                    f" AND received_at >= timestamp_micros({earliest}) AND received_at <= timestamp_micros({latest})"
+                )
+                self._merge(_lines_of(in_range, files), files)
         return sorted(row.delivery for row in deliveries)
 
+    def touched_by(self, arrived: DataFrame, versions: list[int]) -> DataFrame:
+        """The stored rows that some wines can update. The others are dropped before any shuffle."""
+        fingerprint = f"xxhash64({listed(wine.COLUMNS)})"
+        wanted = Lookup.of(arrived.selectExpr(f"{fingerprint} AS wine").distinct(), likely_small=True)
+        stored = with_columns(self.rows.recent(versions), wine=fingerprint)
+        return wanted.attach(stored, ["wine"], even=True).drop("wine", "version")
+
     def _merge(self, lines: DataFrame, names: DataFrame) -> None:
         merged = self.ledger.versions()
         version = merged[-1] + 1 if merged else 0
-        files = DelimitedFiles.scan(lines, wine.LAYOUT, only=names)
-        parsed = self.results.write(f"parsed_lines/version={version}", files.parse())
+        parsed = self.results.write(f"parsed_lines/version={version}", DelimitedFiles.scan(lines, wine.LAYOUT).parse())
         arrived = with_columns(accepted(parsed).drop("file_name"), copies="bigint(NULL)")
         # A wine's line_id only falls and its copies only rise, so its older versions need not be weeded out first.
         both = aggregate(
-            arrived.unionByName(self.rows.read(merged).drop("version")),
+            arrived.unionByName(self.touched_by(arrived, merged)),
             wine.COLUMNS,
             "min(line_id) AS line_id",
             "coalesce(max(copies), 0) AS known",
@@ -83,3 +96,11 @@ class MergedWines:
         changed = both.where("added > 0").selectExpr("line_id", *wine.COLUMNS, "known + added AS copies")
         self.rows.upsert(version, changed, wine.COLUMNS)
         self.ledger.write(version, names)
+
+
+def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of the files that a table names."""
+    names = Lookup.of(files.select("file_name"), likely_small=True)
+    if names.row_count > MAX_LISTED_FILES:
+        return names.attach(lines, ["file_name"])
+    return lines.where(lines.file_name.isin([name for (name,) in names.table.collect()]))

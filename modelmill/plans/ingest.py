@@ -8,8 +8,9 @@ from modelmill.jobs import credit as credit_jobs
 from modelmill.jobs import digits as digit_jobs
 from modelmill.jobs import wine as wine_jobs
 from modelmill.jobs.wine_deliveries import MergedWines
+from modelmill.operators.cleaning import union_sources
 from modelmill.operators.images import normalise_images
-from modelmill.sources.delimited import DelimitedFiles
+from modelmill.sources.delimited import DelimitedFiles, FileLayout, accepted, rejected
 from modelmill.sources.idx import IdxFiles, audit_files
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
@@ -34,6 +35,18 @@ def wine_merge_incremental(spark: SparkSession, data_dir: str, results_dir: str
     return merged.read()
 
 
+def discovered_files_read(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """The wine and credit files read with no declared columns, by whatever their headers name, in one wide table."""
+    sources = {}
+    for table, separator in (("wine_lines", ";"), ("credit_lines", ",")):
+        lines = read_table(spark, data_dir, table)
+        sources[table] = DelimitedFiles.scan(lines, FileLayout.discover(lines, separator)).parse()
+    results = Results.at(spark, results_dir, "discovered_files_read")
+    parsed = results.write("parsed_lines", union_sources(sources, "source_table"))
+    results.write("rejected_lines", rejected(parsed))
+    return accepted(parsed)
+
+
 def credit_files_read(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
     """One row of named numbers per data line of the credit exports, whatever their headers look like."""
     results = Results.at(spark, results_dir, "credit_files_read")

@@ -3,12 +3,13 @@ WITH lines AS (
            line_id = min(line_id) OVER (PARTITION BY file_name) AS is_header,
            len(regexp_extract_all(line_text, '"')) % 2 = 0 AS quotes_close,
            list_transform(
-               regexp_extract_all(line_text || ',', '((?:"[^"]*"|[^",])*),', 1),
+               regexp_extract_all(line_text || ',',
+                   if(quotes_close, '((?:"[^"]*"|[^",])*),', '("(?:[^"]|"")*"|[^,]*),'), 1),
                lambda cell: if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell)
            ) AS cells
     FROM credit_lines
 ),
-headers AS (SELECT file_name, line_text AS header_text, cells AS names FROM lines WHERE is_header AND quotes_close),
+headers AS (SELECT file_name, line_text AS header_text, cells AS names FROM lines WHERE is_header),
 places AS (
     SELECT file_name, len(names) AS width, feature,
            list_position(list_transform(names, lambda name: list_contains(accepted, name)), true) AS place

@@ -1,8 +1,7 @@
 WITH headers AS (
-    SELECT file_name, regexp_extract_all(arg_min(line_text, line_id) || ',', '((?:"[^"]*"|[^",])*),', 1) AS cells
-    FROM credit_lines
-    GROUP BY file_name
-    HAVING len(regexp_extract_all(arg_min(line_text, line_id), '"')) % 2 = 0
+    SELECT file_name, regexp_extract_all(header || ',', if(len(regexp_extract_all(header, '"')) % 2 = 0,
+               '((?:"[^"]*"|[^",])*),', '("(?:[^"]|"")*"|[^,]*),'), 1) AS cells
+    FROM (SELECT file_name, arg_min(line_text, line_id) AS header FROM credit_lines GROUP BY file_name)
 ),
 names AS (
     SELECT file_name, (place - 1)::INT AS cell_no,

@@ -71,12 +71,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("rank_no AS line_id", "file_name", "received_at", "line_text")
 
 
+def _header_names(header: str, separator: str) -> str:
+    """The cells of a header. One with an odd number of quotes still names the columns whose cells are sound."""
+    return f"IF({has_open_quote(header)}, {split_cells(header, separator, True)}, {split_cells(header, separator)})"
+
+
 def _headers(lines: DataFrame, separator: str) -> DataFrame:
     return aggregate(lines, ["file_name"], "min(struct(line_id, line_text)) AS header").selectExpr(
         "file_name",
         "header.line_id AS header_id",
         "header.line_text AS header_text",
-        f"{split_cells('header.line_text', separator)} AS names",
+        f"{_header_names('header.line_text', separator)} AS names",
     )
 
 
@@ -91,9 +96,7 @@ def _describe_files(lines: DataFrame, layout: FileLayout) -> DataFrame:
         positions=f"transform({literal(list(layout.columns))}, wanted -> int(array_position({columns}, wanted)))",
         file_tag=f"coalesce({', '.join(endings or ['0'])})",
     )
-    fault = f"""CASE WHEN file_tag IS NULL THEN 'bad_file_name'
-                     WHEN {has_open_quote("header_text")} THEN 'bad_header' END"""
-    return with_columns(described, file_fault=fault).drop("names")
+    return with_columns(described, file_fault="IF(file_tag IS NULL, 'bad_file_name', NULL)").drop("names")
 
 
 @dataclass(frozen=True)
@@ -105,10 +108,9 @@ class DelimitedFiles:
     files: Lookup
 
     @classmethod
-    def scan(cls, lines: DataFrame, layout: FileLayout, only: DataFrame | None = None) -> "DelimitedFiles":
-        """Find and interpret the header of every file, or ``only`` of those whose ``file_name`` a table lists."""
-        files = _describe_files(lines, layout)
-        return cls(lines, layout, Lookup.of(files if only is None else files.join(only, "file_name", "left_semi")))
+    def scan(cls, lines: DataFrame, layout: FileLayout) -> "DelimitedFiles":
+        """Find and interpret the header of every file."""
+        return cls(lines, layout, Lookup.of(_describe_files(lines, layout)))
 
     def parse(self) -> DataFrame:
         """Parse every line but blank ones and headers. Store the result, then take ``accepted`` and ``rejected``.
@@ -143,9 +145,14 @@ class DelimitedFiles:
         """The files that cannot be read at all, with a ``reason``."""
         return self.files.table.where("file_fault IS NOT NULL").selectExpr("file_name", "file_fault AS reason")
 
+    def damaged_headers(self) -> DataFrame:
+        """The files that are read although their ``header_text`` has an odd number of quotes."""
+        readable = self.files.table.where("file_fault IS NULL")
+        return readable.where(has_open_quote("header_text")).select("file_name", "header_text")
+
     def header_cells(self) -> DataFrame:
         """Each file's ``header_name`` per ``cell_no`` from 0, and the ``column_name`` it is read as, if it is."""
-        names = f"posexplode({split_cells('header_text', self.layout.separator)}) AS (cell_no, header_name)"
+        names = f"posexplode({_header_names('header_text', self.layout.separator)}) AS (cell_no, header_name)"
         column = f"get({literal(list(self.layout.columns))}, int(array_position(positions, cell_no + 1)) - 1)"
         cells = self.files.table.where("file_fault IS NULL").selectExpr("file_name", "positions", names)
         return with_columns(cells, column_name=column).drop("positions")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import aggregate, quoted, with_columns
-from modelmill.workspace import local_table, write_parquet
+from modelmill.workspace import hadoop_path, local_table, write_parquet
 
 # Every so many upserts, a version holds the whole table, so that readers can skip all earlier ones.
 FULL_EVERY = 32
@@ -14,6 +14,19 @@ FULL_EVERY = 32
 _MARKER = "_COMMITTED"
 
 
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as completely written."""
+    store, marker = hadoop_path(spark, f"{folder}/{_MARKER}")
+    store.createNewFile(marker)
+
+
+def numbered_folders(spark: SparkSession, prefix: str, committed: bool = True) -> list[int]:
+    """The numbers that complete a prefix to the path of a folder, by default a committed one, in rising order."""
+    store, pattern = hadoop_path(spark, f"{prefix}[0-9]*" + f"/{_MARKER}" * committed)
+    paths = (found.getPath().toString().removesuffix(f"/{_MARKER}") for found in store.globStatus(pattern) or [])
+    return sorted(int(path.rpartition("=")[2]) for path in paths)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A folder of ``version=N`` parts, each of which counts only once a marker says it is completely written.
@@ -24,18 +37,16 @@ class VersionedTable:
     spark: SparkSession
     folder: str
     schema: str
+    partition_by: Sequence[str] = ()
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        file_system, pattern = self._locate(f"{self.folder}/version=*/{_MARKER}")
-        markers = file_system.globStatus(pattern) or []
-        return sorted(int(marker.getPath().getParent().getName().removeprefix("version=")) for marker in markers)
+        return numbered_folders(self.spark, f"{self.folder}/version=")
 
     def write(self, version: int, frame: DataFrame) -> None:
         """Store one version."""
-        write_parquet(frame, self._part(version))
-        file_system, marker = self._locate(f"{self._part(version)}/{_MARKER}")
-        file_system.createNewFile(marker)
+        write_parquet(frame, self._part(version), self.partition_by)
+        commit(self.spark, self._part(version))
 
     def read(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows of all complete versions, or of those given, with their ``version``."""
@@ -54,18 +65,17 @@ class VersionedTable:
 
     def current(self, keys: Sequence[str], versions: Sequence[int] | None = None) -> DataFrame:
         """The newest row of each key of a table written by ``upsert``, over all versions or those given."""
+        return _newest(self.recent(versions), keys)
+
+    def recent(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """What ``current`` chooses from: the rows from the last full version on, which takes no shuffle."""
         versions = self.versions() if versions is None else versions
         last_full = max(versions, default=0) // FULL_EVERY * FULL_EVERY
-        return _newest(self.read([version for version in versions if version >= last_full]), keys)
+        return self.read([version for version in versions if version >= last_full])
 
     def _part(self, version: int) -> str:
         return f"{self.folder}/version={version}"
 
-    def _locate(self, path: str) -> tuple:
-        """A path as Hadoop sees it, so that every store Spark can write to works."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
-
 
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = [name for name in changes.columns if name != "version"]

@@ -3,6 +3,8 @@
 Files wait for their partners in stored tables rather than in streaming state, which is no place for large files
 that may wait for ever. Each micro-batch judges afresh only the shards that it brings a file for. A shard's images
 are those written with its latest verdict, so a late plain file can replace, or revoke, those of its gzipped twin.
+
+Waiting files and their audits are partitioned by a hash of the shard, so a late file reads only its own ``bucket``.
 """
 
 import math
@@ -13,15 +15,18 @@ from pyspark.sql import DataFrame
 from modelmill.functions.matrices import map_rows
 from modelmill.functions.sql import with_columns
 from modelmill.operators.joins import Lookup
-from modelmill.sources.idx import AUDIT_SCHEMA, IdxFiles, audit_files, mark_superseded
+from modelmill.sources.idx import AUDIT_SCHEMA, IdxFiles, audit_files, mark_superseded, with_names
 from modelmill.sources.results import Results
 from modelmill.sources.versions import VersionedTable
 from modelmill.streaming.sinks import for_each_batch
-from modelmill.workspace import in_parallel
+from modelmill.workspace import Scratch, in_parallel
+
+# Part of the stored layout: a folder can be continued only with the number that it was begun with.
+BUCKETS = 16
 
 _SCHEMAS = {
-    "arrivals": "file_path string, file_bytes binary",
-    "audits": AUDIT_SCHEMA,
+    "arrivals": "file_path string, file_bytes binary, bucket int",
+    "audits": f"{AUDIT_SCHEMA}, arrived_in bigint, bucket int",
     "images": "shard string, ordinal bigint, split_name string, label int, pixels binary, pixel_sum bigint",
     "verdicts": "shard string, reason string, judged_in bigint",
 }
@@ -48,24 +53,39 @@ class PairedImages:
         """The shards that are rejected or still wait for a file, with a ``reason``."""
         return self._verdicts().where("reason IS NOT NULL").select("shard", "reason")
 
+    def files_touched_by(self, batch_id: int) -> IdxFiles:
+        """All files so far of the shards that a micro-batch brought one for."""
+        audits = self._table("audits")
+        new = audits.read([batch_id])
+        buckets = [bucket for (bucket,) in new.select("bucket").distinct().collect()]
+        known = audits.recent(range(batch_id + 1))
+        shards = new.where(f"arrived_in = {batch_id}").select("shard")
+        audit = Lookup.of(mark_superseded(known.where(known.bucket.isin(buckets)).join(shards, "shard", "left_semi")))
+        images = audit.table.where("file_kind = 'images' AND NOT superseded")
+        versions, buckets = images.selectExpr("collect_set(arrived_in)", "collect_set(bucket)").first()
+        waiting = self._table("arrivals").read(versions)
+        return IdxFiles(waiting.where(waiting.bucket.isin(buckets)), audit)
+
     def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.results.spark, self.results.path(name), _SCHEMAS[name])
+        partition_by = ["bucket"] if name in ("arrivals", "audits") else []
+        return VersionedTable(self.results.spark, self.results.path(name), _SCHEMAS[name], partition_by)
 
     def _verdicts(self) -> DataFrame:
         return self._table("verdicts").current(["shard"])
 
     def _pair(self, files: DataFrame, batch_id: int) -> None:
-        arrivals, audits = self._table("arrivals"), self._table("audits")
+        bucket = f"int(pmod(xxhash64(shard), {BUCKETS}))"
+        arrived = with_names(files).selectExpr("file_path", "file_bytes", f"{bucket} AS bucket")
+        audit = with_columns(audit_files(files, with_labels=True), arrived_in=f"{batch_id}L", bucket=bucket)
         in_parallel(
             self.results.spark,
-            lambda: arrivals.write(batch_id, files),
-            lambda: audits.write(batch_id, audit_files(files, with_labels=True)),
+            lambda: self._table("arrivals").write(batch_id, arrived),
+            lambda: self._table("audits").upsert(batch_id, audit, ["file_path"]),
         )
-        touched = audits.read().join(audits.read([batch_id]).select("shard"), "shard", "left_semi")
-        audit = Lookup.of(mark_superseded(touched))
-        holding_images = audit.table.where("file_kind = 'images' AND NOT superseded").select("version").distinct()
-        waiting = IdxFiles(arrivals.read([row.version for row in holding_images.collect()]), audit)
+        with Scratch(self.results.spark):
+            self._judge(self.files_touched_by(batch_id), batch_id)
 
+    def _judge(self, waiting: IdxFiles, batch_id: int) -> None:
         brightness = map_rows(lambda rows: rows.sum(1, float, keepdims=True), "pixels", math.prod(self.size))
         images = waiting.labelled_images(self.size, self.classes).withColumn("pixel_sum", brightness[0].cast("bigint"))
         self._table("images").write(batch_id, images)

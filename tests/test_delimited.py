@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 import pytest
 
 from modelmill.datasets import credit, wine
+from modelmill.jobs import wine_deliveries
 from modelmill.jobs.wine_deliveries import MergedWines
 from modelmill.plans import features, ingest
 from modelmill.sources.delimited import DelimitedFiles, FileLayout, accepted, read_lines, rejected
 from modelmill.sources.tables import read_table
 from modelmill.sources.versions import VersionedTable
-from tests.support import line_rows, write_rows
+from tests.support import line_rows, shuffled_columns, write_rows
 
 CODED_HEADER = ",".join(["", *(f"X{number}" for number in range(1, 24)), "Y"])
 
@@ -65,16 +66,23 @@ def test_rejected_lines_and_files_get_a_reason(scan):
         {
             "a-red.csv": ["alcohol;quality", '9;"5', "9;5;1", '"9;5";1'],
             "b-RED.csv": ["alcohol", "9"],
-            "c-red.csv": ['"alcohol', "9"],
         },
         wine.LAYOUT,
     )
-    reasons = [(2, "open_quote"), (3, "too_many_cells"), (6, "bad_file_name"), (8, "bad_header")]
+    reasons = [(2, "open_quote"), (3, "too_many_cells"), (6, "bad_file_name")]
     assert values(rejected(files.parse()), "line_id", "reason") == reasons
-    assert sorted(files.rejected_files().collect()) == [("b-RED.csv", "bad_file_name"), ("c-red.csv", "bad_header")]
+    assert sorted(files.rejected_files().collect()) == [("b-RED.csv", "bad_file_name")]
     assert values(accepted(files.parse()), "line_id", "alcohol", "quality") == [(4, None, 1.0)]
 
 
+def test_a_damaged_header_still_names_its_sound_columns(scan):
+    headers = {"a-red.csv": 'alcohol;quality;size 5" cask', "b-red.csv": '"pH;"a;b";"quality";alcohol'}
+    lines = {"a-red.csv": ["9;5;1", "10;6"], "b-red.csv": ["3;0;7;11"]}
+    files = scan({name: [header, *lines[name]] for name, header in headers.items()}, wine.LAYOUT)
+    assert values(accepted(files.parse()), "alcohol", "quality", "ph") == [(9, 5, None), (10, 6, None), (11, 7, None)]
+    assert dict(files.damaged_headers().collect()) == headers
+
+
 def test_embedded_headers_need_a_whole_matching_cell(scan):
     lines = ["Unnamed: 0,Y,X1,LIMIT_BAL", 'id,y,"Limit_Bal"', "limit_bal?,1,20,30", "Unnamed: 0,Y,X1"]
     rows = accepted(scan({"export.csv": lines}, credit.LAYOUT).parse())
@@ -90,6 +98,14 @@ def test_a_layout_can_be_discovered_from_the_headers(spark, tmp_path):
     assert sorted(rows.collect()) == [(2, "a.csv", 2, 3, None), (4, "b.csv", 5, None, 4)]
 
 
+def test_files_of_unknown_layouts_are_stacked_by_column_name(spark, tmp_path):
+    write_rows(tmp_path, "wine_lines", line_rows({"a": ["pH;fixed acidity", "3;7", '"'], "b": ["age;pH", "2;4"]}))
+    write_rows(tmp_path, "credit_lines", line_rows({"c": ["ID,age,Y", "1,40,x"]}))
+    rows = ingest.discovered_files_read(spark, str(tmp_path)).select("source_table", "pH", "fixed acidity", "age", "Y")
+    wines = [("wine_lines", 3, 7, None, None), ("wine_lines", 4, None, 2, None)]
+    assert sorted(rows.collect()) == [("credit_lines", None, None, 40, None), *wines]
+
+
 def test_cleaning_drops_repeats_before_it_repairs(spark, tmp_path, results):
     lines = [account(1, sex=2), account(2, sex=2), account(3, sex=9), account(4, "?"), account(5, 5, 2, 0, 0)]
     files = {"a.csv": [CODED_HEADER, *lines], "no_target.csv": ["X1", "5"], "empty.csv": [CODED_HEADER]}
@@ -151,6 +167,28 @@ class TestDeliveries:
         expected = [(11, 7.0, 3), (12, None, 2), (102, 8.0, 1), (201, 9.0, 1)]
         assert values(merged.read(), "line_id", "alcohol", "copies") == expected
 
+    @pytest.mark.parametrize("listed_files", [0, 1000])
+    def test_a_delivery_works_only_on_what_it_brings(self, deliver, results, monkeypatch, listed_files):
+        merged, seen = MergedWines(results), {}
+        merged.merge_new_files(deliver("a-red.csv", ["7", "8", "9"], 100, month=3))
+        scan, touched_by = DelimitedFiles.scan, MergedWines.touched_by
+
+        def watched_scan(lines, layout):
+            seen["files"] = {row.file_name for row in lines.collect()}
+            return scan(lines, layout)
+
+        def watched_touch(*arguments):
+            stored = touched_by(*arguments)
+            seen["stored"] = values(stored, "alcohol"), shuffled_columns(stored)
+            return stored
+
+        monkeypatch.setattr(wine_deliveries, "MAX_LISTED_FILES", listed_files)
+        monkeypatch.setattr(DelimitedFiles, "scan", watched_scan)
+        monkeypatch.setattr(MergedWines, "touched_by", watched_touch)
+        deliver("b-red.csv", ["8"], 1, month=3)
+        merged.merge_new_files(deliver("c-red.csv", ["10"], 200, month=3))
+        assert seen == {"files": {"b-red.csv", "c-red.csv"}, "stored": ([(8,)], [])}
+
     def test_a_run_that_stops_before_the_ledger_is_repeated_safely(self, deliver, results, monkeypatch):
         deliver("a-red.csv", ["7"], 1, month=1)
         lines = deliver("b-red.csv", ["7"], 10, month=2)

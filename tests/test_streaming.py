@@ -8,6 +8,7 @@ import pytest
 from modelmill.plans import networks, streams
 from modelmill.plans.sql import statement
 from modelmill.sources import versions
+from modelmill.streaming.idx_pairing import BUCKETS
 from tests import brute_force
 from tests.support import assert_same_rows, file_rows, image_file, in_order, label_file, load, run_sql, write_rows
 
@@ -87,3 +88,17 @@ def test_a_late_plain_file_replaces_or_revokes_its_twin(spark, tmp_path, results
     assert after({"train-labels-idx1-ubyte.gz": label_file([3], packed=True)}) == ([(3, 784)], [])
     assert after({"train-images-idx3-ubyte": image_file(255 * ones)}) == ([(3, 255 * 784)], [])
     assert after({"train-labels-idx1-ubyte": label_file([255])}) == ([], [("train", "bad_label")])
+
+
+def test_a_late_label_file_reads_only_the_partition_of_its_shard(spark, tmp_path, results):
+    images = {f"{shard}/train-images-idx3-ubyte": image_file(np.ones((1, 28, 28))) for shard in range(40)}
+    write_rows(tmp_path, "idx_files", file_rows(images), "images")
+    streams.stream_idx_pairing(spark, str(tmp_path), results.folder)
+    own = spark.sql(f"SELECT 'bucket=' || pmod(xxhash64('7/train'), {BUCKETS})").first()[0]
+    others = [path for path in Path(results.folder).glob("*/version=0/bucket=*/*.parquet") if path.parent.name != own]
+    # Corrupted on purpose, so that reading any other partition fails.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+    write_rows(tmp_path, "idx_files", file_rows({"7/train-labels-idx1-ubyte": label_file([3])}), "label")
+    paired = streams.stream_idx_pairing(spark, str(tmp_path), results.folder)
+    assert others and paired.select("shard", "digit").collect() == [("7/train", 3)]
