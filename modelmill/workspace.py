@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from modelmill.functions.sql import quoted
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false", "compression": "none"}
 
 _lock = threading.Lock()
 _cache_users: Counter[int] = Counter()
@@ -100,27 +100,29 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     packed.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns."""
+def written(frame: DataFrame, plain: bool = False) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns.
+
+    A table of hashes is best stored ``plain``, since dictionaries and compression cost time and cannot shrink it.
+    """
     spark = frame.sparkSession
     path = new_folder(spark, "intermediate")
-    frame.write.parquet(path)
+    frame.write.options(**_PLAIN_PARQUET if plain else {}).parquet(path)
     _made(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, not at some later garbage collection.
-
-    For chains of steps that store their results, and so never come back to an earlier shuffle.
-    """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some SQL settings of a session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
