@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.expressions import let, plain_spaces, unused_name
 from modelmill.operators.joins import Lookup
-from modelmill.workspace import Scratch, checkpoint, in_parallel, releasing_shuffles, written
+from modelmill.workspace import Scratch, checkpoint, in_parallel, using_settings, written
 
 # Each word flips one bit of a signature. Besides that of all its words, a long line has those of subsets, which are
 # picked by these bits of a hash. Together they make a bitmap of 128 or 256 bits.
@@ -20,6 +20,12 @@ _DIGEST = ("digest_high", "digest_low")
 _SUMMARY = ("size", "signature", *_SUBSETS)
 # 64 bits tell two lines apart only if similar ones may differ in clearly fewer than 32 words.
 _TOLERANCE_PER_SIGNATURE = 20
+_SETTINGS = {
+    # Every step stores its result, so its shuffle files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark forbids these for the sake of correlated ones. The table of rarities depends on no row.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+}
 
 
 def dedup_lines(
@@ -43,7 +49,7 @@ def dedup_lines(
     texts = documents.selectExpr(f"{identity} AS document", f"{body} AS text")
     document, removed = unused_name(documents, "document"), unused_name(documents, "removed")
 
-    with Scratch(documents.sparkSession) as scratch, releasing_shuffles(documents.sparkSession):
+    with Scratch(documents.sparkSession) as scratch, using_settings(documents.sparkSession, _SETTINGS):
         places = _later_matches(texts, threshold, counters).selectExpr(f"place.document AS {document}", "place.line_no")
         removals = scratch.keep(aggregate(places, [document], f"collect_set(line_no) AS {removed}"))
 
@@ -66,7 +72,7 @@ def _later_matches(texts: DataFrame, threshold: Fraction, counters: int) -> Data
     firsts = Lookup.of(aggregate(copied, [*_DIGEST, "copies"], "min(place) AS first"))
     marked = firsts.attach(lines, _DIGEST, "left")
     sets = with_columns(marked.where("first IS NULL OR place = first"), copies="coalesce(copies, 1)")
-    postings = _postings(sets, threshold, _rarity_levels(sets, counters))
+    postings = _postings(sets, threshold, counters)
     return marked.where("place != first").select("place").union(_similar_to_earlier(postings, sets, texts, threshold))
 
 
@@ -85,27 +91,22 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     )
 
 
-def _rarity_levels(sets: DataFrame, counters: int) -> list[int]:
-    """A level for each hashed counter of words, rising up to 31 with the logarithm of the lines that hold them."""
+def _rarity_levels(sets: DataFrame, counters: int) -> Column:
+    """An array with an entry for each hashed counter of words: the logarithm of its count, in the leading five bits."""
     slots = sets.selectExpr("explode(words) AS word").selectExpr(f"word & {counters - 1} AS slot")
-    counted = aggregate(slots, ["slot"], "least(31, int(log2(count(*)))) AS level").where("level > 0")
-    levels = [0] * counters
-    for level, members in aggregate(counted, ["level"], "collect_list(slot)").collect():
-        for slot in members:
-            levels[slot] = level
-    return levels
+    every_slot = sets.sparkSession.range(counters).selectExpr("int(id)")
+    counted = aggregate(slots.union(every_slot), ["slot"], "least(31, int(log2(count(*)))) AS level")
+    in_order = counted.selectExpr("sort_array(collect_list(slot * 32L + level)) AS entries")
+    return checkpoint(in_order.selectExpr("transform(entries, entry -> shiftleft(int(entry % 32), 26))")).scalar()
 
 
-def _postings(sets: DataFrame, threshold: Fraction, levels: list[int]) -> DataFrame:
+def _postings(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """A row for each ``token`` in a set's prefix of rarest words, with its ``position`` and a summary of the set."""
-    # Sent as one text, which the optimiser folds into a constant array.
-    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<int>")
+    levels = _rarity_levels(sets, counters)
 
     def token(word: Column) -> Column:
-        """A word's hash with its level in the leading bits, so that sorting tokens puts rare words first."""
-        level = table[word.bitwiseAND(len(levels) - 1)]
-        # Spark sorts an array much faster if it knows that there are no nulls.
-        return F.coalesce(F.shiftleft(level, 26).bitwiseOR(F.shiftrightunsigned(word, 6)), F.lit(0))
+        """A word's hash behind its level, so that rare words sort first. Arrays known to have no null sort faster."""
+        return F.coalesce(levels[word.bitwiseAND(counters - 1)].bitwiseOR(F.shiftrightunsigned(word, 6)), F.lit(0))
 
     def signature(words: str) -> str:
         return f"aggregate({words}, 0L, (bits, word) -> bits ^ shiftleft(1L, word))"
