@@ -66,7 +66,7 @@ def dedup_lines(
 
 def _later_matches(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """The ``place`` of every line to remove. Equal lines enter the join as one, at their first place."""
-    lines = written(_hashed_lines(texts))
+    lines = written(_hashed_lines(texts), plain=True)
     counts = Lookup.of(aggregate(lines, _DIGEST, "count(*) AS copies").where("copies > 1"))
     copied = counts.attach(lines.select(*_DIGEST, "place"), _DIGEST)
     firsts = Lookup.of(aggregate(copied, [*_DIGEST, "copies"], "min(place) AS first"))
@@ -117,14 +117,14 @@ def _postings(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
         return f"IF(size(words) > {longest_without}, {signature(subset)}, NULL) AS {name}"
 
     top, bottom = threshold.as_integer_ratio()
+    # No signature is null and no prefix empty. Without "coalesce" and "outer", Spark computes both again to test that.
     summaries = sets.withColumn("tokens", F.sort_array(F.transform("words", token))).selectExpr(
         "set_no",
         "size(words) AS size",
-        f"{signature('words')} AS signature",
+        f"coalesce({signature('words')}, 0) AS signature",
         *map(signature_if_long, _SUBSETS),
         f"slice(tokens, 1, int(size(words) * {bottom - top}L DIV {bottom}) + 1) AS prefix",
     )
-    # No prefix is empty. Saying "outer" keeps the optimiser from computing them all a second time to test that.
     return summaries.selectExpr("set_no", *_SUMMARY, "posexplode_outer(prefix) AS (position, token)")
 
 
