@@ -125,7 +125,11 @@ def _postings(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
         *map(signature_if_long, _SUBSETS),
         f"slice(tokens, 1, int(size(words) * {bottom - top}L DIV {bottom}) + 1) AS prefix",
     )
-    return summaries.selectExpr("set_no", *_SUMMARY, "posexplode_outer(prefix) AS (position, token)")
+    postings = summaries.selectExpr("set_no", *_SUMMARY, "posexplode_outer(prefix) AS (position, token)")
+    # A token is posted in each band of lengths from its set's up to that of the longest partner its position allows.
+    longest = f"greatest(size, (size - position) * {bottom + top}L DIV {top} - size)"
+    banded = with_columns(postings, band=f"explode(sequence(int(2 * ln(size)), int(2 * ln({longest}))))")
+    return with_columns(banded, token="hash(token, band)").drop("band")
 
 
 def _may_match(threshold: Fraction) -> Column:
