@@ -2,7 +2,8 @@
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass, replace
 from functools import partial
 from inspect import signature
 from typing import NamedTuple
@@ -19,6 +20,7 @@ from modelmill.sources.idx import read_files
 from modelmill.sources.pixel_rows import read_pixel_rows
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
+from modelmill.workspace import Scratch
 
 
 class Workflow(NamedTuple):
@@ -51,6 +53,41 @@ _FILE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "digit_rows": read_pixel_rows,
 }
 
+# Settings by the name of the job parameter, or the field within one, that they change: flag, type and meaning.
+_SETTINGS = {
+    "max_correlation": ("--max-correlation", float, "drop a feature that correlates more with an earlier one"),
+    "top": ("--top-features", int, "how many features to select"),
+    "test_share": ("--test-share", float, "the share of rows to hold out"),
+    "max_depth": ("--max-depth", int, "the depth of a tree"),
+    "min_rows": ("--min-rows", int, "the fewest rows with which a tree node is split"),
+    "epochs": ("--epochs", int, "passes over the train rows"),
+    "batch_size": ("--batch-size", int, "rows per training step"),
+    "learning_rate": ("--learning-rate", float, "the size of a training step"),
+    "replicas": ("--replicas", int, "copies of a network that train side by side, one task each"),
+    "local_epochs": ("--local-epochs", int, "epochs between two averagings of the replicas"),
+    "averagings_per_epoch": ("--averagings-per-epoch", int, "how often in an epoch the replicas are averaged"),
+    "seed": ("--seed", int, "decides splits, samples, batches and starting weights"),
+}
+
+
+def with_settings(run: Callable, settings: Mapping[str, object]) -> Callable:
+    """A job with other settings. It is an error if the job has no use for one."""
+    unused = set(settings)
+
+    def changed(name: str, value: object) -> object:
+        if name in settings:
+            unused.discard(name)
+            return settings[name]
+        if not is_dataclass(value):
+            return value
+        return replace(value, **{part.name: changed(part.name, getattr(value, part.name)) for part in fields(value)})
+
+    presets = (preset for preset in signature(run).parameters.values() if preset.default is not preset.empty)
+    arguments = {preset.name: changed(preset.name, preset.default) for preset in presets}
+    if unused:
+        raise ValueError(f"this workflow has no setting {', '.join(sorted(unused))}")
+    return partial(run, **arguments)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the workflow that the arguments name."""
@@ -63,22 +100,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--select-on-train",
         action="store_true",
+        default=None,
         help="keep held-out rows out of feature selection (workflows that select features)",
     )
+    for name, (flag, kind, meaning) in _SETTINGS.items():
+        parser.add_argument(flag, dest=name, type=kind, help=meaning)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
     table_name, run = WORKFLOWS[options.workflow]
-    if options.select_on_train:
-        if "select_on_train" not in signature(run).parameters:
-            parser.error(f"{options.workflow} does not take --select-on-train")
-        run = partial(run, select_on_train=True)
+    given = {name: value for name in [*_SETTINGS, "select_on_train"] if (value := getattr(options, name)) is not None}
+    try:
+        run = with_settings(run, given)
+    except ValueError as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("modelmill").setLevel(logging.INFO)
     spark = build_session(options.master)
-    if options.files:
-        table = _FILE_READERS[table_name](spark, options.files)
-    else:
-        table = read_table(spark, options.tables, table_name)
-    run(table, Results(spark, options.results)).show()
-    print(f"The results are in {options.results}")
+    with Scratch(spark):
+        if options.files:
+            table = _FILE_READERS[table_name](spark, options.files)
+        else:
+            table = read_table(spark, options.tables, table_name)
+        run(table, Results(spark, options.results)).show()
+    print(f"The results are in the last run of {options.results}")

@@ -34,7 +34,7 @@ class Classifier:
 SMALL_CNN = Classifier(
     "small_cnn",
     Network((1, *SIZE), (Convolution(4, 3, "relu"), Dense(32, "relu"), Dense(CLASSES)), "softmax"),
-    Recipe("sgd", learning_rate=0.001, batch_size=32, epochs=5, start="small", stretch=True),
+    Recipe("sgd", learning_rate=0.001, batch_size=32, epochs=5, start="small", replicas=4, stretches=(1, 2, 4, 8)),
 )
 # LeCun, Bottou, Bengio and Haffner (1998).
 LENET5 = Classifier(
@@ -50,7 +50,15 @@ LENET5 = Classifier(
         ),
         "softmax",
     ),
-    Recipe("adam", learning_rate=0.001, batch_size=64, epochs=5, start="lecun_uniform", stretch=True),
+    Recipe(
+        "adam",
+        learning_rate=0.001,
+        batch_size=64,
+        epochs=5,
+        start="lecun_uniform",
+        averagings_per_epoch=2,
+        stretches=(1, 3, 8),
+    ),
 )
 
 

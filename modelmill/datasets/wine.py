@@ -49,8 +49,9 @@ REGRESSION_RULE = replace(RATING_RULE, top=7)
 
 @dataclass(frozen=True)
 class Regressor:
-    """A way to learn the quality score. ``rounding`` applies to the number of held-out rows."""
+    """A way to learn the quality score, stored under a ``name``. ``rounding`` applies to the held-out rows."""
 
+    name: str
     network: Network
     recipe: Recipe
     scales_target: bool
@@ -58,14 +59,16 @@ class Regressor:
 
 
 SGD_REGRESSOR = Regressor(
+    "wine_mlp",
     Network.dense(REGRESSION_RULE.top, [32, 16], "tanh", "squared"),
-    Recipe("sgd", learning_rate=0.01, batch_size=64, epochs=500, start="glorot", local_epochs=50, shard_steps=8),
+    Recipe("sgd", learning_rate=0.01, batch_size=64, epochs=500, start="glorot", local_epochs=50),
     scales_target=True,
     rounding="down",
 )
 ADAM_REGRESSOR = Regressor(
+    "wine_relu_mlp",
     Network.dense(REGRESSION_RULE.top, [16, 8], "relu", "squared"),
-    Recipe("adam", learning_rate=0.001, batch_size=200, epochs=500, l2=0.0001, local_epochs=50, shard_steps=8),
+    Recipe("adam", learning_rate=0.001, batch_size=200, epochs=500, l2=0.0001, local_epochs=50),
     scales_target=False,
     rounding="up",
 )

@@ -11,18 +11,19 @@ from modelmill.operators import metrics
 from modelmill.operators.cleaning import drop_incomplete, drop_repeats, repair_codes
 from modelmill.operators.profiling import class_shares, missing_counts
 from modelmill.operators.sampling import DEFAULT_SEED, stratified_split
-from modelmill.operators.selection import Selection, select_features
+from modelmill.operators.selection import Selection, SelectionRule, select_features
 from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
-from modelmill.sources.results import Results
+from modelmill.sources.results import Results, whole_run
 from modelmill.workspace import in_parallel, written
 
 _IS_TRAIN = "split_name = 'train'"
 
 
 def read_exports(lines: DataFrame, results: Results) -> DataFrame:
-    """One row of named numbers per readable line. Writes ``rejected_lines``."""
-    parsed = results.write("parsed_lines", DelimitedFiles.scan(lines, credit.LAYOUT).parse())
-    results.write("rejected_lines", rejected(parsed))
+    """One row of named numbers per readable line. Writes ``rejected_lines`` and ``damaged_headers``."""
+    files = DelimitedFiles.scan(lines, credit.LAYOUT)
+    parsed = results.write("parsed_lines", files.parse())
+    results.write_all(rejected_lines=rejected(parsed), damaged_headers=files.damaged_headers())
     return accepted(parsed).drop("file_name")
 
 
@@ -35,6 +36,7 @@ def _complete_rows(lines: DataFrame, results: Results) -> DataFrame:
     return results.write_all(
         unrepaired=drop_repeats(complete, credit.COLUMNS, "line_id").drop("copies"),
         rejected_lines=rejected(parsed),
+        damaged_headers=files.damaged_headers(),
         files_without_target=files.files_lacking(credit.TARGET),
         missing_counts=missing_counts(accepted(parsed), credit.COLUMNS),
     )["unrepaired"]
@@ -44,13 +46,13 @@ def _repaired(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     return repair_codes(rows, credit.REPAIRS, counted).drop("repaired")
 
 
-def _split(rows: DataFrame, seed: int) -> DataFrame:
-    return stratified_split(rows.where(credit.HAS_BINARY_TARGET), ["line_id"], credit.TARGET, seed=seed)
+def _split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
+    return stratified_split(rows.where(credit.HAS_BINARY_TARGET), ["line_id"], credit.TARGET, test_share, seed)
 
 
-def _select(rows: DataFrame) -> Selection:
+def _select(rows: DataFrame, rule: SelectionRule) -> Selection:
     whole_classes = with_columns(rows, **{credit.TARGET: f"{credit.TARGET} - {credit.TARGET} % 1"})
-    return select_features(whole_classes, credit.SELECTION_RULE)
+    return select_features(whole_classes, rule)
 
 
 def _selection_tables(selection: Selection) -> dict[str, DataFrame]:
@@ -61,6 +63,7 @@ def _selection_tables(selection: Selection) -> dict[str, DataFrame]:
     }
 
 
+@whole_run
 def clean_exports(lines: DataFrame, results: Results) -> DataFrame:
     """The rows without repeats, gaps or unknown codes, written as ``clean``. Fails if no file has the target."""
     return results.write("clean", _repaired(_complete_rows(lines, results)))
@@ -91,7 +94,15 @@ def audit_cleaning(lines: DataFrame) -> DataFrame:
     )
 
 
-def choose_features(lines: DataFrame, results: Results, select_on_train: bool = False) -> DataFrame:
+@whole_run
+def choose_features(
+    lines: DataFrame,
+    results: Results,
+    select_on_train: bool = False,
+    rule: SelectionRule = credit.SELECTION_RULE,
+    test_share: float = 0.2,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
     """Prune, rate and select the features of the clean rows.
 
     With ``select_on_train``, the rows that ``fit_classifier`` holds out are set aside first. They then influence
@@ -99,24 +110,34 @@ def choose_features(lines: DataFrame, results: Results, select_on_train: bool =
     """
     rows = _complete_rows(lines, results)
     if select_on_train:
-        rows = results.write("split", _split(rows, DEFAULT_SEED), partition_by=["split_name"]).where(_IS_TRAIN)
-    return results.write_all(**_selection_tables(_select(_repaired(rows))))["rating"]
+        rows = results.write("split", _split(rows, test_share, seed), partition_by=["split_name"]).where(_IS_TRAIN)
+    return results.write_all(**_selection_tables(_select(_repaired(rows), rule)))["rating"]
 
 
-def fit_classifier(lines: DataFrame, results: Results, recipe: Recipe, select_on_train: bool = False) -> DataFrame:
-    """Train a network on the best features to predict default, and test it on a fifth of each class.
+@whole_run
+def fit_classifier(
+    lines: DataFrame,
+    results: Results,
+    recipe: Recipe,
+    select_on_train: bool = False,
+    rule: SelectionRule = credit.SELECTION_RULE,
+    test_share: float = 0.2,
+) -> DataFrame:
+    """Train a network on the best features to predict default, and test it on a share of each class.
 
     Features are chosen on all rows unless ``select_on_train`` keeps the held-out ones out of that choice.
     """
     spark = results.spark
     rows = _complete_rows(lines, results)
     if select_on_train:
-        split = _split(rows, recipe.seed)
+        split = _split(rows, test_share, recipe.seed)
         split = _repaired(split, counted=split.where(_IS_TRAIN))
-        selection = _select(split.where(_IS_TRAIN))
+        selection = _select(split.where(_IS_TRAIN), rule)
     else:
         clean = _repaired(rows)
-        split, selection = in_parallel(spark, lambda: _split(clean, recipe.seed), lambda: _select(clean))
+        split, selection = in_parallel(
+            spark, lambda: _split(clean, test_share, recipe.seed), lambda: _select(clean, rule)
+        )
     model, progress = TableModel.fit(split, ["line_id"], selection.selected, credit.TARGET, credit.CLASSIFIER, recipe)
 
     scored = model.classify(split)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from modelmill.operators.metrics import class_metrics, confusion_counts
 from modelmill.operators.reports import run_report
 from modelmill.operators.sampling import proportional_split, sample_exact_by
 from modelmill.sources.idx import IdxFiles
-from modelmill.sources.results import Results
+from modelmill.sources.results import Results, whole_run
 from modelmill.workspace import cached, in_parallel, local_table, spread
 
 IDX_KEYS = ["shard", "ordinal"]
@@ -93,7 +94,7 @@ def fit_classifier(
     Writes ``predictions``, ``history``, ``settings``, ``report``, ``sample_predictions`` and ``net_weights``.
     """
     spark, network, recipe = results.spark, classifier.network, classifier.recipe
-    with sharded(_examples(images, keys), network, recipe.shard_rows) as shards:
+    with sharded(_examples(images, keys), network, recipe.replicas) as shards:
         progress = train(shards, recipe.new_model(network), recipe)
 
     scored = classify_images(images, progress.model).select(*keys, "split_name", "digit", "probabilities", "prediction")
@@ -116,6 +117,7 @@ def fit_classifier(
     return predictions
 
 
+@whole_run
 def fit_from_files(
     files: DataFrame, results: Results, classifier: digits.Classifier, sample: Mapping[str, int] | None = None
 ) -> DataFrame:
@@ -124,23 +126,29 @@ def fit_from_files(
         images = sample_paired_images(files, results, sample, classifier.recipe.seed)
     else:
         images = read_paired_images(files, results)
-    with cached(images):
-        return fit_classifier(images, IDX_KEYS, classifier, results)
+    return fit_classifier(images, IDX_KEYS, classifier, results)
 
 
-def fit_from_rows(rows: DataFrame, results: Results, classifier: digits.Classifier) -> DataFrame:
+@whole_run
+def fit_from_rows(
+    rows: DataFrame,
+    results: Results,
+    classifier: digits.Classifier,
+    test_share: float | Fraction = digits.FLAT_TEST_FRACTION,
+) -> DataFrame:
     """``fit_classifier`` on the labelled images of a flat table, of which every digit gives its share to the test."""
     labelled = read_flat_images(rows, results).where("digit IS NOT NULL").select("image_id", "digit", "pixels")
     with cached(labelled) as images:
-        split = proportional_split(images, ["image_id"], "digit", digits.FLAT_TEST_FRACTION, classifier.recipe.seed)
-        return fit_classifier(split, ["image_id"], classifier, results)
+        split = proportional_split(images, ["image_id"], "digit", test_share, classifier.recipe.seed)
+    return fit_classifier(split, ["image_id"], classifier, results)
 
 
+@whole_run
 def fine_tune(files: DataFrame, results: Results, classifier: digits.Classifier, model: Model) -> DataFrame:
     """Go on training a model on binary files. Returns its learning curves from epoch 0 and saves its weights."""
     recipe = classifier.recipe
     examples = _examples(read_paired_images(files, results), IDX_KEYS)
-    with sharded(examples, model.network, recipe.shard_rows) as shards:
+    with sharded(examples, model.network, recipe.replicas) as shards:
         progress = train(shards, model, recipe, measure_start=True)
     return results.write_all(
         history=progress.history_table(results.spark),
@@ -156,6 +164,7 @@ def _try_training(shards: Shards, start: Model, recipe: Recipe) -> Progress:
         return Progress(start)
 
 
+@whole_run
 def sweep_rates(files: DataFrame, results: Results, classifier: digits.Classifier, rates: Sequence[float]) -> DataFrame:
     """Train from the same weights at several rates, side by side on shared shards, and save the best model.
 
@@ -165,7 +174,7 @@ def sweep_rates(files: DataFrame, results: Results, classifier: digits.Classifie
     start = recipe.new_model(classifier.network)
     recipes = [replace(recipe, learning_rate=rate) for rate in sorted(rates)]
     examples = _examples(read_paired_images(files, results), IDX_KEYS)
-    with sharded(examples, classifier.network, recipe.shard_rows) as shards:
+    with sharded(examples, classifier.network, recipe.replicas) as shards:
         runs = in_parallel(spark, *(partial(_try_training, shards, start, candidate) for candidate in recipes))
     best = max(range(len(runs)), key=lambda place: runs[place].final("test").accuracy or 0.0)
     figures = []

@@ -33,8 +33,7 @@ def refine(
     results: Results,
 ) -> DataFrame:
     """Step along the gradient of all examples, save the weights, and return the figures per ``step_no`` from 0."""
-    with sharded(examples, model.network) as shards:
-        progress = descend(shards, model, optimizer, rate, steps)
+    progress = descend(examples, model, optimizer, rate, steps)
     results.write("net_weights", weights_table(results.spark, progress.model, model_name))
     return progress.history_table(results.spark).selectExpr("epoch_no AS step_no", "row_count", "loss", "accuracy")
 
@@ -44,12 +43,12 @@ def _trainable(accounts: DataFrame) -> DataFrame:
 
 
 def compare_recipes(accounts: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
-    """The learning curves, by ``optimizer``, of default classifiers trained side by side on one split."""
+    """The learning curves, by ``optimizer``, of default classifiers trained side by side on the same shards."""
     spark, network = accounts.sparkSession, credit.CLASSIFIER.with_inputs(len(credit.FEATURES))
     split = stratified_split(_trainable(accounts), ["account_id"], credit.TARGET)
     scaler = Scaler.fit(split.where("split_name = 'train'"), credit.FEATURES)
     examples = as_examples(split, ["account_id"], scaler.scaled_inputs(), credit.TARGET, "split_name = 'train'")
-    with sharded(examples, network, max(recipe.shard_rows for recipe in recipes)) as shards:
+    with sharded(examples, network, recipes[0].replicas) as shards:
         runs = [partial(train, shards, recipe.new_model(network), recipe) for recipe in recipes]
         curves = [
             with_columns(run.history_table(spark), optimizer=literal(recipe.optimizer))

@@ -1,5 +1,6 @@
 """From red and white wine files to a feature rating, a decision tree or a regression network."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,15 +9,15 @@ from modelmill.datasets import wine
 from modelmill.functions.sql import literal, with_columns
 from modelmill.models.table_model import TableModel
 from modelmill.models.tree import Tree
-from modelmill.models.tree_growth import grow_trees
+from modelmill.models.tree_growth import TreeLimits, grow_trees
 from modelmill.operators import metrics
 from modelmill.operators.cleaning import drop_incomplete, drop_repeats
 from modelmill.operators.features import feature_vector
 from modelmill.operators.profiling import missing_counts
-from modelmill.operators.sampling import proportional_split, random_split
-from modelmill.operators.selection import prune_features, select_features
+from modelmill.operators.sampling import DEFAULT_SEED, proportional_split, random_split
+from modelmill.operators.selection import SelectionRule, prune_features, select_features
 from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
-from modelmill.sources.results import Results
+from modelmill.sources.results import Results, whole_run
 from modelmill.workspace import in_parallel
 
 
@@ -26,11 +27,12 @@ def _parse(lines: DataFrame, results: Results, needs_quality: bool = False) -> t
     if needs_quality:
         files.require("quality")
     parsed = results.write("parsed_lines", files.parse())
-    return accepted(parsed), {"rejected_files": files.rejected_files(), "rejected_lines": rejected(parsed)}
+    faults = {"rejected_files": files.rejected_files(), "damaged_headers": files.damaged_headers()}
+    return accepted(parsed), {**faults, "rejected_lines": rejected(parsed)}
 
 
 def read_files(lines: DataFrame, results: Results) -> DataFrame:
-    """One typed row per readable line. Writes ``rejected_files`` and ``rejected_lines``."""
+    """One typed row per readable line. Writes ``rejected_files``, ``damaged_headers`` and ``rejected_lines``."""
     rows, rejections = _parse(lines, results)
     results.write_all(**rejections)
     return rows.drop("file_name")
@@ -43,10 +45,11 @@ def merge_files(lines: DataFrame, results: Results, needs_quality: bool = False)
     return results.write_all(merged=wine.with_quality_class(distinct), **rejections)["merged"]
 
 
-def rate_features(lines: DataFrame, results: Results) -> DataFrame:
+@whole_run
+def rate_features(lines: DataFrame, results: Results, rule: SelectionRule = wine.RATING_RULE) -> DataFrame:
     """Say which features explain the quality class best, after pruning the redundant ones."""
     merged = merge_files(lines, results)
-    selection = select_features(drop_incomplete(merged, wine.COLUMNS), wine.RATING_RULE)
+    selection = select_features(drop_incomplete(merged, wine.COLUMNS), rule)
     return results.write_all(
         missing_counts=missing_counts(merged, [*wine.COLUMNS, "quality_class"]),
         correlations_before=with_columns(selection.pruning.before.table(), correlation="abs(correlation)"),
@@ -68,16 +71,25 @@ def assemble_model_table(lines: DataFrame, results: Results) -> DataFrame:
     return results.write_all(model_table=table, rating=selection.rating)["model_table"]
 
 
-def fit_quality_tree(lines: DataFrame, results: Results) -> DataFrame:
-    """Grow a tree for the quality class on four fifths of the wines, test it on the rest and explain it."""
+@whole_run
+def fit_quality_tree(
+    lines: DataFrame,
+    results: Results,
+    max_correlation: float = wine.RATING_RULE.max_correlation,
+    limits: TreeLimits = TreeLimits(),
+    test_share: float = 0.2,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Grow a tree for the quality class, test it on a held-out share of the wines and explain it."""
     wines = drop_incomplete(merge_files(lines, results, needs_quality=True), wine.COLUMNS)
     pruning, split = in_parallel(
         results.spark,
-        lambda: prune_features(wines, wine.RATING_RULE),
-        lambda: proportional_split(wines, ["line_id"], "quality_class"),
+        lambda: prune_features(wines, replace(wine.RATING_RULE, max_correlation=max_correlation)),
+        lambda: proportional_split(wines, ["line_id"], "quality_class", test_share, seed),
     )
     features, train_rows = pruning.kept(wine.FEATURES), split.where("split_name = 'train'")
-    tree = Tree.load(results.write("tree_nodes", grow_trees(train_rows, features, "quality_class", wine.CLASSES)))
+    nodes = grow_trees(train_rows, features, "quality_class", wine.CLASSES, limits=limits)
+    tree = Tree.load(results.write("tree_nodes", nodes))
 
     scored = tree.predict(split).select("line_id", "quality_class", "split_name", "leaf_id", "prediction")
     predictions, rules, importances = in_parallel(
@@ -98,22 +110,28 @@ def fit_quality_tree(lines: DataFrame, results: Results) -> DataFrame:
     return predictions
 
 
+@whole_run
 def fit_regressor(
-    lines: DataFrame, results: Results, regressor: wine.Regressor, select_on_train: bool = False
+    lines: DataFrame,
+    results: Results,
+    regressor: wine.Regressor,
+    select_on_train: bool = False,
+    rule: SelectionRule = wine.REGRESSION_RULE,
+    test_share: float = 0.2,
 ) -> DataFrame:
-    """Train a network on the best features to estimate the quality score, and test it on a fifth of the wines.
+    """Train a network on the best features to estimate the quality score, and test it on a share of the wines.
 
     Features are chosen on all wines unless ``select_on_train`` keeps the held-out ones out of that choice.
     """
     spark, recipe = results.spark, regressor.recipe
     merged = merge_files(lines, results, needs_quality=True)
     wines = drop_incomplete(merged, wine.COLUMNS)
-    hold_out = partial(random_split, wines, ["line_id"], seed=recipe.seed, rounding=regressor.rounding)
+    hold_out = partial(random_split, wines, ["line_id"], test_share, seed=recipe.seed, rounding=regressor.rounding)
     if select_on_train:
         split = hold_out()
-        selection = select_features(split.where("split_name = 'train'"), wine.REGRESSION_RULE)
+        selection = select_features(split.where("split_name = 'train'"), rule)
     else:
-        split, selection = in_parallel(spark, hold_out, lambda: select_features(wines, wine.REGRESSION_RULE))
+        split, selection = in_parallel(spark, hold_out, lambda: select_features(wines, rule))
     model, progress = TableModel.fit(
         split, ["line_id"], selection.selected, "quality", regressor.network, recipe, regressor.scales_target
     )
@@ -130,6 +148,6 @@ def fit_regressor(
         history=progress.history_table(spark).drop("accuracy").withColumnRenamed("loss", loss_name),
         test_metrics=metrics.regression_metrics(test_rows, actual="quality"),
         predicted_vs_actual=metrics.predicted_vs_actual(test_rows, actual="quality"),
-        **model.tables(spark, "wine_mlp"),
+        **model.tables(spark, regressor.name),
     )
     return predictions

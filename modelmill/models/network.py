@@ -49,7 +49,10 @@ class Dense:
 
 @dataclass(frozen=True)
 class Convolution:
-    """Filters of shape [filters, channels, size, size] at stride 1, unflipped, then means of 2x2 blocks."""
+    """Filters of shape [filters, channels, size, size] at stride 1, unflipped, then means of 2x2 blocks.
+
+    Pooling drops the last row or column of an odd side.
+    """
 
     filters: int
     size: int
@@ -60,7 +63,7 @@ class Convolution:
     def shapes(self, inputs: Shape) -> tuple[Shape, Shape]:
         """The shapes of the weights and of the output."""
         sides = [side + 2 * self.padding - self.size + 1 for side in inputs[1:]]
-        if min(sides) < 1 or self.pool and any(side % 2 for side in sides):
+        if min(sides) < (2 if self.pool else 1):
             raise ValueError(f"{self} does not fit inputs of shape {inputs}")
         pooled = [side // 2 if self.pool else side for side in sides]
         return (self.filters, inputs[0], self.size, self.size), (self.filters, *pooled)
@@ -83,8 +86,8 @@ class Convolution:
         trace = (padded.shape, patches, y)
         if not self.pool:
             return y, trace
-        row_pairs = y[:, ::2] + y[:, 1::2]
-        return (row_pairs[:, :, ::2] + row_pairs[:, :, 1::2]) * 0.25, trace
+        row_pairs = y[:, :-1:2] + y[:, 1::2]
+        return (row_pairs[:, :, :-1:2] + row_pairs[:, :, 1::2]) * 0.25, trace
 
     def backward(
         self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool
@@ -93,6 +96,8 @@ class Convolution:
         padded_shape, patches, y = trace
         if self.pool:
             slope = (slope * 0.25).repeat(2, axis=2).repeat(2, axis=1)
+        if slope.shape != y.shape:
+            slope = np.pad(slope, [(0, full - pooled) for full, pooled in zip(y.shape, slope.shape)])
         slope = _through_activation(slope, y, self.activation)
         into[0][...] = (_by_row(slope) @ patches.swapaxes(1, 2)).sum(axis=0).reshape(w.shape)
         into[1][...] = slope.reshape(self.filters, -1).sum(axis=1)

@@ -20,10 +20,11 @@ class Recipe:
     ``l2`` adds ``l2 / 2`` times the squared weights, biases aside, to each batch's summed loss. ``start`` names a
     scheme of ``Model.random``. With ``reset_adam``, every epoch starts Adam afresh.
 
-    Two settings trade progress per epoch for speed. ``local_epochs`` is the most epochs that shards train between
-    two averagings. ``shard_steps`` is the fewest steps per epoch for which a shard is worth having; if it exceeds
-    half of a small table's steps, training is plainly sequential. ``stretch`` wins some of that progress back at
-    the price of a short extra pass per averaging, which pays when there are few epochs.
+    The other settings say how the work is shared, and neither the table nor the cluster changes them. ``replicas``
+    copies of the model train side by side, one task each, so give a large cluster more of them. They are averaged
+    after every ``local_epochs`` epochs, or else ``averagings_per_epoch`` times in each. Averaging n replicas makes
+    about 1/n of the progress of sequential steps. To win that back, the averaged move is multiplied by the one of the
+    ``stretches`` that gives all train rows the lowest loss.
     """
 
     optimizer: Optimizer
@@ -33,21 +34,20 @@ class Recipe:
     l2: float = 0.0
     start: str = "glorot_uniform"
     reset_adam: bool = False
+    replicas: int = 8
     local_epochs: int = 1
-    shard_steps: int = 32
-    stretch: bool = False
+    averagings_per_epoch: int = 1
+    stretches: tuple[float, ...] = (1,)
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         if self.optimizer not in ("sgd", "adam"):
             raise ValueError(f"the optimizer is 'sgd' or 'adam', not {self.optimizer!r}")
-        if min(self.learning_rate, self.batch_size, self.epochs, self.local_epochs, self.shard_steps) <= 0:
+        sizes = self.batch_size, self.epochs, self.replicas, self.local_epochs, min(self.stretches, default=0)
+        if min(self.learning_rate, self.averagings_per_epoch, *sizes) <= 0:
             raise ValueError(f"the rate and all sizes must be positive in {self}")
-
-    @property
-    def shard_rows(self) -> int:
-        """The fewest train rows for which a shard is worth having."""
-        return self.shard_steps * self.batch_size
+        if min(self.local_epochs, self.averagings_per_epoch) > 1:
+            raise ValueError("only one of local_epochs and averagings_per_epoch can exceed 1")
 
     def new_model(self, network: Network) -> Model:
         """The random weights that a run starts from."""

@@ -40,13 +40,13 @@ class TrainingStates:
             "moments": progress.moments,
             "history": np.array(curves, float),
         }
-        self.table.write(progress.epoch_no, tensor_table(self.table.spark, _STATE, tensors))
+        self.table.write(progress.epoch_no, tensor_table(self.table.spark, _STATE, tensors, progress.model.network))
 
     def latest(self, network: Network) -> tuple[Progress, Scaler] | None:
         """The last completely stored state, if there is one."""
         if not (epochs := self.table.versions()):
             return None
-        tensors = read_tensors(self.table.read(epochs[-1:]), _STATE)
+        tensors, _ = read_tensors(self.table.read(epochs[-1:]), _STATE, network)
 
         def under(prefix: str) -> dict[str, np.ndarray]:
             return {name.removeprefix(prefix): tensor for name, tensor in tensors.items() if name.startswith(prefix)}
@@ -87,7 +87,7 @@ def train_resumably(
     if list(scaler.inputs) != list(inputs):
         raise ValueError(f"the stored run has the inputs {scaler.inputs}, not {list(inputs)}")
     examples = as_examples(frame, keys, scaler.scaled_inputs(), quoted(target), is_train)
-    with sharded(examples, network, recipe.shard_rows) as shards, ThreadPoolExecutor(1) as writer:
+    with sharded(examples, network, recipe.replicas) as shards, ThreadPoolExecutor(1) as writer:
         saving = None
         for progress in epochs_of(shards, progress, replace(recipe, local_epochs=1)):
             if saving:

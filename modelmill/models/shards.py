@@ -1,8 +1,8 @@
-"""Training examples dealt into cached shards, and sums over those shards.
+"""Training examples dealt into cached shards, one for each replica of a model, and sums over those shards.
 
-A row's shard and its place in it follow from a hash of its keys, and the number of shards from the row count.
-So shards are even, each is a fair sample, a lost one is rebuilt identically from lineage, and a trained model does
-not depend on the size of the cluster or on how the input was stored.
+A row's shard and its place in it follow from a hash of its keys. So shards are even, each is a fair sample, a lost one
+is rebuilt identically from lineage, and a trained model does not depend on the size of the cluster or on how the
+input was stored. A task holds one block of its shard at a time, so a shard may be of any length.
 """
 
 import math
@@ -16,28 +16,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from modelmill.functions.matrices import Shape, shaped_views, to_matrix
-from modelmill.functions.sql import listed
+from modelmill.functions.sql import listed, with_columns
 from modelmill.models.network import Network
 from modelmill.operators.partials import aggregate_arrays
 from modelmill.workspace import cached
 
-# The memory that the inputs of one shard may take in a task.
-SHARD_BYTES = 128 << 20
+# The input values in one block. Every epoch shuffles the rows within their blocks.
+BLOCK_VALUES = 1 << 22
 
+_BLOCK_SCHEMA = "shard_no bigint, block_no bigint, inputs binary, targets binary, is_train binary"
 
-class Shard(NamedTuple):
-    """The examples that one task holds."""
 
-    number: int
+class Block(NamedTuple):
+    """Consecutive examples of a shard, met in the ``reading``-th pass over it, from 0."""
+
+    shard_no: int
+    block_no: int
+    reading: int
     inputs: np.ndarray
     targets: np.ndarray
     is_train: np.ndarray
 
-    def some_train_rows(self, count: int) -> "Shard":
-        """A fair sample of the train rows, since they lie in hash order."""
-        rows = np.flatnonzero(self.is_train)[:count]
-        return Shard(self.number, self.inputs[rows], self.targets[rows], self.is_train[rows])
-
 
 def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str, is_train: str = "true") -> DataFrame:
     """Describe a table's rows for training by their unique key columns and three expressions without nulls."""
@@ -50,47 +49,72 @@ def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str,
     )
 
 
-def shard_count(train_rows: int, all_rows: int, network: Network, min_rows: int) -> int:
-    """How many shards to train on, such that each has at least ``min_rows`` train rows and fits a task's memory.
-
-    Averaging s shards advances a model by only 1/s of an epoch's steps. So beyond eight shards, more rows go partly
-    into more shards and partly into longer ones, until the memory bound takes over.
-    """
-    most = max(1, train_rows // min_rows)
-    for_speed = 2 ** int(math.log2(max(min(most, 8), math.sqrt(most))))
-    row_bytes = network.input_size * (2 if network.takes_images else 8)
-    return max(for_speed, math.ceil(all_rows * row_bytes / SHARD_BYTES))
-
-
 @dataclass(frozen=True)
 class Shards:
-    """Cached examples, one partition per shard."""
+    """Cached blocks of the examples for a network, one partition per shard."""
 
     table: DataFrame
     count: int
-    width: int
-    train_rows: int
+    network: Network
+
+    def sum(
+        self, compute: Callable[[Iterator[Block]], Sequence[np.ndarray]], shapes: Sequence[Shape], readings: int = 1
+    ) -> list[np.ndarray]:
+        """Stream every shard ``readings`` times through a function, and add up its arrays of the given shapes."""
+        width, input_type = self.network.input_size, _input_type(self.network)
 
-    def sum(self, compute: Callable[[Shard], Sequence[np.ndarray]], shapes: Sequence[Shape]) -> list[np.ndarray]:
-        """Compute some arrays of the given shapes on every shard, and add each up over the shards."""
-        width = self.width
+        def unpacked(row: dict) -> Block:
+            inputs = np.frombuffer(row["inputs"], input_type).reshape(-1, width)
+            places = row["shard_no"], row["block_no"], row.get("reading", 0)
+            return Block(*places, inputs, np.frombuffer(row["targets"]), np.frombuffer(row["is_train"], bool))
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            rows = pa.concat_batches(list(batches))
-            number, is_train = rows["shard_no"][0].as_py(), rows["is_train"].to_numpy(zero_copy_only=False)
-            shard = Shard(number, to_matrix(rows["inputs"], width), rows["target"].to_numpy(), is_train)
-            return np.concatenate(compute(shard), axis=None)
+            return np.concatenate(compute(unpacked(row) for batch in batches for row in batch.to_pylist()), axis=None)
 
+        blocks = self.table
+        if readings > 1:
+            repeated = with_columns(blocks, reading=f"explode(sequence(0, {readings - 1}))")
+            blocks = repeated.sortWithinPartitions("reading", "block_no")
         size = sum(map(math.prod, shapes))
-        return shaped_views(aggregate_arrays(self.table, on_shard, (size,), tasks=self.count), shapes)
+        return shaped_views(aggregate_arrays(blocks, on_shard, (size,), tasks=self.count), shapes)
 
 
 @contextmanager
-def sharded(examples: DataFrame, network: Network, min_rows: int = 1000) -> Iterator[Shards]:
-    """Shuffle the result of ``as_examples`` into shards, once, and cache them for the length of a block."""
-    all_rows, train_rows = examples.selectExpr("count(*)", "count_if(is_train)").first()
-    count = shard_count(train_rows, all_rows, network, min_rows)
-    numbered = examples.selectExpr("*", f"int(pmod(shard_hash, {count})) AS shard_no")
-    dealt = numbered.repartitionById(count, "shard_no").sortWithinPartitions("place_hash", "shard_hash")
-    with cached(dealt.drop("shard_hash", "place_hash")) as table:
-        yield Shards(table, count, network.input_size, train_rows)
+def sharded(examples: DataFrame, network: Network, replicas: int) -> Iterator[Shards]:
+    """Shuffle the result of ``as_examples`` into shards, once, and cache them for the length of a ``with`` block."""
+    width, input_type = network.input_size, _input_type(network)
+    block_rows = max(1, BLOCK_VALUES // width)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block_no, rows in enumerate(_in_runs_of(block_rows, batches)):
+            yield pa.record_batch(
+                {
+                    "shard_no": [rows["shard_no"][0].as_py()],
+                    "block_no": [block_no],
+                    "inputs": [to_matrix(rows["inputs"], width).astype(input_type).tobytes()],
+                    "targets": [rows["target"].to_numpy().tobytes()],
+                    "is_train": [rows["is_train"].to_numpy(zero_copy_only=False).tobytes()],
+                }
+            )
+
+    numbered = examples.selectExpr("*", f"int(pmod(shard_hash, {replicas})) AS shard_no")
+    dealt = numbered.repartitionById(replicas, "shard_no").sortWithinPartitions("place_hash", "shard_hash")
+    with cached(dealt.drop("shard_hash", "place_hash").mapInArrow(pack, _BLOCK_SCHEMA)) as table:
+        yield Shards(table, replicas, network)
+
+
+def _input_type(network: Network) -> type:
+    """The noise of mini-batches dwarfs the rounding to single precision, and the work halves."""
+    return np.uint8 if network.takes_images else np.float32
+
+
+def _in_runs_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of one size, whatever sizes Spark chose. The last may be shorter."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        while len(batch) >= (lacking := size - sum(map(len, waiting))):
+            yield pa.concat_batches([*waiting, batch[:lacking]])
+            waiting, batch = [], batch[lacking:]
+        waiting.append(batch)
+    if any(map(len, waiting)):
+        yield pa.concat_batches(waiting)

@@ -1,4 +1,4 @@
-"""What a task does with its shard: measuring a model, taking mini-batch steps or summing a gradient."""
+"""What a task does with its examples: measuring a model, taking mini-batch steps or summing a gradient."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ import numpy as np
 
 from modelmill.models.network import Model
 from modelmill.models.recipes import Optimizer, Progress, Recipe
-from modelmill.models.shards import Shard
+from modelmill.models.shards import Block
 
 # Adam's decay rates and the term that keeps its divisor positive (Kingma and Ba 2015).
 ADAM_BETAS = (0.9, 0.999)
@@ -32,56 +32,54 @@ def take_step(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, ra
     weights -= rate * gradient
 
 
-def measure(shard: Shard, models: Sequence[Model]) -> np.ndarray:
+def measure(block: Block, models: Sequence[Model]) -> np.ndarray:
     """For each model, and for the train and then the test rows: their number, summed loss and right answers."""
-    inputs, sums = _single_precision(shard.inputs), np.zeros((len(models), 2, 3))
+    sums = np.zeros((len(models), 2, 3))
     for model_sums, model in zip(sums, models):
-        outputs = Model(model.network, _single_precision(model.weights)).outputs(inputs)
-        per_row = model.network.losses_and_hits(outputs.T, shard.targets)
-        model_sums[:] = [(rows.sum(), *per_row[:, rows].sum(axis=1)) for rows in (shard.is_train, ~shard.is_train)]
+        outputs = Model(model.network, model.weights.astype(np.float32)).outputs(block.inputs)
+        per_row = model.network.losses_and_hits(outputs.T, block.targets)
+        model_sums[:] = [(rows.sum(), *per_row[:, rows].sum(axis=1)) for rows in (block.is_train, ~block.is_train)]
     return sums
 
 
-def local_epochs(shard: Shard, start: Progress, epochs: int, recipe: Recipe) -> tuple[np.ndarray, np.ndarray]:
-    """Train on the shard's train rows. Returns the weights after each epoch, and the optimizer's last state."""
-    network, block_rows = start.model.network, start.model.network.block_rows
-    inputs, targets = _single_precision(shard.inputs), _single_precision(shard.targets)
-    weights, moments = _single_precision(start.model.weights), _single_precision(start.moments)
-    gradient, penalty = np.zeros_like(weights), np.zeros_like(weights)
-    tensors, gradients = network.tensors(weights), network.tensors(gradient)
-    for without_biases in network.tensors(penalty)[::2]:
-        without_biases[...] = recipe.l2
-
-    snapshots = np.zeros((epochs, len(weights)))
-    for epoch_no, snapshot in enumerate(snapshots, start.epoch_no + 1):
-        if recipe.reset_adam:
-            moments[:] = 0
-        shuffler = np.random.default_rng([recipe.seed, epoch_no, shard.number])
-        for batch in _pieces(shuffler.permutation(np.flatnonzero(shard.is_train)), recipe.batch_size):
+class Replica:
+    """One task's copy of a model and its optimizer, in single precision."""
+
+    def __init__(self, start: Progress, recipe: Recipe):
+        self.network, self.recipe = start.model.network, recipe
+        self.weights, self.moments = start.model.weights.astype(np.float32), start.moments.astype(np.float32)
+
+    def train_on(self, block: Block, epoch_no: int, part: int) -> None:
+        """Take a step for each random batch of the block's train rows that falls to one part of an epoch."""
+        network, recipe, weights = self.network, self.recipe, self.weights
+        inputs, targets, at_once = block.inputs, block.targets.astype(np.float32), network.block_rows
+        gradient, penalty = np.zeros_like(weights), np.zeros_like(weights)
+        tensors, gradients = network.tensors(weights), network.tensors(gradient)
+        for without_biases in network.tensors(penalty)[::2]:
+            without_biases[...] = recipe.l2
+        if recipe.reset_adam and not block.block_no:
+            self.moments[:] = 0
+
+        shuffler = np.random.default_rng([recipe.seed, epoch_no, block.shard_no, block.block_no])
+        batches = _pieces(shuffler.permutation(np.flatnonzero(block.is_train)), recipe.batch_size)
+        for batch in batches[part :: recipe.averagings_per_epoch]:
             summed = penalty * weights
-            for block in _pieces(batch, block_rows):
-                network.backward(tensors, inputs.take(block, axis=0), targets.take(block), gradients)
+            for rows in _pieces(batch, at_once):
+                network.backward(tensors, inputs.take(rows, axis=0), targets.take(rows), gradients)
                 summed += gradient
-            take_step(weights, summed / len(batch), moments, recipe.learning_rate)
-        snapshot[:] = weights
-    return snapshots, moments.astype(float)
+            take_step(weights, summed / len(batch), self.moments, recipe.learning_rate)
 
 
-def summed_gradient(shard: Shard, model: Model) -> tuple[np.ndarray, np.ndarray]:
-    """The number, summed loss and right answers of the shard's train rows, and the gradient of that loss."""
+def summed_gradient(model: Model, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The number, summed loss and right answers of some rows, followed by the gradient of that loss."""
     network = model.network
-    sums, total, gradient = np.zeros(3), np.zeros_like(model.weights), np.zeros_like(model.weights)
+    sums, gradient = np.zeros(3 + len(model.weights)), np.zeros_like(model.weights)
     tensors, gradients = network.tensors(model.weights), network.tensors(gradient)
-    for block in _pieces(np.flatnonzero(shard.is_train), network.block_rows):
-        outputs = network.backward(tensors, shard.inputs[block], shard.targets[block], gradients)
-        sums += len(block), *network.losses_and_hits(outputs, shard.targets[block]).sum(axis=1)
-        total += gradient
-    return sums, total
-
-
-def _single_precision(array: np.ndarray) -> np.ndarray:
-    """A copy of doubles to compute with. The noise of mini-batches dwarfs the rounding, and the work halves."""
-    return array.astype(np.float32) if array.dtype.kind == "f" else array
+    for rows, wanted in zip(_pieces(inputs, network.block_rows), _pieces(targets, network.block_rows)):
+        outputs = network.backward(tensors, rows, wanted, gradients)
+        sums[:3] += len(rows), *network.losses_and_hits(outputs, wanted).sum(axis=1)
+        sums[3:] += gradient
+    return sums
 
 
 def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:

@@ -1,13 +1,16 @@
-"""Networks as tables of named tensors."""
+"""Networks as tables of named tensors. Each row also states the ``architecture`` that its tensor belongs to."""
 
+import json
 import math
 from collections.abc import Mapping
+from dataclasses import asdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import literal
-from modelmill.models.network import Model, Network
+from modelmill.models.network import Convolution, Dense, Model, Network
 from modelmill.sources.tables import SCHEMAS
 from modelmill.workspace import local_table
 
@@ -16,17 +19,37 @@ WEIGHTS_SCHEMA = SCHEMAS["net_weights"]
 _MAX_TENSORS = 10_000
 
 
-def tensor_table(spark: SparkSession, model_name: str, tensors: Mapping[str, np.ndarray]) -> DataFrame:
+def tensor_table(
+    spark: SparkSession, model_name: str, tensors: Mapping[str, np.ndarray], network: Network
+) -> DataFrame:
     """One row per tensor, its values listed with the last index running fastest."""
-    rows = [(model_name, name, tensor.shape, tensor.astype(float).ravel()) for name, tensor in tensors.items()]
+    architecture = json.dumps(asdict(network))
+    rows = [(model_name, name, t.shape, t.astype(float).ravel(), architecture) for name, t in tensors.items()]
     return local_table(spark, rows, WEIGHTS_SCHEMA)
 
 
-def read_tensors(table: DataFrame, model_name: str) -> dict[str, np.ndarray]:
-    """One model's tensors, checked against their own stated shapes."""
+def read_tensors(table: DataFrame, model_name: str, expected: Network | None) -> tuple[dict[str, np.ndarray], Network]:
+    """One model's tensors, checked against their own stated shapes, and its network.
+
+    That is the stored one, which must equal any that is ``expected``. Tables that state none rely on the caller's.
+    """
     rows = table.where(f"model_name = {literal(model_name)}").limit(_MAX_TENSORS + 1).toArrow()
     if len(rows) > _MAX_TENSORS:
         raise ValueError(f"model {model_name!r} has more than {_MAX_TENSORS} tensors")
+    stated = rows["architecture"].drop_null().unique().to_pylist() if "architecture" in rows.column_names else []
+    networks = {*map(_parse_network, stated), expected} - {None}
+    if len(networks) != 1:
+        raise ValueError(f"model {model_name!r} needs one architecture; stored: {stated}, expected: {expected}")
+    return _checked_tensors(rows, model_name), networks.pop()
+
+
+def _parse_network(architecture: str) -> Network:
+    fields = json.loads(architecture)
+    layers = tuple((Dense if "units" in layer else Convolution)(**layer) for layer in fields["layers"])
+    return Network(tuple(fields["input_shape"]), layers, fields["objective"])
+
+
+def _checked_tensors(rows: pa.Table, model_name: str) -> dict[str, np.ndarray]:
     tensors = {}
     for name, shape, cell in zip(rows["tensor_name"].to_pylist(), rows["shape"].to_pylist(), rows["weights"]):
         if name in tensors:
@@ -39,7 +62,7 @@ def read_tensors(table: DataFrame, model_name: str) -> dict[str, np.ndarray]:
 
 def weights_table(spark: SparkSession, model: Model, model_name: str) -> DataFrame:
     """A model as the rows that ``load_model`` reads. No value changes on the way."""
-    return tensor_table(spark, model_name, model.named_tensors())
+    return tensor_table(spark, model_name, model.named_tensors(), model.network)
 
 
 def model_from_tensors(tensors: Mapping[str, np.ndarray], model_name: str, network: Network) -> Model:
@@ -57,6 +80,7 @@ def model_from_tensors(tensors: Mapping[str, np.ndarray], model_name: str, netwo
     return Model(network, np.concatenate([tensors[name].ravel() for name in shapes]))
 
 
-def load_model(table: DataFrame, model_name: str, network: Network) -> Model:
-    """Read one model from a table of tensors and check its names and shapes."""
-    return model_from_tensors(read_tensors(table, model_name), model_name, network)
+def load_model(table: DataFrame, model_name: str, network: Network | None = None) -> Model:
+    """Read one model from a table of tensors and check its names, shapes and, if one is given, its network."""
+    tensors, network = read_tensors(table, model_name, network)
+    return model_from_tensors(tensors, model_name, network)

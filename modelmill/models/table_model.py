@@ -44,22 +44,35 @@ class TableModel:
         scaler, network = Scaler.fit(split.where(is_train), inputs, scaled_target), network.with_inputs(len(inputs))
         wanted = scaler.scaled(target) if scale_target else quoted(target)
         examples = as_examples(split, keys, scaler.scaled_inputs(), wanted, is_train)
-        with sharded(examples, network, recipe.shard_rows) as shards:
+        with sharded(examples, network, recipe.replicas) as shards:
             progress = train(shards, recipe.new_model(network), recipe)
         return cls(progress.model, scaler, scaled_target), progress
 
     @classmethod
     def load(
-        cls, weights: DataFrame, scalers: DataFrame, model_name: str, network: Network, scaled_target: str | None = None
+        cls,
+        weights: DataFrame,
+        scalers: DataFrame,
+        model_name: str,
+        network: Network | None = None,
+        scaled_target: str | None = None,
     ) -> "TableModel":
-        """Read a stored model and its scaler, failing if either is incomplete or they do not fit together."""
-        scaler = Scaler.load(scalers, model_name, scaled_target)
-        if len(scaler.inputs) != network.input_size:
+        """Read a stored model and its scaler, failing if either is incomplete or they do not fit together.
+
+        A model saved by ``tables`` needs neither of the last two arguments; where given, they are checked.
+        """
+        scaler, model = Scaler.load(scalers, model_name, scaled_target), load_model(weights, model_name, network)
+        if len(scaler.inputs) != model.network.input_size:
             raise ValueError(
-                f"model {model_name!r} takes {network.input_size} inputs, but its scaler gives an input_no to"
+                f"model {model_name!r} takes {model.network.input_size} inputs, but its scaler gives an input_no to"
                 f" {len(scaler.inputs)} features: {scaler.inputs}"
             )
-        return cls(load_model(weights, model_name, network), scaler, scaled_target)
+        others = [name for name in scaler.moments if name not in scaler.inputs]
+        if scaled_target is None and model.network.objective == "squared" and others:
+            if len(others) > 1:
+                raise ValueError(f"the scaler of {model_name!r} does not say which of {others} is the target")
+            scaled_target = others[0]
+        return cls(model, scaler, scaled_target)
 
     def tables(self, spark: SparkSession, model_name: str) -> dict[str, DataFrame]:
         """The two tables that ``load`` reads, by name."""

@@ -1,30 +1,27 @@
 """Distributed training of networks.
 
 ``train`` is local SGD with periodic averaging (McDonald, Hall and Mann 2010; McMahan et al. 2017): in each pass
-every shard takes mini-batch steps from the common weights, and the results are averaged by row count. The same
-pass measures the previous pass's models on all rows, so a complete learning curve costs one extra pass in total.
+every replica takes mini-batch steps on its shard, and the results are averaged by row count. The recipe alone sets the
+schedule. Unless there are stretches to choose from, a pass also measures the models of the one before it.
 
 ``descend`` takes exact steps along the gradient of all rows, with one pass per step.
 """
 
 import logging
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from modelmill.functions.matrices import to_matrix
 from modelmill.models import steps
 from modelmill.models.network import Model, Network
 from modelmill.models.recipes import Measurement, Optimizer, Progress, Recipe
-from modelmill.models.shards import Shard, Shards
-
-# Several epochs share a pass only while a shard stays under so many steps between two averagings.
-MAX_LOCAL_STEPS = 8_000
-# The multiples of an averaged move that stretching tries, and the rows per shard that it tries them on.
-STRETCH_FACTORS = (1, 2, 4, 8, 16)
-TRIAL_ROWS = 128
+from modelmill.models.shards import Block, Shards
+from modelmill.operators.partials import aggregate_arrays
+from modelmill.workspace import cached, partition_count, spread
 
 _logger = logging.getLogger(__name__)
 
@@ -40,77 +37,109 @@ def train(shards: Shards, model: Model, recipe: Recipe, measure_start: bool = Fa
 
 def epochs_of(shards: Shards, start: Progress, recipe: Recipe, measure_start: bool = False) -> Iterator[Progress]:
     """Train up to ``recipe.epochs``, yielding the progress after each averaging once it has been measured."""
-    steps_per_epoch = max(1, math.ceil(shards.train_rows / shards.count / recipe.batch_size))
-    stride = max(1, min(recipe.local_epochs, MAX_LOCAL_STEPS // steps_per_epoch))
+    if shards.count != recipe.replicas:
+        raise ValueError(f"{recipe.replicas} replicas cannot train on {shards.count} shards")
     reached, unmeasured = start, [start.model] if measure_start else []
     if reached.moments is None:
         reached = replace(reached, moments=steps.new_moments(recipe.optimizer, start.model))
 
-    while unmeasured or reached.epoch_no < recipe.epochs:
-        epochs = max(0, min(stride, recipe.epochs - reached.epoch_no))
-        measurements, averaged, moments = _one_pass(shards, unmeasured, reached, epochs, recipe)
-        reached = replace(reached, history=reached.history + measurements)
-        if unmeasured:
-            yield reached
-        if averaged and recipe.stretch:
-            averaged[-1] = _stretched(shards, reached.model, averaged[-1])
-        if unmeasured := averaged:
-            reached = Progress(averaged[-1], reached.epoch_no + epochs, moments, reached.history)
+    while reached.epoch_no < recipe.epochs:
+        epochs = min(recipe.local_epochs, recipe.epochs - reached.epoch_no)
+        for part in range(recipe.averagings_per_epoch):
+            sums, averages, moments = _one_pass(shards, unmeasured, reached, epochs, part, recipe)
+            if unmeasured:
+                yield (reached := _with_history(reached, sums))
+            models, sums = _stretched(shards, reached.model, averages, recipe.stretches)
+            reached, unmeasured = replace(reached, model=models[-1], moments=moments), []
+        reached = replace(reached, epoch_no=reached.epoch_no + epochs)
+        if sums is None:
+            unmeasured = models
+        else:
+            yield (reached := _with_history(reached, sums))
+    if unmeasured:
+        yield _with_history(reached, _measured(shards, unmeasured))
+
+
+def _stretched(
+    shards: Shards, start: Model, averages: np.ndarray, factors: Sequence[float]
+) -> tuple[list[Model], np.ndarray | None]:
+    """The models of a pass, the last one moved by the best factor, and their sums if choosing it has measured them.
+
+    While steps are small, the sum of the replicas' moves is what sequential steps would have done; once they are
+    large, only the average is safe (compare Ma et al. 2015).
+    """
+    earlier, move = [Model(start.network, weights) for weights in averages[:-1]], averages[-1] - start.weights
+    models = earlier + [Model(start.network, start.weights + factor * move) for factor in factors]
+    if len(factors) == 1:
+        return models, None
+    sums = _measured(shards, models)
+    kept = [*range(len(earlier)), len(earlier) + np.argmin(np.nan_to_num(sums[len(earlier) :, 0, 1], nan=np.inf))]
+    return [models[place] for place in kept], sums[kept]
 
 
 def _one_pass(
-    shards: Shards, unmeasured: Sequence[Model], reached: Progress, epochs: int, recipe: Recipe
-) -> tuple[tuple[Measurement, ...], list[Model], np.ndarray]:
-    """Measure the models of the epochs up to ``reached``, and train some more epochs from there.
+    shards: Shards, unmeasured: Sequence[Model], reached: Progress, epochs: int, part: int, recipe: Recipe
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Measure some models, and train some more epochs, or one part of an epoch, from ``reached``.
 
-    Returns the measurements, the averaged model of each new epoch and the averaged optimizer state.
+    Returns the measured sums, the averaged weights after each new epoch and the averaged optimizer state.
     """
-    start, train_rows, network = replace(reached, history=()), shards.train_rows, reached.model.network
+    start, size = replace(reached, history=()), len(reached.model.weights)
+
+    def on_shard(blocks: Iterator[Block]) -> list[np.ndarray]:
+        replica, sums, rows = steps.Replica(start, recipe), np.zeros((len(unmeasured), 2, 3)), np.zeros(1)
+        snapshots = np.zeros((epochs, size))
+        for block in blocks:
+            if not block.reading:
+                sums += steps.measure(block, unmeasured)
+                rows += block.is_train.sum()
+            replica.train_on(block, start.epoch_no + 1 + block.reading, part)
+            snapshots[block.reading] = replica.weights
+        return [sums, rows, rows * snapshots, rows * replica.moments]
+
+    shapes = [(len(unmeasured), 2, 3), (1,), (epochs, size), start.moments.shape]
+    sums, (train_rows,), weights, moments = shards.sum(on_shard, shapes, readings=epochs)
+    if not np.isfinite(weights).all():
+        raise FloatingPointError(f"training diverged after epoch {start.epoch_no}; lower the learning rate")
+    if not train_rows:
+        return sums, np.tile(start.model.weights, (epochs, 1)), start.moments
+    return sums, weights / train_rows, moments / train_rows
 
-    def on_shard(shard: Shard) -> list[np.ndarray]:
-        share = shard.is_train.sum() / max(1, train_rows)
-        snapshots, moments = steps.local_epochs(shard, start, epochs, recipe)
-        return [steps.measure(shard, unmeasured), share * snapshots, share * moments]
 
-    shapes = [(len(unmeasured), 2, 3), (epochs, len(start.model.weights)), start.moments.shape]
-    sums, averages, moments = shards.sum(on_shard, shapes)
-    if not np.isfinite(averages).all():
-        raise FloatingPointError(f"training diverged after epoch {start.epoch_no}; lower the learning rate")
+def _measured(shards: Shards, models: Sequence[Model]) -> np.ndarray:
+    return shards.sum(lambda blocks: [sum(steps.measure(block, models) for block in blocks)], [(len(models), 2, 3)])[0]
+
+
+def _with_history(progress: Progress, sums: np.ndarray) -> Progress:
+    """Append the measured sums of the last epochs."""
     measurements = tuple(
-        _measurement(epoch_no, split_name, split_sums, network)
-        for epoch_no, epoch_sums in enumerate(sums, start.epoch_no - len(unmeasured) + 1)
+        _measurement(epoch_no, split_name, split_sums, progress.model.network)
+        for epoch_no, epoch_sums in enumerate(sums, progress.epoch_no - len(sums) + 1)
         for split_name, split_sums in zip(("train", "test"), epoch_sums)
         if split_sums[0]
     )
-    return measurements, [Model(network, weights) if train_rows else start.model for weights in averages], moments
+    return replace(progress, history=progress.history + measurements)
 
 
-def _stretched(shards: Shards, start: Model, averaged: Model) -> Model:
-    """The best of some models between the average and the sum of the shards' moves (compare Ma et al. 2015).
+def descend(examples: DataFrame, model: Model, optimizer: Optimizer, rate: float, step_count: int) -> Progress:
+    """Take steps along the mean gradient of all train rows. The history counts steps as epochs, from 0.
 
-    While steps are small, the sum is what one sequential epoch would have done; once they are large, only the
-    average is safe. The loss on a few train rows of every shard decides.
+    A sum needs no order, so the rows are cached where they are read, unless that would leave cores idle.
     """
-    factors = [factor for factor in STRETCH_FACTORS if factor <= shards.count]
-    if len(factors) == 1:
-        return averaged
-    move = averaged.weights - start.weights
-    candidates = [Model(start.network, start.weights + factor * move) for factor in factors]
-    (losses,) = shards.sum(
-        lambda shard: [steps.measure(shard.some_train_rows(TRIAL_ROWS), candidates)[:, 0, 1]], [(len(candidates),)]
-    )
-    return candidates[np.nanargmin(losses)]
-
-
-def descend(shards: Shards, model: Model, optimizer: Optimizer, rate: float, step_count: int) -> Progress:
-    """Take steps along the mean gradient of all train rows. The history counts steps as epochs, from 0."""
-    moments, history = steps.new_moments(optimizer, model), []
-    for step_no in range(step_count + 1):
-        sums, gradient = shards.sum(partial(steps.summed_gradient, model=model), [(3,), model.weights.shape])
-        history.append(_measurement(step_no, "train", sums, model.network))
-        if step_no < step_count and shards.train_rows:
-            model = Model(model.network, model.weights.copy())
-            steps.take_step(model.weights, gradient / shards.train_rows, moments, rate)
+    moments, history, width = steps.new_moments(optimizer, model), [], model.network.input_size
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        parts = ((to_matrix(batch["inputs"], width), batch["target"].to_numpy()) for batch in batches)
+        return sum(steps.summed_gradient(model, *part) for part in parts)
+
+    with cached(spread(examples.where("is_train"), "shard_hash").select("inputs", "target")) as rows:
+        tasks = partition_count(rows)
+        for step_no in range(step_count + 1):
+            sums = aggregate_arrays(rows, on_partition, (3 + len(model.weights),), tasks=tasks)
+            history.append(_measurement(step_no, "train", sums[:3], model.network))
+            if step_no < step_count and sums[0]:
+                model = Model(model.network, model.weights.copy())
+                steps.take_step(model.weights, sums[3:] / sums[0], moments, rate)
     return Progress(model, step_count, moments, tuple(history))
 
 

@@ -1,13 +1,14 @@
 """The folder of Parquet tables that a job leaves behind."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import quoted
-from modelmill.workspace import in_parallel, new_folder, write_parquet
+from modelmill.sources.versions import commit, numbered_folders
+from modelmill.workspace import Scratch, in_parallel, new_folder, write_parquet
 
 
 @dataclass(frozen=True)
@@ -27,8 +28,9 @@ class Results:
         return f"{self.folder}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """A table written earlier."""
-        return self.spark.read.parquet(self.path(name))
+        """A table written earlier: by the last complete ``whole_run`` if there is one, else directly."""
+        runs = numbered_folders(self.spark, self.path("run="))
+        return self.spark.read.parquet(self.path(f"run={runs[-1]}/{name}" if runs else name))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored, which also cuts its lineage."""
@@ -49,3 +51,24 @@ class Results:
     def _read_like(self, name: str, frame: DataFrame) -> DataFrame:
         stored = self.spark.read.schema(frame.schema).parquet(self.path(name))
         return stored if stored.columns == frame.columns else stored.selectExpr(*map(quoted, frame.columns))
+
+
+def whole_run(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of an input table and ``Results`` replace all its results at once.
+
+    Each run writes to a new folder ``run=N``, which is committed last. So readers never see the tables of two runs
+    mixed, or one that the latest run did not write, and a failed run leaves the earlier results in force. The job's
+    intermediate tables are deleted when it ends; it must return one of its stored results.
+    """
+
+    @wraps(job)
+    def run(table: DataFrame, results: Results, *arguments, **options) -> DataFrame:
+        spark = results.spark
+        number = max(numbered_folders(spark, results.path("run="), committed=False), default=0) + 1
+        own = Results(spark, results.path(f"run={number}"))
+        with Scratch(spark):
+            outcome = job(table, own, *arguments, **options)
+        commit(spark, own.folder)
+        return outcome
+
+    return run

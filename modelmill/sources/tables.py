@@ -24,7 +24,8 @@ SCHEMAS = {
         entry_id bigint, run_id bigint, epoch_no int, split_name string, logged_at timestamp, actual int,
         probability double, logits array<float>, estimate double""",
     "eval_runs": "run_id bigint, task_kind string, optimizer string, batch_size int, epochs int, learning_rate double",
-    "net_weights": "model_name string, tensor_name string, shape array<int>, weights array<double>",
+    "net_weights": """
+        model_name string, tensor_name string, shape array<int>, weights array<double>, architecture string""",
     "model_scalers": "model_name string, feature string, input_no int, mean_value double, std_value double",
     "tree_nodes": "node_id bigint, feature string, threshold double, left_id bigint, right_id bigint, leaf_class int",
 }

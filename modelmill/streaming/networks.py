@@ -50,10 +50,11 @@ def train_on_stream(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         model, rows_trained = latest_of([version for version in saved.versions() if version < batch_id])
-        with sharded(batch, model.network, recipe.shard_rows) as shards:
-            model = train(shards, model, replace(recipe, epochs=1, seed=recipe.seed + batch_id)).model
-        tensors = weights_table(results.spark, model, model_name)
-        saved.write(batch_id, with_columns(tensors, rows_trained=f"{rows_trained + shards.train_rows}L"))
+        with sharded(batch, model.network, recipe.replicas) as shards:
+            progress = train(shards, model, replace(recipe, epochs=1, seed=recipe.seed + batch_id))
+        tensors = weights_table(results.spark, progress.model, model_name)
+        rows_trained += progress.final("train").row_count
+        saved.write(batch_id, with_columns(tensors, rows_trained=f"{rows_trained}L"))
 
     for_each_batch(examples, advance, results, "net_weights")
     return latest_of(saved.versions())

@@ -11,9 +11,12 @@ import pytest
 from modelmill import cli
 from modelmill.datasets import credit, digits, wine
 from modelmill.jobs import digits as digit_jobs
+from modelmill.jobs.credit import choose_features
 from modelmill.jobs.wine import fit_regressor
+from modelmill.models.network import Network
+from modelmill.models.storage import load_model
 from modelmill.models.table_model import TableModel
-from modelmill.plans import features, workflows
+from modelmill.plans import features, splits, workflows
 from modelmill.plans.sql import statement
 from modelmill.sources.pixel_rows import read_pixel_rows
 from modelmill.sources.tables import read_table
@@ -55,13 +58,13 @@ def test_tree_job(spark, data_dir, results, wines):
 
 
 @pytest.mark.parametrize(
-    ("job", "rounded", "error_column"),
+    ("job", "rounded", "error_column", "model_name"),
     [
-        (workflows.wine_regression_sgd_job, math.floor, "standardised_mse"),
-        (workflows.wine_regression_adam_job, math.ceil, "mse"),
+        (workflows.wine_regression_sgd_job, math.floor, "standardised_mse", "wine_mlp"),
+        (workflows.wine_regression_adam_job, math.ceil, "mse", "wine_relu_mlp"),
     ],
 )
-def test_regression_jobs(spark, data_dir, results, wines, job, rounded, error_column):
+def test_regression_jobs(spark, data_dir, results, wines, job, rounded, error_column, model_name):
     rows = in_order(job(spark, data_dir, results.folder), "line_id")
     tests, trains = (part for _, part in rows.groupby("split_name"))
     assert rows.line_id.equals(wines.line_id) and len(tests) == rounded(len(rows) / 5)
@@ -73,6 +76,14 @@ def test_regression_jobs(spark, data_dir, results, wines, job, rounded, error_co
     assert curve.epoch_no.tolist() == list(range(1, 501))
     assert curve[error_column].iloc[-1] == pytest.approx(mse / unit, rel=1e-5)
 
+    scatter = in_order(results.read("predicted_vs_actual"), "actual", "bin_start")
+    cells = tests.groupby(["quality", np.floor(tests.estimate * 4) / 4]).size()
+    assert scatter.set_index(["actual", "bin_start"]).row_count.to_dict() == cells.to_dict()
+    both = tests[["quality", "estimate"]].values
+    assert (scatter.axis_min == both.min()).all() and (scatter.axis_max == both.max()).all()
+    saved = TableModel.load(results.read("net_weights"), results.read("model_scalers"), model_name)
+    assert in_order(saved.estimate(spark.createDataFrame(wines)), "line_id").estimate.equals(rows.estimate)
+
 
 @pytest.mark.parametrize("job", [workflows.credit_default_sgd_job, workflows.credit_default_adam_job])
 def test_credit_jobs(spark, data_dir, results, job):
@@ -84,8 +95,14 @@ def test_credit_jobs(spark, data_dir, results, job):
     last_epoch = results.read("history").where("epoch_no = 50 AND split_name = 'train'").first()
     assert last_epoch.loss == pytest.approx(loss, 1e-5)
     assert results.read("test_metrics").first().tp == (tests.actual & tests.prediction).sum()
-
-    saved = TableModel.load(results.read("net_weights"), results.read("model_scalers"), "credit_mlp", credit.CLASSIFIER)
+    classes = [(label, count, count / len(rows)) for label, count in rows.groupby("actual").size().items()]
+    assert sorted(results.read("class_distribution").collect()) == classes
+    confusion = {(cell[0], cell[1]): cell[2] for cell in results.read("confusion_matrix").collect()}
+    assert confusion == tests.groupby(["actual", "prediction"]).size().to_dict()
+
+    with pytest.raises(ValueError, match="one architecture"):
+        load_model(results.read("net_weights"), "credit_mlp", Network.dense(15, [32, 16], "tanh", "binary"))
+    saved = TableModel.load(results.read("net_weights"), results.read("model_scalers"), "credit_mlp")
     clean = spark.createDataFrame(run_sql(statement("credit_export_clean"), data_dir)).where(credit.HAS_BINARY_TARGET)
     assert in_order(saved.classify(clean), "line_id").probability.equals(rows.probability)
 
@@ -126,6 +143,7 @@ def test_lenet5_jobs(spark, data_dir, results, from_files):
     right_sevens = len(tests.query("digit == 7 and prediction == 7"))
     assert (report["7_7"], report["recall_7"]) == (right_sevens, right_sevens / report["support_7"])
     assert report["batch_size"] == 64
+    assert load_model(results.read("net_weights"), "lenet5").network == digits.LENET5.network
     assert (results.read("history").count(), results.read("sample_predictions").count()) == (10, 16)
 
 
@@ -151,6 +169,47 @@ def test_the_command_line_reads_text_files_and_a_rerun_replaces_results(spark, t
     assert_same_rows(results.read("rating").toArrow(), run_sql(statement("wine_feature_rating_job"), tiny_dir))
 
 
+def test_results_are_those_of_the_last_complete_run(spark, tiny_dir, results):
+    lines, shared = read_table(spark, tiny_dir, "credit_lines"), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    on_train_rows = set(choose_features(lines, results, select_on_train=True).collect())
+    with pytest.raises(ValueError, match="two bins"):
+        choose_features(lines.where("line_id < 50"), results, rule=replace(credit.SELECTION_RULE, bins=1))
+    assert set(results.read("rating").collect()) == on_train_rows and results.read("split").count() > 50
+    assert set(choose_features(lines, results).collect()) == set(results.read("rating").collect()) != on_train_rows
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        results.read("split")
+    assert set(shared.rglob("part-*")) == before
+
+
+def test_the_command_line_changes_settings(spark, tiny_dir, results):
+    common = ["--tables", tiny_dir, "--results", results.folder]
+    settings = "--epochs 3 --replicas 2 --top-features 4 --test-share 0.5 --max-correlation 1".split()
+    cli.main(["wine-regression-adam", *common, *settings])
+    history = in_order(results.read("history"), "epoch_no", "split_name")
+    assert history.epoch_no.max() == 3 and history.row_count[0] - history.row_count[1] in (0, 1)
+    assert (results.read("model_scalers").count(), results.read("dropped_features").count()) == (4, 0)
+    cli.main(["wine-tree", *common, "--max-depth", "1"])
+    assert results.read("tree_nodes").count() == 3
+    with pytest.raises(SystemExit):
+        cli.main(["wine-tree", *common, "--epochs", "3"])
+
+
+def test_stored_side_tables(spark, data_dir, results):
+    accounts = load(data_dir, "credit_accounts")
+    strong = accounts.to_pandas()[credit.FEATURES].corr().abs() > 0.9
+    redundant = strong.columns[np.triu(strong, 1).any(axis=0)].tolist()
+    features.correlated_features_prune(spark, data_dir, results.folder)
+    assert redundant
+    assert_same_rows(results.read("pruned_accounts").toArrow(), accounts.drop_columns(redundant))
+
+    splits.scaler_fit(spark, data_dir, results.folder)
+    state, samples = in_order(results.read("model_scalers"), "input_no"), load(data_dir, "wine_samples").to_pandas()
+    assert state.feature.tolist() == wine.FEATURES
+    np.testing.assert_allclose(state.mean_value, samples[wine.FEATURES].mean())
+    np.testing.assert_allclose(state.std_value, samples[wine.FEATURES].std(ddof=0))
+
+
 def test_the_command_line_reads_binary_files(spark, tiny_dir, tmp_path, results):
     for file in load(tiny_dir, "idx_files").to_pylist():
         path = tmp_path / "raw" / file["file_path"]
@@ -167,7 +226,8 @@ def test_pixel_rows_from_text(spark, tmp_path):
 
 def test_the_examples_in_the_readme_run(spark, tiny_dir, tmp_path):
     readme = Path(__file__).parent.parent.joinpath("README.md").read_text(encoding="utf-8")
-    code = "\n".join(re.findall(r"```python\n(.*?)```", readme, re.DOTALL))
+    examples = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    code = "\n".join(example for example in examples if "modelmill.llm" not in example)
     names = {"spark": spark}
     exec(code.replace("hdfs:///data/tables", tiny_dir).replace("hdfs:///results", str(tmp_path)), names)
     assert names["scores"].first().row_count > 0

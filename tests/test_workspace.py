@@ -1,5 +1,6 @@
 """Intermediate data goes to the shared folder, and losing cached data changes no result."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,13 +11,27 @@ from modelmill.models.recipes import Progress, Recipe
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.training import epochs_of, train
 from modelmill.sources.tables import stream_table
-from modelmill.workspace import cached, in_parallel, shared_folder, written
+from modelmill.workspace import Scratch, cached, checkpoint, in_parallel, shared_folder, written
 
 
 def test_intermediate_tables_live_in_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in written(spark.range(9)).inputFiles())
 
 
+def test_a_scratch_block_deletes_its_own_tables_and_no_others(spark):
+    def stored():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*"))
+
+    earlier, before = written(spark.range(3)), stored()
+    with Scratch(spark):
+        with Scratch(spark) as inner:
+            one, other = in_parallel(spark, lambda: checkpoint(earlier), lambda: written(earlier))
+            passing = stored() - before
+            kept = inner.keep(one.union(other))
+        assert passing and not passing & stored() and kept.count() == 6
+    assert stored() == before and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -46,7 +61,7 @@ def test_parallel_actions_keep_their_order_and_their_errors(spark):
 def test_training_survives_the_loss_of_its_cached_shards(spark):
     network, recipe = Network.dense(1, [3], "tanh", "squared"), Recipe("adam", 0.01, 10, epochs=3)
     examples = as_examples(spark.range(400).repartition(5), ["id"], "array(sin(id))", "cos(id)")
-    with sharded(examples, network, min_rows=100) as shards:
+    with sharded(examples, network, recipe.replicas) as shards:
         undisturbed = train(shards, recipe.new_model(network), recipe)
         for disturbed in epochs_of(shards, Progress(recipe.new_model(network)), recipe):
             spark.catalog.clearCache()
