@@ -53,11 +53,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
+    *earlier, last = (stage for _, stage in STAGES)
     with Scratch(spark) as whole_run:
-        for _, stage in STAGES:
+        for stage in earlier:
             with Scratch(spark) as one_stage:
                 docs = one_stage.keep(stage(spark, docs, sf_dir))
-        return whole_run.keep(docs)
+        return whole_run.keep(last(spark, docs, sf_dir))
 
 
 def _as_documents(rows: DataFrame, edited: str = "false") -> DataFrame:

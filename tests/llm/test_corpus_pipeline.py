@@ -1,5 +1,8 @@
 """Each stage's decisions take effect. The documents and the credential are made up for these tests."""
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -57,3 +60,11 @@ def test_odd_rows_and_clashing_columns_pass_every_stage(spark, folder):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_passes(spark, folder, stage):
     assert stage(spark, written(local_table(spark, [], SCHEMAS["documents"])), folder).count() == 0
+
+
+def test_the_example_in_the_readme_runs(spark, folder):
+    readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (code,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "modelmill.llm" in code)
+    names = {"spark": spark}
+    exec(code.replace("hdfs:///data/tables", folder), names)
+    assert {row.doc_id for row in names["clean"].collect()} == {*CLEAN, 101, 103, 105}
