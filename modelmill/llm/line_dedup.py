@@ -26,6 +26,11 @@ _SETTINGS = {
     # Spark forbids these for the sake of correlated ones. The table of rarities depends on no row.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
 }
+# Room for all counters in Spark's compact first-level hash map, which halves the cost of counting.
+_COUNTING_SETTINGS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
+}
 
 
 def dedup_lines(
@@ -97,7 +102,8 @@ def _rarity_levels(sets: DataFrame, counters: int) -> Column:
     every_slot = sets.sparkSession.range(counters).selectExpr("int(id)")
     counted = aggregate(slots.union(every_slot), ["slot"], "least(31, int(log2(count(*)))) AS level")
     in_order = counted.selectExpr("sort_array(collect_list(slot * 32L + level)) AS entries")
-    return checkpoint(in_order.selectExpr("transform(entries, entry -> shiftleft(int(entry % 32), 26))")).scalar()
+    with using_settings(sets.sparkSession, _COUNTING_SETTINGS):
+        return checkpoint(in_order.selectExpr("transform(entries, entry -> shiftleft(int(entry % 32), 26))")).scalar()
 
 
 def _postings(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
