@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.expressions import let, plain_spaces, unused_name
 from modelmill.operators.joins import Lookup
-from modelmill.workspace import Scratch, checkpoint, in_parallel, using_settings, written
+from modelmill.workspace import Scratch, cached, checkpoint, in_parallel, using_settings
 
 # Each word flips one bit of a signature. Besides that of all its words, a long line has those of subsets, which are
 # picked by these bits of a hash. Together they make a bitmap of 128 or 256 bits.
 _SUBSETS = {"half": 64, "other_half": 128, "quarter": 192}
-_DIGEST = ("digest_high", "digest_low")
+_DIGEST = ("set_no", "checksum")
 _SUMMARY = ("size", "signature", *_SUBSETS)
 # 64 bits tell two lines apart only if similar ones may differ in clearly fewer than 32 words.
 _TOLERANCE_PER_SIGNATURE = 20
@@ -54,8 +54,10 @@ def dedup_lines(
     texts = documents.selectExpr(f"{identity} AS document", f"{body} AS text")
     document, removed = unused_name(documents, "document"), unused_name(documents, "removed")
 
-    with Scratch(documents.sparkSession) as scratch, using_settings(documents.sparkSession, _SETTINGS):
-        places = _later_matches(texts, threshold, counters).selectExpr(f"place.document AS {document}", "place.line_no")
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, using_settings(spark, _SETTINGS), cached(_hashed_lines(texts)) as hashed:
+        places = _later_matches(hashed, texts, threshold, counters)
+        places = places.selectExpr(f"place.document AS {document}", "place.line_no")
         removals = scratch.keep(aggregate(places, [document], f"collect_set(line_no) AS {removed}"))
 
     marked = Lookup.of(removals).attach(with_columns(documents, **{document: identity}), [document], "left")
@@ -69,9 +71,8 @@ def dedup_lines(
     return with_columns(marked, **edits).drop(document, removed)
 
 
-def _later_matches(texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
+def _later_matches(lines: DataFrame, texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """The ``place`` of every line to remove. Equal lines enter the join as one, at their first place."""
-    lines = written(_hashed_lines(texts), plain=True)
     counts = Lookup.of(aggregate(lines, _DIGEST, "count(*) AS copies").where("copies > 1"))
     copied = counts.attach(lines.select(*_DIGEST, "place"), _DIGEST)
     firsts = Lookup.of(aggregate(copied, [*_DIGEST, "copies"], "min(place) AS first"))
@@ -88,10 +89,9 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     """
     lines = texts.selectExpr("document", f"posexplode(split({plain_spaces('text')}, '\\n')) AS (line_no, line)")
     return lines.where("ltrim(line) != ''").selectExpr(
-        "monotonically_increasing_id() AS set_no",
         "struct(document, line_no) AS place",
-        "xxhash64(line) AS digest_high",
-        "hash(line) AS digest_low",
+        "xxhash64(line) AS set_no",
+        "hash(line) AS checksum",
         "transform(array_except(split(line, ' '), array('')), word -> hash(word)) AS words",
     )
 
