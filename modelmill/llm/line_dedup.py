@@ -160,45 +160,51 @@ def _similar_to_earlier(postings: DataFrame, sets: DataFrame, texts: DataFrame,
     """The place of each set that is similar to an earlier one.
 
     One match is enough, so no step lists the pairs of a family of similar lines. A semi-join finds the postings with
-    any candidate. These try the earliest and the most copied set of their token, and only the rest try all others.
+    any candidate. These try the earliest and the most copied set that they meet, and only the rest try all others.
     """
     spark, may_match = sets.sparkSession, _may_match(threshold)
     found = checkpoint(postings.alias("x").join(postings.alias("y").hint("merge"), may_match, "semi"))
     involved = Lookup.of(found.select("set_no").distinct())
-    involved = checkpoint(involved.attach(sets.select("set_no", "place", "copies"), ["set_no"], even=True))
-    suspects = checkpoint(found.join(involved, "set_no"))
-    leaders, wordings = in_parallel(spark, lambda: checkpoint(_leaders(suspects)), lambda: _wordings(involved, texts))
+    involved = Lookup.of(involved.attach(sets.select("set_no", "place", "copies"), ["set_no"], even=True))
+    suspects = involved.attach(found, ["set_no"], even=True)
+    likely, wordings = in_parallel(spark, lambda: _likely_pairs(suspects), lambda: _wordings(involved.table, texts))
 
-    def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame) -> DataFrame:
         top, bottom = threshold.as_integer_ratio()
-        pairs = later.alias("x").join(earlier.alias("y"), may_match & F.expr("y.place < x.place"))
-        pairs = pairs.selectExpr("x.set_no", "x.place", "y.set_no AS other_no", "x.size + y.size AS total").distinct()
-        worded = pairs.join(wordings, "set_no").join(wordings.toDF("other_no", "other_line"), "other_no")
-        overlap = "size(array_remove(array_intersect(split(line, ' '), split(other_line, ' ')), ''))"
-        return worded.where(f"{overlap} * {bottom + top}L >= total * {top}L").select("set_no", "place")
+        worded = pairs.join(wordings.toDF("set_no", "x"), "set_no").join(wordings.toDF("other_no", "y"), "other_no")
+        overlap = "size(array_remove(array_intersect(split(x.line, ' '), split(y.line, ' ')), ''))"
+        similar = f"y.place < x.place AND {overlap} * {bottom + top}L >= both_sizes * {top}L"
+        return worded.where(similar).select("set_no", "x.place")
 
-    settled = checkpoint(matched(suspects, leaders))
-    return settled.union(matched(suspects.join(settled, "set_no", "anti"), suspects)).select("place")
+    settled = checkpoint(verified(likely))
+    unsettled = suspects.join(settled, "set_no", "anti")
+    pairs = unsettled.alias("x").join(suspects.alias("y"), may_match & F.expr("y.place < x.place"))
+    pairs = pairs.selectExpr("x.set_no", "y.set_no AS other_no", "x.size + y.size AS both_sizes").distinct()
+    return settled.union(verified(pairs)).select("place")
 
 
-def _leaders(postings: DataFrame) -> DataFrame:
-    """Each token's postings of its earliest and its most copied set. Picking plain fields one by one needs no sort."""
+def _likely_pairs(postings: DataFrame) -> DataFrame:
+    """Each set with the earliest and with the most copied of the sets that share a token with it."""
 
-    def leader(pick: str) -> str:
-        document = f"struct({pick % 'place.document.id'} AS id, {pick % 'place.document.text_hash'} AS text_hash)"
-        fields = ", ".join(f"{pick % name} AS {name}" for name in ("set_no", *_SUMMARY, "position"))
-        return f"struct({fields}, struct({document} AS document, {pick % 'place.line_no'} AS line_no) AS place)"
+    def leaders(rows: DataFrame, by: list[str]) -> DataFrame:
+        earliest = (f"min_by({name}, id) AS {name}" for name in ("id", "early_no", "early_size"))
+        commonest = (f"max_by({name}, copies) AS {name}" for name in ("copies", "common_no", "common_size"))
+        return aggregate(rows, by, *earliest, *commonest)
 
-    both = f"array({leader('min_by(%s, place.document.id)')}, {leader('max_by(%s, copies)')}) AS leaders"
-    different = "slice(leaders, 1, IF(leaders[0].set_no = leaders[1].set_no, 1, 2))"
-    return aggregate(postings, ["token"], both).selectExpr("token", f"inline({different})")
+    own = {"early_no": "set_no", "early_size": "size", "common_no": "set_no", "common_size": "size"}
+    of_token = checkpoint(leaders(with_columns(postings, id="place.document.id", **own), ["token"]))
+    of_set = leaders(postings.select("token", "set_no", "size").join(of_token, "token"), ["set_no", "size"])
+    another = "IF(copies > 1, nullif(common_no, early_no), NULL)"
+    both = f"stack(2, early_no, size + early_size, {another}, size + common_size)"
+    return of_set.selectExpr("set_no", f"{both} AS (other_no, both_sizes)").where("other_no != set_no")
 
 
 def _wordings(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``line`` of some sets, read again from the texts, so that verification rests on no hash."""
+    """The place and line of some sets, read again from the texts, so that verification compares real words."""
     places = sets.selectExpr("place.document", "struct(place.line_no, set_no) AS line")
     wanted = Lookup.of(aggregate(places, ["document"], "collect_list(line) AS wanted"))
-    picked = "transform(wanted, one -> struct(one.set_no, lines[one.line_no] AS line))"
+    picked = "transform(wanted, one -> struct(one.set_no, one.line_no, lines[one.line_no] AS line))"
     rows = let("lines", "split(text, '\\n')", picked)
-    lines = wanted.attach(texts, ["document"]).selectExpr(f"inline({rows})")
-    return checkpoint(with_columns(lines, line=plain_spaces("line")))
+    lines = wanted.attach(texts, ["document"]).selectExpr("document", f"inline({rows})")
+    wording = f"struct(struct(document, line_no) AS place, {plain_spaces('line')} AS line) AS wording"
+    return checkpoint(lines.selectExpr("set_no", wording).dropDuplicates(["set_no"]))
