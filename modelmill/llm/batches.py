@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from modelmill.functions.sql import quoted
 from modelmill.llm.expressions import with_fields
 
-# Scratch arrays take a multiple of their input, so Spark's batches are worked through in slices of about this size.
-SLICE_BYTES = 4 << 20
+# Scratch arrays take up to 40 times their input, so Spark's batches are worked through in slices of about this size.
+SLICE_BYTES = 512 << 10
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -23,13 +23,17 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     After each run, Arrow returns its freed memory to the system; workers are long-lived and share it with the JVM.
     """
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(values)]
+    total = ends.max(initial=0) + 1
+    runs = ends * max(1, round(total / size)) // total
+    cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(values)]
     for part in map(slice, cuts, cuts[1:]):
         yield part
         pa.default_memory_pool().release_unused()
 
 
-def with_computed(frame: DataFrame, column: str, compute: Callable[[pa.Array], dict], schema: str) -> DataFrame:
+def with_computed(
+    frame: DataFrame, column: str, compute: Callable[[pa.Array], dict], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns that ``compute`` derives from slices of one column. Null is passed as empty.
 
     Only that column goes to Python. The new columns replace any of the same name.
@@ -37,7 +41,8 @@ def with_computed(frame: DataFrame, column: str, compute: Callable[[pa.Array], d
 
     def on_batch(values: pa.Array) -> pa.Array:
         filled = values.fill_null("")
-        return pa.concat_arrays([pa.record_batch(compute(filled[part])).to_struct_array() for part in slices(filled)])
+        results = (pa.record_batch(compute(filled[part])) for part in slices(filled, slice_bytes))
+        return pa.concat_arrays([result.to_struct_array() for result in results])
 
     # Spark would evaluate a deterministic function once more for each filter on its result.
     return with_fields(frame, F.arrow_udf(on_batch, schema).asNondeterministic()(F.col(quoted(column))))

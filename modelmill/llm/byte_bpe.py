@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from modelmill.llm.batches import cut_bytes, flat_bytes, per_worker, with_computed
-from modelmill.llm.token_cache import ID_TYPE, SPLIT_PATTERN, CachedEncoder
+from modelmill.llm.token_cache import CACHED_SLICE_BYTES, ID_TYPE, SPLIT_PATTERN, CachedEncoder
 
 # Ranks per word of the bitmap's lower level, as a power of two.
 _WORD_BITS = 8
@@ -148,7 +148,8 @@ def encode_documents(documents: DataFrame, bpe: ByteBpe, round_trip: bool = Fals
         columns = {"token_ids": ids, "n_tokens": np.diff(flat_bytes(ids)[1]) // ID_TYPE.itemsize}
         return columns | ({"decoded": decode(ids)} if round_trip else {})
 
-    return with_computed(documents, text, compute, "token_ids binary, n_tokens long" + ", decoded binary" * round_trip)
+    schema = "token_ids binary, n_tokens long" + ", decoded binary" * round_trip
+    return with_computed(documents, text, compute, schema, CACHED_SLICE_BYTES)
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe, token_ids: str = "token_ids") -> DataFrame:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.batches import cut_bytes, flat_bytes, per_worker, slices
 from modelmill.llm.packing_plan import Pattern, plan_packing
-from modelmill.llm.token_cache import ID_TYPE, CachedEncoder
+from modelmill.llm.token_cache import CACHED_SLICE_BYTES, ID_TYPE, CachedEncoder
 from modelmill.workspace import local_table, written
 
 _SHORTEST_LANE = 128
@@ -53,7 +53,7 @@ def cut_pieces(
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], CACHED_SLICE_BYTES):
                 yield _pieces(batch["doc_id"][part], encoder()(batch["text"][part]), capacity, end_id)
 
     texts = documents.selectExpr(f"{quoted(key)} AS doc_id", f"coalesce({quoted(text)}, '') AS text")

@@ -14,7 +14,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids are stored end to end as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 48 << 20
-_CALL_BYTES = 128 << 10
+# Every call goes through the whole cache, so it should bring about this much text.
+CACHED_SLICE_BYTES = 2 << 20
+_CALL_BYTES = 32 << 10
 
 _LETTERS, _SPACES = ascii_letters.encode(), b" \t\n\v\f\r"
 # The bytes with which a white-space character can start in UTF-8.
