@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns of ``documents`` and drop any others. How they treat null, empty and repeated rows is stated with
 the operators that they call; an empty table passes through them all.
+
+The stages that call Python lower the session's Arrow batch size for good, since their results are computed later.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from modelmill.workspace import Scratch
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
+    _use_small_batches(spark)
     return _as_documents(with_quality_scores(spark, sf_dir, docs).where("predicted = 1"))
 
 
@@ -28,16 +31,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _use_small_batches(spark)
     return _as_documents(drop_near_duplicates(docs, width=5, min_jaccard=0.8))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials, plain or encoded, by a mask."""
+    _use_small_batches(spark)
     return _as_documents(redact_secrets(docs), edited="n_secrets > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and return their pieces, each with its ids and its place in a sequence."""
+    _use_small_batches(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
@@ -61,6 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return whole_run.keep(last(spark, docs, sf_dir))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A batch is held several times over outside the heap, which the joins of other stages fill."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def _as_documents(rows: DataFrame, edited: str = "false") -> DataFrame:
     """The columns of ``documents``, with the length of every edited text brought up to date."""
     return rows.selectExpr("doc_id", "text", "lang", "source", f"IF({edited}, length(text), n_chars) AS n_chars")
