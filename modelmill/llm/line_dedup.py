@@ -123,18 +123,19 @@ def _postings(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
         return f"IF(size(words) > {longest_without}, {signature(subset)}, NULL) AS {name}"
 
     top, bottom = threshold.as_integer_ratio()
-    # No signature is null and no prefix empty. Without "coalesce" and "outer", Spark computes both again to test that.
     summaries = sets.withColumn("tokens", F.sort_array(F.transform("words", token))).selectExpr(
         "set_no",
         "size(words) AS size",
-        f"coalesce({signature('words')}, 0) AS signature",
+        "int(2 * ln(size(words))) AS band",
+        f"{signature('words')} AS signature",
         *map(signature_if_long, _SUBSETS),
         f"slice(tokens, 1, int(size(words) * {bottom - top}L DIV {bottom}) + 1) AS prefix",
     )
-    postings = summaries.selectExpr("set_no", *_SUMMARY, "posexplode_outer(prefix) AS (position, token)")
+    postings = checkpoint(summaries).selectExpr("set_no", *_SUMMARY, "band", "posexplode(prefix) AS (position, token)")
     # A token is posted in each band of lengths from its set's up to that of the longest partner its position allows.
-    longest = f"greatest(size, (size - position) * {bottom + top}L DIV {top} - size)"
-    banded = with_columns(postings, band=f"explode(sequence(int(2 * ln(size)), int(2 * ln({longest}))))")
+    longest = f"(size - position) * {bottom + top}L DIV {top} - size"
+    last_band = f"IF({longest} > size, int(2 * ln({longest})), band)"
+    banded = with_columns(postings, band=f"explode(sequence(band, {last_band}))")
     return with_columns(banded, token="hash(token, band)").drop("band")
 
 
