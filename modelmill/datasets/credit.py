@@ -36,6 +36,6 @@ SELECTION_RULE = SelectionRule(
 
 CLASSIFIER = Network.dense(SELECTION_RULE.top, [32, 16], "relu", "binary")
 SGD_RECIPE = Recipe(
-    "sgd", learning_rate=0.01, batch_size=128, epochs=50, start="he", local_epochs=10, stretches=(1, 2, 4, 8)
+    "sgd", learning_rate=0.01, batch_size=128, epochs=50, start="he", local_epochs=10, stretches=(1, 3, 8)
 )
 ADAM_RECIPE = Recipe("adam", learning_rate=0.001, batch_size=200, epochs=50, l2=0.0001, local_epochs=10)

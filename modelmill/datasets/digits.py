@@ -34,7 +34,7 @@ class Classifier:
 SMALL_CNN = Classifier(
     "small_cnn",
     Network((1, *SIZE), (Convolution(4, 3, "relu"), Dense(32, "relu"), Dense(CLASSES)), "softmax"),
-    Recipe("sgd", learning_rate=0.001, batch_size=32, epochs=5, start="small", replicas=4, stretches=(1, 2, 4, 8)),
+    Recipe("sgd", learning_rate=0.001, batch_size=32, epochs=5, start="small", replicas=4, stretches=(1, 2, 4)),
 )
 # LeCun, Bottou, Bengio and Haffner (1998).
 LENET5 = Classifier(

@@ -23,8 +23,8 @@ class Recipe:
     The other settings say how the work is shared, and neither the table nor the cluster changes them. ``replicas``
     copies of the model train side by side, one task each, so give a large cluster more of them. They are averaged
     after every ``local_epochs`` epochs, or else ``averagings_per_epoch`` times in each. Averaging n replicas makes
-    about 1/n of the progress of sequential steps. To win that back, the averaged move is multiplied by the one of the
-    ``stretches`` that gives all train rows the lowest loss.
+    about 1/n of the progress of sequential steps. To win that back, the averaged move is multiplied by ever larger
+    ``stretches`` for as long as that lowers the loss over all train rows.
     """
 
     optimizer: Optimizer

@@ -69,11 +69,14 @@ def _stretched(
     large, only the average is safe (compare Ma et al. 2015).
     """
     earlier, move = [Model(start.network, weights) for weights in averages[:-1]], averages[-1] - start.weights
-    models = earlier + [Model(start.network, start.weights + factor * move) for factor in factors]
+    models = earlier + [Model(start.network, start.weights + factor * move) for factor in sorted(factors)]
     if len(factors) == 1:
         return models, None
-    sums = _measured(shards, models)
-    kept = [*range(len(earlier)), len(earlier) + np.argmin(np.nan_to_num(sums[len(earlier) :, 0, 1], nan=np.inf))]
+    sums = _measured(shards, models[: len(earlier) + 2])
+    while len(sums) < len(models) and sums[-1, 0, 1] < sums[-2, 0, 1]:
+        sums = np.concatenate([sums, _measured(shards, [models[len(sums)]])])
+    best = len(sums) - 1 if sums[-1, 0, 1] < sums[-2, 0, 1] else len(sums) - 2
+    kept = [*range(len(earlier)), best]
     return [models[place] for place in kept], sums[kept]
 
 
