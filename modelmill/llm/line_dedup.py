@@ -46,6 +46,8 @@ def dedup_lines(
     All rows and other columns stay. Lines without words stay, a null text stays null, and lines of any length are
     compared whole. A null key comes first. Rows with one key are ordered by a hash of their text; those that agree
     in the text too are one document and get one result. An empty table stays empty.
+
+    The search runs during the call, and a few SQL settings of the session are changed for that time.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError("min_jaccard lies above 0 and up to 1")
@@ -83,7 +85,7 @@ def _later_matches(lines: DataFrame, texts: DataFrame, threshold: Fraction, coun
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
-    """Each line with words: its place, its digest, and a hash for each of its distinct words.
+    """Each line with words: its place, a digest in two parts, and a hash for each of its distinct words.
 
     Different words may get equal hashes. All of them stay, so that only adds candidates.
     """
