@@ -26,11 +26,11 @@ _SETTINGS = {
     # Spark forbids these for the sake of correlated ones. The table of rarities depends on no row.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
 }
-# Room for all counters in Spark's compact first-level hash map, which halves the cost of counting.
-_COUNTING_SETTINGS = {
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
-    "spark.sql.codegen.aggregate.map.vectorized.enable": "true",
-}
+# So many counters share a row, which shortens every task's partial result. All rows fit Spark's first-level hash map.
+_COUNTERS_PER_ROW = 8
+_COUNTING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "17"}
+# Up to so many candidates at one token are simply tried against each other.
+_UNCROWDED = 4
 
 
 def dedup_lines(
@@ -75,9 +75,11 @@ def dedup_lines(
 
 def _later_matches(lines: DataFrame, texts: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
     """The ``place`` of every line to remove. Equal lines enter the join as one, at their first place."""
-    counts = Lookup.of(aggregate(lines, _DIGEST, "count(*) AS copies").where("copies > 1"))
-    copied = counts.attach(lines.select(*_DIGEST, "place"), _DIGEST)
-    firsts = Lookup.of(aggregate(copied, [*_DIGEST, "copies"], "min(place) AS first"))
+    counts = aggregate(lines, _DIGEST, "count(*) AS copies", "min(place.document.id) AS first_id")
+    copied = Lookup.of(counts.where("copies > 1")).attach(lines.select(*_DIGEST, "place"), _DIGEST)
+    # The least of some structs takes a sort, so only the places with the lowest key, or none, compete.
+    early = copied.where("(place.document.id > first_id) IS NOT TRUE")
+    firsts = Lookup.of(aggregate(early, [*_DIGEST, "copies"], "min(place) AS first"))
     marked = firsts.attach(lines, _DIGEST, "left")
     sets = with_columns(marked.where("first IS NULL OR place = first"), copies="coalesce(copies, 1)")
     postings = _postings(sets, threshold, counters)
@@ -100,12 +102,15 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 
 def _rarity_levels(sets: DataFrame, counters: int) -> Column:
     """An array with an entry for each hashed counter of words: the logarithm of its count, in the leading five bits."""
+    spark, columns = sets.sparkSession, range(_COUNTERS_PER_ROW)
     slots = sets.selectExpr("explode(words) AS word").selectExpr(f"word & {counters - 1} AS slot")
-    every_slot = sets.sparkSession.range(counters).selectExpr("int(id)")
-    counted = aggregate(slots.union(every_slot), ["slot"], "least(31, int(log2(count(*)))) AS level")
-    in_order = counted.selectExpr("sort_array(collect_list(slot * 32L + level)) AS entries")
-    with using_settings(sets.sparkSession, _COUNTING_SETTINGS):
-        return checkpoint(in_order.selectExpr("transform(entries, entry -> shiftleft(int(entry % 32), 26))")).scalar()
+    hits = slots.selectExpr(f"slot & {-len(columns)} AS first_slot", f"shiftleft(1, slot % {len(columns)}) AS hit")
+    every_row = spark.range(0, counters, len(columns)).selectExpr("int(id)", "0")
+    levels = (f"shiftleft(least(31, int(log2(1 + sum(shiftright(hit, {column}) & 1)))), 26)" for column in columns)
+    counted = aggregate(hits.union(every_row), ["first_slot"], f"array({', '.join(levels)}) AS levels")
+    in_order = counted.selectExpr("flatten(sort_array(collect_list(struct(first_slot, levels))).levels)")
+    with using_settings(spark, _COUNTING_SETTINGS):
+        return checkpoint(in_order).scalar()
 
 
 def _postings(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
@@ -163,14 +168,19 @@ def _similar_to_earlier(postings: DataFrame, sets: DataFrame, texts: DataFrame,
     """The place of each set that is similar to an earlier one.
 
     One match is enough, so no step lists the pairs of a family of similar lines. A semi-join finds the postings with
-    any candidate. These try the earliest and the most copied set of their token, and only the rest try all others.
+    any candidate. Where many of them crowd at one token, they try its earliest and its most copied set, and only
+    those that are still unmatched try all others.
     """
     spark, may_match = sets.sparkSession, _may_match(threshold)
     found = checkpoint(postings.alias("x").join(postings.alias("y").hint("merge"), may_match, "semi"))
     involved = Lookup.of(found.select("set_no").distinct())
     involved = checkpoint(involved.attach(sets.select("set_no", "place", "copies"), ["set_no"], even=True))
     suspects = checkpoint(found.join(involved, "set_no"))
-    leaders, wordings = in_parallel(spark, lambda: checkpoint(_leaders(suspects)), lambda: _wordings(involved, texts))
+    crowded = aggregate(found, ["token"], f"count(*) > {_UNCROWDED} AS crowded").where("crowded")
+    crowded, wordings = in_parallel(spark, lambda: Lookup.of(crowded), lambda: _wordings(involved, texts))
+    marked = crowded.attach(suspects, ["token"], "left")
+    crowds = checkpoint(marked.where("crowded").drop("crowded"))
+    first_partners = marked.where("crowded IS NULL").drop("crowded", "copies").unionByName(_leaders(crowds))
 
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
         top, bottom = threshold.as_integer_ratio()
@@ -180,8 +190,8 @@ def _similar_to_earlier(postings: DataFrame, sets: DataFrame, texts: DataFrame,
         overlap = "size(array_remove(array_intersect(split(line, ' '), split(other_line, ' ')), ''))"
         return worded.where(f"{overlap} * {bottom + top}L >= total * {top}L").select("set_no", "place")
 
-    settled = checkpoint(matched(suspects, leaders))
-    return settled.union(matched(suspects.join(settled, "set_no", "anti"), suspects)).select("place")
+    settled = checkpoint(matched(suspects, first_partners))
+    return settled.union(matched(crowds.join(settled, "set_no", "anti"), crowds)).select("place")
 
 
 def _leaders(postings: DataFrame) -> DataFrame:
