@@ -7,6 +7,7 @@ ones. ``actual``, ``prediction``, ``probability`` and the like are column names
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelmill.functions.numeric import ratio_or_zero
 from modelmill.functions.scores import argmax, binary_loss, class_loss, positive_class, softmax_loss
@@ -81,8 +82,9 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
         line("'macro avg'", [f"avg({score})" for score in _SCORES], total),
         line("'weighted avg'", [f"sum({score} * support) / {total}" for score in _SCORES], total),
     ]
-    class_lines = f"collect_list({line('string(class)', _SCORES, 'support')})"
-    reports = aggregate(classes, by, f"concat({class_lines}, array({', '.join(summaries)})) AS lines")
+    class_line = line("string(class)", [f"max({score})" for score in _SCORES], total)
+    lines = f"IF(grouping(class) = 0, array({class_line}), array({', '.join(summaries)})) AS lines"
+    reports = classes.groupingSets([[*keys, "class"], keys], *keys, "class").agg(F.expr(lines))
     return reports.selectExpr(*keys, "inline(lines)").where("support IS NOT NULL")
 
 

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelmill.functions.numeric import finite, is_finite
-from modelmill.functions.sql import aggregate, quoted, with_columns
+from modelmill.functions.sql import aggregate, over, quoted
 from modelmill.operators.features import Features, feature_name, feature_values, for_every_feature
 
 
@@ -24,10 +25,8 @@ def missing_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def class_shares(frame: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``row_count`` of each class and its ``share`` of the group's labelled rows."""
     counts = aggregate(frame.where(f"{quoted(label)} IS NOT NULL"), [*by, label], "count(*) AS row_count")
-    one_per_class = f"collect_list(struct({quoted(label)}, row_count)) AS _classes"
-    groups = aggregate(counts, by, one_per_class, "sum(row_count) AS _all")
-    classes = groups.selectExpr(*map(quoted, by), "inline(_classes)", "_all")
-    return with_columns(classes, share="row_count / _all").drop("_all")
+    total = F.expr(f"sum(row_count) {over(by)}") if by else counts.selectExpr("sum(row_count)").scalar()
+    return counts.withColumn("share", F.col("row_count") / total)
 
 
 def distinct_counts(frame: DataFrame, features: Features) -> DataFrame:
