@@ -20,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from modelmill.functions.sql import quoted
 
+# For ``using_settings`` around steps that each store their result, so that their shuffle files can go at once.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _lock = threading.Lock()
 _cache_users: Counter[int] = Counter()
 _scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
