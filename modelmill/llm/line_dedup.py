@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.expressions import let, plain_spaces, unused_name
 from modelmill.operators.joins import Lookup
-from modelmill.workspace import Scratch, cached, checkpoint, in_parallel, using_settings
+from modelmill.workspace import FREE_SHUFFLES, Scratch, cached, checkpoint, in_parallel, using_settings
 
 # Each word flips one bit of a signature. Besides that of all its words, a long line has those of subsets, which are
 # picked by these bits of a hash. Together they make a bitmap of 128 or 256 bits.
@@ -21,8 +21,7 @@ _SUMMARY = ("size", "signature", *_SUBSETS)
 # 64 bits tell two lines apart only if similar ones may differ in clearly fewer than 32 words.
 _TOLERANCE_PER_SIGNATURE = 20
 _SETTINGS = {
-    # Every step stores its result, so its shuffle files can go at once.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    **FREE_SHUFFLES,
     # Spark forbids these for the sake of correlated ones. The table of rarities depends on no row.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
 }
