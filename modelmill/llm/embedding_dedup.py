@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from statistics import NormalDist
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.batches import scramble
 from modelmill.llm.linking import block_counts, label_rows, link_in_tiles
-from modelmill.workspace import Scratch, written
+from modelmill.workspace import FREE_SHUFFLES, Scratch, using_settings, written
 
 _ROUTED_VALUES = 1 << 20
 
@@ -43,6 +44,11 @@ class Forest:
         missed = max(1 - (1 - parted) ** depth, 1e-12)
         return cls(math.ceil(math.log(1 - recall, missed)), depth, spill)
 
+    @property
+    def leaves_per_vector(self) -> float:
+        """How many leaves a vector reaches on average."""
+        return self.trees * (1 + self.spill) ** self.depth
+
     def route(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every leaf that each unit vector reaches, as row numbers and leaf ids."""
         count, width = units.shape
@@ -70,6 +76,7 @@ def link_similar_vectors(
     block_size: int = 1024,
     key: str = "vec_id",
     vector: str = "embedding",
+    leaves_at_once: float = 3,
 ) -> DataFrame:
     """Group vectors that are linked by a cosine of ``min_cosine`` or more, computed in double precision.
 
@@ -78,6 +85,9 @@ def link_similar_vectors(
     ``component_id`` (the smallest key that links lead to) and ``kept`` (whether that is its own). Leaves are even if
     the vectors are spread around the origin; a larger one is compared in full, ``block_size`` vectors at a time.
 
+    The leaves are searched in waves, each of which shuffles about ``leaves_at_once`` copies of the table and frees
+    them again. That bounds the disk in use however large the forest grows, and does not affect the result.
+
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or has a null key.
     Vectors of different lengths do not link. Repeated rows link with each other, and rows with one key share one
     component. An empty table gives an empty result, and other columns are ignored.
@@ -88,13 +98,16 @@ def link_similar_vectors(
     rows = with_columns(named, digest=f"IF({usable}, array(xxhash64(vector), xxhash64(1, vector)), NULL)")
     merged = ("min(id) AS leader", "count(*) AS copies", "first(vector) AS vector")
 
-    with Scratch(vectors.sparkSession) as scratch:
+    spark = vectors.sparkSession
+    with Scratch(spark) as scratch, using_settings(spark, FREE_SHUFFLES):
         classes = written(aggregate(rows.where("digest IS NOT NULL"), ["digest"], *merged))
-        routed = written(_with_leaves(classes, Forest.sized_for(classes.count(), min_cosine, recall, leaf_size)))
-        members = routed.selectExpr("*", "posexplode(leaves) AS (leaf_no, bucket)")
+        forest = Forest.sized_for(classes.count(), min_cosine, recall, leaf_size)
+        members = written(_with_leaves(classes, forest)).selectExpr("*", "posexplode(leaves) AS (leaf_no, bucket)")
         members = with_columns(members, earlier="slice(leaves, 1, leaf_no)").drop("leaves", "leaf_no")
-        blocks = block_counts(members, f"1 / {block_size}")
-        linked = link_in_tiles(members, blocks, lambda *tile: _new_links(*tile, min_cosine))
+        blocks, count = block_counts(members, f"1 / {block_size}"), math.ceil(forest.leaves_per_vector / leaves_at_once)
+        waves = (members.where(f"pmod(bucket, {count}) = {wave_no}") for wave_no in range(count))
+        found = (link_in_tiles(wave, blocks, lambda *tile: _new_links(*tile, min_cosine)) for wave in waves)
+        linked = reduce(lambda earlier, later: earlier.union(later), found)
         labelled = label_rows(rows.drop("vector"), classes.drop("vector"), linked)
         return scratch.keep(labelled.selectExpr(f"id AS {quoted(key)}", "n_links", "component_id", "kept"))
 
