@@ -102,16 +102,21 @@ def link_similar_vectors(
     with Scratch(spark) as scratch, using_settings(spark, FREE_SHUFFLES):
         classes = written(aggregate(rows.where("digest IS NOT NULL"), ["digest"], *merged))
         forest = Forest.sized_for(classes.count(), min_cosine, recall, leaf_size)
-        members = written(_with_leaves(classes, forest)).selectExpr("*", "posexplode(leaves) AS (leaf_no, bucket)")
-        members = with_columns(members, earlier="slice(leaves, 1, leaf_no)").drop("leaves", "leaf_no")
-        blocks, count = block_counts(members, f"1 / {block_size}"), math.ceil(forest.leaves_per_vector / leaves_at_once)
-        waves = (members.where(f"pmod(bucket, {count}) = {wave_no}") for wave_no in range(count))
+        routed, count = written(_with_leaves(classes, forest)), math.ceil(forest.leaves_per_vector / leaves_at_once)
+        blocks = block_counts(routed.selectExpr("explode(leaves) AS bucket"), f"1 / {block_size}")
+        waves = (_members(routed, wave_no, count) for wave_no in range(count))
         found = (link_in_tiles(wave, blocks, lambda *tile: _new_links(*tile, min_cosine)) for wave in waves)
         linked = reduce(lambda earlier, later: earlier.union(later), found)
         labelled = label_rows(rows.drop("vector"), classes.drop("vector"), linked)
         return scratch.keep(labelled.selectExpr(f"id AS {quoted(key)}", "n_links", "component_id", "kept"))
 
 
+def _members(routed: DataFrame, wave_no: int, waves: int) -> DataFrame:
+    """A row for each vector and each of its leaves in one wave: that ``bucket``, and its ``earlier`` leaves."""
+    members = with_columns(routed, bucket=f"explode(filter(leaves, leaf -> pmod(leaf, {waves}) = {wave_no}))")
+    return with_columns(members, earlier="slice(leaves, 1, int(array_position(leaves, bucket)) - 1)").drop("leaves")
+
+
 def _with_leaves(classes: DataFrame, forest: Forest) -> DataFrame:
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -36,7 +36,8 @@ def test_components_of_a_long_path_a_star_and_a_random_graph(spark):
     assert bag(got, "node", "root") == {(node, root): 1 for node, (_, root) in wanted.items() if node != root}
 
 
-def test_vector_links_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("leaves_at_once", [3, 1000], ids=["many_waves", "one_wave"])
+def test_vector_links_equal_those_of_all_pairs(spark, leaves_at_once):
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(150, 24))[np.r_[draw.integers(150, size=400), [0] * 200]]
     vectors = ((centres + draw.normal(size=centres.shape) * draw.uniform(0, 0.3, (600, 1))) * 7).astype(np.float32)
@@ -44,7 +45,7 @@ def test_vector_links_equal_those_of_all_pairs(spark):
     units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
     similar = units @ units.T >= 0.95
     table = local_table(spark, enumerate(vectors.tolist()), VECTORS)
-    got = link_similar_vectors(table, recall=0.999999, leaf_size=32, block_size=50)
+    got = link_similar_vectors(table, recall=0.999999, leaf_size=32, block_size=50, leaves_at_once=leaves_at_once)
     assert labels_of(by_key(got, "vec_id")) == group_labels(range(600), lambda a, b: similar[a, b])
 
 
