@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from modelmill.functions.sql import aggregate, literal, with_columns
-from modelmill.workspace import checkpoint
+from modelmill.workspace import FREE_SHUFFLES, Scratch, checkpoint, using_settings
 
 
 @dataclass(frozen=True)
@@ -71,20 +71,24 @@ def format_reply_trees(messages: DataFrame, branches: int = 1, template: ChatTem
     whose parent is null or absent is a root. Messages without an id, and those in or below a cycle, are on no path.
     Of several rows for one message, the lowest parent, the highest score and the first role and text count. Texts are
     never cut, so a path must fit into one row. An empty table gives an empty result.
+
+    The paths are chosen during the call, and the session frees its shuffle files early for that time.
     """
-    # Wrapped in a struct, a null id joins like any other.
     named = messages.where("message_id IS NOT NULL").selectExpr(
-        "struct(conv_id) AS tree",
+        "conv_id",
         "message_id",
         "parent_id",
         "coalesce(nanvl(double(score), 0D), 0D) AS score",
         "struct(coalesce(role, '') AS role, coalesce(text, '') AS text) AS content",
     )
     merged = ("min(parent_id) AS parent_id", "max(score) AS score", "min(content) AS content")
-    unique = checkpoint(aggregate(named, ["tree", "message_id"], *merged))
-    links = checkpoint(unique.drop("content"))
-    steps = checkpoint(_paths(links))
-    chosen = steps.select("tree", "leaf_id", "message_id", "distance").join(_best(steps, branches), ["tree", "leaf_id"])
+    # Messages that arrive grouped by conversation merge in place. Wrapped in a struct, a null id joins like any other.
+    unique = with_columns(aggregate(named, ["conv_id", "message_id"], *merged), tree="struct(conv_id)").drop("conv_id")
+    spark = messages.sparkSession
+    with Scratch(spark) as scratch, using_settings(spark, FREE_SHUFFLES):
+        unique = scratch.keep(unique)
+        steps = checkpoint(_paths(unique.drop("content")))
+        chosen = scratch.keep(steps.drop("score", "is_root").join(_best(steps, branches), ["tree", "leaf_id"]))
     return _render(chosen.join(unique.select("tree", "message_id", "content"), ["tree", "message_id"]), template)
 
 
