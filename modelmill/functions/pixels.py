@@ -61,6 +61,18 @@ def bytes_as_numbers(raw: str) -> Column:
     return _translate_bytes(raw, np.arange(PIXEL_MAX + 1, dtype=np.int32), "int")
 
 
+def numbers_as_bytes(pixels: str) -> Column:
+    """The inverse of ``bytes_as_numbers``, for valid images. Bytes are far cheaper to cache, shuffle and hand on."""
+
+    @F.arrow_udf("binary")
+    def packed(images: pa.Array) -> pa.Array:
+        values, offsets = flat_values(images)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(np.uint8))]
+        return pa.Array.from_buffers(pa.binary(), len(images), buffers)
+
+    return packed(pixels)
+
+
 def bytes_normalised(raw: str) -> Column:
     """A binary column as centred and scaled floats."""
     return _translate_bytes(raw, normalised_levels().astype(np.float32), "float")

@@ -1,21 +1,20 @@
 """From digit images, in binary files or flat rows, to trained, evaluated and saved convolutional networks."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.datasets import digits
+from modelmill.functions.pixels import numbers_as_bytes
 from modelmill.functions.sql import with_columns
 from modelmill.models.network import Model
 from modelmill.models.recipes import Progress, Recipe
 from modelmill.models.scoring import classify_images
-from modelmill.models.shards import Shards, as_examples, sharded
+from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import load_model, weights_table
-from modelmill.models.training import train
+from modelmill.models.training import train, train_together
 from modelmill.operators.images import normalise_images, restore_images
 from modelmill.operators.joins import Lookup
 from modelmill.operators.metrics import class_metrics, confusion_counts
@@ -23,7 +22,7 @@ from modelmill.operators.reports import run_report
 from modelmill.operators.sampling import proportional_split, sample_exact_by
 from modelmill.sources.idx import IdxFiles
 from modelmill.sources.results import Results, whole_run
-from modelmill.workspace import cached, in_parallel, local_table, spread
+from modelmill.workspace import cached, local_table, spread
 
 IDX_KEYS = ["shard", "ordinal"]
 SHOWN_IMAGES = 16
@@ -32,8 +31,6 @@ _SETTINGS_SCHEMA = "optimizer string, learning_rate double, batch_size int, epoc
 _SWEEP_SCHEMA = """learning_rate double, train_count bigint, test_count bigint, train_loss double, test_loss double,
     test_accuracy double, best boolean"""
 
-_logger = logging.getLogger(__name__)
-
 
 def _audit(files: DataFrame, results: Results) -> IdxFiles:
     audited = IdxFiles.scan(files)
@@ -91,7 +88,8 @@ def fit_classifier(
 ) -> DataFrame:
     """Train on raw images with a ``digit`` and a ``split_name``, and classify them all.
 
-    Writes ``predictions``, ``history``, ``settings``, ``report``, ``sample_predictions`` and ``net_weights``.
+    Writes ``predictions``, ``history``, ``settings``, ``report``, ``sample_predictions`` and ``net_weights``. The
+    images are read three times, so cache them if they are costly to compute.
     """
     spark, network, recipe = results.spark, classifier.network, classifier.recipe
     with sharded(_examples(images, keys), network, recipe.replicas) as shards:
@@ -121,12 +119,16 @@ def fit_classifier(
 def fit_from_files(
     files: DataFrame, results: Results, classifier: digits.Classifier, sample: Mapping[str, int] | None = None
 ) -> DataFrame:
-    """``fit_classifier`` on binary files with the split that their names give, or on a sample of each split."""
+    """``fit_classifier`` on binary files with the split that their names give, or on a sample of each split.
+
+    The files are decoded once, for training and scoring alike.
+    """
     if sample:
         images = sample_paired_images(files, results, sample, classifier.recipe.seed)
     else:
         images = read_paired_images(files, results)
-    return fit_classifier(images, IDX_KEYS, classifier, results)
+    with cached(images):
+        return fit_classifier(images, IDX_KEYS, classifier, results)
 
 
 @whole_run
@@ -137,10 +139,10 @@ def fit_from_rows(
     test_share: float | Fraction = digits.FLAT_TEST_FRACTION,
 ) -> DataFrame:
     """``fit_classifier`` on the labelled images of a flat table, of which every digit gives its share to the test."""
-    labelled = read_flat_images(rows, results).where("digit IS NOT NULL").select("image_id", "digit", "pixels")
-    with cached(labelled) as images:
+    labelled = read_flat_images(rows, results).where("digit IS NOT NULL")
+    with cached(labelled.select("image_id", "digit", numbers_as_bytes("pixels").alias("pixels"))) as images:
         split = proportional_split(images, ["image_id"], "digit", test_share, classifier.recipe.seed)
-    return fit_classifier(split, ["image_id"], classifier, results)
+        return fit_classifier(split, ["image_id"], classifier, results)
 
 
 @whole_run
@@ -156,26 +158,19 @@ def fine_tune(files: DataFrame, results: Results, classifier: digits.Classifier,
     )["history"]
 
 
-def _try_training(shards: Shards, start: Model, recipe: Recipe) -> Progress:
-    try:
-        return train(shards, start, recipe)
-    except FloatingPointError as error:
-        _logger.warning("rate %s: %s", recipe.learning_rate, error)
-        return Progress(start)
-
-
 @whole_run
 def sweep_rates(files: DataFrame, results: Results, classifier: digits.Classifier, rates: Sequence[float]) -> DataFrame:
     """Train from the same weights at several rates, side by side on shared shards, and save the best model.
 
-    The best has the highest test accuracy, the smaller rate winning a tie. A rate that diverges gets no figures.
+    After each averaging, one pass measures all rates and all their stretches. The best has the highest test
+    accuracy, the smaller rate winning a tie. A rate that diverges gets no figures.
     """
     spark, recipe = results.spark, classifier.recipe
     start = recipe.new_model(classifier.network)
     recipes = [replace(recipe, learning_rate=rate) for rate in sorted(rates)]
     examples = _examples(read_paired_images(files, results), IDX_KEYS)
     with sharded(examples, classifier.network, recipe.replicas) as shards:
-        runs = in_parallel(spark, *(partial(_try_training, shards, start, candidate) for candidate in recipes))
+        runs = [run or Progress(start) for run in train_together(shards, [start] * len(recipes), recipes)]
     best = max(range(len(runs)), key=lambda place: runs[place].final("test").accuracy or 0.0)
     figures = []
     for place, (candidate, run) in enumerate(zip(recipes, runs)):

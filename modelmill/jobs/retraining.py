@@ -1,7 +1,6 @@
 """Going on from stored networks with exact full-table steps, and comparing or restarting training runs."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +12,7 @@ from modelmill.models.recipes import Optimizer, Progress, Recipe
 from modelmill.models.resuming import TrainingStates, train_resumably
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import weights_table
-from modelmill.models.training import descend, train
+from modelmill.models.training import descend, train_together
 from modelmill.operators.cleaning import drop_incomplete
 from modelmill.operators.sampling import stratified_split
 from modelmill.operators.scaling import Scaler
@@ -43,17 +42,22 @@ def _trainable(accounts: DataFrame) -> DataFrame:
 
 
 def compare_recipes(accounts: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
-    """The learning curves, by ``optimizer``, of default classifiers trained side by side on the same shards."""
+    """The learning curves, by ``optimizer``, of default classifiers trained side by side on the same shards.
+
+    The recipes need one schedule. All their epochs since the last averaging are measured together, on all cores.
+    """
     spark, network = accounts.sparkSession, credit.CLASSIFIER.with_inputs(len(credit.FEATURES))
     split = stratified_split(_trainable(accounts), ["account_id"], credit.TARGET)
     scaler = Scaler.fit(split.where("split_name = 'train'"), credit.FEATURES)
     examples = as_examples(split, ["account_id"], scaler.scaled_inputs(), credit.TARGET, "split_name = 'train'")
     with sharded(examples, network, recipes[0].replicas) as shards:
-        runs = [partial(train, shards, recipe.new_model(network), recipe) for recipe in recipes]
-        curves = [
-            with_columns(run.history_table(spark), optimizer=literal(recipe.optimizer))
-            for recipe, run in zip(recipes, in_parallel(spark, *runs))
-        ]
+        runs = train_together(shards, [recipe.new_model(network) for recipe in recipes], recipes)
+    if None in runs:
+        raise FloatingPointError(f"training diverged with {recipes[runs.index(None)]}; lower the learning rate")
+    curves = [
+        with_columns(run.history_table(spark), optimizer=literal(recipe.optimizer))
+        for recipe, run in zip(recipes, runs)
+    ]
     return reduce(DataFrame.unionByName, curves)
 
 
@@ -66,7 +70,7 @@ def rehearse_restart(accounts: DataFrame, recipe: Recipe, stop_after: int, resul
     scaler = Scaler.fit(rows, credit.FEATURES)
 
     def with_a_stop() -> Progress:
-        run(replace(recipe, epochs=stop_after), TrainingStates.at(spark, results.path("states")), scaler=scaler)
+        run(recipe, TrainingStates.at(spark, results.path("states")), scaler=scaler, stop_after=stop_after)
         return run(recipe, TrainingStates.at(spark, results.path("states")))[0]
 
     straight, resumed = in_parallel(spark, lambda: run(recipe, None, scaler=scaler)[0], with_a_stop)

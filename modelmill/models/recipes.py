@@ -13,6 +13,15 @@ from modelmill.workspace import local_table
 Optimizer = Literal["sgd", "adam"]
 
 
+class Pass(NamedTuple):
+    """One Spark job of training: some whole ``epochs`` or one ``part`` of an epoch, and what happens at its end."""
+
+    epochs: int
+    part: int
+    ends_epoch: bool
+    averages: bool
+
+
 @dataclass(frozen=True)
 class Recipe:
     """The settings of a training run.
@@ -24,7 +33,8 @@ class Recipe:
     copies of the model train side by side, one task each, so give a large cluster more of them. They are averaged
     after every ``local_epochs`` epochs, or else ``averagings_per_epoch`` times in each. Averaging n replicas makes
     about 1/n of the progress of sequential steps. To win that back, the averaged move is multiplied by ever larger
-    ``stretches`` for as long as that lowers the loss over all train rows.
+    ``stretches`` for as long as that lowers the loss over all train rows. Trying a factor costs about a third of an
+    epoch; a single factor is applied without a trial.
     """
 
     optimizer: Optimizer
@@ -53,6 +63,19 @@ class Recipe:
         """The random weights that a run starts from."""
         return Model.random(network, self.start, self.seed)
 
+    def passes(self, after: int = 0, until: int | None = None, longest: int | None = None) -> list[Pass]:
+        """The passes that lead from the end of one epoch to that of another, none of more than ``longest`` epochs.
+
+        The replicas are averaged at the same points however the way is divided.
+        """
+        until, parts, passes = self.epochs if until is None else min(until, self.epochs), self.averagings_per_epoch, []
+        while after < until:
+            epochs = min(self.local_epochs - after % self.local_epochs, until - after, longest or self.epochs)
+            after += epochs
+            averages = after % self.local_epochs == 0 or after == self.epochs
+            passes += [Pass(epochs, part, part + 1 == parts, averages) for part in range(parts)]
+        return passes
+
 
 class Measurement(NamedTuple):
     """A model's mean loss and, for classifiers, its accuracy on one split."""
@@ -64,14 +87,26 @@ class Measurement(NamedTuple):
     accuracy: float | None = None
 
 
+class Unaveraged(NamedTuple):
+    """Replicas between two averagings: the weights that all set out from, and each one's weights and moments."""
+
+    origin: np.ndarray
+    states: np.ndarray
+
+
 @dataclass(frozen=True, eq=False)
 class Progress:
-    """All that a run needs to go on after ``epoch_no``. ``moments`` is the optimizer's state."""
+    """All that a run needs to go on after ``epoch_no``.
+
+    ``moments`` is the optimizer's state. Between two averagings, ``model`` is what one would give, and the replicas
+    go on from ``unaveraged``.
+    """
 
     model: Model
     epoch_no: int = 0
     moments: np.ndarray | None = None
     history: tuple[Measurement, ...] = ()
+    unaveraged: Unaveraged | None = None
 
     def history_table(self, spark: SparkSession) -> DataFrame:
         """The learning curves as a table."""

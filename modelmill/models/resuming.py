@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark import inheritable_thread_target
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import quoted
 from modelmill.models.network import Network
-from modelmill.models.recipes import Measurement, Progress, Recipe
+from modelmill.models.recipes import Measurement, Progress, Recipe, Unaveraged
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.storage import WEIGHTS_SCHEMA, model_from_tensors, read_tensors, tensor_table
 from modelmill.models.training import epochs_of
@@ -32,11 +32,12 @@ class TrainingStates:
         return cls(VersionedTable(spark, folder, WEIGHTS_SCHEMA))
 
     def save(self, progress: Progress, scaler: Scaler) -> None:
-        """Store weights, optimizer state, scaler and history together, as named tensors."""
+        """Store weights, optimizer state, any unaveraged replicas, scaler and history together, as named tensors."""
         curves = [(entry.epoch_no, entry.split_name == "train", *entry[2:]) for entry in progress.history]
         tensors = {
             **{f"weights/{name}": tensor for name, tensor in progress.model.named_tensors().items()},
             **{f"scaler/{name}": np.array([place, *scaler.moments[name]]) for place, name in enumerate(scaler.inputs)},
+            **{f"unaveraged/{name}": tensor for name, tensor in zip(Unaveraged._fields, progress.unaveraged or ())},
             "moments": progress.moments,
             "history": np.array(curves, float),
         }
@@ -58,7 +59,8 @@ class TrainingStates:
         model = model_from_tensors(under("weights/"), _STATE, network)
         by_place = sorted((*values.tolist(), name) for name, values in under("scaler/").items())
         moments = {name: (mean, deviation) for _, mean, deviation, name in by_place}
-        return Progress(model, epochs[-1], tensors["moments"], history), Scaler(list(moments), moments)
+        unaveraged = Unaveraged(**replicas) if (replicas := under("unaveraged/")) else None
+        return Progress(model, epochs[-1], tensors["moments"], history, unaveraged), Scaler(list(moments), moments)
 
 
 def train_resumably(
@@ -71,12 +73,14 @@ def train_resumably(
     states: TrainingStates | None,
     is_train: str = "true",
     scaler: Scaler | None = None,
+    stop_after: int | None = None,
 ) -> tuple[Progress, Scaler]:
-    """Standardise a table and train on it up to ``recipe.epochs``, from the latest of ``states`` if there is one.
+    """Standardise a table and train on it, from the latest of ``states`` if there is one.
 
-    Shards are averaged after every epoch, so a run may stop after any of them and still end with the model of a
-    run that never stopped. Each state is written while the next epoch is computed. A new run fits its own
-    ``scaler`` unless it is given one.
+    A state is stored after every reading of the shards, with each replica's own weights and moments if that falls
+    between two averagings. So a run may end after any epoch, by a failure or by ``stop_after``, and still reach the
+    model of a plain run of the recipe. Each state is written while the next epoch is computed. A new run fits its
+    own ``scaler`` unless it is given one.
     """
     spark = frame.sparkSession
     stored = states.latest(network) if states else None
@@ -88,8 +92,8 @@ def train_resumably(
         raise ValueError(f"the stored run has the inputs {scaler.inputs}, not {list(inputs)}")
     examples = as_examples(frame, keys, scaler.scaled_inputs(), quoted(target), is_train)
     with sharded(examples, network, recipe.replicas) as shards, ThreadPoolExecutor(1) as writer:
-        saving = None
-        for progress in epochs_of(shards, progress, replace(recipe, local_epochs=1)):
+        saving, passes = None, recipe.passes(progress.epoch_no, stop_after, longest=1 if states else None)
+        for progress in epochs_of(shards, progress, recipe, passes=passes):
             if saving:
                 saving.result()
             if states:

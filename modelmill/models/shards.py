@@ -1,41 +1,54 @@
-"""Training examples dealt into cached shards, one for each replica of a model, and sums over those shards.
+"""Training examples dealt into shards, one for each replica of a model, and sums over them.
 
-A row's shard and its place in it follow from a hash of its keys. So shards are even, each is a fair sample, a lost one
-is rebuilt identically from lineage, and a trained model does not depend on the size of the cluster or on how the
-input was stored. A task holds one block of its shard at a time, so a shard may be of any length.
+A row's shard and its place in it follow from a hash of its keys. So shards are even, each is a fair sample, and a
+trained model does not depend on the size of the cluster or on how the input was stored.
+
+The rows are shuffled, sorted and packed once, on all cores, into *pieces*: runs of a shard's examples as plain bytes.
+The pieces are kept in the shared folder, so a lost executor costs only reading them again, and are cached in two
+arrangements. Measuring takes them as they were packed, with two tasks per core. Training takes them by shard, and a
+task holds one block of its shard at a time, so a shard may be of any length.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from modelmill.functions.matrices import Shape, shaped_views, to_matrix
-from modelmill.functions.sql import listed, with_columns
+from modelmill.functions.sql import aggregate, listed, with_columns
 from modelmill.models.network import Network
 from modelmill.operators.partials import aggregate_arrays
-from modelmill.workspace import cached
+from modelmill.workspace import Scratch, cached, checkpoint
 
 # The input values in one block. Every epoch shuffles the rows within their blocks.
 BLOCK_VALUES = 1 << 22
+TASKS_PER_CORE = 2
 
-_BLOCK_SCHEMA = "shard_no bigint, block_no bigint, inputs binary, targets binary, is_train binary"
+_PIECE_SCHEMA = "shard_no bigint, piece_no bigint, examples binary"
 
 
 class Block(NamedTuple):
     """Consecutive examples of a shard, met in the ``reading``-th pass over it, from 0."""
 
-    shard_no: int
-    block_no: int
-    reading: int
     inputs: np.ndarray
     targets: np.ndarray
     is_train: np.ndarray
+    shard_no: int = 0
+    block_no: int = 0
+    reading: int = 0
+
+    @classmethod
+    def of(cls, examples: np.ndarray, *place: int) -> "Block":
+        """Unpack an array of packed examples."""
+        return cls(*(examples[field].copy() for field in examples.dtype.names), *place)
 
 
 def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str, is_train: str = "true") -> DataFrame:
@@ -51,70 +64,116 @@ def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str,
 
 @dataclass(frozen=True)
 class Shards:
-    """Cached blocks of the examples for a network, one partition per shard."""
+    """The cached pieces of a network's examples: ``by_shard`` in ``count`` partitions, and ``spread`` in ``lanes``."""
 
-    table: DataFrame
+    by_shard: DataFrame
     count: int
+    spread: DataFrame
+    lanes: int
     network: Network
 
     def sum(
         self, compute: Callable[[Iterator[Block]], Sequence[np.ndarray]], shapes: Sequence[Shape], readings: int = 1
     ) -> list[np.ndarray]:
-        """Stream every shard ``readings`` times through a function, and add up its arrays of the given shapes."""
-        width, input_type = self.network.input_size, _input_type(self.network)
+        """Stream every shard ``readings`` times through a function, and add up its arrays of the given shapes.
 
-        def unpacked(row: dict) -> Block:
-            inputs = np.frombuffer(row["inputs"], input_type).reshape(-1, width)
-            places = row["shard_no"], row["block_no"], row.get("reading", 0)
-            return Block(*places, inputs, np.frombuffer(row["targets"]), np.frombuffer(row["is_train"], bool))
+        No reading stores a copy. Shards of a single block stay in their task, and longer ones are scanned anew.
+        """
+        example, block_rows = _example_type(self.network), _block_rows(self.network)
+        scans = readings if readings > 1 and self._longest > block_rows else 1
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            return np.concatenate(compute(unpacked(row) for batch in batches for row in batch.to_pylist()), axis=None)
+            blocks = _blocks(batches, example, block_rows, scans)
+            if scans < readings:
+                blocks = (only._replace(reading=reading) for only in blocks for reading in range(readings))
+            return np.concatenate(compute(blocks), axis=None)
 
-        blocks = self.table
-        if readings > 1:
-            repeated = with_columns(blocks, reading=f"explode(sequence(0, {readings - 1}))")
-            blocks = repeated.sortWithinPartitions("reading", "block_no")
         size = sum(map(math.prod, shapes))
-        return shaped_views(aggregate_arrays(blocks, on_shard, (size,), tasks=self.count), shapes)
+        return shaped_views(aggregate_arrays(self.scanned(scans), on_shard, (size,), tasks=self.count), shapes)
+
+    def sum_on_all_cores(self, compute: Callable[[Block], np.ndarray], shape: Shape) -> np.ndarray:
+        """Add up a function of the examples that cares neither about their shard nor about their order."""
+        example = _example_type(self.network)
+
+        def on_lane(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            pieces = (np.frombuffer(piece.as_buffer(), example) for batch in batches for piece in batch["examples"])
+            return sum(compute(Block.of(piece)) for piece in pieces)
+
+        return aggregate_arrays(self.spread, on_lane, shape, tasks=self.lanes)
+
+    def scanned(self, times: int) -> DataFrame:
+        """Each shard several times over. Spark runs a union of equally partitioned tables as one task per partition."""
+        return reduce(lambda earlier, again: earlier.union(again), [self.by_shard] * times)
+
+    @cached_property
+    def _longest(self) -> int:
+        sizes = aggregate(self.by_shard, ["route"], "sum(length(examples)) AS size").collect()
+        return max((shard.size for shard in sizes), default=0) // _example_type(self.network).itemsize
 
 
 @contextmanager
 def sharded(examples: DataFrame, network: Network, replicas: int) -> Iterator[Shards]:
-    """Shuffle the result of ``as_examples`` into shards, once, and cache them for the length of a ``with`` block."""
-    width, input_type = network.input_size, _input_type(network)
-    block_rows = max(1, BLOCK_VALUES // width)
+    """Deal the result of ``as_examples`` into shards, reading it once, and keep them for a ``with`` block."""
+    spark, example, block_rows = examples.sparkSession, _example_type(network), _block_rows(network)
+    lanes = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / replicas)
+
+    def as_array(batch: pa.RecordBatch) -> np.ndarray:
+        rows = np.empty(len(batch), example)
+        rows["inputs"] = to_matrix(batch["inputs"], rows["inputs"].shape[1])
+        rows["target"], rows["is_train"] = batch["target"], batch["is_train"]
+        return rows
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block_no, rows in enumerate(_in_runs_of(block_rows, batches)):
-            yield pa.record_batch(
-                {
-                    "shard_no": [rows["shard_no"][0].as_py()],
-                    "block_no": [block_no],
-                    "inputs": [to_matrix(rows["inputs"], width).astype(input_type).tobytes()],
-                    "targets": [rows["target"].to_numpy().tobytes()],
-                    "is_train": [rows["is_train"].to_numpy(zero_copy_only=False).tobytes()],
-                }
-            )
-
-    numbered = examples.selectExpr("*", f"int(pmod(shard_hash, {replicas})) AS shard_no")
-    dealt = numbered.repartitionById(replicas, "shard_no").sortWithinPartitions("place_hash", "shard_hash")
-    with cached(dealt.drop("shard_hash", "place_hash").mapInArrow(pack, _BLOCK_SCHEMA)) as table:
-        yield Shards(table, replicas, network)
-
-
-def _input_type(network: Network) -> type:
-    """The noise of mini-batches dwarfs the rounding to single precision, and the work halves."""
-    return np.uint8 if network.takes_images else np.float32
-
-
-def _in_runs_of(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of one size, whatever sizes Spark chose. The last may be shorter."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        while len(batch) >= (lacking := size - sum(map(len, waiting))):
-            yield pa.concat_batches([*waiting, batch[:lacking]])
-            waiting, batch = [], batch[lacking:]
-        waiting.append(batch)
+        lane = TaskContext.get().partitionId()
+        for piece_no, piece in enumerate(_in_runs_of(block_rows, map(as_array, batches)), start=lane << 32):
+            yield pa.record_batch({"shard_no": [lane // lanes], "piece_no": [piece_no], "examples": [piece.tobytes()]})
+
+    # The leading bits of the places cut a shard into consecutive lanes.
+    lane = f"int(pmod(shard_hash, {replicas}) * {lanes} + ((place_hash >> 40) + {1 << 23}) * {lanes} DIV {1 << 24})"
+    dealt = with_columns(examples, lane=lane).repartitionById(replicas * lanes, "lane")
+    in_order = dealt.sortWithinPartitions("place_hash", "shard_hash").select(*example.names)
+    # A union keeps only a partitioning by hash, so each shard needs a key whose hash leads to its own partition.
+    route = f"array_position(transform(sequence(1L, {64 * replicas}), key -> pmod(hash(key), {replicas})), shard_no)"
+    with Scratch(spark), cached(checkpoint(in_order.mapInArrow(pack, _PIECE_SCHEMA))) as spread:
+        gathered = with_columns(spread, route=route).repartition(replicas, "route").sortWithinPartitions("piece_no")
+        with cached(gathered) as by_shard:
+            yield Shards(by_shard, replicas, spread, replicas * lanes, network)
+
+
+def _example_type(network: Network) -> np.dtype:
+    """The noise of mini-batches dwarfs the rounding of inputs to single precision, and the work halves."""
+    inputs = np.uint8 if network.takes_images else np.float32
+    return np.dtype([("inputs", inputs, (network.input_size,)), ("target", float), ("is_train", bool)])
+
+
+def _block_rows(network: Network) -> int:
+    return max(1, BLOCK_VALUES // network.input_size)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], example: np.dtype, size: int, scans: int) -> Iterator[Block]:
+    """Cut the pieces of one shard, which come by ``scans`` times, into blocks that do not depend on the lanes."""
+
+    def numbered() -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        reading, previous = 0, -1
+        for piece in (piece for batch in batches for piece in batch.to_struct_array()):
+            piece_no = piece["piece_no"].as_py()
+            reading, previous = reading + (piece_no <= previous), piece_no
+            yield (piece["shard_no"].as_py(), reading), np.frombuffer(piece["examples"].as_buffer(), example)
+        if reading + 1 != scans:
+            raise RuntimeError("a shard's scans went to several tasks; spark.sql.unionOutputPartitioning must be on")
+
+    for (shard_no, reading), pieces in groupby(numbered(), key=lambda pair: pair[0]):
+        for block_no, examples in enumerate(_in_runs_of(size, (piece for _, piece in pieces))):
+            yield Block.of(examples, shard_no, block_no, reading)
+
+
+def _in_runs_of(size: int, arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same rows in arrays of one size, whatever sizes they came in. The last may be shorter."""
+    waiting: list[np.ndarray] = []
+    for rows in arrays:
+        while len(rows) >= (lacking := size - sum(map(len, waiting))):
+            yield np.concatenate([*waiting, rows[:lacking]])
+            waiting, rows = [], rows[lacking:]
+        waiting.append(rows)
     if any(map(len, waiting)):
-        yield pa.concat_batches(waiting)
+        yield np.concatenate(waiting)

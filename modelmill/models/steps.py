@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from modelmill.models.network import Model
-from modelmill.models.recipes import Optimizer, Progress, Recipe
+from modelmill.models.network import Model, Network
+from modelmill.models.recipes import Optimizer, Recipe
 from modelmill.models.shards import Block
 
 # Adam's decay rates and the term that keeps its divisor positive (Kingma and Ba 2015).
@@ -32,22 +32,22 @@ def take_step(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, ra
     weights -= rate * gradient
 
 
-def measure(block: Block, models: Sequence[Model]) -> np.ndarray:
+def measure(block: Block, models: Sequence[Model], with_test: bool) -> np.ndarray:
     """For each model, and for the train and then the test rows: their number, summed loss and right answers."""
-    sums = np.zeros((len(models), 2, 3))
+    inputs, targets, is_train = (column if with_test else column[block.is_train] for column in block[:3])
+    splits, sums = [np.flatnonzero(is_train), np.flatnonzero(~is_train)], np.zeros((len(models), 2, 3))
     for model_sums, model in zip(sums, models):
-        outputs = Model(model.network, model.weights.astype(np.float32)).outputs(block.inputs)
-        per_row = model.network.losses_and_hits(outputs.T, block.targets)
-        model_sums[:] = [(rows.sum(), *per_row[:, rows].sum(axis=1)) for rows in (block.is_train, ~block.is_train)]
+        per_row = model.network.losses_and_hits(model.outputs(inputs).T, targets)
+        model_sums[:] = [(len(rows), *per_row.take(rows, axis=1).sum(axis=1)) for rows in splits]
     return sums
 
 
 class Replica:
-    """One task's copy of a model and its optimizer, in single precision."""
+    """One task's copy of a model and its optimizer, in single precision. Its ``state`` is weights, then moments."""
 
-    def __init__(self, start: Progress, recipe: Recipe):
-        self.network, self.recipe = start.model.network, recipe
-        self.weights, self.moments = start.model.weights.astype(np.float32), start.moments.astype(np.float32)
+    def __init__(self, network: Network, state: np.ndarray, recipe: Recipe):
+        self.network, self.state, self.recipe = network, state.astype(np.float32), recipe
+        self.weights, self.moments = np.split(self.state, [network.weight_count])
 
     def train_on(self, block: Block, epoch_no: int, part: int) -> None:
         """Take a step for each random batch of the block's train rows that falls to one part of an epoch."""

@@ -2,14 +2,18 @@
 
 ``train`` is local SGD with periodic averaging (McDonald, Hall and Mann 2010; McMahan et al. 2017): in each pass
 every replica takes mini-batch steps on its shard, and the results are averaged by row count. The recipe alone sets the
-schedule. Unless there are stretches to choose from, a pass also measures the models of the one before it.
+schedule. Replicas only train. Losses are measured by separate passes on all cores, each for all models that wait for
+one. Unless a stretch has to be chosen by it, such a pass is put off for a while, and then runs beside a training pass.
 
 ``descend`` takes exact steps along the gradient of all rows, with one pass per step.
 """
 
 import logging
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,99 +22,174 @@ from pyspark.sql import DataFrame
 from modelmill.functions.matrices import to_matrix
 from modelmill.models import steps
 from modelmill.models.network import Model, Network
-from modelmill.models.recipes import Measurement, Optimizer, Progress, Recipe
+from modelmill.models.recipes import Measurement, Optimizer, Pass, Progress, Recipe, Unaveraged
 from modelmill.models.shards import Block, Shards
 from modelmill.operators.partials import aggregate_arrays
-from modelmill.workspace import cached, partition_count, spread
+from modelmill.workspace import cached, in_parallel, partition_count, spread
+
+# The models of finished epochs wait for a measuring pass for about so long, or until they have so many weights.
+WAITING_SECONDS = 60
+WAITING_WEIGHTS = 1 << 23
 
 _logger = logging.getLogger(__name__)
 
 
 def train(shards: Shards, model: Model, recipe: Recipe, measure_start: bool = False) -> Progress:
     """Train a model on the train rows and measure it on both splits after every epoch, and before if asked."""
-    progress = Progress(model)
-    for progress in epochs_of(shards, progress, recipe, measure_start):
-        losses = progress.final("train").loss, progress.final("test").loss
-        _logger.info("epoch %d of %d: train loss %s, test loss %s", progress.epoch_no, recipe.epochs, *losses)
-    return progress
-
-
-def epochs_of(shards: Shards, start: Progress, recipe: Recipe, measure_start: bool = False) -> Iterator[Progress]:
-    """Train up to ``recipe.epochs``, yielding the progress after each averaging once it has been measured."""
-    if shards.count != recipe.replicas:
-        raise ValueError(f"{recipe.replicas} replicas cannot train on {shards.count} shards")
-    reached, unmeasured = start, [start.model] if measure_start else []
-    if reached.moments is None:
-        reached = replace(reached, moments=steps.new_moments(recipe.optimizer, start.model))
-
-    while reached.epoch_no < recipe.epochs:
-        epochs = min(recipe.local_epochs, recipe.epochs - reached.epoch_no)
-        for part in range(recipe.averagings_per_epoch):
-            sums, averages, moments = _one_pass(shards, unmeasured, reached, epochs, part, recipe)
-            if unmeasured:
-                yield (reached := _with_history(reached, sums))
-            models, sums = _stretched(shards, reached.model, averages, recipe.stretches)
-            reached, unmeasured = replace(reached, model=models[-1], moments=moments), []
-        reached = replace(reached, epoch_no=reached.epoch_no + epochs)
-        if sums is None:
-            unmeasured = models
-        else:
-            yield (reached := _with_history(reached, sums))
-    if unmeasured:
-        yield _with_history(reached, _measured(shards, unmeasured))
-
-
-def _stretched(
-    shards: Shards, start: Model, averages: np.ndarray, factors: Sequence[float]
-) -> tuple[list[Model], np.ndarray | None]:
-    """The models of a pass, the last one moved by the best factor, and their sums if choosing it has measured them.
-
-    While steps are small, the sum of the replicas' moves is what sequential steps would have done; once they are
-    large, only the average is safe (compare Ma et al. 2015).
-    """
-    earlier, move = [Model(start.network, weights) for weights in averages[:-1]], averages[-1] - start.weights
-    models = earlier + [Model(start.network, start.weights + factor * move) for factor in sorted(factors)]
-    if len(factors) == 1:
-        return models, None
-    sums = _measured(shards, models[: len(earlier) + 2])
-    while len(sums) < len(models) and sums[-1, 0, 1] < sums[-2, 0, 1]:
-        sums = np.concatenate([sums, _measured(shards, [models[len(sums)]])])
-    best = len(sums) - 1 if sums[-1, 0, 1] < sums[-2, 0, 1] else len(sums) - 2
-    kept = [*range(len(earlier)), best]
-    return [models[place] for place in kept], sums[kept]
-
-
-def _one_pass(
-    shards: Shards, unmeasured: Sequence[Model], reached: Progress, epochs: int, part: int, recipe: Recipe
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Measure some models, and train some more epochs, or one part of an epoch, from ``reached``.
-
-    Returns the measured sums, the averaged weights after each new epoch and the averaged optimizer state.
+    run = _Run(shards, Progress(model), recipe, measure_start)
+    _finish(shards, [run])
+    return run.result()
+
+
+def train_together(shards: Shards, models: Sequence[Model], recipes: Sequence[Recipe]) -> list[Progress | None]:
+    """``train`` for several recipes with one schedule, which share every measuring pass. ``None`` if one diverges."""
+    if len({tuple(recipe.passes()) for recipe in recipes}) != 1:
+        raise ValueError("recipes that train together need the same epochs and the same averagings")
+    runs = [_Run(shards, Progress(model), recipe) for model, recipe in zip(models, recipes, strict=True)]
+    _finish(shards, runs)
+    return [None if run.diverged else run.progress for run in runs]
+
+
+def epochs_of(
+    shards: Shards, start: Progress, recipe: Recipe, measure_start: bool = False, passes: Sequence[Pass] | None = None
+) -> Iterator[Progress]:
+    """Make the given ``passes``, or all that remain, yielding the measured progress after each that ends an epoch."""
+    run = _Run(shards, start, recipe, measure_start)
+    for _ in _in_step(shards, [run], recipe.passes(start.epoch_no) if passes is None else passes, patience=0):
+        yield run.progress
+    run.result()
+
+
+class _Outcome(NamedTuple):
+    """The averaged weights after each epoch of a pass, the averaged moments and, if kept, each replica's state."""
+
+    snapshots: np.ndarray
+    moments: np.ndarray
+    states: np.ndarray
+
+
+class _Run:
+    """A model on its way through a recipe.
+
+    ``unmeasured`` are the models of the latest epochs that its history still lacks. ``trials`` are the stretched
+    versions of the last average, by rising factor, while one of them has yet to be chosen.
     """
-    start, size = replace(reached, history=()), len(reached.model.weights)
+
+    def __init__(self, shards: Shards, start: Progress, recipe: Recipe, measure_start: bool = False):
+        if shards.count != recipe.replicas:
+            raise ValueError(f"{recipe.replicas} replicas cannot train on {shards.count} shards")
+        if start.moments is None:
+            start = replace(start, moments=steps.new_moments(recipe.optimizer, start.model))
+        self.recipe, self.progress, self.diverged = recipe, start, False
+        self.unmeasured = [start.model] if measure_start else []
+        self.trials: list[Model] = []
+
+    def result(self) -> Progress:
+        """The progress so far, unless the weights have ceased to be finite."""
+        if self.diverged:
+            raise FloatingPointError(f"training diverged after epoch {self.progress.epoch_no}; lower the learning rate")
+        return self.progress
+
+    def advance(self, made: Pass, outcome: _Outcome) -> None:
+        """Take in a training pass.
+
+        While steps are small, the sum of the replicas' moves is what sequential steps would have done; once they are
+        large, only the average is safe (compare Ma et al. 2015). The trials cover the range between.
+        """
+        if not np.isfinite(outcome.snapshots).all():
+            _logger.warning("training at rate %s has diverged", self.recipe.learning_rate)
+            self.diverged = True
+            return
+        before, network = self.progress, self.progress.model.network
+        origin = before.unaveraged.origin if before.unaveraged else before.model.weights
+        *earlier, last = (Model(network, weights) for weights in outcome.snapshots)
+        if made.averages:
+            move = last.weights - origin
+            stretched = [Model(network, origin + factor * move) for factor in sorted(self.recipe.stretches)]
+            last, self.trials = stretched[0], stretched if len(stretched) > 1 else []
+        self.unmeasured += [*earlier, last] if made.ends_epoch and not self.trials else earlier
+        self.progress = replace(
+            before,
+            model=last,
+            epoch_no=before.epoch_no + made.epochs * made.ends_epoch,
+            moments=outcome.moments,
+            unaveraged=None if made.averages else Unaveraged(origin, outcome.states),
+        )
+
+    def record(self, sums: np.ndarray, ends_epoch: bool) -> None:
+        """Take in the sums of ``unmeasured`` and ``trials``. The stretch grows for as long as the train loss falls."""
+        of_epochs, of_trials = np.split(sums, [len(self.unmeasured)])
+        if self.trials:
+            best = np.cumprod(np.diff(of_trials[:, 0, 1]) < 0).sum()
+            self.progress = replace(self.progress, model=self.trials[best])
+            of_epochs = np.concatenate([of_epochs, of_trials[best : best + ends_epoch]])
+        self.progress, self.unmeasured, self.trials = _with_history(self.progress, of_epochs), [], []
+
+
+def _finish(shards: Shards, runs: Sequence[_Run]) -> None:
+    for epoch_no in _in_step(shards, runs, runs[0].recipe.passes(), WAITING_SECONDS):
+        for run in runs:
+            losses = run.progress.final("train").loss, run.progress.final("test").loss
+            _logger.info("epoch %d of %d: train loss %s, test loss %s", epoch_no, run.recipe.epochs, *losses)
+
+
+def _in_step(shards: Shards, runs: Sequence[_Run], passes: Sequence[Pass], patience: float) -> Iterator[int]:
+    """Lead runs through the same passes, yielding the epoch whenever their histories have caught up with them."""
+    spark, due = shards.spread.sparkSession, time.monotonic() + patience
+    for one in passes:
+        trainings = [partial(_train_replicas, shards, run.progress, run.recipe, one) for run in runs]
+        backlog = sum(len(run.unmeasured) for run in runs) * shards.network.weight_count
+        waiting = runs if backlog > WAITING_WEIGHTS or time.monotonic() >= due else []
+        caught_up, *outcomes = in_parallel(spark, partial(_measure, shards, waiting), *trainings)
+        if caught_up:
+            due = time.monotonic() + patience
+            yield runs[0].progress.epoch_no
+        for run, outcome in zip(runs, outcomes):
+            run.advance(one, outcome)
+        if not (runs := [run for run in runs if not run.diverged]):
+            return
+        if any(run.trials for run in runs):
+            _measure(shards, runs, one.ends_epoch)
+            if one.ends_epoch:
+                yield runs[0].progress.epoch_no
+    if _measure(shards, runs):
+        yield runs[0].progress.epoch_no
+
+
+def _measure(shards: Shards, runs: Sequence[_Run], ends_epoch: bool = True) -> bool:
+    """Measure in one pass all models that wait for it, if there are any. Within an epoch, only train rows count."""
+    waiting = [[*run.unmeasured, *run.trials.values()] for run in runs]
+    models = [Model(model.network, model.weights.astype(np.float32)) for of_run in waiting for model in of_run]
+    if models:
+        sums = shards.sum_on_all_cores(partial(steps.measure, models=models, with_test=ends_epoch), (len(models), 2, 3))
+        for run, own in zip(runs, np.split(sums, np.cumsum([len(of_run) for of_run in waiting]))):
+            run.record(own, ends_epoch)
+    return bool(models)
+
+
+def _train_replicas(shards: Shards, start: Progress, recipe: Recipe, one: Pass) -> _Outcome:
+    """Let every replica train some epochs, or one part of an epoch, carrying its moments from reading to reading."""
+    network, first_epoch = start.model.network, start.epoch_no + 1
+    common = np.concatenate([start.model.weights, start.moments], dtype=np.float32)
+    own = start.unaveraged.states if start.unaveraged else None
+    kept = 0 if one.averages else recipe.replicas
+    shapes = [(1,), (one.epochs, network.weight_count), start.moments.shape, (kept, len(common))]
 
     def on_shard(blocks: Iterator[Block]) -> list[np.ndarray]:
-        replica, sums, rows = steps.Replica(start, recipe), np.zeros((len(unmeasured), 2, 3)), np.zeros(1)
-        snapshots = np.zeros((epochs, size))
+        (rows, snapshots, _, states), replica = map(np.zeros, shapes), None
         for block in blocks:
-            if not block.reading:
-                sums += steps.measure(block, unmeasured)
-                rows += block.is_train.sum()
-            replica.train_on(block, start.epoch_no + 1 + block.reading, part)
+            replica = replica or steps.Replica(network, common if own is None else own[block.shard_no], recipe)
+            rows += 0 if block.reading else block.is_train.sum()
+            replica.train_on(block, first_epoch + block.reading, one.part)
             snapshots[block.reading] = replica.weights
-        return [sums, rows, rows * snapshots, rows * replica.moments]
+            if kept:
+                states[block.shard_no] = replica.state
+        return [rows, rows * snapshots, rows * replica.moments, states]
 
-    shapes = [(len(unmeasured), 2, 3), (1,), (epochs, size), start.moments.shape]
-    sums, (train_rows,), weights, moments = shards.sum(on_shard, shapes, readings=epochs)
-    if not np.isfinite(weights).all():
-        raise FloatingPointError(f"training diverged after epoch {start.epoch_no}; lower the learning rate")
+    (train_rows,), snapshots, moments, states = shards.sum(on_shard, shapes, readings=one.epochs)
     if not train_rows:
-        return sums, np.tile(start.model.weights, (epochs, 1)), start.moments
-    return sums, weights / train_rows, moments / train_rows
-
-
-def _measured(shards: Shards, models: Sequence[Model]) -> np.ndarray:
-    return shards.sum(lambda blocks: [sum(steps.measure(block, models) for block in blocks)], [(len(models), 2, 3)])[0]
+        return _Outcome(np.tile(start.model.weights, (one.epochs, 1)), start.moments, states)
+    return _Outcome(snapshots / train_rows, moments / train_rows, states)
 
 
 def _with_history(progress: Progress, sums: np.ndarray) -> Progress:
