@@ -158,7 +158,7 @@ def _in_step(shards: Shards, runs: Sequence[_Run], passes: Sequence[Pass], patie
 
 def _measure(shards: Shards, runs: Sequence[_Run], ends_epoch: bool = True) -> bool:
     """Measure in one pass all models that wait for it, if there are any. Within an epoch, only train rows count."""
-    waiting = [[*run.unmeasured, *run.trials.values()] for run in runs]
+    waiting = [[*run.unmeasured, *run.trials] for run in runs]
     models = [Model(model.network, model.weights.astype(np.float32)) for of_run in waiting for model in of_run]
     if models:
         sums = shards.sum_on_all_cores(partial(steps.measure, models=models, with_test=ends_epoch), (len(models), 2, 3))
