@@ -27,10 +27,18 @@ class Results:
         """Where a table lives."""
         return f"{self.folder}/{name}"
 
-    def read(self, name: str) -> DataFrame:
-        """A table written earlier: by the last complete ``whole_run`` if there is one, else directly."""
+    def within(self, name: str) -> "Results":
+        """The tables in one subfolder."""
+        return Results(self.spark, self.path(name))
+
+    def latest(self) -> "Results":
+        """The results of the last complete ``whole_run`` if there is one, else those written directly."""
         runs = numbered_folders(self.spark, self.path("run="))
-        return self.spark.read.parquet(self.path(f"run={runs[-1]}/{name}" if runs else name))
+        return self.within(f"run={runs[-1]}") if runs else self
+
+    def read(self, name: str) -> DataFrame:
+        """One of the ``latest`` tables."""
+        return self.spark.read.parquet(self.latest().path(name))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table and return it as stored, which also cuts its lineage."""
@@ -54,7 +62,7 @@ class Results:
 
 
 def whole_run(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job of an input table and ``Results`` replace all its results at once.
+    """Make a job of an input and ``Results`` replace all its results at once.
 
     Each run writes to a new folder ``run=N``, which is committed last. So readers never see the tables of two runs
     mixed, or one that the latest run did not write, and a failed run leaves the earlier results in force. The job's
@@ -62,12 +70,12 @@ def whole_run(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """
 
     @wraps(job)
-    def run(table: DataFrame, results: Results, *arguments, **options) -> DataFrame:
+    def run(source: object, results: Results, *arguments, **options) -> DataFrame:
         spark = results.spark
         number = max(numbered_folders(spark, results.path("run="), committed=False), default=0) + 1
-        own = Results(spark, results.path(f"run={number}"))
+        own = results.within(f"run={number}")
         with Scratch(spark):
-            outcome = job(table, own, *arguments, **options)
+            outcome = job(source, own, *arguments, **options)
         commit(spark, own.folder)
         return outcome
 

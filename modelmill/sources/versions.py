@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import aggregate, quoted, with_columns
-from modelmill.workspace import hadoop_path, local_table, write_parquet
+from modelmill.workspace import exists, hadoop_path, local_table, write_parquet
 
 # Every so many upserts, a version holds the whole table, so that readers can skip all earlier ones.
 FULL_EVERY = 32
@@ -20,6 +20,11 @@ def commit(spark: SparkSession, folder: str) -> None:
     store.createNewFile(marker)
 
 
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has been marked as completely written."""
+    return exists(spark, f"{folder}/{_MARKER}")
+
+
 def numbered_folders(spark: SparkSession, prefix: str, committed: bool = True) -> list[int]:
     """The numbers that complete a prefix to the path of a folder, by default a committed one, in rising order."""
     store, pattern = hadoop_path(spark, f"{prefix}[0-9]*" + f"/{_MARKER}" * committed)

@@ -22,6 +22,8 @@ from modelmill.functions.sql import quoted
 
 # For ``using_settings`` around steps that each store their result, so that their shuffle files can go at once.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The most actions that ``in_parallel`` has under way.
+PARALLEL_ACTIONS = 16
 
 _lock = threading.Lock()
 _cache_users: Counter[int] = Counter()
@@ -70,6 +72,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    store, path = hadoop_path(spark, location)
+    return store.exists(path)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session falls back to a temporary one."""
     context = spark.sparkContext
@@ -101,11 +109,11 @@ def write_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     packed.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
 
 
-def written(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns."""
+def written(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: for large tables of which later steps read only some columns or parts."""
     spark = frame.sparkSession
     path = new_folder(spark, "intermediate")
-    frame.write.parquet(path)
+    frame.write.parquet(path, partitionBy=list(partition_by) or None)
     _made(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -174,6 +182,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+    with ThreadPoolExecutor(PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
