@@ -61,7 +61,8 @@ class TableModel:
 
         A model saved by ``tables`` needs neither of the last two arguments; where given, they are checked.
         """
-        scaler, model = Scaler.load(scalers, model_name, scaled_target), load_model(weights, model_name, network)
+        scaler = Scaler.load(scalers, model_name, scaled_target, allow_ties=False)
+        model = load_model(weights, model_name, network)
         if len(scaler.inputs) != model.network.input_size:
             raise ValueError(
                 f"model {model_name!r} takes {model.network.input_size} inputs, but its scaler gives an input_no to"

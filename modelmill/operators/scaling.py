@@ -54,8 +54,11 @@ class Scaler:
         return cls(list(inputs), {row.feature: (row.mean_value, row.std_value) for row in moments.collect()})
 
     @classmethod
-    def load(cls, table: DataFrame, model_name: str, target: str | None = None) -> "Scaler":
-        """Read one model's rows from a table of ``SCALER_SCHEMA``, failing if they are absent or unusable."""
+    def load(cls, table: DataFrame, model_name: str, target: str | None = None, allow_ties: bool = True) -> "Scaler":
+        """Read one model's rows from a table of ``SCALER_SCHEMA``, failing if they are absent or unusable.
+
+        Inputs with equal numbers are ordered by name, if that is allowed. It will not do for feeding a network.
+        """
         rows = table.where(f"model_name = {literal(model_name)}").take(_MAX_STORED_FEATURES + 1)
         moments = {row.feature: (row.mean_value, row.std_value) for row in rows}
         numbered = sorted((row.input_no, row.feature) for row in rows if row.input_no is not None)
@@ -63,7 +66,7 @@ class Scaler:
             raise ValueError(f"no scaler is stored for model {model_name!r}")
         if len(rows) > _MAX_STORED_FEATURES:
             raise ValueError(f"the scaler of {model_name!r} has more than {_MAX_STORED_FEATURES} rows")
-        if len(moments) < len(rows) or len(dict(numbered)) < len(numbered):
+        if len(moments) < len(rows) or (not allow_ties and len(dict(numbered)) < len(numbered)):
             raise ValueError(f"the scaler of {model_name!r} lists a feature or an input number twice")
         if target is not None and target not in moments:
             raise ValueError(f"the scaler of {model_name!r} has no row for the target {target!r}")

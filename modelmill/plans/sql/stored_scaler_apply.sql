@@ -4,7 +4,7 @@ WITH scaled AS (
     WHERE model_name = 'wine_mlp'
 )
 SELECT sample_id,
-       list(standard ORDER BY input_no) FILTER (input_no IS NOT NULL) AS inputs,
+       list(standard ORDER BY input_no, feature) FILTER (input_no IS NOT NULL) AS inputs,
        max(standard) FILTER (feature = 'quality') AS scaled_quality,
        max(standard * std_value + mean_value) FILTER (feature = 'quality') AS restored_quality
 FROM scaled

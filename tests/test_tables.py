@@ -72,7 +72,7 @@ def test_scaler_uses_the_population_deviation_or_one(spark, train, expected):
         ([("other", "x", 0, 0.0, 1.0)], "no scaler is stored"),
         ([("model", "x", 0, 0.0, 1.0)], "no row for the target 'y'"),
         ([("model", "x", 0, 0.0, 0.0), ("model", "y", None, 0.0, 1.0)], "no usable mean and deviation for 'x'"),
-        ([("model", "x", 0, 0.0, 1.0), ("model", "y", 0, 0.0, 1.0)], "twice"),
+        ([("model", "x", 0, 0.0, 1.0), ("model", "x", 1, 0.0, 1.0)], "twice"),
     ],
 )
 def test_an_unusable_scaler_is_refused(spark, rows, message):
@@ -80,6 +80,13 @@ def test_an_unusable_scaler_is_refused(spark, rows, message):
         Scaler.load(local_table(spark, rows, SCALER_SCHEMA), "model", target="y")
 
 
+def test_tied_input_numbers_go_by_name_except_for_a_network(spark):
+    stored = local_table(spark, [("model", name, no, 0.0, 1.0) for name, no in zip("cba", [0, 5, 5])], SCALER_SCHEMA)
+    assert Scaler.load(stored, "model").inputs == ["c", "a", "b"]
+    with pytest.raises(ValueError, match="twice"):
+        Scaler.load(stored, "model", allow_ties=False)
+
+
 @pytest.mark.parametrize(
     ("images", "expected"), [([], (0, None, None)), ([[51, 51]], (1, 0.2, 1.0)), ([[0, 255], [255, 0]], (2, 0.5, 0.5))]
 )
