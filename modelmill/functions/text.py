@@ -1,8 +1,13 @@
 """Expressions that take delimited text apart."""
 
+from collections.abc import Sequence
+
 from modelmill.functions.numeric import finite
 from modelmill.functions.sql import literal
 
+# What exporters write in a cell that has no value.
+MISSING_MARKS = ("", "NA", "NaN", "n/a", "null")
+
 # An ASCII decimal number between optional spaces. A bare cast would also accept 'NaN', '1d' and '0x1p3'.
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
@@ -24,6 +29,11 @@ def parse_numbers(cells: str, line: str, separator: str) -> str:
     return f"IF({line} RLIKE {plain}, {quickly}, transform({checked}, number -> {finite('number')}))"
 
 
+def unless_missing(cell: str, marks: Sequence[str]) -> str:
+    """A cell as it stands, or null if it is one of the marks between optional spaces."""
+    return f"IF(trim({cell}) IN ({', '.join(map(literal, marks))}), NULL, {cell})" if marks else cell
+
+
 def has_open_quote(line: str) -> str:
     """Whether a line holds an odd number of double quotes."""
     return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1"""
@@ -37,10 +47,12 @@ def split_cells(line: str, separator: str, stray_quotes: bool = False) -> str:
     mark = _escaped(separator)
     # Possessive quantifiers keep the match iterative, so very long cells cannot overflow the stack.
     cell = f'((?:"[^"]*+"|[^"{mark}]++)*+){mark}'
+    is_quoted = """raw LIKE '"%"'"""
     if stray_quotes:
-        cell = f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
+        in_quotes = '"(?:[^"]++|"")*+"'
+        cell, is_quoted = f"({in_quotes}|[^{mark}]*+){mark}", f"raw RLIKE {literal(rf'\A{in_quotes}\z')}"
     raw_cells = f"regexp_extract_all({line} || {literal(separator)}, {literal(cell)}, 1)"
-    unquoted = """IF(raw LIKE '"%"', replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
+    unquoted = f"""IF({is_quoted}, replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     return f"""IF(contains({line}, '"'), transform({raw_cells}, raw -> {unquoted}), split({line}, {literal(mark)}))"""
 
 

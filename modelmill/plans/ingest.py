@@ -10,8 +10,9 @@ from modelmill.jobs import wine as wine_jobs
 from modelmill.jobs.wine_deliveries import MergedWines
 from modelmill.operators.cleaning import union_sources
 from modelmill.operators.images import normalise_images
-from modelmill.sources.delimited import DelimitedFiles, FileLayout, accepted, rejected
+from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
 from modelmill.sources.idx import IdxFiles, audit_files
+from modelmill.sources.inference import infer_table, parse_alike
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
 
@@ -36,13 +37,12 @@ def wine_merge_incremental(spark: SparkSession, data_dir: str, results_dir: str
 
 
 def discovered_files_read(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
-    """The wine and credit files read with no declared columns, by whatever their headers name, in one wide table."""
+    """The wine and credit files in one wide table, with every column that their headers name and its inferred type."""
     sources = {}
     for table, separator in (("wine_lines", ";"), ("credit_lines", ",")):
-        lines = read_table(spark, data_dir, table)
-        sources[table] = DelimitedFiles.scan(lines, FileLayout.discover(lines, separator)).parse()
+        sources[table] = infer_table(read_table(spark, data_dir, table), separator).files
     results = Results.at(spark, results_dir, "discovered_files_read")
-    parsed = results.write("parsed_lines", union_sources(sources, "source_table"))
+    parsed = results.write("parsed_lines", union_sources(parse_alike(sources), "source_table"))
     results.write("rejected_lines", rejected(parsed))
     return accepted(parsed)
 

@@ -4,7 +4,7 @@ WITH lines AS (
            len(regexp_extract_all(line_text, '"')) % 2 = 0 AS quotes_close,
            list_transform(
                regexp_extract_all(line_text || ',',
-                   if(quotes_close, '((?:"[^"]*"|[^",])*),', '("(?:[^"]|"")*"|[^,]*),'), 1),
+                   if(NOT is_header, '((?:"[^"]*"|[^",])*),', '("(?:[^"]|"")*"|[^,]*),'), 1),
                lambda cell: if(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell)
            ) AS cells
     FROM credit_lines

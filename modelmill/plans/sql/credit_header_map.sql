@@ -1,6 +1,5 @@
 WITH headers AS (
-    SELECT file_name, regexp_extract_all(header || ',', if(len(regexp_extract_all(header, '"')) % 2 = 0,
-               '((?:"[^"]*"|[^",])*),', '("(?:[^"]|"")*"|[^,]*),'), 1) AS cells
+    SELECT file_name, regexp_extract_all(header || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS cells
     FROM (SELECT file_name, arg_min(line_text, line_id) AS header FROM credit_lines GROUP BY file_name)
 ),
 names AS (

@@ -1,4 +1,4 @@
-"""Reading many delimited text files, each by its own header, into one numeric table.
+"""Reading many delimited text files, each by its own header, into one table.
 
 The input is a table of lines: ``line_id``, ``file_name``, ``received_at`` and ``line_text``. A file's lowest
 ``line_id`` is its header. Headers are interpreted once per file and joined to the lines, so the lines of one file
@@ -6,13 +6,14 @@ are parsed by as many tasks as hold them.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.functions.sql import aggregate, literal, quoted, with_columns
-from modelmill.functions.text import has_open_quote, parse_numbers, split_cells
+from modelmill.functions.text import has_open_quote, parse_numbers, split_cells, unless_missing
 from modelmill.operators.joins import Lookup
 from modelmill.operators.ranking import rank_rows
 from modelmill.workspace import spread
@@ -20,6 +21,8 @@ from modelmill.workspace import spread
 # The widest layout that is discovered from headers.
 MAX_COLUMNS = 10_000
 
+_OWN_COLUMNS = ("line_id", "file_name", "rejection")
+
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -28,7 +31,8 @@ class FileLayout:
     ``columns`` maps each output column to the header names it may have; a file's first match counts.
     A line is taken for a repeated header and skipped if it equals the header (``skip_header_copies``) or if one of
     its cells, ignoring case, is among the ``header_cells``. With ``tags``, the ending of a file's name decides the
-    value of ``tag_column``, and files with other endings are rejected.
+    value of ``tag_column``, and files with other endings are rejected. Columns are numbers unless they are among the
+    ``text_columns``, and a cell that is one of the ``missing_marks`` between optional spaces is null in both.
     """
 
     separator: str
@@ -37,6 +41,8 @@ class FileLayout:
     header_cells: Sequence[str] = ()
     tag_column: str = "source"
     tags: Mapping[str, int] = field(default_factory=dict)
+    text_columns: Sequence[str] = ()
+    missing_marks: Sequence[str] = ()
 
     @classmethod
     def discover(
@@ -44,7 +50,8 @@ class FileLayout:
     ) -> "FileLayout":
         """The layout that reads every column named in any header, renamed as asked, in order of appearance.
 
-        Left out are the columns in ``ignore`` and those that exporters add: blank ones and 'Unnamed...'.
+        Left out are the columns in ``ignore`` and those that exporters add: blank ones and 'Unnamed...'. Header names
+        are matched exactly, but Spark ignores case, so a name that is taken gets a number: 'ID', 'id_2', 'line_id_2'.
         """
         cells = _headers(lines, separator).selectExpr("header_id", "posexplode(names) AS (place, name)")
         named = cells.where("trim(name) <> '' AND NOT startswith(name, 'Unnamed')")
@@ -55,7 +62,16 @@ class FileLayout:
         for name, _ in sorted(found, key=lambda row: row.first):
             if name not in ignore:
                 columns.setdefault((renames or {}).get(name, name), []).append(name)
-        return cls(separator, columns, skip_header_copies=True)
+        return cls(separator, dict(zip(_told_apart(columns), columns.values())), skip_header_copies=True)
+
+
+def _told_apart(names: Iterable[str]) -> Iterator[str]:
+    taken = set(_OWN_COLUMNS)
+    for name in names:
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        free = next(choice for choice in choices if choice.lower() not in taken)
+        taken.add(free.lower())
+        yield free
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,8 +88,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _header_names(header: str, separator: str) -> str:
-    """The cells of a header. One with an odd number of quotes still names the columns whose cells are sound."""
-    return f"IF({has_open_quote(header)}, {split_cells(header, separator, True)}, {split_cells(header, separator)})"
+    """The cells of a header. One with stray quotes still names the columns whose cells are sound."""
+    return split_cells(header, separator, stray_quotes=True)
 
 
 def _headers(lines: DataFrame, separator: str) -> DataFrame:
@@ -87,13 +103,13 @@ def _headers(lines: DataFrame, separator: str) -> DataFrame:
 
 def _describe_files(lines: DataFrame, layout: FileLayout) -> DataFrame:
     """Per file: its header, the ``positions`` of the output columns from 1 (0 if absent) and its ``file_fault``."""
-    meanings = {spelling: column for column, spellings in layout.columns.items() for spelling in spellings}
-    columns = f"transform(names, name -> try_element_at({literal(meanings)}, name))"
+    spellings = f"CAST({literal(list(map(list, layout.columns.values())))} AS ARRAY<ARRAY<STRING>>)"
+    first_match = "array_min(array_remove(transform(wanted, name -> int(array_position(names, name))), 0))"
     endings = [f"IF(endswith(file_name, {literal(ending)}), {tag}, NULL)" for ending, tag in layout.tags.items()]
     described = with_columns(
         _headers(lines, layout.separator),
         header_width="size(names)",
-        positions=f"transform({literal(list(layout.columns))}, wanted -> int(array_position({columns}, wanted)))",
+        positions=f"transform({spellings}, wanted -> coalesce({first_match}, 0))",
         file_tag=f"coalesce({', '.join(endings or ['0'])})",
     )
     return with_columns(described, file_fault="IF(file_tag IS NULL, 'bad_file_name', NULL)").drop("names")
@@ -115,9 +131,19 @@ class DelimitedFiles:
     def parse(self) -> DataFrame:
         """Parse every line but blank ones and headers. Store the result, then take ``accepted`` and ``rejected``.
 
-        A value is null if its cell is absent or is not a finite decimal number.
+        A value is null if its cell is absent or, outside the text columns, is not a finite decimal number.
         """
         layout = self.layout
+        values = (
+            f"{'texts' if name in layout.text_columns else 'numbers'}[{place}] AS {quoted(name)}"
+            for place, name in enumerate(layout.columns)
+        )
+        tags = [f"file_tag AS {quoted(layout.tag_column)}"] if layout.tags else []
+        return self.split().selectExpr("line_id", "file_name", *values, *tags, "rejection")
+
+    def split(self) -> DataFrame:
+        """Like ``parse``, but with the layout's columns in two arrays: as ``texts`` and as ``numbers``."""
+        layout = self.layout
         lines = spread(self.lines.select("line_id", "file_name", "line_text"), "line_id")
         lines = self.files.attach(lines, ["file_name"]).where("line_id <> header_id AND trim(line_text) <> ''")
         cells = split_cells("line_text", layout.separator)
@@ -131,13 +157,13 @@ class DelimitedFiles:
         reason = f"""CASE WHEN file_fault IS NOT NULL THEN file_fault
                           WHEN {has_open_quote("line_text")} THEN 'open_quote'
                           WHEN size(cells) > header_width THEN 'too_many_cells' END"""
-        picked = "transform(positions, position -> get(cells, position - 1))"
-        numbers = parse_numbers(picked, "line_text", layout.separator)
-        return with_columns(with_columns(lines, cells=cells), reason=reason, numbers=numbers).selectExpr(
+        picked = f"transform(positions, position -> {unless_missing('get(cells, position - 1)', layout.missing_marks)})"
+        return with_columns(with_columns(lines, cells=cells), reason=reason, texts=picked).selectExpr(
             "line_id",
             "file_name",
-            *(f"numbers[{place}] AS {quoted(name)}" for place, name in enumerate(layout.columns)),
-            *([f"file_tag AS {quoted(layout.tag_column)}"] if layout.tags else []),
+            "texts",
+            f"{parse_numbers('texts', 'line_text', layout.separator)} AS numbers",
+            "file_tag",
             "IF(reason IS NULL, NULL, struct(line_text, reason)) AS rejection",
         )
 
@@ -153,7 +179,7 @@ class DelimitedFiles:
     def header_cells(self) -> DataFrame:
         """Each file's ``header_name`` per ``cell_no`` from 0, and the ``column_name`` it is read as, if it is."""
         names = f"posexplode({_header_names('header_text', self.layout.separator)}) AS (cell_no, header_name)"
-        column = f"get({literal(list(self.layout.columns))}, int(array_position(positions, cell_no + 1)) - 1)"
+        column = f"string(get({literal(list(self.layout.columns))}, int(array_position(positions, cell_no + 1)) - 1))"
         cells = self.files.table.where("file_fault IS NULL").selectExpr("file_name", "positions", names)
         return with_columns(cells, column_name=column).drop("positions")
 

@@ -100,10 +100,13 @@ def test_a_layout_can_be_discovered_from_the_headers(spark, tmp_path):
 
 def test_files_of_unknown_layouts_are_stacked_by_column_name(spark, tmp_path):
     write_rows(tmp_path, "wine_lines", line_rows({"a": ["pH;fixed acidity", "3;7", '"'], "b": ["age;pH", "2;4"]}))
-    write_rows(tmp_path, "credit_lines", line_rows({"c": ["ID,age,Y", "1,40,x"]}))
-    rows = ingest.discovered_files_read(spark, str(tmp_path)).select("source_table", "pH", "fixed acidity", "age", "Y")
-    wines = [("wine_lines", 3, 7, None, None), ("wine_lines", 4, None, 2, None)]
-    assert sorted(rows.collect()) == [("credit_lines", None, None, 40, None), *wines]
+    write_rows(tmp_path, "credit_lines", line_rows({"c": ["ID,age,Y", "1,40+,x"]}))
+    rows = ingest.discovered_files_read(spark, str(tmp_path))
+    assert sorted(rows.select("source_table", "pH", "fixed acidity", "age", "ID", "Y").collect()) == [
+        ("credit_lines", None, None, "40+", 1, "x"),
+        ("wine_lines", 3, 7, None, None, None),
+        ("wine_lines", 4, None, "2", None, None),
+    ]
 
 
 def test_cleaning_drops_repeats_before_it_repairs(spark, tmp_path, results):
