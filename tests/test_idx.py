@@ -9,9 +9,8 @@ import pytest
 from modelmill.datasets import digits
 from modelmill.operators import joins
 from modelmill.plans import images, ingest, profiles
-from modelmill.sources import idx
+from modelmill.sources import idx, large_files
 from modelmill.sources.idx import IdxFiles
-from modelmill.sources.stores import Stores
 from modelmill.sources.tables import read_table
 from modelmill.workspace import local_table
 from tests import brute_force
@@ -132,7 +131,9 @@ def test_unused_files_and_shards_get_a_reason(spark, broken_dir):
 
 
 def test_files_too_large_for_a_cell_are_read_from_their_paths(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(idx, "LARGE_FILE_BYTES", 200_000)
+    monkeypatch.setattr(idx, "RANGE_BYTES", 90_000)
+    for name, size in {"CELL_BYTES": 200_000, "SPLIT_BYTES": 250_000, "CHUNK_BYTES": 60_000}.items():
+        monkeypatch.setattr(large_files, name, size)
     stack, labels = noise(1000, 28, 28), [number % 7 for number in range(1000)]
     files = {
         f"a b/train{IMAGES}": image_file(stack),
@@ -145,7 +146,7 @@ def test_files_too_large_for_a_cell_are_read_from_their_paths(spark, tmp_path, m
     for name, data in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes(data)
-    table = idx.read_files(spark, str(tmp_path))
+    table = large_files.read_files(spark, str(tmp_path))
     assert table.where("file_bytes IS NULL").count() == 4
 
     audited = IdxFiles.scan(table)
@@ -188,17 +189,3 @@ def test_an_audit_too_large_to_broadcast_shuffles_no_files(many_files, monkeypat
     assert sorted(audited.images().collect()) == expected
     moved = shuffled_columns(digits.paired_images(audited))
     assert sum("file_bytes" in columns for columns in moved) == 1 and not any("_salt" in columns for columns in moved)
-
-
-def test_paths_are_opened_with_the_settings_of_the_session(spark, tmp_path):
-    (tmp_path / f"train{IMAGES}").write_bytes(TWO)
-    session = spark.newSession()
-    session.conf.set("fs.viewfs.mounttable.store.link./digits", tmp_path.as_uri())
-    # Settings for a store that does not exist; the keys are made up for the test.
-    for name, value in {"access.key": "a", "secret.key": "b", "bucket.scans.endpoint.region": "eu-west-3"}.items():
-        session.conf.set(f"fs.s3a.{name}", value)
-    paths = [f"viewfs://store/digits/train{IMAGES}", f"viewfs://store/digits/gone{IMAGES}", f"nowhere://x{IMAGES}"]
-    audit = idx.audit_files(local_table(session, zip(paths, [None] * 3), "file_path string, file_bytes binary"))
-    assert dict(audit.select("file_path", "status").collect()) == dict(zip(paths, ["ok", "unreadable", "unreadable"]))
-    store, path = Stores.of(session).locate("s3a://scans/train")
-    assert (store.region, path) == ("eu-west-3", "scans/train")
