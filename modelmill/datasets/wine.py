@@ -1,5 +1,6 @@
 """Wine measurements with a quality score."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame
 from modelmill.functions.numeric import score_class
 from modelmill.functions.sql import with_columns
 from modelmill.models.network import Network
-from modelmill.models.recipes import Recipe
-from modelmill.operators.sampling import Rounding
+from modelmill.models.recipes import Progress, Recipe
+from modelmill.models.table_model import TableModel
+from modelmill.operators.sampling import Rounding, random_split
 from modelmill.operators.selection import SelectionRule
 from modelmill.sources.delimited import FileLayout
 
@@ -57,6 +59,14 @@ class Regressor:
     scales_target: bool
     rounding: Rounding
 
+    def hold_out(self, wines: DataFrame, test_share: float) -> DataFrame:
+        """Name a share of the merged wines 'test'."""
+        return random_split(wines, ["line_id"], test_share, self.recipe.seed, self.rounding)
+
+    def fit(self, split: DataFrame, features: Sequence[str]) -> tuple[TableModel, Progress]:
+        """Train on the wines that are not held out."""
+        return TableModel.fit(split, ["line_id"], features, "quality", self.network, self.recipe, self.scales_target)
+
 
 SGD_REGRESSOR = Regressor(
     "wine_mlp",

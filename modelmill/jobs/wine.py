@@ -1,5 +1,6 @@
 """From red and white wine files to a feature rating, a decision tree or a regression network."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -7,14 +8,13 @@ from pyspark.sql import DataFrame
 
 from modelmill.datasets import wine
 from modelmill.functions.sql import literal, with_columns
-from modelmill.models.table_model import TableModel
 from modelmill.models.tree import Tree
 from modelmill.models.tree_growth import TreeLimits, grow_trees
 from modelmill.operators import metrics
 from modelmill.operators.cleaning import drop_incomplete, drop_repeats
 from modelmill.operators.features import feature_vector
 from modelmill.operators.profiling import missing_counts
-from modelmill.operators.sampling import DEFAULT_SEED, proportional_split, random_split
+from modelmill.operators.sampling import DEFAULT_SEED, proportional_split
 from modelmill.operators.selection import SelectionRule, prune_features, select_features
 from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
 from modelmill.sources.results import Results, whole_run
@@ -71,6 +71,16 @@ def assemble_model_table(lines: DataFrame, results: Results) -> DataFrame:
     return results.write_all(model_table=table, rating=selection.rating)["model_table"]
 
 
+def hold_out_by_class(wines: DataFrame, test_share: float, seed: int) -> DataFrame:
+    """Name a share of the merged wines 'test', to which each quality class contributes by its size."""
+    return proportional_split(wines, ["line_id"], "quality_class", test_share, seed)
+
+
+def grow_quality_tree(split: DataFrame, features: Sequence[str], limits: TreeLimits) -> DataFrame:
+    """The nodes of the tree for the quality class of the wines that are not held out."""
+    return grow_trees(split.where("split_name = 'train'"), features, "quality_class", wine.CLASSES, limits=limits)
+
+
 @whole_run
 def fit_quality_tree(
     lines: DataFrame,
@@ -85,11 +95,10 @@ def fit_quality_tree(
     pruning, split = in_parallel(
         results.spark,
         lambda: prune_features(wines, replace(wine.RATING_RULE, max_correlation=max_correlation)),
-        lambda: proportional_split(wines, ["line_id"], "quality_class", test_share, seed),
+        lambda: hold_out_by_class(wines, test_share, seed),
     )
     features, train_rows = pruning.kept(wine.FEATURES), split.where("split_name = 'train'")
-    nodes = grow_trees(train_rows, features, "quality_class", wine.CLASSES, limits=limits)
-    tree = Tree.load(results.write("tree_nodes", nodes))
+    tree = Tree.load(results.write("tree_nodes", grow_quality_tree(split, features, limits)))
 
     scored = tree.predict(split).select("line_id", "quality_class", "split_name", "leaf_id", "prediction")
     predictions, rules, importances = in_parallel(
@@ -123,18 +132,16 @@ def fit_regressor(
 
     Features are chosen on all wines unless ``select_on_train`` keeps the held-out ones out of that choice.
     """
-    spark, recipe = results.spark, regressor.recipe
+    spark = results.spark
     merged = merge_files(lines, results, needs_quality=True)
     wines = drop_incomplete(merged, wine.COLUMNS)
-    hold_out = partial(random_split, wines, ["line_id"], test_share, seed=recipe.seed, rounding=regressor.rounding)
+    hold_out = partial(regressor.hold_out, wines, test_share)
     if select_on_train:
         split = hold_out()
         selection = select_features(split.where("split_name = 'train'"), rule)
     else:
         split, selection = in_parallel(spark, hold_out, lambda: select_features(wines, rule))
-    model, progress = TableModel.fit(
-        split, ["line_id"], selection.selected, "quality", regressor.network, recipe, regressor.scales_target
-    )
+    model, progress = regressor.fit(split, selection.selected)
 
     scored = model.estimate(split).select("line_id", "quality", "split_name", "estimate")
     predictions = results.write("predictions", scored)

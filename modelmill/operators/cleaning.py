@@ -2,13 +2,13 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from modelmill.functions.numeric import all_finite, finite
-from modelmill.functions.sql import aggregate, literal, quoted, with_columns
+from modelmill.functions.sql import aggregate, literal, over, quoted, with_columns
 from modelmill.operators.profiling import modes
 
 
@@ -39,6 +39,18 @@ def drop_repeats(frame: DataFrame, columns: Sequence[str], key: str, carry: Sequ
     return groups.select(first, *map(quoted, [*carry, *columns]), "copies")
 
 
+def drop_repeats_over_time(frame: DataFrame, columns: Sequence[str], key: str, period: str) -> DataFrame:
+    """What ``drop_repeats`` keeps of the rows up to any ``period``, for all periods at once.
+
+    A row is kept from its own period until the one in which an equal row with a lower key arrives. That one is its
+    ``replaced_in``, which is null if there is none. Equal rows shrink to one per period before they meet in a task.
+    """
+    in_time, own = over(columns, quoted(period)), quoted(key)
+    of_periods = drop_repeats(frame, [*columns, period], key).drop("copies")
+    kept = with_columns(of_periods, _lowest=f"min({own}) {in_time}").where(f"{own} = _lowest").drop("_lowest")
+    return with_columns(kept, replaced_in=f"lead({quoted(period)}) {in_time}")
+
+
 def drop_incomplete(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the columns is missing."""
     return frame.where(all_finite(columns))
@@ -50,7 +62,21 @@ class CodeDomain:
 
     column: str
     valid: Sequence[int]
-    fallback: int | None = None
+    fallback: float | None = None
+
+    def repaired(self, column_type: str) -> str:
+        """An expression for the code if it is valid, and else for the fallback."""
+        code, valid = quoted(self.column), ", ".join(map(literal, self.valid))
+        return f"IF({code} IN ({valid}), {code}, CAST({literal(self.fallback)} AS {column_type}))"
+
+
+def settle_fallbacks(counted: DataFrame, domains: Sequence[CodeDomain]) -> list[CodeDomain]:
+    """Give the domains without a fixed fallback their mode in a table, so that other rows can be repaired alike."""
+    if not (by_mode := [domain.column for domain in domains if domain.fallback is None]):
+        return list(domains)
+    found = modes(counted, by_mode).where("mode_count > 0").collect()
+    fallbacks = {row.feature: float(math.trunc(row.mode_value)) for row in found}
+    return [replace(domain, fallback=fallbacks.get(domain.column, domain.fallback)) for domain in domains]
 
 
 def repair_codes(frame: DataFrame, domains: Sequence[CodeDomain], counted: DataFrame | None = None) -> DataFrame:
@@ -61,14 +87,16 @@ def repair_codes(frame: DataFrame, domains: Sequence[CodeDomain], counted: DataF
     projection and works on streams.
     """
     types = dict(frame.dtypes)
-    domains = [domain for domain in domains if domain.column in types]
-    fallbacks = {domain.column: domain.fallback for domain in domains}
-    if by_mode := [name for name, fallback in fallbacks.items() if fallback is None]:
-        found = modes(frame if counted is None else counted, by_mode).where("mode_count > 0").collect()
-        fallbacks |= {row.feature: float(math.trunc(row.mode_value)) for row in found}
-    repairs = {}
-    for domain in domains:
-        code, fallback = quoted(domain.column), f"CAST({literal(fallbacks[domain.column])} AS {types[domain.column]})"
-        repairs[domain.column] = f"IF({code} IN ({', '.join(map(literal, domain.valid))}), {code}, {fallback})"
+    present = [domain for domain in domains if domain.column in types]
+    settled = settle_fallbacks(frame if counted is None else counted, present)
+    repairs = {domain.column: domain.repaired(types[domain.column]) for domain in settled}
     unchanged = " AND ".join(["true", *(f"{quoted(name)} <=> {repair}" for name, repair in repairs.items())])
     return with_columns(frame, repaired=f"NOT ({unchanged})", **repairs)
+
+
+def repair_present_codes(frame: DataFrame, domains: Sequence[CodeDomain]) -> DataFrame:
+    """Apply settled repairs to rows that are to be scored. A missing code stays missing."""
+    types = dict(frame.dtypes)
+    present = {domain.column: domain for domain in domains if domain.column in types}
+    repairs = {name: f"IF({all_finite([name])}, {one.repaired(types[name])}, NULL)" for name, one in present.items()}
+    return with_columns(frame, **repairs)
