@@ -1,5 +1,8 @@
 """Credit card accounts, and whether they default in the following month."""
 
+from dataclasses import dataclass, replace
+from fractions import Fraction
+
 from modelmill.models.network import Network
 from modelmill.models.recipes import Recipe
 from modelmill.operators.cleaning import CodeDomain
@@ -39,3 +42,42 @@ SGD_RECIPE = Recipe(
     "sgd", learning_rate=0.01, batch_size=128, epochs=50, start="he", local_epochs=10, stretches=(1, 3, 8)
 )
 ADAM_RECIPE = Recipe("adam", learning_rate=0.001, batch_size=200, epochs=50, l2=0.0001, local_epochs=10)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What a user usually varies between runs of the default classifier's workflow."""
+
+    max_correlation: float = SELECTION_RULE.max_correlation
+    top: int = SELECTION_RULE.top
+    test_share: float | Fraction = Fraction(1, 5)
+    epochs: int = SGD_RECIPE.epochs
+    batch_size: int = SGD_RECIPE.batch_size
+    learning_rate: float = SGD_RECIPE.learning_rate
+
+    def __post_init__(self) -> None:
+        if self.top < 1 or not (0 <= self.max_correlation <= 1 and 0 <= self.test_share <= 1):
+            raise ValueError(f"at least one feature is needed, and threshold and share lie from 0 to 1, in {self}")
+
+    @classmethod
+    def parse(cls, text: str) -> "Settings":
+        """The six settings in order, such as '0.7,7,1/7,20,64,0.05'."""
+        kinds = (float, int, Fraction, int, int, float)
+        return cls(*(kind(part) for kind, part in zip(kinds, text.split(","), strict=True)))
+
+    @property
+    def rule(self) -> SelectionRule:
+        """How features are selected."""
+        return replace(SELECTION_RULE, max_correlation=self.max_correlation, top=self.top)
+
+    def applied_to(self, recipe: Recipe) -> Recipe:
+        """A recipe with these epochs, batches and rate."""
+        return replace(recipe, epochs=self.epochs, batch_size=self.batch_size, learning_rate=self.learning_rate)
+
+    def as_row(self) -> tuple:
+        """The settings in order, as plain numbers."""
+        return self.max_correlation, self.top, float(self.test_share), self.epochs, self.batch_size, self.learning_rate
+
+
+# Two alternatives to the usual settings: fewer features, and more, both trained briefly at a higher rate.
+TRIAL_SETTINGS = (Settings(0.70, 7, Fraction(1, 7), 20, 64, 0.05), Settings(0.95, 20, Fraction(1, 4), 10, 32, 0.05))

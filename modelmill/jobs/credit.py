@@ -1,5 +1,8 @@
 """From messy credit exports to a clean table, a feature selection or a default classifier."""
 
+from collections.abc import Sequence
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 
 from modelmill.datasets import credit
@@ -11,7 +14,7 @@ from modelmill.operators import metrics
 from modelmill.operators.cleaning import drop_incomplete, drop_repeats, repair_codes
 from modelmill.operators.profiling import class_shares, missing_counts
 from modelmill.operators.sampling import DEFAULT_SEED, stratified_split
-from modelmill.operators.selection import Selection, SelectionRule, select_features
+from modelmill.operators.selection import Selection, SelectionRule, select_by_rules
 from modelmill.sources.delimited import DelimitedFiles, accepted, rejected
 from modelmill.sources.results import Results, whole_run
 from modelmill.workspace import in_parallel, written
@@ -46,13 +49,23 @@ def _repaired(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     return repair_codes(rows, credit.REPAIRS, counted).drop("repaired")
 
 
-def _split(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
+def clean_rows(lines: DataFrame, results: Results) -> DataFrame:
+    """The rows of the exports without repeats, gaps or unknown codes. Writes what was rejected or missing."""
+    return _repaired(_complete_rows(lines, results))
+
+
+def hold_out(rows: DataFrame, test_share: float | Fraction, seed: int) -> DataFrame:
+    """The rows with a target of 0 or 1, with a share of each class named 'test'."""
     return stratified_split(rows.where(credit.HAS_BINARY_TARGET), ["line_id"], credit.TARGET, test_share, seed)
 
 
+def choose_by_rules(rows: DataFrame, rules: Sequence[SelectionRule]) -> list[Selection]:
+    """Select features of clean rows against their target, truncated to a whole class."""
+    return select_by_rules(with_columns(rows, **{credit.TARGET: f"{credit.TARGET} - {credit.TARGET} % 1"}), rules)
+
+
 def _select(rows: DataFrame, rule: SelectionRule) -> Selection:
-    whole_classes = with_columns(rows, **{credit.TARGET: f"{credit.TARGET} - {credit.TARGET} % 1"})
-    return select_features(whole_classes, rule)
+    return choose_by_rules(rows, [rule])[0]
 
 
 def _selection_tables(selection: Selection) -> dict[str, DataFrame]:
@@ -66,7 +79,7 @@ def _selection_tables(selection: Selection) -> dict[str, DataFrame]:
 @whole_run
 def clean_exports(lines: DataFrame, results: Results) -> DataFrame:
     """The rows without repeats, gaps or unknown codes, written as ``clean``. Fails if no file has the target."""
-    return results.write("clean", _repaired(_complete_rows(lines, results)))
+    return results.write("clean", clean_rows(lines, results))
 
 
 def audit_cleaning(lines: DataFrame) -> DataFrame:
@@ -110,7 +123,7 @@ def choose_features(
     """
     rows = _complete_rows(lines, results)
     if select_on_train:
-        rows = results.write("split", _split(rows, test_share, seed), partition_by=["split_name"]).where(_IS_TRAIN)
+        rows = results.write("split", hold_out(rows, test_share, seed), partition_by=["split_name"]).where(_IS_TRAIN)
     return results.write_all(**_selection_tables(_select(_repaired(rows), rule)))["rating"]
 
 
@@ -130,13 +143,13 @@ def fit_classifier(
     spark = results.spark
     rows = _complete_rows(lines, results)
     if select_on_train:
-        split = _split(rows, test_share, recipe.seed)
+        split = hold_out(rows, test_share, recipe.seed)
         split = _repaired(split, counted=split.where(_IS_TRAIN))
         selection = _select(split.where(_IS_TRAIN), rule)
     else:
         clean = _repaired(rows)
         split, selection = in_parallel(
-            spark, lambda: _split(clean, test_share, recipe.seed), lambda: _select(clean, rule)
+            spark, lambda: hold_out(clean, test_share, recipe.seed), lambda: _select(clean, rule)
         )
     model, progress = TableModel.fit(split, ["line_id"], selection.selected, credit.TARGET, credit.CLASSIFIER, recipe)
 

@@ -12,6 +12,8 @@ from modelmill.workspace import local_table
 
 Optimizer = Literal["sgd", "adam"]
 
+HISTORY_SCHEMA = "epoch_no int, split_name string, row_count bigint, loss double, accuracy double"
+
 
 class Pass(NamedTuple):
     """One Spark job of training: some whole ``epochs`` or one ``part`` of an epoch, and what happens at its end."""
@@ -110,10 +112,13 @@ class Progress:
 
     def history_table(self, spark: SparkSession) -> DataFrame:
         """The learning curves as a table."""
-        schema = "epoch_no int, split_name string, row_count bigint, loss double, accuracy double"
-        return local_table(spark, self.history, schema)
+        return local_table(spark, self.history, HISTORY_SCHEMA)
+
+    def after(self, epoch_no: int, split_name: str) -> Measurement:
+        """The measurement of a split after an epoch; it has no figures if the split has no rows."""
+        found = (entry for entry in self.history if entry[:2] == (epoch_no, split_name))
+        return next(found, Measurement(epoch_no, split_name, 0))
 
     def final(self, split_name: str) -> Measurement:
-        """The last measurement of a split; it has no figures if the split has no rows."""
-        of_split = [entry for entry in self.history if entry.split_name == split_name]
-        return of_split[-1] if of_split else Measurement(self.epoch_no, split_name, 0)
+        """The measurement of a split after the last epoch."""
+        return self.after(self.epoch_no, split_name)

@@ -1,7 +1,7 @@
 """Feature selection: prune what is redundant, rate what remains and keep the best."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -51,10 +51,28 @@ def prune_features(frame: DataFrame, rule: SelectionRule) -> Pruning:
 
 def select_features(frame: DataFrame, rule: SelectionRule) -> Selection:
     """Apply a rule to a table, which is scanned several times and should be cached or stored."""
-    pruning = prune_features(frame, rule)
-    scores = rate_features(frame, pruning.kept(rule.features), rule.label, rule.keys, rule.bins, rule.keep_codes)
+    return select_by_rules(frame, [rule])[0]
+
+
+def select_by_rules(frame: DataFrame, rules: Sequence[SelectionRule]) -> list[Selection]:
+    """``select_features`` for rules that differ only in threshold and count, with the scans of a single one.
+
+    A feature's score does not depend on the other features, so those that the mildest pruning keeps are rated once.
+    """
+    mildest = max(rules, key=lambda rule: rule.max_correlation)
+    if any(replace(rule, max_correlation=mildest.max_correlation, top=mildest.top) != mildest for rule in rules):
+        raise ValueError("rules that are applied together may differ only in max_correlation and top")
+    common = prune_features(frame, mildest)
+    kept = common.kept(mildest.features)
+    scores = rate_features(frame, kept, mildest.label, mildest.keys, mildest.bins, mildest.keep_codes)
     best_first = sorted(scores.select("rating_no", "feature", "gain_ratio").collect())
-    rated = [(feature, False, score, rating_no, rating_no <= rule.top) for rating_no, feature, score in best_first]
-    unrated = [(name, True, None, None, False) for name in pruning.dropped]
-    rating = local_table(frame.sparkSession, rated + unrated, _RATING_SCHEMA)
-    return Selection([row.feature for row in best_first[: rule.top]], rating, pruning)
+
+    def selection(rule: SelectionRule) -> Selection:
+        pruning = common.before.prune(rule.max_correlation, rule.protect)
+        remaining = [(feature, score) for _, feature, score in best_first if feature not in pruning.dropped]
+        rated = [(feature, False, score, no, no <= rule.top) for no, (feature, score) in enumerate(remaining, start=1)]
+        unrated = [(name, True, None, None, False) for name in pruning.dropped]
+        rating = local_table(frame.sparkSession, rated + unrated, _RATING_SCHEMA)
+        return Selection([feature for feature, _ in remaining[: rule.top]], rating, pruning)
+
+    return list(map(selection, rules))
