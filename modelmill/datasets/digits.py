@@ -1,8 +1,9 @@
 """Images of handwritten digits."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -54,6 +55,27 @@ LENET5 = Classifier(
 )
 
 
+@dataclass(frozen=True)
+class Design:
+    """The small network's layers, and how they are trained, for whatever size the images have."""
+
+    name: str
+    filters: int
+    hidden_units: int
+    recipe: Recipe
+
+    # Filters of 3 x 3 and pooling leave nothing of a shorter side.
+    smallest_side: ClassVar[int] = 4
+
+    def network(self, height: int, width: int) -> Network:
+        """The network for one size."""
+        layers = (Convolution(self.filters, 3, "relu"), Dense(self.hidden_units, "relu"), Dense(CLASSES))
+        return Network((1, height, width), layers, "softmax")
+
+
+ANY_SIZE_CNN = Design("any_size_cnn", 6, 64, replace(SMALL_CNN.recipe, learning_rate=0.1, stretches=(1,)))
+
+
 def with_digit(rows: DataFrame) -> DataFrame:
     """Add ``digit`` to flat rows; it is null unless ``digit_text`` spells one."""
     return with_columns(rows, digit=single_digit("digit_text"))

@@ -20,7 +20,7 @@ from modelmill.operators.joins import Lookup
 from modelmill.operators.metrics import class_metrics, confusion_counts
 from modelmill.operators.reports import run_report
 from modelmill.operators.sampling import proportional_split, sample_exact_by
-from modelmill.sources.idx import IdxFiles
+from modelmill.sources.idx import IdxFiles, Sizes
 from modelmill.sources.results import Results, whole_run
 from modelmill.workspace import cached, local_table, spread
 
@@ -32,22 +32,22 @@ _SWEEP_SCHEMA = """learning_rate double, train_count bigint, test_count bigint,
     test_accuracy double, best boolean"""
 
 
-def _audit(files: DataFrame, results: Results) -> IdxFiles:
+def audit(files: DataFrame, results: Results, size: Sizes = digits.SIZE) -> IdxFiles:
+    """Validate a table of binary files. Writes ``rejected_files`` and ``rejected_shards``."""
     audited = IdxFiles.scan(files)
-    results.write_all(
-        rejected_files=audited.rejected_files(), rejected_shards=audited.rejected_shards(digits.SIZE, digits.CLASSES)
-    )
+    shards = audited.rejected_shards(size, digits.CLASSES)
+    results.write_all(rejected_files=audited.rejected_files(), rejected_shards=shards)
     return audited
 
 
 def read_paired_images(files: DataFrame, results: Results) -> DataFrame:
     """The labelled raw images of a table of binary files. Writes ``rejected_files`` and ``rejected_shards``."""
-    return digits.paired_images(_audit(files, results))
+    return digits.paired_images(audit(files, results))
 
 
 def sample_paired_images(files: DataFrame, results: Results, sizes: Mapping[str, int], seed: int) -> DataFrame:
     """An exact sample of each split of ``read_paired_images``. Only files with a drawn image are decoded."""
-    audited = _audit(files, results)
+    audited = audit(files, results)
     keys = audited.image_keys(digits.SIZE, digits.CLASSES)
     drawn = Lookup.of(sample_exact_by(keys, IDX_KEYS, "split_name", sizes, seed).select(*IDX_KEYS))
     return drawn.attach(digits.paired_images(audited.only_shards(drawn.table)), IDX_KEYS)
@@ -74,7 +74,8 @@ def show_file_predictions(files: DataFrame, model: Model, count: int = SHOWN_IMA
     return show_predictions(digits.paired_images(audited.only_shards(first)), IDX_KEYS, model, count)
 
 
-def _examples(images: DataFrame, keys: Sequence[str]) -> DataFrame:
+def image_examples(images: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Raw images with a ``digit`` and a ``split_name``, described for training."""
     return as_examples(images, keys, "pixels", "digit", "split_name = 'train'")
 
 
@@ -92,7 +93,7 @@ def fit_classifier(
     images are read three times, so cache them if they are costly to compute.
     """
     spark, network, recipe = results.spark, classifier.network, classifier.recipe
-    with sharded(_examples(images, keys), network, recipe.replicas) as shards:
+    with sharded(image_examples(images, keys), network, recipe.replicas) as shards:
         progress = train(shards, recipe.new_model(network), recipe)
 
     scored = classify_images(images, progress.model).select(*keys, "split_name", "digit", "probabilities", "prediction")
@@ -149,7 +150,7 @@ def fit_from_rows(
 def fine_tune(files: DataFrame, results: Results, classifier: digits.Classifier, model: Model) -> DataFrame:
     """Go on training a model on binary files. Returns its learning curves from epoch 0 and saves its weights."""
     recipe = classifier.recipe
-    examples = _examples(read_paired_images(files, results), IDX_KEYS)
+    examples = image_examples(read_paired_images(files, results), IDX_KEYS)
     with sharded(examples, model.network, recipe.replicas) as shards:
         progress = train(shards, model, recipe, measure_start=True)
     return results.write_all(
@@ -168,7 +169,7 @@ def sweep_rates(files: DataFrame, results: Results, classifier: digits.Classifie
     spark, recipe = results.spark, classifier.recipe
     start = recipe.new_model(classifier.network)
     recipes = [replace(recipe, learning_rate=rate) for rate in sorted(rates)]
-    examples = _examples(read_paired_images(files, results), IDX_KEYS)
+    examples = image_examples(read_paired_images(files, results), IDX_KEYS)
     with sharded(examples, classifier.network, recipe.replicas) as shards:
         runs = [run or Progress(start) for run in train_together(shards, [start] * len(recipes), recipes)]
     best = max(range(len(runs)), key=lambda place: runs[place].final("test").accuracy or 0.0)
