@@ -12,43 +12,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.datasets import credit, digits, wine
 from modelmill.jobs import credit as credit_jobs
+from modelmill.jobs import credit_studies, digit_sizes, digit_volumes, unknown_layouts, wine_models
 from modelmill.jobs import digits as digit_jobs
 from modelmill.jobs import wine as wine_jobs
 from modelmill.session import build_session
 from modelmill.sources.delimited import read_lines
-from modelmill.sources.idx import read_files
+from modelmill.sources.large_files import read_files
 from modelmill.sources.pixel_rows import read_pixel_rows
 from modelmill.sources.results import Results
-from modelmill.sources.tables import read_table
-from modelmill.workspace import Scratch
+from modelmill.sources.tables import SCHEMAS, read_table
+from modelmill.workspace import Scratch, local_table
 
 
 class Workflow(NamedTuple):
-    """A job and the input table that it takes."""
+    """A job, the input table that it takes before its results, and any further ones that it takes after them."""
 
     table: str
-    run: Callable[[DataFrame, Results], DataFrame]
+    run: Callable[..., DataFrame]
+    further_tables: Sequence[str] = ()
 
 
 WORKFLOWS = {
+    "unknown-layout": Workflow("lines", unknown_layouts.unite_files),
     "wine-rating": Workflow("wine_lines", wine_jobs.rate_features),
     "wine-tree": Workflow("wine_lines", wine_jobs.fit_quality_tree),
     "wine-regression-sgd": Workflow("wine_lines", partial(wine_jobs.fit_regressor, regressor=wine.SGD_REGRESSOR)),
     "wine-regression-adam": Workflow("wine_lines", partial(wine_jobs.fit_regressor, regressor=wine.ADAM_REGRESSOR)),
+    "wine-models": Workflow("wine_lines", wine_models.fit_and_score),
+    "wine-score": Workflow("wine_lines", wine_models.score_files),
     "credit-clean": Workflow("credit_lines", credit_jobs.clean_exports),
     "credit-selection": Workflow("credit_lines", credit_jobs.choose_features),
     "credit-default-sgd": Workflow("credit_lines", partial(credit_jobs.fit_classifier, recipe=credit.SGD_RECIPE)),
     "credit-default-adam": Workflow("credit_lines", partial(credit_jobs.fit_classifier, recipe=credit.ADAM_RECIPE)),
+    "credit-settings": Workflow("credit_lines", credit_studies.compare_settings),
+    "credit-tree-tuning": Workflow("credit_accounts", credit_studies.tune_default_tree),
+    "credit-backtest": Workflow("credit_accounts", credit_studies.backtest_by_month),
     "digits-small-cnn": Workflow(
         "idx_files", partial(digit_jobs.fit_from_files, classifier=digits.SMALL_CNN, sample=digits.SMALL_CNN_SAMPLE)
     ),
     "digits-lenet5": Workflow("idx_files", partial(digit_jobs.fit_from_files, classifier=digits.LENET5)),
     "digits-lenet5-flat": Workflow("digit_rows", partial(digit_jobs.fit_from_rows, classifier=digits.LENET5)),
+    "digits-any-size": Workflow("idx_files", digit_sizes.fit_every_size),
+    "digits-pack": Workflow("idx_files", digit_volumes.pack_volumes, ["digit_rows"]),
 }
 
 _FILE_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "lines": read_lines,
     "wine_lines": read_lines,
     "credit_lines": read_lines,
+    "credit_accounts": lambda spark, path: spark.read.schema(SCHEMAS["credit_accounts"]).parquet(path),
     "idx_files": read_files,
     "digit_rows": read_pixel_rows,
 }
@@ -67,7 +79,17 @@ _SETTINGS = {
     "local_epochs": ("--local-epochs", int, "epochs between two averagings of the replicas"),
     "averagings_per_epoch": ("--averagings-per-epoch", int, "how often in an epoch the replicas are averaged"),
     "seed": ("--seed", int, "decides splits, samples, batches and starting weights"),
+    "separator": ("--separator", str, "the character between the cells of files of unknown layout"),
+    "trained": ("--trained", str, "the results folder in which wine-models has saved its models"),
+    "others": ("--against", credit.Settings.parse, "further settings to compare, each like 0.7,7,1/7,20,64,0.05"),
+    "depths": ("--depths", int, "the tree depths to try"),
+    "node_sizes": ("--node-sizes", int, "the values of --min-rows to try"),
+    "folds": ("--folds", int, "the folds of a cross-validation"),
+    "filters": ("--filters", int, "the filters of the network for any image size"),
+    "hidden_units": ("--hidden-units", int, "the hidden units of that network"),
+    "volume_size": ("--volume-size", int, "the images in one packed file"),
 }
+_LISTS = ("others", "depths", "node_sizes")
 
 
 def with_settings(run: Callable, settings: Mapping[str, object]) -> Callable:
@@ -94,7 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="modelmill", description=__doc__)
     parser.add_argument("workflow", choices=WORKFLOWS)
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument("--files", help="a folder or pattern of raw CSV or IDX files")
+    source.add_argument("--files", help="a folder or pattern of raw CSV or IDX files, or of accounts in Parquet")
     source.add_argument("--tables", help="a folder of Parquet input tables")
     parser.add_argument("--results", required=True, help="the folder for the result tables; a rerun replaces them")
     parser.add_argument(
@@ -104,10 +126,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         help="keep held-out rows out of feature selection (workflows that select features)",
     )
     for name, (flag, kind, meaning) in _SETTINGS.items():
-        parser.add_argument(flag, dest=name, type=kind, help=meaning)
+        parser.add_argument(flag, dest=name, type=kind, nargs="+" if name in _LISTS else None, help=meaning)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     options = parser.parse_args(arguments)
-    table_name, run = WORKFLOWS[options.workflow]
+    table_name, run, further_tables = WORKFLOWS[options.workflow]
+    if options.tables and table_name not in SCHEMAS:
+        parser.error(f"{options.workflow} reads --files")
     given = {name: value for name in [*_SETTINGS, "select_on_train"] if (value := getattr(options, name)) is not None}
     try:
         run = with_settings(run, given)
@@ -120,7 +144,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with Scratch(spark):
         if options.files:
             table = _FILE_READERS[table_name](spark, options.files)
+            further = [local_table(spark, [], SCHEMAS[name]) for name in further_tables]
         else:
-            table = read_table(spark, options.tables, table_name)
-        run(table, Results(spark, options.results)).show()
+            table, *further = (read_table(spark, options.tables, name) for name in (table_name, *further_tables))
+        run(table, Results(spark, options.results), *further).show()
     print(f"The results are in the last run of {options.results}")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.datasets import credit, digits, wine
 from modelmill.jobs import credit as credit_jobs
+from modelmill.jobs import credit_studies, digit_sizes, digit_volumes, unknown_layouts, wine_models
 from modelmill.jobs import digits as digit_jobs
 from modelmill.jobs import wine as wine_jobs
 from modelmill.sources.results import Results
@@ -64,3 +65,47 @@ def digit_lenet5_flat_job(spark: SparkSession, data_dir: str, results_dir: str |
     results = Results.at(spark, results_dir, "digit_lenet5_flat_job")
     predictions = digit_jobs.fit_from_rows(read_table(spark, data_dir, "digit_rows"), results, digits.LENET5)
     return predictions.select("image_id", "digit", "split_name", "probabilities", "prediction")
+
+
+def unknown_layout_job(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Read the wine and the credit files knowing only their separators; returns the profile of the columns found."""
+    separators = {"wine": wine.LAYOUT.separator, "credit": credit.LAYOUT.separator}
+    sources = {name: (read_table(spark, data_dir, f"{name}_lines"), mark) for name, mark in separators.items()}
+    results = Results.at(spark, results_dir, "unknown_layout_job")
+    return unknown_layouts.unite_sources(sources, results).drop("stored_as")
+
+
+def wine_saved_models_job(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Train and save the three wine models; returns what their folders alone predict for every line."""
+    results = Results.at(spark, results_dir, "wine_saved_models_job")
+    return wine_models.fit_and_score(read_table(spark, data_dir, "wine_lines"), results)
+
+
+def credit_settings_job(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Train the default classifier with its usual settings and two others; returns their features and curves."""
+    lines, results = read_table(spark, data_dir, "credit_lines"), Results.at(spark, results_dir, "credit_settings_job")
+    return credit_studies.compare_settings(lines, results, others=credit.TRIAL_SETTINGS)
+
+
+def credit_tree_tuning_job(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Choose a default tree's limits by five-fold cross-validation and save that tree; returns the folds' figures."""
+    results = Results.at(spark, results_dir, "credit_tree_tuning_job")
+    return credit_studies.tune_default_tree(read_table(spark, data_dir, "credit_accounts"), results)
+
+
+def credit_monthly_backtest_job(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Fit the whole credit workflow for every month on earlier months only; returns each account's forecast."""
+    results = Results.at(spark, results_dir, "credit_monthly_backtest_job")
+    return credit_studies.backtest_by_month(read_table(spark, data_dir, "credit_accounts"), results)
+
+
+def digit_any_size_job(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Train and save a convolutional network for every image size in the binary files; returns their predictions."""
+    results = Results.at(spark, results_dir, "digit_any_size_job")
+    return digit_sizes.fit_every_size(read_table(spark, data_dir, "idx_files"), results)
+
+
+def digit_files_pack_job(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
+    """Pack all labelled digits into large binary files; returns what those files hold when they are read back."""
+    files, rows = (read_table(spark, data_dir, name) for name in ("idx_files", "digit_rows"))
+    return digit_volumes.pack_volumes(files, Results.at(spark, results_dir, "digit_files_pack_job"), rows)
