@@ -8,13 +8,17 @@ from modelmill.functions.sql import literal
 from modelmill.llm.byte_bpe import ByteBpe, encode_documents
 from modelmill.llm.chat_format import as_reply_chains, format_reply_trees, read_back
 from modelmill.llm.embedding_dedup import link_similar_vectors
+from modelmill.llm.hard_negatives import mine_hard_negatives
 from modelmill.llm.line_dedup import dedup_lines
 from modelmill.llm.ngram_join import join_similar_documents
 from modelmill.llm.packing import pack_documents
 from modelmill.llm.quality_classifier import fit_quality_model, score_quality
 from modelmill.llm.quality_rules import BASE_RULES, apply_quality_rules
 from modelmill.llm.secret_scan import DETECTORS, scan_secrets
+from modelmill.llm.toxicity import fit_toxicity_model, score_toxicity
 from modelmill.llm.url_filter import UrlRule, filter_urls
+from modelmill.llm.whitening import fit_whitening, identity_error, whiten
+from modelmill.workspace import spread
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -30,9 +34,32 @@ URL_RULES = (
     UrlRule("allow", "com", "/fr/"),
     UrlRule("block", "com", "/de/"),
 )
-# The fifth of the documents whose labels the quality classifier never sees.
+# The fifth of the documents whose labels the classifiers never see.
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 MIN_QUALITY_SCORE = 0.3
+WHITENED_COMPONENTS = 8
+
+# What ``training_triples`` computes from a table or view named vectors, in DuckDB's dialect.
+TRAINING_TRIPLES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS whole
+    FROM vectors
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT anchor.vec_id AS anchor_id, other.vec_id AS other_id, anchor.label = other.label AS same_label,
+           list_dot_product(anchor.whole, other.whole)::BIGINT AS score
+    FROM usable AS anchor JOIN usable AS other ON anchor.vec_id % 50 = 0 AND anchor.vec_id <> other.vec_id
+), positives AS (
+    SELECT anchor_id, other_id AS positive_id, score AS positive_score FROM scored WHERE same_label
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, other_id) <= 5
+)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, other_id))::INT AS rank,
+       other_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT same_label AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+QUALIFY rank <= 3
+"""
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -128,3 +155,40 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score the quality of every document."""
     scored = with_quality_scores(spark, folder, read_corpus_table(spark, folder, "documents"))
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the toxicity classifier on the labels that are not held out, and score every document."""
+    documents = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_toxicity_model(documents, read_corpus_table(spark, folder, "labels").where(f"NOT {HELD_OUT}"))
+    scored = score_toxicity(spread(documents, "doc_id"), model)
+    return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth embedding, its five best positives and three hard negatives for each of those."""
+    return mine_hard_negatives(embeddings, is_anchor="vec_id % 50 = 0")
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """A row for each usable embedding and each leading component, with the figures by which to check the whitening.
+
+    ``deviation`` is null once it outgrows 64 bits, at some millions of rows; ``exact_deviation`` goes on from there.
+    ``whitened`` is null for a component without variance.
+    """
+    embeddings = read_corpus_table(spark, folder, "embeddings")
+    fit = fit_whitening(embeddings, scale=1024, zero_point=100_000)
+    rows, shares = whiten(embeddings, fit, WHITENED_COMPONENTS), fit.explained[:WHITENED_COMPONENTS].tolist()
+    error = identity_error(rows, sum(share > 0 for share in shares))
+    components = f"posexplode(CAST({literal(shares)} AS ARRAY<DOUBLE>)) AS (place, explained)"
+    listed = rows.where("whitened IS NOT NULL").selectExpr("vec_id", "whitened", "deviation", components)
+    return listed.selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{fit.count}L AS n",
+        "try_cast(deviation AS BIGINT) AS deviation",
+        "get(whitened, place) AS whitened",
+        "explained",
+        f"{literal(error)} AS identity_error",
+        "deviation AS exact_deviation",
+    )
