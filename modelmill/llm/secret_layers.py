@@ -9,6 +9,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 Span = tuple[int, int]
@@ -23,8 +24,12 @@ UNICODE_ESCAPE = (
 # Both base64 alphabets. No shorter run can hold a secret.
 BASE64_RUN = r"[A-Za-z0-9+/_-]{19,}"
 
-_URL_CHARACTER = re.compile(rf"%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){{1,3}}|{URL_ESCAPE}")
-_UNICODE_CHARACTER = re.compile(rf"\\\\(?=\\{{0,15}}[uUx][0-9A-Fa-f]{{2}})|{UNICODE_ESCAPE}")
+# The first alternative of each is a sign that has been escaped over and over, which is undone in one step.
+_URL_CHARACTER = re.compile(rf"%(?:25){{4,}}+|%[C-Fc-f][0-9A-Fa-f](?:%[89ABab][0-9A-Fa-f]){{1,3}}|{URL_ESCAPE}")
+_UNICODE_CHARACTER = re.compile(rf"&(?:amp;){{4,}}+|\\\\(?=\\{{0,15}}[uUx][0-9A-Fa-f]{{2}})|{UNICODE_ESCAPE}")
+_FROM_AN_ESCAPE_ON = re.compile(f"(?:{URL_ESCAPE}|{UNICODE_ESCAPE})[^ ]*")
+# The rest of a word and two more: a secret has at most a name, a sign and a value.
+_CONTEXT = re.compile("[^ ]*+(?: ++[^ ]++){0,2}")
 # A run, or the lines of 64 or 76 characters into which mail and key files wrap one.
 _BASE64_BLOCK = re.compile(
     rf"(?<![A-Za-z0-9+/_-])(?={BASE64_RUN})"
@@ -41,24 +46,32 @@ _COMPRESSIONS = {
 _MAGIC = re.compile(b"|".join(b"(?P<%b>%b)" % (name.encode(), magic) for name, (magic, _) in _COMPRESSIONS.items()))
 _READ_BYTES = 256
 
+# Unpacked content is handed on in chunks of this size, each of which repeats the end of the one before.
+CHUNK_BYTES = 1 << 20
+OVERLAP_CHARS = 1 << 16
+
 
 class Unwrapped(NamedTuple):
-    """A decoded text, and the function that maps its spans to those of the text that it was found in."""
+    """A decoded text, and the function that maps its spans to those of the text that it was found in.
+
+    It is ``cut_off`` if it comes from a compressed stream that goes on beyond that text. One of several chunks has
+    ``unfinished``, a list in which to note the spans of such streams, so that the next chunk repeats them in full.
+    """
 
     encoding: str
     text: str
     locate: Callable[[Span], Span]
+    cut_off: bool = False
+    unfinished: list[Span] | None = None
 
 
-def unwrap(text: str, is_binary: bool, max_chars: int) -> Iterator[Unwrapped]:
-    """Everything that one step of decoding makes of a text. Unpacking stops just beyond ``max_chars``.
+def unwrap(text: str, is_binary: bool) -> Iterator[Unwrapped]:
+    """Everything that one step of decoding makes of a text, one piece at a time.
 
-    Escapes are replaced where they stand, so a secret may be partly encoded. Bytes that are not UTF-8 are carried as
-    surrogates; only a text that ``is_binary`` in this way is searched for compressed streams.
+    Escapes are replaced where they stand, so a secret may be partly encoded, but only the words around them are
+    copied. Bytes that are not UTF-8 are carried as surrogates; only a text that ``is_binary`` in this way is searched
+    for compressed streams.
     """
-    if "%" in text:
-        yield from _substituted("url", text, _URL_CHARACTER, _unquoted)
-    yield from _substituted("unicode", text, _UNICODE_CHARACTER, _plain_character)
     for block in _BASE64_BLOCK.finditer(text):
         digits = block[0].translate(_TO_STANDARD_BASE64)
         # A run can start with letters that are not part of the encoding, as in a path, so each alignment is tried.
@@ -66,7 +79,31 @@ def unwrap(text: str, is_binary: bool, max_chars: int) -> Iterator[Unwrapped]:
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             yield Unwrapped("base64", _as_text(base64.b64decode(usable + "==")), _always(block.span()))
     if is_binary:
-        yield from _unpacked(text, max_chars)
+        yield from _unpacked(text)
+    for start, end in _around_escapes(text):
+        # A percent sign before two hexadecimal digits may be no escape, so it is taken for one last.
+        window = text[start:end]
+        layer = _substituted("unicode", window, start, _UNICODE_CHARACTER, _plain_character)
+        if layer := layer or _substituted("url", window, start, _URL_CHARACTER, _unquoted):
+            yield layer
+
+
+def _around_escapes(text: str) -> Iterator[Span]:
+    """Disjoint spans that hold every secret of which an escape is a part."""
+    start = end = 0
+    for word in _FROM_AN_ESCAPE_ON.finditer(text):
+        reach = word.start() - _CONTEXT.match(text[end : word.start()][::-1]).end()
+        if reach > end:
+            if end:
+                yield start, end
+            start = reach
+        end = _CONTEXT.match(text, word.end()).end()
+    if end:
+        yield start, end
+
+
+def _as_bytes(text: str) -> bytes:
+    return text.encode("utf-8", "surrogateescape")
 
 
 def _as_text(data: bytes) -> str:
@@ -78,7 +115,7 @@ def _always(span: Span) -> Callable[[Span], Span]:
 
 
 def _unquoted(escapes: str) -> str:
-    return _as_text(bytes.fromhex(escapes.replace("%", "")))
+    return "%" if escapes.startswith("%25") else _as_text(bytes.fromhex(escapes.replace("%", "")))
 
 
 def _plain_character(escape: str) -> str:
@@ -88,15 +125,17 @@ def _plain_character(escape: str) -> str:
         code = int(escape[2:], 16)
         return "\ufffd" if 0xD800 <= code <= 0xDFFF else chr(code)
     if escape[0] == "&":
-        return html.unescape(escape)
+        return html.unescape(escape[: escape.index(";") + 1])
     return "" if unicodedata.category(escape) == "Cf" else unicodedata.normalize("NFKC", escape)
 
 
-def _substituted(encoding: str, text: str, escapes: re.Pattern, decode: Callable[[str], str]) -> Iterator[Unwrapped]:
-    """The text with all escapes of one kind replaced, if that changes it."""
+def _substituted(
+    encoding: str, text: str, offset: int, escapes: re.Pattern, decode: Callable[[str], str]
+) -> Unwrapped | None:
+    """A part of a text, from an offset on, with all escapes of one kind replaced, if that changes it and leaves any."""
     decoded = escapes.sub(lambda found: decode(found[0]), text)
-    if decoded == text:
-        return
+    if decoded in (text, ""):
+        return None
     # Where each replacement starts and ends in the decoded text, and then in the encoded one. Filled on first use.
     edits: list[tuple[int, int, int, int]] = []
 
@@ -110,26 +149,59 @@ def _substituted(encoding: str, text: str, escapes: re.Pattern, decode: Callable
             for found in escapes.finditer(text):
                 start = edits[-1][1] + found.start() - edits[-1][3]
                 edits.append((start, start + len(decode(found[0])), *found.span()))
-        return source_of(span[0])[0], source_of(span[1] - 1)[1]
+        return offset + source_of(span[0])[0], offset + source_of(span[1] - 1)[1]
 
-    yield Unwrapped(encoding, decoded, locate)
+    return Unwrapped(encoding, decoded, locate)
 
 
-def _unpacked(text: str, max_chars: int) -> Iterator[Unwrapped]:
+def _unpacked(text: str) -> Iterator[Unwrapped]:
     """The content of each compressed stream, as far as the stream is sound."""
-    data = text.encode("utf-8", "surrogateescape")
+    data = _as_bytes(text)
     for magic in _MAGIC.finditer(data):
-        unpacker, content = _COMPRESSIONS[magic.lastgroup][1](), bytearray()
-        # A character takes at most four bytes.
-        limit = 4 * (max_chars + 1)
-        for start in range(magic.start(), len(data), _READ_BYTES):
-            try:
-                content += unpacker.decompress(data[start : start + _READ_BYTES], limit - len(content))
-            except (zlib.error, lzma.LZMAError, OSError):
-                break
-            if unpacker.eof or len(content) >= limit:
-                break
-        if content:
-            end = min(start + _READ_BYTES, len(data)) - len(unpacker.unused_data) if unpacker.eof else len(data)
-            span = len(_as_text(data[: magic.start()])), len(text) - len(_as_text(data[end:]))
-            yield Unwrapped(magic.lastgroup, _as_text(content), _always(span))
+        stream = _Stream(magic.lastgroup, data, magic.start())
+        # A first run finds where the stream ends, which every chunk has to know.
+        if sum(map(len, stream.blocks())) or stream.cut_off:
+            locate = _always((len(_as_text(data[: magic.start()])), len(text) - len(_as_text(data[stream.end :]))))
+            for chunk, unfinished in _chunks(stream.blocks()):
+                yield Unwrapped(magic.lastgroup, chunk, locate, stream.cut_off, unfinished)
+
+
+class _Stream:
+    """A compressed stream within some bytes. Once it has been read, it knows its ``end`` and if it is ``cut_off``."""
+
+    def __init__(self, compression: str, data: bytes, start: int):
+        self.compression, self.data, self.start = compression, data, start
+        self.end, self.cut_off = len(data), False
+
+    def blocks(self) -> Iterator[bytes]:
+        """The content in blocks of bounded size."""
+        unpacker = _COMPRESSIONS[self.compression][1]()
+        with suppress(zlib.error, lzma.LZMAError, OSError):
+            for at in range(self.start, len(self.data), _READ_BYTES):
+                packed = self.data[at : at + _READ_BYTES]
+                read = at + len(packed)
+                while not unpacker.eof and (block := unpacker.decompress(packed, CHUNK_BYTES)):
+                    yield block
+                    packed = getattr(unpacker, "unconsumed_tail", b"")
+                if unpacker.eof:
+                    self.end = read - len(unpacker.unused_data)
+                    return
+        self.cut_off = len(self.data) - read < _READ_BYTES
+
+
+def _chunks(blocks: Iterator[bytes]) -> Iterator[tuple[str, list[Span] | None]]:
+    """Overlapping chunks of some content. They outgrow ``CHUNK_BYTES`` only to hold a nested stream in packed form."""
+    waiting, size, previous = bytearray(), CHUNK_BYTES, None
+    for block in blocks:
+        waiting += block
+        while len(waiting) > size:
+            chunk, unfinished = _as_text(waiting[:size]), []
+            if chunk != previous:
+                yield chunk, unfinished
+            usual = max(0, len(chunk) - OVERLAP_CHARS)
+            cut = min([usual, *(start for start, end in unfinished if end >= usual)])
+            # Only spaces can hold a secret's name farther from its value than the overlap reaches.
+            repeated = _as_bytes(re.sub("  +", " ", chunk[:cut])[-_READ_BYTES:] + chunk[cut:])
+            waiting[:size] = repeated
+            size, previous = max(CHUNK_BYTES, 2 * len(repeated)), chunk
+    yield _as_text(waiting), None

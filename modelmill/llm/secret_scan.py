@@ -1,13 +1,13 @@
 """Finding and redacting credentials, including those hidden under layers of encoding."""
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 
 from modelmill.functions.sql import quoted, with_columns
@@ -29,12 +29,8 @@ DETECTORS = {
     "access": Detector(r"AKIA[A-Z0-9]{12,}"),
     "hex": Detector(r"[0-9a-f]{32,}"),
 }
-# The kind given to encoded content that expands too far to be scanned.
-UNSCANNED = "unscanned"
-# All layers of a text together may be so many times as long as it is, plus a fixed allowance.
-MAX_EXPANSION, ALLOWANCE_CHARS = 64, 4 << 20
 
-_KINDS = [*DETECTORS, UNSCANNED]
+_KINDS = list(DETECTORS)
 _COMPILED = {kind: re.compile(detector.pattern, re.ASCII) for kind, detector in DETECTORS.items()}
 _ANY_SIGN = "|".join([*(detector.pattern for detector in DETECTORS.values()), URL_ESCAPE, UNICODE_ESCAPE, BASE64_RUN])
 _FINDINGS = "array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
@@ -56,8 +52,9 @@ def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``secrets``: the findings (kind, start, end, encodings) in each whole text. Nothing is shuffled.
 
     Places are code points from 0, the end exclusive. Findings are ordered by start, then by kind as in ``DETECTORS``;
-    those of different kinds may overlap. A null or empty text has none. Repeated rows stay repeated and an empty table
-    stays empty. Other columns pass through, except one named ``secrets``, which is replaced.
+    those of different kinds may overlap. A null or empty text has none, and a very long one is scanned to its end, as
+    is all that can be decoded from it (see ``find_secrets``). Repeated rows stay repeated and an empty table stays
+    empty. Other columns pass through, except one named ``secrets``, which is replaced.
     """
 
     def compute(texts: pa.Array) -> dict:
@@ -72,7 +69,8 @@ def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
 def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]", text: str = "text") -> DataFrame:
     """Replace what ``scan_secrets`` finds by a mask, overlapping findings by a single one, and add ``n_secrets``.
 
-    Texts without a finding, null ones included, stay as they are.
+    A secret inside base64 or compressed data takes that whole block with it. Texts without a finding, null ones
+    included, stay as they are.
     """
     masked = unused_name(documents, "masked")
 
@@ -89,32 +87,31 @@ def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]", text: str = "
 def find_secrets(text: str) -> list[Finding]:
     """Scan a text and, by a worklist, everything that can be decoded from it, until nothing new appears.
 
-    Content that has already been met at the same place is skipped, which ends cycles. There is no limit on depth.
-    Content that outgrows the budget, such as a compression bomb, is reported as ``UNSCANNED`` instead of passing.
+    Content that has already been met at the same place is skipped, which ends cycles. There is no limit on depth or
+    size: the time grows with what the encoded spans unpack to. The worklist goes depth first, so the memory is that
+    of one chunk per layer, or of a nested compressed stream if that is longer.
     """
-    findings: dict[tuple, Finding] = {}
-    worklist: deque[tuple[str, tuple[Unwrapped, ...]]] = deque([(text, ())])
-    seen = {(text, (0, len(text)))}
-    budget = MAX_EXPANSION * len(text) + ALLOWANCE_CHARS
-
-    def report(kind: str, span: Span, layers: tuple[Unwrapped, ...]) -> None:
-        findings.setdefault((kind, span), Finding(kind, *span, tuple(layer.encoding for layer in layers)))
-
+    findings: dict[tuple[str, Span], tuple[str, ...]] = {}
+    worklist = [((), set(), iter([Unwrapped("plain", text, lambda span: span)]))]
     while worklist:
-        content, layers = worklist.popleft()
-        for kind, span in _matches(content):
-            report(kind, _in_original(span, layers), layers)
-        for inner in unwrap(content, is_binary=bool(layers), max_chars=budget):
-            nested = (*layers, inner)
-            if not inner.text or (inner.text, place := _whole_place(nested, len(text))) in seen:
-                continue
-            if len(inner.text) > budget:
-                report(UNSCANNED, place, nested)
-                continue
-            budget -= len(inner.text)
-            seen.add((inner.text, place))
-            worklist.append((inner.text, nested))
-    return sorted(findings.values(), key=lambda found: (found.start, _KINDS.index(found.kind), found.end))
+        outer, seen, waiting = worklist[-1]
+        if (layer := next(waiting, None)) is None:
+            worklist.pop()
+            continue
+        layers = (*outer, layer)
+        place = _in_original((0, len(layer.text)), layers, note=layer.cut_off)
+        if (identity := (xxhash.xxh3_128_digest(layer.text.encode("utf-8", "surrogatepass")), place)) in seen:
+            continue
+        # What is met within one chunk of many is forgotten with it.
+        seen = seen if layer.unfinished is None else set(seen)
+        seen.add(identity)
+        encodings = tuple(inner.encoding for inner in layers[1:])
+        for kind, span in _matches(layer.text):
+            found = kind, _in_original(span, layers)
+            findings[found] = min(findings.get(found, encodings), encodings, key=len)
+        worklist.append((layers, seen, iter(unwrap(layer.text, is_binary=bool(outer)))))
+    listed = (Finding(kind, *span, encodings) for (kind, span), encodings in findings.items())
+    return sorted(listed, key=lambda found: (found.start, _KINDS.index(found.kind), found.end))
 
 
 def _matches(text: str) -> Iterator[tuple[str, Span]]:
@@ -124,19 +121,15 @@ def _matches(text: str) -> Iterator[tuple[str, Span]]:
                 yield kind, found.span()
 
 
-def _in_original(span: Span, layers: tuple[Unwrapped, ...]) -> Span:
+def _in_original(span: Span, layers: tuple[Unwrapped, ...], note: bool = False) -> Span:
+    """Map a span of the innermost layer outwards. If asked, ``note`` it as unfinished in every chunk around it."""
     for layer in reversed(layers):
+        if note and layer.unfinished is not None and layer is not layers[-1]:
+            layer.unfinished.append(span)
         span = layer.locate(span)
     return span
 
 
-def _whole_place(layers: tuple[Unwrapped, ...], length: int) -> Span:
-    """Where the innermost layer lies in the original. Replacing escapes does not change that."""
-    while layers and layers[-1].encoding in ("url", "unicode"):
-        layers = layers[:-1]
-    return _in_original((0, length), layers)
-
-
 def _scan_batch(texts: pa.Array) -> Iterator[tuple[int, str, list[Finding]]]:
     """The texts with findings. One vectorised search passes over those with neither a secret nor an encoding."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():

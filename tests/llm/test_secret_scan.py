@@ -6,14 +6,16 @@ import gzip
 import hashlib
 import itertools
 import lzma
+import random
 import re
+import tracemalloc
 import zlib
 
 import pytest
 
-from modelmill.llm import queries, secret_scan
+from modelmill.llm import queries, secret_layers, secret_scan
 from modelmill.llm.secret_layers import Unwrapped
-from modelmill.llm.secret_scan import UNSCANNED, find_secrets, redact_secrets, scan_secrets
+from modelmill.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from modelmill.workspace import local_table
 from tests.llm.support import bag, by_key, documents, prose
 from tests.support import load
@@ -66,9 +68,41 @@ def test_a_cycle_ends(monkeypatch):
     assert find_secrets(SECRET[::-1]) == [("assign", 0, 19, ("mirror",))]
 
 
-def test_a_compression_bomb_is_reported():
-    bomb = base64.b64encode(bz2.compress(b" " * 30_000_000)).decode()
-    assert [found[:3] for found in find_secrets(f"a {bomb}")] == [(UNSCANNED, 2, 2 + len(bomb))]
+def test_deep_escapes_leave_the_long_text_before_them_alone():
+    clean, tail = prose(0, 80_000), " %" + "25" * 9 + "41 &" + "amp;" * 9 + "lt; \\u005c" + "u005c" * 50 + "u0041"
+    assert max(len(layer.text) for layer in secret_layers.unwrap(clean + tail, is_binary=False)) < len(tail) + 40
+    assert find_secrets(clean + tail) == []
+    hidden = "password  %" + "25" * 100_000 + "3D  madeUp12345"
+    spans = [found[1:3] for found in find_secrets(f"{clean} {hidden}{tail}") if found.kind == "assign"]
+    assert spans == [(len(clean) + 1, len(clean) + 1 + len(hidden))]
+
+
+@pytest.mark.parametrize("place", [0, secret_layers.CHUNK_BYTES - 9, 5_000_000])
+def test_a_secret_anywhere_in_a_long_compressed_log_is_found(place):
+    log = "".join(f"line {no}: nothing to see here\n" for no in range(170_000))
+    packed = WRAPPERS["gzip"](f"{log[:place]}{SECRET} {log[place:]}")
+    assert find_secrets(f"a {packed} b") == [("assign", 2, 2 + len(packed), ("base64", "gzip"))]
+
+
+def test_a_compression_bomb_is_scanned_to_its_end_in_bounded_memory():
+    bombs = [WRAPPERS["gzip"](f"password{' ' * 30_000_000}{end}") for end in ("=madeUp12345", "is what I forgot")]
+    tracemalloc.start()
+    found = [[one[:3] for one in find_secrets(f"a {bomb}")] for bomb in bombs]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [[("assign", 2, 2 + len(bombs[0]))], []] and peak < 12 * secret_layers.CHUNK_BYTES
+
+
+@pytest.mark.parametrize("names", [("gzip", "gzip", "zlib"), ("bzip2", "xz"), ("xz", "gzip"), ("unicode", "gzip")])
+def test_nested_streams_that_outgrow_a_chunk_are_followed_to_their_end(monkeypatch, names):
+    monkeypatch.setattr(secret_layers, "CHUNK_BYTES", 4000)
+    monkeypatch.setattr(secret_layers, "OVERLAP_CHARS", 500)
+    noise = "".join(random.Random(0).choices("ghijklmnopqrstuvw ,;!", k=40_000))
+    for secret in (SECRET, "none"):
+        hidden = secret
+        for name in names:
+            hidden = WRAPPERS[name](f"{noise} {hidden} {noise[:5000]}")
+        assert [found[:3] for found in find_secrets(hidden)] == [("assign", 0, len(hidden))] * (secret == SECRET)
 
 
 def test_the_report_equals_a_direct_search(spark, data_dir):
