@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from modelmill.functions.sql import aggregate, literal, with_columns
+from modelmill.llm.expressions import let
 from modelmill.workspace import FREE_SHUFFLES, Scratch, checkpoint, using_settings
 
 
@@ -98,11 +99,14 @@ def read_back(conversations: DataFrame, template: ChatTemplate = ChatTemplate())
     turn = literal(f"(?s){start}(.*?){middle}(.*?){end}")
     roles, texts = (f"regexp_extract_all(formatted, {turn}, {group})" for group in (1, 2))
     restored = f"struct({template.unescape('who')} AS role, {template.unescape('what')} AS text)"
-    masked = template.unescape("substr(formatted, span.start + 1, span.end - span.start)")
+    # In UTF-32 a span is found without walking the text before it. The added byte order mark protects one in the text.
+    cut = "concat(X'0000FEFF', substr(wide, 4 * span.start + 1, 4 * (span.end - span.start)))"
+    masked = template.unescape(f"decode({cut}, 'UTF-32')")
+    all_masked = f"array_join(transform(loss_spans, span -> {masked}), '')"
     return with_columns(
         conversations,
         turns=f"zip_with({roles}, {texts}, (who, what) -> {restored})",
-        loss_text=f"array_join(transform(loss_spans, span -> {masked}), '')",
+        loss_text=let("wide", "encode(formatted, 'UTF-32')", all_masked),
     )
 
 

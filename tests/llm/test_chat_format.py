@@ -6,9 +6,10 @@ import random
 import pytest
 
 from modelmill.llm.chat_format import ChatTemplate, as_reply_chains, format_reply_trees, read_back
-from modelmill.llm.queries import SCHEMAS, chat_digests
+from modelmill.llm.queries import SCHEMAS, chat_digests, read_corpus_table
 from modelmill.workspace import local_table
 from tests.llm.support import by_key
+from tests.support import load
 
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
 
@@ -49,7 +50,7 @@ def test_broken_trees(spark):
 
 def test_any_text_survives_the_template(spark):
     draw, template = random.Random(5), ChatTemplate()
-    scraps = [*template.controls, "\\", "\\\\", "<", "s>", "</", "$1", "\n", "\U0001f600", "ok", ""]
+    scraps = [*template.controls, "\\", "\\\\", "<", "s>", "</", "$1", "\n", "\U0001f600", "\ufeff", "ok", ""]
 
     def hostile() -> str:
         return "".join(draw.choices(scraps, k=draw.randrange(8)))
@@ -74,6 +75,24 @@ def test_digests_keep_null_tied_and_repeated_turns(spark):
     assert (row.loss_chars, row.loss_sha256) == (6, hashlib.sha256("éélast".encode()).hexdigest())
 
 
+def test_the_digests_of_a_table_equal_those_of_its_turns(spark, tiny_dir):
+    got = by_key(chat_digests(read_corpus_table(spark, tiny_dir, "conversations")), "conv_id")
+    talks = load(tiny_dir, "conversations").to_pandas().fillna("").sort_values("turn").groupby("conv_id")
+    assert len(got) == len(talks)
+    for conv_id, talk in talks:
+        texts = "".join(talk.role + "\n" + talk.text + "\n"), "".join(talk.text[talk.role == "assistant"])
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        assert [got[conv_id][name] for name in ("n_turns", "turns_sha256", "loss_sha256")] == [len(talk), *digests]
+
+
+def test_a_conversation_of_very_many_turns_is_read_back(spark):
+    head, text, turns = "<s>assistant<|says|>", "é" * 200, 40_000
+    step = len(f"{head}{text}</s>")
+    spans = f"transform(sequence({len(head)}L, {turns * step}, {step}), at -> struct(at AS start, at + 200 AS end))"
+    talk = spark.range(1).selectExpr(f"repeat('{head}{text}</s>', {turns} + id) AS formatted", f"{spans} AS loss_spans")
+    assert read_back(talk).selectExpr("size(turns)", "loss_text").first() == (turns, text * turns)
+
+
 @pytest.mark.parametrize("marks", [{"turn_end": "\n"}, {"turn_end": "<\\s>"}, {"role_end": "::"}])
 def test_ambiguous_templates_are_refused(marks):
     with pytest.raises(ValueError):
