@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.expressions import let, plain_spaces, unused_name
 from modelmill.operators.joins import Lookup
-from modelmill.workspace import FREE_SHUFFLES, Scratch, cached, checkpoint, in_parallel, using_settings
+from modelmill.workspace import FREE_SHUFFLES, Scratch, cached, checkpoint, in_parallel, using_settings, written
 
 # Each word flips one bit of a signature. Besides that of all its words, a long line has those of subsets, which are
 # picked by these bits of a hash. Together they make a bitmap of 128 or 256 bits.
@@ -30,6 +30,8 @@ _COUNTERS_PER_ROW = 8
 _COUNTING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "17"}
 # Up to so many candidates at one token are simply tried against each other.
 _UNCROWDED = 4
+# A token with more postings than this is *hot*: it is cut into blocks, and a task compares only two of them.
+BLOCK_POSTINGS = 4096
 
 
 def dedup_lines(
@@ -171,7 +173,8 @@ def _similar_to_earlier(postings: DataFrame, sets: DataFrame, texts: DataFrame,
     those that are still unmatched try all others.
     """
     spark, may_match = sets.sparkSession, _may_match(threshold)
-    found = checkpoint(postings.alias("x").join(postings.alias("y").hint("merge"), may_match, "semi"))
+    hot = _hot_tokens(postings)
+    found = _with_candidates(postings, hot, may_match)
     involved = Lookup.of(found.select("set_no").distinct())
     involved = checkpoint(involved.attach(sets.select("set_no", "place", "copies"), ["set_no"], even=True))
     suspects = checkpoint(found.join(involved, "set_no"))
@@ -190,7 +193,51 @@ def _similar_to_earlier(postings: DataFrame, sets: DataFrame, texts: DataFrame,
         return worded.where(f"{overlap} * {bottom + top}L >= total * {top}L").select("set_no", "place")
 
     settled = checkpoint(matched(suspects, first_partners))
-    return settled.union(matched(crowds.join(settled, "set_no", "anti"), crowds)).select("place")
+    return settled.union(matched(*_in_tiles(crowds.join(settled, "set_no", "anti"), crowds, hot))).select("place")
+
+
+def _hot_tokens(postings: DataFrame) -> Lookup:
+    """The ``blocks`` of each hot token. They are estimated from some of the sets, and only decide who does the work."""
+    one_in = max(1, BLOCK_POSTINGS // 32)
+    blocks = f"int(ceil(count(*) * {one_in} / {BLOCK_POSTINGS})) AS blocks"
+    counts = aggregate(postings.where(f"pmod(shiftright(set_no, 32), {one_in}) = 0"), ["token"], blocks)
+    return Lookup.of(counts.where("blocks > 1"), likely_small=True)
+
+
+def _with_candidates(postings: DataFrame, hot: Lookup, may_match: Column) -> DataFrame:
+    """The postings that pass the filters with any other.
+
+    Those of a hot token first try their own block, which settles a large family of similar lines in linear time.
+    """
+
+    def passing(some: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
+        return some.alias("x").join(others.alias("y").hint("merge"), condition, "semi")
+
+    if not hot.row_count:
+        return checkpoint(passing(postings, postings, may_match))
+    block = "coalesce(int(pmod(set_no, blocks)), 0)"
+    in_blocks = with_columns(hot.attach(postings, ["token"], "left"), block=block).drop("blocks")
+    found = checkpoint(passing(in_blocks, in_blocks, may_match & F.expr("x.block = y.block")).drop("block"))
+    at_hot = checkpoint(hot.attach(postings, ["token"]).drop("blocks"))
+    alone = checkpoint(with_columns(at_hot.join(found, ["set_no", "token", "position"], "anti"), own_token="token"))
+    elsewhere = with_columns(passing(*_in_tiles(alone, at_hot, hot), may_match), token="own_token")
+    return written(found.union(elsewhere.select(found.columns).distinct()))
+
+
+def _in_tiles(some: DataFrame, others: DataFrame, hot: Lookup) -> tuple[DataFrame, DataFrame]:
+    """Replace the hot tokens of two sides of a join by one token for each pair of their blocks."""
+    if not hot.row_count:
+        return some, others
+    needed = f"int(ceil(count(*) / {BLOCK_POSTINGS})) AS own_blocks"
+    at_least_once = hot.attach(some, ["token"]).select("token", "blocks").union(hot.table)
+    grid = Lookup.of(aggregate(at_least_once, ["token", "blocks"], needed), likely_small=True)
+
+    def tiled(side: DataFrame, own: str, opposite: str, tile: str) -> DataFrame:
+        sized = grid.attach(side, ["token"], "left").fillna(1, [own, opposite])
+        copies = with_columns(sized, here=f"int(pmod(set_no, {own}))", there=f"explode(sequence(0, {opposite} - 1))")
+        return with_columns(copies, token=f"hash(token, {tile})").select(side.columns)
+
+    return tiled(some, "own_blocks", "blocks", "here, there"), tiled(others, "blocks", "own_blocks", "there, here")
 
 
 def _leaders(postings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from modelmill.llm import queries
+from modelmill.llm import line_dedup, queries
 from modelmill.llm.line_dedup import dedup_lines
 from modelmill.operators import joins
 from modelmill.workspace import local_table
@@ -40,6 +40,24 @@ def test_exactly_the_later_matches_go(spark, monkeypatch, percent, counters, bro
     assert_deduplicated(by_key(got), dict(enumerate(texts)), percent)
 
 
+def test_the_hot_tokens_of_log_lines_are_compared_in_tiles(spark, monkeypatch):
+    draw, in_tiles, largest = random.Random(0), line_dedup._in_tiles, []
+
+    def watched(some, others, hot):
+        tiled = in_tiles(some, others, hot)
+        largest.append([max(bag(side, "token").values()) for side in (others, *tiled)])
+        return tiled
+
+    monkeypatch.setattr(line_dedup, "BLOCK_POSTINGS", 20)
+    monkeypatch.setattr(line_dedup, "_in_tiles", watched)
+    lines = [" ".join(f"field{field}={draw.randrange(3)}" for field in range(10)) for _ in range(1200)]
+    texts = ["\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6)]
+    got = by_key(dedup_lines(documents(spark, texts), 0.8, counters=4096))
+    assert_deduplicated(got, dict(enumerate(texts)), 80)
+    assert 100 < sum(row["n_removed_lines"] for row in got.values()) < 600
+    assert len(largest) == 2 and all(max(tiles) <= 40 < whole for whole, *tiles in largest)
+
+
 def test_the_lines_of_a_table(spark, tiny_dir):
     texts = {row["doc_id"]: row["text"] for row in load(tiny_dir, "documents").to_pylist()}
     assert_deduplicated(by_key(queries.deduplicated_lines(spark, tiny_dir)), texts, 80)
