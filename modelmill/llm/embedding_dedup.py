@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.batches import scramble
-from modelmill.llm.linking import block_counts, label_rows, link_in_tiles
+from modelmill.llm.linking import block_counts, in_tiles, label_rows, link_in_tiles
 from modelmill.workspace import FREE_SHUFFLES, Scratch, using_settings, written
 
 _ROUTED_VALUES = 1 << 20
@@ -105,7 +105,7 @@ def link_similar_vectors(
         routed, count = written(_with_leaves(classes, forest)), math.ceil(forest.leaves_per_vector / leaves_at_once)
         blocks = block_counts(routed.selectExpr("explode(leaves) AS bucket"), f"1 / {block_size}")
         waves = (_members(routed, wave_no, count) for wave_no in range(count))
-        found = (link_in_tiles(wave, blocks, lambda *tile: _new_links(*tile, min_cosine)) for wave in waves)
+        found = (link_in_tiles(in_tiles(wave, blocks), lambda *tile: _new_links(*tile, min_cosine)) for wave in waves)
         linked = reduce(lambda earlier, later: earlier.union(later), found)
         labelled = label_rows(rows.drop("vector"), classes.drop("vector"), linked)
         return scratch.keep(labelled.selectExpr(f"id AS {quoted(key)}", "n_links", "component_id", "kept"))

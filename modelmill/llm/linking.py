@@ -14,6 +14,8 @@ from modelmill.functions.sql import aggregate, with_columns
 from modelmill.operators.joins import Lookup
 from modelmill.workspace import checkpoint, in_parallel
 
+TILE = ("bucket", "low", "high")
+
 # Takes a tile and the row numbers of its two sides; returns the linked pairs as two arrays of row numbers.
 Comparison = Callable[[pa.Table, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -24,16 +26,28 @@ def block_counts(members: DataFrame, share: str) -> Lookup:
     return Lookup.of(counts.where("blocks > 1"), likely_small=True)
 
 
-def link_in_tiles(members: DataFrame, blocks: Lookup, compare: Comparison) -> DataFrame:
-    """Compare the classes within each ``bucket``. A large bucket is cut into blocks, and a task holds only two.
+def in_tiles(members: DataFrame, blocks: Lookup) -> DataFrame:
+    """Deal the classes of each ``bucket`` into blocks, and copy each to every tile (``low``, ``high``) of its block."""
+    sized = with_columns(blocks.attach(members, ["bucket"], "left"), blocks="coalesce(blocks, 1)")
+    dealt = with_columns(sized, block="int(pmod(xxhash64(digest), blocks))", other="explode(sequence(0, blocks - 1))")
+    return with_columns(dealt, low="least(block, other)", high="greatest(block, other)")
+
+
+def tile_sides(key: tuple, tile: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The rows of a tile with those of its lower block first, and the row numbers of its two sides."""
+    tile = tile.sort_by("block").combine_chunks()
+    return tile, *(np.flatnonzero(tile["block"].to_numpy() == side.as_py()) for side in key[1:])
+
+
+def link_in_tiles(tiles: DataFrame, compare: Comparison) -> DataFrame:
+    """Compare the classes within each of ``in_tiles``, so that a task holds only two blocks of a large bucket.
 
     ``compare`` is to return each pair with its lower row number first. The pairs never leave the task: for each linked
     class of a tile, the result has its digest, its leader, the ``root`` of its group there, and its ``links`` to rows.
     """
 
     def on_tile(key: tuple, tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("block").combine_chunks()
-        left, right = (np.flatnonzero(tile["block"].to_numpy() == side.as_py()) for side in key[1:])
+        tile, left, right = tile_sides(key, tile)
         first, second = compare(tile, left, right)
         leaders, copies = tile["leader"].to_numpy(), tile["copies"].to_numpy()
         links = np.bincount(first, copies[second], len(tile)) + np.bincount(second, copies[first], len(tile))
@@ -41,11 +55,8 @@ def link_in_tiles(members: DataFrame, blocks: Lookup, compare: Comparison) -> Da
         found = {"digest": tile["digest"], "leader": leaders, "root": roots, "links": links.astype(np.int64)}
         return pa.table(found).filter(links > 0)
 
-    sized = with_columns(blocks.attach(members, ["bucket"], "left"), blocks="coalesce(blocks, 1)")
-    dealt = with_columns(sized, block="int(pmod(xxhash64(digest), blocks))", other="explode(sequence(0, blocks - 1))")
-    tiles = with_columns(dealt, low="least(block, other)", high="greatest(block, other)")
-    schema = f"digest {dict(members.dtypes)['digest']}, leader long, root long, links long"
-    return checkpoint(tiles.groupBy("bucket", "low", "high").applyInArrow(on_tile, schema))
+    schema = f"digest {dict(tiles.dtypes)['digest']}, leader long, root long, links long"
+    return checkpoint(tiles.groupBy(*TILE).applyInArrow(on_tile, schema))
 
 
 def label_rows(rows: DataFrame, classes: DataFrame, linked: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Tiling whole size bands would compare all their pairs. Each band is therefore first divided into neighbourhoods that
 no similar pair straddles, by the pigeonhole principle: two sets that differ in at most d elements agree in one of any
-d + 1 parts (Arasu, Ganti and Kaushik 2006).
+d + 1 parts (Arasu, Ganti and Kaushik 2006). A neighbourhood of several blocks is tiled with sizes and bitmaps alone,
+and a text is then sent only to the tiles in which they leave it a possible partner.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from modelmill.functions.sql import aggregate, quoted, with_columns
 from modelmill.llm.batches import slices
 from modelmill.llm.expressions import unused_name
-from modelmill.llm.linking import block_counts, connected_components, label_rows, link_in_tiles
+from modelmill.llm.linking import (
+    TILE,
+    block_counts,
+    connected_components,
+    in_tiles,
+    label_rows,
+    link_in_tiles,
+    tile_sides,
+)
 from modelmill.llm.shingle_sets import SizeBands, shingle_sets
 from modelmill.operators.joins import Lookup
 from modelmill.workspace import Scratch, checkpoint, in_parallel, written
@@ -70,8 +79,8 @@ def join_similar_documents(
         classes, buckets = in_parallel(spark, lambda: checkpoint(merged), lambda: _neighbourhoods(sketches))
         members = Lookup.of(sketches.drop("parts").join(buckets, "sketch_no").join(classes, "digest"))
         blocks = block_counts(members.table, f"least(1, greatest(1 / {block_size}, n_shingles / {BLOCK_SHINGLES}))")
-        with_texts = members.attach(texts, ["id", "text_hash"]).dropDuplicates(["sketch_no"])
-        labelled = label_rows(rows, classes, link_in_tiles(with_texts, blocks, compare))
+        tiles = _texts_in_tiles(texts, members, blocks, width, bands)
+        labelled = label_rows(rows, classes, link_in_tiles(tiles, compare))
         result = labelled.selectExpr(f"id AS {quoted(key)}", "n_shingles", "component_id", "n_links", "kept")
         return scratch.keep(result)
 
@@ -95,6 +104,38 @@ def drop_near_duplicates(
     return kept.drop(fate)
 
 
+def _texts_in_tiles(texts: DataFrame, members: Lookup, blocks: Lookup, width: int, bands: SizeBands) -> DataFrame:
+    """The members with their texts, once for each tile in which they have to be compared."""
+
+    def with_texts(chosen: Lookup) -> DataFrame:
+        return chosen.attach(texts, ["id", "text_hash"]).dropDuplicates(["sketch_no"])
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+            bitmaps = map(bands.bitmap, shingle_sets(part["text"], width), part["band"].to_pylist())
+            yield part.drop_columns("text").append_column("bitmap", pa.array([words.tobytes() for words in bitmaps]))
+
+    def screen(key: tuple, tile: pa.Table) -> pa.Table:
+        tile, left, right = tile_sides(key, tile)
+        bitmaps = np.frombuffer(b"".join(tile["bitmap"].to_pylist()), np.uint64).reshape(len(tile), -1)
+        sizes, needed = tile["n_shingles"].to_numpy(), np.zeros(len(tile), bool)
+        for one, others in bands.possible_partners(sizes, bitmaps, tile["band"][0].as_py(), left, right):
+            needed[one] = needed[others] = True
+        return tile.select(["sketch_no", "block", "low", "high"]).filter(needed)
+
+    if not blocks.row_count:
+        return with_columns(with_texts(members), block="0", low="0", high="0")
+    crowded = with_texts(members.narrowed(blocks.attach(members.table, ["bucket"])))
+    described = crowded.select("sketch_no", "bucket", "digest", "band", "n_shingles", "text")
+    signed = described.mapInArrow(sign, f"{described.drop('text').schema.toDDL()}, bitmap binary")
+    by_tile = in_tiles(signed, blocks).groupBy(*TILE)
+    screened = by_tile.applyInArrow(screen, "sketch_no long, block int, low int, high int")
+    needs = checkpoint(aggregate(screened, ["sketch_no"], "collect_list(struct(block, low, high)) AS tiles"))
+    listed = blocks.attach(members.table, ["bucket"], "left").join(needs, "sketch_no", "left")
+    routes = with_columns(listed, tiles="IF(blocks IS NULL, array(struct(0 AS block, 0 AS low, 0 AS high)), tiles)")
+    return with_texts(Lookup.of(routes.where("tiles IS NOT NULL"))).selectExpr("* EXCEPT (tiles)", "inline(tiles)")
+
+
 def _sketch(texts: DataFrame, width: int, bands: SizeBands) -> DataFrame:
     """A row for each text and each band in which it can have partners, with the hashes of its parts there."""
 

@@ -2,6 +2,7 @@
 
 import math
 from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -64,35 +65,38 @@ class SizeBands:
         np.add.at(sums, (shingles >> 32) * np.uint64(count) >> 32, shingles)
         return sums.view(np.int64)
 
-    def similar_pairs(
-        self, sets: list[np.ndarray], band: int, left: np.ndarray, right: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a left and a later right set that belong to the band and reach the threshold."""
+    def bitmap(self, shingles: np.ndarray, band: int) -> np.ndarray:
+        """A signature of about four bits for each element that a band tolerates. Every element flips one bit."""
+        words = np.zeros(self.tolerance(self.edges[band + 1] - 1, band) // 16 + 1, np.uint64)
+        np.bitwise_xor.at(words, (shingles >> 6) % np.uint64(len(words)), np.uint64(1) << (shingles & np.uint64(63)))
+        return words
+
+    def possible_partners(
+        self, sizes: np.ndarray, bitmaps: np.ndarray, band: int, left: np.ndarray, right: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each left set with the later right ones that belong to the band and that sizes and bitmaps allow."""
         top, bottom = self.threshold.as_integer_ratio()
-        sizes = np.array([len(shingles) for shingles in sets])
-        bitmaps = _bitmaps(sets, sizes, words=self.tolerance(int(sizes.max()), band) // 16 + 1)
-        exact = _Differences(sets)
-        pairs = [np.empty((2, 0), np.int64)]
         for one in left[left < right.max(initial=0)].tolist():
             others = right[right > one]
             total, smaller = sizes[one] + sizes[others], np.minimum(sizes[one], sizes[others])
-            needed = -(-total * top // (top + bottom))
             # Every bit in which two bitmaps differ takes at least one element that only one of the sets has.
             at_most = (total - np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)) // 2
-            possible = (np.minimum(at_most, smaller) >= needed) & (smaller < self.edges[band + 1])
+            possible = (np.minimum(at_most, smaller) * (top + bottom) >= total * top) & (smaller < self.edges[band + 1])
             if possible.any():
-                others = others[possible]
-                others = others[total[possible] - exact.distances(one, others) >= 2 * needed[possible]]
-                pairs.append(np.stack([np.full(len(others), one), others]))
-        return tuple(np.concatenate(pairs, axis=1))
-
+                yield one, others[possible]
 
-def _bitmaps(sets: list[np.ndarray], sizes: np.ndarray, words: int) -> np.ndarray:
-    """A signature of so many 64-bit words for each set, in which every element flips one bit."""
-    elements, bitmaps = np.concatenate(sets), np.zeros(len(sets) * words, np.uint64)
-    word = np.repeat(np.arange(len(sets)) * words, sizes) + ((elements >> 6) % np.uint64(words)).astype(np.int64)
-    np.bitwise_xor.at(bitmaps, word, np.uint64(1) << (elements & np.uint64(63)))
-    return bitmaps.reshape(len(sets), words)
+    def similar_pairs(
+        self, sets: list[np.ndarray], band: int, left: np.ndarray, right: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a left and a later right set that belong to the band and reach the threshold."""
+        top, bottom = self.threshold.as_integer_ratio()
+        sizes, bitmaps = np.array(list(map(len, sets))), np.stack([self.bitmap(shingles, band) for shingles in sets])
+        exact = _Differences(sets)
+        pairs = [np.empty((2, 0), np.int64)]
+        for one, others in self.possible_partners(sizes, bitmaps, band, left, right):
+            close = exact.distances(one, others) * (bottom + top) <= (sizes[one] + sizes[others]) * (bottom - top)
+            pairs.append(np.stack([np.full(close.sum(), one), others[close]]))
+        return tuple(np.concatenate(pairs, axis=1))
 
 
 class _Differences:

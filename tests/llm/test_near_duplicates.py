@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from modelmill.llm import queries
+from modelmill.llm import ngram_join, queries
 from modelmill.llm.embedding_dedup import Forest, link_similar_vectors
 from modelmill.llm.linking import connected_components
 from modelmill.llm.ngram_join import drop_near_duplicates, join_similar_documents
@@ -57,6 +57,17 @@ def test_the_forest_finds_pairs_on_the_threshold_at_any_size(table_size):
     assert len({row for row, _ in first & second}) >= 980
 
 
+def test_the_query_finds_pairs_planted_among_the_embeddings(spark, tiny_dir, tmp_path):
+    given = np.array(load(tiny_dir, "embeddings")["embedding"].to_pylist())
+    noise = np.random.default_rng(0).normal(size=(200, given.shape[1])) * np.linspace(0, 0.06, 200)[:, None]
+    vectors = np.concatenate([given, given[:200] + noise]).astype(np.float32)
+    local_table(spark, enumerate(vectors.tolist()), VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    units = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    similar = units @ units.T >= 0.95
+    got = labels_of(by_key(queries.embedding_groups(spark, str(tmp_path)), "vec_id"))
+    assert got == group_labels(range(len(vectors)), lambda a, b: similar[a, b]) and similar.sum() > len(vectors) + 200
+
+
 def test_odd_vectors(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(odd), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e30, 2e30]), (22, [1.0, 2.0, 0.0])]
@@ -90,6 +101,16 @@ def test_document_links_equal_those_of_all_pairs(spark, monkeypatch, width, perc
     assert_joined(by_key(got), dict(enumerate(texts)), width, percent)
 
 
+def test_texts_of_a_template_reach_only_the_tiles_in_which_they_may_have_a_partner(spark, monkeypatch):
+    draw, sent, link = random.Random(1), [], ngram_join.link_in_tiles
+    texts = [" ".join(f"{prose(field, 9)} value{field}_{draw.randrange(2)}" for field in range(40)) for _ in range(300)]
+    texts.append(edited(texts[0], 1, 0))
+    monkeypatch.setattr(ngram_join, "link_in_tiles", lambda tiles, how: sent.append(tiles.count()) or link(tiles, how))
+    got = join_similar_documents(documents(spark, texts), 3, 0.9, block_size=16)
+    assert_joined(by_key(got), dict(enumerate(texts)), 3, 90)
+    assert 2 <= sent[0] < len(texts)
+
+
 def test_the_groups_of_a_table(spark, tiny_dir):
     texts = {row["doc_id"]: row["text"] for row in load(tiny_dir, "documents").to_pylist()}
     assert_joined(by_key(queries.document_groups(spark, tiny_dir)), texts, 3, 90)
