@@ -1,10 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of ``documents`` and drop any others. How they treat null, empty and repeated rows is stated with
-the operators that they call; an empty table passes through them all.
+return the columns of ``documents`` and drop any others. Texts of any length are processed whole, and of equal or
+similar ones the smallest ``doc_id`` stays. How the stages treat null, empty and repeated rows is stated with the
+operators that they call; an empty table passes through them all.
 
-The stages that call Python lower the session's Arrow batch size for good, since their results are computed later.
+A stage that calls Python lowers the session's Arrow batch size, since its result is computed later; ``run`` undoes that.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +15,36 @@ from modelmill.llm.ngram_join import drop_near_duplicates
 from modelmill.llm.packing import pack_documents
 from modelmill.llm.queries import read_corpus_table, tokenizer_file, with_quality_scores
 from modelmill.llm.secret_scan import redact_secrets
-from modelmill.workspace import Scratch
+from modelmill.workspace import Scratch, using_settings
+
+# Lines and documents count as near copies from this similarity on.
+MIN_JACCARD = 0.8
+# A batch is held several times over outside the heap, which the joins of other stages fill.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     _use_small_batches(spark)
-    return _as_documents(with_quality_scores(spark, sf_dir, docs).where("predicted = 1"))
+    scored = with_quality_scores(spark, sf_dir, docs)
+    return _as_documents(scored.where("predicted = 1"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that resemble an earlier one, and the documents that this leaves without a word."""
-    cleaned = dedup_lines(docs, min_jaccard=0.8).where(r"n_removed_lines = 0 OR text RLIKE '\\S'")
-    return _as_documents(cleaned, edited="n_removed_lines > 0")
+    """Remove the lines that resemble an earlier one.
+
+    A document that loses all its words that way, or more than four fifths of its characters, was a near copy of
+    earlier text. It goes as a whole, since what is left of it would be scraps that no later stage could recognise.
+    """
+    cleaned = dedup_lines(_as_documents(docs).selectExpr("*", "length(text) AS chars_before"), MIN_JACCARD)
+    mostly_own = rf"text RLIKE '\\S' AND chars_before - length(text) <= {MIN_JACCARD} * chars_before"
+    return _as_documents(cleaned.where(f"n_removed_lines = 0 OR {mostly_own}"), edited="n_removed_lines > 0")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     _use_small_batches(spark)
-    return _as_documents(drop_near_duplicates(docs, width=5, min_jaccard=0.8))
+    return _as_documents(drop_near_duplicates(docs, width=5, min_jaccard=MIN_JACCARD))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, last = (stage for _, stage in STAGES)
-    with Scratch(spark) as whole_run:
+    with Scratch(spark) as whole_run, using_settings(spark, _SMALL_BATCHES):
         for stage in earlier:
             with Scratch(spark) as one_stage:
                 docs = one_stage.keep(stage(spark, docs, sf_dir))
@@ -68,8 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _use_small_batches(spark: SparkSession) -> None:
-    """A batch is held several times over outside the heap, which the joins of other stages fill."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, value)
 
 
 def _as_documents(rows: DataFrame, edited: str = "false") -> DataFrame:
