@@ -3,8 +3,9 @@
 The model is that of Wang and Manning (2012), and the solver that of Hsieh et al. (2008).
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits, punctuation
 
 import numpy as np
@@ -65,7 +66,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the documents that ``labels`` (key, label) marks 0 or 1. Only their texts are inputs.
 
-    The log-count ratios cover all of them. The weights and the calibration are fitted on the driver, on a sample of
+    The log-count ratios cover all of them. The weights and the calibration are fitted in one task, on a sample of
     whole texts, drawn by hash, that is bounded by ``max_examples`` and ``max_bytes``.
 
     Null keys and other labels are ignored. A key that is labelled several times gets its commoner label, and none
@@ -80,12 +81,9 @@ def fit_quality_model(
         examples = with_columns(known.attach(texts, ["id"]), calibrates=calibrates, size="octet_length(text)")
         examples = written(with_columns(examples, lot="xxhash64(id, text)"))
         ratios = _log_count_ratios(examples.where("NOT calibrates"))
-        sample = _sample(examples, max_examples, max_bytes)
-
-    held_out = sample["calibrates"].to_numpy()
-    rows, signs = sample["ngrams"].combine_chunks(), np.where(sample["good"].to_numpy(), 1.0, -1.0)
-    model = QualityModel(ratios, *_dual_coordinate_descent(rows.filter(~held_out), signs[~held_out], ratios, cost))
-    return replace(model, curve=_logistic_curve(model.margins(rows.filter(held_out)), signs[held_out]))
+        sample, solve = _sample(examples, max_examples, max_bytes), partial(_solved, ratios=ratios, cost=cost)
+        weights, (bias, *curve) = np.split(aggregate_arrays(sample, solve, (_FEATURES + 3,), tasks=1), [_FEATURES])
+    return QualityModel(ratios, weights.astype(np.float32), float(bias), tuple(np.add(curve, _PRIOR_CURVE).tolist()))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
@@ -147,21 +145,39 @@ def _log_count_ratios(examples: DataFrame, min_documents: int = 2) -> np.ndarray
     return ratios
 
 
-def _sample(examples: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
-    """The indicators of the examples with the lowest lots, as many as both bounds allow."""
+def _sample(examples: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
+    """The indicators of the examples with the lowest lots, as many as both bounds allow, in one partition."""
     eligible = examples.where(f"size <= {max_bytes}")
     lots = eligible.select("lot", "size").distinct().orderBy("lot").limit(max_examples).toArrow()
     drawn = lots["lot"].to_numpy()[np.cumsum(lots["size"].to_numpy()) <= max_bytes]
     chosen = eligible.where(f"lot <= {drawn[-1]}" if len(drawn) else "false").dropDuplicates(["lot"])
     rows = with_computed(chosen, "text", lambda texts: {"ngrams": ngram_indicators(texts)}, "ngrams array<int>")
-    return rows.select("lot", "good", "calibrates", "ngrams").toArrow().sort_by("lot")
-
-
-def _dual_coordinate_descent(
-    rows: pa.ListArray, signs: np.ndarray, ratios: np.ndarray, cost: float, tolerance: float = 0.05, epochs: int = 30
+    return rows.select("lot", "good", "calibrates", "ngrams").repartition(1).sortWithinPartitions("lot")
+
+
+def _solved(sample: Iterator[pa.RecordBatch], ratios: np.ndarray, cost: float) -> np.ndarray:
+    """The weights, the bias, and how far the logistic curve lies from ``_PRIOR_CURVE``."""
+    indicators, signs, held_out = [], [], []
+    for batch in sample:
+        fitted = batch.filter(pc.invert(batch["calibrates"]))
+        indicators += [row.values.to_numpy() for row in fitted["ngrams"]]
+        signs += [1.0 if good else -1.0 for good in fitted["good"].to_pylist()]
+        held_out.append(batch.filter(batch["calibrates"]))
+    model = QualityModel(ratios, *dual_coordinate_descent(indicators, np.array(signs), ratios, cost))
+    rows = pa.concat_batches(held_out)
+    curve = _logistic_curve(model.margins(rows["ngrams"]), np.where(rows["good"], 1.0, -1.0))
+    return np.concatenate([model.weights, [model.bias], np.subtract(curve, _PRIOR_CURVE)])
+
+
+def dual_coordinate_descent(
+    indicators: Sequence[np.ndarray],
+    signs: np.ndarray,
+    ratios: np.ndarray,
+    cost: float,
+    tolerance: float = 0.05,
+    epochs: int = 30,
 ) -> tuple[np.ndarray, float]:
     """Minimise half the squared weights plus ``cost`` times the hinge losses, one dual variable at a time."""
-    indicators = np.split(rows.flatten().to_numpy(), rows.offsets.to_numpy()[1:-1])
     scaled = [ratios[features] / max(np.linalg.norm(ratios[features]), 1e-12) for features in indicators]
     weights, bias, duals, random = np.zeros(_FEATURES, np.float32), 0.0, np.zeros(len(signs)), np.random.default_rng(0)
     for _ in range(epochs):

@@ -22,7 +22,9 @@ PLANTED = {
     102: CLEAN[3].replace(" the ", "\nthe ").replace(" of ", "\nof "),
     103: f"{prose(103, 80)} token=madeUp12345",
     104: prose(104, 80).upper().replace(" ", "!! "),
-    105: prose(105, 3000),
+    105: prose(105, 60_000),
+    # Line dedup would leave a scrap of this near copy.
+    106: f"{CLEAN[4]}\nthe end",
 }
 
 
@@ -38,7 +40,10 @@ def folder(spark, tmp_path_factory):
 
 def test_the_sequences_hold_exactly_the_cleaned_texts(spark, folder):
     tokenizer, ids = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")), {}
-    for piece in corpus_pipeline.run(spark, folder).orderBy("piece").collect():
+    batch_bytes = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    pieces = corpus_pipeline.run(spark, folder)
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_bytes
+    for piece in pieces.orderBy("piece").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.token_ids, "<u4").tolist())
     wanted = CLEAN | {101: prose(101, 80), 103: f"{prose(103, 80)} [REDACTED]", 105: PLANTED[105]}
     assert {doc_id: tokenizer.decode(tokens[:-1]) for doc_id, tokens in ids.items()} == wanted
