@@ -8,6 +8,7 @@ operators that they call; an empty table passes through them all.
 A stage that calls Python lowers the session's Arrow batch size, since its result is computed later; ``run`` undoes that.
 """
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.llm.line_dedup import dedup_lines
@@ -27,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Drop the documents that the quality classifier rejects."""
     _use_small_batches(spark)
     scored = with_quality_scores(spark, sf_dir, docs)
+    _release_freed_memory()
     return _as_documents(scored.where("predicted = 1"))
 
 
@@ -84,6 +86,12 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def _release_freed_memory() -> None:
+    """Hand back what fitting a model has used in this process; the later stages need it for the driver's JVM."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _as_documents(rows: DataFrame, edited: str = "false") -> DataFrame:
     """The columns of ``documents``, with the length of every edited text brought up to date."""
     return rows.selectExpr("doc_id", "text", "lang", "source", f"IF({edited}, length(text), n_chars) AS n_chars")
