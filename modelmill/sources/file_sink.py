@@ -58,7 +58,8 @@ def _write_alike(parts: DataFrame, last_byte: int, names: Sequence[str], folder:
     dealt = numbered.repartitionById(len(names), "file_no").sortWithinPartitions("part_no")
     rows = dealt.select("content").mapInArrow(as_rows, "row binary")
     unnamed = f"{folder}/_unnamed-{uuid.uuid4().hex}"
-    rows.selectExpr("string(row)").write.option("encoding", "ISO-8859-1").text(unnamed, lineSep=chr(last_byte))
+    writer = rows.selectExpr("string(row)").write.options(encoding="ISO-8859-1", maxRecordsPerFile=0)
+    writer.text(unnamed, compression="none", lineSep=chr(last_byte))
 
     store, source = hadoop_path(spark, unnamed)
     for path in (status.getPath() for status in store.listStatus(source)):

@@ -30,7 +30,8 @@ def selected_directly(rows: pd.DataFrame, key: str, threshold: float, top: int)
     dropped = [name for name, redundant in zip(credit.FEATURES, strong) if redundant]
 
     def score(name: str) -> float:
-        bins = rows[name].astype(int) if rows[name].nunique() <= 5 else brute_force.quantile_bins(rows[name], rows[key], 5)
+        values = rows[name]
+        bins = values.astype(int) if values.nunique() <= 5 else brute_force.quantile_bins(values, rows[key], 5)
         return round(brute_force.gain_ratio(list(bins), rows[credit.TARGET].astype(int).tolist()), 12)
 
     return dropped, sorted((name for name in credit.FEATURES if name not in dropped), key=score, reverse=True)[:top]
@@ -41,7 +42,8 @@ def test_settings_are_compared_and_a_rerun_shows_only_its_own(spark, data_dir, t
     clean = run_sql(statement("credit_export_clean"), data_dir).to_pandas()
     classes = clean[credit.TARGET].value_counts()[[0, 1]]
     quality = in_order(results.read("test_metrics"), "setting_no")
-    for (number, curve), settings in zip(curves.groupby("setting_no"), [credit.Settings(), *credit.TRIAL_SETTINGS], strict=True):
+    for number, settings in enumerate([credit.Settings(), *credit.TRIAL_SETTINGS], start=1):
+        curve = curves[curves.setting_no == number]
         last, held_out = curve.iloc[-1], classes.map(lambda rows: int(rows * settings.test_share))
         features = selected_directly(clean, "line_id", settings.max_correlation, settings.top)
         assert curve.epoch_no.tolist() == list(range(1, settings.epochs + 1))
@@ -55,7 +57,7 @@ def test_settings_are_compared_and_a_rerun_shows_only_its_own(spark, data_dir, t
 
     alone = workflows.credit_default_sgd_job(spark, data_dir).where("split_name = 'test'")
     first = results.read("test_predictions").where("setting_no = 1")
-    np.testing.assert_allclose(in_order(first, "line_id").probability, in_order(alone, "line_id").probability, rtol=1e-9)
+    np.testing.assert_allclose(*(in_order(rows, "line_id").probability for rows in (first, alone)), rtol=1e-9)
 
     arguments = ["--tables", tiny_dir, "--results", results.folder, "--epochs", "2", "--against", "1,3,0,1,8,0.1"]
     cli.main(["credit-settings", *arguments])
@@ -93,7 +95,8 @@ def by_path(nodes) -> dict:
 
 def test_the_tuning_job_equals_thirty_separate_trees(spark, tiny_dir, results):
     rows = load(tiny_dir, "credit_accounts").to_pandas().sort_values("account_id")
-    rows = rows[np.isfinite(rows[credit.COLUMNS]).all(axis=1)].assign(label=lambda kept: kept[credit.TARGET].astype(int))
+    rows = rows[np.isfinite(rows[credit.COLUMNS]).all(axis=1)]
+    rows = rows.assign(label=rows[credit.TARGET].astype(int))
     grid = [(depth, min_rows) for depth in (3, 5, 7) for min_rows in (50, 500)]
     figures, final = cross_validated_directly(rows, credit.FEATURES, grid, folds=5)
     assert sorted(workflows.credit_tree_tuning_job(spark, tiny_dir, results.folder).collect()) == figures
@@ -116,7 +119,7 @@ def test_tuning_on_the_whole_cluster_and_with_empty_folds(spark, monkeypatch, si
 
 def test_repeats_over_time_equal_those_of_each_period(spark):
     draw = np.random.default_rng(3)
-    rows = pd.DataFrame({"key": draw.permutation(200), "value": draw.integers(25, size=200), "period": draw.integers(6, size=200)})
+    rows = pd.DataFrame(draw.integers([25, 6], size=(200, 2)), columns=["value", "period"]).reset_index(names="key")
     table = local_table(spark, rows.values.tolist(), "key long, value long, period long")
     kept = drop_repeats_over_time(table, ["value"], "key", "period").toPandas()
     for now in range(6):
@@ -134,7 +137,8 @@ def test_every_month_is_scored_by_a_model_of_the_earlier_ones(spark, tables, dat
 
     for month, scored in got.groupby("export_month"):
         known = accounts[(accounts.month < month) & accounts[credit.TARGET].isin([0, 1])]
-        known, current = known.drop_duplicates(credit.COLUMNS).dropna(subset=credit.COLUMNS), accounts[accounts.month == month]
+        known = known.drop_duplicates(credit.COLUMNS).dropna(subset=credit.COLUMNS)
+        current = accounts[accounts.month == month]
         for name, highest, fallback in (("sex", 2, known.sex.mode()[0]), ("education", 4, 4), ("marriage", 3, 3)):
             known, current = (
                 rows.assign(**{name: rows[name].mask((rows[name] < 1) | (rows[name] > highest), fallback)})
@@ -146,14 +150,14 @@ def test_every_month_is_scored_by_a_model_of_the_earlier_ones(spark, tables, dat
         assert {row.feature for row in results.read("dropped_features").where(of_month).collect()} == set(dropped)
 
         saved = SavedModel.load(spark, results.latest().path(f"models/{month}"))
-        inputs = (current[features] - known[features].mean()) / known[features].std(ddof=0).where(known[features].nunique() > 1, 1)
+        deviations = known[features].std(ddof=0).where(known[features].nunique() > 1, 1)
+        inputs = (current[features] - known[features].mean()) / deviations
         logits = brute_force.perceptron(saved.model.model.named_tensors(), inputs.values, "relu")[-1][:, 0]
         np.testing.assert_allclose(scored.probability, 1 / (1 + np.exp(-logits)), rtol=1e-8)
         judged = scored.dropna()
         loss = brute_force.binary_loss(judged.probability, judged.actual)
         assert results.read("test_metrics").where(of_month).first().log_loss == pytest.approx(loss)
         if tables == data_dir and len(known) >= 2000:
-            print("margin", month, len(known), loss / brute_force.binary_loss(known[credit.TARGET].mean(), judged.actual))
             assert loss <= 0.9 * brute_force.binary_loss(known[credit.TARGET].mean(), judged.actual)
 
 

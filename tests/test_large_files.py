@@ -42,7 +42,8 @@ def test_chunks_and_digests_of_files_with_awkward_names_and_lengths(spark, tmp_p
     for name, content in zip(sizes, contents.values()):
         (tmp_path / name).write_bytes(content)
     files = read_files(spark, str(tmp_path))
-    assert dict(file_digests(files).collect()) == {path: hashlib.sha256(data).hexdigest() for path, data in contents.items()}
+    digests = {path: hashlib.sha256(data).hexdigest() for path, data in contents.items()}
+    assert dict(file_digests(files).collect()) == digests
 
     chunks = in_order(unpacked_chunks(files).selectExpr("*", "spark_partition_id() AS task"), "file_path", "start")
     assert chunks.groupby("file_path").task.nunique().tolist() == [4, 4]

@@ -19,12 +19,9 @@ from modelmill.sources.versions import commit
 from modelmill.workspace import local_table
 from tests.support import in_order, run_sql
 
-CLASSIFIER = SavedModel(
-    "toy",
-    TableModel(Model.random(Network.dense(2, [3], "tanh", "binary"), "he", 1), Scaler(["y", "x"], dict(x=(0, 1), y=(2, 3)))),
-    ["y", "x"],
-    [CodeDomain("y", [1, 2], fallback=2)],
-)
+NETWORK = Model.random(Network.dense(2, [3], "tanh", "binary"), "he", 1)
+SCALER = Scaler(["y", "x"], {"x": (0.0, 1.0), "y": (2.0, 3.0)})
+CLASSIFIER = SavedModel("toy", TableModel(NETWORK, SCALER), SCALER.inputs, [CodeDomain("y", [1, 2], fallback=2)])
 
 
 @pytest.fixture(scope="module")
@@ -69,16 +66,17 @@ def test_answers_are_null_exactly_where_a_needed_value_is(spark, tiny_dir, train
     assert got[["line_id", "quality"]].equals(lines[["line_id", "quality"]])
     np.testing.assert_array_equal(got.tree_class, lines.apply(class_of, axis=1))
     incomplete = lines[network.features].isna().any(axis=1)
-    assert incomplete.any() and got.sgd_estimate.isna().equals(incomplete) and got.adam_estimate.isna().equals(incomplete)
+    assert incomplete.any() and all(got[name].isna().equals(incomplete) for name in ("sgd_estimate", "adam_estimate"))
     assert (tree.kind, network.kind, network.model.scaled_target) == ("tree", "regressor", "quality")
 
 
 def test_scoring_runs_alone_on_files_without_a_quality(spark, trained, tmp_path, results):
     known = trained.read("merged").dropna().where("color = 0").join(trained.read("predictions"), "line_id").first()
-    header = [wine.LAYOUT.columns[name][0] for name in reversed(wine.MEASURES)]
-    Path(tmp_path, "new-red.csv").write_text(";".join(header) + "\n" + ";".join(str(known[name]) for name in wine.MEASURES[::-1]))
+    columns = [(wine.LAYOUT.columns[name][0], str(known[name])) for name in reversed(wine.MEASURES)]
+    Path(tmp_path, "new-red.csv").write_text("\n".join(map(";".join, zip(*columns))))
     cli.main(["wine-score", "--files", f"{tmp_path}/*.csv", "--trained", trained.folder, "--results", results.folder])
-    assert results.read("predictions").collect() == [(2, None, known.tree_class, known.sgd_estimate, known.adam_estimate)]
+    answers = known.tree_class, known.sgd_estimate, known.adam_estimate
+    assert results.read("predictions").collect() == [(2, None, *answers)]
 
 
 def test_a_loaded_model_repairs_codes_as_it_was_saved_to(spark, saved):
