@@ -51,7 +51,16 @@ LENET5 = Classifier(
         ),
         "softmax",
     ),
-    Recipe("adam", learning_rate=0.001, batch_size=64, epochs=5, start="lecun_uniform", stretches=(1.3,)),
+    Recipe(
+        "adam",
+        learning_rate=0.001,
+        batch_size=64,
+        epochs=5,
+        start="lecun_uniform",
+        averagings_per_epoch=2,
+        stretches=(1.3, 4, 8),
+        retry_stretches=False,
+    ),
 )
 
 

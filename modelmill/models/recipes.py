@@ -1,5 +1,6 @@
 """The settings of a training run, and how far a run has come."""
 
+import math
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
@@ -36,7 +37,8 @@ class Recipe:
     after every ``local_epochs`` epochs, or else ``averagings_per_epoch`` times in each. Averaging n replicas makes
     about 1/n of the progress of sequential steps. To win that back, the averaged move is multiplied by ever larger
     ``stretches`` for as long as that lowers the loss over all train rows. Trying a factor costs about a third of an
-    epoch; a single factor is applied without a trial.
+    epoch. Without ``retry_stretches``, one that has lost to a smaller one is given up for good, and once a single
+    factor is left, it is applied without a trial.
     """
 
     optimizer: Optimizer
@@ -50,6 +52,7 @@ class Recipe:
     local_epochs: int = 1
     averagings_per_epoch: int = 1
     stretches: tuple[float, ...] = (1,)
+    retry_stretches: bool = True
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -78,6 +81,11 @@ class Recipe:
             passes += [Pass(epochs, part, part + 1 == parts, averages) for part in range(parts)]
         return passes
 
+    def stretches_after(self, chosen: float) -> list[float]:
+        """The factors to try, in rising order, given the one that was chosen last."""
+        limit = math.inf if self.retry_stretches else max(chosen, min(self.stretches))
+        return sorted(factor for factor in set(self.stretches) if factor <= limit)
+
 
 class Measurement(NamedTuple):
     """A model's mean loss and, for classifiers, its accuracy on one split."""
@@ -100,14 +108,15 @@ class Unaveraged(NamedTuple):
 class Progress:
     """All that a run needs to go on after ``epoch_no``.
 
-    ``moments`` is the optimizer's state. Between two averagings, ``model`` is what one would give, and the replicas
-    go on from ``unaveraged``.
+    ``moments`` is the optimizer's state and ``stretch`` the factor that was chosen last. Between two averagings,
+    ``model`` is what one would give, and the replicas go on from ``unaveraged``.
     """
 
     model: Model
     epoch_no: int = 0
     moments: np.ndarray | None = None
     history: tuple[Measurement, ...] = ()
+    stretch: float = math.inf
     unaveraged: Unaveraged | None = None
 
     def history_table(self, spark: SparkSession) -> DataFrame:

@@ -39,6 +39,7 @@ class TrainingStates:
             **{f"scaler/{name}": np.array([place, *scaler.moments[name]]) for place, name in enumerate(scaler.inputs)},
             **{f"unaveraged/{name}": tensor for name, tensor in zip(Unaveraged._fields, progress.unaveraged or ())},
             "moments": progress.moments,
+            "stretch": np.array([progress.stretch]),
             "history": np.array(curves, float),
         }
         self.table.write(progress.epoch_no, tensor_table(self.table.spark, _STATE, tensors, progress.model.network))
@@ -60,7 +61,8 @@ class TrainingStates:
         by_place = sorted((*values.tolist(), name) for name, values in under("scaler/").items())
         moments = {name: (mean, deviation) for _, mean, deviation, name in by_place}
         unaveraged = Unaveraged(**replicas) if (replicas := under("unaveraged/")) else None
-        return Progress(model, epochs[-1], tensors["moments"], history, unaveraged), Scaler(list(moments), moments)
+        progress = Progress(model, epochs[-1], tensors["moments"], history, tensors["stretch"].item(), unaveraged)
+        return progress, Scaler(list(moments), moments)
 
 
 def train_resumably(

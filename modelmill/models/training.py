@@ -82,7 +82,7 @@ class _Run:
             start = replace(start, moments=steps.new_moments(recipe.optimizer, start.model))
         self.recipe, self.progress, self.diverged = recipe, start, False
         self.unmeasured = [start.model] if measure_start else []
-        self.trials: list[Model] = []
+        self.trials: dict[float, Model] = {}
 
     def result(self) -> Progress:
         """The progress so far, unless the weights have ceased to be finite."""
@@ -104,9 +104,9 @@ class _Run:
         origin = before.unaveraged.origin if before.unaveraged else before.model.weights
         *earlier, last = (Model(network, weights) for weights in outcome.snapshots)
         if made.averages:
-            move = last.weights - origin
-            stretched = [Model(network, origin + factor * move) for factor in sorted(self.recipe.stretches)]
-            last, self.trials = stretched[0], stretched if len(stretched) > 1 else []
+            factors = self.recipe.stretches_after(before.stretch)
+            stretched = {factor: Model(network, origin + factor * (last.weights - origin)) for factor in factors}
+            last, self.trials = stretched[factors[0]], stretched if len(factors) > 1 else {}
         self.unmeasured += [*earlier, last] if made.ends_epoch and not self.trials else earlier
         self.progress = replace(
             before,
@@ -121,9 +121,10 @@ class _Run:
         of_epochs, of_trials = np.split(sums, [len(self.unmeasured)])
         if self.trials:
             best = np.cumprod(np.diff(of_trials[:, 0, 1]) < 0).sum()
-            self.progress = replace(self.progress, model=self.trials[best])
+            stretch, model = list(self.trials.items())[best]
+            self.progress = replace(self.progress, model=model, stretch=stretch)
             of_epochs = np.concatenate([of_epochs, of_trials[best : best + ends_epoch]])
-        self.progress, self.unmeasured, self.trials = _with_history(self.progress, of_epochs), [], []
+        self.progress, self.unmeasured, self.trials = _with_history(self.progress, of_epochs), [], {}
 
 
 def _finish(shards: Shards, runs: Sequence[_Run]) -> None:
@@ -157,11 +158,12 @@ def _in_step(shards: Shards, runs: Sequence[_Run], passes: Sequence[Pass], patie
 
 
 def _measure(shards: Shards, runs: Sequence[_Run], ends_epoch: bool = True) -> bool:
-    """Measure in one pass all models that wait for it, if there are any. Within an epoch, only train rows count."""
-    waiting = [[*run.unmeasured, *run.trials] for run in runs]
+    """Measure in one pass all models that wait for it, if there are any. Trials within an epoch skip test rows."""
+    waiting = [[*run.unmeasured, *run.trials.values()] for run in runs]
     models = [Model(model.network, model.weights.astype(np.float32)) for of_run in waiting for model in of_run]
     if models:
-        sums = shards.sum_on_all_cores(partial(steps.measure, models=models, with_test=ends_epoch), (len(models), 2, 3))
+        with_test = ends_epoch or any(run.unmeasured for run in runs)
+        sums = shards.sum_on_all_cores(partial(steps.measure, models=models, with_test=with_test), (len(models), 2, 3))
         for run, own in zip(runs, np.split(sums, np.cumsum([len(of_run) for of_run in waiting]))):
             run.record(own, ends_epoch)
     return bool(models)

@@ -1,5 +1,6 @@
 """How training is divided into Spark jobs: readings of a shard, measuring passes, and stops between them."""
 
+import math
 import re
 from dataclasses import replace
 
@@ -9,10 +10,10 @@ import pytest
 from modelmill.models import shards as sharding
 from modelmill.models import training
 from modelmill.models.network import Network
-from modelmill.models.recipes import Pass, Recipe
+from modelmill.models.recipes import Pass, Progress, Recipe
 from modelmill.models.resuming import TrainingStates, train_resumably
 from modelmill.models.shards import Shards, as_examples, sharded
-from modelmill.models.training import train, train_together
+from modelmill.models.training import epochs_of, train, train_together
 from modelmill.operators import partials
 from modelmill.workspace import partition_count
 from tests import brute_force
@@ -146,6 +147,22 @@ def test_epochs_wait_for_one_measuring_pass_unless_there_are_too_many(examples,
     assert histories[0] == histories[1] and len(histories[0]) == 2 * recipe.epochs
 
 
+def test_stretches_that_have_lost_can_be_given_up(examples):
+    recipe = Recipe("sgd", 0.1, 16, epochs=4, replicas=4, stretches=(1, 1.5, 30), retry_stretches=False)
+    with sharded(examples, NETWORK, recipe.replicas) as shards:
+        chosen = [progress.stretch for progress in epochs_of(shards, Progress(recipe.new_model(NETWORK)), recipe)]
+    assert len(chosen) == 4 and chosen == sorted(chosen, reverse=True) and chosen[0] < 30
+    assert [recipe.stretches_after(last) for last in (math.inf, 1.5, 1)] == [[1, 1.5, 30], [1, 1.5], [1]]
+
+
+def test_an_epoch_that_waits_for_the_trials_within_the_next_keeps_its_test_figures(examples):
+    recipe = Recipe("sgd", 0.01, 16, epochs=1, replicas=2, averagings_per_epoch=2, stretches=(1, 2))
+    with sharded(examples, NETWORK, recipe.replicas) as shards:
+        history = train(shards, recipe.new_model(NETWORK), recipe, measure_start=True).history
+    splits = ("train", 500), ("test", 100)
+    assert [entry[:3] for entry in history] == [(epoch_no, *split) for epoch_no in (0, 1) for split in splits]
+
+
 def test_averagings_fall_on_the_same_epochs_however_the_way_is_divided():
     recipe = Recipe("sgd", 0.1, 1, epochs=5, local_epochs=3)
     assert recipe.passes() == [Pass(3, 0, True, True), Pass(2, 0, True, True)]
@@ -154,7 +171,7 @@ def test_averagings_fall_on_the_same_epochs_however_the_way_is_divided():
 
 
 def test_a_stop_between_two_readings_ends_with_the_model_of_a_plain_run(spark, points, short_blocks, tmp_path):
-    recipe = Recipe("adam", 0.01, 8, epochs=5, replicas=3, local_epochs=3, stretches=(1, 2, 9))
+    recipe = Recipe("adam", 0.01, 8, epochs=5, replicas=3, local_epochs=3, stretches=(1, 2, 9), retry_stretches=False)
     states = TrainingStates.at(spark, str(tmp_path))
 
     def run(states, **options):
