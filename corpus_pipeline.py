@@ -5,13 +5,14 @@ return the columns of ``documents`` and drop any others. Texts of any length are
 similar ones the smallest ``doc_id`` stays. How the stages treat null, empty and repeated rows is stated with the
 operators that they call; an empty table passes through them all.
 
-A stage that calls Python lowers the session's Arrow batch size, since its result is computed later; ``run`` undoes that.
+Every stage first releases what earlier ones have left in the driver. It also lowers the session's Arrow batch size
+for good, since its result is computed later; ``run`` restores that setting.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.llm.line_dedup import dedup_lines
+from modelmill.llm.memory import release_driver_memory
 from modelmill.llm.ngram_join import drop_near_duplicates
 from modelmill.llm.packing import pack_documents
 from modelmill.llm.queries import read_corpus_table, tokenizer_file, with_quality_scores
@@ -26,10 +27,8 @@ _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    _use_small_batches(spark)
-    scored = with_quality_scores(spark, sf_dir, docs)
-    _release_freed_memory()
-    return _as_documents(scored.where("predicted = 1"))
+    _begin_stage(spark)
+    return _as_documents(with_quality_scores(spark, sf_dir, docs).where("predicted = 1"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,6 +37,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A document that loses all its words that way, or more than four fifths of its characters, was a near copy of
     earlier text. It goes as a whole, since what is left of it would be scraps that no later stage could recognise.
     """
+    _begin_stage(spark)
     cleaned = dedup_lines(_as_documents(docs).selectExpr("*", "length(text) AS chars_before"), MIN_JACCARD)
     mostly_own = rf"text RLIKE '\\S' AND chars_before - length(text) <= {MIN_JACCARD} * chars_before"
     return _as_documents(cleaned.where(f"n_removed_lines = 0 OR {mostly_own}"), edited="n_removed_lines > 0")
@@ -45,19 +45,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    _use_small_batches(spark)
+    _begin_stage(spark)
     return _as_documents(drop_near_duplicates(docs, width=5, min_jaccard=MIN_JACCARD))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials, plain or encoded, by a mask."""
-    _use_small_batches(spark)
+    _begin_stage(spark)
     return _as_documents(redact_secrets(docs), edited="n_secrets > 0")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and return their pieces, each with its ids and its place in a sequence."""
-    _use_small_batches(spark)
+    _begin_stage(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
@@ -81,17 +81,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return whole_run.keep(last(spark, docs, sf_dir))
 
 
-def _use_small_batches(spark: SparkSession) -> None:
+def _begin_stage(spark: SparkSession) -> None:
+    release_driver_memory(spark)
     for name, value in _SMALL_BATCHES.items():
         spark.conf.set(name, value)
 
 
-def _release_freed_memory() -> None:
-    """Hand back what fitting a model has used in this process; the later stages need it for the driver's JVM."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
-
-
 def _as_documents(rows: DataFrame, edited: str = "false") -> DataFrame:
     """The columns of ``documents``, with the length of every edited text brought up to date."""
     return rows.selectExpr("doc_id", "text", "lang", "source", f"IF({edited}, length(text), n_chars) AS n_chars")
