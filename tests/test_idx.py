@@ -12,7 +12,6 @@ from modelmill.plans import images, ingest, profiles
 from modelmill.sources import idx, large_files
 from modelmill.sources.idx import IdxFiles
 from modelmill.sources.tables import read_table
-from modelmill.workspace import local_table
 from tests import brute_force
 from tests.support import file_rows, image_file, in_order, label_file, load, shuffled_columns, write_rows
 
