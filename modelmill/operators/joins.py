@@ -38,7 +38,11 @@ class Lookup:
             head = frame.limit(LOCAL_ROWS + 1).toArrow()
             if len(head) <= LOCAL_ROWS and head.nbytes <= BROADCAST_BYTES:
                 return cls(frame.sparkSession.createDataFrame(head.combine_chunks(), frame.schema), len(head), True)
-        table = checkpoint(frame)
+        return cls.of_stored(checkpoint(frame))
+
+    @classmethod
+    def of_stored(cls, table: DataFrame) -> "Lookup":
+        """Measure a table that is stored already, without storing it again."""
         row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in table.schema)
         rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
         return cls(table, rows, size <= BROADCAST_BYTES)
