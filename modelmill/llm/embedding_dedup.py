@@ -1,71 +1,23 @@
 """Near-duplicate vectors, found with a forest of random-projection trees whose branches overlap."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import reduce
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelmill.functions.sql import aggregate, quoted, with_columns
-from modelmill.llm.batches import scramble
 from modelmill.llm.linking import block_counts, in_tiles, label_rows, link_in_tiles
+from modelmill.llm.projection_forest import RINGS, Forest, Router, rings_of
 from modelmill.workspace import FREE_SHUFFLES, Scratch, using_settings, written
 
 _ROUTED_VALUES = 1 << 20
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Trees whose nodes split by a random hyperplane. The ``spill`` share of vectors nearest to it goes both ways.
-
-    The splits follow from the seed alone, so the chance that two vectors share a leaf depends only on their angle,
-    and a large group of near copies cannot draw the splits towards itself.
-    """
-
-    trees: int
-    depth: int
-    spill: float = 0.06
-    seed: int = 0
-
-    @classmethod
-    def sized_for(cls, vectors: int, min_cosine: float, recall: float, leaf_size: int, spill: float = 0.06) -> "Forest":
-        """Deep enough for leaves of ``leaf_size``, with enough trees to find even a pair right at the threshold."""
-        depth = max(1, math.ceil(math.log(max(1, vectors / leaf_size), 2 / (1 + spill))))
-        normal, deviation = NormalDist(), math.sqrt(max(1 - min_cosine**2, 1e-12))
-        margin = normal.inv_cdf((1 + spill) / 2)
-        # A split parts two vectors if their projections lie beyond the margin on opposite sides.
-        beyond = [normal.inv_cdf(1 - (1 - spill) / 2 * (step + 0.5) / 2000) for step in range(2000)]
-        parted = (1 - spill) * np.mean([normal.cdf((-margin - min_cosine * x) / deviation) for x in beyond])
-        missed = max(1 - (1 - parted) ** depth, 1e-12)
-        return cls(math.ceil(math.log(1 - recall, missed)), depth, spill)
-
-    @property
-    def leaves_per_vector(self) -> float:
-        """How many leaves a vector reaches on average."""
-        return self.trees * (1 + self.spill) ** self.depth
-
-    def route(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every leaf that each unit vector reaches, as row numbers and leaf ids."""
-        count, width = units.shape
-        margin = NormalDist().inv_cdf((1 + self.spill) / 2)
-        reached = []
-        for tree in range(self.trees):
-            random = np.random.default_rng([self.seed, width, tree])
-            rows, nodes = np.arange(count), np.full(count, random.integers(1 << 63), np.uint64)
-            for _ in range(self.depth):
-                # Each node picks one of its level's directions, so a tree of any size needs no storage.
-                directions = random.standard_normal((64, width))
-                height = np.einsum("ij,ij->i", units[rows], directions[nodes % len(directions)])
-                below, above = height <= margin, height > -margin
-                rows = np.concatenate([rows[below], rows[above]])
-                nodes = scramble(np.concatenate([nodes[below], ~nodes[above]]))
-            reached.append((rows, nodes.view(np.int64)))
-        return tuple(map(np.concatenate, zip(*reached)))
+# Unit vectors are summed as integers of this scale, so their mean does not depend on the partitioning.
+_FIXED_POINT = 1 << 20
 
 
 def link_similar_vectors(
@@ -82,8 +34,10 @@ def link_similar_vectors(
 
     No pair below the threshold is linked, and one at or above it is found with a probability of at least ``recall``
     at any table size. The result has a row per input row: the key, ``n_links`` (other rows linked directly),
-    ``component_id`` (the smallest key that links lead to) and ``kept`` (whether that is its own). Leaves are even if
-    the vectors are spread around the origin; a larger one is compared in full, ``block_size`` vectors at a time.
+    ``component_id`` (the smallest key that links lead to) and ``kept`` (whether that is its own).
+
+    Vectors that lean one way are routed around their mean, which keeps the leaves even; cosines are always those of
+    the vectors as given. A leaf that is large all the same is compared in full, ``block_size`` vectors at a time.
 
     The leaves are searched in waves, each of which shuffles about ``leaves_at_once`` copies of the table and frees
     them again. That bounds the disk in use however large the forest grows, and does not affect the result.
@@ -101,8 +55,10 @@ def link_similar_vectors(
     spark = vectors.sparkSession
     with Scratch(spark) as scratch, using_settings(spark, FREE_SHUFFLES):
         classes = written(aggregate(rows.where("digest IS NOT NULL"), ["digest"], *merged))
-        forest = Forest.sized_for(classes.count(), min_cosine, recall, leaf_size)
-        routed, count = written(_with_leaves(classes, forest)), math.ceil(forest.leaves_per_vector / leaves_at_once)
+        width, router = _fit_router(classes, min_cosine, recall, leaf_size)
+        other = Router.plain(Forest.sized_for(classes.count(), min_cosine, recall, leaf_size))
+        routed = written(_with_leaves(classes, lambda length: router if length == width else other))
+        count = math.ceil(router.leaves_per_vector / leaves_at_once)
         blocks = block_counts(routed.selectExpr("explode(leaves) AS bucket"), f"1 / {block_size}")
         waves = (_members(routed, wave_no, count) for wave_no in range(count))
         found = (link_in_tiles(in_tiles(wave, blocks), lambda *tile: _new_links(*tile, min_cosine)) for wave in waves)
@@ -117,22 +73,50 @@ def _members(routed: DataFrame, wave_no: int, waves: int) -> DataFrame:
     return with_columns(members, earlier="slice(leaves, 1, int(array_position(leaves, bucket)) - 1)").drop("leaves")
 
 
-def _with_leaves(classes: DataFrame, forest: Forest) -> DataFrame:
+def _fit_router(classes: DataFrame, min_cosine: float, recall: float, leaf_size: int) -> tuple[int, Router]:
+    """The commonest length of vector, and a router for the mean and the rings of all vectors of that length."""
+    widths = classes.groupBy(F.size("vector").alias("width")).count()
+    width, count = widths.orderBy(F.desc("count"), "width").first() or (0, 0)
+    if count <= leaf_size:
+        return width, Router.plain(Forest.sized_for(count, min_cosine, recall, leaf_size))
+    alike = classes.select("vector").where(f"size(vector) = {width}")
+    mean = _total(alike, lambda units: np.rint(units * _FIXED_POINT).sum(axis=0)) / _FIXED_POINT / count
+    counts = _total(alike, lambda units: np.bincount(rings_of(units, mean), minlength=RINGS))
+    return width, Router.fitted(mean, counts, min_cosine, recall, leaf_size)
+
+
+def _total(vectors: DataFrame, summary: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over a whole table of a fixed number of integers that ``summary`` derives from unit vectors."""
+
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            widths = pc.list_value_length(batch["vector"]).to_numpy()
-            for width in np.unique(widths).tolist():
-                alike = pa.Table.from_batches([batch.filter(widths == width)])
-                for part in alike.to_batches(max(1, _ROUTED_VALUES // width)):
-                    values = _matrix(part["vector"])
-                    rows, leaves = forest.route(values / np.linalg.norm(values, axis=1, keepdims=True))
-                    offsets = np.concatenate([[0], np.cumsum(np.bincount(rows))])
-                    in_order = leaves[np.lexsort((leaves, rows))]
-                    yield part.append_column("leaves", pa.ListArray.from_arrays(offsets, in_order))
+        total = np.atleast_1d(sum(summary(units).astype(np.int64) for _, units in _unit_vectors(batches)))
+        yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+
+    totals = aggregate(vectors.mapInArrow(on_partition, "place long, value long"), ["place"], "sum(value) AS value")
+    return totals.toArrow().sort_by("place")["value"].to_numpy()
+
+
+def _with_leaves(classes: DataFrame, router_for: Callable[[int], Router]) -> DataFrame:
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, units in _unit_vectors(batches):
+            rows, leaves = router_for(units.shape[1]).route(units)
+            offsets = np.concatenate([[0], np.cumsum(np.bincount(rows))])
+            yield part.append_column("leaves", pa.ListArray.from_arrays(offsets, leaves[np.lexsort((leaves, rows))]))
 
     return classes.mapInArrow(on_partition, f"{classes.schema.toDDL()}, leaves array<long>")
 
 
+def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Bounded runs of rows whose vectors have one length, each with those vectors scaled to a norm of one."""
+    for batch in batches:
+        widths = pc.list_value_length(batch["vector"]).to_numpy()
+        for width in np.unique(widths).tolist():
+            alike = pa.Table.from_batches([batch.filter(widths == width)])
+            for part in alike.to_batches(max(1, _ROUTED_VALUES // width)):
+                values = _matrix(part["vector"])
+                yield part, values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors as rows of doubles, each scaled by a power of two, which is exact and keeps squares in range."""
     values = pc.list_flatten(vectors).to_numpy().astype(float).reshape(len(vectors), -1)

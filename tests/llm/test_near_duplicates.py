@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modelmill.llm import ngram_join, queries
-from modelmill.llm.embedding_dedup import Forest, link_similar_vectors
+from modelmill.llm.embedding_dedup import link_similar_vectors
 from modelmill.llm.linking import connected_components
 from modelmill.llm.ngram_join import drop_near_duplicates, join_similar_documents
+from modelmill.llm.projection_forest import Forest
 from modelmill.llm.shingle_sets import SizeBands
 from modelmill.operators import joins
 from modelmill.workspace import local_table
