@@ -44,6 +44,14 @@ def pack_documents(
     return place_pieces(cut_pieces(documents, tokenizer_file, capacity, end_id, key, text), capacity)
 
 
+def lay_out_documents(
+    documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, **columns: str
+) -> DataFrame:
+    """The result of ``pack_documents`` without ``token_ids``, which are then neither stored nor shuffled."""
+    pieces = cut_pieces(documents, tokenizer_file, capacity, end_id, **columns)
+    return place_pieces(pieces.drop("token_ids"), capacity)
+
+
 def cut_pieces(
     documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from modelmill.llm.embedding_dedup import link_similar_vectors
 from modelmill.llm.hard_negatives import mine_hard_negatives
 from modelmill.llm.line_dedup import dedup_lines
 from modelmill.llm.ngram_join import join_similar_documents
-from modelmill.llm.packing import pack_documents
+from modelmill.llm.packing import lay_out_documents
 from modelmill.llm.quality_classifier import fit_quality_model, score_quality
 from modelmill.llm.quality_rules import BASE_RULES, apply_quality_rules
 from modelmill.llm.secret_scan import DETECTORS, scan_secrets
@@ -74,7 +74,7 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block the URL of every page."""
-    judged = filter_urls(read_corpus_table(spark, folder, "pages"), URL_RULES)
+    judged = filter_urls(read_corpus_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_probability")
 
 
@@ -103,7 +103,7 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     documents = read_corpus_table(spark, folder, "documents")
-    return pack_documents(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir)).drop("token_ids")
+    return lay_out_documents(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
 
 
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:

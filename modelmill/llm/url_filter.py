@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelmill.functions.sql import aggregate, literal, quoted, with_columns
 from modelmill.llm.expressions import ascii_lower, unused_name, with_fields
 from modelmill.operators.joins import Lookup
-from modelmill.workspace import written
+from modelmill.workspace import Scratch, spread, written
 
 VERDICTS = ("allow", "block")
 # Below the shortest context, every character has the same probability.
@@ -73,8 +73,9 @@ def filter_urls(
     ``log_ratio`` and ``block_probability`` as in ``score_urls``. The models block from a probability of ``block_from``.
 
     A null URL is scored as an empty one, and URLs of any length are scored whole. Each distinct URL counts once, so
-    repeated rows get one verdict and do not sway the models. An empty table stays empty. Other columns pass through
-    unless they have the name of an added one, which replaces them.
+    repeated rows get one verdict and do not sway the models, and the rows of a very common one are spread over tasks.
+    An empty table stays empty. Other columns pass through unless they have the name of an added one, which replaces
+    them.
     """
     key, found = unused_name(pages, "url"), unused_name(pages, "scores")
     ruled = match_rules(with_columns(pages, **{key: f"coalesce({quoted(url)}, '')"}), rules, key)
@@ -82,7 +83,7 @@ def filter_urls(
     if examples is not None:
         known = known.union(examples.selectExpr("coalesce(url, '')", "verdict"))
     scores = score_urls(known, order).selectExpr(f"url AS {key}", f"struct(log_ratio, block_probability) AS {found}")
-    scored = with_fields(ruled.join(scores, key, "left"), F.col(found)).drop(key, found)
+    scored = with_fields(Lookup.of_stored(scores).attach(ruled, [key], "left"), F.col(found)).drop(key, found)
     by_model = f"IF(block_probability >= {literal(block_from)}, 'block', 'allow')"
     return with_columns(scored, verdict=f"coalesce(verdict, {by_model})")
 
@@ -94,20 +95,25 @@ def score_urls(urls: DataFrame, order: int = 4, calibration_share: float = 0.2)
     share of the URLs with a verdict is kept out of the models and maps that ratio to ``block_probability``, which is
     null unless that share holds both verdicts. A URL with both verdicts counts as blocked.
     """
-    distinct = aggregate(urls, ["url"], "max(verdict) AS verdict")
-    distinct = written(with_columns(distinct, held_out=f"pmod(xxhash64(url), 1000) < {1000 * calibration_share}"))
+    held_out = f"pmod(xxhash64(url), 1000) < {1000 * calibration_share}"
+    with Scratch(urls.sparkSession) as scratch:
+        distinct = written(with_columns(aggregate(urls, ["url"], "max(verdict) AS verdict"), held_out=held_out))
+        scored = written(_with_log_ratio(distinct, order))
+        probability = _calibration(scored.where("held_out"))
+        return scratch.keep(scored.selectExpr("url", "log_ratio", f"{probability} AS block_probability"))
+
+
+def _with_log_ratio(distinct: DataFrame, order: int) -> DataFrame:
+    """Train both models on the stored URLs that have a verdict and are not ``held_out``, and score them all."""
+    # A digest stands in for the URL, which would otherwise be copied once for each of its characters.
+    keyed = with_columns(distinct, digest="unhex(md5(url))")
     marked = f"split({literal(_START * order)} || url || {literal(_END)}, '')"
     windows = f"transform(sequence(1, size(chars) - {order}), at -> array_join(slice(chars, at, {order + 1}), ''))"
-    grams = with_columns(with_columns(distinct, chars=marked), gram=f"explode({windows})")
+    grams = with_columns(with_columns(spread(keyed, "digest"), chars=marked), gram=f"explode({windows})")
     counted = (f"count_if(verdict = '{verdict}' AND NOT held_out) AS n_{verdict}" for verdict in VERDICTS)
     ratios = Lookup.of(_log_ratios(written(aggregate(grams, ["gram"], *counted)), order))
-
-    # A digest stands in for the URL, which would otherwise be copied once for each of its characters.
-    keyed = with_columns(distinct, digest="unhex(md5(url))")
-    steps = with_columns(keyed, chars=marked).selectExpr("digest", f"explode({windows}) AS gram")
-    means = aggregate(ratios.attach(steps, ["gram"]), ["digest"], "round(avg(log_ratio), 9) AS log_ratio")
-    scored = written(keyed.join(means, "digest").drop("digest"))
-    return scored.selectExpr("url", "log_ratio", f"{_calibration(scored.where('held_out'))} AS block_probability")
+    steps = ratios.attach(grams.select("digest", "gram"), ["gram"])
+    return keyed.join(aggregate(steps, ["digest"], "round(avg(log_ratio), 9) AS log_ratio"), "digest").drop("digest")
 
 
 def _log_ratios(gram_counts: DataFrame, order: int) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from modelmill.llm import queries
-from modelmill.llm.packing import assemble_sequences, pack_documents
+from modelmill.llm.packing import assemble_sequences, lay_out_documents, pack_documents
 from modelmill.llm.packing_plan import best_fit, plan_packing
 from modelmill.workspace import local_table
 from tests.llm.support import bag, documents, prose
@@ -84,6 +84,15 @@ def test_odd_texts_and_their_sequences(spark, name):
     assert all(whole[row["sequence_id"]][4 * row["offset"] :].startswith(row["token_ids"]) for row in rows)
 
 
+def test_a_layout_has_the_places_of_the_packed_pieces_and_stores_no_ids(spark):
+    table = documents(spark, [None, "", *(prose(no % 20, 3 * (no % 20)) for no in range(60))])
+    file = queries.tokenizer_file("byte_bpe_50k.json")
+    layout = lay_out_documents(table, file, capacity=64)
+    assert bag(layout, *layout.columns) == bag(pack_documents(table, file, capacity=64), *layout.columns)
+    assert "token_ids" not in spark.read.parquet(*layout.inputFiles()).columns
+    assert lay_out_documents(table.limit(0), file).count() == 0
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     table = local_table(spark, [(None, "the", 9), (1, "the", 9), (1, "the", 9)], "doc_id long, text string, length int")
     file = queries.tokenizer_file("byte_bpe_50k.json")

@@ -3,13 +3,19 @@
 import math
 import random
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from pathlib import Path
+from statistics import NormalDist, fmean
 
 import pytest
+import xxhash
 
-from modelmill.llm.queries import URL_RULES
+from modelmill.llm.queries import URL_RULES, url_verdicts
 from modelmill.llm.url_filter import UrlRule, filter_urls, match_rules, score_urls
-from modelmill.workspace import local_table
+from modelmill.operators import joins
+from modelmill.workspace import local_table, shared_folder, using_settings
 from tests.llm.support import bag, by_key
+from tests.support import load
 
 LABELLED = "url string, verdict string"
 
@@ -40,7 +46,9 @@ def test_the_first_of_equal_rules_wins(spark):
         match_rules(pages, [UrlRule("maybe", "test")])
 
 
-def log_likelihood(url: str, training: list[str], order: int) -> float:
+def markov_model(training: list[str], order: int) -> Callable[[str], float]:
+    """The log-likelihood per character under a Witten-Bell model of some URLs."""
+
     def steps(text):
         marked = "\x02" * order + text + "\x03"
         return [(marked[end - order : end], marked[end]) for end in range(order, len(marked))]
@@ -49,13 +57,17 @@ def log_likelihood(url: str, training: list[str], order: int) -> float:
     for context, character in (step for text in training for step in steps(text)):
         for start in range(order + 1):
             following[context[start:]][character] += 1
-    total = 0.0
-    for context, character in steps(url):
-        probability = 1 / 256
-        for seen in filter(None, (following[context[start:]] for start in range(order, -1, -1))):
-            probability = (seen[character] + len(seen) * probability) / (seen.total() + len(seen))
-        total += math.log(probability)
-    return total / (len(url) + 1)
+
+    def log_likelihood(url: str) -> float:
+        total = 0.0
+        for context, character in steps(url):
+            probability = 1 / 256
+            for seen in filter(None, (following[context[start:]] for start in range(order, -1, -1))):
+                probability = (seen[character] + len(seen) * probability) / (seen.total() + len(seen))
+            total += math.log(probability)
+        return total / (len(url) + 1)
+
+    return log_likelihood
 
 
 def test_ratios_equal_those_of_two_smoothed_models(spark):
@@ -65,10 +77,51 @@ def test_ratios_equal_those_of_two_smoothed_models(spark):
     got = by_key(score_urls(local_table(spark, rows, LABELLED), order=3, calibration_share=0), "url")
     assert got.keys() == {*allowed, *blocked, *others}
     for url, row in got.items():
-        assert row["log_ratio"] == pytest.approx(log_likelihood(url, blocked, 3) - log_likelihood(url, allowed, 3))
+        assert row["log_ratio"] == pytest.approx(markov_model(blocked, 3)(url) - markov_model(allowed, 3)(url))
         assert row["block_probability"] is None
 
 
+def test_the_verdicts_of_a_table_follow_from_bayes_rule_on_held_out_ratios(spark, data_dir):
+    got = by_key(url_verdicts(spark, data_dir), "page_id")
+    urls = {row["page_id"]: row["url"] or "" for row in load(data_dir, "pages").select(["page_id", "url"]).to_pylist()}
+    by_rule = {rule.host + rule.path: rule.verdict for rule in URL_RULES}
+    known = defaultdict(set)
+    for page_id, url in urls.items():
+        lot = int.from_bytes(xxhash.xxh64_digest(url.encode(), seed=42), signed=True) % 1000
+        known[by_rule.get(got[page_id]["rule"]), "held out" if lot < 200 else "trained"].add(url)
+    allowed, blocked = (markov_model(known[verdict, "trained"], 4) for verdict in ("allow", "block"))
+    ratios = {url: blocked(url) - allowed(url) for url in urls.values()}
+    classes = [[ratios[url] for url in known[verdict, "held out"]] for verdict in ("allow", "block")]
+    deviation = fmean((ratio - fmean(members)) ** 2 for members in classes for ratio in members) ** 0.5
+
+    assert got.keys() == urls.keys()
+    for page_id, row in got.items():
+        ratio = ratios[urls[page_id]]
+        evidence = [len(members) * NormalDist(fmean(members), deviation).pdf(ratio) for members in classes]
+        probability = evidence[1] / sum(evidence)
+        assert (row["log_ratio"], row["block_probability"]) == pytest.approx((ratio, probability), abs=1e-6)
+        assert row["verdict"] == by_rule.get(row["rule"], "block" if probability >= 0.9 else "allow")
+
+
+def test_a_very_common_url_is_spread_over_tasks_and_judged_the_same(spark, monkeypatch):
+    urls = "IF(id % 2 = 0, concat('http://a.com/', array('de/', 'fr/', 'it/')[int(id % 3)], id), NULL)"
+    pages = spark.range(600).selectExpr("id", f"{urls} AS url")
+    wanted = bag(filter_urls(pages, URL_RULES), "id", "verdict")
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "SALT_ROWS", 30)
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = filter_urls(pages, URL_RULES).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter((row.id, row.verdict) for row in rows) == wanted
+    assert max(Counter(row.task for row in rows if row.url is None).values()) < 150
+
+
+def test_scoring_leaves_only_its_result_in_the_shared_folder(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    scores = score_urls(local_table(spark, [("http://a.test", "allow"), ("http://b.test", "block")], LABELLED))
+    assert {file.as_uri() for file in set(shared.rglob("part-*")) - before} == set(scores.inputFiles())
+
+
 def test_unseen_urls_are_judged_like_the_examples(spark):
     draw = random.Random(1)
     topics = {"allow": ["news", "science", "library", "garden"], "block": ["casino", "pills", "jackpot", "xxx"]}
