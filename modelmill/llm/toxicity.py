@@ -1,7 +1,8 @@
 """A toxicity classifier: a factorization machine over the hashed terms of a text.
 
 Besides a weight per term it learns one per pair of terms, so an insult together with the name of a group can count
-for more than both alone. All labelled documents are used, and the driver holds only the model.
+for more than both alone. Terms are counted over all labelled documents, weights are fitted on a bounded number of
+them, and the driver holds only the model.
 """
 
 from collections.abc import Iterator
@@ -41,11 +42,13 @@ class Training:
     """The size of the model and how it is trained.
 
     It knows at most ``max_terms`` terms, the telling ones and then the commonest, with so many ``factors`` each.
-    ``replicas`` copies take Adagrad steps side by side, one task each, and are merged after each of the ``epochs``;
-    give very many labels more of them. ``factor_penalty`` pulls the factors that a batch uses towards zero.
+    ``replicas`` copies take Adagrad steps side by side, one task each, and are merged after each of the ``epochs``.
+    Of more than ``max_examples`` labelled texts, they share a sample of about that size, drawn by a hash of the text;
+    raise both together to learn from more. ``factor_penalty`` pulls the factors that a batch uses towards zero.
     """
 
     max_terms: int = 1 << 14
+    max_examples: int = 250_000
     factors: int = 8
     replicas: int = 4
     epochs: int = 5
@@ -101,7 +104,7 @@ def fit_toxicity_model(
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from all documents that ``labels`` (key, label) marks 0 or 1. Only their whole texts are inputs.
+    """Learn from the documents that ``labels`` (key, label) marks 0 or 1. Only their whole texts are inputs.
 
     Null keys and other labels are ignored, and a null text is an empty one. Equal texts count once, however often
     they are copied or labelled, with their commoner label; on a tie they do not count. Other columns are ignored.
@@ -114,8 +117,10 @@ def fit_toxicity_model(
     with Scratch(spark):
         with using_settings(spark, FREE_SHUFFLES):
             examples = _distinct_examples(Lookup.of(votes).attach(texts, ["id"]))
-            vocabulary = _vocabulary(examples, training.max_terms)
-        return ToxicityModel(vocabulary, _trained(examples, vocabulary, training))
+            total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
+            vocabulary = _vocabulary(examples, total, toxic, training.max_terms)
+        drawn = examples.where(f"pmod(xxhash64({training.seed}, lot), {max(1, total)}) < {training.max_examples}")
+        return ToxicityModel(vocabulary, _trained(drawn, vocabulary, training))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
@@ -164,9 +169,8 @@ def _distinct_examples(labelled: DataFrame) -> DataFrame:
     return decided.selectExpr("lot", "terms", "counts", "int(votes > 0) AS toxic")
 
 
-def _vocabulary(examples: DataFrame, size: int) -> Vocabulary:
+def _vocabulary(examples: DataFrame, total: int, toxic: int, size: int) -> Vocabulary:
     """Count in how many texts of each class every term occurs, and keep the telling and then the commonest terms."""
-    total, toxic = examples.selectExpr("count(*)", "count_if(toxic = 1)").first()
     occurrences = examples.selectExpr("explode(terms) AS term", "toxic")
     counted = aggregate(occurrences, ["term"], "count(*) AS n", "sum(toxic) AS k").where(f"n >= {MIN_DOCUMENTS}")
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 import regex
 
-from modelmill.llm import factorization, queries
+from modelmill.llm import factorization, queries, toxicity
 from modelmill.llm.factorization import SparseRows
 from modelmill.llm.toxicity import Training, fit_toxicity_model, hashed_terms, score_toxicity
 from modelmill.workspace import local_table
@@ -54,6 +54,17 @@ def test_pairs_are_learned_that_no_weights_of_single_terms_can_tell(spark):
     assert accuracy(8) >= 0.97 and accuracy(0) <= 0.8
 
 
+def test_weights_are_fitted_on_a_bounded_sample_and_terms_are_counted_over_all_texts(spark, monkeypatch):
+    sizes, trained = [], toxicity._trained
+    monkeypatch.setattr(toxicity, "_trained", lambda rows, *rest: sizes.append(rows.count()) or trained(rows, *rest))
+    texts = [prose(no, 20) + " vile zorks" * (no % 2) for no in range(2000)]
+    table, labels = documents(spark, texts), local_table(spark, [(no, no % 2) for no in range(2000)], LABELS)
+    whole, bounded = (fit_toxicity_model(table, labels, Training(max_examples=size, epochs=2)) for size in (2000, 400))
+    assert sizes == [2000, pytest.approx(400, rel=0.15)]
+    assert bounded.vocabulary.hashes.tolist() == whole.vocabulary.hashes.tolist()
+    assert np.mean((bounded.scores(pa.array(texts)) >= 0.5) == np.arange(2000) % 2) >= 0.99
+
+
 def test_scores_and_gradient_equal_those_of_a_sum_over_all_pairs():
     draw = np.random.default_rng(0)
     parameters, targets = draw.normal(0, 0.5, (7, 4)), np.array([1, 0, 1])
