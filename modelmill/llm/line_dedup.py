@@ -25,9 +25,10 @@ _SETTINGS = {
     # Spark forbids these for the sake of correlated ones. The table of rarities depends on no row.
     "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
 }
-# So many counters share a row, which shortens every task's partial result. All rows fit Spark's first-level hash map.
-_COUNTERS_PER_ROW = 8
-_COUNTING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "17"}
+# A token is a word's hash of so many bits, behind five bits for the word's rarity.
+_HASH_BITS = 26
+# All counters fit Spark's first-level hash map.
+_COUNTING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 # Up to so many candidates at one token are simply tried against each other.
 _UNCROWDED = 4
 # A token with more postings than this is *hot*: it is cut into blocks, and a task compares only two of them.
@@ -41,7 +42,7 @@ def dedup_lines(
 
     Lines end at a line feed and are ordered by key, then by position. The earlier line counts even if it is removed
     itself. Words are separated by ASCII white space and keep their case. Their rarity is counted over all documents
-    in hashed ``counters``, whose number, best a power of two, affects the work but never the result.
+    in hashed ``counters``, whose number is raised to a power of two and affects the work but never the result.
 
     The text is replaced, and ``n_lines`` and ``n_removed_lines`` are added, in place of any columns of those names.
     All rows and other columns stay. Lines without words stay, a null text stays null, and lines of any length are
@@ -59,7 +60,7 @@ def dedup_lines(
 
     spark = documents.sparkSession
     with Scratch(spark) as scratch, using_settings(spark, _SETTINGS), cached(_hashed_lines(texts)) as hashed:
-        places = _later_matches(hashed, texts, threshold, counters)
+        places = _later_matches(hashed, texts, threshold, 1 << (counters - 1).bit_length())
         places = places.selectExpr(f"place.document AS {document}", "place.line_no")
         removals = scratch.keep(aggregate(places, [document], f"collect_set(line_no) AS {removed}"))
 
@@ -90,26 +91,28 @@ def _later_matches(lines: DataFrame, texts: DataFrame, threshold: Fraction, coun
 def _hashed_lines(texts: DataFrame) -> DataFrame:
     """Each line with words: its place, a digest in two parts, and a hash for each of its distinct words.
 
-    Different words may get equal hashes. All of them stay, so that only adds candidates.
+    A line's words are told apart by 64 bits, of which only some are kept. Words that agree in those all stay, so
+    that only adds candidates.
     """
+    distinct = "array_except(transform(split(line, ' '), word -> xxhash64(word)), array(xxhash64('')))"
     lines = texts.selectExpr("document", f"posexplode(split({plain_spaces('text')}, '\\n')) AS (line_no, line)")
     return lines.where("ltrim(line) != ''").selectExpr(
         "struct(document, line_no) AS place",
         "xxhash64(line) AS set_no",
         "hash(line) AS checksum",
-        "transform(array_except(split(line, ' '), array('')), word -> hash(word)) AS words",
+        f"transform({distinct}, word -> int(shiftrightunsigned(word, {64 - _HASH_BITS}))) AS words",
     )
 
 
 def _rarity_levels(sets: DataFrame, counters: int) -> Column:
-    """An array with an entry for each hashed counter of words: the logarithm of its count, in the leading five bits."""
-    spark, columns = sets.sparkSession, range(_COUNTERS_PER_ROW)
-    slots = sets.selectExpr("explode(words) AS word").selectExpr(f"word & {counters - 1} AS slot")
-    hits = slots.selectExpr(f"slot & {-len(columns)} AS first_slot", f"shiftleft(1, slot % {len(columns)}) AS hit")
-    every_row = spark.range(0, counters, len(columns)).selectExpr("int(id)", "0")
-    levels = (f"shiftleft(least(31, int(log2(1 + sum(shiftright(hit, {column}) & 1)))), 26)" for column in columns)
-    counted = aggregate(hits.union(every_row), ["first_slot"], f"array({', '.join(levels)}) AS levels")
-    in_order = counted.selectExpr("flatten(sort_array(collect_list(struct(first_slot, levels))).levels)")
+    """An array with a byte for each hashed counter of words: the logarithm of one more than its count."""
+    spark = sets.sparkSession
+    every_slot = spark.range(counters, numPartitions=1).selectExpr("array(int(id))")
+    # United before they are exploded, the words are counted in one generated loop and never become rows.
+    words = sets.select("words").union(every_slot).selectExpr("explode(words) AS word")
+    slots = words.selectExpr(f"word & {counters - 1} AS slot")
+    counted = aggregate(slots, ["slot"], "least(31, int(log2(count(*)))) AS level")
+    in_order = counted.selectExpr("transform(sort_array(collect_list(slot * 32L + level)), one -> tinyint(one & 31))")
     with using_settings(spark, _COUNTING_SETTINGS):
         return checkpoint(in_order).scalar()
 
@@ -120,7 +123,7 @@ def _postings(sets: DataFrame, threshold: Fraction, counters: int) -> DataFrame:
 
     def token(word: Column) -> Column:
         """A word's hash behind its level, so that rare words sort first. Arrays known to have no null sort faster."""
-        return F.coalesce(levels[word.bitwiseAND(counters - 1)].bitwiseOR(F.shiftrightunsigned(word, 6)), F.lit(0))
+        return F.coalesce(F.shiftleft(levels[word.bitwiseAND(counters - 1)], _HASH_BITS).bitwiseOR(word), F.lit(0))
 
     def signature(words: str) -> str:
         return f"aggregate({words}, 0L, (bits, word) -> bits ^ shiftleft(1L, word))"
@@ -187,10 +190,10 @@ def _similar_to_earlier(postings: DataFrame, sets: DataFrame, texts: DataFrame,
     def matched(later: DataFrame, earlier: DataFrame) -> DataFrame:
         top, bottom = threshold.as_integer_ratio()
         pairs = later.alias("x").join(earlier.alias("y"), may_match & F.expr("y.place < x.place"))
-        pairs = pairs.selectExpr("x.set_no", "x.place", "y.set_no AS other_no", "x.size + y.size AS total").distinct()
-        worded = pairs.join(wordings, "set_no").join(wordings.toDF("other_no", "other_line"), "other_no")
+        pairs = pairs.selectExpr("x.set_no", "x.place", "y.set_no AS other_no").distinct()
+        worded = pairs.join(wordings, "set_no").join(wordings.toDF("other_no", "other_line", "other_size"), "other_no")
         overlap = "size(array_remove(array_intersect(split(line, ' '), split(other_line, ' ')), ''))"
-        return worded.where(f"{overlap} * {bottom + top}L >= total * {top}L").select("set_no", "place")
+        return worded.where(f"{overlap} * {bottom + top}L >= (size + other_size) * {top}L").select("set_no", "place")
 
     settled = checkpoint(matched(suspects, first_partners))
     return settled.union(matched(*_in_tiles(crowds.join(settled, "set_no", "anti"), crowds, hot))).select("place")
@@ -254,10 +257,11 @@ def _leaders(postings: DataFrame) -> DataFrame:
 
 
 def _wordings(sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``line`` of some sets, read again from the texts, so that verification rests on no hash."""
+    """The ``line`` and ``size`` of some sets, read again from the texts, so that verification rests on no hash."""
     places = sets.selectExpr("place.document", "struct(place.line_no, set_no) AS line")
     wanted = Lookup.of(aggregate(places, ["document"], "collect_list(line) AS wanted"))
     picked = "transform(wanted, one -> struct(one.set_no, lines[one.line_no] AS line))"
     rows = let("lines", "split(text, '\\n')", picked)
     lines = wanted.attach(texts, ["document"]).selectExpr(f"inline({rows})")
-    return checkpoint(with_columns(lines, line=plain_spaces("line")))
+    plain = with_columns(lines, line=plain_spaces("line"))
+    return checkpoint(with_columns(plain, size="size(array_except(split(line, ' '), array('')))"))

@@ -1,6 +1,7 @@
 """Line deduplication against comparing every line with all earlier ones."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -58,6 +59,23 @@ def test_the_hot_tokens_of_log_lines_are_compared_in_tiles(spark, monkeypatch):
     assert len(largest) == 2 and all(max(tiles) <= 40 < whole for whole, *tiles in largest)
 
 
+def test_every_word_counts_towards_the_rarity_of_its_counter(spark):
+    draw = random.Random(1)
+    sets = [[64 * draw.randrange(9) + int(draw.expovariate(0.3)) for _ in range(no % 30)] for no in range(300)]
+    counts = Counter(word % 64 for hashes in sets for word in hashes)
+    levels = line_dedup._rarity_levels(local_table(spark, zip(sets), "words array<int>"), counters=64)
+    assert spark.range(1).select(levels).first()[0] == [(counts[slot] + 1).bit_length() - 1 for slot in range(64)]
+
+
+def test_words_with_one_token_are_still_different_words(spark):
+    token = f"shiftrightunsigned(xxhash64('w' || id), {64 - line_dedup._HASH_BITS}) AS token"
+    candidates = spark.range(50_000).selectExpr("'w' || id AS word", token).toPandas()
+    one, other = candidates[candidates.duplicated("token", keep=False)].sort_values("token").word[:2]
+    texts = [one, other, f"{one} {other} c d", f"{other}  {one} c d e", f"{one} f g h i", f"{other} f g h i"]
+    got = by_key(dedup_lines(documents(spark, texts), counters=64))
+    assert [got[key]["n_removed_lines"] for key in range(len(texts))] == [0, 0, 0, 1, 0, 0]
+
+
 def test_the_lines_of_a_table(spark, tiny_dir):
     texts = {row["doc_id"]: row["text"] for row in load(tiny_dir, "documents").to_pylist()}
     assert_deduplicated(by_key(queries.deduplicated_lines(spark, tiny_dir)), texts, 80)
