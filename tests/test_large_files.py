@@ -1,5 +1,7 @@
 """Binary files of any size are read and written wherever Spark can read and write. Their bytes are random."""
 
+import codecs
+import gzip
 import hashlib
 
 import numpy as np
@@ -8,7 +10,7 @@ import pytest
 from modelmill.datasets import digits
 from modelmill.sources import file_sink, large_files
 from modelmill.sources.file_sink import write_files
-from modelmill.sources.idx import IdxFiles
+from modelmill.sources.idx import IdxFiles, audit_files
 from modelmill.sources.large_files import file_digests, read_files, unpacked_chunks
 from modelmill.workspace import local_table
 from tests.support import image_file, in_order, label_file
@@ -52,6 +54,47 @@ def test_chunks_and_digests_of_files_with_awkward_names_and_lengths(spark, tmp_p
         assert all(contents[path].startswith(chunk, start) for start, chunk in zip(own.start, own.chunk))
 
 
+def test_gzipped_files_of_any_length_and_ending_share_one_scan(mounted, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(large_files, "CELL_BYTES", 10)
+    noise = np.random.default_rng(2).bytes(300_007)
+    packed = {
+        "noise": gzip.compress(noise),
+        "stored": gzip.compress(b"\0\0\r\n" + noise, compresslevel=0),
+        "two_members": gzip.compress(noise[:1000]) + gzip.compress(noise[1000:]),
+        "padded": gzip.compress(noise) + bytes(3),
+        "long": gzip.compress(bytes(1 << 24)),
+        "empty": gzip.compress(b""),
+    }
+    assert packed["noise"].endswith(b"\0") and not packed["long"].endswith(b"\0")
+    for name, content in packed.items():
+        (tmp_path / f"{name}.gz").write_bytes(content)
+    chunks = unpacked_chunks(read_files(*mounted))
+    chunks.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    got = {path: b"".join(own.chunk) for path, own in in_order(chunks, "file_path", "start").groupby("file_path")}
+    assert got == {f"{mounted[1]}/{name}.gz": gzip.decompress(content) for name, content in packed.items()}
+
+
+@pytest.mark.parametrize("cell_bytes", [large_files.CELL_BYTES, 10], ids=["in_a_cell", "streamed"])
+def test_damaged_gzipped_files_are_rejected_whatever_their_size(spark, tmp_path, monkeypatch, cell_bytes):
+    monkeypatch.setattr(large_files, "CELL_BYTES", cell_bytes)
+    monkeypatch.setattr(large_files, "RUN_BYTES", 10_000)
+    sound = gzip.compress(image_file(np.random.default_rng(3).integers(0, 256, (40, 28, 28), np.uint8)))
+    # All of this damage is made up for the test.
+    damaged = {
+        "last_zero_lost": sound[:-1],
+        "halved": sound[: len(sound) // 2],
+        "marked": codecs.BOM_UTF8 + sound,
+        "without_zeros": b"text" * 5000,
+        "text_before": b"text" * 5000 + b"\0" + sound,
+        "text_after": sound + b"text" * 5000,
+    }
+    for name, content in {"sound": sound, **damaged}.items():
+        (tmp_path / f"{name}-images-idx3-ubyte.gz").write_bytes(content)
+    audit = audit_files(read_files(spark, str(tmp_path))).selectExpr("substring_index(shard, '/', -1)", "status")
+    assert dict(audit.collect()) == {"sound": "ok"} | dict.fromkeys(damaged, "bad_gzip")
+
+
 def test_files_are_written_byte_for_byte_whatever_they_end_with(mounted, tmp_path, monkeypatch):
     monkeypatch.setattr(file_sink, "ROW_BYTES", 50)
     session, folder = mounted
