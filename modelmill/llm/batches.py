@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.sql import quoted
 from modelmill.llm.expressions import with_fields
+from modelmill.llm.memory import release_python_memory
 
 # Scratch arrays take up to 40 times their input, so Spark's batches are worked through in slices of about this size.
 SLICE_BYTES = 512 << 10
@@ -20,7 +21,8 @@ SLICE_BYTES = 512 << 10
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Divide texts or byte strings into runs of about ``size`` bytes. No value is cut.
 
-    After each run, Arrow returns its freed memory to the system; workers are long-lived and share it with the JVM.
+    Workers are long-lived and share their memory with the JVM. So Arrow returns what it has freed to the system after
+    each run, and NumPy and other native code after the last.
     """
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy(), dtype=np.int64)
     total = ends.max(initial=0) + 1
@@ -29,6 +31,7 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     for part in map(slice, cuts, cuts[1:]):
         yield part
         pa.default_memory_pool().release_unused()
+    release_python_memory()
 
 
 def with_computed(

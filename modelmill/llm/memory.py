@@ -1,6 +1,8 @@
-"""Keeping the driver small through a long chain of jobs."""
+"""Keeping the driver and the executors small through a long chain of jobs."""
 
+import ctypes
 import gc
+import sys
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
@@ -8,6 +10,22 @@ from pyspark.sql import SparkSession
 _TRIM = "systemTrimNativeHeap"
 
 
+def release_python_memory() -> None:
+    """Hand what this process has freed back to the system. The GNU C library would keep all below its highest block."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def release_executor_memory(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, by one task for each core.
+
+    Only that frees the buffers and generated classes that finished jobs hold outside the heap, and shrinks the heap.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(cores, numPartitions=cores).selectExpr("reflect('java.lang.System', 'gc')").collect()
+
+
 def release_driver_memory(spark: SparkSession) -> None:
     """Let go of what finished jobs have left in the driver's two processes, and hand it back to the system.
 

@@ -70,7 +70,9 @@ def join_similar_documents(
     texts = with_columns(texts, text_hash="xxhash64(text)")
 
     def compare(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return bands.similar_pairs(shingle_sets(tile["text"].chunk(0), width), tile["band"][0].as_py(), left, right)
+        in_tile = tile["text"].chunk(0)
+        sets = [shingles for rows in slices(in_tile) for shingles in shingle_sets(in_tile[rows], width)]
+        return bands.similar_pairs(sets, tile["band"][0].as_py(), left, right)
 
     with Scratch(spark) as scratch:
         sketches = written(_sketch(texts, width, bands))

@@ -67,6 +67,14 @@ def test_an_empty_table_passes(spark, folder, stage):
     assert stage(spark, written(local_table(spark, [], SCHEMAS["documents"])), folder).count() == 0
 
 
+def test_a_stage_begins_by_releasing_the_memory_of_the_executors(spark, folder, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "release_driver_memory", lambda _: None)
+    docs = local_table(spark, [], SCHEMAS["documents"])
+    garbage = spark._jvm.java.lang.ref.WeakReference("made up and held by nothing else")
+    corpus_pipeline.mask_secrets(spark, docs, folder)
+    assert garbage.get() is None
+
+
 def test_the_example_in_the_readme_runs(spark, folder):
     readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text(encoding="utf-8")
     (code,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "modelmill.llm" in code)
