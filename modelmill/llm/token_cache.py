@@ -50,6 +50,8 @@ class CachedEncoder:
         """The packed ids of each text."""
         data, offsets = flat_bytes(texts)
         kinds = self._cuts[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        # The end of one text and the start of the next are no pair.
+        kinds[offsets[(offsets > 0) & (offsets < len(data))] - 1] = 0
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = kinds == 1
         is_cut[:-2] |= kinds == 2

@@ -57,6 +57,11 @@ def test_cutting_texts_for_the_cache_changes_nothing(cached, expected, texts):
     assert cached(pa.array(texts, pa.string())).to_pylist() == list(map(expected, texts))
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_by_the_next_text(cached, expected):
+    texts = ["\n\n", "a", "b\n\n", "", "c"]
+    assert cached(pa.array(texts)).to_pylist() == list(map(expected, texts))
+
+
 def test_a_full_cache_changes_nothing(bpe, expected, monkeypatch):
     monkeypatch.setattr(token_cache, "CACHE_BYTES", 2000)
     encoder = CachedEncoder(bpe.encode)
