@@ -17,7 +17,7 @@ HISTORY_SCHEMA = "epoch_no int, split_name string, row_count bigint, loss double
 
 
 class Pass(NamedTuple):
-    """One Spark job of training: some whole ``epochs`` or one ``part`` of an epoch, and what happens at its end."""
+    """One stint of training: some whole ``epochs`` or one ``part`` of an epoch, and what happens at its end."""
 
     epochs: int
     part: int

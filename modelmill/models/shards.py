@@ -6,14 +6,15 @@ trained model does not depend on the size of the cluster or on how the input was
 The rows are shuffled, sorted and packed once, on all cores, into *pieces*: runs of a shard's examples as plain bytes.
 The pieces are kept in the shared folder, so a lost executor costs only reading them again, and are cached in two
 arrangements. Measuring takes them as they were packed, with two tasks per core. Training takes them by shard, and a
-task holds one block of its shard at a time, so a shard may be of any length.
+task holds a few blocks of its shard at most. Long shards are cut into *segments* of whole blocks, and a pass over them
+into *legs* of one Spark job each, so what a training task reads is bounded whatever the rows and the epochs.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
 
@@ -22,17 +23,23 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from modelmill.functions.matrices import Shape, shaped_views, to_matrix
+from modelmill.functions.matrices import Shape, flat_values, shaped_views, to_matrix
 from modelmill.functions.sql import aggregate, listed, with_columns
 from modelmill.models.network import Network
 from modelmill.operators.partials import aggregate_arrays
-from modelmill.workspace import Scratch, cached, checkpoint
+from modelmill.workspace import Scratch, cached, checkpoint, written
 
 # The input values in one block. Every epoch shuffles the rows within their blocks.
 BLOCK_VALUES = 1 << 22
 TASKS_PER_CORE = 2
+# The most bytes of examples that a training task reads, over all its readings, unless one block has more.
+TASK_BYTES = 256 << 20
+# A shard of up to so many blocks stays in its task from one reading to the next.
+HELD_BLOCKS = 4
 
 _PIECE_SCHEMA = "shard_no bigint, piece_no bigint, examples binary"
+# Parquet is read thousands of rows at a time, so the pieces of stored segments are short.
+_STORED_PIECE_BYTES = 16 << 10
 
 
 class Block(NamedTuple):
@@ -62,34 +69,65 @@ def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str,
     )
 
 
+class Leg(NamedTuple):
+    """What one Spark job reads of each shard: a segment, some times over, from the ``first_reading`` of a pass on."""
+
+    segment_no: int
+    first_reading: int
+    readings: int
+    ends_reading: bool
+
+
 @dataclass(frozen=True)
 class Shards:
-    """The cached pieces of a network's examples: ``by_shard`` in ``count`` partitions, and ``spread`` in ``lanes``."""
+    """The pieces of a network's examples: ``by_shard`` in ``count`` partitions, and cached ``spread`` in ``lanes``.
+
+    The cached ``segments`` are consecutive parts of ``by_shard``, or just that. The ``longest`` shard has so many rows.
+    """
 
     by_shard: DataFrame
     count: int
     spread: DataFrame
     lanes: int
     network: Network
+    segments: Sequence[DataFrame]
+    longest: int
+
+    def legs(self, readings: int) -> list[Leg]:
+        """Divide some readings of the shards so that no task reads more than ``TASK_BYTES``."""
+        parts, at_once = len(self.segments), 1
+        if parts == 1:
+            shard_bytes = self.longest * _example_type(self.network).itemsize
+            at_once = readings if self._are_held else max(1, TASK_BYTES // shard_bytes)
+        return [
+            Leg(segment_no, first, min(at_once, readings - first), segment_no + 1 == parts)
+            for first in range(0, readings, at_once)
+            for segment_no in range(parts)
+        ]
 
     def sum(
-        self, compute: Callable[[Iterator[Block]], Sequence[np.ndarray]], shapes: Sequence[Shape], readings: int = 1
+        self,
+        compute: Callable[[Iterator[Block]], Sequence[np.ndarray]],
+        shapes: Sequence[Shape],
+        readings: int = 1,
+        segment_no: int | None = None,
     ) -> list[np.ndarray]:
-        """Stream every shard ``readings`` times through a function, and add up its arrays of the given shapes.
+        """Stream every shard, or a segment of it, ``readings`` times through a function, and add up its arrays.
 
-        No reading stores a copy. Shards of a single block stay in their task, and longer ones are scanned anew.
+        No reading stores a copy. Shards of a few blocks stay in their task, and longer ones are scanned anew.
         """
         example, block_rows = _example_type(self.network), _block_rows(self.network)
-        scans = readings if readings > 1 and self._longest > block_rows else 1
+        scans = 1 if self._are_held else readings
 
         def on_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             blocks = _blocks(batches, example, block_rows, scans)
             if scans < readings:
-                blocks = (only._replace(reading=reading) for only in blocks for reading in range(readings))
+                held = list(blocks)
+                blocks = (block._replace(reading=reading) for reading in range(readings) for block in held)
             return np.concatenate(compute(blocks), axis=None)
 
-        size = sum(map(math.prod, shapes))
-        return shaped_views(aggregate_arrays(self.scanned(scans), on_shard, (size,), tasks=self.count), shapes)
+        size, pieces = sum(map(math.prod, shapes)), self.scanned(scans, segment_no)
+        return shaped_views(aggregate_arrays(pieces, on_shard, (size,), tasks=self.count), shapes)
 
     def sum_on_all_cores(self, compute: Callable[[Block], np.ndarray], shape: Shape) -> np.ndarray:
         """Add up a function of the examples that cares neither about their shard nor about their order."""
@@ -101,14 +139,14 @@ class Shards:
 
         return aggregate_arrays(self.spread, on_lane, shape, tasks=self.lanes)
 
-    def scanned(self, times: int) -> DataFrame:
+    def scanned(self, times: int, segment_no: int | None = None) -> DataFrame:
         """Each shard several times over. Spark runs a union of equally partitioned tables as one task per partition."""
-        return reduce(lambda earlier, again: earlier.union(again), [self.by_shard] * times)
+        pieces = self.by_shard if segment_no is None else self.segments[segment_no]
+        return reduce(lambda earlier, again: earlier.union(again), [pieces] * times)
 
-    @cached_property
-    def _longest(self) -> int:
-        sizes = aggregate(self.by_shard, ["route"], "sum(length(examples)) AS size").collect()
-        return max((shard.size for shard in sizes), default=0) // _example_type(self.network).itemsize
+    @property
+    def _are_held(self) -> bool:
+        return self.longest <= HELD_BLOCKS * _block_rows(self.network)
 
 
 @contextmanager
@@ -132,12 +170,56 @@ def sharded(examples: DataFrame, network: Network, replicas: int) -> Iterator[Sh
     lane = f"int(pmod(shard_hash, {replicas}) * {lanes} + ((place_hash >> 40) + {1 << 23}) * {lanes} DIV {1 << 24})"
     dealt = with_columns(examples, lane=lane).repartitionById(replicas * lanes, "lane")
     in_order = dealt.sortWithinPartitions("place_hash", "shard_hash").select(*example.names)
+    packed = in_order.mapInArrow(pack, _PIECE_SCHEMA)
+    with Scratch(spark), cached(checkpoint(packed)) as spread, ExitStack() as caches:
+        lane_rows = np.zeros((replicas, lanes), np.int64)
+        sizes = spread.selectExpr("piece_no >> 32 AS lane", f"length(examples) DIV {example.itemsize} AS size")
+        for lane_no, size in aggregate(sizes, ["lane"], "sum(size)").collect():
+            lane_rows.flat[lane_no] = size
+        longest = int(lane_rows.sum(axis=1).max())
+        parts = math.ceil(longest / (block_rows * max(1, TASK_BYTES // (block_rows * example.itemsize))))
+        by_shard = _gathered(with_columns(spread, first_block="0L"), replicas)
+        segments = _segments(spread, network, lane_rows, parts) if parts > 1 else [by_shard]
+        segments = [caches.enter_context(cached(segment)) for segment in segments]
+        yield Shards(by_shard, replicas, spread, replicas * lanes, network, segments, longest)
+
+
+def _gathered(pieces: DataFrame, replicas: int) -> DataFrame:
+    """Each shard's pieces in one partition, in order."""
     # A union keeps only a partitioning by hash, so each shard needs a key whose hash leads to its own partition.
     route = f"array_position(transform(sequence(1L, {64 * replicas}), key -> pmod(hash(key), {replicas})), shard_no)"
-    with Scratch(spark), cached(checkpoint(in_order.mapInArrow(pack, _PIECE_SCHEMA))) as spread:
-        gathered = with_columns(spread, route=route).repartition(replicas, "route").sortWithinPartitions("piece_no")
-        with cached(gathered) as by_shard:
-            yield Shards(by_shard, replicas, spread, replicas * lanes, network)
+    return with_columns(pieces, route=route).repartition(replicas, "route").sortWithinPartitions("piece_no")
+
+
+def _segments(pieces: DataFrame, network: Network, lane_rows: np.ndarray, parts: int) -> list[DataFrame]:
+    """Cut every shard into equally many runs of whole blocks, given its lanes' rows, in one scan of the pieces."""
+    row_bytes, block_rows = _example_type(network).itemsize, _block_rows(network)
+    lane_starts, shard_blocks = lane_rows.cumsum(axis=1) - lane_rows, -(-lane_rows.sum(axis=1) // block_rows)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch.to_struct_array()):
+            shard_no, data = piece["shard_no"].as_py(), piece["examples"].as_buffer()
+            lane_no, place = divmod(piece["piece_no"].as_py(), 1 << 32)
+            start = lane_starts.flat[lane_no] + place * block_rows
+            end, first_blocks = start + data.size // row_bytes, np.arange(parts) * shard_blocks[shard_no] // parts
+            borders = first_blocks * block_rows
+            regular = np.append(np.arange(start, end, max(1, _STORED_PIECE_BYTES // row_bytes)), end)
+            cuts = np.union1d(regular, borders.clip(start, end))
+            segment_nos = np.searchsorted(borders, cuts[:-1], side="right") - 1
+            offsets = pa.py_buffer(((cuts - start) * row_bytes).astype(np.int32))
+            yield pa.record_batch(
+                {
+                    "shard_no": np.full(len(segment_nos), shard_no),
+                    "piece_no": cuts[:-1],
+                    "examples": pa.Array.from_buffers(pa.binary(), len(segment_nos), [None, offsets, data]),
+                    "first_block": first_blocks[segment_nos],
+                    "segment_no": segment_nos,
+                }
+            )
+
+    schema = f"{_PIECE_SCHEMA}, first_block bigint, segment_no bigint"
+    stored = written(pieces.mapInArrow(cut, schema), partition_by=["segment_no"])
+    return [_gathered(stored.where(f"segment_no = {segment_no}"), len(lane_rows)) for segment_no in range(parts)]
 
 
 def _example_type(network: Network) -> np.dtype:
@@ -153,17 +235,19 @@ def _block_rows(network: Network) -> int:
 def _blocks(batches: Iterator[pa.RecordBatch], example: np.dtype, size: int, scans: int) -> Iterator[Block]:
     """Cut the pieces of one shard, which come by ``scans`` times, into blocks that do not depend on the lanes."""
 
-    def numbered() -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    def numbered() -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
         reading, previous = 0, -1
-        for piece in (piece for batch in batches for piece in batch.to_struct_array()):
-            piece_no = piece["piece_no"].as_py()
-            reading, previous = reading + (piece_no <= previous), piece_no
-            yield (piece["shard_no"].as_py(), reading), np.frombuffer(piece["examples"].as_buffer(), example)
+        for batch in batches:
+            numbers, (data, offsets) = batch["piece_no"].to_numpy(), flat_values(batch["examples"])
+            restarts = np.flatnonzero(np.diff(numbers, prepend=previous) <= 0)
+            for reading, run in enumerate(np.split(data, offsets[restarts]), reading):
+                yield (batch["shard_no"][0].as_py(), batch["first_block"][0].as_py(), reading), run.view(example)
+            previous = numbers[-1]
         if reading + 1 != scans:
             raise RuntimeError("a shard's scans went to several tasks; spark.sql.unionOutputPartitioning must be on")
 
-    for (shard_no, reading), pieces in groupby(numbered(), key=lambda pair: pair[0]):
-        for block_no, examples in enumerate(_in_runs_of(size, (piece for _, piece in pieces))):
+    for (shard_no, first_block, reading), pieces in groupby(numbered(), key=lambda pair: pair[0]):
+        for block_no, examples in enumerate(_in_runs_of(size, (piece for _, piece in pieces)), first_block):
             yield Block.of(examples, shard_no, block_no, reading)
 
 

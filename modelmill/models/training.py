@@ -19,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from modelmill.functions.matrices import to_matrix
+from modelmill.functions.matrices import Shape, to_matrix
 from modelmill.models import steps
 from modelmill.models.network import Model, Network
 from modelmill.models.recipes import Measurement, Optimizer, Pass, Progress, Recipe, Unaveraged
-from modelmill.models.shards import Block, Shards
+from modelmill.models.shards import Block, Leg, Shards
 from modelmill.operators.partials import aggregate_arrays
 from modelmill.workspace import cached, in_parallel, partition_count, spread
 
@@ -170,28 +170,41 @@ def _measure(shards: Shards, runs: Sequence[_Run], ends_epoch: bool = True) -> b
 
 
 def _train_replicas(shards: Shards, start: Progress, recipe: Recipe, one: Pass) -> _Outcome:
-    """Let every replica train some epochs, or one part of an epoch, carrying its moments from reading to reading."""
-    network, first_epoch = start.model.network, start.epoch_no + 1
+    """Let every replica train some epochs, or one part of an epoch, carrying its moments from reading to reading.
+
+    Each replica goes on from leg to leg with its own state, so the legs change nothing in the outcome.
+    """
+    network, first_epoch, legs = start.model.network, start.epoch_no + 1, shards.legs(one.epochs)
     common = np.concatenate([start.model.weights, start.moments], dtype=np.float32)
-    own = start.unaveraged.states if start.unaveraged else None
-    kept = 0 if one.averages else recipe.replicas
-    shapes = [(1,), (one.epochs, network.weight_count), start.moments.shape, (kept, len(common))]
+    own = dict(enumerate(start.unaveraged.states)) if start.unaveraged else {}
+    shard_rows, epochs = np.zeros(recipe.replicas), []
 
-    def on_shard(blocks: Iterator[Block]) -> list[np.ndarray]:
-        (rows, snapshots, _, states), replica = map(np.zeros, shapes), None
+    def on_shard(blocks: Iterator[Block], leg: Leg, shapes: Sequence[Shape]) -> list[np.ndarray]:
+        (met, counted, snapshots, _, states), replica = map(np.zeros, shapes), None
         for block in blocks:
-            replica = replica or steps.Replica(network, common if own is None else own[block.shard_no], recipe)
-            rows += 0 if block.reading else block.is_train.sum()
-            replica.train_on(block, first_epoch + block.reading, one.part)
+            shard_no, reading = block.shard_no, leg.first_reading + block.reading
+            replica = replica or steps.Replica(network, own.get(shard_no, common), recipe)
+            counted[shard_no] += 0 if reading else block.is_train.sum()
+            replica.train_on(block, first_epoch + reading, one.part)
             snapshots[block.reading] = replica.weights
-            if kept:
-                states[block.shard_no] = replica.state
-        return [rows, rows * snapshots, rows * replica.moments, states]
-
-    (train_rows,), snapshots, moments, states = shards.sum(on_shard, shapes, readings=one.epochs)
-    if not train_rows:
+        if len(states):
+            met[shard_no], states[shard_no] = 1, replica.state
+        rows = shard_rows[shard_no] + counted[shard_no]
+        return [met, counted, rows * snapshots, rows * replica.moments.astype(float), states]
+
+    for leg in legs:
+        kept = 0 if one.averages and leg is legs[-1] else recipe.replicas
+        of_shards, of_epochs = shard_rows.shape, (leg.readings, network.weight_count)
+        shapes = [of_shards, of_shards, of_epochs, start.moments.shape, (kept, len(common))]
+        compute = partial(on_shard, leg=leg, shapes=shapes)
+        met, counted, snapshots, moments, states = shards.sum(compute, shapes, leg.readings, leg.segment_no)
+        own.update((shard_no, states[shard_no]) for shard_no in np.flatnonzero(met).tolist())
+        shard_rows += counted
+        if leg.ends_reading:
+            epochs.append(snapshots)
+    if not (train_rows := shard_rows.sum()):
         return _Outcome(np.tile(start.model.weights, (one.epochs, 1)), start.moments, states)
-    return _Outcome(snapshots / train_rows, moments / train_rows, states)
+    return _Outcome(np.concatenate(epochs) / train_rows, moments / train_rows, states)
 
 
 def _with_history(progress: Progress, sums: np.ndarray) -> Progress:
