@@ -8,6 +8,7 @@ import pytest
 from modelmill.models import shards as sharding
 from modelmill.models.network import Network
 from modelmill.models.recipes import Recipe
+from modelmill.models.resuming import TrainingStates, train_resumably
 from modelmill.models.shards import as_examples, sharded
 from modelmill.models.training import train
 from modelmill.operators import partials
@@ -65,3 +66,14 @@ def test_local_epochs_in_bounded_tasks_give_the_same_model(examples, monkeypatch
     limit_tasks_to(monkeypatch, rows_per_task * ROW_BYTES)
     monkeypatch.setattr(sharding, "_STORED_PIECE_BYTES", 7 * ROW_BYTES)
     assert trained(examples, recipe) == whole
+
+
+def test_a_run_in_bounded_tasks_can_stop_between_two_averagings(spark, points, monkeypatch, tmp_path):
+    def run(states, **options):
+        return train_resumably(points, ["id"], ["a", "b"], "y", NETWORK, RECIPE, states, **options)
+
+    (straight, scaler), states = run(None), TrainingStates.at(spark, str(tmp_path))
+    limit_tasks_to(monkeypatch, 200 * ROW_BYTES)
+    run(states, scaler=scaler, stop_after=2)
+    resumed, _ = run(states)
+    assert resumed.history == straight.history and (resumed.model.weights == straight.model.weights).all()
