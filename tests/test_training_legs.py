@@ -9,7 +9,7 @@ from modelmill.models import shards as sharding
 from modelmill.models.network import Network
 from modelmill.models.recipes import Recipe
 from modelmill.models.resuming import TrainingStates, train_resumably
-from modelmill.models.shards import as_examples, sharded
+from modelmill.models.shards import Shards, as_examples, sharded
 from modelmill.models.training import train
 from modelmill.operators import partials
 
@@ -77,3 +77,11 @@ def test_a_run_in_bounded_tasks_can_stop_between_two_averagings(spark, points, m
     run(states, scaler=scaler, stop_after=2)
     resumed, _ = run(states)
     assert resumed.history == straight.history and (resumed.model.weights == straight.model.weights).all()
+
+
+@pytest.mark.parametrize("features", [7, 15, 20])
+def test_legs_make_every_reading_within_the_bound_for_any_number_of_features(features):
+    rows = 2_000_000
+    legs = Shards(None, 8, None, 16, NETWORK.with_inputs(features), [None], rows).legs(10)
+    assert [leg.first_reading + more for leg in legs for more in range(leg.readings)] == list(range(10))
+    assert max(leg.readings for leg in legs) * rows * (4 * features + 9) <= sharding.TASK_BYTES
