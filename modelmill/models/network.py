@@ -2,11 +2,15 @@
 
 Inside a network the examples lie along the last axis, so windows and pooling blocks are contiguous in memory.
 All weights of a model form one flat vector, which is what tasks exchange and average.
+
+Batches are so small that making arrays and views for each would cost more than the arithmetic. So a layer makes them
+once, and lists the NumPy ``calls`` that fill them; a ``Batch`` repeats those calls for every new set of examples.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -18,6 +22,9 @@ from modelmill.functions.scores import LOGIT_LIMIT
 
 Activation = Literal["relu", "tanh", "linear"]
 Objective = Literal["binary", "softmax", "squared"]
+Calls = list[Callable[[], object]]
+
+_CACHE_LINE = 64
 
 
 @dataclass(frozen=True)
@@ -31,20 +38,24 @@ class Dense:
         """The shapes of the weights and of the output."""
         return (math.prod(inputs), self.units), (self.units,)
 
-    def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The output, and what ``backward`` needs to know."""
-        y = _activate(w.T.dot(x.reshape(len(w), -1)), b, self.activation)
+    def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray, calls: Calls) -> tuple[np.ndarray, tuple]:
+        """The array for the output, and what ``backward`` needs to know."""
+        y = _zeros((self.units, x.shape[-1]), x.dtype)
+        calls += [partial(w.T.dot, x.reshape(len(w), -1), y), *_activate(y, b, self.activation)]
         return y, (x, y)
 
     def backward(
-        self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool
+        self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool, calls: Calls
     ) -> np.ndarray | None:
-        """Write the gradients of ``w`` and ``b`` into two arrays and, if asked, return that of the input."""
+        """Have the gradients of ``w`` and ``b`` written into two arrays and, if asked, that of the input returned."""
         x, y = trace
-        slope = _through_activation(slope, y, self.activation)
-        np.dot(x.reshape(len(w), -1), slope.T, out=into[0])
-        np.add.reduce(slope, axis=1, out=into[1])
-        return w.dot(slope).reshape(x.shape) if go_on else None
+        calls += _through_activation(slope, y, self.activation)
+        calls += [partial(x.reshape(len(w), -1).dot, slope.T, into[0]), partial(np.add.reduce, slope, 1, None, into[1])]
+        if not go_on:
+            return None
+        earlier = _zeros(x.shape, x.dtype)
+        calls.append(partial(w.dot, slope, earlier.reshape(len(w), -1)))
+        return earlier
 
 
 @dataclass(frozen=True)
@@ -68,48 +79,86 @@ class Convolution:
         pooled = [side // 2 if self.pool else side for side in sides]
         return (self.filters, inputs[0], self.size, self.size), (self.filters, *pooled)
 
-    def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """The output, and what ``backward`` needs to know."""
-        margin = self.padding
-        padded = np.zeros(np.add(x.shape, (0, 2 * margin, 2 * margin, 0)), x.dtype)
-        padded[:, margin : -margin or None, margin : -margin or None] = x
-        # A view of every filter window: [output row, channel, window row, window column, output column and example].
-        channel, down, right, example = padded.strides
+    def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray, calls: Calls) -> tuple[np.ndarray, tuple]:
+        """The array for the output, and what ``backward`` needs to know."""
+        padded, examples = x, x.shape[3]
+        if margin := self.padding:
+            padded = _zeros(np.add(x.shape, (0, 2 * margin, 2 * margin, 0)), x.dtype)
+            calls.append(partial(np.copyto, padded[:, margin:-margin, margin:-margin], x))
         rows, columns = (side - self.size + 1 for side in padded.shape[1:3])
-        window_strides = (down, channel, down, right, example)
-        windows = np.ndarray((rows, *w.shape[1:], columns * x.shape[3]), x.dtype, padded, strides=window_strides)
+        patches, y = self._patches(padded, calls), _zeros((self.filters, rows, columns, examples), x.dtype)
         # One product per output row keeps the operands in cache, and is several times faster than a single one.
-        patches = windows.reshape(rows, w[0].size, -1)
-        y = np.empty((self.filters, rows, columns, x.shape[3]), x.dtype)
-        np.matmul(w.reshape(self.filters, -1), patches, out=_by_row(y))
-        _activate(y.reshape(self.filters, -1), b, self.activation)
+        for some_rows, windows, fill in patches:
+            calls += [*fill, partial(np.matmul, w.reshape(self.filters, -1), windows, _by_row(y)[some_rows])]
+        calls += _activate(y.reshape(self.filters, -1), b, self.activation)
         trace = (padded.shape, patches, y)
         if not self.pool:
             return y, trace
-        row_pairs = y[:, :-1:2] + y[:, 1::2]
-        return (row_pairs[:, :, :-1:2] + row_pairs[:, :, 1::2]) * 0.25, trace
+        row_pairs = _zeros((self.filters, rows // 2, columns // 2 * 2, examples), x.dtype)
+        pooled, even = _zeros((self.filters, rows // 2, columns // 2, examples), x.dtype), y[:, :, : columns // 2 * 2]
+        calls += [
+            partial(np.add, even[:, :-1:2], even[:, 1::2], row_pairs),
+            partial(np.add, row_pairs[:, :, ::2], row_pairs[:, :, 1::2], pooled),
+            partial(np.multiply, pooled, 0.25, pooled),
+        ]
+        return pooled, trace
 
     def backward(
-        self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool
+        self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool, calls: Calls
     ) -> np.ndarray | None:
-        """Write the gradients of ``w`` and ``b`` into two arrays and, if asked, return that of the input."""
+        """Have the gradients of ``w`` and ``b`` written into two arrays and, if asked, that of the input returned."""
         padded_shape, patches, y = trace
+        rows, columns, examples = y.shape[1:]
         if self.pool:
-            slope = (slope * 0.25).repeat(2, axis=2).repeat(2, axis=1)
-        if slope.shape != y.shape:
-            slope = np.pad(slope, [(0, full - pooled) for full, pooled in zip(y.shape, slope.shape)])
-        slope = _through_activation(slope, y, self.activation)
-        into[0][...] = (_by_row(slope) @ patches.swapaxes(1, 2)).sum(axis=0).reshape(w.shape)
-        into[1][...] = slope.reshape(self.filters, -1).sum(axis=1)
+            quarters, unpooled = _zeros(slope.shape, y.dtype), _zeros(y.shape, y.dtype)
+            even = unpooled[:, : rows // 2 * 2, : columns // 2 * 2]
+            blocks = even.reshape(self.filters, rows // 2, 2, columns // 2, 2, examples)
+            calls.append(partial(np.multiply, slope, 0.25, quarters))
+            calls.append(partial(np.copyto, blocks, quarters[:, :, None, :, None]))
+            slope = unpooled
+        by_row = _zeros((rows, self.filters, w[0].size), y.dtype)
+        calls += _through_activation(slope, y, self.activation)
+        for some_rows, windows, fill in patches:
+            calls += [*fill, partial(np.matmul, _by_row(slope)[some_rows], windows.mT, by_row[some_rows])]
+        calls += [
+            partial(np.add.reduce, by_row, 0, None, into[0].reshape(self.filters, -1)),
+            partial(np.add.reduce, slope.reshape(self.filters, -1), 1, None, into[1]),
+        ]
         if not go_on:
             return None
-        rows, columns, examples = y.shape[1:]
-        by_offset = (w.reshape(self.filters, -1).T @ _by_row(slope)).reshape(rows, *w.shape[1:], columns, examples)
-        spread = np.zeros(padded_shape, slope.dtype)
-        for down, right in np.ndindex(self.size, self.size):
-            spread[:, down : down + rows, right : right + columns] += by_offset[:, :, down, right].swapaxes(0, 1)
-        inner = slice(self.padding, -self.padding or None)
-        return spread[:, inner, inner]
+        by_offset, spread = _zeros((*w.shape[1:], columns, examples), y.dtype), _zeros(padded_shape, y.dtype)
+        filters, products = w.reshape(self.filters, -1).T, by_offset.reshape(w[0].size, -1)
+        calls.append(partial(spread.fill, 0))
+        for row in reversed(range(rows)):
+            calls.append(partial(np.matmul, filters, _by_row(slope)[row], products))
+            for right in range(self.size):
+                reached = spread[:, row : row + self.size, right : right + columns]
+                calls.append(partial(np.add, reached, by_offset[:, :, right], reached))
+        inner = spread[:, self.padding : -self.padding or None, self.padding : -self.padding or None]
+        earlier = _zeros(inner.shape, y.dtype)
+        calls.append(partial(np.copyto, earlier, inner))
+        return earlier
+
+    def _patches(self, padded: np.ndarray, calls: Calls) -> list[tuple[int | slice, np.ndarray, Calls]]:
+        """Output rows, each one's windows as a matrix of filter weights by positions, and what fills that for them."""
+        channel, down, right, example = padded.strides
+        channels, height, width, examples = padded.shape
+        rows, places = height - self.size + 1, (width - self.size + 1) * examples
+        view = partial(np.ndarray, dtype=padded.dtype, buffer=padded)
+        if channels == 1:
+            # The windows of successive output rows overlap in one array, which so needs filling only once.
+            shifted = _zeros((height, self.size, places), padded.dtype)
+            calls.append(partial(np.copyto, shifted, view(shifted.shape, strides=(down, right, example))))
+            return [(slice(rows), view((rows, self.size**2, places), buffer=shifted, strides=shifted.strides), [])]
+        of_row = _zeros((channels, self.size, self.size, places), padded.dtype)
+        windows = view((rows, *of_row.shape), strides=(down, channel, down, right, example))
+        return [(row, of_row.reshape(-1, places), [partial(np.copyto, of_row, windows[row])]) for row in range(rows)]
+
+
+def _zeros(shape: Sequence[int], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two."""
+    memory = np.zeros(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE)
 
 
 def _by_row(maps: np.ndarray) -> np.ndarray:
@@ -117,19 +166,25 @@ def _by_row(maps: np.ndarray) -> np.ndarray:
     return maps.reshape(*maps.shape[:2], -1).swapaxes(0, 1)
 
 
-def _activate(products: np.ndarray, bias: np.ndarray, activation: Activation) -> np.ndarray:
-    products += bias[:, None]
+def _activate(products: np.ndarray, bias: np.ndarray, activation: Activation) -> Calls:
+    calls = [partial(np.add, products, bias[:, None], products)]
     if activation == "relu":
-        return np.maximum(products, 0, out=products)
-    return np.tanh(products, out=products) if activation == "tanh" else products
+        calls.append(partial(np.maximum, products, _zeros(products.shape, products.dtype), out=products))
+    elif activation == "tanh":
+        calls.append(partial(np.tanh, products, products))
+    return calls
 
 
-def _through_activation(slope: np.ndarray, output: np.ndarray, activation: Activation) -> np.ndarray:
+def _through_activation(slope: np.ndarray, output: np.ndarray, activation: Activation) -> Calls:
+    if activation == "linear":
+        return []
     if activation == "relu":
-        slope *= output > 0
-    elif activation == "tanh":
-        slope *= 1 - output * output
-    return slope
+        factor = np.empty(output.shape, bool)
+        calls = [partial(np.greater, output, np.zeros((), output.dtype), factor)]
+    else:
+        factor = _zeros(output.shape, output.dtype)
+        calls = [partial(np.square, output, factor), partial(np.subtract, np.ones((), output.dtype), factor, factor)]
+    return [*calls, partial(np.multiply, slope, factor, slope)]
 
 
 @dataclass(frozen=True)
@@ -184,33 +239,19 @@ class Network:
         """Views of a flat vector in the order and shapes of ``tensor_shapes``."""
         return shaped_views(vector, self.tensor_shapes().values())
 
-    def forward(self, tensors: Sequence[np.ndarray], rows: np.ndarray) -> tuple[np.ndarray, list]:
-        """The outputs for a batch, one column per example, and each layer's trace."""
-        x = rows.T.reshape(*self.input_shape, len(rows))
-        if self.takes_images:
-            x = normalised_levels().astype(tensors[0].dtype).take(x)
-        traces = []
-        for layer, w, b in zip(self.layers, tensors[::2], tensors[1::2]):
-            x, trace = layer.forward(x, w, b)
-            traces.append(trace)
-        return x.reshape(-1, len(rows)), traces
+    def batches(self, rows: np.ndarray, dtype: np.dtype) -> Iterator[np.ndarray]:
+        """Examples as ``Batch.inputs``. All are padded to one size, so equal examples get equal bits."""
+        size, levels = self.block_rows, normalised_levels().astype(dtype)
+        for at in range(0, max(1, len(rows)), size):
+            some = rows[at : at + size]
+            some = some if len(some) == size else np.pad(some, [(0, size - len(some)), (0, 0)])
+            yield levels.take(some.T) if self.takes_images else some.T
 
     def backward(
         self, tensors: Sequence[np.ndarray], rows: np.ndarray, targets: np.ndarray, into: Sequence[np.ndarray]
     ) -> np.ndarray:
         """Write the gradient of a block's summed loss into tensors, and return the outputs."""
-        outputs, traces = self.forward(tensors, rows)
-        if self.objective == "squared":
-            slope = 2 * (outputs - targets)
-        elif self.objective == "binary":
-            slope = _sigmoid(outputs) - targets
-        else:
-            slope = _softmax(outputs)
-            slope[targets.astype(int), np.arange(len(rows))] -= 1
-        for index in reversed(range(len(self.layers))):
-            at = 2 * index
-            slope = self.layers[index].backward(slope, traces[index], tensors[at], into[at : at + 2], index > 0)
-        return outputs
+        return Batch(self, tensors, len(rows), into).backward(rows, targets)
 
     def losses_and_hits(self, outputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Two rows: each example's loss, and whether it is classified right (never, in a regression)."""
@@ -224,6 +265,74 @@ class Network:
         return np.stack([-np.log(chance + EPSILON), outputs.argmax(axis=0) == targets])
 
 
+class Batch:
+    """A network's arrays for ``size`` examples. It computes with whatever values the ``tensors`` hold at the time.
+
+    Given tensors to write a gradient ``into``, its ``calls`` lead there from ``rows`` and ``targets``.
+    """
+
+    def __init__(self, network: Network, tensors: Sequence[np.ndarray], size: int, into: Sequence[np.ndarray] = ()):
+        dtype = tensors[0].dtype
+        self.rows = _zeros((size, network.input_size), np.dtype(np.intp) if network.takes_images else dtype)
+        self.inputs, self.targets = self.rows.T, _zeros((size,), dtype)
+        self.calls, self._forward, traces = [], [], []
+        if network.takes_images:
+            self.inputs = _zeros((network.input_size, size), dtype)
+            self.rows = self.rows.reshape(self.inputs.shape).T
+            self.calls.append(partial(normalised_levels().astype(dtype).take, self.rows.T, None, self.inputs))
+        x = self.inputs.reshape(*network.input_shape, size)
+        for layer, w, b in zip(network.layers, tensors[::2], tensors[1::2]):
+            x, trace = layer.forward(x, w, b, self._forward)
+            traces.append(trace)
+        self.outputs = x.reshape(-1, size)
+        if into:
+            self.calls += self._forward
+            slope = self._slope_of_loss(network.objective)
+            for index, layer in reversed(list(enumerate(network.layers))):
+                at = 2 * index
+                slope = layer.backward(slope, traces[index], tensors[at], into[at : at + 2], index > 0, self.calls)
+
+    def forward(self, batches: Iterable[np.ndarray]) -> np.ndarray:
+        """One row of outputs for each example of ``Network.batches``."""
+        outputs = []
+        for inputs in batches:
+            self.inputs[...] = inputs
+            for call in self._forward:
+                call()
+            outputs.append(self.outputs.copy().T)
+        return np.concatenate(outputs)
+
+    def backward(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Write the gradient of the summed loss. The outputs, a column per example, last until the next call."""
+        self.rows[...], self.targets[...] = rows, targets
+        for call in self.calls:
+            call()
+        return self.outputs
+
+    def _slope_of_loss(self, objective: Objective) -> np.ndarray:
+        outputs, targets, dtype = self.outputs, self.targets[None], self.outputs.dtype
+        slope, one, columns = _zeros(outputs.shape, dtype), np.ones((), dtype), np.arange(targets.size)
+
+        def of_softmax() -> None:
+            slope[...] = _softmax(outputs)
+            slope[targets[0].astype(int), columns] -= 1
+
+        if objective == "squared":
+            self.calls += [partial(np.subtract, outputs, targets, slope), partial(np.add, slope, slope, slope)]
+        elif objective == "binary":
+            self.calls += [
+                partial(np.negative, outputs, slope),
+                partial(np.minimum, slope, np.full_like(slope, LOGIT_LIMIT), out=slope),
+                partial(np.exp, slope, slope),
+                partial(np.add, one, slope, slope),
+                partial(np.divide, one, slope, slope),
+                partial(np.subtract, slope, targets, slope),
+            ]
+        else:
+            self.calls.append(of_softmax)
+        return slope
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-logits, LOGIT_LIMIT)))
 
@@ -276,8 +385,5 @@ class Model:
     def outputs(self, rows: np.ndarray) -> np.ndarray:
         """One row of outputs per example. Blocks are padded to one size, so equal examples get equal bits."""
         network = self.network
-        tensors, size = network.tensors(self.weights), network.block_rows
-        padded = np.zeros((size * max(1, math.ceil(len(rows) / size)), rows.shape[1]), rows.dtype)
-        padded[: len(rows)] = rows
-        blocks = [network.forward(tensors, padded[at : at + size])[0].T for at in range(0, len(padded), size)]
-        return np.concatenate(blocks)[: len(rows)]
+        batch = Batch(network, network.tensors(self.weights), network.block_rows)
+        return batch.forward(network.batches(rows, self.weights.dtype))[: len(rows)]

@@ -1,10 +1,11 @@
 """What a task does with its examples: measuring a model, taking mini-batch steps or summing a gradient."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 import numpy as np
 
-from modelmill.models.network import Model, Network
+from modelmill.models.network import Batch, Calls, Model, Network
 from modelmill.models.recipes import Optimizer, Recipe
 from modelmill.models.shards import Block
 
@@ -20,24 +21,49 @@ def new_moments(optimizer: Optimizer, model: Model) -> np.ndarray:
 
 def take_step(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float) -> None:
     """Move the weights in place: by Adam if there are moments, else along the plain gradient."""
-    if len(moments):
-        first, second = ADAM_BETAS
-        mean, square = moments[1:].reshape(2, -1)
-        moments[0] += 1
-        mean += (1 - first) * (gradient - mean)
-        square += (1 - second) * (gradient * gradient - square)
-        steps = float(moments[0])
-        gradient = mean / (np.sqrt(square / (1 - second**steps)) + ADAM_EPSILON)
-        rate /= 1 - first**steps
-    weights -= rate * gradient
+    for call in _step_calls(weights, gradient.copy(), moments, rate):
+        call()
+
+
+def _step_calls(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float) -> Calls:
+    """``take_step`` for whatever the arrays hold when the calls are made. They overwrite the gradient."""
+    scale, correction, epsilon = (np.array(value, weights.dtype) for value in (rate, 1, ADAM_EPSILON))
+    move = [partial(np.multiply, scale, gradient, gradient), partial(np.subtract, weights, gradient, weights)]
+    if not len(moments):
+        return move
+    (first, second), means, changes = ADAM_BETAS, moments[1:], np.empty_like(moments[1:])
+    (mean, square), (of_mean, of_square) = means.reshape(2, -1), changes.reshape(2, -1)
+    shares = np.array([1 - first, 1 - second], weights.dtype).repeat(len(weights))
+
+    def count() -> None:
+        moments[0] = steps = moments.item(0) + 1
+        scale[()], correction[()] = rate / (1 - first**steps), 1 - second**steps
+
+    return [
+        count,
+        partial(np.subtract, gradient, mean, of_mean),
+        partial(np.square, gradient, of_square),
+        partial(np.subtract, of_square, square, of_square),
+        partial(np.multiply, shares, changes, changes),
+        partial(np.add, means, changes, means),
+        partial(np.divide, square, correction, gradient),
+        partial(np.sqrt, gradient, gradient),
+        partial(np.add, gradient, epsilon, gradient),
+        partial(np.divide, mean, gradient, gradient),
+        *move,
+    ]
 
 
 def measure(block: Block, models: Sequence[Model], with_test: bool) -> np.ndarray:
-    """For each model, and for the train and then the test rows: their number, summed loss and right answers."""
+    """For each model of one network, and for the train and then the test rows: their number, summed loss and hits."""
     inputs, targets, is_train = (column if with_test else column[block.is_train] for column in block[:3])
     splits, sums = [np.flatnonzero(is_train), np.flatnonzero(~is_train)], np.zeros((len(models), 2, 3))
+    network, weights = models[0].network, models[0].weights.copy()
+    batch = Batch(network, network.tensors(weights), network.block_rows)
+    prepared = list(network.batches(inputs, weights.dtype))
     for model_sums, model in zip(sums, models):
-        per_row = model.network.losses_and_hits(model.outputs(inputs).T, targets)
+        weights[:] = model.weights
+        per_row = network.losses_and_hits(batch.forward(prepared)[: len(targets)].T, targets)
         model_sums[:] = [(len(rows), *per_row.take(rows, axis=1).sum(axis=1)) for rows in splits]
     return sums
 
@@ -48,35 +74,57 @@ class Replica:
     def __init__(self, network: Network, state: np.ndarray, recipe: Recipe):
         self.network, self.state, self.recipe = network, state.astype(np.float32), recipe
         self.weights, self.moments = np.split(self.state, [network.weight_count])
+        self._gradient, self._penalty = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        for without_biases in network.tensors(self._penalty)[::2]:
+            without_biases[...] = recipe.l2
+        tensors, gradients = network.tensors(self.weights), network.tensors(self._gradient)
+        self._batch_of = partial(Batch, network, tensors, into=gradients)
+        self._full_step = self._step_on(recipe.batch_size)
 
     def train_on(self, block: Block, epoch_no: int, part: int) -> None:
         """Take a step for each random batch of the block's train rows that falls to one part of an epoch."""
-        network, recipe, weights = self.network, self.recipe, self.weights
-        inputs, targets, at_once = block.inputs, block.targets.astype(np.float32), network.block_rows
-        gradient, penalty = np.zeros_like(weights), np.zeros_like(weights)
-        tensors, gradients = network.tensors(weights), network.tensors(gradient)
-        for without_biases in network.tensors(penalty)[::2]:
-            without_biases[...] = recipe.l2
+        recipe, size = self.recipe, self.recipe.batch_size
         if recipe.reset_adam and not block.block_no:
             self.moments[:] = 0
+        # What belongs to a dead unit decays to subnormal numbers, which count for nothing but slow down every product.
+        self.state[np.abs(self.state) < np.finfo(np.float32).tiny] = 0
 
         shuffler = np.random.default_rng([recipe.seed, epoch_no, block.shard_no, block.block_no])
-        batches = _pieces(shuffler.permutation(np.flatnonzero(block.is_train)), recipe.batch_size)
-        for batch in batches[part :: recipe.averagings_per_epoch]:
-            summed = penalty * weights
-            for rows in _pieces(batch, at_once):
-                network.backward(tensors, inputs.take(rows, axis=0), targets.take(rows), gradients)
-                summed += gradient
-            take_step(weights, summed / len(batch), self.moments, recipe.learning_rate)
+        order = shuffler.permutation(np.flatnonzero(block.is_train))
+        inputs, targets = block.inputs.take(order, axis=0), block.targets.astype(np.float32).take(order)
+        for at in range(part * size, len(order), recipe.averagings_per_epoch * size):
+            step = self._full_step if at + size <= len(order) else self._step_on(len(order) - at)
+            step(inputs[at : at + size], targets[at : at + size])
+
+    def _step_on(self, size: int) -> Callable[[np.ndarray, np.ndarray], None]:
+        """A function that takes one step on so many inputs and targets."""
+        weights, gradient, penalty, at_once = self.weights, self._gradient, self._penalty, self.network.block_rows
+        plain, batch_of = size <= at_once and not self.recipe.l2, cache(self._batch_of)
+        summed = gradient if plain else np.zeros_like(weights)
+        calls = [partial(np.divide, summed, np.array(size, summed.dtype), summed)]
+        calls += _step_calls(weights, summed, self.moments, self.recipe.learning_rate)
+
+        def step(inputs: np.ndarray, targets: np.ndarray) -> None:
+            if plain:
+                batch_of(size).backward(inputs, targets)
+            else:
+                np.multiply(penalty, weights, summed)
+                for at in range(0, size, at_once):
+                    batch_of(min(at_once, size - at)).backward(inputs[at : at + at_once], targets[at : at + at_once])
+                    np.add(summed, gradient, summed)
+            for call in calls:
+                call()
+
+        return step
 
 
 def summed_gradient(model: Model, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The number, summed loss and right answers of some rows, followed by the gradient of that loss."""
     network = model.network
     sums, gradient = np.zeros(3 + len(model.weights)), np.zeros_like(model.weights)
-    tensors, gradients = network.tensors(model.weights), network.tensors(gradient)
+    batch_of = cache(partial(Batch, network, network.tensors(model.weights), into=network.tensors(gradient)))
     for rows, wanted in zip(_pieces(inputs, network.block_rows), _pieces(targets, network.block_rows)):
-        outputs = network.backward(tensors, rows, wanted, gradients)
+        outputs = batch_of(len(rows)).backward(rows, wanted)
         sums[:3] += len(rows), *network.losses_and_hits(outputs, wanted).sum(axis=1)
         sums[3:] += gradient
     return sums
