@@ -16,7 +16,7 @@ from modelmill.operators.metrics import class_metrics, confusion_counts
 from modelmill.operators.reports import run_report
 from modelmill.sources.idx import AtLeast
 from modelmill.sources.results import Results, whole_run
-from modelmill.workspace import in_parallel, local_table, written
+from modelmill.workspace import UNSORTED_WRITES, in_parallel, local_table, using_settings, written
 
 SIZE = ["height", "width"]
 
@@ -40,7 +40,8 @@ def fit_every_size(files: DataFrame, results: Results, design: digits.Design = d
     """
     spark, recipe, accepted = results.spark, design.recipe, AtLeast(design.smallest_side)
     decoded = audit(files, results, accepted).labelled_images(accepted, digits.CLASSES)
-    images = written(decoded.withColumnRenamed("label", "digit"), partition_by=SIZE)
+    with using_settings(spark, UNSORTED_WRITES):
+        images = written(decoded.withColumnRenamed("label", "digit"), partition_by=SIZE)
     sizes = aggregate(images, SIZE, "count_if(split_name = 'train')", "count_if(split_name = 'test')").collect()
     unscored = with_columns(images, **{name: f"CAST(NULL AS {kind})" for name, kind in _OUTPUTS.items()})
 

@@ -22,6 +22,8 @@ from modelmill.functions.sql import quoted
 
 # For ``using_settings`` around steps that each store their result, so that their shuffle files can go at once.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# For ``using_settings`` around writing a table divided into few parts, which a task then fills without sorting.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 # The most actions that ``in_parallel`` has under way.
 PARALLEL_ACTIONS = 16
 

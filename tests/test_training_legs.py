@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from modelmill.models import shards as sharding
-from modelmill.models.network import Network
+from modelmill.models.network import Convolution, Dense, Network
 from modelmill.models.recipes import Recipe
 from modelmill.models.resuming import TrainingStates, train_resumably
 from modelmill.models.shards import Shards, as_examples, sharded
@@ -85,3 +85,13 @@ def test_legs_make_every_reading_within_the_bound_for_any_number_of_features(fea
     legs = Shards(None, 8, None, 16, NETWORK.with_inputs(features), [None], rows).legs(10)
     assert [leg.first_reading + more for leg in legs for more in range(leg.readings)] == list(range(10))
     assert max(leg.readings for leg in legs) * rows * (4 * features + 9) <= sharding.TASK_BYTES
+
+
+def test_images_in_shards_of_unequal_length_give_the_same_model_in_segments(spark, monkeypatch):
+    network = Network((1, 4, 4), (Convolution(2, 3, "relu"), Dense(3)), "softmax")
+    recipe = Recipe("sgd", 0.1, 2, epochs=1, replicas=2, averagings_per_epoch=2)
+    images = as_examples(spark.range(60), ["id"], "unhex(md5(string(id)))", "id % 3")
+    uneven = images.selectExpr("* EXCEPT (shard_hash)", "bigint(pmod(shard_hash, 12) = 0) AS shard_hash")
+    whole = trained(uneven, recipe, network)
+    limit_tasks_to(monkeypatch, 20 * (network.input_size + 9))
+    assert trained(uneven, recipe, network) == whole
