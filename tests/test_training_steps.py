@@ -1,11 +1,14 @@
 """Steps and measurements use their arrays again instead of making them for every batch. The examples are random."""
 
 import tracemalloc
+from unittest.mock import patch
 
 import numpy as np
 
 from modelmill.datasets import digits
+from modelmill.functions.pixels import normalised_levels
 from modelmill.models import steps
+from modelmill.models.network import Model
 from modelmill.models.shards import Block
 
 
@@ -29,3 +32,12 @@ def test_later_steps_of_a_convolutional_network_make_no_large_arrays():
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 2 << 20
+
+
+def test_models_that_are_measured_together_share_the_normalised_images():
+    network, block = digits.SMALL_CNN.network, block_for(digits.SMALL_CNN.network, 100)
+    models = [Model.random(network, "small", seed) for seed in range(9)]
+    with patch("modelmill.models.network.normalised_levels", wraps=normalised_levels) as levels:
+        together = steps.measure(block, models, with_test=True)
+    assert levels.call_count <= 2
+    assert together.tolist() == [steps.measure(block, [model], with_test=True)[0].tolist() for model in models]
