@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from modelmill.datasets import credit
 from modelmill.models import shards as sharding
 from modelmill.models.network import Convolution, Dense, Network
 from modelmill.models.recipes import Recipe
@@ -95,3 +96,10 @@ def test_images_in_shards_of_unequal_length_give_the_same_model_in_segments(spar
     whole = trained(uneven, recipe, network)
     limit_tasks_to(monkeypatch, 20 * (network.input_size + 9))
     assert trained(uneven, recipe, network) == whole
+
+
+@pytest.mark.parametrize("recipe", [credit.ADAM_RECIPE], ids=["adam"])
+def test_a_shard_of_a_few_blocks_is_read_once_for_all_local_epochs(examples, monkeypatch, recipe):
+    refuse_tasks_above(monkeypatch, 3 * BLOCK_ROWS * ROW_BYTES)
+    *_, history = trained(examples, replace(recipe, epochs=recipe.local_epochs))
+    assert [entry.row_count for entry in history] == [500, 100] * recipe.local_epochs
