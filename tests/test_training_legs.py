@@ -98,7 +98,7 @@ def test_images_in_shards_of_unequal_length_give_the_same_model_in_segments(spar
     assert trained(uneven, recipe, network) == whole
 
 
-@pytest.mark.parametrize("recipe", [credit.ADAM_RECIPE], ids=["adam"])
+@pytest.mark.parametrize("recipe", [credit.ADAM_RECIPE, credit.SGD_RECIPE], ids=["adam", "sgd"])
 def test_a_shard_of_a_few_blocks_is_read_once_for_all_local_epochs(examples, monkeypatch, recipe):
     refuse_tasks_above(monkeypatch, 3 * BLOCK_ROWS * ROW_BYTES)
     *_, history = trained(examples, replace(recipe, epochs=recipe.local_epochs))
