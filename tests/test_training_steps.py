@@ -5,10 +5,10 @@ from unittest.mock import patch
 
 import numpy as np
 
-from modelmill.datasets import digits
+from modelmill.datasets import digits, wine
 from modelmill.functions.pixels import normalised_levels
 from modelmill.models import steps
-from modelmill.models.network import Model
+from modelmill.models.network import Dense, Model
 from modelmill.models.shards import Block
 
 
@@ -41,3 +41,10 @@ def test_models_that_are_measured_together_share_the_normalised_images():
         together = steps.measure(block, models, with_test=True)
     assert levels.call_count <= 2
     assert together.tolist() == [steps.measure(block, [model], with_test=True)[0].tolist() for model in models]
+
+
+def test_layers_are_laid_out_once_for_all_full_batches_and_once_for_the_rest():
+    network = wine.SGD_REGRESSOR.network
+    with patch.object(Dense, "forward", autospec=True, side_effect=Dense.forward) as forward:
+        replica_of(wine.SGD_REGRESSOR).train_on(block_for(network, 1000), 1, 0)
+    assert forward.call_count == 2 * len(network.layers)
