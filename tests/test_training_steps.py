@@ -8,7 +8,7 @@ import numpy as np
 from modelmill.datasets import digits, wine
 from modelmill.functions.pixels import normalised_levels
 from modelmill.models import steps
-from modelmill.models.network import Dense, Model
+from modelmill.models.network import Batch, Dense, Model
 from modelmill.models.shards import Block
 
 
@@ -48,3 +48,14 @@ def test_layers_are_laid_out_once_for_all_full_batches_and_once_for_the_rest():
     with patch.object(Dense, "forward", autospec=True, side_effect=Dense.forward) as forward:
         replica_of(wine.SGD_REGRESSOR).train_on(block_for(network, 1000), 1, 0)
     assert forward.call_count == 2 * len(network.layers)
+
+
+def test_a_batch_keeps_nothing_of_earlier_images():
+    network = digits.LENET5.network
+    tensors = network.tensors(Model.random(network, "lecun", 0).weights)
+    reused, fresh = np.zeros((2, network.weight_count))
+    (images, labels, *_), batch = block_for(network, 8), Batch(network, tensors, 4, network.tensors(reused))
+    batch.backward(images[:4], labels[:4])
+    batch.backward(images[4:], labels[4:])
+    network.backward(tensors, images[4:], labels[4:], network.tensors(fresh))
+    assert fresh.any() and (reused == fresh).all()
