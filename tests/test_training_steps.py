@@ -59,3 +59,11 @@ def test_a_batch_keeps_nothing_of_earlier_images():
     batch.backward(images[4:], labels[4:])
     network.backward(tensors, images[4:], labels[4:], network.tensors(fresh))
     assert fresh.any() and (reused == fresh).all()
+
+
+def test_the_models_of_all_epochs_are_measured_in_one_set_of_arrays():
+    network = wine.ADAM_REGRESSOR.network
+    models = [Model.random(network, "glorot", seed) for seed in range(20)]
+    with patch.object(Dense, "forward", autospec=True, side_effect=Dense.forward) as forward:
+        steps.measure(block_for(network, 3000), models, with_test=True)
+    assert forward.call_count == len(network.layers)
