@@ -15,6 +15,7 @@ from modelmill.sources.idx import IdxFiles, audit_files
 from modelmill.sources.inference import infer_table, parse_alike
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
+from modelmill.workspace import UNSORTED_WRITES, using_settings
 
 
 def wine_files_read(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:
@@ -93,7 +94,8 @@ def idx_dataset_load(spark: SparkSession, data_dir: str, results_dir: str | None
     """The normalised images of the binary files paired with their digits, stored by split."""
     results = Results.at(spark, results_dir, "idx_dataset_load")
     images = digit_jobs.read_paired_images(read_table(spark, data_dir, "idx_files"), results)
-    return results.write("images", normalise_images(images), partition_by=["split_name"])
+    with using_settings(spark, UNSORTED_WRITES):
+        return results.write("images", normalise_images(images), partition_by=["split_name"])
 
 
 def flat_images_load(spark: SparkSession, data_dir: str, results_dir: str | None = None) -> DataFrame:

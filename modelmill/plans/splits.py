@@ -8,7 +8,7 @@ from modelmill.operators.cleaning import drop_incomplete, missing_as_null
 from modelmill.operators.scaling import Scaler, column_moments
 from modelmill.sources.results import Results
 from modelmill.sources.tables import read_table
-from modelmill.workspace import local_copy
+from modelmill.workspace import UNSORTED_WRITES, local_copy, using_settings
 
 
 def random_split(
@@ -64,7 +64,8 @@ def split_and_scale(spark: SparkSession, data_dir: str, results_dir: str | None
     scaled = split.selectExpr("account_id", credit.TARGET, "split_name", f"{scaler.scaled_inputs()} AS features")
     results = Results.at(spark, results_dir, "split_and_scale")
     results.write("model_scalers", scaler.table(spark, "credit_features"))
-    return results.write("examples", scaled, partition_by=["split_name"])
+    with using_settings(spark, UNSORTED_WRITES):
+        return results.write("examples", scaled, partition_by=["split_name"])
 
 
 def stored_scaler_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A table divided by split is written to two files at once instead of being sorted first.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A table divided by split is written to two files at once instead of being sorted first, which Spark
+    # would do on reaching this number of files.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Streaming state grows with the distinct rows seen, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -188,3 +188,17 @@ def test_an_audit_too_large_to_broadcast_shuffles_no_files(many_files, monkeypat
     assert sorted(audited.images().collect()) == expected
     moved = shuffled_columns(digits.paired_images(audited))
     assert sum("file_bytes" in columns for columns in moved) == 1 and not any("_salt" in columns for columns in moved)
+
+
+def test_both_splits_are_written_at_once_without_a_sort(spark, tiny_dir, results, session_setting, monkeypatch):
+    setting, open_files, write = "spark.sql.maxConcurrentOutputFileWriters", {}, type(results).write
+    session_setting(setting, "0")
+
+    def spy(folder, name, *arguments, **options):
+        open_files[name] = int(spark.conf.get(setting))
+        return write(folder, name, *arguments, **options)
+
+    monkeypatch.setattr(type(results), "write", spy)
+    splits = ingest.idx_dataset_load(spark, tiny_dir, results.folder).select("split_name").distinct().count()
+    # Spark falls back to sorting as soon as it has the allowed number of files open.
+    assert open_files["images"] > splits and spark.conf.get(setting) == "0"
