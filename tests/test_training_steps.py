@@ -67,3 +67,11 @@ def test_the_models_of_all_epochs_are_measured_in_one_set_of_arrays():
     with patch.object(Dense, "forward", autospec=True, side_effect=Dense.forward) as forward:
         steps.measure(block_for(network, 3000), models, with_test=True)
     assert forward.call_count == len(network.layers)
+
+
+def test_a_dead_unit_keeps_no_subnormal_weights():
+    network, replica = wine.ADAM_REGRESSOR.network, replica_of(wine.ADAM_REGRESSOR)
+    weights, biases, *_ = network.tensors(replica.weights)
+    weights[:, 0], biases[0] = 1e-40, -100
+    replica.train_on(block_for(network, 400), 1, 0)
+    assert not weights[:, 0].any()
