@@ -3,7 +3,7 @@
 A row's shard and its place in it follow from a hash of its keys. So shards are even, each is a fair sample, and a
 trained model does not depend on the size of the cluster or on how the input was stored.
 
-The rows are shuffled, sorted and packed once, on all cores, into *pieces*: runs of a shard's examples as plain bytes.
+The rows are shuffled, sorted and packed once, on all cores, into *pieces*: compressed runs of a shard's examples.
 The pieces are kept in the shared folder, so a lost executor costs only reading them again, and are cached in two
 arrangements. Measuring takes them as they were packed, with two tasks per core. Training takes them by shard, and a
 task holds a few blocks of its shard at most. Long shards are cut into *segments* of whole blocks, and a pass over them
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from modelmill.functions.matrices import Shape, flat_values, shaped_views, to_matrix
+from modelmill.functions.matrices import Shape, shaped_views, to_matrix
 from modelmill.functions.sql import aggregate, listed, with_columns
 from modelmill.models.network import Network
 from modelmill.operators.partials import aggregate_arrays
@@ -37,7 +37,8 @@ TASK_BYTES = 256 << 20
 # A shard of up to so many blocks stays in its task from one reading to the next.
 HELD_BLOCKS = 4
 
-_PIECE_SCHEMA = "shard_no bigint, piece_no bigint, examples binary"
+_PIECE_SCHEMA = "shard_no bigint, piece_no bigint, row_count bigint, examples binary"
+_CODEC = "zstd"
 # Parquet is read thousands of rows at a time, so the pieces of stored segments are short.
 _STORED_PIECE_BYTES = 16 << 10
 
@@ -134,8 +135,7 @@ class Shards:
         example = _example_type(self.network)
 
         def on_lane(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            pieces = (np.frombuffer(piece.as_buffer(), example) for batch in batches for piece in batch["examples"])
-            return sum(compute(Block.of(piece)) for piece in pieces)
+            return sum(compute(Block.of(rows)) for _, rows in _opened(batches, example))
 
         return aggregate_arrays(self.spread, on_lane, shape, tasks=self.lanes)
 
@@ -164,7 +164,7 @@ def sharded(examples: DataFrame, network: Network, replicas: int) -> Iterator[Sh
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = TaskContext.get().partitionId()
         for piece_no, piece in enumerate(_in_runs_of(block_rows, map(as_array, batches)), start=lane << 32):
-            yield pa.record_batch({"shard_no": [lane // lanes], "piece_no": [piece_no], "examples": [piece.tobytes()]})
+            yield pa.record_batch({"shard_no": [lane // lanes], "piece_no": [piece_no], **_compressed([piece])})
 
     # The leading bits of the places cut a shard into consecutive lanes.
     lane = f"int(pmod(shard_hash, {replicas}) * {lanes} + ((place_hash >> 40) + {1 << 23}) * {lanes} DIV {1 << 24})"
@@ -173,8 +173,8 @@ def sharded(examples: DataFrame, network: Network, replicas: int) -> Iterator[Sh
     packed = in_order.mapInArrow(pack, _PIECE_SCHEMA)
     with Scratch(spark), cached(checkpoint(packed)) as spread, ExitStack() as caches:
         lane_rows = np.zeros((replicas, lanes), np.int64)
-        sizes = spread.selectExpr("piece_no >> 32 AS lane", f"length(examples) DIV {example.itemsize} AS size")
-        for lane_no, size in aggregate(sizes, ["lane"], "sum(size)").collect():
+        sizes = spread.selectExpr("piece_no >> 32 AS lane", "row_count")
+        for lane_no, size in aggregate(sizes, ["lane"], "sum(row_count)").collect():
             lane_rows.flat[lane_no] = size
         longest = int(lane_rows.sum(axis=1).max())
         parts = math.ceil(longest / (block_rows * max(1, TASK_BYTES // (block_rows * example.itemsize))))
@@ -193,25 +193,23 @@ def _gathered(pieces: DataFrame, replicas: int) -> DataFrame:
 
 def _segments(pieces: DataFrame, network: Network, lane_rows: np.ndarray, parts: int) -> list[DataFrame]:
     """Cut every shard into equally many runs of whole blocks, given its lanes' rows, in one scan of the pieces."""
-    row_bytes, block_rows = _example_type(network).itemsize, _block_rows(network)
+    example, block_rows = _example_type(network), _block_rows(network)
     lane_starts, shard_blocks = lane_rows.cumsum(axis=1) - lane_rows, -(-lane_rows.sum(axis=1) // block_rows)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in batch.to_struct_array()):
-            shard_no, data = piece["shard_no"].as_py(), piece["examples"].as_buffer()
-            lane_no, place = divmod(piece["piece_no"].as_py(), 1 << 32)
+        for piece, rows in _opened(batches, example):
+            shard_no, (lane_no, place) = piece["shard_no"], divmod(piece["piece_no"], 1 << 32)
             start = lane_starts.flat[lane_no] + place * block_rows
-            end, first_blocks = start + data.size // row_bytes, np.arange(parts) * shard_blocks[shard_no] // parts
+            end, first_blocks = start + len(rows), np.arange(parts) * shard_blocks[shard_no] // parts
             borders = first_blocks * block_rows
-            regular = np.append(np.arange(start, end, max(1, _STORED_PIECE_BYTES // row_bytes)), end)
+            regular = np.append(np.arange(start, end, max(1, _STORED_PIECE_BYTES // example.itemsize)), end)
             cuts = np.union1d(regular, borders.clip(start, end))
             segment_nos = np.searchsorted(borders, cuts[:-1], side="right") - 1
-            offsets = pa.py_buffer(((cuts - start) * row_bytes).astype(np.int32))
             yield pa.record_batch(
                 {
                     "shard_no": np.full(len(segment_nos), shard_no),
                     "piece_no": cuts[:-1],
-                    "examples": pa.Array.from_buffers(pa.binary(), len(segment_nos), [None, offsets, data]),
+                    **_compressed(np.split(rows, cuts[1:-1] - start)),
                     "first_block": first_blocks[segment_nos],
                     "segment_no": segment_nos,
                 }
@@ -232,17 +230,29 @@ def _block_rows(network: Network) -> int:
     return max(1, BLOCK_VALUES // network.input_size)
 
 
+def _compressed(pieces: Sequence[np.ndarray]) -> dict[str, list]:
+    """The columns that hold some arrays of examples. One that would not shrink keeps its plain bytes."""
+    plain = (piece.tobytes() for piece in pieces)
+    stored = [min(data, pa.compress(data, _CODEC, asbytes=True), key=len) for data in plain]
+    return {"row_count": [len(piece) for piece in pieces], "examples": stored}
+
+
+def _opened(batches: Iterator[pa.RecordBatch], example: np.dtype) -> Iterator[tuple[dict[str, int], np.ndarray]]:
+    """The numbers of each piece, and its examples."""
+    for batch in batches:
+        for piece, stored in zip(batch.drop_columns("examples").to_pylist(), batch["examples"]):
+            data, size = stored.as_buffer(), piece["row_count"] * example.itemsize
+            yield piece, np.frombuffer(data if data.size == size else pa.decompress(data, size, _CODEC), example)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], example: np.dtype, size: int, scans: int) -> Iterator[Block]:
     """Cut the pieces of one shard, which come by ``scans`` times, into blocks that do not depend on the lanes."""
 
     def numbered() -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
         reading, previous = 0, -1
-        for batch in batches:
-            numbers, (data, offsets) = batch["piece_no"].to_numpy(), flat_values(batch["examples"])
-            restarts = np.flatnonzero(np.diff(numbers, prepend=previous) <= 0)
-            for reading, run in enumerate(np.split(data, offsets[restarts]), reading):
-                yield (batch["shard_no"][0].as_py(), batch["first_block"][0].as_py(), reading), run.view(example)
-            previous = numbers[-1]
+        for piece, rows in _opened(batches, example):
+            reading, previous = reading + (piece["piece_no"] <= previous), piece["piece_no"]
+            yield (piece["shard_no"], piece["first_block"], reading), rows
         if reading + 1 != scans:
             raise RuntimeError("a shard's scans went to several tasks; spark.sql.unionOutputPartitioning must be on")
 
@@ -253,11 +263,12 @@ def _blocks(batches: Iterator[pa.RecordBatch], example: np.dtype, size: int, sca
 
 def _in_runs_of(size: int, arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """The same rows in arrays of one size, whatever sizes they came in. The last may be shorter."""
-    waiting: list[np.ndarray] = []
+    waiting, lacking = [], size
     for rows in arrays:
-        while len(rows) >= (lacking := size - sum(map(len, waiting))):
-            yield np.concatenate([*waiting, rows[:lacking]])
-            waiting, rows = [], rows[lacking:]
-        waiting.append(rows)
-    if any(map(len, waiting)):
-        yield np.concatenate(waiting)
+        while len(rows) >= lacking:
+            yield np.frombuffer(b"".join([*waiting, rows[:lacking].view(np.uint8)]), rows.dtype)
+            waiting, lacking, rows = [], size, rows[lacking:]
+        waiting.append(rows.view(np.uint8))
+        lacking -= len(rows)
+    if lacking < size:
+        yield np.frombuffer(b"".join(waiting), rows.dtype)

@@ -1,6 +1,7 @@
 """A training task reads a bounded part of its shard, and that changes no result."""
 
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -103,3 +104,20 @@ def test_a_shard_of_a_few_blocks_is_read_once_for_all_local_epochs(examples, mon
     refuse_tasks_above(monkeypatch, 3 * BLOCK_ROWS * ROW_BYTES)
     *_, history = trained(examples, replace(recipe, epochs=recipe.local_epochs))
     assert [entry.row_count for entry in history] == [500, 100] * recipe.local_epochs
+
+
+@pytest.fixture
+def accounts(spark):
+    """Made up for the test: accounts whose features are all codes with a few values."""
+    codes = [f"double(pmod(hash(id, '{name}'), 3)) AS {name}" for name in credit.FEATURES]
+    return spark.range(1600).selectExpr("id", *codes, "id % 2 AS y", "IF(id % 5 > 0, 'train', 'test') AS split_name")
+
+
+def test_a_restarted_run_reads_its_examples_compressed(spark, accounts, monkeypatch, tmp_path):
+    network, states = credit.CLASSIFIER.with_inputs(len(credit.FEATURES)), TrainingStates.at(spark, str(tmp_path))
+    run = partial(train_resumably, accounts, ["id"], credit.FEATURES, "y", network, replace(RECIPE, epochs=2))
+    monkeypatch.setattr(sharding, "BLOCK_VALUES", 400 * network.input_size)
+    refuse_tasks_above(monkeypatch, 400 * (4 * network.input_size + 9))
+    straight, scaler = run(None)
+    run(states, scaler=scaler, stop_after=1)
+    assert run(states)[0].history == straight.history and straight.final("train").row_count == 1600
