@@ -50,7 +50,7 @@ def compare_recipes(accounts: DataFrame, recipes: Sequence[Recipe]) -> DataFrame
     split = stratified_split(_trainable(accounts), ["account_id"], credit.TARGET)
     scaler = Scaler.fit(split.where("split_name = 'train'"), credit.FEATURES)
     examples = as_examples(split, ["account_id"], scaler.scaled_inputs(), credit.TARGET, "split_name = 'train'")
-    with sharded(examples, network, recipes[0].replicas) as shards:
+    with sharded(examples, network, recipes[0].replicas, resident=True) as shards:
         runs = train_together(shards, [recipe.new_model(network) for recipe in recipes], recipes)
     if None in runs:
         raise FloatingPointError(f"training diverged with {recipes[runs.index(None)]}; lower the learning rate")

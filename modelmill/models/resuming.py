@@ -93,7 +93,7 @@ def train_resumably(
     if list(scaler.inputs) != list(inputs):
         raise ValueError(f"the stored run has the inputs {scaler.inputs}, not {list(inputs)}")
     examples = as_examples(frame, keys, scaler.scaled_inputs(), quoted(target), is_train)
-    with sharded(examples, network, recipe.replicas) as shards, ThreadPoolExecutor(1) as writer:
+    with sharded(examples, network, recipe.replicas, resident=True) as shards, ThreadPoolExecutor(1) as writer:
         saving, passes = None, recipe.passes(progress.epoch_no, stop_after, longest=1 if states else None)
         for progress in epochs_of(shards, progress, recipe, passes=passes):
             if saving:

@@ -6,8 +6,9 @@ trained model does not depend on the size of the cluster or on how the input was
 The rows are shuffled, sorted and packed once, on all cores, into *pieces*: compressed runs of a shard's examples.
 The pieces are kept in the shared folder, so a lost executor costs only reading them again, and are cached in two
 arrangements. Measuring takes them as they were packed, with two tasks per core. Training takes them by shard, and a
-task holds a few blocks of its shard at most. Long shards are cut into *segments* of whole blocks, and a pass over them
-into *legs* of one Spark job each, so what a training task reads is bounded whatever the rows and the epochs.
+task holds a few blocks of its shard, or all of a *resident* one. Long shards are cut into *segments* of whole blocks,
+and a pass over them into *legs* of one Spark job each, so what a training task reads and holds is bounded whatever the
+rows and the epochs.
 """
 
 import math
@@ -84,6 +85,7 @@ class Shards:
     """The pieces of a network's examples: ``by_shard`` in ``count`` partitions, and cached ``spread`` in ``lanes``.
 
     The cached ``segments`` are consecutive parts of ``by_shard``, or just that. The ``longest`` shard has so many rows.
+    ``resident`` shards stay in their task for all its readings, as long as they are one segment.
     """
 
     by_shard: DataFrame
@@ -93,6 +95,12 @@ class Shards:
     network: Network
     segments: Sequence[DataFrame]
     longest: int
+    resident: bool = False
+
+    @property
+    def are_long(self) -> bool:
+        """Whether a shard has more than a few blocks."""
+        return self.longest > HELD_BLOCKS * _block_rows(self.network)
 
     def legs(self, readings: int) -> list[Leg]:
         """Divide some readings of the shards so that no task reads more than ``TASK_BYTES``."""
@@ -115,7 +123,7 @@ class Shards:
     ) -> list[np.ndarray]:
         """Stream every shard, or a segment of it, ``readings`` times through a function, and add up its arrays.
 
-        No reading stores a copy. Shards of a few blocks stay in their task, and longer ones are scanned anew.
+        No reading stores a copy. Short or resident shards stay in their task, and others are scanned anew.
         """
         example, block_rows = _example_type(self.network), _block_rows(self.network)
         scans = 1 if self._are_held else readings
@@ -146,12 +154,15 @@ class Shards:
 
     @property
     def _are_held(self) -> bool:
-        return self.longest <= HELD_BLOCKS * _block_rows(self.network)
+        return not self.are_long or (self.resident and len(self.segments) == 1)
 
 
 @contextmanager
-def sharded(examples: DataFrame, network: Network, replicas: int) -> Iterator[Shards]:
-    """Deal the result of ``as_examples`` into shards, reading it once, and keep them for a ``with`` block."""
+def sharded(examples: DataFrame, network: Network, replicas: int, resident: bool = False) -> Iterator[Shards]:
+    """Deal the result of ``as_examples`` into shards, reading it once, and keep them for a ``with`` block.
+
+    With ``resident``, a task spends up to ``TASK_BYTES`` of memory on reading its shard once for all local epochs.
+    """
     spark, example, block_rows = examples.sparkSession, _example_type(network), _block_rows(network)
     lanes = math.ceil(TASKS_PER_CORE * spark.sparkContext.defaultParallelism / replicas)
 
@@ -181,7 +192,7 @@ def sharded(examples: DataFrame, network: Network, replicas: int) -> Iterator[Sh
         by_shard = _gathered(with_columns(spread, first_block="0L"), replicas)
         segments = _segments(spread, network, lane_rows, parts) if parts > 1 else [by_shard]
         segments = [caches.enter_context(cached(segment)) for segment in segments]
-        yield Shards(by_shard, replicas, spread, replicas * lanes, network, segments, longest)
+        yield Shards(by_shard, replicas, spread, replicas * lanes, network, segments, longest, resident)
 
 
 def _gathered(pieces: DataFrame, replicas: int) -> DataFrame:

@@ -44,7 +44,7 @@ class TableModel:
         scaler, network = Scaler.fit(split.where(is_train), inputs, scaled_target), network.with_inputs(len(inputs))
         wanted = scaler.scaled(target) if scale_target else quoted(target)
         examples = as_examples(split, keys, scaler.scaled_inputs(), wanted, is_train)
-        with sharded(examples, network, recipe.replicas) as shards:
+        with sharded(examples, network, recipe.replicas, resident=True) as shards:
             progress = train(shards, recipe.new_model(network), recipe)
         return cls(progress.model, scaler, scaled_target), progress
 

@@ -12,6 +12,7 @@ from modelmill.models.network import Convolution, Dense, Network
 from modelmill.models.recipes import Recipe
 from modelmill.models.resuming import TrainingStates, train_resumably
 from modelmill.models.shards import Shards, as_examples, sharded
+from modelmill.models.table_model import TableModel
 from modelmill.models.training import train
 from modelmill.operators import partials
 
@@ -121,3 +122,26 @@ def test_a_restarted_run_reads_its_examples_compressed(spark, accounts, monkeypa
     straight, scaler = run(None)
     run(states, scaler=scaler, stop_after=1)
     assert run(states)[0].history == straight.history and straight.final("train").row_count == 1600
+
+
+def fit_reading_each_shard_once(accounts, monkeypatch, features, recipe, network=credit.CLASSIFIER):
+    """Train until the first averaging, in tasks that may read little more than one copy of their shard."""
+    recipe = replace(recipe, epochs=recipe.local_epochs)
+    refuse_tasks_above(monkeypatch, 1.3 * 1600 / recipe.replicas * (4 * features + 9))
+    _, progress = TableModel.fit(accounts, ["id"], credit.FEATURES[:features], "y", network, recipe)
+    return [entry.row_count for entry in progress.history]
+
+
+@pytest.mark.parametrize("settings", credit.TRIAL_SETTINGS, ids=["fewer_features", "more_features"])
+def test_any_settings_read_a_shard_of_many_blocks_once_per_averaging(accounts, monkeypatch, settings):
+    recipe = settings.applied_to(credit.SGD_RECIPE)
+    assert fit_reading_each_shard_once(accounts, monkeypatch, settings.top, recipe) == [1280, 320] * 10
+
+
+@pytest.mark.parametrize("rows_per_task", [400, 200], ids=["fits", "too_long"])
+def test_resident_shards_give_the_same_model_within_the_bound(examples, monkeypatch, rows_per_task):
+    weights, _, history = trained(examples, RECIPE)
+    limit_tasks_to(monkeypatch, rows_per_task * ROW_BYTES)
+    with sharded(examples, NETWORK, RECIPE.replicas, resident=True) as shards:
+        progress = train(shards, RECIPE.new_model(NETWORK), RECIPE)
+    assert progress.model.weights.tolist() == weights and progress.history == history
