@@ -10,7 +10,7 @@ once, and lists the NumPy ``calls`` that fill them; a ``Batch`` repeats those ca
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, wraps
 from typing import Literal
 
 import numpy as np
@@ -25,6 +25,7 @@ Objective = Literal["binary", "softmax", "squared"]
 Calls = list[Callable[[], object]]
 
 _CACHE_LINE = 64
+_BUFFER_VALUES = 2048
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class Dense:
         """The shapes of the weights and of the output."""
         return (math.prod(inputs), self.units), (self.units,)
 
+    def arrange(self, x: np.ndarray, calls: Calls) -> np.ndarray:
+        """The input as ``forward`` takes it, which does not depend on the weights."""
+        return x
+
     def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray, calls: Calls) -> tuple[np.ndarray, tuple]:
         """The array for the output, and what ``backward`` needs to know."""
         y = _zeros((self.units, x.shape[-1]), x.dtype)
@@ -49,7 +54,7 @@ class Dense:
     ) -> np.ndarray | None:
         """Have the gradients of ``w`` and ``b`` written into two arrays and, if asked, that of the input returned."""
         x, y = trace
-        calls += _through_activation(slope, y, self.activation)
+        calls += _through_activation(slope, y, self.activation, slope)
         calls += [partial(x.reshape(len(w), -1).dot, slope.T, into[0]), partial(np.add.reduce, slope, 1, None, into[1])]
         if not go_on:
             return None
@@ -79,54 +84,57 @@ class Convolution:
         pooled = [side // 2 if self.pool else side for side in sides]
         return (self.filters, inputs[0], self.size, self.size), (self.filters, *pooled)
 
-    def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray, calls: Calls) -> tuple[np.ndarray, tuple]:
-        """The array for the output, and what ``backward`` needs to know."""
-        padded, examples = x, x.shape[3]
+    def arrange(self, x: np.ndarray, calls: Calls) -> tuple[np.ndarray, np.ndarray]:
+        """The padded input and its windows, whose columns are grouped by their place in a pooling block."""
+        padded, side = x, 2 if self.pool else 1
         if margin := self.padding:
             padded = _zeros(np.add(x.shape, (0, 2 * margin, 2 * margin, 0)), x.dtype)
             calls.append(partial(np.copyto, padded[:, margin:-margin, margin:-margin], x))
-        rows, columns = (side - self.size + 1 for side in padded.shape[1:3])
-        patches, y = self._patches(padded, calls), _zeros((self.filters, rows, columns, examples), x.dtype)
+        columns = np.arange((padded.shape[2] - self.size + 1) // side * side)
+        return padded, self._windows(padded, columns.reshape(-1, side).T, calls)
+
+    def forward(self, x: tuple, w: np.ndarray, b: np.ndarray, calls: Calls) -> tuple[np.ndarray, tuple]:
+        """The array for the output, and what ``backward`` needs to know."""
+        padded, windows = x
+        side, places, examples = windows.shape[1], windows.shape[-1], padded.shape[3]
+        # Each corner of the pooling blocks has maps of its own, so pooling adds whole arrays.
+        y = _zeros((side, side, self.filters, len(windows) // side, places), padded.dtype)
+        by_row, filters = y.transpose(3, 0, 1, 2, 4), w.reshape(self.filters, -1)
+        windows = windows[: len(by_row) * side].reshape(-1, side, *windows.shape[1:])
         # One product per output row keeps the operands in cache, and is several times faster than a single one.
-        for some_rows, windows, fill in patches:
-            calls += [*fill, partial(np.matmul, w.reshape(self.filters, -1), windows, _by_row(y)[some_rows])]
-        calls += _activate(y.reshape(self.filters, -1), b, self.activation)
-        trace = (padded.shape, patches, y)
-        if not self.pool:
-            return y, trace
-        row_pairs = _zeros((self.filters, rows // 2, columns // 2 * 2, examples), x.dtype)
-        pooled, even = _zeros((self.filters, rows // 2, columns // 2, examples), x.dtype), y[:, :, : columns // 2 * 2]
-        calls += [
-            partial(np.add, even[:, :-1:2], even[:, 1::2], row_pairs),
-            partial(np.add, row_pairs[:, :, ::2], row_pairs[:, :, 1::2], pooled),
-            partial(np.multiply, pooled, 0.25, pooled),
-        ]
-        return pooled, trace
+        for some_rows, patches in _patches(windows, calls):
+            calls.append(partial(np.matmul, filters, patches, by_row[some_rows]))
+        calls += _activate(y.reshape(side**2, self.filters, -1), b, self.activation)
+        pooled = y[0, 0]
+        if self.pool:
+            row_pairs, pooled = _zeros(y.shape[1:], y.dtype), _zeros(pooled.shape, y.dtype)
+            calls += [
+                partial(np.add, *y, row_pairs),
+                partial(np.add, *row_pairs, pooled),
+                partial(np.multiply, pooled, np.array(0.25, y.dtype), pooled),
+            ]
+        return pooled.reshape(self.filters, len(by_row), -1, examples), (padded, y)
 
     def backward(
         self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool, calls: Calls
     ) -> np.ndarray | None:
         """Have the gradients of ``w`` and ``b`` written into two arrays and, if asked, that of the input returned."""
-        padded_shape, patches, y = trace
-        rows, columns, examples = y.shape[1:]
+        padded, y = trace
+        (rows, columns), examples = (side - self.size + 1 for side in padded.shape[1:3]), padded.shape[3]
         if self.pool:
-            quarters, unpooled = _zeros(slope.shape, y.dtype), _zeros(y.shape, y.dtype)
-            even = unpooled[:, : rows // 2 * 2, : columns // 2 * 2]
-            blocks = even.reshape(self.filters, rows // 2, 2, columns // 2, 2, examples)
-            calls.append(partial(np.multiply, slope, 0.25, quarters))
-            calls.append(partial(np.copyto, blocks, quarters[:, :, None, :, None]))
-            slope = unpooled
+            slope = self._unpooled(slope, y, rows, columns, calls)
+        else:
+            calls += _through_activation(slope, y.reshape(slope.shape), self.activation, slope)
         by_row = _zeros((rows, self.filters, w[0].size), y.dtype)
-        calls += _through_activation(slope, y, self.activation)
-        for some_rows, windows, fill in patches:
-            calls += [*fill, partial(np.matmul, _by_row(slope)[some_rows], windows.mT, by_row[some_rows])]
+        for some_rows, patches in _patches(self._windows(padded, np.arange(columns)[None], calls)[:, 0], calls):
+            calls.append(partial(np.matmul, _by_row(slope)[some_rows], patches.mT, by_row[some_rows]))
         calls += [
             partial(np.add.reduce, by_row, 0, None, into[0].reshape(self.filters, -1)),
             partial(np.add.reduce, slope.reshape(self.filters, -1), 1, None, into[1]),
         ]
         if not go_on:
             return None
-        by_offset, spread = _zeros((*w.shape[1:], columns, examples), y.dtype), _zeros(padded_shape, y.dtype)
+        by_offset, spread = _zeros((*w.shape[1:], columns, examples), y.dtype), _zeros(padded.shape, y.dtype)
         filters, products = w.reshape(self.filters, -1).T, by_offset.reshape(w[0].size, -1)
         calls.append(partial(spread.fill, 0))
         for row in reversed(range(rows)):
@@ -139,20 +147,57 @@ class Convolution:
         calls.append(partial(np.copyto, earlier, inner))
         return earlier
 
-    def _patches(self, padded: np.ndarray, calls: Calls) -> list[tuple[int | slice, np.ndarray, Calls]]:
-        """Output rows, each one's windows as a matrix of filter weights by positions, and what fills that for them."""
-        channel, down, right, example = padded.strides
+    def _windows(self, padded: np.ndarray, columns: np.ndarray, calls: Calls) -> np.ndarray:
+        """What the filters see at groups of output columns, as [row, group, channel, filter weight, position]."""
         channels, height, width, examples = padded.shape
-        rows, places = height - self.size + 1, (width - self.size + 1) * examples
-        view = partial(np.ndarray, dtype=padded.dtype, buffer=padded)
-        if channels == 1:
-            # The windows of successive output rows overlap in one array, which so needs filling only once.
-            shifted = _zeros((height, self.size, places), padded.dtype)
-            calls.append(partial(np.copyto, shifted, view(shifted.shape, strides=(down, right, example))))
-            return [(slice(rows), view((rows, self.size**2, places), buffer=shifted, strides=shifted.strides), [])]
-        of_row = _zeros((channels, self.size, self.size, places), padded.dtype)
-        windows = view((rows, *of_row.shape), strides=(down, channel, down, right, example))
-        return [(row, of_row.reshape(-1, places), [partial(np.copyto, of_row, windows[row])]) for row in range(rows)]
+        starts = width * np.arange(channels * height).reshape(channels, height, 1, 1) + np.arange(self.size)[:, None]
+        # The windows of successive output rows overlap in one array, which so needs filling only once.
+        shifted = _gathered(padded.reshape(-1, examples), starts + columns[:, None, None, None], calls)
+        group, channel, down, right, _, example = shifted.strides
+        shape = (height - self.size + 1, len(columns), channels, self.size**2, columns.shape[1] * examples)
+        return np.ndarray(shape, shifted.dtype, shifted, strides=(down, group, channel, right, example))
+
+    def _unpooled(self, slope: np.ndarray, y: np.ndarray, rows: int, columns: int, calls: Calls) -> np.ndarray:
+        """The slope before activation and pooling, as [filter, row, column, example]. A dropped edge gets zeros."""
+        (filters, high, wide, examples), corners = slope.shape, y.reshape(4, -1)
+        by_corner, quarters = _zeros((y.size // examples + 1, examples), y.dtype), slope.reshape(-1)
+        calls.append(partial(np.multiply, quarters, np.array(0.25, y.dtype), quarters))
+        calls += _through_activation(quarters, corners, self.activation, by_corner[:-1].reshape(corners.shape))
+        places = np.full((filters, rows, columns), len(by_corner) - 1)
+        pooled = np.arange(len(by_corner) - 1).reshape(2, 2, filters, high, wide)
+        places[:, : 2 * high, : 2 * wide] = pooled.transpose(2, 3, 0, 4, 1).reshape(filters, 2 * high, 2 * wide)
+        return _gathered(by_corner, places, calls)
+
+
+def _patches(windows: np.ndarray, calls: Calls) -> Iterator[tuple[tuple, np.ndarray]]:
+    """Output rows and their windows as matrices of filter weights by positions. Each is to be used before the next."""
+    if windows.shape[-3] == 1:
+        yield (), windows[..., 0, :, :]
+        return
+    of_row = _zeros(windows.shape[-3:], windows.dtype)
+    for row in np.ndindex(windows.shape[:-3]):
+        calls.append(partial(np.copyto, of_row, windows[row]))
+        yield row, of_row.reshape(-1, windows.shape[-1])
+
+
+def _gathered(matrix: np.ndarray, places: np.ndarray, calls: Calls) -> np.ndarray:
+    """The array for some rows of a matrix."""
+    rows = _zeros((*places.shape, matrix.shape[1]), matrix.dtype)
+    # No place is out of range, but checking that would make NumPy write through a copy.
+    calls.append(partial(matrix.take, np.ascontiguousarray(places), 0, rows, "clip"))
+    return rows
+
+
+def with_short_buffers(function: Callable) -> Callable:
+    """Have NumPy work on rows of a few thousand values in place, instead of first copying them into longer ones."""
+
+    @wraps(function)
+    def wrapped(*arguments: object, **options: object) -> object:
+        with np.errstate():
+            np.setbufsize(_BUFFER_VALUES)
+            return function(*arguments, **options)
+
+    return wrapped
 
 
 def _zeros(shape: Sequence[int], dtype: np.dtype) -> np.ndarray:
@@ -175,16 +220,16 @@ def _activate(products: np.ndarray, bias: np.ndarray, activation: Activation) ->
     return calls
 
 
-def _through_activation(slope: np.ndarray, output: np.ndarray, activation: Activation) -> Calls:
+def _through_activation(slope: np.ndarray, output: np.ndarray, activation: Activation, into: np.ndarray) -> Calls:
     if activation == "linear":
-        return []
+        return [] if into is slope else [partial(np.copyto, into, slope)]
     if activation == "relu":
         factor = np.empty(output.shape, bool)
         calls = [partial(np.greater, output, np.zeros((), output.dtype), factor)]
     else:
         factor = _zeros(output.shape, output.dtype)
         calls = [partial(np.square, output, factor), partial(np.subtract, np.ones((), output.dtype), factor, factor)]
-    return [*calls, partial(np.multiply, slope, factor, slope)]
+    return [*calls, partial(np.multiply, slope, factor, into)]
 
 
 @dataclass(frozen=True)
@@ -275,31 +320,43 @@ class Batch:
         dtype = tensors[0].dtype
         self.rows = _zeros((size, network.input_size), np.dtype(np.intp) if network.takes_images else dtype)
         self.inputs, self.targets = self.rows.T, _zeros((size,), dtype)
-        self.calls, self._forward, traces = [], [], []
+        self.calls, self._loading, self._forward, traces = [], [], [], []
         if network.takes_images:
             self.inputs = _zeros((network.input_size, size), dtype)
             self.rows = self.rows.reshape(self.inputs.shape).T
             self.calls.append(partial(normalised_levels().astype(dtype).take, self.rows.T, None, self.inputs))
         x = self.inputs.reshape(*network.input_shape, size)
         for layer, w, b in zip(network.layers, tensors[::2], tensors[1::2]):
-            x, trace = layer.forward(x, w, b, self._forward)
+            arranged = layer.arrange(x, self._forward if traces else self._loading)
+            x, trace = layer.forward(arranged, w, b, self._forward)
             traces.append(trace)
         self.outputs = x.reshape(-1, size)
         if into:
-            self.calls += self._forward
+            self.calls += self._loading + self._forward
             slope = self._slope_of_loss(network.objective)
             for index, layer in reversed(list(enumerate(network.layers))):
                 at = 2 * index
                 slope = layer.backward(slope, traces[index], tensors[at], into[at : at + 2], index > 0, self.calls)
 
+    def load(self, inputs: np.ndarray) -> None:
+        """Take in one of ``Network.batches``, and do the part of the work that is the same for all weights."""
+        self.inputs[...] = inputs
+        for call in self._loading:
+            call()
+
+    def compute(self) -> np.ndarray:
+        """The outputs for the loaded inputs, a column per example. They last until the next call."""
+        for call in self._forward:
+            call()
+        return self.outputs
+
+    @with_short_buffers
     def forward(self, batches: Iterable[np.ndarray]) -> np.ndarray:
         """One row of outputs for each example of ``Network.batches``."""
         outputs = []
         for inputs in batches:
-            self.inputs[...] = inputs
-            for call in self._forward:
-                call()
-            outputs.append(self.outputs.copy().T)
+            self.load(inputs)
+            outputs.append(self.compute().copy().T)
         return np.concatenate(outputs)
 
     def backward(self, rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -311,12 +368,7 @@ class Batch:
 
     def _slope_of_loss(self, objective: Objective) -> np.ndarray:
         outputs, targets, dtype = self.outputs, self.targets[None], self.outputs.dtype
-        slope, one, columns = _zeros(outputs.shape, dtype), np.ones((), dtype), np.arange(targets.size)
-
-        def of_softmax() -> None:
-            slope[...] = _softmax(outputs)
-            slope[targets[0].astype(int), columns] -= 1
-
+        slope, one = _zeros(outputs.shape, dtype), np.ones((), dtype)
         if objective == "squared":
             self.calls += [partial(np.subtract, outputs, targets, slope), partial(np.add, slope, slope, slope)]
         elif objective == "binary":
@@ -329,7 +381,15 @@ class Batch:
                 partial(np.subtract, slope, targets, slope),
             ]
         else:
-            self.calls.append(of_softmax)
+            of_example, indicators = np.empty_like(targets[0]), np.eye(len(outputs), dtype=dtype)
+            self.calls += [
+                partial(np.maximum.reduce, outputs, 0, None, of_example),
+                partial(np.subtract, outputs, of_example, slope),
+                partial(np.exp, slope, slope),
+                partial(np.add.reduce, slope, 0, None, of_example),
+                partial(np.divide, slope, of_example, slope),
+                lambda: np.subtract(slope, indicators.take(targets[0].astype(int), 1), slope),
+            ]
         return slope
 
 

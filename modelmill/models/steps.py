@@ -5,13 +5,15 @@ from functools import cache, partial
 
 import numpy as np
 
-from modelmill.models.network import Batch, Calls, Model, Network
+from modelmill.models.network import Batch, Calls, Model, Network, with_short_buffers
 from modelmill.models.recipes import Optimizer, Recipe
 from modelmill.models.shards import Block
 
 # Adam's decay rates and the term that keeps its divisor positive (Kingma and Ba 2015).
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
+# The rows whose outputs are kept for all models at once.
+MEASURED_ROWS = 8192
 
 
 def new_moments(optimizer: Optimizer, model: Model) -> np.ndarray:
@@ -54,17 +56,25 @@ def _step_calls(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray,
     ]
 
 
+@with_short_buffers
 def measure(block: Block, models: Sequence[Model], with_test: bool) -> np.ndarray:
-    """For each model of one network, and for the train and then the test rows: their number, summed loss and hits."""
-    inputs, targets, is_train = (column if with_test else column[block.is_train] for column in block[:3])
-    splits, sums = [np.flatnonzero(is_train), np.flatnonzero(~is_train)], np.zeros((len(models), 2, 3))
-    network, weights = models[0].network, models[0].weights.copy()
-    batch = Batch(network, network.tensors(weights), network.block_rows)
-    prepared = list(network.batches(inputs, weights.dtype))
-    for model_sums, model in zip(sums, models):
-        weights[:] = model.weights
-        per_row = network.losses_and_hits(batch.forward(prepared)[: len(targets)].T, targets)
-        model_sums[:] = [(len(rows), *per_row.take(rows, axis=1).sum(axis=1)) for rows in splits]
+    """For each model of one network, and for the train and then the test rows: their number, summed loss and hits.
+
+    A batch is laid out once, and stays in cache while all models take their turn on it.
+    """
+    network, weights, sums = models[0].network, models[0].weights.copy(), np.zeros((len(models), 2, 3))
+    batch = Batch(network, network.tensors(weights), size := network.block_rows)
+    for split, is_member in enumerate((block.is_train, ~block.is_train & with_test)):
+        for rows in _pieces(np.flatnonzero(is_member), MEASURED_ROWS):
+            outputs = np.empty((len(models), len(batch.outputs), -(-len(rows) // size), size), weights.dtype)
+            for batch_no, inputs in enumerate(network.batches(block.inputs.take(rows, axis=0), weights.dtype)):
+                batch.load(inputs)
+                for of_model, model in zip(outputs[:, :, batch_no], models):
+                    weights[...] = model.weights
+                    of_model[...] = batch.compute()
+            targets, outputs = block.targets[rows], outputs.reshape(*outputs.shape[:2], -1)[..., : len(rows)]
+            sums[:, split, 0] += len(rows)
+            sums[:, split, 1:] += [network.losses_and_hits(of_model, targets).sum(axis=1) for of_model in outputs]
     return sums
 
 
@@ -81,6 +91,7 @@ class Replica:
         self._batch_of = partial(Batch, network, tensors, into=gradients)
         self._full_step = self._step_on(recipe.batch_size)
 
+    @with_short_buffers
     def train_on(self, block: Block, epoch_no: int, part: int) -> None:
         """Take a step for each random batch of the block's train rows that falls to one part of an epoch."""
         recipe, size = self.recipe, self.recipe.batch_size

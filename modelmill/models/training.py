@@ -116,6 +116,14 @@ class _Run:
             unaveraged=None if made.averages else Unaveraged(origin, outcome.states),
         )
 
+    def wanted(self, sums: np.ndarray, trials_at_once: int | None) -> list[Model]:
+        """The models to measure next, given the sums so far. A trial beyond one that has lost cannot be chosen."""
+        trials = list(self.trials.values())
+        if not len(sums):
+            return [*self.unmeasured, *trials[:trials_at_once]]
+        losses = sums[len(self.unmeasured) :, 0, 1]
+        return trials[len(losses) :][:1] if (np.diff(losses) < 0).all() else []
+
     def record(self, sums: np.ndarray, ends_epoch: bool) -> None:
         """Take in the sums of ``unmeasured`` and ``trials``. The stretch grows for as long as the train loss falls."""
         of_epochs, of_trials = np.split(sums, [len(self.unmeasured)])
@@ -158,15 +166,19 @@ def _in_step(shards: Shards, runs: Sequence[_Run], passes: Sequence[Pass], patie
 
 
 def _measure(shards: Shards, runs: Sequence[_Run], ends_epoch: bool = True) -> bool:
-    """Measure in one pass all models that wait for it, if there are any. Trials within an epoch skip test rows."""
-    waiting = [[*run.unmeasured, *run.trials.values()] for run in runs]
-    models = [Model(model.network, model.weights.astype(np.float32)) for of_run in waiting for model in of_run]
-    if models:
-        with_test = ends_epoch or any(run.unmeasured for run in runs)
+    """Measure in one pass all models that wait for it, if there are any. Trials within an epoch skip test rows.
+
+    On long shards a model costs more than a pass, so a third or later trial is measured only if it can still win.
+    """
+    with_test, trials_at_once = ends_epoch or any(run.unmeasured for run in runs), 2 if shards.are_long else None
+    found = [np.zeros((0, 2, 3))] * len(runs)
+    while any(waiting := [run.wanted(sums, trials_at_once) for run, sums in zip(runs, found)]):
+        models = [Model(model.network, model.weights.astype(np.float32)) for of_run in waiting for model in of_run]
         sums = shards.sum_on_all_cores(partial(steps.measure, models=models, with_test=with_test), (len(models), 2, 3))
-        for run, own in zip(runs, np.split(sums, np.cumsum([len(of_run) for of_run in waiting]))):
-            run.record(own, ends_epoch)
-    return bool(models)
+        found = list(map(np.concatenate, zip(found, np.split(sums, np.cumsum([len(of_run) for of_run in waiting])))))
+    for run, sums in zip(runs, found):
+        run.record(sums, ends_epoch)
+    return any(map(len, found))
 
 
 def _train_replicas(shards: Shards, start: Progress, recipe: Recipe, one: Pass) -> _Outcome:

@@ -184,3 +184,21 @@ def test_a_stop_between_two_readings_ends_with_the_model_of_a_plain_run(spark, p
         assert stored.epoch_no == stop and len(np.unique(stored.unaveraged.states, axis=0)) == recipe.replicas
     resumed, _ = run(states)
     assert resumed.history == straight.history and (resumed.model.weights == straight.model.weights).all()
+
+
+def test_on_long_shards_only_trials_that_can_still_win_are_measured(examples, short_blocks, monkeypatch):
+    gaining = Recipe("sgd", 0.0001, 16, epochs=1, replicas=2, stretches=(1, 2, 4))
+    recipes, measured, measure = [gaining, replace(gaining, stretches=(1, 1e5, 1e6))], [], Shards.sum_on_all_cores
+
+    def spy(shards, compute, shape):
+        measured.append(shape[0])
+        return measure(shards, compute, shape)
+
+    monkeypatch.setattr(Shards, "sum_on_all_cores", spy)
+    with sharded(examples, NETWORK, gaining.replicas) as shards:
+        in_turn = train_together(shards, [gaining.new_model(NETWORK)] * 2, recipes)
+        monkeypatch.setattr(sharding, "HELD_BLOCKS", 100)
+        at_once = train_together(shards, [gaining.new_model(NETWORK)] * 2, recipes)
+    assert measured == [2 + 2, 1, 3 + 3] and [run.stretch for run in in_turn] == [4, 1]
+    for one, other in zip(in_turn, at_once):
+        assert one.history == other.history and (one.model.weights == other.model.weights).all()
