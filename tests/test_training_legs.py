@@ -145,3 +145,7 @@ def test_resident_shards_give_the_same_model_within_the_bound(examples, monkeypa
     with sharded(examples, NETWORK, RECIPE.replicas, resident=True) as shards:
         progress = train(shards, RECIPE.new_model(NETWORK), RECIPE)
     assert progress.model.weights.tolist() == weights and progress.history == history
+
+
+def test_adam_steps_read_a_shard_of_many_blocks_once_per_averaging(accounts, monkeypatch):
+    assert fit_reading_each_shard_once(accounts, monkeypatch, 15, credit.ADAM_RECIPE) == [1280, 320] * 10
