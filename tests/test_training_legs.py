@@ -149,3 +149,7 @@ def test_resident_shards_give_the_same_model_within_the_bound(examples, monkeypa
 
 def test_adam_steps_read_a_shard_of_many_blocks_once_per_averaging(accounts, monkeypatch):
     assert fit_reading_each_shard_once(accounts, monkeypatch, 15, credit.ADAM_RECIPE) == [1280, 320] * 10
+
+
+def test_plain_steps_read_a_shard_of_many_blocks_once_per_averaging(accounts, monkeypatch):
+    assert fit_reading_each_shard_once(accounts, monkeypatch, 15, credit.SGD_RECIPE) == [1280, 320] * 10
