@@ -30,7 +30,10 @@ _BUFFER_VALUES = 2048
 
 @dataclass(frozen=True)
 class Dense:
-    """``x * w + b``, with ``w`` of shape [inputs, units]. Image maps are flattened by channel, row and column."""
+    """``x * w + b``, with ``w`` of shape [inputs, units]. Image maps are flattened by channel, row and column.
+
+    If the input ends with an extra row of ones, so does the output, and one product takes in the biases too.
+    """
 
     units: int
     activation: Activation = "linear"
@@ -45,9 +48,17 @@ class Dense:
 
     def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray, calls: Calls) -> tuple[np.ndarray, tuple]:
         """The array for the output, and what ``backward`` needs to know."""
-        y = _zeros((self.units, x.shape[-1]), x.dtype)
-        calls += [partial(w.T.dot, x.reshape(len(w), -1), y), *_activate(y, b, self.activation)]
-        return y, (x, y)
+        flat = x.reshape(-1, x.shape[-1])
+        has_ones = len(flat) > len(w)
+        output = _zeros((self.units + has_ones, x.shape[-1]), x.dtype)
+        y, output[self.units :] = output[: self.units], 1
+        if has_ones and self.units > 1 and (both := _joined(w, b)) is not None:
+            calls.append(partial(both.T.dot, flat, y))
+        else:
+            bias = b[:, None] if self.units > 1 else b.reshape(())
+            calls += [partial(w.T.dot, flat[: len(w)], y), partial(np.add, y, bias, y)]
+        calls += _activate(y, self.activation)
+        return output, (x[:-1] if has_ones else x, y)
 
     def backward(
         self, slope: np.ndarray, trace: tuple, w: np.ndarray, into: Sequence[np.ndarray], go_on: bool, calls: Calls
@@ -104,7 +115,8 @@ class Convolution:
         # One product per output row keeps the operands in cache, and is several times faster than a single one.
         for some_rows, patches in _patches(windows, calls):
             calls.append(partial(np.matmul, filters, patches, by_row[some_rows]))
-        calls += _activate(y.reshape(side**2, self.filters, -1), b, self.activation)
+        maps = y.reshape(side**2, self.filters, -1)
+        calls += [partial(np.add, maps, b[:, None], maps), *_activate(maps, self.activation)]
         pooled = y[0, 0]
         if self.pool:
             row_pairs, pooled = _zeros(y.shape[1:], y.dtype), _zeros(pooled.shape, y.dtype)
@@ -211,13 +223,17 @@ def _by_row(maps: np.ndarray) -> np.ndarray:
     return maps.reshape(*maps.shape[:2], -1).swapaxes(0, 1)
 
 
-def _activate(products: np.ndarray, bias: np.ndarray, activation: Activation) -> Calls:
-    calls = [partial(np.add, products, bias[:, None], products)]
+def _joined(w: np.ndarray, b: np.ndarray) -> np.ndarray | None:
+    """A view of the weights with the biases as one more row, if these follow them in a flat vector."""
+    if w.base is not b.base or not (w.flags.c_contiguous and b.ctypes.data == w.ctypes.data + w.nbytes):
+        return None
+    return np.lib.stride_tricks.as_strided(w, (len(w) + 1, len(b)), (b.nbytes, b.itemsize), writeable=False)
+
+
+def _activate(sums: np.ndarray, activation: Activation) -> Calls:
     if activation == "relu":
-        calls.append(partial(np.maximum, products, _zeros(products.shape, products.dtype), out=products))
-    elif activation == "tanh":
-        calls.append(partial(np.tanh, products, products))
-    return calls
+        return [partial(np.maximum, sums, _zeros(sums.shape[-2:], sums.dtype), out=sums)]
+    return [partial(np.tanh, sums, sums)] if activation == "tanh" else []
 
 
 def _through_activation(slope: np.ndarray, output: np.ndarray, activation: Activation, into: np.ndarray) -> Calls:
@@ -318,19 +334,18 @@ class Batch:
 
     def __init__(self, network: Network, tensors: Sequence[np.ndarray], size: int, into: Sequence[np.ndarray] = ()):
         dtype = tensors[0].dtype
-        self.rows = _zeros((size, network.input_size), np.dtype(np.intp) if network.takes_images else dtype)
-        self.inputs, self.targets = self.rows.T, _zeros((size,), dtype)
+        x = _zeros((network.input_size + 1, size), dtype)
+        self.inputs, x[-1] = x[:-1], 1
+        self.rows, self.targets = self.inputs.T, _zeros((size,), dtype)
         self.calls, self._loading, self._forward, traces = [], [], [], []
         if network.takes_images:
-            self.inputs = _zeros((network.input_size, size), dtype)
-            self.rows = self.rows.reshape(self.inputs.shape).T
+            x, self.rows = self.inputs.reshape(*network.input_shape, size), np.zeros_like(self.rows, np.intp)
             self.calls.append(partial(normalised_levels().astype(dtype).take, self.rows.T, None, self.inputs))
-        x = self.inputs.reshape(*network.input_shape, size)
         for layer, w, b in zip(network.layers, tensors[::2], tensors[1::2]):
             arranged = layer.arrange(x, self._forward if traces else self._loading)
             x, trace = layer.forward(arranged, w, b, self._forward)
             traces.append(trace)
-        self.outputs = x.reshape(-1, size)
+        self.outputs = x.reshape(-1, size) if network.takes_images else x[:-1]
         if into:
             self.calls += self._loading + self._forward
             slope = self._slope_of_loss(network.objective)

@@ -14,6 +14,8 @@ ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
 # The rows whose outputs are kept for all models at once.
 MEASURED_ROWS = 8192
+# The input values that are put in random order at once, and so are still in cache for their steps.
+GATHERED_VALUES = 1 << 16
 
 
 def new_moments(optimizer: Optimizer, model: Model) -> np.ndarray:
@@ -89,7 +91,7 @@ class Replica:
             without_biases[...] = recipe.l2
         tensors, gradients = network.tensors(self.weights), network.tensors(self._gradient)
         self._batch_of = partial(Batch, network, tensors, into=gradients)
-        self._full_step = self._step_on(recipe.batch_size)
+        self._full_steps = self._steps_on(recipe.batch_size)
 
     @with_short_buffers
     def train_on(self, block: Block, epoch_no: int, part: int) -> None:
@@ -102,31 +104,40 @@ class Replica:
 
         shuffler = np.random.default_rng([recipe.seed, epoch_no, block.shard_no, block.block_no])
         order = shuffler.permutation(np.flatnonzero(block.is_train))
-        inputs, targets = block.inputs.take(order, axis=0), block.targets.astype(np.float32).take(order)
-        for at in range(part * size, len(order), recipe.averagings_per_epoch * size):
-            step = self._full_step if at + size <= len(order) else self._step_on(len(order) - at)
-            step(inputs[at : at + size], targets[at : at + size])
-
-    def _step_on(self, size: int) -> Callable[[np.ndarray, np.ndarray], None]:
-        """A function that takes one step on so many inputs and targets."""
-        weights, gradient, penalty, at_once = self.weights, self._gradient, self._penalty, self.network.block_rows
-        plain, batch_of = size <= at_once and not self.recipe.l2, cache(self._batch_of)
-        summed = gradient if plain else np.zeros_like(weights)
-        calls = [partial(np.divide, summed, np.array(size, summed.dtype), summed)]
-        calls += _step_calls(weights, summed, self.moments, self.recipe.learning_rate)
-
-        def step(inputs: np.ndarray, targets: np.ndarray) -> None:
-            if plain:
-                batch_of(size).backward(inputs, targets)
-            else:
-                np.multiply(penalty, weights, summed)
-                for at in range(0, size, at_once):
-                    batch_of(min(at_once, size - at)).backward(inputs[at : at + at_once], targets[at : at + at_once])
-                    np.add(summed, gradient, summed)
-            for call in calls:
-                call()
-
-        return step
+        targets, (full, rest) = block.targets.astype(np.float32), divmod(len(order), size)
+        batches = order[: full * size].reshape(full, size)[part :: recipe.averagings_per_epoch]
+        for some in _pieces(batches, max(1, GATHERED_VALUES // (size * self.network.input_size))):
+            self._full_steps(block.inputs.take(some, axis=0), targets.take(some))
+        if rest and full % recipe.averagings_per_epoch == part:
+            self._steps_on(rest)(block.inputs[order[None, -rest:]], targets[order[None, -rest:]])
+
+    def _steps_on(self, size: int) -> Callable[[np.ndarray, np.ndarray], None]:
+        """A function that takes a step for each of some batches of so many inputs and targets."""
+        weights, gradient, recipe, at_once = self.weights, self._gradient, self.recipe, self.network.block_rows
+        summed, batch_of = np.zeros_like(weights), cache(self._batch_of)
+        penalise, add = partial(np.multiply, self._penalty, weights, summed), partial(np.add, summed, gradient, summed)
+        if size <= at_once:
+            rows, wanted, calls = batch_of(size).rows, batch_of(size).targets, batch_of(size).calls
+            summed, calls = (summed, [*calls, penalise, add]) if recipe.l2 else (gradient, [*calls])
+        else:
+            rows = np.zeros((size, self.network.input_size), np.uint8 if self.network.takes_images else weights.dtype)
+            wanted, calls = np.zeros(size, weights.dtype), [penalise]
+            for some_rows, some_wanted in zip(_pieces(rows, at_once), _pieces(wanted, at_once)):
+                calls += [partial(batch_of(len(some_rows)).backward, some_rows, some_wanted), add]
+        # Dividing by a power of two is exact, so a plain step can leave it to the rate.
+        if recipe.optimizer == "sgd" and size.bit_count() == 1:
+            calls += _step_calls(weights, summed, self.moments, recipe.learning_rate / size)
+        else:
+            calls.append(partial(np.divide, summed, np.array(size, summed.dtype), summed))
+            calls += _step_calls(weights, summed, self.moments, recipe.learning_rate)
+
+        def take_steps(inputs: np.ndarray, targets: np.ndarray) -> None:
+            for batch in zip(inputs, targets):
+                rows[...], wanted[...] = batch
+                for call in calls:
+                    call()
+
+        return take_steps
 
 
 def summed_gradient(model: Model, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -75,3 +75,17 @@ def test_a_dead_unit_keeps_no_subnormal_weights():
     weights[:, 0], biases[0] = 1e-40, -100
     replica.train_on(block_for(network, 400), 1, 0)
     assert not weights[:, 0].any()
+
+
+def test_hidden_layers_take_their_biases_into_one_product():
+    network = wine.SGD_REGRESSOR.network
+    w, b, *_ = network.tensors(np.random.default_rng(0).normal(size=network.weight_count))
+    rows, calls, with_loose_biases = block_for(network, 64).inputs, [], []
+    with_ones = np.vstack([rows.T, np.ones(len(rows))])
+    joined, _ = network.layers[0].forward(with_ones, w, b, calls)
+    apart, _ = network.layers[0].forward(with_ones, w, b.copy(), with_loose_biases)
+    for call in calls + with_loose_biases:
+        call()
+    assert len(calls) == 2
+    for outputs in (joined, apart):
+        np.testing.assert_allclose(outputs, np.vstack([np.tanh(rows @ w + b).T, np.ones(len(rows))]), atol=1e-12)
