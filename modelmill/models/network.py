@@ -132,7 +132,7 @@ class Convolution:
     ) -> np.ndarray | None:
         """Have the gradients of ``w`` and ``b`` written into two arrays and, if asked, that of the input returned."""
         padded, y = trace
-        (rows, columns), examples = (side - self.size + 1 for side in padded.shape[1:3]), padded.shape[3]
+        rows, columns = (side - self.size + 1 for side in padded.shape[1:3])
         if self.pool:
             slope = self._unpooled(slope, y, rows, columns, calls)
         else:
@@ -144,18 +144,28 @@ class Convolution:
             partial(np.add.reduce, by_row, 0, None, into[0].reshape(self.filters, -1)),
             partial(np.add.reduce, slope.reshape(self.filters, -1), 1, None, into[1]),
         ]
-        if not go_on:
-            return None
-        by_offset, spread = _zeros((*w.shape[1:], columns, examples), y.dtype), _zeros(padded.shape, y.dtype)
-        filters, products = w.reshape(self.filters, -1).T, by_offset.reshape(w[0].size, -1)
-        calls.append(partial(spread.fill, 0))
+        return self._spread(slope, w, calls) if go_on else None
+
+    def _spread(self, slope: np.ndarray, w: np.ndarray, calls: Calls) -> np.ndarray:
+        """The slope of the input, given that of the filters' sums.
+
+        It is added up as [row, channel, column, example], and each product is widened with zeros to whole rows. What
+        an output row reaches through one column of the filters is then a single stretch of memory.
+        """
+        (rows, columns, examples), channels, size, margin = slope.shape[1:], w.shape[1], self.size, self.padding
+        height, width = rows + size - 1, columns + size - 1
+        spread = _zeros((height + 1, channels, width, examples), w.dtype)
+        filters = _zeros((size, size, channels, self.filters), w.dtype)
+        products = _zeros((w[0].size, width * examples), w.dtype)
+        calls += [partial(spread.fill, 0), partial(np.copyto, filters, w.T)]
+        filters, filled = filters.reshape(-1, self.filters), products[:, : columns * examples]
         for row in reversed(range(rows)):
-            calls.append(partial(np.matmul, filters, _by_row(slope)[row], products))
-            for right in range(self.size):
-                reached = spread[:, row : row + self.size, right : right + columns]
-                calls.append(partial(np.add, reached, by_offset[:, :, right], reached))
-        inner = spread[:, self.padding : -self.padding or None, self.padding : -self.padding or None]
-        earlier = _zeros(inner.shape, y.dtype)
+            calls.append(partial(np.matmul, filters, _by_row(slope)[row], filled))
+            for right, of_column in enumerate(products.reshape(size, -1)):
+                reached = spread[row:].reshape(-1)[right * examples :][: len(of_column)]
+                calls.append(partial(np.add, reached, of_column, reached))
+        inner = spread[margin : height - margin, :, margin : width - margin].swapaxes(0, 1)
+        earlier = _zeros(inner.shape, w.dtype)
         calls.append(partial(np.copyto, earlier, inner))
         return earlier
 

@@ -4,11 +4,12 @@ import tracemalloc
 from unittest.mock import patch
 
 import numpy as np
+import pytest
 
 from modelmill.datasets import digits, wine
 from modelmill.functions.pixels import normalised_levels
 from modelmill.models import steps
-from modelmill.models.network import Batch, Dense, Model
+from modelmill.models.network import Batch, Convolution, Dense, Model
 from modelmill.models.shards import Block
 
 
@@ -89,3 +90,16 @@ def test_hidden_layers_take_their_biases_into_one_product():
     assert len(calls) == 2
     for outputs in (joined, apart):
         np.testing.assert_allclose(outputs, np.vstack([np.tanh(rows @ w + b).T, np.ones(len(rows))]), atol=1e-12)
+
+
+@pytest.mark.parametrize("padding", [0, 2])
+def test_a_convolution_hands_back_its_slope_by_adding_unbroken_arrays(padding):
+    layer, random, calls, backward = Convolution(3, 5, "linear", padding), np.random.default_rng(0), [], []
+    x, w, b = random.normal(size=(2, 9, 12, 4)), random.normal(size=(3, 2, 5, 5)), np.zeros(3)
+    y, trace = layer.forward(layer.arrange(x, calls), w, b, calls)
+    slope = random.normal(size=y.shape)
+    earlier = layer.backward(slope.copy(), trace, w, [w.copy(), b.copy()], True, backward)
+    for call in calls + backward:
+        call()
+    assert (earlier * x).sum() == pytest.approx((slope * y).sum(), rel=1e-12)
+    assert all(array.flags.c_contiguous for call in backward if call.func is np.add for array in call.args)
