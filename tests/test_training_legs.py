@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from modelmill.datasets import credit
+from modelmill.datasets import credit, wine
 from modelmill.models import shards as sharding
 from modelmill.models.network import Convolution, Dense, Network
 from modelmill.models.recipes import Recipe
@@ -153,3 +153,9 @@ def test_adam_steps_read_a_shard_of_many_blocks_once_per_averaging(accounts, mon
 
 def test_plain_steps_read_a_shard_of_many_blocks_once_per_averaging(accounts, monkeypatch):
     assert fit_reading_each_shard_once(accounts, monkeypatch, 15, credit.SGD_RECIPE) == [1280, 320] * 10
+
+
+@pytest.mark.parametrize("regressor", [wine.SGD_REGRESSOR, wine.ADAM_REGRESSOR], ids=["sgd", "adam"])
+def test_a_regressor_reads_a_shard_of_many_blocks_once_for_fifty_epochs(accounts, monkeypatch, regressor):
+    row_counts = fit_reading_each_shard_once(accounts, monkeypatch, 7, regressor.recipe, regressor.network)
+    assert row_counts == [1280, 320] * 50
