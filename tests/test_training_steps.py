@@ -103,3 +103,17 @@ def test_a_convolution_hands_back_its_slope_by_adding_unbroken_arrays(padding):
         call()
     assert (earlier * x).sum() == pytest.approx((slope * y).sum(), rel=1e-12)
     assert all(array.flags.c_contiguous for call in backward if call.func is np.add for array in call.args)
+
+
+def test_measuring_a_long_block_makes_no_arrays_of_its_length():
+    network = wine.ADAM_REGRESSOR.network
+    block = block_for(network, 200_000)._replace(is_train=np.arange(200_000) % 5 > 0)
+    model = Model.random(network, "glorot", 0)
+    tracemalloc.start()
+    (sums,) = steps.measure(block, [model], with_test=True)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    errors = (model.outputs(block.inputs)[:, 0] - block.targets) ** 2
+    expected = [[rows.sum(), errors[rows].sum(), 0] for rows in (block.is_train, ~block.is_train)]
+    np.testing.assert_allclose(sums, expected, rtol=1e-12)
+    assert peak < 4 << 20
