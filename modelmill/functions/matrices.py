@@ -1,7 +1,7 @@
 """The bridge between array or binary columns and NumPy matrices, one Arrow batch at a time."""
 
 import math
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,13 @@ Shape = tuple[int, ...]
 
 # Input cells converted at once; this bounds a task's memory however wide the rows are.
 _SLICE_CELLS = 1 << 18
+_CACHE_LINE = 64
+
+
+def aligned_zeros(shape: Sequence[int], dtype: np.dtype) -> np.ndarray:
+    """Zeros that start on a cache line, so that no vector instruction straddles two."""
+    memory = np.zeros(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE)
 
 
 def shaped_views(vector: np.ndarray, shapes: Collection[Shape]) -> list[np.ndarray]:

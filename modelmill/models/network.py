@@ -11,11 +11,13 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, wraps
+from itertools import accumulate, groupby, pairwise
+from operator import setitem
 from typing import Literal
 
 import numpy as np
 
-from modelmill.functions.matrices import Shape, shaped_views
+from modelmill.functions.matrices import Shape, aligned_zeros, shaped_views
 from modelmill.functions.numeric import EPSILON
 from modelmill.functions.pixels import normalised_levels
 from modelmill.functions.scores import LOGIT_LIMIT
@@ -24,7 +26,6 @@ Activation = Literal["relu", "tanh", "linear"]
 Objective = Literal["binary", "softmax", "squared"]
 Calls = list[Callable[[], object]]
 
-_CACHE_LINE = 64
 _BUFFER_VALUES = 2048
 
 
@@ -46,11 +47,14 @@ class Dense:
         """The input as ``forward`` takes it, which does not depend on the weights."""
         return x
 
-    def forward(self, x: np.ndarray, w: np.ndarray, b: np.ndarray, calls: Calls) -> tuple[np.ndarray, tuple]:
-        """The array for the output, and what ``backward`` needs to know."""
+    def forward(
+        self, x: np.ndarray, w: np.ndarray, b: np.ndarray, calls: Calls, output: np.ndarray | None = None
+    ) -> tuple[np.ndarray, tuple]:
+        """The array for the output, which is made unless given, and what ``backward`` needs to know."""
         flat = x.reshape(-1, x.shape[-1])
         has_ones = len(flat) > len(w)
-        output = _zeros((self.units + has_ones, x.shape[-1]), x.dtype)
+        if output is None:
+            output = aligned_zeros((self.units + has_ones, x.shape[-1]), x.dtype)
         y, output[self.units :] = output[: self.units], 1
         if has_ones and self.units > 1 and (both := _joined(w, b)) is not None:
             calls.append(partial(both.T.dot, flat, y))
@@ -69,7 +73,7 @@ class Dense:
         calls += [partial(x.reshape(len(w), -1).dot, slope.T, into[0]), partial(np.add.reduce, slope, 1, None, into[1])]
         if not go_on:
             return None
-        earlier = _zeros(x.shape, x.dtype)
+        earlier = aligned_zeros(x.shape, x.dtype)
         calls.append(partial(w.dot, slope, earlier.reshape(len(w), -1)))
         return earlier
 
@@ -99,7 +103,7 @@ class Convolution:
         """The padded input and its windows, whose columns are grouped by their place in a pooling block."""
         padded, side = x, 2 if self.pool else 1
         if margin := self.padding:
-            padded = _zeros(np.add(x.shape, (0, 2 * margin, 2 * margin, 0)), x.dtype)
+            padded = aligned_zeros(np.add(x.shape, (0, 2 * margin, 2 * margin, 0)), x.dtype)
             calls.append(partial(np.copyto, padded[:, margin:-margin, margin:-margin], x))
         columns = np.arange((padded.shape[2] - self.size + 1) // side * side)
         return padded, self._windows(padded, columns.reshape(-1, side).T, calls)
@@ -109,7 +113,7 @@ class Convolution:
         padded, windows = x
         side, places, examples = windows.shape[1], windows.shape[-1], padded.shape[3]
         # Each corner of the pooling blocks has maps of its own, so pooling adds whole arrays.
-        y = _zeros((side, side, self.filters, len(windows) // side, places), padded.dtype)
+        y = aligned_zeros((side, side, self.filters, len(windows) // side, places), padded.dtype)
         by_row, filters = y.transpose(3, 0, 1, 2, 4), w.reshape(self.filters, -1)
         windows = windows[: len(by_row) * side].reshape(-1, side, *windows.shape[1:])
         # One product per output row keeps the operands in cache, and is several times faster than a single one.
@@ -119,7 +123,7 @@ class Convolution:
         calls += [partial(np.add, maps, b[:, None], maps), *_activate(maps, self.activation)]
         pooled = y[0, 0]
         if self.pool:
-            row_pairs, pooled = _zeros(y.shape[1:], y.dtype), _zeros(pooled.shape, y.dtype)
+            row_pairs, pooled = aligned_zeros(y.shape[1:], y.dtype), aligned_zeros(pooled.shape, y.dtype)
             calls += [
                 partial(np.add, *y, row_pairs),
                 partial(np.add, *row_pairs, pooled),
@@ -137,7 +141,7 @@ class Convolution:
             slope = self._unpooled(slope, y, rows, columns, calls)
         else:
             calls += _through_activation(slope, y.reshape(slope.shape), self.activation, slope)
-        by_row = _zeros((rows, self.filters, w[0].size), y.dtype)
+        by_row = aligned_zeros((rows, self.filters, w[0].size), y.dtype)
         for some_rows, patches in _patches(self._windows(padded, np.arange(columns)[None], calls)[:, 0], calls):
             calls.append(partial(np.matmul, _by_row(slope)[some_rows], patches.mT, by_row[some_rows]))
         calls += [
@@ -154,9 +158,9 @@ class Convolution:
         """
         (rows, columns, examples), channels, size, margin = slope.shape[1:], w.shape[1], self.size, self.padding
         height, width = rows + size - 1, columns + size - 1
-        spread = _zeros((height + 1, channels, width, examples), w.dtype)
-        filters = _zeros((size, size, channels, self.filters), w.dtype)
-        products = _zeros((w[0].size, width * examples), w.dtype)
+        spread = aligned_zeros((height + 1, channels, width, examples), w.dtype)
+        filters = aligned_zeros((size, size, channels, self.filters), w.dtype)
+        products = aligned_zeros((w[0].size, width * examples), w.dtype)
         calls += [partial(spread.fill, 0), partial(np.copyto, filters, w.T)]
         filters, filled = filters.reshape(-1, self.filters), products[:, : columns * examples]
         for row in reversed(range(rows)):
@@ -165,7 +169,7 @@ class Convolution:
                 reached = spread[row:].reshape(-1)[right * examples :][: len(of_column)]
                 calls.append(partial(np.add, reached, of_column, reached))
         inner = spread[margin : height - margin, :, margin : width - margin].swapaxes(0, 1)
-        earlier = _zeros(inner.shape, w.dtype)
+        earlier = aligned_zeros(inner.shape, w.dtype)
         calls.append(partial(np.copyto, earlier, inner))
         return earlier
 
@@ -182,7 +186,7 @@ class Convolution:
     def _unpooled(self, slope: np.ndarray, y: np.ndarray, rows: int, columns: int, calls: Calls) -> np.ndarray:
         """The slope before activation and pooling, as [filter, row, column, example]. A dropped edge gets zeros."""
         (filters, high, wide, examples), corners = slope.shape, y.reshape(4, -1)
-        by_corner, quarters = _zeros((y.size // examples + 1, examples), y.dtype), slope.reshape(-1)
+        by_corner, quarters = aligned_zeros((y.size // examples + 1, examples), y.dtype), slope.reshape(-1)
         calls.append(partial(np.multiply, quarters, np.array(0.25, y.dtype), quarters))
         calls += _through_activation(quarters, corners, self.activation, by_corner[:-1].reshape(corners.shape))
         places = np.full((filters, rows, columns), len(by_corner) - 1)
@@ -196,7 +200,7 @@ def _patches(windows: np.ndarray, calls: Calls) -> Iterator[tuple[tuple, np.ndar
     if windows.shape[-3] == 1:
         yield (), windows[..., 0, :, :]
         return
-    of_row = _zeros(windows.shape[-3:], windows.dtype)
+    of_row = aligned_zeros(windows.shape[-3:], windows.dtype)
     for row in np.ndindex(windows.shape[:-3]):
         calls.append(partial(np.copyto, of_row, windows[row]))
         yield row, of_row.reshape(-1, windows.shape[-1])
@@ -204,7 +208,7 @@ def _patches(windows: np.ndarray, calls: Calls) -> Iterator[tuple[tuple, np.ndar
 
 def _gathered(matrix: np.ndarray, places: np.ndarray, calls: Calls) -> np.ndarray:
     """The array for some rows of a matrix."""
-    rows = _zeros((*places.shape, matrix.shape[1]), matrix.dtype)
+    rows = aligned_zeros((*places.shape, matrix.shape[1]), matrix.dtype)
     # No place is out of range, but checking that would make NumPy write through a copy.
     calls.append(partial(matrix.take, np.ascontiguousarray(places), 0, rows, "clip"))
     return rows
@@ -222,12 +226,6 @@ def with_short_buffers(function: Callable) -> Callable:
     return wrapped
 
 
-def _zeros(shape: Sequence[int], dtype: np.dtype) -> np.ndarray:
-    """Zeros that start on a cache line, so that no vector instruction straddles two."""
-    memory = np.zeros(math.prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
-    return np.ndarray(shape, dtype, memory, -memory.ctypes.data % _CACHE_LINE)
-
-
 def _by_row(maps: np.ndarray) -> np.ndarray:
     """A view of [filter, row, column, example] as one matrix of filters by positions for each row."""
     return maps.reshape(*maps.shape[:2], -1).swapaxes(0, 1)
@@ -242,22 +240,37 @@ def _joined(w: np.ndarray, b: np.ndarray) -> np.ndarray | None:
 
 def _activate(sums: np.ndarray, activation: Activation) -> Calls:
     if activation == "relu":
-        return [partial(np.maximum, sums, _zeros(sums.shape[-2:], sums.dtype), out=sums)]
+        return [partial(np.maximum, sums, aligned_zeros(sums.shape[-2:], sums.dtype), out=sums)]
     return [partial(np.tanh, sums, sums)] if activation == "tanh" else []
 
 
-def _through_activation(slope: np.ndarray, output: np.ndarray, activation: Activation, into: np.ndarray) -> Calls:
-    if activation == "linear":
-        return [] if into is slope else [partial(np.copyto, into, slope)]
+def _derivative(output: np.ndarray, activation: Activation, calls: Calls) -> np.ndarray:
+    """The array for the derivative of ReLU, as truth values, or of tanh, given its output."""
     if activation == "relu":
         factor = np.empty(output.shape, bool)
-        calls = [partial(np.greater, output, np.zeros((), output.dtype), factor)]
+        calls.append(partial(np.greater, output, np.zeros((), output.dtype), factor))
     else:
-        factor = _zeros(output.shape, output.dtype)
-        calls = [partial(np.square, output, factor), partial(np.subtract, np.ones((), output.dtype), factor, factor)]
+        factor = aligned_zeros(output.shape, output.dtype)
+        calls += [partial(np.square, output, factor), partial(np.subtract, np.ones((), output.dtype), factor, factor)]
+    return factor
+
+
+def _through_activation(slope: np.ndarray, output: np.ndarray, activation: Activation, into: np.ndarray) -> Calls:
+    if activation == "linear":
+        return [] if into is slope else [partial(np.copyto, into, slope)]
+    factor = _derivative(output, activation, calls := [])
     return [*calls, partial(np.multiply, slope, factor, into)]
 
 
+def _copy(source: np.ndarray, into: np.ndarray) -> Callable[[], None]:
+    """For small arrays, assigning takes half as long as ``np.copyto``."""
+    return partial(setitem, into, ..., source)
+
+
+def _spans(lengths: Iterable[int]) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(accumulate(lengths, initial=0))]
+
+
 @dataclass(frozen=True)
 class Network:
     """An architecture. An ``input_shape`` of (channels, height, width) means raw pixels, which it normalises.
@@ -339,30 +352,82 @@ class Network:
 class Batch:
     """A network's arrays for ``size`` examples. It computes with whatever values the ``tensors`` hold at the time.
 
-    Given tensors to write a gradient ``into``, its ``calls`` lead there from ``rows`` and ``targets``.
+    Given tensors to write a gradient ``into``, its ``calls`` lead there from ``rows`` and ``targets``. Unless the rows
+    are images, ``labelled`` is a view of both, with each example's target before its inputs.
     """
 
     def __init__(self, network: Network, tensors: Sequence[np.ndarray], size: int, into: Sequence[np.ndarray] = ()):
-        dtype = tensors[0].dtype
-        x = _zeros((network.input_size + 1, size), dtype)
-        self.inputs, x[-1] = x[:-1], 1
-        self.rows, self.targets = self.inputs.T, _zeros((size,), dtype)
-        self.calls, self._loading, self._forward, traces = [], [], [], []
-        if network.takes_images:
-            x, self.rows = self.inputs.reshape(*network.input_shape, size), np.zeros_like(self.rows, np.intp)
-            self.calls.append(partial(normalised_levels().astype(dtype).take, self.rows.T, None, self.inputs))
+        self.calls, self._loading, self._forward, self.labelled = [], [], [], None
+        lay_out = self._lay_out_by_layer if network.takes_images else self._lay_out_stacked
+        lay_out(network, tensors, size, into)
+
+    def _lay_out_by_layer(
+        self, network: Network, tensors: Sequence[np.ndarray], size: int, into: Sequence[np.ndarray]
+    ) -> None:
+        """Let each layer of an image network make its own arrays."""
+        dtype, traces = tensors[0].dtype, []
+        self.inputs, self.targets = aligned_zeros((network.input_size, size), dtype), aligned_zeros((size,), dtype)
+        x, self.rows = self.inputs.reshape(*network.input_shape, size), np.zeros_like(self.inputs.T, np.intp)
+        self.calls.append(partial(normalised_levels().astype(dtype).take, self.rows.T, None, self.inputs))
         for layer, w, b in zip(network.layers, tensors[::2], tensors[1::2]):
             arranged = layer.arrange(x, self._forward if traces else self._loading)
             x, trace = layer.forward(arranged, w, b, self._forward)
             traces.append(trace)
-        self.outputs = x.reshape(-1, size) if network.takes_images else x[:-1]
+        self.outputs = x.reshape(-1, size)
         if into:
             self.calls += self._loading + self._forward
-            slope = self._slope_of_loss(network.objective)
+            self._slope_of_loss(network.objective, slope := aligned_zeros(self.outputs.shape, dtype))
             for index, layer in reversed(list(enumerate(network.layers))):
                 at = 2 * index
                 slope = layer.backward(slope, traces[index], tensors[at], into[at : at + 2], index > 0, self.calls)
 
+    def _lay_out_stacked(
+        self, network: Network, tensors: Sequence[np.ndarray], size: int, into: Sequence[np.ndarray]
+    ) -> None:
+        """Stack the values of dense layers in one array and their slopes in another, so that a call serves them all."""
+        dtype, layers = tensors[0].dtype, network.layers
+        first, *spans = _spans([network.input_size + 2, *(layer.units + 1 for layer in layers)])
+        values, taken = aligned_zeros((spans[-1].stop, size), dtype), []
+        self.targets, x, self.labelled = values[0], values[first][1:], values[first][:-1].T
+        self.inputs, self.rows, x[-1] = x[:-1], x[:-1].T, 1
+        for layer, w, b, span in zip(layers, tensors[::2], tensors[1::2], spans):
+            taken.append(x[:-1])
+            x, _ = layer.forward(x, w, b, self._forward, values[span])
+        self.outputs = x[:-1]
+        if not into:
+            return
+
+        units = _spans(layer.units for layer in layers)
+        slopes, sums = aligned_zeros((units[-1].stop, size), dtype), aligned_zeros((units[-1].stop,), dtype)
+        self.calls += self._forward
+        self._slope_of_loss(network.objective, slopes[units[-1]])
+        factors = self._derivatives(layers, values, spans)
+        for index in reversed(range(len(layers))):
+            slope = slopes[units[index]]
+            if index in factors:
+                self.calls.append(partial(np.multiply, slope, factors[index], slope))
+            self.calls.append(partial(taken[index].dot, slope.T, into[2 * index]))
+            if index:
+                self.calls.append(partial(tensors[2 * index].dot, slope, slopes[units[index - 1]]))
+        self.calls.append(partial(np.add.reduce, slopes, 1, None, sums))
+        self.calls += [_copy(sums[of_layer], biases) for of_layer, biases in zip(units, into[1::2])]
+
+    def _derivatives(
+        self, layers: Sequence[Dense], values: np.ndarray, spans: Sequence[slice]
+    ) -> dict[int, np.ndarray]:
+        """The arrays for the derivatives of stacked layers that are not linear. Neighbours of one kind share calls."""
+        factors = {}
+        for activation, neighbours in groupby(range(len(layers)), key=lambda index: layers[index].activation):
+            if activation == "linear":
+                continue
+            indexes = list(neighbours)
+            start, end = spans[indexes[0]].start, spans[indexes[-1]].stop - 1
+            shared = found = _derivative(values[start:end], activation, self.calls)
+            if found.dtype != values.dtype:
+                self.calls.append(_copy(found, shared := aligned_zeros(found.shape, values.dtype)))
+            factors |= {index: shared[spans[index].start - start :][: layers[index].units] for index in indexes}
+        return factors
+
     def load(self, inputs: np.ndarray) -> None:
         """Take in one of ``Network.batches``, and do the part of the work that is the same for all weights."""
         self.inputs[...] = inputs
@@ -391,9 +456,9 @@ class Batch:
             call()
         return self.outputs
 
-    def _slope_of_loss(self, objective: Objective) -> np.ndarray:
+    def _slope_of_loss(self, objective: Objective, slope: np.ndarray) -> None:
         outputs, targets, dtype = self.outputs, self.targets[None], self.outputs.dtype
-        slope, one = _zeros(outputs.shape, dtype), np.ones((), dtype)
+        one = np.ones((), dtype)
         if objective == "squared":
             self.calls += [partial(np.subtract, outputs, targets, slope), partial(np.add, slope, slope, slope)]
         elif objective == "binary":
@@ -415,7 +480,6 @@ class Batch:
                 partial(np.divide, slope, of_example, slope),
                 lambda: np.subtract(slope, indicators.take(targets[0].astype(int), 1), slope),
             ]
-        return slope
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from modelmill.functions.matrices import Shape, shaped_views, to_matrix
+from modelmill.functions.matrices import Shape, aligned_zeros, shaped_views, to_matrix
 from modelmill.functions.sql import aggregate, listed, with_columns
 from modelmill.models.network import Network
 from modelmill.operators.partials import aggregate_arrays
@@ -45,7 +45,10 @@ _STORED_PIECE_BYTES = 16 << 10
 
 
 class Block(NamedTuple):
-    """Consecutive examples of a shard, met in the ``reading``-th pass over it, from 0."""
+    """Consecutive examples of a shard, met in the ``reading``-th pass over it, from 0.
+
+    ``labelled``, once made, has each example's target before its inputs, in single precision.
+    """
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -53,12 +56,21 @@ class Block(NamedTuple):
     shard_no: int = 0
     block_no: int = 0
     reading: int = 0
+    labelled: np.ndarray | None = None
 
     @classmethod
     def of(cls, examples: np.ndarray, *place: int) -> "Block":
         """Unpack an array of packed examples."""
         return cls(*(examples[field].copy() for field in examples.dtype.names), *place)
 
+    def for_steps(self) -> "Block":
+        """The block with ``labelled`` rows, of which a random one is a single fetch from memory. Images stay apart."""
+        if self.labelled is not None or self.inputs.dtype == np.uint8:
+            return self
+        labelled = aligned_zeros((len(self.inputs), 1 + self.inputs.shape[1]), np.dtype(np.float32))
+        labelled[:, 0], labelled[:, 1:] = self.targets, self.inputs
+        return self._replace(inputs=labelled[:, 1:], labelled=labelled)
+
 
 def as_examples(frame: DataFrame, keys: Sequence[str], inputs: str, target: str, is_train: str = "true") -> DataFrame:
     """Describe a table's rows for training by their unique key columns and three expressions without nulls."""
@@ -269,7 +281,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], example: np.dtype, size: int, sca
 
     for (shard_no, first_block, reading), pieces in groupby(numbered(), key=lambda pair: pair[0]):
         for block_no, examples in enumerate(_in_runs_of(size, (piece for _, piece in pieces)), first_block):
-            yield Block.of(examples, shard_no, block_no, reading)
+            yield Block.of(examples, shard_no, block_no, reading).for_steps()
 
 
 def _in_runs_of(size: int, arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -30,6 +30,8 @@ from modelmill.workspace import cached, in_parallel, partition_count, spread
 # The models of finished epochs wait for a measuring pass for about so long, or until they have so many weights.
 WAITING_SECONDS = 60
 WAITING_WEIGHTS = 1 << 23
+# Spark serves jobs as they arrive. The replicas' few long tasks go first, so measuring fills the cores that they leave.
+HEAD_START_SECONDS = 1
 
 _logger = logging.getLogger(__name__)
 
@@ -145,11 +147,17 @@ def _finish(shards: Shards, runs: Sequence[_Run]) -> None:
 def _in_step(shards: Shards, runs: Sequence[_Run], passes: Sequence[Pass], patience: float) -> Iterator[int]:
     """Lead runs through the same passes, yielding the epoch whenever their histories have caught up with them."""
     spark, due = shards.spread.sparkSession, time.monotonic() + patience
+
+    def measure_beside_training(waiting: Sequence[_Run]) -> bool:
+        if waiting:
+            time.sleep(min(patience, HEAD_START_SECONDS))
+        return _measure(shards, waiting)
+
     for one in passes:
         trainings = [partial(_train_replicas, shards, run.progress, run.recipe, one) for run in runs]
         backlog = sum(len(run.unmeasured) for run in runs) * shards.network.weight_count
         waiting = runs if backlog > WAITING_WEIGHTS or time.monotonic() >= due else []
-        caught_up, *outcomes = in_parallel(spark, partial(_measure, shards, waiting), *trainings)
+        caught_up, *outcomes = in_parallel(spark, partial(measure_beside_training, waiting), *trainings)
         if caught_up:
             due = time.monotonic() + patience
             yield runs[0].progress.epoch_no

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -202,3 +203,20 @@ def test_on_long_shards_only_trials_that_can_still_win_are_measured(examples, sh
     assert measured == [2 + 2, 1, 3 + 3] and [run.stretch for run in in_turn] == [4, 1]
     for one, other in zip(in_turn, at_once):
         assert one.history == other.history and (one.model.weights == other.model.weights).all()
+
+
+def test_replicas_are_started_before_the_measuring_pass_that_runs_beside_them(examples, monkeypatch):
+    recipe, started = Recipe("sgd", 0.1, 16, epochs=2, replicas=2), []
+
+    def slow_to_start_training(table, *arguments, **options):
+        is_measuring = table is shards.spread
+        time.sleep(0 if is_measuring else 0.2)
+        started.append("measuring" if is_measuring else "training")
+        return partials.aggregate_arrays(table, *arguments, **options)
+
+    monkeypatch.setattr(sharding, "aggregate_arrays", slow_to_start_training)
+    monkeypatch.setattr(training, "WAITING_WEIGHTS", 0)
+    with sharded(examples, NETWORK, recipe.replicas) as shards:
+        history = train(shards, recipe.new_model(NETWORK), recipe).history
+    assert started == ["training", "training", "measuring", "measuring"]
+    assert [entry.row_count for entry in history] == [500, 100] * recipe.epochs

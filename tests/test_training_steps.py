@@ -9,7 +9,7 @@ import pytest
 from modelmill.datasets import digits, wine
 from modelmill.functions.pixels import normalised_levels
 from modelmill.models import steps
-from modelmill.models.network import Batch, Convolution, Dense, Model
+from modelmill.models.network import Batch, Convolution, Dense, Model, Network
 from modelmill.models.shards import Block
 
 
@@ -117,3 +117,34 @@ def test_measuring_a_long_block_makes_no_arrays_of_its_length():
     expected = [[rows.sum(), errors[rows].sum(), 0] for rows in (block.is_train, ~block.is_train)]
     np.testing.assert_allclose(sums, expected, rtol=1e-12)
     assert peak < 4 << 20
+
+
+@pytest.mark.parametrize("regressor", [wine.SGD_REGRESSOR, wine.ADAM_REGRESSOR], ids=["tanh", "relu"])
+def test_dense_layers_share_one_derivative_and_one_sum_for_their_biases(regressor):
+    network = regressor.network
+    weights, gradient = map(network.tensors, np.zeros((2, network.weight_count), np.float32))
+    made = [call.func for call in Batch(network, weights, regressor.recipe.batch_size, gradient).calls]
+    assert made.count(np.add.reduce) == 1 and made.count(np.square) + made.count(np.greater) == 1
+
+
+@pytest.mark.parametrize("size", [1, 37])
+def test_stacked_layers_of_mixed_kinds_give_the_slope_of_the_loss(size):
+    layers = Dense(4, "relu"), Dense(3, "relu"), Dense(5, "tanh"), Dense(2), Dense(3, "tanh"), Dense(1, "tanh")
+    network = Network((3,), layers, "squared")
+    weights, block = np.random.default_rng(1).normal(0.1, 0.5, network.weight_count), block_for(network, size)
+
+    def sums(weights):
+        return steps.summed_gradient(Model(network, weights), block.inputs, block.targets)
+
+    nudges = 1e-6 * np.eye(len(weights))
+    expected = [(sums(weights + nudge)[1] - sums(weights - nudge)[1]) / 2e-6 for nudge in nudges]
+    assert all(tensor.any() for tensor in network.tensors(sums(weights)[3:]))
+    np.testing.assert_allclose(sums(weights)[3:], expected, atol=1e-7)
+
+
+def test_a_block_is_laid_out_for_steps_once_for_all_its_readings():
+    block = block_for(wine.SGD_REGRESSOR.network, 300)
+    ready = block.for_steps()
+    assert (ready.labelled == np.column_stack([block.targets, block.inputs])).all()
+    assert (ready.inputs == block.inputs).all() and np.shares_memory(ready.inputs, ready.labelled)
+    assert ready._replace(reading=1).for_steps().labelled is ready.labelled
