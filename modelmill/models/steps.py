@@ -12,6 +12,8 @@ from modelmill.models.shards import Block
 # Adam's decay rates and the term that keeps its divisor positive (Kingma and Ba 2015).
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
+# After so many steps, both of Adam's corrections for starting from zero round to 1 in single precision.
+ADAM_SETTLED_STEPS = 20_000
 # The rows whose outputs are kept for all models at once.
 MEASURED_ROWS = 8192
 # The input values that are put in random order at once, and so are still in cache for their steps.
@@ -29,10 +31,12 @@ def take_step(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, ra
         call()
 
 
-def _step_calls(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float, rows: int = 1) -> Calls:
+def _step_calls(
+    weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray, rate: float, rows: int = 1, settled: bool = False
+) -> Calls:
     """``take_step`` for a gradient summed over some ``rows``, whatever it is when the calls are made.
 
-    They overwrite the gradient.
+    They overwrite the gradient. ``settled`` steps of Adam are neither corrected nor counted.
     """
     # Dividing by a power of two is exact, so a plain step can leave it to the rate.
     if not len(moments) and rows.bit_count() == 1:
@@ -56,7 +60,7 @@ def _step_calls(weights: np.ndarray, gradient: np.ndarray, moments: np.ndarray,
         partial(np.subtract, changes, means, changes),
         partial(np.multiply, shares, changes, changes),
         partial(np.add, means, changes, means),
-        *corrected_root,
+        *([partial(np.sqrt, square, gradient)] if settled else corrected_root),
         partial(np.add, gradient, epsilon, gradient),
         partial(np.divide, mean, gradient, gradient),
         *move,
@@ -120,7 +124,7 @@ class Replica:
     def _steps_on(self, size: int) -> Callable[[Block, np.ndarray], None]:
         """A function that takes a step for each of some batches, given as so many places in a block."""
         weights, gradient, recipe, network = self.weights, self._gradient, self.recipe, self.network
-        summed, batch_of = np.zeros_like(weights), cache(self._batch_of)
+        summed, batch_of, step_count = np.zeros_like(weights), cache(self._batch_of), self.moments[:1]
         penalise, add = partial(np.multiply, self._penalty, weights, summed), partial(np.add, summed, gradient, summed)
         if size <= network.block_rows:
             rows, wanted, calls = batch_of(size).rows, batch_of(size).targets, batch_of(size).calls
@@ -132,9 +136,13 @@ class Replica:
             rows = np.zeros(rows.shape, np.uint8) if network.takes_images else rows
             for some_rows, some_wanted in zip(_pieces(rows, network.block_rows), _pieces(wanted, network.block_rows)):
                 calls += [partial(batch_of(len(some_rows)).backward, some_rows, some_wanted), add]
-        step = calls + _step_calls(weights, summed, self.moments, recipe.learning_rate, size)
+        step_calls = partial(_step_calls, weights, summed, self.moments, recipe.learning_rate, size)
+        early, settled = calls + step_calls(), calls + step_calls(settled=True)
 
         def take_steps(block: Block, places: np.ndarray) -> None:
+            step = early
+            if len(step_count) and step_count[0] >= ADAM_SETTLED_STEPS:
+                step, step_count[0] = settled, step_count[0] + len(places)
             if network.takes_images:
                 for batch in zip(block.inputs.take(places, axis=0), block.targets.take(places)):
                     rows[...], wanted[...] = batch

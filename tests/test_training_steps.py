@@ -148,3 +148,22 @@ def test_a_block_is_laid_out_for_steps_once_for_all_its_readings():
     assert (ready.labelled == np.column_stack([block.targets, block.inputs])).all()
     assert (ready.inputs == block.inputs).all() and np.shares_memory(ready.inputs, ready.labelled)
     assert ready._replace(reading=1).for_steps().labelled is ready.labelled
+
+
+def test_late_adam_steps_need_no_corrections_to_reach_the_same_bits(monkeypatch):
+    block, step_calls, kinds = block_for(wine.ADAM_REGRESSOR.network, 20_050), steps._step_calls, []
+
+    def noting_the_kind(*arguments, settled=False):
+        return [*step_calls(*arguments, settled=settled), lambda: kinds.append(settled)]
+
+    def state_after_an_epoch():
+        replica = replica_of(wine.ADAM_REGRESSOR)
+        replica.moments[0] = 19_990
+        replica.train_on(block, 1, 0)
+        return replica.state.tobytes()
+
+    monkeypatch.setattr(steps, "_step_calls", noting_the_kind)
+    shortened = state_after_an_epoch()
+    assert kinds == [False] * 46 + [True] * 55
+    monkeypatch.setattr(steps, "ADAM_SETTLED_STEPS", np.inf)
+    assert state_after_an_epoch() == shortened
