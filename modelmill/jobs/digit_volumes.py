@@ -1,5 +1,7 @@
 """Packing the labelled digits of many small files and flat rows into a few large files, and loading them back."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from modelmill.datasets import digits
@@ -62,7 +64,7 @@ def load_volumes(spark: SparkSession, results_folder: str) -> DataFrame:
 
 def describe_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Per split and volume, from its files alone: its images, their digits, their pixel sum and both files' digests."""
-    files = _sound_files(spark, folder)
+    files = replace(_sound_files(spark, folder), in_place=True)
     brightness = map_rows(lambda images: images.sum(1, float, keepdims=True), "pixels", digits.PIXELS)
     contents = aggregate(
         digits.paired_images(files).withColumn("brightness", brightness[0].cast("bigint")),

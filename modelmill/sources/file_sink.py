@@ -20,26 +20,37 @@ from modelmill.workspace import Scratch, hadoop_path, in_parallel, local_table,
 ROW_BYTES = 1 << 20
 
 
-def write_files(parts: DataFrame, folder: str) -> None:
+def last_byte_of(content: str) -> str:
+    """An expression for the last byte of a binary value, from 0 to 255."""
+    return f"int(conv(hex(substr({content}, -1)), 16, 10))"
+
+
+def write_files(parts: DataFrame, folder: str, last_bytes: DataFrame | None = None) -> None:
     """Write one new file for each ``file_name``, a path below the folder: its ``content`` in order of ``part_no``.
 
-    The parts must not be empty, and are read twice. Each file is written by one task and appears when it is complete.
+    The parts must not be empty. They are read once if ``last_bytes`` gives every ``file_name`` with its
+    ``last_byte``, and else twice. Each file is written by one task and appears when it is complete.
     """
     spark = parts.sparkSession
     store, target = hadoop_path(spark, folder)
     store.mkdirs(target)
-    last_byte = "max_by(int(conv(hex(substr(content, -1)), 16, 10)), part_no) AS last_byte"
+    if last_bytes is None:
+        last_bytes = aggregate(parts, ["file_name"], f"max_by({last_byte_of('content')}, part_no) AS last_byte")
+    names: dict[int, list[str]] = {}
+    for name, ending in last_bytes.select("file_name", "last_byte").collect():
+        names.setdefault(ending, []).append(name)
+    numbers = [(name, ending, file_no) for ending, alike in names.items() for file_no, name in enumerate(alike)]
     with Scratch(spark):
-        files = Lookup.of(aggregate(parts, ["file_name"], last_byte), likely_small=True)
-        by_ending = written(files.attach(parts, ["file_name"]), partition_by=["last_byte"])
-        names: dict[int, list[str]] = {}
-        for name, ending in files.table.collect():
-            names.setdefault(ending, []).append(name)
-        in_parallel(spark, *(partial(_write_alike, by_ending, *alike, folder) for alike in names.items()))
+        files = local_table(spark, numbers, "file_name string, last_byte int, file_no int")
+        numbered = Lookup.of(files, likely_small=True).attach(parts, ["file_name"]).drop("file_name")
+        if len(names) > 1:
+            # Each last byte takes a write of its own, which should not scan the parts of the others.
+            numbered = written(numbered, partition_by=["last_byte"])
+        in_parallel(spark, *(partial(_write_alike, numbered, *alike, folder) for alike in names.items()))
 
 
 def _write_alike(parts: DataFrame, last_byte: int, names: Sequence[str], folder: str) -> None:
-    """Write the files with one last byte, each as a partition of its own, and give them their names."""
+    """Write the files with one last byte, each as a partition of its own, and name them by their ``file_no``."""
     spark, separator, row_bytes = parts.sparkSession, bytes([last_byte]), ROW_BYTES
 
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,9 +64,7 @@ def _write_alike(parts: DataFrame, last_byte: int, names: Sequence[str], folder:
         if waiting:
             yield pa.record_batch({"row": [bytes(waiting[:-1])]})
 
-    numbers = Lookup.of(local_table(spark, enumerate(names), "file_no int, file_name string"), likely_small=True)
-    numbered = numbers.attach(parts.where(f"last_byte = {last_byte}"), ["file_name"])
-    dealt = numbered.repartitionById(len(names), "file_no").sortWithinPartitions("part_no")
+    dealt = parts.where(f"last_byte = {last_byte}").repartitionById(len(names), "file_no").sortWithinPartitions("part_no")
     rows = dealt.select("content").mapInArrow(as_rows, "row binary")
     unnamed = f"{folder}/_unnamed-{uuid.uuid4().hex}"
     writer = rows.selectExpr("string(row)").write.options(encoding="ISO-8859-1", maxRecordsPerFile=0)
