winery_feature_rating: add tasks as the values to sort grow

Symptom: A task's memory grew with the table until its sort spilled to disk.
Evidence: Small groups are shuffled as whole rows, which become eleven rows each only afterwards, so Spark sized the tasks for far less than they sort. On ten times sf0.1 that stage had 9 tasks and held up to 204 MB in one.
Fix: The group sizes, which were counted anyway, now set the number of tasks that sort and score the groups, at about a million values each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 718 -> 576 s, shuffle 0.52 -> 0.52 GB, spill 1.01 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 856 -> 240 MB; at 6 GB of input CPU 1804 -> 1900 s, shuffle 3.06 -> 3.03 GB, spill 5.28 -> 0.00 GB, read 8.88 -> 8.88 GB, longest task 27 -> 7 s, peak JVM execution memory of a task 931 -> 403 MB; with hot keys, at 1 GB of input CPU 530 -> 570 s, shuffle 0.45 -> 0.45 GB, spill 0.05 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 789 -> 240 MB.

@@ -109,13 +109,21 @@ def with_totals(summary: DataFrame, by: Sequence[str], **totals: str) -> DataFra
     return Lookup(overall, row_count=1, fits_broadcast=True).attach(computed, [])
 
 
-def split_by_group_size(frame: DataFrame, by: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def group_sizes(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group with the number of its ``_rows``."""
+    return aggregate(frame, by, "count(*) AS _rows")
+
+
+def split_by_group_size(
+    frame: DataFrame, by: Sequence[str], max_rows: int, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that one task can hold from those that need the whole cluster.
 
     Returns the rows of the groups with at most ``max_rows`` rows, and those of the larger ones if there are any.
+    Passing stored ``group_sizes`` saves a scan.
     """
-    sizes = aggregate(frame, by, f"count(*) > {max_rows} AS _large")
-    large = Lookup.of(sizes.where("_large"), likely_small=True)
+    sizes = with_columns(group_sizes(frame, by) if sizes is None else sizes, _large=f"_rows > {max_rows}")
+    large = Lookup.of(sizes.where("_large").drop("_rows"), likely_small=True)
     if not large.row_count:
         return frame, None
     marked = large.attach(frame, by, "left")

@@ -1,5 +1,6 @@
 """Rating features by how much they tell about a class label: entropy, information gain and gain ratio."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,16 @@ from modelmill.functions.numeric import EPSILON
 from modelmill.functions.sql import aggregate, listed, literal, over, quoted, with_columns
 from modelmill.operators.binning import QuantileBins, bin_long_series, bin_short_series
 from modelmill.operators.features import Features, feature_name, feature_values, for_every_feature
-from modelmill.operators.joins import split_by_group_size
+from modelmill.operators.joins import group_sizes, split_by_group_size
 from modelmill.operators.order_statistics import Pivots
+from modelmill.workspace import checkpoint
 
 # Scores are rounded before they are compared, so that floating-point noise does not decide ties.
 DECIMALS = 12
 # A group with more rows than this is rated by the whole cluster instead of one task.
 TASK_ROWS = 20_000
+# Smaller groups share tasks, each of which sorts about this many feature values.
+TASK_VALUES = 1 << 20
 # How finely the approximate rating divides a feature.
 BLOCKS_PER_BIN = 100
 
@@ -109,16 +113,27 @@ def rate_features_by_group(
 ) -> DataFrame:
     """Rate the features within every group on its own. Small groups share tasks; large ones span many."""
     series, keep = [*by, "feature_no"], [*by, *keys]
-    small, large = split_by_group_size(frame, by, TASK_ROWS)
-    values = _labelled_values(small.repartition(*map(quoted, by)), features, label, keep)
+    sizes = checkpoint(group_sizes(frame, by))
+    small, large = split_by_group_size(frame, by, TASK_ROWS, sizes)
+    tasks = _task_count(sizes, features)
+    values = _labelled_values(small.repartition(tasks, *map(quoted, by)), features, label, keep)
     counts = _cell_counts(bin_short_series(values, series, keys, bins), series)
     if large is not None:
         binned = bin_long_series(_labelled_values(large, features, label, keep), series, keys, bins, TASK_ROWS)
-        counts = counts.unionByName(_cell_counts(binned, series)).repartition(*map(quoted, by))
+        counts = counts.unionByName(_cell_counts(binned, series)).repartition(tasks, *map(quoted, by))
     scores = with_columns(information_scores(counts, series), feature=feature_name(features))
     return with_rating_no(scores, "gain_ratio", by)
 
 
+def _task_count(sizes: DataFrame, features: Features) -> int:
+    """How many tasks sort and score whole groups. A large one is only scored there, and counts as ``TASK_ROWS``.
+
+    Spark would go by the shuffled rows, but each of them becomes a row per feature before it is sorted.
+    """
+    rows = sizes.selectExpr(f"coalesce(sum(least(_rows, {TASK_ROWS})), 0)").first()[0]
+    return max(sizes.sparkSession.sparkContext.defaultParallelism, math.ceil(rows * len(features) / TASK_VALUES))
+
+
 def rate_features_approximately(
     frame: DataFrame, features: Features, label: str, keys: Sequence[str], bins: int
 ) -> DataFrame:

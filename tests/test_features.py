@@ -1,6 +1,7 @@
 """Ranks, bins, correlations and ratings on small tables with known answers."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,31 @@ def test_large_groups_are_rated_like_small_ones(spark, awkward_dir, monkeypatch)
     assert_same_rows(features.winery_feature_rating(spark, awkward_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize("growth", [2, 4])
+def test_more_groups_are_rated_by_more_tasks(spark, monkeypatch, capsys, growth):
+    monkeypatch.setattr(rating, "TASK_ROWS", 10)
+    monkeypatch.setattr(rating, "TASK_VALUES", 200)
+    tasks = growth * spark.sparkContext.defaultParallelism
+    # Ten groups per task, of ten rows and two features each. One more row makes the first group a large one.
+    rows = [(key, max(0, key) // 10, key % 2, key, -key) for key in range(-1, 100 * tasks)]
+    frame = local_table(spark, rows, "key int, site int, label int, a int, b int")
+    rating.rate_features_by_group(frame, ["a", "b"], "label", ["key"], 2, ["site"]).explain()
+    assert re.findall(r"hashpartitioning\(site#\w+, (\d+)\)", capsys.readouterr().out) == [str(tasks)] * 2
+
+
+def test_groups_with_null_repeated_and_no_rows(spark):
+    rows = [(None, 1, 0, 1.0), (None, 2, 1, 2.0), (1, 3, None, 1.0), (1, 4, 0, None), (2, None, 0, 1.0)]
+    twice = [(3, 5, 0, 1.0), (3, 6, 1, 1.0)] * 2
+    frame = local_table(spark, rows + twice, "site int, key int, label int, a double")
+
+    def rated(table):
+        scores = rating.rate_features_by_group(table, ["a"], "label", ["key"], 2, ["site"]).collect()
+        return {row.site: (row.row_count, round(row.gain_ratio, 9)) for row in scores}
+
+    assert rated(frame) == {None: (2, 1), 2: (1, 0), 3: (4, 1)}
+    assert rated(frame.limit(0)) == {}
+
+
 def test_narrowing_oversized_blocks_changes_no_bin(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(order_statistics, "MAX_PIVOT_VALUES", 60)
     monkeypatch.setattr(order_statistics, "BLOCK_ROWS", 400)
