pixel_feature_rating: find few-valued features while counting blocks

Symptom: Rating the pixels scanned the cached images six times, in 16 stages plus 3 that only counted distinct values.
Evidence: To learn which positions have at most five values, a scan of its own exploded every image and ran a distinct count with two shuffles, beside the block count that reads the same values.
Fix: The block count also keeps the lowest few different values of each doubtful feature, which settles that question exactly, so the extra scan is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 349 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 8.29 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 3520 -> 1216 s, shuffle 0.15 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 46.16 -> 42.55 GB, longest task 162 -> 23 s, peak JVM execution memory of a task 208 -> 235 MB; with hot keys, at 1 GB of input CPU 712 -> 397 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 8.29 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -5,6 +5,7 @@ That is the number of *cut rows*, at ranks ``floor(j(n-1)/q) + 1``, which come b
 feature have to be found; after that, binning is a comparison per row and needs no shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from modelmill.functions.numeric import is_finite
 from modelmill.functions.sql import aggregate, comes_after, listed, literal, over, quoted, with_columns
-from modelmill.operators.features import ArrayFeatures, Features, feature_values, feature_vector, for_every_feature
+from modelmill.operators.features import Features, feature_values, feature_vector, for_every_feature
 from modelmill.operators.joins import Lookup
-from modelmill.operators.order_statistics import Pivots, rows_at_places
+from modelmill.operators.order_statistics import Pivots, Tally, rows_at_places
 from modelmill.workspace import in_parallel, local_table
 
 
@@ -41,10 +42,11 @@ class QuantileBins:
         if count < 2:
             raise ValueError(f"at least two bins are needed, not {count}")
         pivots = Pivots.draw(frame, features, keys)
+        tally = pivots.tally(count + 1 if keep_codes else 0)
         cuts, codes = in_parallel(
             frame.sparkSession,
-            lambda: pivots.rows_at(lambda total: [cut_no * (total - 1) // count + 1 for cut_no in range(1, count)]),
-            lambda: _with_few_values(pivots, count) if keep_codes else None,
+            lambda: pivots.rows_at(tally, lambda total: [no * (total - 1) // count + 1 for no in range(1, count)]),
+            lambda: _with_few_values(tally, count) if keep_codes else None,
         )
         return cls(features, keys, count, cuts, codes)
 
@@ -87,15 +89,9 @@ class QuantileBins:
         return f"CASE {' '.join(f'WHEN NOT {test} THEN {no}' for no, test in enumerate(tests))} ELSE {len(tests)} END"
 
 
-def _with_few_values(pivots: Pivots, limit: int) -> list[int]:
-    """The features with at most ``limit`` different values. Those whose pivots already show more are not counted."""
-    candidates = [feature_no for feature_no in range(len(pivots.values)) if pivots.distinct_seen(feature_no) <= limit]
-    if not candidates:
-        return []
-    values = feature_values(pivots.rows, ArrayFeatures("vector", len(pivots.values)))
-    chosen = values.where(f"feature_no IN ({', '.join(map(str, candidates))})")
-    counts = aggregate(chosen, ["feature_no"], "count(DISTINCT value)").collect()
-    return sorted(feature_no for feature_no, different in counts if different <= limit)
+def _with_few_values(tally: Tally, limit: int) -> list[int]:
+    """The features with at most ``limit`` different values, from a tally that has sought one more."""
+    return [feature_no for feature_no, lowest in tally.lowest.items() if math.isnan(lowest[limit])]
 
 
 def bin_short_series(values: DataFrame, series: Sequence[str], keys: Sequence[str], bins: int) -> DataFrame:

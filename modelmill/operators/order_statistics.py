@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,20 @@ def _key_places(scales: Sequence[_Scale], keys: Sequence[pa.Array]) -> np.ndarra
     return places
 
 
+def _lowest_different(values: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` lowest different finite values, filled up with NaN if there are fewer."""
+    lowest = np.unique(values[np.isfinite(values)].astype(float))[:count]
+    return np.append(lowest, np.full(count - len(lowest), np.nan))
+
+
+@dataclass(frozen=True, eq=False)
+class Tally:
+    """Each feature's ``block_sizes`` and, by feature number, the ``_lowest_different`` values of some."""
+
+    block_sizes: np.ndarray
+    lowest: dict[int, np.ndarray]
+
+
 @dataclass(frozen=True, eq=False)
 class Pivots:
     """A table as ``vector``, ``label`` and key columns, and the ``values`` and ``keys`` of its pivots in key order."""
@@ -136,12 +151,38 @@ class Pivots:
         values = self.values[feature_no]
         return len(np.unique(values[np.isfinite(values)]))
 
-    def rows_at(self, choose_ranks: Callable[[int], Sequence[int]]) -> list[list[tuple]]:
+    def tally(self, different: int = 0) -> Tally:
+        """Count the blocks. The same scan seeks so many ``different`` values wherever the pivots show fewer."""
+        count_blocks, width, blocks = self._block_counter(), len(self.values), len(self.keys) + 1
+        watched = [feature_no for feature_no in range(width) if self.distinct_seen(feature_no) < different]
+
+        # In these arrays, a feature's row has its block sizes and then its lowest values.
+        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+            counted = np.hstack([count_blocks(batch), np.zeros((width, different))])
+            values = to_matrix(batch["vector"], width)
+            for feature_no in watched:
+                counted[feature_no, blocks:] = _lowest_different(values[:, feature_no], different)
+            return counted
+
+        def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+            if not left[:, :blocks].any():
+                return right
+            counted = left + right
+            for feature_no in watched:
+                both = np.append(left[feature_no, blocks:], right[feature_no, blocks:])
+                counted[feature_no, blocks:] = _lowest_different(both, different)
+            return counted
+
+        shape = (width, blocks + different)
+        total = aggregate_arrays(self.rows, lambda batches: reduce(merge, map(of_batch, batches)), shape, merge)
+        return Tally(total[:, :blocks].astype(np.int64), dict(zip(watched, total[watched, blocks:])))
+
+    def rows_at(self, tally: Tally, choose_ranks: Callable[[int], Sequence[int]]) -> list[list[tuple]]:
         """Per feature, the value and keys of the rows at the ranks, from 1, chosen for its number of values."""
         order = ["value", *self.keys.column_names]
         values = feature_values(self.rows, ArrayFeatures("vector", len(self.values)), self.keys.column_names)
         bound = values.select(*order).schema.simpleString()
-        wanted = list(self._searches(choose_ranks))
+        wanted = list(self._searches(tally, choose_ranks))
         schema = f"feature_no int, rank_no int, place bigint, size bigint, low {bound}, high {bound}"
         # There are a few searches per feature.
         searches = Lookup(local_table(self.rows.sparkSession, wanted, schema), len(wanted), fits_broadcast=True)
@@ -169,10 +210,10 @@ class Pivots:
         per_task = self.rows.mapInArrow(count_by_label, schema)
         return aggregate(per_task, ["feature_no", "block", "label"], "sum(size) AS label_rows")
 
-    def _searches(self, choose_ranks: Callable[[int], Sequence[int]]) -> Iterator[tuple]:
+    def _searches(self, tally: Tally, choose_ranks: Callable[[int], Sequence[int]]) -> Iterator[tuple]:
         """For each chosen rank: its feature, its number, its place in its block, and that block's size and pivots."""
         keys = list(zip(*self.keys.to_pydict().values()))
-        for feature_no, (values, sizes) in enumerate(zip(self.values, self._block_sizes())):
+        for feature_no, (values, sizes) in enumerate(zip(self.values, tally.block_sizes)):
             rising = values.argsort(kind="stable")
             rising, ends = rising[np.isfinite(values[rising])], sizes.cumsum()
             for rank_no, rank in enumerate(choose_ranks(int(ends[-1])) if ends[-1] else []):
@@ -183,10 +224,6 @@ class Pivots:
                 )
                 yield feature_no, rank_no, int(rank - ends[block] + sizes[block]), int(sizes[block]), low, high
 
-    def _block_sizes(self) -> np.ndarray:
-        count_blocks, shape = self._block_counter(), (len(self.values), len(self.keys) + 1)
-        return aggregate_arrays(self.rows, lambda batches: sum(map(count_blocks, batches)), shape).astype(np.int64)
-
     def _block_counter(self) -> Callable[[pa.RecordBatch], np.ndarray]:
         """A task function that counts each feature's values by the number of its pivots that come before them."""
         blocks, key_scales = len(self.keys) + 1, []

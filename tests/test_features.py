@@ -48,6 +48,36 @@ def test_rare_values_decide_whether_a_column_is_a_code(spark):
     assert bins_of(spark, [0] * 3000 + [1, 2, 3, 4, 9], 5, keep_codes=True)[-1] == 4
 
 
+def test_finding_codes_takes_no_scan_of_its_own(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows = local_table(spark, [(key, key % 3, key / 7) for key in range(500)], "key bigint, code int, measure double")
+    bins = QuantileBins.fit(rows.mapInArrow(counted, rows.schema), ["code", "measure"], ["key"], 4, keep_codes=True)
+    assert bins.codes == [0]
+    # One scan each for the row count, the pivots, the blocks and the cut rows.
+    assert rows_read.value == 4 * 500
+
+
+def test_codes_are_counted_over_all_tasks_and_without_missing_values(spark, monkeypatch, session_setting):
+    monkeypatch.setattr(partials, "FAN_IN", 2)
+    monkeypatch.setattr(order_statistics, "MAX_PIVOT_VALUES", 20)
+    session_setting("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    rare = {
+        "three": {100: 2.0, 900: 3.0},
+        "four": {100: 2.0, 500: -3.0, 900: 4.0},
+        "with_gaps": {0: None, 100: math.nan, 300: math.inf, 400: -math.inf, 500: 0.0, 700: -0.0, 900: 2.0},
+    }
+    rows = [(key, *(values.get(key, 1.0) for values in rare.values()), None) for key in range(1000)]
+    frame = local_table(spark, rows * 2, "key bigint, three double, four double, with_gaps double, absent double")
+    assert QuantileBins.fit(frame.repartition(9), [*rare, "absent"], ["key"], 3, keep_codes=True).codes == [0, 2, 3]
+    assert QuantileBins.fit(frame.limit(0), [*rare], ["key"], 3, keep_codes=True).codes == []
+
+
 @settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.one_of(st.none(), st.floats(), st.sampled_from([0.0, 1.0])), max_size=60), st.integers(2, 7))
 def test_bins_equal_those_of_a_full_sort(spark, values, count):
