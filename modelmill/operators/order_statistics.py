pixel_feature_rating: filter values before joining them to each cut

Symptom: The scan that finds the rows on the bin boundaries took almost half of all task time.
Evidence: It joined each of 76 million pixel values to all four searches of its position, and kept about 432,000 rows; that stage took 11 CPU seconds at a machine slowness of 2.1, and 14 at 1.3.
Fix: One lookup per value, against a row with all bounds of its feature, first drops the values that no search covers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 742 -> 349 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 8.29 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 3520 -> 1216 s, shuffle 0.15 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 46.16 -> 42.55 GB, longest task 162 -> 23 s, peak JVM execution memory of a task 208 -> 235 MB; with hot keys, at 1 GB of input CPU 712 -> 397 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 9.94 -> 8.29 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from modelmill.functions.matrices import to_matrix
 from modelmill.functions.sql import aggregate, comes_after, listed, over, quoted, with_columns
@@ -76,6 +77,28 @@ def rows_at_places(
     return with_columns(members(searches), row_no=numbering).where("row_no = place").select(*map(quoted, search), *row)
 
 
+def _in_searched_blocks(values: DataFrame, order: Sequence[str], searches: Sequence[tuple]) -> DataFrame:
+    """Drop the values that lie outside all searches of their feature, which are nearly all of them.
+
+    A feature's bounds stand side by side in one row, so a value is looked up once instead of joined to each search.
+    """
+    if not searches:
+        return values
+    bounds, unbounded = defaultdict(list), [None] * len(order)
+    for feature_no, *_, low, high in searches:
+        bounds[feature_no] += [*(low or unbounded), *(high or unbounded)]
+    types, fields, tests = dict(values.dtypes), [], []
+    for rank_no in range(1 + max(rank_no for _, rank_no, *_ in searches)):
+        low, high = ([f"{side}_{rank_no}_{name}" for name in order] for side in ("low", "high"))
+        fields += [f"{field} {types[name]}" for bound in (low, high) for field, name in zip(bound, order)]
+        after_low, after_high = comes_after(order, low), comes_after(order, high)
+        tests.append(f"({low[0]} IS NULL OR {after_low}) AND ({high[0]} IS NULL OR NOT {after_high})")
+    # A feature with fewer searches than another repeats some.
+    rows = [(feature_no, *itertools.islice(itertools.cycle(row), len(fields))) for feature_no, row in bounds.items()]
+    table = local_table(values.sparkSession, rows, ", ".join(["feature_no int", *fields]))
+    return values.join(F.broadcast(table), "feature_no").where(" OR ".join(tests)).select(values.columns)
+
+
 class _Scale:
     """Counts the pivots that come before a row by one column, with ties settled by such a count for later columns.
 
@@ -186,7 +209,8 @@ class Pivots:
         schema = f"feature_no int, rank_no int, place bigint, size bigint, low {bound}, high {bound}"
         # There are a few searches per feature.
         searches = Lookup(local_table(self.rows.sparkSession, wanted, schema), len(wanted), fits_broadcast=True)
-        hits = rows_at_places(values.where("value IS NOT NULL"), ["feature_no"], order, searches, BLOCK_ROWS)
+        searched = _in_searched_blocks(values.where("value IS NOT NULL"), order, wanted)
+        hits = rows_at_places(searched, ["feature_no"], order, searches, BLOCK_ROWS)
         found = [[] for _ in self.values]
         for feature_no, _, *row in sorted(hits.collect()):
             found[feature_no].append(tuple(row))

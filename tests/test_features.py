@@ -93,6 +93,27 @@ def test_ties_follow_several_keys_of_any_type(spark):
     assert [tuple(row.bins) for row in binned.orderBy("key", ascending=False).collect()] == list(zip(*expected))
 
 
+def test_only_the_blocks_around_the_cuts_are_joined_to_the_searches(spark, monkeypatch):
+    joined, rows_at_places = [], order_statistics.rows_at_places
+
+    def counted(values, *arguments):
+        joined.append(values.count())
+        return rows_at_places(values, *arguments)
+
+    monkeypatch.setattr(order_statistics, "rows_at_places", counted)
+    rows = local_table(spark, [(key, -key, 0) for key in range(20_001)], "key bigint, falling int, constant int")
+    bins = QuantileBins.fit(rows, ["falling", "constant"], ["key"], 4)
+    quartiles = [5_000, 10_000, 15_000]
+    assert bins.cuts == [[(-key, key) for key in reversed(quartiles)], [(0, key) for key in quartiles]]
+    assert joined[0] < 2_000
+
+
+def test_cuts_with_a_null_key_repeated_rows_and_an_empty_feature(spark):
+    rows = [(None, -1.0, None), (9, None, None), *[(key, float(key), None) for key in range(4)] * 2]
+    bins = QuantileBins.fit(local_table(spark, rows, "key int, a double, absent double"), ["a", "absent"], ["key"], 4)
+    assert bins.cuts == [[(0, 0), (1, 1), (2, 2)], []]
+
+
 def test_gain_ratio_spans_nothing_to_everything(spark):
     frame = spark.range(60).selectExpr("id % 3 AS label", "id % 3 * 7 AS same", "1 AS constant", "int(NULL) AS absent")
     rated = rating.rate_categories(frame, ["absent", "constant", "same"], "label")
