@@ -64,7 +64,8 @@ def _write_alike(parts: DataFrame, last_byte: int, names: Sequence[str], folder:
         if waiting:
             yield pa.record_batch({"row": [bytes(waiting[:-1])]})
 
-    dealt = parts.where(f"last_byte = {last_byte}").repartitionById(len(names), "file_no").sortWithinPartitions("part_no")
+    alike = parts.where(f"last_byte = {last_byte}")
+    dealt = alike.repartitionById(len(names), "file_no").sortWithinPartitions("part_no")
     rows = dealt.select("content").mapInArrow(as_rows, "row binary")
     unnamed = f"{folder}/_unnamed-{uuid.uuid4().hex}"
     writer = rows.selectExpr("string(row)").write.options(encoding="ISO-8859-1", maxRecordsPerFile=0)
